@@ -1,0 +1,216 @@
+"""Turning the records of both feeds into unified events.
+
+A *record* has a ``source`` and either the ``fields`` of a CSV row or the JSON ``body`` of an app
+event. Uploads and landed tables are both brought into this form, so one set of rules checks them.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from eventmill.functions.amounts import is_filled, parse_amount
+from eventmill.functions.encoding import json_object
+from eventmill.functions.flatten import flat_json
+from eventmill.functions.json_fields import INTEGER, TEXT, Shape, with_json
+from eventmill.functions.times import csv_seconds, event_time
+from eventmill.operators.plumbing import evaluate_once, spread
+from eventmill.schemas import CSV_HEADERS
+from eventmill.sources.json_arrays import BROKEN
+from eventmill.sources.uploads import HEADER, MISSING, UNREADABLE
+from eventmill.vocabulary import APP, BILLING
+
+# Why a record or an archive member is rejected. For whole files, see ``sources.uploads``.
+NOT_OBJECT = "not_object"
+BAD_TIME = "bad_time"
+BAD_AMOUNT = "bad_amount"
+BROKEN_MEMBER = "broken_member"
+
+AMOUNTS = ("proceeds_usd", "profile_total_revenue_usd")
+UPLOAD_POSITION = ("content_type", "file_id", "member_no", "pos")
+LANDED_POSITION = ("source", "origin_id", "file_id")
+
+_APP_KEYS = {"user_id": TEXT, "event_name": TEXT, "event_timestamp": INTEGER}
+_VALUE_TYPES = {
+    "user_id": "string",
+    "event_name": "string",
+    "event_datetime": "bigint",
+    **dict.fromkeys(AMOUNTS, "decimal(38,9)"),
+    "cancellation_reason": "string",
+    "vendor_product_id": "string",
+    "total_revenue_usd": "string",
+}
+
+
+def billing_records(rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    """Landed subscription rows as records, optionally only those with one of the event names."""
+    if names:
+        rows = rows.where(F.col("event_name").isin(*names))
+    fields = ", ".join(f"nullif({header.lower()}, '') AS {header}" for header in CSV_HEADERS)
+    return rows.selectExpr(
+        f"'{BILLING}' AS source",
+        "row_id AS origin_id",
+        "file_id",
+        "landed_at",
+        f"struct({fields}) AS fields",
+    )
+
+
+def app_records(records: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    """Landed app records as records; with ``names``, only those that might have such a name.
+
+    Searching the text is much cheaper than parsing it. Only an escape could hide the name.
+    """
+    if names:
+        records = records.where(F.col("body").rlike(r"\\|" + "|".join(rf"\Q{n}\E" for n in names)))
+    return spread(records).selectExpr(
+        f"'{APP}' AS source", "record_id AS origin_id", "file_id", "landed_at", "body"
+    )
+
+
+def landed_records(
+    subscription_rows: DataFrame, records: DataFrame, names: Sequence[str] | None = None
+) -> DataFrame:
+    """The records of both landed feeds together."""
+    billing = billing_records(subscription_rows, names)
+    return billing.unionByName(app_records(records, names), allowMissingColumns=True)
+
+
+def check_records(
+    records: DataFrame, zone: str = "UTC", more_keys: dict[str, Shape] | None = None
+) -> DataFrame:
+    """Add the typed values of each record, its ``event_ts``, and the ``reason`` to reject it.
+
+    The reason is null for a valid record; a rejected one still shows the values that did parse.
+    CSV times are read on the clocks of ``zone``. The struct ``app`` holds ``more_keys`` of a body.
+    """
+    values = {name: [F.expr(f"cast(NULL AS {kind})")] for name, kind in _VALUE_TYPES.items()}
+    is_billing = F.col("source") == BILLING
+    reason = F.when(F.isnull("event_ts"), BAD_TIME)
+    if "fields" in records.columns:
+        fields = F.col("fields")
+        for name, value in billing_values(fields, csv_seconds(fields["event_datetime"], zone)).items():
+            values[name].append(value)
+        reason = reason.when(has_invalid_amount(fields), BAD_AMOUNT)
+    if "body" in records.columns:
+        records = with_json(records, "app", "body", _APP_KEYS | (more_keys or {}))
+        for name, key in zip(("user_id", "event_name", "event_datetime"), _APP_KEYS):
+            values[name].append(F.col(f"app.{key}"))
+        reason = F.when(~is_billing & F.isnull("app"), NOT_OBJECT).otherwise(reason)
+    checked = (
+        records.withColumns({name: F.coalesce(*options) for name, options in values.items()})
+        .withColumn("event_ts", event_time(F.col("event_datetime"), in_seconds=is_billing))
+        .withColumn("reason", reason)
+    )
+    return evaluate_once(checked, "user_id", "event_name", "event_ts", "reason")
+
+
+def billing_values(fields: Column, seconds: Column) -> dict[str, Column]:
+    """The typed values of a CSV row, given its parsed time."""
+    return {
+        "user_id": F.coalesce(fields["user_id"], fields["profile_id"]),
+        "event_name": fields["Event_Name"],
+        "event_datetime": seconds,
+        **{name: parse_amount(fields[name]) for name in AMOUNTS},
+        "cancellation_reason": fields["cancellation_reason"],
+        "vendor_product_id": fields["vendor_product_id"],
+        "total_revenue_usd": fields["total_revenue_usd"],
+    }
+
+
+def has_invalid_amount(fields: Column) -> Column:
+    """Whether a row, after ``billing_values``, has text in an amount field but no amount."""
+    proceeds, running_total = (is_filled(fields[name]) & F.isnull(name) for name in AMOUNTS)
+    return proceeds | running_total
+
+
+def check_uploads(records: DataFrame, zone: str = "UTC") -> DataFrame:
+    """``check_records`` for unpacked uploads, where files and members can be at fault too.
+
+    The status rows of sound members stay, with neither ``reason`` nor ``event_ts``.
+    """
+    status = F.col("status")
+    reason = (
+        F.when(status.isNull(), F.col("reason"))
+        .when(status.isin(MISSING, UNREADABLE), status)
+        .when(status == BROKEN, BROKEN_MEMBER)
+    )
+    checked = check_records(records.where(~status.eqNullSafe(HEADER)), zone)
+    checked = checked.withColumn("reason", reason)
+    return without_accepted_fields(checked).drop("status", "created_at", "member_bytes", "n_elements")
+
+
+def without_accepted_fields(checked: DataFrame) -> DataFrame:
+    """Slim checked records down for storing: raw CSV fields only matter for rejected rows."""
+    if "fields" in checked.columns:
+        checked = checked.withColumn("fields", F.when(F.isnotnull("reason"), F.col("fields")))
+    return checked.drop("app")
+
+
+def accepted(checked: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    """The valid records, optionally only those with one of the event names."""
+    valid = checked.where("reason IS NULL AND event_ts IS NOT NULL")
+    return valid.where(F.col("event_name").isin(*names)) if names else valid
+
+
+def rejected(checked: DataFrame, context: Sequence[str]) -> DataFrame:
+    """The failures for the error log: a CSV row's fields as ``row``, an app record's ``body``."""
+    evidence = []
+    if "fields" in checked.columns:
+        evidence.append(json_object(F.col("fields")).alias("row"))
+    if "body" in checked.columns:
+        evidence.append("body")
+    return checked.where(F.isnotnull("reason")).select("reason", *context, *evidence)
+
+
+def billing_events(rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    """The valid landed subscription rows, typed."""
+    return accepted(check_records(billing_records(rows, names)))
+
+
+def app_events(
+    records: DataFrame,
+    names: Sequence[str] | None = None,
+    more_keys: dict[str, Shape] | None = None,
+) -> DataFrame:
+    """The valid landed app records, typed."""
+    return accepted(check_records(app_records(records, names), more_keys=more_keys), names)
+
+
+def with_parameters(events: DataFrame) -> DataFrame:
+    """Replace ``body`` by ``event_parameters``, the flattened record, and ``n_parameters``.
+
+    This is the costliest step, so callers take it last, for the events that they keep.
+    """
+    if "body" not in events.columns:
+        return events.selectExpr("*", "string(NULL) AS event_parameters", "int(NULL) AS n_parameters")
+    return events.withColumn("body", flat_json("body")).selectExpr(
+        "* EXCEPT (body)", "body.json AS event_parameters", "body.n_keys AS n_parameters"
+    )
+
+
+def loaded_events(checked_uploads: DataFrame) -> DataFrame:
+    """The valid records of uploads as rows for the event table, where a CSV file is member 0."""
+    return with_parameters(accepted(checked_uploads)).fillna({"member_no": 0})
+
+
+def with_digest(events: DataFrame) -> DataFrame:
+    """Replace ``event_parameters``, nine tenths of a row, by its SHA-256 digest before a shuffle."""
+    return events.withColumn("event_parameters", F.unhex(F.sha2("event_parameters", 256)))
+
+
+def distinct_events(events: DataFrame) -> DataFrame:
+    """Stored events without repeats, for reports that do not look at ``event_parameters``."""
+    return with_digest(events).distinct().drop("event_parameters")
+
+
+def missing_events(checked: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each event that ``stored`` lacks, its valid record with the lowest ``origin_id``.
+
+    Events are the same if source, user, name and time are; nulls are equal.
+    """
+    identity = F.struct("source", "user_id", "event_name", "event_datetime").alias("identity")
+    details = F.struct("origin_id", "event_ts", "body", *AMOUNTS, "cancellation_reason")
+    offered = accepted(checked).groupBy(identity).agg(F.min_by(details, "origin_id").alias("details"))
+    known = stored.select(identity).distinct()
+    return offered.join(known, "identity", "left_anti").select("identity.*", "details.*")

@@ -1,0 +1,59 @@
+"""Cutting large JSON array files into valid arrays of a chosen size."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from eventmill.operators.plumbing import MIB
+from eventmill.sources.exports import BLOCK_BYTES, read_arrays
+
+DEFAULT_BUDGET = 10 * MIB
+
+# A piece or prefix is one text value, which Spark limits to 2 GiB.
+MAX_BUDGET = 1024 * MIB
+
+# This many bytes after a digit show whether its number goes on, as in ``1e+5``.
+_LOOKAHEAD = 3
+
+
+def leading_elements(
+    objects: DataFrame, budgets: Sequence[int], block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """Per file and budget: how many whole elements lie within it, and the byte where they end.
+
+    Files with none give no row. Nothing beyond the largest budget is parsed.
+    """
+    needed = F.least("n_bytes", F.lit(max(budgets) + _LOOKAHEAD))
+    heads = read_arrays(objects.withColumn("n_bytes", needed), False, block_bytes)
+    return (
+        heads.elements.select("file_id", "end_byte", _each_budget(budgets))
+        .where("end_byte <= budget_bytes")
+        .groupBy("file_id", "budget_bytes")
+        .agg(F.count("*").alias("n_elements"), F.max("end_byte").alias("end_byte"))
+    )
+
+
+def pieces(elements: DataFrame, budgets: Sequence[int]) -> DataFrame:
+    """Group elements into arrays of about each budget; every element is in exactly one.
+
+    An element belongs to the piece in which its last byte falls, counting only the elements' own
+    bytes. So a piece exceeds its budget by less than one element, which bounds what is collected.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "text")))["text"]
+    return (
+        elements.select("*", _each_budget(budgets))
+        .groupBy("file_id", "budget_bytes", F.expr("(summed_bytes - 1) div budget_bytes AS piece_no"))
+        .agg(
+            F.min("pos").alias("first_pos"),
+            F.count("*").alias("n_elements"),
+            F.sum(F.octet_length("text")).alias("n_bytes"),
+            F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("array_json"),
+        )
+    )
+
+
+def _each_budget(budgets: Sequence[int]) -> Column:
+    if not all(0 < budget <= MAX_BUDGET for budget in budgets):
+        raise ValueError(f"a budget must be from 1 to {MAX_BUDGET} bytes")
+    return F.explode(F.lit(sorted(set(budgets))).cast("array<bigint>")).alias("budget_bytes")
