@@ -1,0 +1,327 @@
+"""Every job as a function of paths and options. Each is one command of the command line."""
+
+from collections.abc import Callable
+from datetime import datetime
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventmill.jobs import bulk_load, event_tables, exports, landed, profile_tables
+from eventmill.operators.sizing import DEFAULT_BUDGET
+from eventmill.plans.catalog import PLANS
+from eventmill.schemas import (
+    APP_RECORDS,
+    FILE_NOTIFICATIONS,
+    STORED_PROFILES,
+    SUBSCRIPTION_ROWS,
+    TRIGGER_MESSAGES,
+)
+from eventmill.sinks.error_log import ErrorLog
+from eventmill.sinks.event_table import EventTable
+from eventmill.sinks.keyed_table import ProfileTable
+from eventmill.sinks.topic import Topic
+from eventmill.sinks.wide_table import WideTable
+from eventmill.sources.buckets import Bucket, FolderBucket, TableBucket
+from eventmill.sources.stored import read_error_lines, read_events, read_profiles
+from eventmill.sources.tables import read_table, stream_table
+from eventmill.streaming import checkouts, feeds, system, totals
+from eventmill.streaming.loader import LoaderOutputs, start_loader
+from eventmill.streaming.profile_updater import start_profile_updater
+from eventmill.streaming.runner import Schedule, finish
+from eventmill.vocabulary import TRIGGERS, TriggerNames
+
+COMMANDS: dict[str, Callable[..., None]] = {}
+
+
+def _command(function: Callable[..., None]) -> Callable[..., None]:
+    COMMANDS[function.__name__.replace("_", "-")] = function
+    return function
+
+
+@_command
+def run_system(
+    spark: SparkSession,
+    notifications: str,
+    bucket: str,
+    events: str,
+    topic: str,
+    profiles: str,
+    errors: str,
+    checkpoint: str,
+    every: str | None = None,
+    zone: str = "UTC",
+    trigger_names: TriggerNames = TRIGGERS,
+) -> None:
+    """Run the upload loader and the profile updater."""
+    system.run_system(
+        stream_table(spark, notifications, FILE_NOTIFICATIONS),
+        _bucket(spark, bucket),
+        LoaderOutputs.at(spark, events, topic, errors),
+        ProfileTable(spark, profiles),
+        Schedule(checkpoint, every),
+        zone,
+        trigger_names,
+    )
+
+
+@_command
+def load_uploads(
+    spark: SparkSession,
+    notifications: str,
+    bucket: str,
+    events: str,
+    topic: str,
+    errors: str,
+    checkpoint: str,
+    every: str | None = None,
+    zone: str = "UTC",
+    trigger_names: TriggerNames = TRIGGERS,
+) -> None:
+    """Load announced uploads into the event table, the trigger topic and the error log."""
+    stream = stream_table(spark, notifications, FILE_NOTIFICATIONS)
+    outputs, schedule = LoaderOutputs.at(spark, events, topic, errors), Schedule(checkpoint, every)
+    finish(start_loader(stream, _bucket(spark, bucket), outputs, schedule, zone, trigger_names))
+
+
+@_command
+def update_profiles(
+    spark: SparkSession,
+    topic: str,
+    profiles: str,
+    errors: str,
+    checkpoint: str,
+    every: str | None = None,
+    trigger_names: TriggerNames = TRIGGERS,
+) -> None:
+    """Keep the profile table current from the trigger topic."""
+    messages, schedule = stream_table(spark, topic, TRIGGER_MESSAGES), Schedule(checkpoint, every)
+    table, log = ProfileTable(spark, profiles), ErrorLog(spark, errors)
+    finish(*start_profile_updater(messages, table, log, schedule, trigger_names))
+
+
+@_command
+def publish_triggers(
+    spark: SparkSession,
+    rows: str,
+    records: str,
+    topic: str,
+    checkpoint: str,
+    every: str | None = None,
+    trigger_names: TriggerNames = TRIGGERS,
+) -> None:
+    """Publish the profile-changing events of the landed feeds."""
+    streams, schedule = _feed_streams(spark, rows, records), Schedule(checkpoint, every)
+    finish(feeds.start_publisher(*streams, Topic(spark, topic), schedule, trigger_names))
+
+
+@_command
+def enrich_feeds(
+    spark: SparkSession,
+    rows: str,
+    records: str,
+    profiles: str,
+    events: str,
+    errors: str,
+    checkpoint: str,
+    every: str | None = None,
+) -> None:
+    """Stream the landed feeds into the event table, with their profile columns."""
+    streams, current = _feed_streams(spark, rows, records), partial(read_profiles, spark, profiles)
+    table, log = _event_table(spark, events), ErrorLog(spark, errors)
+    finish(feeds.start_enricher(*streams, current, table, log, Schedule(checkpoint, every)))
+
+
+@_command
+def live_event_counts(
+    spark: SparkSession, records: str, output: str, checkpoint: str, every: str | None = None
+) -> None:
+    """Keep counts of app events per hour and name."""
+    stream, table = stream_table(spark, records, APP_RECORDS), totals.hourly_counts_table(spark, output)
+    finish(totals.start_hourly_counts(stream, table, Schedule(checkpoint, every)))
+
+
+@_command
+def live_proceeds(
+    spark: SparkSession, topic: str, output: str, checkpoint: str, every: str | None = None
+) -> None:
+    """Keep proceeds per day and product."""
+    messages = stream_table(spark, topic, TRIGGER_MESSAGES)
+    table = totals.daily_proceeds_table(spark, output)
+    finish(totals.start_daily_proceeds(messages, table, Schedule(checkpoint, every)))
+
+
+@_command
+def live_states(
+    spark: SparkSession, topic: str, output: str, checkpoint: str, every: str | None = None
+) -> None:
+    """Keep the number of users per subscription state."""
+    messages = stream_table(spark, topic, TRIGGER_MESSAGES)
+    table = totals.state_counts_table(spark, output)
+    finish(totals.start_state_counts(messages, table, Schedule(checkpoint, every)))
+
+
+@_command
+def live_checkouts(
+    spark: SparkSession, rows: str, records: str, output: str, checkpoint: str, every: str | None = None
+) -> None:
+    """Keep the outcome of every checkout."""
+    billing, app = _feed_streams(spark, rows, records)
+    table = checkouts.checkout_outcomes_table(spark, output)
+    finish(checkouts.start_checkout_matcher(app, billing, table, Schedule(checkpoint, every)))
+
+
+@_command
+def widen_parameters(
+    spark: SparkSession, records: str, output: str, checkpoint: str, every: str | None = None
+) -> None:
+    """Keep a table with one typed column per flattened parameter."""
+    stream = stream_table(spark, records, APP_RECORDS)
+    finish(feeds.start_widener(stream, WideTable(spark, output), Schedule(checkpoint, every)))
+
+
+@_command
+def load_csv(
+    spark: SparkSession, bucket: str, events: str, errors: str, zone: str = "UTC", label: str | None = None
+) -> None:
+    """Load all CSV files of a bucket."""
+    table, log = _event_table(spark, events), ErrorLog(spark, errors)
+    bulk_load.load_csv_files(_bucket(spark, bucket), table, log, zone, label)
+
+
+@_command
+def load_zip(
+    spark: SparkSession, bucket: str, events: str, errors: str, strict: bool = False, label: str | None = None
+) -> None:
+    """Load all ZIP archives of a bucket."""
+    load = bulk_load.load_archives_strictly if strict else bulk_load.load_archives
+    load(_bucket(spark, bucket), _event_table(spark, events), ErrorLog(spark, errors), label)
+
+
+@_command
+def load_rows(
+    spark: SparkSession, rows: str, events: str, errors: str, zone: str = "UTC", label: str | None = None
+) -> None:
+    """Load landed subscription rows."""
+    table, log = _event_table(spark, events), ErrorLog(spark, errors)
+    landed.load_subscription_rows(read_table(spark, rows, SUBSCRIPTION_ROWS), table, log, zone, label)
+
+
+@_command
+def backfill(
+    spark: SparkSession, rows: str, records: str, events: str, errors: str, label: str | None = None
+) -> None:
+    """Add those landed events that the event table lacks."""
+    billing, app = read_table(spark, rows, SUBSCRIPTION_ROWS), read_table(spark, records, APP_RECORDS)
+    landed.backfill(billing, app, EventTable(spark, events), ErrorLog(spark, errors), label)
+
+
+@_command
+def replay_errors(
+    spark: SparkSession, source: str, events: str, errors: str, label: str | None = None
+) -> None:
+    """Load the rows of an error log again with lenient dates; log the rest anew."""
+    table, log = _event_table(spark, events), ErrorLog(spark, errors)
+    landed.replay_errors(read_error_lines(spark, source), table, log, label)
+
+
+@_command
+def create_event_table(
+    spark: SparkSession, source: str, events: str, user_buckets: int | None = None
+) -> None:
+    """Migrate events into a table partitioned by day and clustered by user."""
+    event_tables.migrate_events(read_events(spark, source), events, user_buckets)
+
+
+@_command
+def create_profile_table(spark: SparkSession, source: str, profiles: str, errors: str) -> None:
+    """Migrate profiles into a table that enforces their key."""
+    stored = read_table(spark, source, STORED_PROFILES)
+    profile_tables.migrate_profiles(stored, ProfileTable(spark, profiles), ErrorLog(spark, errors))
+
+
+@_command
+def merge_triggers(
+    spark: SparkSession, topic: str, profiles: str, errors: str, trigger_names: TriggerNames = TRIGGERS
+) -> None:
+    """Apply a backlog of trigger messages to the profile table."""
+    messages, table = read_table(spark, topic, TRIGGER_MESSAGES), ProfileTable(spark, profiles)
+    profile_tables.merge_backlog(messages, table, ErrorLog(spark, errors), trigger_names)
+
+
+@_command
+def fill_reasons(spark: SparkSession, events: str, profiles: str) -> None:
+    """Fill in the profiles' cancellation reasons from the event table."""
+    table = ProfileTable(spark, profiles)
+    profile_tables.write_cancellation_reasons(table.read(), read_events(spark, events), table)
+
+
+@_command
+def enrich(spark: SparkSession, source: str, profiles: str, events: str) -> None:
+    """Write events with their users' current profile columns."""
+    event_tables.write_enriched(read_events(spark, source), read_profiles(spark, profiles), events)
+
+
+@_command
+def refresh(spark: SparkSession, events: str, profiles: str, since: datetime | None = None) -> None:
+    """Copy the profile changes since the last run onto their users' events."""
+    event_tables.refresh_events(EventTable(spark, events), read_profiles(spark, profiles), since)
+
+
+@_command
+def dedupe(spark: SparkSession, source: str, events: str) -> None:
+    """Write events without their copies."""
+    event_tables.write_without_copies(read_events(spark, source), events)
+
+
+@_command
+def lookup(spark: SparkSession, events: str, user_id: str, output: str | None = None) -> None:
+    """Fetch one user's events."""
+    if EventTable.exists(spark, events):
+        history = EventTable(spark, events).lookup(user_id)
+    else:
+        history = read_events(spark, events).where(F.col("user_id") == user_id)
+    _deliver(history.orderBy("event_ts"), output)
+
+
+@_command
+def extract_prefix(
+    spark: SparkSession, source: str, output: str, errors: str, size: int = DEFAULT_BUDGET
+) -> None:
+    """Cut JSON array files down to the whole records within a size."""
+    objects = FolderBucket(spark, source).objects()
+    exports.extract_prefixes(objects, output, ErrorLog(spark, errors), [size])
+
+
+@_command
+def split_exports(
+    spark: SparkSession, source: str, output: str, errors: str, size: int = DEFAULT_BUDGET
+) -> None:
+    """Split JSON array files into valid arrays of about a size."""
+    objects = FolderBucket(spark, source).objects()
+    exports.split_arrays(objects, output, ErrorLog(spark, errors), [size])
+
+
+@_command
+def run_plan(spark: SparkSession, plan: str, data: str, output: str | None = None) -> None:
+    """Compute a report, an audit or a model, or try out a job, over a folder of tables."""
+    _deliver(PLANS[plan](spark, data), output)
+
+
+def _bucket(spark: SparkSession, path: str) -> Bucket:
+    return TableBucket(spark, path) if path.endswith(".parquet") else FolderBucket(spark, path)
+
+
+def _event_table(spark: SparkSession, path: str) -> EventTable:
+    return EventTable.create(spark, path, lineage=True)
+
+
+def _feed_streams(spark: SparkSession, rows: str, records: str) -> tuple[DataFrame, DataFrame]:
+    return stream_table(spark, rows, SUBSCRIPTION_ROWS), stream_table(spark, records, APP_RECORDS)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=40)

@@ -41,6 +41,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._location)
+
     def make(self) -> None:
         self._files.mkdirs(self._location)
 

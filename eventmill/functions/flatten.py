@@ -87,16 +87,15 @@ def _read_each(documents: pa.Array, read: Callable[[object], Leaves]) -> Iterato
 
 
 def _flatten(root: object) -> Leaves:
+    if type(root) in _TYPE_NAMES:
+        return {"": root}
     leaves = {}
-    unfinished = [("", iter([("", root)]))]
+    unfinished = [("", _children(root))]
     while unfinished:
-        prefix, members = unfinished[-1]
-        for key, value in members:
-            if type(value) is tuple:
-                unfinished.append((f"{prefix}{key}_", _surviving_members(value)))
-                break
-            if type(value) is list:
-                unfinished.append((f"{prefix}{key}_", enumerate(value)))
+        prefix, children = unfinished[-1]
+        for key, value in children:
+            if type(value) not in _TYPE_NAMES:
+                unfinished.append((f"{prefix}{key}_", _children(value)))
                 break
             leaves[f"{prefix}{key}"] = value
         else:
@@ -104,12 +103,14 @@ def _flatten(root: object) -> Leaves:
     return leaves
 
 
-def _surviving_members(members: tuple) -> Iterator[tuple]:
-    """The members in text order, without those that a later one of the same key replaces."""
-    if len(dict(members)) == len(members):
-        return iter(members)
-    last_places = {key: place for place, (key, _) in enumerate(members)}
-    return (members[place] for place in sorted(last_places.values()))
+def _children(container: tuple | list) -> Iterator[tuple]:
+    """Indexes or keys with their values, in text order; of a repeated key only the last."""
+    if type(container) is list:
+        return enumerate(container)
+    if len(dict(container)) == len(container):
+        return iter(container)
+    last_places = {key: place for place, (key, _) in enumerate(container)}
+    return (container[place] for place in sorted(last_places.values()))
 
 
 def _write_object(leaves: Leaves) -> bytes:

@@ -1,0 +1,15 @@
+"""All plans by name."""
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from eventmill.plans import events, feeds, profiles, reports, uploads
+
+PLANS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    name: function
+    for module in (uploads, feeds, profiles, events, reports)
+    for name, function in vars(module).items()
+    if inspect.isfunction(function) and function.__module__ == module.__name__
+}

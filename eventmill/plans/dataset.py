@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmill import schemas
-from eventmill.folders import work_folder
-from eventmill.operators.profiles import first_inserts
+from eventmill.folders import Folder, work_folder
 from eventmill.sinks.error_log import ErrorLog
 from eventmill.sinks.event_table import EventTable
 from eventmill.sinks.keyed_table import ProfileTable
 from eventmill.sinks.topic import Topic
 from eventmill.sources.buckets import TableBucket, inline_objects
+from eventmill.sources.stored import read_error_lines, read_events, read_profiles
 from eventmill.sources.tables import read_table, stream_table
 from eventmill.streaming.runner import Schedule
 
@@ -27,7 +27,10 @@ TABLES = {
 
 
 class Dataset:
-    """A folder that holds each of ``TABLES`` as a Parquet file or folder ``<name>.parquet``."""
+    """A folder that holds each of ``TABLES`` as ``<name>.parquet`` or ``<name>``.
+
+    A table may be plain Parquet, or the event table, profile table, topic or error log of a job.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -40,11 +43,13 @@ class Dataset:
         return stream_table(self.spark, self._path(name), TABLES[name])
 
     def events(self) -> DataFrame:
-        return self.read("stored_events")
+        return read_events(self.spark, self._path("stored_events")).select(*schemas.EVENTS.names)
 
     def profiles(self) -> DataFrame:
-        """One profile per user, although the stored table does not enforce that."""
-        return first_inserts(self.read("stored_profiles"))
+        return read_profiles(self.spark, self._path("stored_profiles"))
+
+    def error_lines(self) -> DataFrame:
+        return read_error_lines(self.spark, self._path("error_lines"))
 
     def bucket(self) -> TableBucket:
         return TableBucket(self.spark, self._path("bucket_objects"))
@@ -53,7 +58,8 @@ class Dataset:
         return inline_objects(self.read("json_exports"))
 
     def _path(self, name: str) -> str:
-        return f"{self.data_dir}/{name}.parquet"
+        bare = Folder(self.spark, f"{self.data_dir}/{name}")
+        return bare.path if bare.exists() else f"{bare.path}.parquet"
 
 
 class Workspace:

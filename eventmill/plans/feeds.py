@@ -135,11 +135,11 @@ def stitch_user_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error log by day and kind of error."""
-    return summarize_errors(Dataset(spark, data_dir).read("error_lines"))
+    return summarize_errors(Dataset(spark, data_dir).error_lines())
 
 
 def replay_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the logged rows again with lenient dates, and return which of them that recovered."""
-    lines, work = Dataset(spark, data_dir).read("error_lines"), Workspace(spark, "replay")
+    lines, work = Dataset(spark, data_dir).error_lines(), Workspace(spark, "replay")
     retried = replay_errors(lines, work.events(), work.errors())
     return retried.select("line_text", *_EVENT, *AMOUNTS, "recovered")

@@ -75,7 +75,7 @@ def profile_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def ignored_trigger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound messages that change nothing because their user is missing or already there."""
     data = Dataset(spark, data_dir)
-    return ignored_messages(data.read("trigger_messages"), data.read("stored_profiles"))
+    return ignored_messages(data.read("trigger_messages"), data.profiles())
 
 
 def arrival_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

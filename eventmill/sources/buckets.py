@@ -55,11 +55,13 @@ class TableBucket:
 
 
 class FolderBucket:
-    """Files below a folder. A file's id is its path from there."""
+    """The files below a folder, or a single file. A file's id is its path from the folder."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.root = Folder(spark, path).uri.rstrip("/")
+        self.location = Folder(spark, path)
+        folder = self.location.parent() if self.location.is_file() else self.location
+        self.root = folder.uri.rstrip("/")
 
     def objects(self) -> DataFrame:
         """All files, typed by extension. Spark passes over empty and hidden ones."""
@@ -68,7 +70,7 @@ class FolderBucket:
         kind = F.when(path.rlike(r"(?i)\.csv\z"), CSV_TYPE).when(
             path.rlike(r"(?i)\.zip\z"), ZIP_TYPE
         )
-        return listing.load(self.root).select(
+        return listing.load(self.location.uri).select(
             kind.alias("content_type"),
             F.substr(path, F.lit(len(self.root) + 2)).alias("file_id"),
             F.col("modificationTime").alias("created_at"),

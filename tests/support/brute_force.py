@@ -1,0 +1,858 @@
+"""What each plan must return, worked out row by row. Each function is named after its plan."""
+
+import re
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable
+from datetime import UTC, datetime, timedelta
+from decimal import Decimal
+from fractions import Fraction
+from functools import cache
+from math import ceil
+from operator import itemgetter
+
+import numpy as np
+
+from tests.support import formats as f
+from tests.support.frames import table_rows
+
+EXPECTED: dict[str, Callable[[str], Iterable[dict]]] = {}
+
+FIRSTS = ("first_open", "first_event")
+PURCHASES = ("subscription_started", "non_subscription_purchase")
+ENDINGS = {"subscription_expired": "Expired", "subscription_cancelled": "Cancelled"}
+WITH_REVENUE = (*PURCHASES, "subscription_renewed")
+UPDATES = (*WITH_REVENUE, *ENDINGS)
+AMOUNTS = ("proceeds_usd", "profile_total_revenue_usd")
+COPIED = ("city", "region", "country", "os", "app_version", "state")
+BUDGETS = (10485760, 32768)
+SECOND, MINUTE, HOUR, DAY = (timedelta(seconds=n) for n in (1, 60, 3600, 86400))
+
+
+def expected(function):
+    EXPECTED[function.__name__] = function
+    return function
+
+
+def pick(row: dict, names: str, **more) -> dict:
+    return {name: row.get(name) for name in names.split()} | more
+
+
+def groups(rows: Iterable, key: Callable) -> dict:
+    grouped = defaultdict(list)
+    for row in rows:
+        grouped[key(row)].append(row)
+    return grouped
+
+
+def comparable(value):
+    """A JSON object, which may be spelled in any way, as something to compare and hash."""
+    if isinstance(value, dict):
+        return frozenset((key, comparable(part)) for key, part in value.items())
+    return value
+
+
+def in_comparable_form(row: dict) -> dict:
+    """A result row with its JSON columns parsed, and a message's amounts as numbers."""
+    row = dict(row)
+    for name in row.keys() & {"event_parameters", "row_json", "message"}:
+        value = f.parse_object(row[name])
+        if name == "message":
+            value |= {amount: f.amount_of(f.as_text(value[amount])) for amount in AMOUNTS}
+        row[name] = comparable(value)
+    return row
+
+
+# Records of the two feeds.
+
+
+def billing_event(fields: dict, seconds_of=f.seconds_of) -> dict:
+    seconds = seconds_of(fields.get("event_datetime"))
+    amounts = {name: f.amount_of(fields.get(name)) for name in AMOUNTS}
+    bad_amount = "bad_amount" if f.INVALID in amounts.values() else None
+    return pick(
+        fields,
+        "cancellation_reason vendor_product_id total_revenue_usd",
+        source="csv",
+        user_id=fields.get("user_id") or fields.get("profile_id"),
+        event_name=fields.get("Event_Name"),
+        event_datetime=seconds,
+        event_ts=None if seconds is None else f.time_of(seconds * 10**6),
+        reason="bad_time" if seconds is None else bad_amount,
+        row_json=comparable(fields),
+        **{name: None if value == f.INVALID else value for name, value in amounts.items()},
+    )
+
+
+def app_event(body: str | None) -> dict:
+    record = f.parse_object(body)
+    if record is None:
+        return {"reason": "not_object"}
+    micros, flat = f.as_integer(record.get("event_timestamp")), f.flattened(record)
+    return {
+        "source": "json",
+        "user_id": f.as_text(record.get("user_id")),
+        "event_name": f.as_text(record.get("event_name")),
+        "event_datetime": micros,
+        "event_ts": f.time_of(micros),
+        "reason": None if f.time_of(micros) else "bad_time",
+        "record": record,
+        "flat": flat,
+        "event_parameters": comparable(flat),
+        "n_parameters": len(flat),
+    }
+
+
+def valid(events: Iterable[dict], *names: str) -> list[dict]:
+    return [e for e in events if not e["reason"] and (not names or e["event_name"] in names)]
+
+
+@cache
+def landed_billing(data: str) -> list[dict]:
+    events = []
+    for row in table_rows(data, "subscription_rows"):
+        fields = {name: value or None for name, value in row.items()}
+        event = billing_event(fields | {"Event_Name": fields["event_name"]})
+        events.append(event | pick(row, "row_id landed_at", origin_id=row["row_id"]))
+    return events
+
+
+@cache
+def landed_app(data: str) -> list[dict]:
+    rows = table_rows(data, "app_records")
+    return [row | app_event(row["body"]) | {"origin_id": row["record_id"]} for row in rows]
+
+
+def landed(data: str) -> list[dict]:
+    return landed_billing(data) + landed_app(data)
+
+
+# Uploads.
+
+
+def stored_objects(data: str, content_type: str) -> list[dict]:
+    return [row for row in table_rows(data, "bucket_objects") if row["content_type"] == content_type]
+
+
+def unpack(content_type: str, file_id: str | None, content: bytes | None) -> list[dict]:
+    upload = {"content_type": content_type, "file_id": file_id}
+    if content is None:
+        return [upload | {"reason": "missing_object"}]
+    read = f.read_csv(content) if content_type == "text/csv" else f.read_archive(content)
+    if read is None:
+        return [upload | {"reason": "unreadable_file"}]
+    if content_type == "text/csv":
+        return [upload | billing_event(row) | {"pos": pos} for pos, row in enumerate(read[1])]
+    found = []
+    for member_no, member in enumerate(read):
+        place = upload | {"member_no": member_no, "member_name": member.name}
+        found += [place | app_event(body) | {"pos": pos} for pos, body in enumerate(member.elements)]
+        if member.status == "broken":
+            found.append(place | {"reason": "broken_member"})
+    return found
+
+
+def bulk_loaded(data: str, kind: str) -> list[dict]:
+    return [e for o in stored_objects(data, kind) for e in unpack(kind, o["file_id"], o["content"])]
+
+
+@cache
+def announced_loads(data: str) -> dict[tuple, list[dict]]:
+    contents = {row["file_id"]: row["content"] for row in table_rows(data, "bucket_objects")}
+    pairs = {(row["content_type"], row["file_id"]) for row in table_rows(data, "file_notifications")}
+    return {
+        (kind, file_id): unpack(kind, file_id, contents.get(file_id))
+        for kind, file_id in pairs
+        if kind in ("text/csv", "application/zip")
+    }
+
+
+def announced_records(data: str) -> list[dict]:
+    return [event for events in announced_loads(data).values() for event in events]
+
+
+EVENT = "user_id event_name event_datetime event_ts"
+OF_BILLING = "proceeds_usd profile_total_revenue_usd cancellation_reason"
+
+
+@expected
+def ingest_uploads_stream(data):
+    names = f"source file_id pos {EVENT} event_parameters n_parameters {OF_BILLING}"
+    return [pick(e, names, member_no=e.get("member_no", 0)) for e in valid(announced_records(data))]
+
+
+@expected
+def ingest_csv_files(data):
+    return [pick(e, f"file_id pos {EVENT} {OF_BILLING}") for e in valid(bulk_loaded(data, "text/csv"))]
+
+
+@expected
+def ingest_zip_archives(data):
+    names = f"file_id member_no pos member_name {EVENT} event_parameters n_parameters"
+    return [pick(event, names) for event in valid(bulk_loaded(data, "application/zip"))]
+
+
+@expected
+def ingest_error_log(data):
+    names = "content_type file_id member_no pos reason row_json"
+    return [pick(event, names) for event in announced_records(data) if event["reason"]]
+
+
+@expected
+def ingest_restart_recovery(data):
+    for (content_type, file_id), events in announced_loads(data).items():
+        yield {
+            "content_type": content_type,
+            "file_id": file_id,
+            "n_events": len(valid(events)),
+            "n_triggers": len(valid(events, *FIRSTS, *UPDATES)),
+            "n_errors": len(events) - len(valid(events)),
+        }
+
+
+def archive_members(data):
+    for row in stored_objects(data, "application/zip"):
+        for member_no, member in enumerate(f.read_archive(row["content"]) or []):
+            yield {"file_id": row["file_id"], "member_no": member_no}, member
+
+
+@expected
+def list_archive_members(data):
+    for place, (name, size, status, elements) in archive_members(data):
+        yield dict(place, member_name=name, n_bytes=size, status=status, n_elements=len(elements))
+
+
+@expected
+def ingest_zip_abort_member(data):
+    for place, member in archive_members(data):
+        loaded, stop, lost = [], None, 0
+        for event in map(app_event, member.elements):
+            if event["reason"]:
+                stop = stop or event["reason"]
+            elif stop:
+                lost += 1
+            else:
+                loaded.append(event["event_datetime"])
+        yield place | {
+            "n_loaded": len(loaded),
+            "last_event_datetime": loaded[-1] if loaded else None,
+            "stop_reason": stop or ("broken_member" if member.status == "broken" else None),
+            "n_lost": lost,
+        }
+
+
+@expected
+def csv_header_drift(data):
+    read = [(row["created_at"], f.read_csv(row["content"])) for row in stored_objects(data, "text/csv")]
+    files = [(created, *content) for created, content in read if content and content[0]]
+    for name in {name for _, header, _ in files for name in header if name}:
+        having = [(created, rows) for created, header, rows in files if name in header]
+        yield {
+            "column_name": name,
+            "n_files": len(having),
+            "n_files_without": len(files) - len(having),
+            "n_rows": sum(len(rows) for _, rows in having),
+            "n_filled": sum(row[name] is not None for _, rows in having for row in rows),
+            "first_seen": min(created for created, _ in having),
+            "last_seen": max(created for created, _ in having),
+        }
+
+
+# JSON exports.
+
+
+def prefixes_of(file_id: str, content: bytes, budgets: Iterable[int]):
+    elements = f.read_array(content)[1]
+    for budget in budgets:
+        if ends := [end for _, end in elements if end <= budget]:
+            yield {
+                "file_id": file_id,
+                "budget_bytes": budget,
+                "n_elements": len(ends),
+                "end_byte": ends[-1],
+                "array_json": content[: ends[-1]].decode() + "]",
+            }
+
+
+def pieces_of(file_id: str, content: bytes, budgets: Iterable[int]):
+    elements = f.read_array(content)[1]
+    for budget in budgets:
+        pieces, summed = defaultdict(dict), 0
+        for pos, (text, _) in enumerate(elements):
+            summed += len(text.encode())
+            pieces[(summed - 1) // budget][pos] = text
+        for piece_no, texts in pieces.items():
+            yield {
+                "file_id": file_id,
+                "budget_bytes": budget,
+                "piece_no": piece_no,
+                "first_pos": min(texts),
+                "n_elements": len(texts),
+                "n_bytes": len("".join(texts.values()).encode()),
+                "array_json": f"[{','.join(texts.values())}]",
+            }
+
+
+@expected
+def extract_export_prefix(data):
+    for row in table_rows(data, "json_exports"):
+        yield from prefixes_of(row["file_id"], row["content"].encode(), BUDGETS)
+
+
+@expected
+def split_json_exports(data):
+    for row in table_rows(data, "json_exports"):
+        yield from pieces_of(row["file_id"], row["content"].encode(), BUDGETS)
+
+
+# Profiles, by applying one message after the other.
+
+
+def new_profile(user_id: str, flat: dict) -> dict:
+    text = {key: f.as_text(value) for key, value in flat.items()}
+    devices = {"android": "device_mobile_marketing_name", "ios": "device_mobile_model_name"}
+    return {
+        "user_id": user_id,
+        "city": text.get("geo_city"),
+        "region": text.get("geo_region"),
+        "country": text.get("geo_country"),
+        "os": text.get("platform"),
+        "app_version": text.get("app_info_version"),
+        "install_date": f.as_integer(flat.get("user_first_touch_timestamp")),
+        "device": text.get(devices.get((text.get("platform") or "").lower())),
+        "os_version": text.get("device_operating_system_version"),
+    }
+
+
+def assignments(name: str | None, product: str | None, revenue) -> dict:
+    sets = {"profile_total_revenue_usd": revenue} if name in WITH_REVENUE else {}
+    if name in PURCHASES or name in ENDINGS:
+        sets["state"] = ENDINGS.get(name, product)
+    return sets
+
+
+BLANK = dict.fromkeys(("profile_total_revenue_usd", "cancellation_reason", "state"))
+
+
+def replay(messages: Iterable[dict], profiles: dict[str, dict]) -> dict[str, dict]:
+    for message in messages:
+        user = message["user_id"]
+        if user in profiles:
+            profiles[user] = profiles[user] | message["sets"]
+        elif message["event_name"] in FIRSTS:
+            profiles[user] = new_profile(user, message.get("flat", {})) | BLANK
+    return profiles
+
+
+def read_message(row: dict) -> dict:
+    payload = f.decode_message(row["data"])
+    if payload is None:
+        return row | {"reason": "undecodable"}
+    text = {key: f.as_text(value) for key, value in payload.items()}
+    moment = f.as_integer(payload.get("event_datetime"))
+    if moment is not None:
+        moment = f.time_of(moment * (10**6 if text.get("source") == "csv" else 1))
+    revenue = f.amount_of(text.get("total_revenue_usd"))
+    if revenue is None:
+        revenue = f.amount_of(text.get("profile_total_revenue_usd"))
+    sets = assignments(text.get("event_name"), text.get("vendor_product_id"), revenue)
+    faults = {
+        "no_user": text.get("user_id") is None,
+        "bad_time": moment is None,
+        "bad_revenue": sets.get("profile_total_revenue_usd") == f.INVALID,
+    }
+    parameters = payload.get("event_parameters")
+    return row | pick(
+        text,
+        "user_id event_name vendor_product_id proceeds_usd",
+        event_ts=moment,
+        sets=sets,
+        flat=parameters if isinstance(parameters, dict) else {},
+        reason=next((reason for reason, applies in faults.items() if applies), None),
+    )
+
+
+@cache
+def messages(data: str) -> list[dict]:
+    deliveries = groups(table_rows(data, "trigger_messages"), itemgetter("message_id"))
+    return [read_message(rows[0]) | {"n_deliveries": len(rows)} for rows in deliveries.values()]
+
+
+def sound_messages(data: str, clock: str = "event_ts") -> list[dict]:
+    return sorted(valid(messages(data)), key=itemgetter(clock, "message_id"))
+
+
+def stored_profiles(data: str) -> dict[str, dict]:
+    rows = sorted(table_rows(data, "stored_profiles"), key=itemgetter("insert_id"), reverse=True)
+    return {row["user_id"]: row for row in rows if row["user_id"] is not None}
+
+
+FIRST_FIELDS = "user_id city region country os app_version install_date device os_version"
+
+
+@expected
+def uploads_to_profiles(data):
+    def to_message(event):
+        revenue = f.amount_of(event.get("total_revenue_usd"))
+        revenue = event.get("profile_total_revenue_usd") if revenue is None else revenue
+        return event | {"sets": assignments(event["event_name"], event.get("vendor_product_id"), revenue)}
+
+    events = [to_message(e) for e in valid(announced_records(data)) if e["user_id"] is not None]
+    events = [e for e in events if e["sets"].get("profile_total_revenue_usd") != f.INVALID]
+    events.sort(key=lambda e: (e["event_ts"], e["file_id"], e.get("member_no", 0), e["pos"]))
+    names = f"{FIRST_FIELDS} profile_total_revenue_usd state"
+    return [pick(profile, names) for profile in replay(events, {}).values()]
+
+
+@expected
+def apply_triggers_stream(data):
+    return replay(sound_messages(data), {}).values()
+
+
+@expected
+def merge_triggers_into_profiles(data):
+    before = stored_profiles(data)
+    for user, profile in replay(sound_messages(data), dict(before)).items():
+        outcome = "unchanged" if profile == before.get(user) else "updated"
+        names = f"{FIRST_FIELDS} {' '.join(BLANK)}"
+        yield pick(profile, names, outcome=outcome if user in before else "inserted")
+
+
+@expected
+def first_open_profiles(data):
+    opens = sorted(valid(landed_app(data), *FIRSTS), key=itemgetter("event_ts", "record_id"))
+    for user, (first, *_) in groups(opens, itemgetter("user_id")).items():
+        if user is not None:
+            yield new_profile(user, first["flat"]) | {"opened_at": first["event_ts"]}
+
+
+@expected
+def decode_trigger_messages(data):
+    for message in sound_messages(data):
+        name, sets = message["event_name"], message["sets"]
+        yield pick(
+            message,
+            "message_id user_id event_name event_ts",
+            operation="insert" if name in FIRSTS else "update" if name in UPDATES else "none",
+            sets_state="state" in sets,
+            new_state=sets.get("state"),
+            sets_revenue="profile_total_revenue_usd" in sets,
+            new_revenue=sets.get("profile_total_revenue_usd"),
+        )
+
+
+@expected
+def rejected_trigger_messages(data):
+    names = "message_id publish_time reason data n_deliveries"
+    return [pick(message, names) for message in messages(data) if message["reason"]]
+
+
+@expected
+def unhandled_trigger_counts(data):
+    decodable = [message for message in messages(data) if message["reason"] != "undecodable"]
+    for name, found in groups(decodable, itemgetter("event_name")).items():
+        if name not in (*FIRSTS, *UPDATES):
+            yield {
+                "event_name": name,
+                "n_messages": len(found),
+                "n_users": len({message["user_id"] for message in found} - {None}),
+                "first_published": min(message["publish_time"] for message in found),
+                "last_published": max(message["publish_time"] for message in found),
+            }
+
+
+@expected
+def profile_state_history(data):
+    profiles, versions = {}, defaultdict(list)
+    for message in sound_messages(data):
+        user = message["user_id"]
+        before = profiles.get(user)
+        after = replay([message], profiles).get(user)
+        if after != before:
+            if before:
+                versions[user][-1]["valid_to"] = message["event_ts"]
+            version = {
+                "version_no": len(versions[user]) + 1,
+                "revenue_usd": after["profile_total_revenue_usd"],
+                "valid_from": message["event_ts"],
+                "valid_to": None,
+            }
+            versions[user].append(pick(after, "user_id state") | version)
+    return [version for history in versions.values() for version in history]
+
+
+@expected
+def ignored_trigger_audit(data):
+    present = set(stored_profiles(data))
+    ever_inserted = {m["user_id"] for m in valid(messages(data), *FIRSTS)}
+    for message in valid(sound_messages(data), *FIRSTS, *UPDATES):
+        user, reason = message["user_id"], None
+        if message["event_name"] in FIRSTS:
+            reason = "repeated_insert" if user in present else None
+            present.add(user)
+        elif user not in present:
+            reason = "before_insert" if user in ever_inserted else "unknown_user"
+        if reason:
+            yield pick(message, "message_id user_id event_name event_ts", reason=reason)
+
+
+def final_values(data: str, clock: str) -> dict[str, dict]:
+    values = defaultdict(dict)
+    for message in sound_messages(data, clock):
+        values[message["user_id"]] |= message["sets"]
+    return values
+
+
+@expected
+def arrival_order_conflicts(data):
+    by_event, by_arrival = final_values(data, "event_ts"), final_values(data, "publish_time")
+    for user in by_event:
+        states = [values[user].get("state") for values in (by_event, by_arrival)]
+        revenues = [v[user].get("profile_total_revenue_usd") for v in (by_event, by_arrival)]
+        if len(set(states)) > 1 or len(set(revenues)) > 1:
+            names = "user_id state_by_event state_by_arrival revenue_by_event revenue_by_arrival"
+            yield dict(zip(names.split(), [user, *states, *revenues]))
+
+
+@expected
+def stream_state_counts(data):
+    states = Counter(v["state"] for v in final_values(data, "event_ts").values() if "state" in v)
+    return [{"state": state, "n_users": n} for state, n in states.items()]
+
+
+@expected
+def stream_daily_proceeds(data):
+    by_day = groups(sound_messages(data), lambda m: (m["event_ts"].date(), m["vendor_product_id"]))
+    for (day, product), found in by_day.items():
+        parsed = [f.amount_of(message["proceeds_usd"]) for message in found]
+        if amounts := [amount for amount in parsed if isinstance(amount, Decimal)]:
+            yield {
+                "event_date": day,
+                "vendor_product_id": product,
+                "n_payments": sum(amount > 0 for amount in amounts),
+                "n_refunds": sum(amount < 0 for amount in amounts),
+                "proceeds_usd": sum(amounts),
+            }
+
+
+# The landed feeds.
+
+
+@expected
+def validate_subscription_rows(data):
+    names = f"row_id user_id event_name event_datetime {OF_BILLING} reason"
+    return [pick(event, names) for event in landed_billing(data)]
+
+
+@expected
+def backfill_missing_events(data):
+    identity = itemgetter("source", "user_id", "event_name", "event_datetime")
+    known = set(map(identity, table_rows(data, "stored_events")))
+    for event in sorted(valid(landed(data)), key=itemgetter("origin_id")):
+        if identity(event) not in known:
+            known.add(identity(event))
+            yield pick(event, f"source origin_id {EVENT} event_parameters {OF_BILLING}")
+
+
+@expected
+def publish_trigger_events(data):
+    sent = "source user_id event_name event_datetime vendor_product_id total_revenue_usd"
+    for event in valid(landed(data), *FIRSTS, *UPDATES):
+        message = pick(event, f"{sent} {OF_BILLING} event_parameters", **dict.fromkeys(COPIED))
+        message["event_datetime"] = f.Number(str(event["event_datetime"]))
+        yield pick(event, f"{sent} origin_id", message=comparable(message))
+
+
+@expected
+def stream_enrich_events(data):
+    profiles = stored_profiles(data)
+    for event in valid(landed(data)):
+        copied = pick(profiles.get(event["user_id"], {}), " ".join(COPIED))
+        yield pick(event, "source origin_id user_id event_name event_ts") | copied
+
+
+@expected
+def stream_hourly_event_counts(data):
+    def hour_and_name(event):
+        return event["event_ts"].replace(minute=0, second=0, microsecond=0), event["event_name"]
+
+    distinct = {event["body"]: event for event in valid(landed_app(data))}
+    for (hour, name), found in groups(distinct.values(), hour_and_name).items():
+        anonymous = sum(event["user_id"] is None for event in found)
+        yield dict(hour_start=hour, event_name=name, n_events=len(found), n_anonymous=anonymous)
+
+
+def by_user(events: list[dict]) -> dict:
+    return groups([e for e in events if e["user_id"] is not None], itemgetter("user_id"))
+
+
+@expected
+def stream_checkout_outcomes(data):
+    purchases = by_user(valid(landed_billing(data), *PURCHASES))
+    for user, checkouts in by_user(valid(landed_app(data), "begin_checkout")).items():
+        for checkout in checkouts:
+            at = checkout["event_ts"]
+            start = at.replace(second=0, microsecond=0)
+            fitting = [p for p in purchases[user] if p["event_ts"] >= start and p["event_ts"] - at <= HOUR]
+            first = min(fitting, key=itemgetter("event_ts", "row_id"), default={})
+            outcome = pick(first, "row_id", purchase_ts=first.get("event_ts"), abandoned=not first)
+            yield pick(checkout, "record_id user_id", checkout_ts=at) | outcome
+
+
+@expected
+def paywall_attribution(data):
+    def placement(view):
+        entries, found = view["record"].get("event_params"), None
+        for entry in entries if isinstance(entries, list) else []:
+            if isinstance(entry, dict) and entry.get("key") == "placement":
+                value = entry.get("value")
+                found = f.as_text(value.get("string_value")) if isinstance(value, dict) else None
+        return found
+
+    views = by_user(valid(landed_app(data), "paywall_view"))
+    for purchase in valid(landed_billing(data), *PURCHASES):
+        at = purchase["event_ts"]
+        seen = [v for v in views[purchase["user_id"]] if -DAY <= v["event_ts"] - at < MINUTE]
+        last = max(seen, key=itemgetter("event_ts", "record_id"), default={})
+        yield pick(purchase, "row_id user_id proceeds_usd", purchase_ts=at) | pick(
+            last, "record_id", view_ts=last.get("event_ts"), placement=placement(last) if last else None
+        )
+
+
+@expected
+def events_state_as_of(data):
+    changes = by_user(valid(landed_billing(data), *PURCHASES, *ENDINGS))
+    for event in valid(landed_app(data)):
+        earlier = [c for c in changes[event["user_id"]] if c["event_ts"] <= event["event_ts"]]
+        last = max(earlier, key=itemgetter("event_ts", "row_id"), default={})
+        state = ENDINGS.get(last.get("event_name"), last.get("vendor_product_id"))
+        yield pick(event, "record_id user_id event_ts", state=state, state_ts=last.get("event_ts"))
+
+
+@expected
+def plan_switches(data):
+    paid = valid(landed_billing(data), "subscription_started", "subscription_renewed")
+    paid = sorted((e for e in paid if e["vendor_product_id"]), key=itemgetter("event_ts", "row_id"))
+    pairs = [pair for rows in by_user(paid).values() for pair in zip(rows, rows[1:])]
+    for (old, new), found in groups(pairs, lambda p: tuple(e["vendor_product_id"] for e in p)).items():
+        if old != new:
+            gaps = [(after["event_ts"] - before["event_ts"]) / DAY for before, after in found]
+            yield {
+                "from_product": old,
+                "to_product": new,
+                "n_switches": len(found),
+                "n_users": len({before["user_id"] for before, _ in found}),
+                "mean_gap_days": sum(gaps) / len(gaps),
+            }
+
+
+@expected
+def late_arrival_report(data):
+    per_day = groups(valid(landed(data)), lambda e: (e["landed_at"].date(), e["source"]))
+    for (day, source), found in per_day.items():
+        delays = sorted((event["landed_at"] - event["event_ts"]) // SECOND for event in found)
+        yield {
+            "landed_date": day,
+            "source": source,
+            "n_events": len(delays),
+            "n_future": sum(delay < 0 for delay in delays),
+            "n_late": sum(delay > 86400 for delay in delays),
+            "p50_seconds": delays[ceil(Fraction(50, 100) * len(delays)) - 1],
+            "p95_seconds": delays[ceil(Fraction(95, 100) * len(delays)) - 1],
+            "max_seconds": delays[-1],
+        }
+
+
+@expected
+def stitch_user_identities(data):
+    rows = table_rows(data, "subscription_rows")
+    together = [{"user": row["user_id"], "billing": row["profile_id"]} for row in rows]
+    for row in table_rows(data, "app_records"):
+        body = f.parse_object(row["body"]) or {}
+        ids = {"user": body.get("user_id"), "device": body.get("user_pseudo_id")}
+        together.append({kind: f.as_text(value) for kind, value in ids.items()})
+    links = [{(kind, value) for kind, value in ids.items() if value} for ids in together]
+    group_of = {node: {node} for link in links for node in link}
+    links += [{("user", value), ("billing", value)} & group_of.keys() for _, value in group_of]
+    for link in links:
+        if len({id(group_of[node]) for node in link}) > 1:
+            small, large = sorted((group_of[node] for node in link), key=len)
+            large |= small
+            group_of |= dict.fromkeys(small, large)
+    for group in {id(group): group for group in group_of.values()}.values():
+        summary = {
+            "identity_id": min(map(":".join, group)),
+            "n_ids": len(group),
+            "n_users": sum(kind == "user" for kind, _ in group),
+        }
+        yield from ({"id_kind": kind, "id_value": value} | summary for kind, value in group)
+
+
+@expected
+def flatten_app_records(data):
+    for row in table_rows(data, "app_records"):
+        body = f.parse_json(row["body"])
+        for key, leaf in ({} if body is f.MALFORMED else f.flattened(body)).items():
+            value = {"value_type": f.type_name(leaf), "value_text": f.as_text(leaf)}
+            yield pick(row, "record_id", flat_key=key) | value
+
+
+@expected
+def parameter_key_catalog(data):
+    leaves = [(e, key, leaf) for e in valid(landed_app(data)) for key, leaf in e["flat"].items()]
+    for (name, key), found in groups(leaves, lambda x: (x[0]["event_name"], x[1])).items():
+        types = Counter(f.type_name(leaf) for _, _, leaf in found)
+        yield {
+            "event_name": name,
+            "flat_key": key,
+            "n_records": len(found),
+            **{f"n_{kind}s": types[kind] for kind in ("string", "number", "boolean", "null")},
+            "first_seen": min(event["event_ts"] for event, _, _ in found),
+            "last_seen": max(event["event_ts"] for event, _, _ in found),
+        }
+
+
+# The error log.
+
+
+def iso_seconds(text: str | None, fraction: str = "") -> int | None:
+    fits = re.fullmatch(rf"\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d{fraction}Z", text or "", re.ASCII)
+    return f.seconds_of(text[:19], "%Y-%m-%dT%H:%M:%S") if fits else None
+
+
+@expected
+def error_log_summary(data):
+    def day_and_kind(row):
+        line = f.parse_object(row["line_text"]) or {}
+        seconds = iso_seconds(f.as_text(line.get("timestamp")), r"(\.\d+)?")
+        if seconds is None or not isinstance(line.get("error"), str):
+            return None, None
+        return datetime.fromtimestamp(seconds, UTC).date(), line["error"].split(":")[0]
+
+    for (day, kind), rows in groups(table_rows(data, "error_lines"), day_and_kind).items():
+        texts = [row["line_text"] for row in rows]
+        logged_rows = [f.parse_object(text).get("row") for text in texts] if day else []
+        yield {
+            "log_date": day,
+            "error_kind": kind,
+            "n_lines": len(rows),
+            "n_distinct": len(set(texts)),
+            "n_files": len({row["log_file"] for row in rows}),
+            "n_with_row": sum(isinstance(row, dict) for row in logged_rows),
+        }
+
+
+@expected
+def replay_error_log(data):
+    def lenient(text):
+        text = (text or "").strip(" ")
+        tries = [f.seconds_of(text), f.seconds_of(text, "%b %d, %Y, %I:%M %p"), iso_seconds(text)]
+        return next((seconds for seconds in tries if seconds is not None), None)
+
+    for text in {row["line_text"] for row in table_rows(data, "error_lines")}:
+        row = (f.parse_object(text) or {}).get("row")
+        if isinstance(row, dict):
+            event = billing_event({k: f.as_text(v) or None for k, v in row.items()}, lenient)
+            names = f"user_id event_name event_datetime {' '.join(AMOUNTS)}"
+            yield pick(event, names, line_text=text, recovered=not event["reason"])
+
+
+# The stored events.
+
+
+def stored_app_events(data: str) -> list[dict]:
+    return [row for row in table_rows(data, "stored_events") if row["source"] == "json"]
+
+
+@expected
+def event_params_to_columns(data):
+    for row in stored_app_events(data):
+        flat = f.parse_object(row["event_parameters"]) or {}
+        numbers = [m[1] for key in flat if (m := re.fullmatch(r"event_params_([0-9]+)_key", key))]
+        entry = {f.as_text(flat[f"event_params_{n}_key"]): n for n in sorted(numbers, key=int)}
+
+        def value(name, slot, flat=flat, entry=entry):
+            return flat.get(f"event_params_{entry.get(name)}_value_{slot}_value")
+
+        price = value("price", "double")
+        yield pick(
+            row,
+            "user_id event_name event_ts",
+            session_id=f.as_integer(value("session_id", "int")),
+            screen=f.as_text(value("screen", "string")),
+            engagement_time_msec=f.as_integer(value("engagement_time_msec", "int")),
+            product_id=f.as_text(value("product_id", "string")),
+            price=float(price.written) if isinstance(price, f.Number) else None,
+        )
+
+
+@expected
+def app_version_health(data):
+    users, crashed = defaultdict(set), defaultdict(set)
+    for user, rows in by_user(stored_app_events(data)).items():
+        for row in rows:
+            flat, day = f.parse_object(row["event_parameters"]) or {}, row["event_ts"].date()
+            platform = f.as_text(flat.get("platform"))
+            group = (day - day.weekday() * DAY, platform and platform.upper())
+            version = (*group, f.as_text(flat.get("app_info_version")))
+            users[group].add(user)
+            users[version].add(user)
+            crashed[version] |= {user} if row["event_name"] == "app_exception" else set()
+    for version, victims in crashed.items():
+        yield dict(zip(("week_start", "platform", "app_version"), version)) | {
+            "n_users": len(users[version]),
+            "n_crashed": len(victims),
+            "adoption": len(users[version]) / len(users[version[:2]]),
+            "crash_free": 1 - len(victims) / len(users[version]),
+        }
+
+
+@expected
+def subscription_periods(data):
+    distinct = {tuple(row.values()): row for row in table_rows(data, "stored_events")}
+    kinds = {f"subscription_{kind}": kind for kind in ("cancelled", "expired", "renewed", "started")}
+    lifecycle = [row for row in distinct.values() if row["event_name"] in kinds]
+    for user, rows in by_user(sorted(lifecycle, key=itemgetter("event_ts", "event_name"))).items():
+        periods, current = [], None
+        for row in rows:
+            kind, time = kinds[row["event_name"]], row["event_ts"]
+            if kind in ("started", "renewed"):
+                if current is None:
+                    current = dict(user_id=user, period_no=len(periods) + 1, started_at=time)
+                    current |= dict(cancelled_at=None, expired_at=None, n_renewals=0, proceeds_usd=0)
+                    periods.append(current)
+                current["n_renewals"] += kind == "renewed"
+                current["proceeds_usd"] += row["proceeds_usd"] or 0
+            elif current and kind == "cancelled":
+                current["cancelled_at"] = current["cancelled_at"] or time
+            elif current:
+                current["expired_at"], current = time, None
+        yield from periods
+
+
+@expected
+def journey_purchase_probability(data):
+    bought, left = object(), object()
+    moves = defaultdict(Counter)
+    for rows in by_user(table_rows(data, "stored_events")).values():
+        purchase = min((r["event_ts"] for r in rows if r["event_name"] in PURCHASES), default=None)
+        steps = {
+            (row["event_ts"], row["event_name"])
+            for row in rows
+            if row["source"] == "json" and row["event_name"] is not None
+            if purchase is None or row["event_ts"] < purchase
+        }
+        walk = [name for _, name in sorted(steps)] + [bought if purchase else left]
+        for name, following in zip(walk, walk[1:]):
+            moves[name][following] += 1
+    states = [*moves, bought, left]
+    shares = np.identity(len(states))
+    for place, counts in enumerate(moves.values()):
+        shares[place] = [counts[state] / counts.total() for state in states]
+    in_the_end = np.linalg.matrix_power(shares, 2**20)
+    for place, (name, counts) in enumerate(moves.items()):
+        yield {
+            "event_name": name,
+            "n_steps": counts.total(),
+            "n_direct": counts[bought],
+            "purchase_probability": float(in_the_end[place, -2]),
+        }

@@ -1,0 +1,172 @@
+"""The value and file formats in plain Python, written for clarity and sharing no library code."""
+
+import base64
+import csv
+import io
+import json
+import re
+import zipfile
+import zlib
+from datetime import UTC, datetime, timedelta
+from decimal import ROUND_HALF_UP, Context, Decimal
+from typing import NamedTuple
+
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+INVALID = "invalid"
+MALFORMED = object()
+
+
+class Number(NamedTuple):
+    written: str
+
+
+def _last_wins(pairs: list) -> dict:
+    members = {}
+    for key, value in pairs:
+        members.pop(key, None)
+        members[key] = value
+    return members
+
+
+_DECODER = json.JSONDecoder(
+    object_pairs_hook=_last_wins, parse_int=Number, parse_float=Number, parse_constant=int
+)
+
+
+def parse_json(text: str | None):
+    try:
+        return MALFORMED if text is None else _DECODER.decode(text)
+    except ValueError:
+        return MALFORMED
+
+
+def parse_object(text: str | None) -> dict | None:
+    value = parse_json(text)
+    return value if isinstance(value, dict) else None
+
+
+def as_text(value) -> str | None:
+    if isinstance(value, bool):
+        return str(value).lower()
+    if isinstance(value, Number):
+        return value.written
+    return value if isinstance(value, str) else None
+
+
+def as_integer(value) -> int | None:
+    if isinstance(value, Number):
+        number = Decimal(value.written)
+    elif isinstance(value, str) and re.fullmatch(r"[+-]?[0-9]+", value):
+        number = Decimal(value)
+    else:
+        return None
+    return int(number) if -(2**63) - 1 < number < 2**63 else None
+
+
+def type_name(value) -> str:
+    return {str: "string", Number: "number", bool: "boolean", type(None): "null"}[type(value)]
+
+
+def leaf_paths(value, path=()):
+    if isinstance(value, dict | list):
+        for step, part in value.items() if isinstance(value, dict) else enumerate(value):
+            yield from leaf_paths(part, (*path, str(step)))
+    else:
+        yield path, value
+
+
+def flattened(value) -> dict:
+    return {"_".join(path): leaf for path, leaf in leaf_paths(value)}
+
+
+def time_of(micros: int | None) -> datetime | None:
+    try:
+        return None if micros is None else EPOCH + timedelta(microseconds=micros)
+    except OverflowError:
+        return None
+
+
+def micros_of(time: datetime) -> int:
+    return (time - EPOCH) // timedelta(microseconds=1)
+
+
+def seconds_of(text: str | None, layout: str = "%B %d, %Y, %I:%M %p") -> int | None:
+    try:
+        return micros_of(datetime.strptime(text or "", layout).replace(tzinfo=UTC)) // 10**6
+    except ValueError:
+        return None
+
+
+def amount_of(text: str | None) -> Decimal | str | None:
+    text = (text or "").strip(" ")
+    if not text:
+        return None
+    if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text):
+        return INVALID
+    try:
+        return Decimal(text).quantize(Decimal("1e-9"), ROUND_HALF_UP, Context(prec=38))
+    except ArithmeticError:
+        return INVALID
+
+
+def decode_message(data: str | None) -> dict | None:
+    try:
+        return parse_object(base64.b64decode(data or "", validate=True).decode())
+    except ValueError:
+        return None
+
+
+def read_csv(content: bytes) -> tuple[list[str], list[dict]] | None:
+    """The header and the data rows; None for an unreadable file."""
+    try:
+        text = content.decode().removeprefix("\ufeff")
+    except UnicodeDecodeError:
+        return None
+    csv.field_size_limit(2**31 - 1)
+    header, *rows = [row for row in csv.reader(io.StringIO(text, newline="")) if row] or [[]]
+    padded = [row + [""] * len(header) for row in rows]
+    return header, [{name: value or None for name, value in zip(header, row)} for row in padded]
+
+
+def read_array(content: bytes) -> tuple[str, list[tuple[str, int]]]:
+    """The status of a text, and each complete element's text with the bytes through it."""
+    try:
+        text, is_utf8 = content.decode(), True
+    except UnicodeDecodeError as error:
+        text, is_utf8 = content[: error.start].decode() + "\0", False
+    whole = parse_json(text) if is_utf8 else MALFORMED
+    status = "broken" if whole is MALFORMED else "array" if type(whole) is list else "other_json"
+    elements = []
+    before = re.match(r"[ \t\r\n]*\[[ \t\r\n]*", text)
+    while before:
+        try:
+            value, end = _DECODER.raw_decode(text, before.end())
+        except ValueError:
+            break
+        if isinstance(value, Number) and re.fullmatch(r"\.?|[eE][+-]?", text[end:]):
+            break
+        elements.append((text[before.end() : end], len(text[:end].encode())))
+        before = re.compile(r"[ \t\r\n]*,[ \t\r\n]*").match(text, end)
+    return status, elements
+
+
+class Member(NamedTuple):
+    name: str
+    size: int
+    status: str
+    elements: list[str]
+
+
+def read_archive(content: bytes) -> list[Member] | None:
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+    except zipfile.BadZipFile:
+        return None
+    members = []
+    for entry in archive.infolist():
+        try:
+            status, elements = read_array(archive.read(entry))
+        except (zipfile.BadZipFile, zlib.error, RuntimeError):
+            status, elements = "broken", []
+        members.append(Member(entry.filename, entry.file_size, status, [e[0] for e in elements]))
+    return members
