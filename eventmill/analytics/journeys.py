@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from eventmill.analytics.engagement import app_activity
 from eventmill.folders import materialize
-from eventmill.functions.times import HOUR, period_no
-from eventmill.operators.ordered import with_previous
+from eventmill.operators.ordered import SlicedWindow, next_value
 from eventmill.operators.skew import lookup_join
 from eventmill.vocabulary import PURCHASES
 
@@ -36,16 +35,16 @@ def count_transitions(events: DataFrame) -> DataFrame:
     steps = (
         lookup_join(named, purchases, ["user_id"])
         .where("bought_at IS NULL OR event_ts < bought_at")
+        .selectExpr("* EXCEPT (bought_at)", "bought_at IS NOT NULL AS buys")
         .distinct()
     )
-    backwards = [F.desc("event_ts"), F.desc("event_name")]
-    hours = [period_no("event_ts", HOUR)]
     return (
-        with_previous(steps, ["user_id"], hours, backwards, "next_name", F.col("event_name"))
+        SlicedWindow(["user_id"], ["event_ts", "event_name"])
+        .apply(steps, next_name=next_value(F.col("event_name")))
         .groupBy("event_name", "next_name")
         .agg(
             F.count("*").alias("n"),
-            F.count_if(F.isnull("next_name") & F.isnotnull("bought_at")).alias("n_direct"),
+            F.count_if(F.isnull("next_name") & F.col("buys")).alias("n_direct"),
         )
     )
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmill.functions.amounts import total
-from eventmill.functions.times import DAY, HOUR, period_no, utc_month
+from eventmill.functions.times import DAY, utc_month
 from eventmill.operators.events import billing_events, distinct_events
-from eventmill.operators.ordered import max_before, running_count, with_previous, with_scans
+from eventmill.operators.ordered import SlicedWindow, last_before, running_count
 from eventmill.vocabulary import CANCELLED, EXPIRED, RENEWED, STARTED
 
 
@@ -18,25 +18,26 @@ def paid_periods(events: DataFrame) -> DataFrame:
     """
     name, time = F.col("event_name"), F.col("event_ts")
     pays = name.isin(STARTED, RENEWED)
-    order = ["event_ts", "event_name"]
-    lifecycle = events.where(name.isin(CANCELLED, EXPIRED, RENEWED, STARTED) & F.isnotnull("user_id"))
-    rows = distinct_events(lifecycle).withColumn("hour", period_no(time, HOUR))
-
-    switch = F.when(name != CANCELLED, F.struct(time, pays.alias("is_open")))
-    rows = with_scans(rows, ["user_id"], "hour", order, last_switch=max_before(switch))
-    was_open = F.col("last_switch.is_open").eqNullSafe(True)
-    rows = rows.where(pays | was_open).withColumn("opens", (~was_open).cast("int"))
-
-    period_count = running_count(F.col("opens"))
+    in_lifecycle = name.isin(CANCELLED, EXPIRED, RENEWED, STARTED) & F.isnotnull("user_id")
+    steps = (
+        distinct_events(events.where(in_lifecycle))
+        .groupBy("user_id", "event_ts", "event_name")
+        .agg(F.count_if(name == RENEWED).alias("n_renewals"), F.sum("proceeds_usd").alias("usd"))
+    )
+    timeline = SlicedWindow(["user_id"], ["event_ts", "event_name"])
+    leaves_open = F.when(name != CANCELLED, pays)
+    steps = timeline.scan(timeline.cut(steps), was_open=last_before(leaves_open))
+    was_open = F.col("was_open").eqNullSafe(True)
+    periods_opened = running_count((~was_open).cast("int"))
     return (
-        with_scans(rows, ["user_id"], "hour", order, period_no=period_count)
+        timeline.scan(steps.where(pays | was_open), period_no=periods_opened)
         .groupBy("user_id", "period_no")
         .agg(
             F.min(time).alias("started_at"),
             F.min(F.when(name == CANCELLED, time)).alias("cancelled_at"),
             F.min(F.when(name == EXPIRED, time)).alias("expired_at"),
-            F.count_if(name == RENEWED).alias("n_renewals"),
-            total(F.when(pays, F.col("proceeds_usd"))).alias("proceeds_usd"),
+            F.sum("n_renewals").alias("n_renewals"),
+            total(F.when(pays, F.col("usd"))).alias("proceeds_usd"),
         )
     )
 
@@ -51,12 +52,13 @@ def monthly_churn(events: DataFrame) -> DataFrame:
     # Twice the time, plus one if subscribed: the greatest is the month's last word.
     verdict = F.unix_micros("event_ts") * 2 + (name != EXPIRED).cast("int")
     was, now = F.col("was_subscribed"), F.col("is_subscribed")
+    user_months = Window.partitionBy("user_id").orderBy("month_start")
     gained = F.col("n_new") + F.col("n_returned") - F.col("n_lost")
     return (
         events.where(name.isin(STARTED, RENEWED, EXPIRED) & F.isnotnull("user_id"))
         .groupBy("user_id", utc_month("event_ts").alias("month_start"))
         .agg((F.max(verdict) % 2 != 0).alias("is_subscribed"))
-        .withColumn("was_subscribed", F.lag(now).over(Window.partitionBy("user_id").orderBy("month_start")))
+        .withColumn("was_subscribed", F.lag(now).over(user_months))
         .groupBy("month_start")
         .agg(
             F.count_if(now & was.isNull()).alias("n_new"),
@@ -90,15 +92,15 @@ def cancellation_reasons(events: DataFrame) -> DataFrame:
 
 def product_switches(subscription_rows: DataFrame) -> DataFrame:
     """How often users start or renew with another product than the time before, and how soon."""
-    paid = billing_events(subscription_rows, [STARTED, RENEWED]).dropna(
-        subset=["user_id", "vendor_product_id"]
+    paid = (
+        billing_events(subscription_rows, [STARTED, RENEWED])
+        .selectExpr("user_id", "unix_micros(event_ts) AS time", "origin_id", "vendor_product_id")
+        .dropna()
     )
-    # Copies of one row share their time, so the finest slices also cut by blocks of row ids.
-    slices = [F.struct("event_ts", F.shiftright("origin_id", 16)), period_no("event_ts", DAY)]
-    plan = F.struct("vendor_product_id", "event_datetime")
-    gap_days = (F.col("event_datetime") - F.col("previous.event_datetime")) / 86_400
+    previous = last_before(F.struct("vendor_product_id", "time"))
     return (
-        with_previous(paid, ["user_id"], slices, ["event_ts", "origin_id"], "previous", plan)
+        SlicedWindow(["user_id"], ["time", "origin_id"])
+        .apply(paid, previous=previous)
         .where("previous.vendor_product_id <> vendor_product_id")
         .groupBy(
             F.col("previous.vendor_product_id").alias("from_product"),
@@ -107,6 +109,6 @@ def product_switches(subscription_rows: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_switches"),
             F.count_distinct("user_id").alias("n_users"),
-            F.avg(gap_days).alias("mean_gap_days"),
+            F.avg((F.col("time") - F.col("previous.time")) / DAY).alias("mean_gap_days"),
         )
     )

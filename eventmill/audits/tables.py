@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmill.functions.amounts import total
-from eventmill.functions.times import HOUR, period_no
 from eventmill.operators.events import distinct_events, with_digest
-from eventmill.operators.ordered import running_amount, with_scans
+from eventmill.operators.ordered import SlicedWindow, running_amount
 from eventmill.operators.skew import lookup_join
 from eventmill.vocabulary import (
     APP,
@@ -26,7 +25,7 @@ _ANY_PRODUCT = "Product"
 
 def drifted_profiles(profiles: DataFrame, events: DataFrame) -> DataFrame:
     """Profiles whose status or revenue is not what their latest billing events imply."""
-    name, state = F.col("event_name"), F.col("state")
+    name, state, revenue = F.col("event_name"), F.col("state"), F.col("profile_total_revenue_usd")
     # At one instant a purchase beats an expiry, and that a cancellation, as the texts do.
     status = (
         F.when(name.isin(*PURCHASES), _ANY_PRODUCT)
@@ -42,7 +41,7 @@ def drifted_profiles(profiles: DataFrame, events: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(
             latest(TRIGGERS.setting_state, status).alias("expected_status"),
-            latest(TRIGGERS.setting_revenue, F.col("profile_total_revenue_usd")).alias("expected_revenue"),
+            latest(TRIGGERS.setting_revenue, revenue).alias("expected_revenue"),
         )
     )
     is_product = ~state.isin(STATE_EXPIRED, STATE_CANCELLED)
@@ -52,7 +51,7 @@ def drifted_profiles(profiles: DataFrame, events: DataFrame) -> DataFrame:
             "user_id",
             F.when(is_product, _ANY_PRODUCT).otherwise(state).alias("stored_status"),
             "expected_status",
-            F.col("profile_total_revenue_usd").alias("stored_revenue"),
+            revenue.alias("stored_revenue"),
             "expected_revenue",
         )
         .where("NOT (stored_status <=> expected_status AND stored_revenue <=> expected_revenue)")
@@ -84,23 +83,22 @@ def reconcile_revenue(events: DataFrame) -> DataFrame:
     Each instant with a reported total is one check; it passes if any total of that instant fits.
     """
     billing = distinct_events(events.where((F.col("source") == BILLING) & F.isnotnull("user_id")))
-    summed = with_scans(
-        billing.withColumn("hour", period_no("event_ts", HOUR)),
-        ["user_id"],
-        "hour",
-        ["event_ts"],
-        summed_usd=running_amount(F.col("proceeds_usd")),
+    # All proceeds of an instant go on one row without a report, which sorts before its reports.
+    apart = "stack(2, proceeds_usd, NULL, NULL, profile_total_revenue_usd) AS (usd, reported_usd)"
+    ledger = (
+        billing.selectExpr("user_id", "event_ts", apart)
+        .groupBy("user_id", "event_ts", "reported_usd")
+        .agg(F.sum("usd").alias("usd"))
     )
     failed = ~F.col("passed")
     return (
-        summed.groupBy("user_id", "hour", "event_ts")
-        .agg(
-            F.sum("proceeds_usd").alias("proceeds_usd"),
-            F.bool_or(F.col("profile_total_revenue_usd") == F.col("summed_usd")).alias("passed"),
-        )
+        SlicedWindow(["user_id"], ["event_ts", "reported_usd"])
+        .apply(ledger, summed_usd=running_amount(F.col("usd")))
+        .groupBy("user_id", "event_ts")
+        .agg(F.sum("usd").alias("usd"), F.expr("bool_or(reported_usd = summed_usd) AS passed"))
         .groupBy("user_id")
         .agg(
-            total("proceeds_usd").alias("proceeds_usd"),
+            total("usd").alias("proceeds_usd"),
             F.count("passed").alias("n_checks"),
             F.count_if(failed).alias("n_failed"),
             F.min(F.when(failed, F.col("event_ts"))).alias("first_failed_ts"),

@@ -19,9 +19,12 @@ class Folder:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _location(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _files(self):
@@ -51,7 +54,12 @@ class Folder:
         """The names of the entries, sorted; none if the folder does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        # Joined in the JVM, since a call per entry would take seconds for a large folder.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(
+            self._files.listStatus(self._location)
+        )
+        listing = self._java("org.apache.commons.lang3.StringUtils").joinWith("\n", paths)
+        return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
 
     def read_note(self, name: str) -> dict | None:
         """A small JSON file of this folder, or None if it is absent."""
@@ -114,9 +122,9 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return _shared_folder(spark).child(f"{label}-{uuid.uuid4().hex}").path
 
 
-def _save(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
+def _save(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -125,7 +133,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table survives lost executors, has a known size and is read back in
     even splits however uneven the tasks that wrote it were.
     """
-    return _save(rows, rows.sparkSession, work_folder(rows.sparkSession, "rows"))
+    return _save(rows, work_folder(rows.sparkSession, "rows"))
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
@@ -134,12 +142,7 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
 
 
 @contextmanager
-def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
-    """Like ``materialize``, but the table lasts only for the ``with`` block.
-
-    A stream passes its parent session as ``spark``: the session of a micro-batch may have
-    adaptive execution switched off.
-    """
-    spark = spark or rows.sparkSession
-    with _own_folder(_shared_folder(spark)) as folder:
-        yield _save(rows, spark, folder.path)
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the table lasts only for the ``with`` block."""
+    with _own_folder(_shared_folder(rows.sparkSession)) as folder:
+        yield _save(rows, folder.path)

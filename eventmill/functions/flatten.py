@@ -6,6 +6,7 @@ wins. Spark's variant type sorts keys and respells numbers, so it cannot follow
 they run as Arrow-batched Python functions instead.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from json.encoder import encode_basestring
 
@@ -36,6 +37,20 @@ def flat_json(document: Column | str) -> Column:
     return flatten_to_json(document)
 
 
+def typed_flat_json(document: Column | str) -> Column:
+    """A document's non-null leaves as a JSON object of texts, keyed by ``<SQL type>:<flat key>``.
+
+    The type is string, boolean, bigint or double. A number too large for its type is a string.
+    """
+
+    @F.arrow_udf("string")
+    def flatten_with_types(documents: pa.Array) -> pa.Array:
+        flattened = _read_each(documents, _flatten)
+        return pa.array([_write_object(_typed(leaves or {})) for leaves in flattened], pa.string())
+
+    return flatten_with_types(document)
+
+
 def flat_leaves(document: Column | str) -> Column:
     """``array<struct<flat_key, value_type, value_text>>``; empty for a malformed document.
 
@@ -113,6 +128,22 @@ def _children(container: tuple | list) -> Iterator[tuple]:
     return (container[place] for place in sorted(last_places.values()))
 
 
+def _typed(leaves: Leaves) -> Leaves:
+    typed = {}
+    for key, value in leaves.items():
+        if type(value) is bytes:
+            typed[f"{_number_type(value)}:{key}"] = value.decode()
+        elif value is not None:
+            typed[f"{_TYPE_NAMES[type(value)]}:{key}"] = value
+    return typed
+
+
+def _number_type(number: bytes) -> str:
+    if number.lstrip(b"-").isdigit():
+        return "bigint" if len(number) <= 20 and -(2**63) <= int(number) < 2**63 else "string"
+    return "double" if math.isfinite(float(number)) else "string"
+
+
 def _write_object(leaves: Leaves) -> bytes:
     members = []
     for key, value in leaves.items():

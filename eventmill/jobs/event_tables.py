@@ -1,14 +1,17 @@
 """Building, rewriting and refreshing event tables."""
 
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
+from eventmill.folders import materialize
 from eventmill.functions.times import FIRST_MICROS, instant, to_micros
-from eventmill.operators.enrichment import enrich, refresh
+from eventmill.operators.enrichment import refresh
 from eventmill.operators.plumbing import input_bytes
-from eventmill.schemas import EVENTS
+from eventmill.schemas import ENRICHED_COLUMNS
 from eventmill.sinks.event_table import EventTable, in_buckets
 
 
@@ -25,29 +28,22 @@ def migrate_events(events: DataFrame, path: str, user_buckets: int | None = None
     return table
 
 
-def write_events(events: DataFrame, path: str, lineage: bool = False) -> EventTable:
-    """Make ``events`` the content of the table at ``path``, which may be the one they come from."""
-    size = input_bytes(events)
-    table = EventTable.create(events.sparkSession, path, lineage, expected_bytes=size)
+def write_events(events: DataFrame, path: str, extra: Iterable[StructField] = ()) -> EventTable:
+    """Make ``events`` the content of the table at ``path``; a new one gets ``extra`` columns."""
+    table = EventTable.create(events.sparkSession, path, extra, expected_bytes=input_bytes(events))
     table.replace(events)
     return table
 
 
-def write_enriched(events: DataFrame, profiles: DataFrame, path: str) -> DataFrame:
-    """Write and return the events with their users' current profile columns."""
-    enriched = enrich(events, profiles)
-    write_events(enriched, path)
-    return enriched
+def rewrite_events(table: EventTable, change: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the table's events by what ``change`` makes of them. Loaders may keep running."""
+    current = table.snapshot()
+    table.replace(change(current.rows), current)
 
 
-def write_without_copies(events: DataFrame, path: str) -> DataFrame:
-    """Write each distinct event once, and return them with their number of copies."""
-    distinct = events.groupBy(*EVENTS.names).agg(F.count("*").alias("n_copies"))
-    write_events(distinct, path)
-    return distinct
-
-
-def refresh_events(table: EventTable, profiles: DataFrame, since: datetime | None = None) -> DataFrame:
+def refresh_events(
+    table: EventTable, profiles: DataFrame, since: datetime | None = None
+) -> DataFrame:
     """Copy the profiles that changed after ``since`` onto their events, and return those profiles.
 
     By default the run goes on from where the last one ended; the first takes all profiles. Only
@@ -56,12 +52,15 @@ def refresh_events(table: EventTable, profiles: DataFrame, since: datetime | Non
     """
     saved = table.last_patch_note() or {"handled_until": FIRST_MICROS - 1}
     start = to_micros(since) if since else saved["handled_until"]
-    changed = profiles.where(F.col("updated_at") > instant(start))
+    copied = profiles.select("user_id", "updated_at", *ENRICHED_COLUMNS)
+    changed = materialize(copied.where(F.col("updated_at") > instant(start)))
     buckets, latest = changed.agg(
         F.collect_set(table.bucket_of(F.col("user_id"))), F.max(F.unix_micros("updated_at"))
     ).first()
     if buckets:
         # An update time in the future must not make later runs pass over real changes.
         note = {"handled_until": min(latest, to_micros(datetime.now(UTC)))}
-        table.replace_buckets(refresh(table.read().where(in_buckets(buckets)), changed), buckets, note)
+        current = table.snapshot()
+        refreshed = refresh(current.rows.where(in_buckets(buckets)), changed)
+        table.replace_buckets(refreshed, current, buckets, note)
     return changed

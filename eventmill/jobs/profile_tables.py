@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from eventmill.folders import materialize, staged
 from eventmill.functions.encoding import json_object
 from eventmill.operators.profiles import (
+    changed_profiles,
     decode_for_profiles,
     first_inserts,
     fold_messages,
-    merge_into_profiles,
     with_cancellation_reasons,
+    with_outcome,
 )
 from eventmill.operators.skew import lookup_join
 from eventmill.operators.triggers import decode_messages, unsound_messages
@@ -42,34 +43,46 @@ def migrate_profiles(stored: DataFrame, table: ProfileTable, quarantine: ErrorLo
 
 
 def merge_backlog(
-    messages: DataFrame, table: ProfileTable, quarantine: ErrorLog, names: TriggerNames = TRIGGERS
+    messages: DataFrame,
+    table: ProfileTable,
+    quarantine: ErrorLog,
+    names: TriggerNames = TRIGGERS,
+    label: str | None = None,
 ) -> DataFrame:
     """Apply a backlog of messages to the table, and return it with each row's ``outcome``.
 
-    The old table stays readable until the new one is complete, and a repeat changes nothing.
+    Only changed profiles are written, all in one step. The old table stays readable until then,
+    and a repeat changes nothing. With a ``label``, a repeat also quarantines nothing twice.
     """
-    decoded = decode_for_profiles(messages, names).drop("message")
-    with staged(decoded.withColumn("data", F.when(F.isnotnull("reason"), F.col("data")))) as saved:
-        merged, _ = run_together(
+    before = table.snapshot()
+
+    def apply(decoded: DataFrame) -> None:
+        with staged(fold_messages(decoded)) as folded:
+            table.upsert(changed_profiles(folded, before.rows), label, before)
+
+    rejected_data = F.when(F.isnotnull("reason"), F.col("data"))
+    slim = decode_for_profiles(messages, names).drop("message").withColumn("data", rejected_data)
+    with staged(slim) as saved:
+        run_together(
             table.spark,
-            partial(materialize, merge_into_profiles(table.read(), fold_messages(saved))),
-            partial(quarantine.append, unsound_messages(saved)),
+            partial(apply, saved),
+            partial(quarantine.append, unsound_messages(saved), label),
         )
-    table.replace(merged)
-    return merged
+    return with_outcome(table.read(), before.rows)
 
 
-def quarantine_unsound(messages: DataFrame, quarantine: ErrorLog) -> DataFrame:
+def quarantine_unsound(
+    messages: DataFrame, quarantine: ErrorLog, label: str | None = None
+) -> DataFrame:
     """Log and return the messages that cannot be applied, each once and with its reason."""
     unsound = materialize(unsound_messages(decode_messages(messages)))
-    quarantine.append(unsound)
+    quarantine.append(unsound, label)
     return unsound
 
 
-def write_cancellation_reasons(
-    profiles: DataFrame, events: DataFrame, table: ProfileTable
-) -> DataFrame:
-    """Write the profiles with their latest cancellation reasons, and return what was set."""
-    filled = materialize(with_cancellation_reasons(profiles, events))
-    table.replace(filled)
+def write_cancellation_reasons(events: DataFrame, table: ProfileTable) -> DataFrame:
+    """Give the table's profiles their latest cancellation reasons, and return what each has now."""
+    before = table.snapshot()
+    filled = materialize(with_cancellation_reasons(before.rows, events))
+    table.upsert(filled.where("changed"), based_on=before)
     return filled.select("user_id", "cancellation_reason", "reason_ts", "changed")

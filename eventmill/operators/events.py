@@ -15,7 +15,7 @@ from eventmill.functions.flatten import flat_json
 from eventmill.functions.json_fields import INTEGER, TEXT, Shape, with_json
 from eventmill.functions.times import csv_seconds, event_time
 from eventmill.operators.plumbing import evaluate_once, spread
-from eventmill.schemas import CSV_HEADERS
+from eventmill.schemas import CSV_HEADERS, EVENTS, LINEAGE
 from eventmill.sources.json_arrays import BROKEN
 from eventmill.sources.uploads import HEADER, MISSING, UNREADABLE
 from eventmill.vocabulary import APP, BILLING
@@ -89,7 +89,8 @@ def check_records(
     reason = F.when(F.isnull("event_ts"), BAD_TIME)
     if "fields" in records.columns:
         fields = F.col("fields")
-        for name, value in billing_values(fields, csv_seconds(fields["event_datetime"], zone)).items():
+        seconds = csv_seconds(fields["event_datetime"], zone)
+        for name, value in billing_values(fields, seconds).items():
             values[name].append(value)
         reason = reason.when(has_invalid_amount(fields), BAD_AMOUNT)
     if "body" in records.columns:
@@ -136,8 +137,8 @@ def check_uploads(records: DataFrame, zone: str = "UTC") -> DataFrame:
         .when(status == BROKEN, BROKEN_MEMBER)
     )
     checked = check_records(records.where(~status.eqNullSafe(HEADER)), zone)
-    checked = checked.withColumn("reason", reason)
-    return without_accepted_fields(checked).drop("status", "created_at", "member_bytes", "n_elements")
+    checked = without_accepted_fields(checked.withColumn("reason", reason))
+    return checked.drop("status", "created_at", "member_bytes", "n_elements")
 
 
 def without_accepted_fields(checked: DataFrame) -> DataFrame:
@@ -183,7 +184,7 @@ def with_parameters(events: DataFrame) -> DataFrame:
     This is the costliest step, so callers take it last, for the events that they keep.
     """
     if "body" not in events.columns:
-        return events.selectExpr("*", "string(NULL) AS event_parameters", "int(NULL) AS n_parameters")
+        return events.selectExpr("*", "string(NULL) event_parameters", "int(NULL) n_parameters")
     return events.withColumn("body", flat_json("body")).selectExpr(
         "* EXCEPT (body)", "body.json AS event_parameters", "body.n_keys AS n_parameters"
     )
@@ -195,7 +196,7 @@ def loaded_events(checked_uploads: DataFrame) -> DataFrame:
 
 
 def with_digest(events: DataFrame) -> DataFrame:
-    """Replace ``event_parameters``, nine tenths of a row, by its SHA-256 digest before a shuffle."""
+    """Before a shuffle, replace ``event_parameters``, nine tenths of a row, by its digest."""
     return events.withColumn("event_parameters", F.unhex(F.sha2("event_parameters", 256)))
 
 
@@ -204,6 +205,16 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return with_digest(events).distinct().drop("event_parameters")
 
 
+def without_copies(events: DataFrame) -> DataFrame:
+    """Each distinct event once, with its ``n_copies``.
+
+    Events are compared by their unified columns. If they have lineage, the least one is kept.
+    """
+    lineage = [name for name in LINEAGE.names if name in events.columns]
+    kept = [F.min(F.struct(*lineage))[name].alias(name) for name in lineage]
+    return events.groupBy(*EVENTS.names).agg(F.count("*").alias("n_copies"), *kept)
+
+
 def missing_events(checked: DataFrame, stored: DataFrame) -> DataFrame:
     """For each event that ``stored`` lacks, its valid record with the lowest ``origin_id``.
 
@@ -211,6 +222,7 @@ def missing_events(checked: DataFrame, stored: DataFrame) -> DataFrame:
     """
     identity = F.struct("source", "user_id", "event_name", "event_datetime").alias("identity")
     details = F.struct("origin_id", "event_ts", "body", *AMOUNTS, "cancellation_reason")
-    offered = accepted(checked).groupBy(identity).agg(F.min_by(details, "origin_id").alias("details"))
+    first_landed = F.min_by(details, "origin_id").alias("details")
+    offered = accepted(checked).groupBy(identity).agg(first_landed)
     known = stored.select(identity).distinct()
     return offered.join(known, "identity", "left_anti").select("identity.*", "details.*")

@@ -4,15 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmill.folders import materialize_all
-from eventmill.functions.times import HOUR, period_no
 from eventmill.operators.as_of import as_of_join
 from eventmill.operators.events import app_events, billing_events
 from eventmill.operators.ordered import (
-    max_before,
+    SlicedWindow,
+    last_before,
     min_before,
     next_value,
     running_count,
-    with_scans,
 )
 from eventmill.operators.triggers import change_log, state_set_by
 from eventmill.vocabulary import TRIGGERS
@@ -23,12 +22,13 @@ def profile_versions(messages: DataFrame) -> DataFrame:
 
     The first insert opens version 1. Each later message that alters a value opens the next.
     """
-    order = ["event_ts", "message_id"]
-    place = F.struct(*order).alias("place")
+    timeline = SlicedWindow(["user_id"], ["event_ts", "message_id"])
+    place = F.struct(*timeline.order).alias("place")
     is_insert = F.col("operation") == "insert"
 
     def setting(column: str) -> Column:
-        return F.when(F.col(f"sets_{column}"), F.struct(place, F.col(f"new_{column}").alias("value")))
+        value = F.col(f"new_{column}").alias("value")
+        return F.when(F.col(f"sets_{column}"), F.struct(place, value))
 
     def old(column: str) -> Column:
         return F.expr(f"if(last_{column}.place > inserted, last_{column}.value, NULL)")
@@ -36,30 +36,22 @@ def profile_versions(messages: DataFrame) -> DataFrame:
     def new(column: str) -> Column:
         return F.when(F.col(f"sets_{column}"), F.col(f"new_{column}")).otherwise(old(column))
 
-    changes = change_log(messages).where("operation <> 'none'")
-    looking_back = with_scans(
-        changes.withColumn("hour", period_no("event_ts", HOUR)),
-        ["user_id"],
-        "hour",
-        order,
+    looking_back = timeline.scan(
+        timeline.cut(change_log(messages).where("operation <> 'none'").drop("event_name")),
         inserted=min_before(F.when(is_insert, place)),
-        last_state=max_before(setting("state")),
-        last_revenue=max_before(setting("revenue")),
-    )
-    alters = ~(new("state").eqNullSafe(old("state")) & new("revenue").eqNullSafe(old("revenue")))
-    versions = looking_back.where(F.when(F.isnull("inserted"), is_insert).otherwise(alters)).select(
-        "user_id", "hour", *order, new("state").alias("state"), new("revenue").alias("revenue_usd")
-    )
-    numbered = with_scans(
-        versions,
-        ["user_id"],
-        "hour",
-        order,
+        last_state=last_before(setting("state")),
+        last_revenue=last_before(setting("revenue")),
+    ).withColumns({"state": new("state"), "revenue_usd": new("revenue")})
+    keeps_state = F.col("state").eqNullSafe(old("state"))
+    keeps_revenue = F.col("revenue_usd").eqNullSafe(old("revenue"))
+    opens = F.when(F.isnull("inserted"), is_insert).otherwise(~(keeps_state & keeps_revenue))
+    versions = timeline.scan(
+        looking_back.where(opens),
         version_no=running_count(F.lit(1)),
         valid_to=next_value(F.col("event_ts")),
     )
     valid_from = F.col("event_ts").alias("valid_from")
-    return numbered.select("user_id", "version_no", "state", "revenue_usd", valid_from, "valid_to")
+    return versions.select("user_id", "version_no", "state", "revenue_usd", valid_from, "valid_to")
 
 
 def states_at_event_time(records: DataFrame, subscription_rows: DataFrame) -> DataFrame:

@@ -1,32 +1,64 @@
 """Window functions for keys whose rows are too many for one task.
 
-A window partitioned by key sorts all rows of a key in one task. Here a key's ordered rows are cut
-into *slices*, such as hours. Windows run inside the slices, and only the first row of each slice
-meets the key's other slices, to carry a summary across. The results equal the plain window's.
+A window partitioned by key sorts all rows of a key in one task. Here a sample of the rows serves
+as *cuts* that divide each key's ordered rows into *slices*. A key gets cuts in proportion to its
+rows: most get none, and a hot key gets many, even if all its rows fall into one minute. Windows
+run inside the slices, and one summary per slice carries what they need across the cuts.
 
-A slice expression must never decrease along the order of the rows.
+The results equal those of the plain window, wherever the cuts fall.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from eventmill.folders import materialize
 from eventmill.functions.amounts import add_amounts
+from eventmill.operators.plumbing import evaluate_once, shuffle_partitions
+
+SLICE = "_slice"
+
+_CUTS_PER_TASK = 8
+# Cuts and slice summaries are broadcast, so their number has a fixed ceiling.
+_MAX_CUTS = 2**16 - 1
 
 
 class Scan(NamedTuple):
-    """A window function, taken apart into what happens before, across and after the slices."""
+    """A window function in three parts.
+
+    ``summarize`` aggregates a slice, given each row's place in the order. ``carry`` computes from
+    the summaries of a key's slices what each of them needs to know. ``finish`` combines that, or
+    null for a key without cuts, with the window inside the slice.
+    """
 
-    summarize: Callable[[WindowSpec], Column]
+    summarize: Callable[[Column], Column]
     carry: Callable[[Column, WindowSpec], Column]
     finish: Callable[[Column, WindowSpec], Column]
 
 
-def max_before(value: Column) -> Scan:
-    """The greatest non-null value of the earlier rows."""
-    return _running(F.max, value, F.greatest, _before)
+def last_before(value: Column) -> Scan:
+    """The last non-null value of the earlier rows."""
+
+    def last(column: Column, window: WindowSpec) -> Column:
+        return F.last(column, ignorenulls=True).over(_before(window))
+
+    return Scan(
+        summarize=lambda place: F.max_by(value, F.when(value.isNotNull(), place)),
+        carry=last,
+        finish=lambda carried, inside: F.coalesce(last(value, inside), carried),
+    )
+
+
+def next_value(value: Column) -> Scan:
+    """The value, which must not be null, of the next row; null for a key's last row."""
+    return Scan(
+        summarize=lambda place: F.min_by(value, place),
+        carry=lambda summary, across: F.lead(summary).over(across),
+        finish=lambda carried, inside: F.coalesce(F.lead(value).over(inside), carried),
+    )
 
 
 def min_before(value: Column) -> Scan:
@@ -35,91 +67,79 @@ def min_before(value: Column) -> Scan:
 
 
 def running_count(number: Column) -> Scan:
-    """The sum of whole numbers through this row and those that tie with it."""
+    """The sum of whole numbers through this row."""
     return _running(F.sum, number, lambda carried, own: F.coalesce(carried + own, own), _through)
 
 
 def running_amount(amount: Column) -> Scan:
-    """The sum of amounts through this row and those that tie with it, nulls taken as 0."""
+    """The sum of amounts through this row, nulls taken as 0."""
     return _running(F.sum, amount, add_amounts, _through)
 
 
 def overall_count(number: Column) -> Scan:
     """The sum of whole numbers over all rows of the key."""
     return Scan(
-        summarize=lambda inside: F.sum(number).over(_whole(inside)),
+        summarize=lambda place: F.sum(number),
         carry=lambda summary, across: F.sum(summary).over(_whole(across)),
-        finish=lambda carried, inside: carried,
+        finish=lambda carried, inside: F.coalesce(carried, F.sum(number).over(_whole(inside))),
     )
 
 
-def next_value(value: Column) -> Scan:
-    """The value, which must not be null, of the next row; null for a key's last row."""
-    return Scan(
-        summarize=lambda inside: value,
-        carry=lambda summary, across: F.lead(summary).over(across),
-        finish=lambda carried, inside: F.coalesce(F.lead(value).over(inside), carried),
-    )
+@dataclass(frozen=True)
+class SlicedWindow:
+    """Each key's rows in ascending ``order``, nulls first. No two rows of a key may tie.
 
-
-def with_scans(
-    rows: DataFrame,
-    keys: Sequence[str],
-    slice_column: str,
-    order: Sequence[Column | str],
-    **scans: Scan,
-) -> DataFrame:
-    """Add one column per scan, computed over each key's rows in ``order``."""
-    inside = Window.partitionBy(*keys, slice_column).orderBy(*order)
-    across = Window.partitionBy(*keys, "_home").orderBy(slice_column)
-    held = {name: f"_held_{name}" for name in scans}
-    is_first = F.isnull("_home")
-    summaries = {held[name]: scan.summarize(inside) for name, scan in scans.items()}
-    carried = {
-        held[name]: F.when(is_first, scan.carry(F.col(held[name]), across))
-        for name, scan in scans.items()
-    }
-    results = {
-        name: scan.finish(F.first(held[name], ignorenulls=True).over(_whole(inside)), inside)
-        for name, scan in scans.items()
-    }
-    # First rows share a null home; the others wait in their slice.
-    home = F.when(F.row_number().over(inside) > 1, F.col(slice_column))
-    return (
-        rows.withColumns({"_home": home, **summaries})
-        .withColumns(carried)
-        .withColumns(results)
-        .drop("_home", *held.values())
-    )
-
-
-def with_previous(
-    rows: DataFrame,
-    keys: Sequence[str],
-    slices: Sequence[Column],
-    order: Sequence[Column | str],
-    name: str,
-    value: Column,
-) -> DataFrame:
-    """Add ``name``: the previous row's ``value``, which must not be null; null for a first row.
-
-    ``slices`` go from fine to coarse. A row that finds no predecessor in its slice moves on to
-    the next level, and takes along the last value of the slice that it stands for.
+    ``cut`` the rows once, then ``scan`` them as often as needed; scans in a row share one shuffle.
     """
-    rows = rows.withColumns({"_last": value, name: F.when(F.lit(False), value)})
-    is_searching = F.isnull(name)
-    for level in [*slices, F.lit(None)]:
-        rows = rows.withColumns(
-            {"_level": F.when(is_searching, level), "_home": F.when(~is_searching, slices[0])}
+
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    def cut(self, rows: DataFrame) -> DataFrame:
+        """Store the rows, which should be narrow, and give each the number of its ``SLICE``."""
+        stored = materialize(rows)
+        n_cuts = min(_CUTS_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_CUTS)
+        # Keys are packed into a struct, in which a null equals a null.
+        packed = stored.withColumn("_key", F.struct(*self.keys))
+        place = f"struct({', '.join(self.order)})"
+        lot = F.xxhash64(*self.keys, *self.order)
+        cuts = (
+            packed.where(F.pmod(lot, F.lit(max(stored.count() // n_cuts, 1))) == 0)
+            .orderBy(lot, *self.keys, *self.order)
+            .limit(n_cuts)
+            .groupBy("_key")
+            .agg(F.expr(f"sort_array(collect_list({place})) AS _cuts"))
+        )
+        sliced = packed.join(F.broadcast(cuts), "_key", "left").selectExpr(
+            "*", "_cuts IS NOT NULL AS _is_cut", f"0 AS {SLICE}"
         )
-        peers = Window.partitionBy(*keys, "_level", "_home").orderBy(*order)
-        rows = rows.withColumns(
-            {
-                name: F.coalesce(name, F.lag("_last").over(peers)),
-                "_last": F.last("_last").over(_whole(peers)),
-            }
+        # A binary search for the number of cuts at or before the row.
+        for step in [2**bit for bit in reversed(range(n_cuts.bit_length()))]:
+            is_passed = f"get(_cuts, {SLICE} + {step - 1}) <= {place}"
+            sliced = sliced.withColumn(SLICE, F.expr(f"{SLICE} + if({is_passed}, {step}, 0)"))
+        return evaluate_once(sliced.drop("_cuts"), SLICE)
+
+    def scan(self, sliced: DataFrame, **scans: Scan) -> DataFrame:
+        """Add one column per scan to rows from ``cut``, which may have been filtered since."""
+        inside = Window.partitionBy("_key", "_is_cut", SLICE).orderBy(*self.order)
+        across = Window.partitionBy("_key").orderBy(SLICE)
+        place = F.struct(*self.order)
+        held = {f"_held_{name}": scan for name, scan in scans.items()}
+        carried = (
+            sliced.where("_is_cut")
+            .groupBy("_key", SLICE)
+            .agg(*[scan.summarize(place).alias(name) for name, scan in held.items()])
+            .withColumns({name: scan.carry(F.col(name), across) for name, scan in held.items()})
         )
-    return rows.drop("_last", "_level", "_home")
+        results = {
+            name: scan.finish(F.col(f"_held_{name}"), inside) for name, scan in scans.items()
+        }
+        informed = sliced.join(F.broadcast(carried), ["_key", SLICE], "left")
+        return informed.withColumns(results).drop(*held)
+
+    def apply(self, rows: DataFrame, **scans: Scan) -> DataFrame:
+        """``cut`` and ``scan`` in one step: the rows with one more column per scan."""
+        return self.scan(self.cut(rows), **scans).select(*rows.columns, *scans)
 
 
 def _whole(window: WindowSpec) -> WindowSpec:
@@ -131,7 +151,7 @@ def _before(window: WindowSpec) -> WindowSpec:
 
 
 def _through(window: WindowSpec) -> WindowSpec:
-    return window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def _running(
@@ -141,7 +161,7 @@ def _running(
     frame: Callable[[WindowSpec], WindowSpec],
 ) -> Scan:
     return Scan(
-        summarize=lambda inside: aggregate(value).over(_whole(inside)),
+        summarize=lambda place: aggregate(value),
         carry=lambda summary, across: aggregate(summary).over(_before(across)),
         finish=lambda carried, inside: combine(carried, aggregate(value).over(frame(inside))),
     )

@@ -32,6 +32,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which a shuffle divides its rows."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -66,6 +67,13 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Rows with exactly the columns, types and descriptions of a schema; absent ones are null."""
+    present = rows.columns
+    absent = [f"NULL AS {name}" for name in schema.names if name not in present]
+    return rows.selectExpr("*", *absent).to(schema)
+
+
 def expand(
     rows: DataFrame, produce: Callable[..., Iterable[tuple[tuple, int]]], schema: StructType
 ) -> DataFrame:

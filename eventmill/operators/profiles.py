@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from eventmill.functions.json_fields import INTEGER, TEXT, with_json
 from eventmill.operators.events import app_events, with_parameters
-from eventmill.operators.triggers import decode_messages, sound
-from eventmill.schemas import FIRST_EVENT_COLUMNS, PROFILES
-from eventmill.vocabulary import FIRST_EVENTS, TRIGGERS, TriggerNames
+from eventmill.operators.triggers import IS_APPLICABLE, decode_messages
+from eventmill.schemas import FIRST_EVENT_COLUMNS, MESSAGE_ORDER, PROFILES
+from eventmill.vocabulary import BILLING, FIRST_EVENTS, TRIGGERS, TriggerNames
 
 # The flat keys of a first event that each profile column is read from.
 _KEY_OF_COLUMN = {
@@ -71,115 +71,95 @@ def first_inserts(stored_profiles: DataFrame) -> DataFrame:
 
 
 def decode_for_profiles(messages: DataFrame, names: TriggerNames = TRIGGERS) -> DataFrame:
-    """``decode_messages``, with the parameters that ``fold_messages`` needs of first events."""
+    """``decode_messages``, with the parameters that a profile takes from a first event."""
     return decode_messages(messages, names, {"event_parameters": _FIRST_EVENT_KEYS})
 
 
-def fold_messages(decoded: DataFrame) -> DataFrame:
-    """Per user, the deciding ``insert``, ``state_change`` and ``revenue_change``, or null.
+def deciding_changes() -> list[Column]:
+    """Aggregates over a user's messages: the ``insert``, ``state_change`` and ``revenue_change``.
 
-    Each is a struct of its place in the order and its ``value``. Messages are ordered by event
-    time, then by where in the uploads they stood, if they say so, then by id.
+    Each is null, or a struct of its ``place`` in the order and its ``value``. Messages are ordered
+    by event time, then by where in the uploads they stood, if they say so, then by id.
     """
-    tie_breakers = [name for name in ("origin", "message_id") if name in decoded.columns]
-    place = F.struct("event_ts", *tie_breakers).alias("place")
+    place = F.struct(*MESSAGE_ORDER.names).alias("place")
 
-    def change(applies: Column, value: Column) -> Column:
-        return F.when(applies, F.struct(place, value.alias("value")))
+    def change(applies: str, value: Column) -> Column:
+        return F.when(F.expr(applies), F.struct(place, value.alias("value")))
 
-    is_insert = F.col("operation") == "insert"
     fields = first_event_fields(F.col("payload.event_parameters"))
-    return (
-        sound(decoded)
-        .where("operation <> 'none'")
-        .select(
-            "user_id",
-            change(is_insert, fields).alias("insert"),
-            change(F.col("sets_state"), F.col("new_state")).alias("state_change"),
-            change(F.col("sets_revenue"), F.col("new_revenue")).alias("revenue_change"),
-        )
-        .groupBy("user_id")
-        .agg(
-            F.min("insert").alias("insert"),
-            F.max("state_change").alias("state_change"),
-            F.max("revenue_change").alias("revenue_change"),
-        )
-    )
-
-
-def merge_into_profiles(profiles: DataFrame, folded: DataFrame) -> DataFrame:
-    """The whole table after folded messages, with each row's ``outcome``."""
-    both = _packed(profiles).join(folded, "user_id", "full")
-    return _apply(both.withColumn("predates", F.isnotnull("stored")))
+    return [
+        F.min(change("operation = 'insert'", fields)).alias("insert"),
+        F.max(change("sets_state", F.col("new_state"))).alias("state_change"),
+        F.max(change("sets_revenue", F.col("new_revenue"))).alias("revenue_change"),
+    ]
 
 
-def changed_profiles(folded: DataFrame, current: DataFrame, initial: DataFrame) -> DataFrame:
-    """The rows to upsert so that the ``current`` table reflects an updated fold.
+def fold_messages(decoded: DataFrame) -> DataFrame:
+    """The ``deciding_changes`` of each user."""
+    return decoded.where(IS_APPLICABLE).groupBy("user_id").agg(*deciding_changes())
 
-    ``initial`` is the table as it was before the first folded message. Its users need no insert.
-    For the others a late message may reveal an earlier first event, which then takes over.
-    """
-    touched = folded.select("user_id")
-    stored = _packed(current.join(touched, "user_id", "left_semi"))
-    older = initial.join(touched, "user_id", "left_semi").selectExpr("user_id", "true AS predates")
-    rows = folded.join(stored, "user_id", "left").join(older, "user_id", "left")
-    return _apply(rows.fillna({"predates": False})).where("outcome <> 'unchanged'")
 
+def changed_profiles(folded: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The rows to upsert so that a profile table reflects folded messages.
 
-def _packed(profiles: DataFrame) -> DataFrame:
-    return profiles.selectExpr("user_id", f"struct({', '.join(PROFILES.names[1:])}) AS stored")
+    A profile remembers the message that created it. Updates from before that message never apply,
+    so folding the same messages in again changes nothing, and an earlier first event that arrives
+    late takes over. A profile that no message created, such as a migrated one, takes all updates.
 
+    ``updated_at`` is the processing time, so that a refresh of the events also sees late changes.
+    """
+    stored = profiles.join(folded, "user_id", "left_semi").selectExpr("user_id", "struct(*) AS old")
 
-def _apply(rows: DataFrame) -> DataFrame:
-    """Profiles from a fold, the ``stored`` row and whether the user ``predates`` the fold."""
+    def from_insert(column: str, value: str) -> str:
+        return f"if(old IS NULL OR insert.place < old.created_by, {value}, old.{column})"
 
-    def last_set(change: str, column: str) -> str:
-        return f"""CASE
-            WHEN predates THEN if({change} IS NULL, stored.{column}, {change}.value)
-            WHEN {change}.place > insert.place THEN {change}.value END"""
+    def from_update(column: str, change: str) -> str:
+        applies = f"coalesce({change}.place > created_by, {change} IS NOT NULL)"
+        return f"if({applies}, {change}.value, old.{column})"
 
     values = {
-        **{name: f"if(predates, stored.{name}, insert.value.{name})" for name in FIRST_EVENT_COLUMNS},
-        "profile_total_revenue_usd": last_set("revenue_change", "profile_total_revenue_usd"),
-        "cancellation_reason": "stored.cancellation_reason",
-        "state": last_set("state_change", "state"),
+        **{name: from_insert(name, f"insert.value.{name}") for name in FIRST_EVENT_COLUMNS},
+        "profile_total_revenue_usd": from_update("profile_total_revenue_usd", "revenue_change"),
+        "cancellation_reason": "old.cancellation_reason",
+        "state": from_update("state", "state_change"),
     }
-    is_same = " AND ".join(f"{name} <=> stored.{name}" for name in values)
-    outcome = f"if(stored IS NULL, 'inserted', if({is_same}, 'unchanged', 'updated'))"
-    updated_at = touch(F.col("stored.updated_at"), F.col("outcome") != "unchanged")
+    is_same = " AND ".join(f"{name} <=> old.{name}" for name in (*values, "created_by"))
+    updated_at = "greatest(current_timestamp(), old.updated_at + INTERVAL 1 MICROSECOND)"
     return (
-        rows.where("predates OR insert IS NOT NULL")
-        .selectExpr("user_id", "stored", *[f"{value} AS {name}" for name, value in values.items()])
-        .selectExpr("*", f"{outcome} AS outcome")
-        .select("user_id", *values, updated_at.alias("updated_at"), "outcome")
+        folded.join(stored, "user_id", "left")
+        .where("old IS NOT NULL OR insert IS NOT NULL")
+        .selectExpr("*", f"{from_insert('created_by', 'insert.place')} AS created_by")
+        .selectExpr("*", *[f"{value} AS {name}" for name, value in values.items()])
+        .where(f"NOT ({is_same})")
+        .selectExpr("user_id", *values, f"{updated_at} AS updated_at", "created_by")
     )
 
 
-def touch(updated_at: Column, has_changed: Column) -> Column:
-    """A profile's new update time.
-
-    It is the processing time, not the event time, so that a refresh also notices late changes.
-    """
-    advanced = F.greatest(F.current_timestamp(), updated_at + F.expr("INTERVAL 1 MICROSECOND"))
-    return F.when(has_changed, advanced).otherwise(updated_at)
+def with_outcome(after: DataFrame, before: DataFrame) -> DataFrame:
+    """Add to each profile whether it was ``inserted``, ``updated`` or left ``unchanged``."""
+    updatable = "struct(state, profile_total_revenue_usd)"
+    outcome = f"""CASE
+        WHEN old IS NULL THEN 'inserted' WHEN old = {updatable} THEN 'unchanged' ELSE 'updated'
+        END AS outcome"""
+    compared = after.join(before.selectExpr("user_id", f"{updatable} AS old"), "user_id", "left")
+    return compared.selectExpr("* EXCEPT (old)", outcome)
 
 
 def with_cancellation_reasons(profiles: DataFrame, events: DataFrame) -> DataFrame:
     """Set each profile's reason to the latest one in its billing events, where there is any.
 
-    Adds that event's time as ``reason_ts``, and whether the profile has ``changed``.
+    Adds that event's time as ``reason_ts``, and whether the profile has ``changed``. Events carry
+    no copy of a profile's reason, so ``updated_at`` stays and no refresh is set off.
     """
     latest = (
-        events.where("source = 'csv' AND cancellation_reason <> ''")
+        events.where((F.col("source") == BILLING) & (F.col("cancellation_reason") != ""))
         .groupBy("user_id")
         .agg(F.max(F.struct("event_ts", "cancellation_reason")).alias("latest"))
     )
     reason = F.coalesce("latest.cancellation_reason", "cancellation_reason")
-    changed = ~reason.eqNullSafe(F.col("cancellation_reason"))
     filled = {
         "cancellation_reason": reason,
-        "updated_at": touch(F.col("updated_at"), changed),
         "reason_ts": F.col("latest.event_ts"),
-        "changed": changed,
+        "changed": ~reason.eqNullSafe(F.col("cancellation_reason")),
     }
     return profiles.join(latest, "user_id", "left").withColumns(filled).drop("latest")

@@ -12,6 +12,9 @@ from eventmill.operators.plumbing import evaluate_once, spread
 from eventmill.schemas import ENRICHED_COLUMNS, ORIGIN
 from eventmill.vocabulary import BILLING, STATE_CANCELLED, STATE_EXPIRED, TRIGGERS, TriggerNames
 
+# Whether a decoded message is sound and asks for a change.
+IS_APPLICABLE = "reason IS NULL AND operation <> 'none'"
+
 _KEYS = {
     "user_id": TEXT,
     "event_name": TEXT,
@@ -63,7 +66,11 @@ def decode_messages(
     name = payload["event_name"]
     gross, net = payload["total_revenue_usd"], payload["profile_total_revenue_usd"]
     sets_revenue = name.isin(*names.setting_revenue).eqNullSafe(True)
-    operation = F.when(name.isin(*names.inserts), "insert").when(name.isin(*names.updates), "update")
+    operation = (
+        F.when(name.isin(*names.inserts), "insert")
+        .when(name.isin(*names.updates), "update")
+        .otherwise("none")
+    )
     reason = (
         F.when(payload.isNull(), "undecodable")
         .when(F.isnull("user_id"), "no_user")
@@ -74,7 +81,7 @@ def decode_messages(
         "user_id": payload["user_id"],
         "event_name": name,
         "event_ts": event_time(payload["event_datetime"], payload["source"] == BILLING),
-        "operation": operation.otherwise("none"),
+        "operation": operation,
         "sets_state": name.isin(*names.setting_state).eqNullSafe(True),
         "new_state": state_set_by(name, payload["vendor_product_id"], names),
         "sets_revenue": sets_revenue,

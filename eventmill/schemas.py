@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DataType,
     DecimalType,
     IntegerType,
@@ -57,6 +58,15 @@ LINEAGE = _described(
     ("n_parameters", IntegerType(), "The number of keys in event_parameters."),
 )
 
+# What enriching and deduplicating found out, kept by the tables that these jobs create.
+HAS_PROFILE = _described(("has_profile", BooleanType(), "Whether the user had a profile."))
+N_COPIES = _described(("n_copies", BIGINT, "How many equal rows were merged into this one."))
+
+# Where in an upload a record stood. Messages from other publishers have no origin.
+ORIGIN = columns(file_id=TEXT, member_no=IntegerType(), pos=BIGINT, source=TEXT)
+# The order in which a user's trigger messages apply.
+MESSAGE_ORDER = columns(event_ts=TIME, origin=ORIGIN, message_id=BIGINT)
+
 PROFILES = _described(
     ("user_id", TEXT, "The key: unique and never null."),
     ("city", TEXT, "City in which the app was first opened."),
@@ -72,6 +82,9 @@ PROFILES = _described(
     ("state", TEXT, "The product last bought, or Cancelled, or Expired."),
     ("updated_at", TIME, "When this row last changed; tells which events need a refresh."),
 )
+PROFILE_LINEAGE = _described(
+    ("created_by", MESSAGE_ORDER, "The message that inserted the profile; null if none did."),
+)
 
 # Profile columns that come from the user's first event, and those that events carry a copy of.
 FIRST_EVENT_COLUMNS = (
@@ -108,7 +121,4 @@ SUBSCRIPTION_ROWS = columns(
 APP_RECORDS = columns(record_id=BIGINT, file_id=TEXT, landed_at=TIME, body=TEXT)
 STORED_PROFILES = StructType([StructField("insert_id", BIGINT), *PROFILES])
 ERROR_LINES = columns(log_file=TEXT, line_text=TEXT)
-
-# Where in an upload a record stood. Messages from other publishers have no origin.
-ORIGIN = columns(file_id=TEXT, member_no=IntegerType(), pos=BIGINT, source=TEXT)
 TRIGGER_MESSAGES = columns(message_id=BIGINT, publish_time=TIME, data=TEXT, origin=ORIGIN)

@@ -1,21 +1,23 @@
 """The unified event table: Parquet, clustered by user and optionally partitioned by day."""
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StringType, StructType
+from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
 from eventmill.folders import Folder
 from eventmill.functions.times import utc_day
-from eventmill.operators.plumbing import empty
-from eventmill.schemas import EVENTS, LINEAGE, columns
-from eventmill.sinks.versions import ADDED, FULL, PATCH, History, Version
+from eventmill.operators.plumbing import conform, empty
+from eventmill.schemas import EVENTS, columns
+from eventmill.sinks.versions import FULL, PATCH, History, Snapshot, Version, live
 
 _DEFINITION = "_definition.json"
 _PATCH_NOTE = "_patch.json"
 _BYTES_PER_BUCKET = 64 << 30
+_FEWEST_BUCKETS = 8
 _FOLDER_COLUMNS = columns(version=StringType(), event_date=DateType(), user_bucket=IntegerType())
 
 
@@ -51,20 +53,20 @@ class EventTable:
         cls,
         spark: SparkSession,
         path: str,
-        lineage: bool = False,
+        extra: Iterable[StructField] = (),
         by_day: bool = False,
         user_buckets: int | None = None,
         expected_bytes: int = 0,
     ) -> "EventTable":
         """Create the table with its types and column descriptions, or open it if it exists.
 
-        By default the number of buckets follows ``expected_bytes``; without day partitions it is
-        at least the number of cores.
+        It has the unified columns and any ``extra`` ones. By default the number of buckets
+        follows ``expected_bytes``.
         """
         if not cls.exists(spark, path):
-            fewest = 1 if by_day else spark.sparkContext.defaultParallelism
+            fewest = 1 if by_day else _FEWEST_BUCKETS
             buckets = user_buckets or max(fewest, math.ceil(expected_bytes / _BYTES_PER_BUCKET))
-            schema = StructType([*EVENTS, *LINEAGE]) if lineage else EVENTS
+            schema = StructType([*EVENTS, *extra])
             definition = {"by_day": by_day, "user_buckets": buckets, "schema": schema.jsonValue()}
             Folder(spark, path).write_note(_DEFINITION, definition)
         return cls(spark, path)
@@ -77,18 +79,13 @@ class EventTable:
 
         With them come ``event_date`` and ``user_bucket``, on which filters skip whole folders.
         """
-        history = self.history
-        versions = [v for v in history.all() if v.label == label] if label else history.live()
-        if not versions:
-            return empty(self.spark, self.schema).withColumns(self._placement())
-        folders = ["version", *self._partition_columns()]
-        schema = StructType([*self.schema, *[_FOLDER_COLUMNS[name] for name in folders]])
-        reader = self.spark.read.schema(schema).option("basePath", history.folder.path)
-        derived = {name: value for name, value in self._placement().items() if name not in folders}
-        events = reader.parquet(*[history.folder_of(v).path for v in versions]).withColumns(derived)
-        for patch, buckets in self._latest_patches(versions).items():
-            events = events.where((F.col("version") >= patch.name) | ~in_buckets(buckets))
-        return events.drop("version")
+        versions = self.history.all()
+        return self._rows([v for v in versions if v.label == label] if label else live(versions))
+
+    def snapshot(self) -> Snapshot:
+        """All events, for a job that rewrites them while others may go on appending."""
+        versions = self.history.all()
+        return Snapshot(self._rows(live(versions)), versions)
 
     def lookup(self, user_id: str) -> DataFrame:
         """One user's events, read from their bucket only."""
@@ -97,10 +94,15 @@ class EventTable:
 
     def append(self, events: DataFrame, label: str | None = None) -> None:
         """Add events, unless a write with this label has been made before."""
-        self.history.commit(ADDED, label, lambda draft: self._write(events, draft))
+        self.history.add(label, partial(self._write, events))
+
+    def replace(
+        self, events: DataFrame, based_on: Snapshot | None = None, expected_rows: int | None = None
+    ) -> None:
+        """Swap the whole content or, if given, the rows of the snapshot ``based_on``.
 
-    def replace(self, events: DataFrame, expected_rows: int | None = None) -> None:
-        """Swap the whole content; if not ``expected_rows`` were written, fail and keep the old."""
+        If another number of rows than ``expected_rows`` was written, fail and keep the old ones.
+        """
 
         def write(draft: Folder) -> None:
             self._write(events, draft)
@@ -109,28 +111,44 @@ class EventTable:
                 if written != expected_rows:
                     raise ValueError(f"wrote {written} events instead of {expected_rows}")
 
-        self.history.commit(FULL, None, write)
+        self.history.rewrite(FULL, write, based_on.versions if based_on else self.history.all())
 
-    def replace_buckets(self, events: DataFrame, buckets: Collection[int], note: dict) -> None:
-        """Swap the content of some buckets, and save ``note`` in the same step."""
+    def replace_buckets(
+        self, events: DataFrame, based_on: Snapshot, buckets: Collection[int], note: dict
+    ) -> None:
+        """Swap the snapshot's rows of some buckets, and save ``note`` in the same step."""
 
         def write(draft: Folder) -> None:
             self._write(events, draft)
             draft.write_note(_PATCH_NOTE, {**note, "buckets": sorted(buckets)})
 
-        self.history.commit(PATCH, None, write)
+        self.history.rewrite(PATCH, write, based_on.versions)
 
     def last_patch_note(self) -> dict | None:
+        """The note of the latest ``replace_buckets``, if there was any."""
         patches = [version for version in self.history.all() if version.kind == PATCH]
         return self._note_of(patches[-1]) if patches else None
 
     def _note_of(self, patch: Version) -> dict:
         return self.history.folder_of(patch).read_note(_PATCH_NOTE)
 
-    def _latest_patches(self, live: list[Version]) -> dict[Version, list[int]]:
+    def _rows(self, versions: list[Version]) -> DataFrame:
+        if not versions:
+            return empty(self.spark, self.schema).withColumns(self._placement())
+        folders = ["version", *self._partition_columns()]
+        schema = StructType([*self.schema, *[_FOLDER_COLUMNS[name] for name in folders]])
+        reader = self.spark.read.schema(schema).option("basePath", self.history.folder.path)
+        derived = {name: value for name, value in self._placement().items() if name not in folders}
+        paths = [self.history.folder_of(version).path for version in versions]
+        events = reader.parquet(*paths).withColumns(derived)
+        for patch, buckets in self._latest_patches(versions).items():
+            events = events.where((F.col("version") >= patch.name) | ~in_buckets(buckets))
+        return events.drop("version")
+
+    def _latest_patches(self, versions: list[Version]) -> dict[Version, list[int]]:
         """For each patch, the buckets that it was the last to replace."""
         latest, replaced = {}, set()
-        for version in reversed(live):
+        for version in reversed(versions):
             if version.kind == PATCH and len(replaced) < self.user_buckets:
                 buckets = set(self._note_of(version)["buckets"]) - replaced
                 if buckets:
@@ -147,11 +165,9 @@ class EventTable:
 
     def _write(self, events: DataFrame, folder: Folder) -> None:
         partitions, placement = self._partition_columns(), self._placement()
-        absent = [f"NULL AS {name}" for name in self.schema.names if name not in events.columns]
         # Rebalancing gathers each folder's rows, but splits those too many for one file.
         (
-            events.selectExpr("*", *absent)
-            .to(self.schema)
+            conform(events, self.schema)
             .select("*", *[placement[name].alias(name) for name in partitions])
             .hint("rebalance", *partitions)
             .sortWithinPartitions(*partitions, "user_id", "event_ts")

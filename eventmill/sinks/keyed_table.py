@@ -1,23 +1,25 @@
 """Tables with one row per key that are kept current by upserts, such as the profile table."""
 
 from collections.abc import Sequence
+from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from eventmill.folders import Folder
-from eventmill.operators.plumbing import empty
-from eventmill.schemas import PROFILES
-from eventmill.sinks.versions import ADDED, FULL, History, Version
+from eventmill.operators.plumbing import conform, empty
+from eventmill.schemas import PROFILE_LINEAGE, PROFILES
+from eventmill.sinks.versions import FULL, History, Snapshot, Version, live
 
-UPSERTS_PER_SNAPSHOT = 32
+UPSERTS_PER_REWRITE = 32
 
 
 class KeyedTable:
-    """An upsert writes only its own rows; a read lays them over the last snapshot.
+    """An upsert writes only its own rows; a read lays them over the last full version.
 
-    Every ``upserts_per_snapshot`` upserts are folded into a new snapshot to keep reads cheap.
+    To keep reads cheap, the table is written anew after every ``upserts_per_rewrite`` upserts.
     """
 
     def __init__(
@@ -26,34 +28,38 @@ class KeyedTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        upserts_per_snapshot: int = UPSERTS_PER_SNAPSHOT,
+        upserts_per_rewrite: int = UPSERTS_PER_REWRITE,
     ):
         self.spark = spark
         self.history = History(Folder(spark, path))
         self.schema = schema
         self.keys = list(keys)
-        self.upserts_per_snapshot = upserts_per_snapshot
+        self.upserts_per_rewrite = upserts_per_rewrite
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows or, with ``before``, those that the write of that label started from."""
-        live = self.history.live(before)
-        if not live:
-            return empty(self.spark, self.schema)
-        oldest = self._read(live[:1]).drop("version")
-        if len(live) == 1:
-            return oldest
-        # Keys are compared as structs, so that a null equals a null.
-        key = F.struct(*self.keys).alias("_key")
-        newer = self._read(live[1:])
-        latest = newer.groupBy(key).agg(F.max_by(F.struct(*self.schema.names), "version").alias("_row"))
-        untouched = oldest.select("*", key).join(newer.select(key), "_key", "left_anti")
-        return untouched.drop("_key").unionByName(latest.select("_row.*"))
-
-    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Insert or replace rows, at most one per key, unless this label has been written."""
-        self.history.commit(ADDED, label, lambda draft: self._write(rows, draft))
-        if len(self.history.live()) > self.upserts_per_snapshot:
-            self.replace(self.read().hint("rebalance"))
+        versions = takewhile(lambda version: version.label != before, self.history.all())
+        return self._rows(list(versions))
+
+    def snapshot(self) -> Snapshot:
+        """The current rows, for a job that computes an upsert from them."""
+        versions = self.history.all()
+        return Snapshot(self._rows(versions), versions)
+
+    def upsert(
+        self, rows: DataFrame, label: str | None = None, based_on: Snapshot | None = None
+    ) -> None:
+        """Insert or replace rows, at most one per key, unless this label has been written.
+
+        Rows ``based_on`` a snapshot are refused if the table has changed since, so that two jobs
+        cannot undo each other's updates.
+        """
+        seen = based_on.versions if based_on else None
+        self.history.add(label, partial(self._write, rows), seen)
+        versions = self.history.all()
+        if len(live(versions)) > self.upserts_per_rewrite:
+            merged = self._rows(versions).hint("rebalance")
+            self.history.rewrite(FULL, partial(self._write, merged), versions)
 
     def replace(self, rows: DataFrame) -> None:
         """Swap the whole content. If the new rows break the key, fail and keep the old ones."""
@@ -65,25 +71,39 @@ class KeyedTable:
             if faults:
                 raise ValueError(f"the key of {self.history.folder.path} is broken by {faults[0]}")
 
-        self.history.commit(FULL, None, write)
+        self.history.rewrite(FULL, write, self.history.all())
 
     def _key_faults(self, counts: DataFrame) -> DataFrame:
         return counts.where("count > 1")
 
-    def _read(self, versions: list[Version]) -> DataFrame:
+    def _rows(self, versions: list[Version]) -> DataFrame:
+        if not versions:
+            return empty(self.spark, self.schema)
+        first, *later = live(versions)
+        base = self._scan([first]).drop("version")
+        if not later:
+            return base
+        # Keys are compared as structs, so that a null equals a null.
+        key = F.struct(*self.keys).alias("_key")
+        upserts = self._scan(later)
+        latest = F.max_by(F.struct(*self.schema.names), "version").alias("_row")
+        untouched = base.select("*", key).join(upserts.select(key), "_key", "left_anti")
+        return untouched.drop("_key").unionByName(upserts.groupBy(key).agg(latest).select("_row.*"))
+
+    def _scan(self, versions: list[Version]) -> DataFrame:
         schema = StructType([*self.schema, StructField("version", StringType())])
         reader = self.spark.read.schema(schema).option("basePath", self.history.folder.path)
         return reader.parquet(*[self.history.folder_of(version).path for version in versions])
 
     def _write(self, rows: DataFrame, folder: Folder) -> None:
-        rows.to(self.schema).write.parquet(folder.path)
+        conform(rows, self.schema).write.parquet(folder.path)
 
 
 class ProfileTable(KeyedTable):
     """One profile per user; ``user_id`` is unique and never null."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, PROFILES, ["user_id"])
+        super().__init__(spark, path, StructType([*PROFILES, *PROFILE_LINEAGE]), ["user_id"])
 
     def _key_faults(self, counts: DataFrame) -> DataFrame:
         return counts.where("count > 1 OR user_id IS NULL")

@@ -1,34 +1,57 @@
-"""Numbered subfolders as the history of a table.
+"""All-or-nothing writes to a folder of Parquet data.
 
 Plain Parquet has no UPDATE or MERGE, and overwriting a table in place loses it if the job stops.
-So every write adds a subfolder ``version=<number>-<kind>-<label>``, which appears in one rename.
-The label names the unit of work; writing the same label again does nothing, which is what makes
+So every write adds a subfolder ``version=<position>-<kind>-<label>``, which appears in one rename.
+The label names the unit of work. Writing the same label again does nothing, which is what makes
 a repeated micro-batch harmless.
 """
 
+import re
 import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
 from eventmill.folders import Folder
 
-FULL = "full"
+# A version adds to the versions before it, replaces some of their rows, or replaces all.
 ADDED = "added"
 PATCH = "patch"
+FULL = "full"
+
+_FOLDER_NAME = re.compile(r"version=(\d+)\.(\d+)-([a-z]+)-(.+)")
+_LABEL = re.compile(r"[A-Za-z0-9_.-]+")
 
 
 class ConcurrentChange(RuntimeError):
-    """Another job wrote to the table while this one was rewriting it. Run the job again."""
+    """Another job changed the rows that this one was working on. Run the job again."""
 
 
 class Version(NamedTuple):
+    """A write. Additions are numbered; ``step`` counts the rewrites that follow each."""
+
     number: int
+    step: int
     kind: str
     label: str
 
     @property
     def name(self) -> str:
-        return f"{self.number:010d}-{self.kind}-{self.label}"
+        return f"{self.number:010d}.{self.step:06d}-{self.kind}-{self.label}"
+
+
+class Snapshot(NamedTuple):
+    """The rows of a table at one moment, and the versions that it had then."""
+
+    rows: DataFrame
+    versions: list[Version]
+
+
+def live(versions: list[Version]) -> list[Version]:
+    """The versions that a reader needs: those from the last full one on."""
+    fulls = [place for place, version in enumerate(versions) if version.kind == FULL]
+    return versions[max(fulls, default=0) :]
 
 
 class History:
@@ -36,43 +59,64 @@ class History:
 
     def __init__(self, folder: Folder):
         self.folder = folder
-        self._last_read: list[Version] | None = None
 
     def all(self) -> list[Version]:
-        names = [name for name in self.folder.names() if name.startswith("version=")]
-        parts = [name.removeprefix("version=").split("-", 2) for name in names]
-        return [Version(int(number), kind, label) for number, kind, label in parts]
-
-    def live(self, before: str | None = None) -> list[Version]:
-        """The versions from the last full one on; with ``before``, as they were before that label."""
-        versions = self._last_read = self.all()
-        labels = [version.label for version in versions]
-        if before in labels:
-            versions = versions[: labels.index(before)]
-        fulls = [place for place, version in enumerate(versions) if version.kind == FULL]
-        return versions[max(fulls, default=0) :]
+        """Every version, oldest first."""
+        found = filter(None, map(_FOLDER_NAME.fullmatch, self.folder.names()))
+        return [Version(int(name[1]), int(name[2]), name[3], name[4]) for name in found]
+
+    def superseded(self) -> list[Version]:
+        """The versions that no new reader needs. No job removes them; their owner may."""
+        versions = self.all()
+        return versions[: len(versions) - len(live(versions))]
 
     def folder_of(self, version: Version) -> Folder:
         return self.folder.child(f"version={version.name}")
 
-    def commit(self, kind: str, label: str | None, write: Callable[[Folder], None]) -> None:
-        """Add a version with what ``write`` puts into the folder that it is given."""
+    def add(
+        self, label: str | None, write: Callable[[Folder], None], seen: list[Version] | None = None
+    ) -> None:
+        """Add what ``write`` puts into the folder that it is given, unless the label is there.
+
+        With ``seen``, fail if the table has got any other version than those.
+        """
+        label = _usable(label)
         if any(version.label == label for version in self.all()):
             return
         with self.folder.draft() as draft:
             write(draft)
-            newest = self.all()[-1:]
-            if kind != ADDED and self._last_read is not None and newest != self._last_read[-1:]:
+            versions = self.all()
+            if seen is not None and set(versions) - set(seen):
                 raise ConcurrentChange(self.folder.path)
-            number = newest[0].number + 1 if newest else 0
-            draft.rename_to(self.folder_of(Version(number, kind, label or uuid.uuid4().hex)))
-        self._last_read = None
+            number = versions[-1].number + 1 if versions else 1
+            draft.rename_to(self.folder_of(Version(number, 0, ADDED, label)))
 
+    def rewrite(self, kind: str, write: Callable[[Folder], None], seen: list[Version]) -> None:
+        """Replace rows of the versions ``seen`` by what ``write`` puts into its folder.
 
-def append_batch(folder: Folder, label: str | None, write: Callable[[str], None]) -> None:
-    """Add a labelled batch to a log, once. Logs need no order, so any job may add to them."""
-    target = folder.child(f"batch-{label or uuid.uuid4().hex}")
+        The new version takes its place right behind them. So whatever a stream has added in the
+        meantime stays, and only a second rewrite is a conflict.
+        """
+        number, step = (seen[-1].number, seen[-1].step) if seen else (0, 0)
+        with self.folder.draft() as draft:
+            write(draft)
+            unseen = set(self.all()) - set(seen)
+            if any(version.kind != ADDED or version.number <= number for version in unseen):
+                raise ConcurrentChange(self.folder.path)
+            draft.rename_to(self.folder_of(Version(number, step + 1, kind, _usable(None))))
+
+
+def append_batch(folder: Folder, label: str | None, write: Callable[[str], None]) -> str:
+    """Add a labelled batch to a log, once, and return its path. Logs keep no order."""
+    target = folder.child(f"batch-{_usable(label)}")
     if not target.exists():
         with folder.draft() as draft:
             write(draft.path)
             draft.rename_to(target)
+    return target.path
+
+
+def _usable(label: str | None) -> str:
+    if label and not _LABEL.fullmatch(label):
+        raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
+    return label or uuid.uuid4().hex

@@ -6,46 +6,45 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from eventmill.folders import Folder, staged
-from eventmill.functions.flatten import flat_leaves
+from eventmill.functions.flatten import typed_flat_json
 from eventmill.operators.plumbing import empty
-from eventmill.sinks.versions import ADDED, History
+from eventmill.schemas import BIGINT, TEXT, TIME, columns
+from eventmill.sinks.versions import History, Version
 
 MAX_COLUMNS = 1000
 
 _COLUMNS_NOTE = "_columns.json"
-_FIXED = {"record_id": "bigint", "event_ts": "timestamp", "other_parameters": "map<string,string>"}
-
-# Non-null leaves as a map from "<SQL type>:<flat key>" to text. A number stays text if it is too
-# large for its type.
-_TYPED_LEAVES = r"""map_from_entries(transform(
-    filter(leaves, leaf -> leaf.value_text IS NOT NULL),
-    leaf -> (CASE
-        WHEN leaf.value_type <> 'number' THEN leaf.value_type
-        WHEN leaf.value_text RLIKE r'\A-?\d+\z'
-            THEN if(try_cast(leaf.value_text AS BIGINT) IS NULL, 'string', 'bigint')
-        WHEN abs(double(leaf.value_text)) < double('Infinity') THEN 'double'
-        ELSE 'string' END || ':' || leaf.flat_key, leaf.value_text)))"""
+_FIXED = columns(record_id=BIGINT, event_ts=TIME, other_parameters=TEXT)
+_TYPES = {"string": TEXT, "bigint": BIGINT, "double": DoubleType(), "boolean": BooleanType()}
+_LONGEST_NAME = 120
 
 
 class ParameterColumn(NamedTuple):
+    """A column of the table, and the values that it holds."""
+
     name: str
     sql_type: str
     flat_key: str
 
     @property
     def slot(self) -> str:
+        """The key of these values in ``typed_flat_json``."""
         return f"{self.sql_type}:{self.flat_key}"
 
+    @property
+    def field(self) -> StructField:
+        return StructField(self.name, _TYPES[self.sql_type], metadata={"comment": self.flat_key})
+
 
 class WideTable:
     """Columns are only ever added, so old files stay valid and no query breaks.
 
     A key that turns up with a second type gets a second column. Once ``max_columns`` are in use,
-    the values of further keys go to the map ``other_parameters``, so nothing is lost when a
-    client puts ids into its keys.
+    the values of further keys go to the JSON object ``other_parameters``, so nothing is lost when
+    a client puts ids into its keys.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_columns: int = MAX_COLUMNS):
@@ -55,66 +54,79 @@ class WideTable:
 
     def parameter_columns(self) -> list[ParameterColumn]:
         """Which flat key and type each column holds."""
-        versions = self.history.all()
-        if not versions:
-            return []
-        note = self.history.folder_of(versions[-1]).read_note(_COLUMNS_NOTE)
-        return [ParameterColumn(*column) for column in note["columns"]]
+        return self._columns_of(self.history.all())
 
     def append(self, records: DataFrame, label: str | None = None) -> None:
         """Add rows of ``record_id``, ``event_ts`` and ``body``, with columns for their new keys."""
+        versions = self.history.all()
+        flattened = records.select("record_id", "event_ts", typed_flat_json("body").alias("slots"))
 
         def write(draft: Folder) -> None:
-            leaves = records.select("record_id", "event_ts", flat_leaves("body").alias("leaves"))
-            with staged(leaves.selectExpr("* EXCEPT (leaves)", f"{_TYPED_LEAVES} AS slots")) as rows:
-                columns = self._grown_columns(rows)
-                _widen(rows, columns, self.max_columns).write.parquet(draft.path)
-            draft.write_note(_COLUMNS_NOTE, {"columns": columns})
+            with staged(flattened) as rows:
+                grown = self._grow(self._columns_of(versions), rows)
+                self._widen(rows, grown).write.parquet(draft.path)
+            draft.write_note(_COLUMNS_NOTE, {"columns": grown})
 
-        self.history.commit(ADDED, label, write)
+        self.history.add(label, write, versions)
 
     def read(self) -> DataFrame:
         """All rows with all columns; a column is null in the rows that came before it."""
-        types = _FIXED | {column.name: column.sql_type for column in self.parameter_columns()}
-        schema = StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in types.items()))
-        paths = [self.history.folder_of(version).path for version in self.history.live()]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else empty(self.spark, schema)
+        versions = self.history.all()
+        schema = _schema(self._columns_of(versions))
+        if not versions:
+            return empty(self.spark, schema)
+        paths = [self.history.folder_of(version).path for version in versions]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _columns_of(self, versions: list[Version]) -> list[ParameterColumn]:
+        if not versions:
+            return []
+        note = self.history.folder_of(versions[-1]).read_note(_COLUMNS_NOTE)
+        return [ParameterColumn(*column) for column in note["columns"]]
 
-    def _grown_columns(self, rows: DataFrame) -> list[ParameterColumn]:
+    def _grow(self, known: list[ParameterColumn], rows: DataFrame) -> list[ParameterColumn]:
         """The known columns, then one for each new key and type, most frequent first."""
-        columns = self.parameter_columns()
         new_slots = (
-            rows.select(F.explode(F.map_keys("slots")).alias("slot"))
+            rows.select(F.explode(F.json_object_keys("slots")).alias("slot"))
             .groupBy("slot")
             .count()
-            .where(~F.col("slot").isin([column.slot for column in columns]))
+            .where(~F.col("slot").isin([column.slot for column in known]))
             .orderBy(F.desc("count"), "slot")
-            .take(max(0, self.max_columns - len(columns)))
+            .take(max(0, self.max_columns - len(known)))
         )
-        taken = {*_FIXED, *(column.name for column in columns)}
+        grown, taken = list(known), {*_FIXED.names, *(column.name for column in known)}
         for row in new_slots:
             sql_type, _, flat_key = row.slot.partition(":")
-            columns.append(ParameterColumn(_free_name(flat_key, sql_type, taken), sql_type, flat_key))
-            taken.add(columns[-1].name)
-        return columns
+            name = _free_name(flat_key, sql_type, taken)
+            grown.append(ParameterColumn(name, sql_type, flat_key))
+            taken.add(name)
+        return grown
+
+    def _widen(self, rows: DataFrame, parameters: list[ParameterColumn]) -> DataFrame:
+        schema, slots = _schema(parameters), [column.slot for column in parameters]
+        others = F.lit(None).cast("string")
+        if len(parameters) >= self.max_columns:
+            all_values = F.from_json("slots", "map<string,string>")
+            others = F.to_json(F.map_filter(all_values, lambda slot, _: ~slot.isin(slots)))
+        texts = F.from_json("slots", StructType([StructField(slot, TEXT) for slot in slots]))
+        typed = [f"{column.sql_type}(`{column.name}`) AS `{column.name}`" for column in parameters]
+        return (
+            rows.select("record_id", "event_ts", others.alias("others"), texts.alias("texts"))
+            .selectExpr("record_id", "event_ts", "nullif(others, '{}')", "texts.*")
+            .toDF(*schema.names)
+            .selectExpr(*_FIXED.names, *typed)
+            .to(schema)
+        )
+
+
+def _schema(parameters: list[ParameterColumn]) -> StructType:
+    return StructType([*_FIXED, *[column.field for column in parameters]])
 
 
 def _free_name(flat_key: str, sql_type: str, taken: set[str]) -> str:
-    """A name that any SQL engine takes: the key in lower case, with a suffix if it is in use."""
-    plain = re.sub(r"[^a-z0-9]+", "_", flat_key.lower()).strip("_") or "unnamed"
+    """A plain column name: the key in lower case, with a suffix if that is in use."""
+    plain = re.sub(r"[^a-z0-9]+", "_", flat_key.lower())[:_LONGEST_NAME].strip("_") or "unnamed"
     if plain not in taken:
         return plain
     numbered = (f"{plain}__{sql_type}{number if number > 1 else ''}" for number in count(1))
     return next(name for name in numbered if name not in taken)
-
-
-def _widen(rows: DataFrame, columns: list[ParameterColumn], max_columns: int) -> DataFrame:
-    slots = F.col("slots")
-    typed = [
-        slots[column.slot].cast(column.sql_type).alias(column.name, metadata={"comment": column.flat_key})
-        for column in columns
-    ]
-    others = F.create_map().cast(_FIXED["other_parameters"])
-    if len(columns) >= max_columns:
-        others = F.map_filter(slots, lambda slot, _: ~slot.isin([column.slot for column in columns]))
-    return rows.select("record_id", "event_ts", others.alias("other_parameters"), *typed)

@@ -31,6 +31,9 @@ OBJECTS = columns(
 )
 
 _MAX_PUSHED_IDS = 100
+# The limits, in bytes, that file systems set for a name and object stores for a whole key.
+_LONGEST_NAME = 255
+_LONGEST_PATH = 1024
 
 
 class TableBucket:
@@ -100,7 +103,7 @@ def inline_objects(files: DataFrame) -> DataFrame:
 
 
 def even_ranges(size: Column | int) -> Column:
-    """``array<struct<start, end>>``: ranges of ``size`` bytes that cover an object; at least one."""
+    """``array<struct<start, end>>``: one or more ranges of ``size`` bytes over an object."""
     last_byte = F.greatest(F.col("n_bytes") - 1, F.lit(0))
     starts = F.sequence(F.lit(0).cast("bigint"), last_byte, F.lit(size).cast("bigint"))
     return F.transform(
@@ -163,10 +166,16 @@ def _file_system(root: str) -> tuple[fs.FileSystem, str]:
 
 def _look_up(content_type: str, file_id: str | None, root: str) -> Iterator[tuple[tuple, int]]:
     created_at = n_bytes = None
-    # An id comes from outside and must not lead out of the folder.
-    if file_id and ".." not in file_id.split("/") and "\0" not in file_id:
+    if file_id and _is_safe_path(file_id):
         files, folder = _file_system(root)
         found = files.get_file_info(f"{folder}/{file_id}")
         if found.is_file:
             created_at, n_bytes = found.mtime, found.size
     yield (content_type, file_id, created_at, n_bytes, None, root), 0
+
+
+def _is_safe_path(file_id: str) -> bool:
+    """An id comes from outside. It must neither lead out of the folder nor make the store fail."""
+    path = file_id.encode()
+    names_are_plain = all(name != b".." and len(name) <= _LONGEST_NAME for name in path.split(b"/"))
+    return names_are_plain and len(path) <= _LONGEST_PATH and b"\0" not in path

@@ -24,13 +24,14 @@ from eventmill.vocabulary import APP, BILLING, CHECKOUT, PURCHASES
 
 
 def checkout_outcomes_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Each checkout with the purchase that settled it, or marked as abandoned."""
     checkout = {"record_id": BIGINT, "user_id": TEXT, "checkout_ts": TIME}
     schema = columns(**checkout, row_id=BIGINT, purchase_ts=TIME, abandoned=BooleanType())
     return KeyedTable(spark, path, schema, ["record_id"])
 
 
 def settle_checkouts(checkouts: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Each checkout with its user's first purchase from the start of its minute to an hour later."""
+    """Each checkout with its user's first purchase in the hour from the start of its minute."""
     minute_backwards = -period_no("event_ts", MINUTE) * MINUTE
     lowest_row = F.struct(F.bitwise_not("origin_id").alias("rank"), "origin_id", "event_ts")
     matched = as_of_join(
@@ -52,8 +53,9 @@ def start_checkout_matcher(
     """Keep the outcome of every checkout current as either feed arrives."""
     log = Folder(table.spark, schedule.stage("signals").checkpoint)
 
-    def settle(arrived: DataFrame, label: str) -> None:
-        append_batch(log, label, arrived.sortWithinPartitions("hour").write.parquet)
+    def settle(batch: DataFrame, label: str) -> None:
+        path = append_batch(log, label, batch.sortWithinPartitions("hour").write.parquet)
+        arrived = read_table(table.spark, path, batch.schema)
         first, last = arrived.agg(F.min("hour"), F.max("hour")).first()
         if first is None:
             return
@@ -67,7 +69,8 @@ def start_checkout_matcher(
 
         table.upsert(settle_checkouts(nearby(APP, 0), nearby(BILLING, 1)), label)
 
-    signal = ["source", "origin_id", "user_id", "event_ts", period_no("event_ts", HOUR).alias("hour")]
+    hour = period_no("event_ts", HOUR).alias("hour")
+    signal = ["source", "origin_id", "user_id", "event_ts", hour]
     checkouts = app_events(records, [CHECKOUT]).select(*signal)
     purchases = billing_events(subscription_rows, PURCHASES).select(*signal)
     signals = checkouts.union(purchases).where(F.isnotnull("user_id"))

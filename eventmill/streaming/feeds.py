@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventmill.folders import staged
 from eventmill.operators.enrichment import enrich
 from eventmill.operators.events import (
     LANDED_POSITION,
@@ -18,6 +19,7 @@ from eventmill.operators.events import (
     with_parameters,
     without_accepted_fields,
 )
+from eventmill.operators.plumbing import spread
 from eventmill.operators.triggers import to_messages
 from eventmill.session import run_together
 from eventmill.sinks.error_log import ErrorLog
@@ -36,13 +38,9 @@ def start_publisher(
     names: TriggerNames = TRIGGERS,
 ) -> StreamingQuery:
     """Publish every valid event that changes a profile. Its origin's ``pos`` is its landed id."""
-
-    def publish(events: DataFrame, label: str) -> None:
-        origin = {"member_no": F.lit(None).cast("int"), "pos": F.col("origin_id")}
-        topic.publish(to_messages(events.withColumns(origin), names), label)
-
+    origin = {"member_no": F.lit(None).cast("int"), "pos": F.col("origin_id")}
     checked = check_records(landed_records(subscription_rows, records, names.handled))
-    return start_stream(accepted(checked, names.handled).drop("fields", "app"), publish, schedule)
+    return start_stream(to_messages(checked.withColumns(origin), names), topic.publish, schedule)
 
 
 def start_enricher(
@@ -55,19 +53,22 @@ def start_enricher(
 ) -> StreamingQuery:
     """Append valid events with the profile columns as of their arrival; quarantine the others."""
 
-    def store(checked: DataFrame, label: str) -> None:
-        enriched = enrich(accepted(checked), read_profiles())
-        run_together(
-            events.spark,
-            partial(events.append, with_parameters(enriched), label),
-            partial(quarantine.append, rejected(checked, LANDED_POSITION), label),
-        )
+    def store(arrived: DataFrame, label: str) -> None:
+        with staged(without_accepted_fields(check_records(spread(arrived)))) as checked:
+            enriched = enrich(accepted(checked), read_profiles())
+            run_together(
+                events.spark,
+                partial(events.append, with_parameters(enriched), label),
+                partial(quarantine.append, rejected(checked, LANDED_POSITION), label),
+            )
 
-    checked = check_records(landed_records(subscription_rows, records))
-    return start_stream(without_accepted_fields(checked), store, schedule)
+    return start_stream(landed_records(subscription_rows, records), store, schedule)
 
 
 def start_widener(records: DataFrame, table: WideTable, schedule: Schedule) -> StreamingQuery:
     """Append each valid app record to the wide table, which gains columns as keys arrive."""
-    valid = app_events(records).selectExpr("origin_id AS record_id", "event_ts", "body")
-    return start_stream(valid, table.append, schedule)
+
+    def widen(arrived: DataFrame, label: str) -> None:
+        table.append(app_events(arrived).withColumnRenamed("origin_id", "record_id"), label)
+
+    return start_stream(records, widen, schedule)

@@ -11,6 +11,7 @@ from eventmill.folders import staged
 from eventmill.operators.events import UPLOAD_POSITION, check_uploads, loaded_events, rejected
 from eventmill.operators.notifications import loadable_uploads
 from eventmill.operators.triggers import to_messages
+from eventmill.schemas import LINEAGE
 from eventmill.session import run_together
 from eventmill.sinks.error_log import ErrorLog
 from eventmill.sinks.event_table import EventTable
@@ -31,7 +32,8 @@ class LoaderOutputs:
 
     @classmethod
     def at(cls, spark: SparkSession, events: str, topic: str, errors: str) -> "LoaderOutputs":
-        table = EventTable.create(spark, events, lineage=True)
+        """Open the outputs in these folders, and create those that are new."""
+        table = EventTable.create(spark, events, LINEAGE)
         return cls(table, Topic(spark, topic), ErrorLog(spark, errors))
 
 
@@ -49,8 +51,11 @@ def start_loader(
     side. After a stop between these writes, the repeated batch fills in only those still missing.
     """
 
-    def load(announced: DataFrame, label: str) -> None:
-        with staged(check_uploads(read_uploads(bucket.fetch(announced)), zone)) as checked:
+    def load(new_files: DataFrame, label: str) -> None:
+        with (
+            staged(new_files) as announced,
+            staged(check_uploads(read_uploads(bucket.fetch(announced)), zone)) as checked,
+        ):
             run_together(
                 checked.sparkSession,
                 partial(outputs.events.append, loaded_events(checked), label),
@@ -64,9 +69,10 @@ def start_loader(
 def account_per_file(notifications: DataFrame, outputs: LoaderOutputs) -> DataFrame:
     """For each announced file, how many rows each of the three outputs holds of it."""
     content_type = F.when(F.col("source") == BILLING, CSV_TYPE).otherwise(ZIP_TYPE)
+    published = outputs.topic.read().select("origin.*")
     held = {
         "n_events": outputs.events.read().withColumn("content_type", content_type),
-        "n_triggers": outputs.topic.read().select("origin.*").withColumn("content_type", content_type),
+        "n_triggers": published.withColumn("content_type", content_type),
         "n_errors": outputs.errors.entries("content_type string, file_id string"),
     }
     rows = loadable_uploads(notifications).withColumn("output", F.lit("announced"))

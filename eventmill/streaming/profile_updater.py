@@ -1,14 +1,18 @@
 """The profile updater: from trigger messages to one current profile per user."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventmill.operators.profiles import changed_profiles, decode_for_profiles, fold_messages
-from eventmill.operators.triggers import decode_messages
+from eventmill.folders import staged
+from eventmill.operators.profiles import changed_profiles, deciding_changes, decode_for_profiles
+from eventmill.operators.triggers import IS_APPLICABLE
+from eventmill.session import run_together
 from eventmill.sinks.error_log import ErrorLog
 from eventmill.sinks.keyed_table import ProfileTable
-from eventmill.streaming.runner import Schedule, first_label, start_stream
+from eventmill.streaming.runner import Schedule, is_new_group, start_stream
 from eventmill.vocabulary import TRIGGERS, TriggerNames
 
 
@@ -18,25 +22,40 @@ def start_profile_updater(
     errors: ErrorLog,
     schedule: Schedule,
     names: TriggerNames = TRIGGERS,
-) -> list[StreamingQuery]:
-    """Start two streams: one upserts profiles, the other logs the messages that change none.
+) -> StreamingQuery:
+    """Upsert the profiles that messages change, and log unsound messages and unhandled names.
+
+    One streaming aggregation serves both outputs, so each message is decoded once. Applicable
+    messages are grouped by user; that state has a fixed size however many they send. Every other
+    message is a group of its own, and is logged when it is first delivered.
 
-    The state is the fold of each user's messages, of fixed size however many they send. Profiles
-    that the table holds before the first run are kept and updated like any other.
+    Profiles that the table holds before the first run are kept and updated like any other.
     """
 
-    def upsert(folded: DataFrame, label: str) -> None:
-        current, initial = profiles.read(before=label), profiles.read(before=first_label(label))
-        profiles.upsert(changed_profiles(folded, current, initial), label)
+    def store(updated_groups: DataFrame, label: str) -> None:
+        with staged(updated_groups) as groups:
+            current = profiles.snapshot()
+            changed = changed_profiles(groups.where("user_id IS NOT NULL"), current.rows)
+            reports = groups.where("user_id IS NULL AND is_new").select("report.*")
+            run_together(
+                profiles.spark,
+                partial(profiles.upsert, changed, label, current),
+                partial(errors.append, reports, label),
+            )
 
-    folds = fold_messages(decode_for_profiles(messages, names))
-    unusable = (
-        decode_messages(messages, names)
-        .where("reason IS NOT NULL OR operation = 'none'")
-        .withColumn("reason", F.coalesce("reason", F.lit("unhandled_name")))
-        .select("reason", "message_id", "publish_time", "event_name", "data")
+    applies = F.expr(IS_APPLICABLE)
+    report = F.struct(
+        F.coalesce("reason", F.lit("unhandled_name")).alias("reason"),
+        "message_id",
+        "publish_time",
+        "event_name",
+        F.when(F.isnotnull("reason"), F.col("data")).alias("data"),
+    )
+    group = {"user_id": F.when(applies, F.col("user_id")), "report": F.when(~applies, report)}
+    folds = (
+        decode_for_profiles(messages, names)
+        .withColumns(group)
+        .groupBy(*group)
+        .agg(*deciding_changes(), is_new_group().alias("is_new"))
     )
-    return [
-        start_stream(folds, upsert, schedule.stage("profiles")),
-        start_stream(unusable, errors.append, schedule.stage("unusable")),
-    ]
+    return start_stream(folds, store, schedule)

@@ -3,11 +3,11 @@
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventmill.folders import staged
+from eventmill.operators.plumbing import empty
 from eventmill.session import set_where_unset
 
 # No message is ever too late, so state is never dropped. RocksDB keeps it off the heap.
@@ -40,16 +40,17 @@ def start_stream(
 ) -> StreamingQuery:
     """Call ``write(rows, label)`` with the new or updated rows of each micro-batch.
 
-    The rows are a stored table, so any number of outputs can read them while parsing and state
-    updates happen once. The label is the same when a batch is repeated after a stop, and the
-    sinks write each label once.
+    The label is the same when a batch is repeated after a stop, and the sinks write each label
+    once. So ``write`` must stage the rows if it has several outputs or the stream has state: that
+    computes them exactly once, and saves the state even if every sink has the batch already.
     """
     spark = stream.sparkSession
 
     def on_batch(rows: DataFrame, batch_no: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with staged(rows, spark) as saved:
-            write(saved, f"{stream_id}-{batch_no}")
+        # The union takes the rows out of the stream's own session, which may lack adaptive
+        # execution, and into ours.
+        write(empty(spark, rows.schema).union(rows), f"{stream_id}-{batch_no}")
 
     trigger = {"processingTime": schedule.every} if schedule.every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
@@ -61,11 +62,6 @@ def start_stream(
             spark.conf.unset(name)
 
 
-def first_label(label: str) -> str:
-    """The label of the very first batch of the stream that ``label`` belongs to."""
-    return f"{label.rpartition('-')[0]}-0"
-
-
 def finish(*streams: StreamingQuery) -> None:
     """Wait until all streams have ended. If one fails, stop the others and raise its error."""
     try:
@@ -77,16 +73,17 @@ def finish(*streams: StreamingQuery) -> None:
             stream.stop()
 
 
+def is_new_group() -> Column:
+    """Streaming aggregate: whether the first batch to hold a row of the group is the latest."""
+    batch_time = F.current_timestamp()
+    return F.min(batch_time) == F.max(batch_time)
+
+
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch in which it first arrives.
 
     ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them
-    before the shuffle; a row is new if the first batch to hold it is also the latest.
+    before the shuffle.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    seen = stream.groupBy(*stream.columns).agg(is_new_group().alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")

@@ -23,5 +23,5 @@ def run_system(
     loader = start_loader(notifications, bucket, outputs, schedule.stage("loader"), zone, names)
     if not schedule.every:
         finish(loader)
-    messages = outputs.topic.subscribe()
-    finish(loader, *start_profile_updater(messages, profiles, outputs.errors, schedule, names))
+    messages, updating = outputs.topic.subscribe(), schedule.stage("updater")
+    finish(loader, start_profile_updater(messages, profiles, outputs.errors, updating, names))

@@ -5,11 +5,12 @@ There is no watermark. An event may arrive any time later and then corrects its
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType
 
+from eventmill.folders import staged
 from eventmill.functions.amounts import parse_amount
 from eventmill.functions.json_fields import Kind
 from eventmill.functions.times import HOUR, period_no, utc_day
@@ -22,11 +23,13 @@ from eventmill.streaming.runner import Schedule, first_arrivals, start_stream
 
 
 def hourly_counts_table(spark: SparkSession, path: str) -> KeyedTable:
+    """App events, and those without a user, per UTC hour and name."""
     schema = columns(hour_start=TIME, event_name=TEXT, n_events=BIGINT, n_anonymous=BIGINT)
     return KeyedTable(spark, path, schema, ["hour_start", "event_name"])
 
 
 def daily_proceeds_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Payments, refunds and their net sum per UTC day and product."""
     keys = {"event_date": DateType(), "vendor_product_id": TEXT}
     schema = columns(**keys, n_payments=BIGINT, n_refunds=BIGINT, proceeds_usd=MONEY)
     return KeyedTable(spark, path, schema, list(keys))
@@ -37,7 +40,9 @@ def state_counts_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, columns(state=TEXT, n_users=BIGINT), ["state"])
 
 
-def start_hourly_counts(records: DataFrame, table: KeyedTable, schedule: Schedule) -> StreamingQuery:
+def start_hourly_counts(
+    records: DataFrame, table: KeyedTable, schedule: Schedule
+) -> StreamingQuery:
     """Count app events per hour and name. Equal bodies, known by their digest, count once."""
     events = app_events(records).select(
         F.unhex(F.sha2("body", 256)).alias("digest"),
@@ -46,7 +51,7 @@ def start_hourly_counts(records: DataFrame, table: KeyedTable, schedule: Schedul
         F.isnull("user_id").cast("int").alias("n_anonymous"),
     )
     shares = first_arrivals(events).drop("digest").withColumn("n_events", F.lit(1))
-    return start_stream(shares, partial(add_to_totals, table), schedule)
+    return _start_adding(shares, table, schedule)
 
 
 def start_daily_proceeds(
@@ -68,10 +73,12 @@ def start_daily_proceeds(
         "int(proceeds_usd > 0) AS n_payments",
         "int(proceeds_usd < 0) AS n_refunds",
     )
-    return start_stream(shares, partial(add_to_totals, table), schedule)
+    return _start_adding(shares, table, schedule)
 
 
-def start_state_counts(messages: DataFrame, table: KeyedTable, schedule: Schedule) -> StreamingQuery:
+def start_state_counts(
+    messages: DataFrame, table: KeyedTable, schedule: Schedule
+) -> StreamingQuery:
     """Count users per current state: a newer state takes its user out of the old one's count.
 
     That needs the state before the batch, which a streaming aggregation does not give. So each
@@ -80,20 +87,20 @@ def start_state_counts(messages: DataFrame, table: KeyedTable, schedule: Schedul
     spark = messages.sparkSession
     schema = columns(user_id=TEXT, latest=columns(event_ts=TIME, message_id=BIGINT, state=TEXT))
     users = KeyedTable(spark, schedule.stage("users").checkpoint, schema, ["user_id"])
+    enter_and_leave = """stack(2, latest.state, 1, old.state, if(old IS NULL, 0, -1))
+        AS (state, n_users)"""
 
     def move_users(settings: DataFrame, label: str) -> None:
-        offered = settings.groupBy("user_id").agg(F.max("setting").alias("latest"))
-        known = users.read(before=label).join(offered, "user_id", "left_semi")
-        moves = offered.join(known.withColumnRenamed("latest", "old"), "user_id", "left").where(
-            "old IS NULL OR latest > old"
-        )
-        shares = moves.selectExpr("""inline(filter(array(
-            named_struct('state', latest.state, 'n_users', 1),
-            named_struct('state', old.state, 'n_users', if(old IS NULL, 0, -1))),
-            share -> share.n_users <> 0))""")
-        run_together(
-            spark, partial(users.upsert, moves, label), partial(add_to_totals, table, shares, label)
-        )
+        with staged(settings.groupBy("user_id").agg(F.max("setting").alias("latest"))) as offered:
+            known = users.read(before=label).join(offered, "user_id", "left_semi")
+            compared = offered.join(known.withColumnRenamed("latest", "old"), "user_id", "left")
+            moves = compared.where("old IS NULL OR latest > old")
+            shares = moves.selectExpr(enter_and_leave).where("n_users <> 0")
+            run_together(
+                spark,
+                partial(users.upsert, moves, label),
+                partial(_add_to_totals, table, shares, label),
+            )
 
     settings = (
         sound(decode_messages(messages))
@@ -103,13 +110,24 @@ def start_state_counts(messages: DataFrame, table: KeyedTable, schedule: Schedul
     return start_stream(settings, move_users, schedule.stage("stream"))
 
 
-def add_to_totals(table: KeyedTable, shares: DataFrame, label: str) -> None:
+def _start_adding(shares: DataFrame, table: KeyedTable, schedule: Schedule) -> StreamingQuery:
+    def add(arrived: DataFrame, label: str) -> None:
+        with staged(arrived.groupBy(*table.keys).agg(*_sums(table))) as summed:
+            _add_to_totals(table, summed, label)
+
+    return start_stream(shares, add, schedule)
+
+
+def _add_to_totals(table: KeyedTable, shares: DataFrame, label: str) -> None:
     """Add rows of the table's columns to its totals, and upsert the totals that they touch."""
-    sums = [F.sum(name).alias(name) for name in table.schema.names if name not in table.keys]
-    stored = table.read(before=label).withColumn("is_touched", F.lit(False))
+    stored = table.read().withColumn("is_touched", F.lit(False))
     totals = (
         stored.unionByName(shares.withColumn("is_touched", F.lit(True)))
         .groupBy(*table.keys)
-        .agg(*sums, F.bool_or("is_touched").alias("is_touched"))
+        .agg(*_sums(table), F.bool_or("is_touched").alias("is_touched"))
     )
     table.upsert(totals.where("is_touched"), label)
+
+
+def _sums(table: KeyedTable) -> list[Column]:
+    return [F.sum(name).alias(name) for name in table.schema.names if name not in table.keys]
