@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmill.jobs import bulk_load, event_tables, exports, landed, profile_tables
+from eventmill.operators import enrichment
+from eventmill.operators.events import without_copies
 from eventmill.operators.sizing import DEFAULT_BUDGET
 from eventmill.plans.catalog import PLANS
 from eventmill.schemas import (
     APP_RECORDS,
     FILE_NOTIFICATIONS,
+    HAS_PROFILE,
+    LINEAGE,
+    N_COPIES,
     STORED_PROFILES,
     SUBSCRIPTION_ROWS,
     TRIGGER_MESSAGES,
@@ -97,7 +102,7 @@ def update_profiles(
     """Keep the profile table current from the trigger topic."""
     messages, schedule = stream_table(spark, topic, TRIGGER_MESSAGES), Schedule(checkpoint, every)
     table, log = ProfileTable(spark, profiles), ErrorLog(spark, errors)
-    finish(*start_profile_updater(messages, table, log, schedule, trigger_names))
+    finish(start_profile_updater(messages, table, log, schedule, trigger_names))
 
 
 @_command
@@ -253,13 +258,14 @@ def merge_triggers(
 def fill_reasons(spark: SparkSession, events: str, profiles: str) -> None:
     """Fill in the profiles' cancellation reasons from the event table."""
     table = ProfileTable(spark, profiles)
-    profile_tables.write_cancellation_reasons(table.read(), read_events(spark, events), table)
+    profile_tables.write_cancellation_reasons(read_events(spark, events), table)
 
 
 @_command
 def enrich(spark: SparkSession, source: str, profiles: str, events: str) -> None:
     """Write events with their users' current profile columns."""
-    event_tables.write_enriched(read_events(spark, source), read_profiles(spark, profiles), events)
+    enriched = enrichment.enrich(read_events(spark, source), read_profiles(spark, profiles))
+    event_tables.write_events(enriched, events, HAS_PROFILE)
 
 
 @_command
@@ -271,7 +277,7 @@ def refresh(spark: SparkSession, events: str, profiles: str, since: datetime | N
 @_command
 def dedupe(spark: SparkSession, source: str, events: str) -> None:
     """Write events without their copies."""
-    event_tables.write_without_copies(read_events(spark, source), events)
+    event_tables.write_events(without_copies(read_events(spark, source)), events, N_COPIES)
 
 
 @_command
@@ -313,7 +319,7 @@ def _bucket(spark: SparkSession, path: str) -> Bucket:
 
 
 def _event_table(spark: SparkSession, path: str) -> EventTable:
-    return EventTable.create(spark, path, lineage=True)
+    return EventTable.create(spark, path, LINEAGE)
 
 
 def _feed_streams(spark: SparkSession, rows: str, records: str) -> tuple[DataFrame, DataFrame]:

@@ -73,7 +73,7 @@ class Workspace:
         return f"{self.root}/{name}"
 
     def events(self) -> EventTable:
-        return EventTable.create(self.spark, self.path("events"), lineage=True)
+        return EventTable.create(self.spark, self.path("events"), schemas.LINEAGE)
 
     def profiles(self) -> ProfileTable:
         return ProfileTable(self.spark, self.path("profiles"))

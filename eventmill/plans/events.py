@@ -7,17 +7,13 @@ from pyspark.sql import functions as F
 
 from eventmill.audits.tables import reconcile_revenue, users_lacking_profile
 from eventmill.functions.amounts import total
-from eventmill.jobs.event_tables import (
-    migrate_events,
-    refresh_events,
-    write_enriched,
-    write_events,
-    write_without_copies,
-)
+from eventmill.jobs.event_tables import migrate_events, refresh_events, write_events
+from eventmill.operators.enrichment import enrich
+from eventmill.operators.events import without_copies
 from eventmill.operators.parameters import named_parameters
 from eventmill.operators.skew import lookup_join
 from eventmill.plans.dataset import Dataset, Workspace
-from eventmill.schemas import EVENTS
+from eventmill.schemas import EVENTS, HAS_PROFILE, N_COPIES
 
 DEMO_USER = "u-000000000000"
 LAST_REFRESH = datetime(2024, 6, 24, tzinfo=UTC)
@@ -42,7 +38,8 @@ def create_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return all stored events with their users' current profile columns."""
     data, path = Dataset(spark, data_dir), Workspace(spark, "enriched").path("events")
-    return write_enriched(data.events(), data.profiles(), path).select(*EVENTS.names, "has_profile")
+    table = write_events(enrich(data.events(), data.profiles()), path, HAS_PROFILE)
+    return table.read().select(*table.schema.names)
 
 
 def refresh_changed_events(
@@ -59,7 +56,8 @@ def refresh_changed_events(
 def dedupe_stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the stored events without the copies that redelivered files left."""
     path = Workspace(spark, "deduplicated").path("events")
-    return write_without_copies(Dataset(spark, data_dir).events(), path)
+    table = write_events(without_copies(Dataset(spark, data_dir).events()), path, N_COPIES)
+    return table.read().select(*table.schema.names)
 
 
 def user_event_lookup(spark: SparkSession, data_dir: str, user_id: str = DEMO_USER) -> DataFrame:

@@ -15,7 +15,7 @@ from eventmill.operators.parameters import key_catalog, record_leaves
 from eventmill.operators.profiles import starting_profiles
 from eventmill.operators.triggers import with_payload
 from eventmill.plans.dataset import Dataset, Workspace
-from eventmill.schemas import ENRICHED_COLUMNS
+from eventmill.schemas import ENRICHED_COLUMNS, LINEAGE
 from eventmill.sinks.wide_table import WideTable
 from eventmill.streaming.checkouts import checkout_outcomes_table, start_checkout_matcher
 from eventmill.streaming.feeds import start_enricher, start_publisher, start_widener
@@ -37,7 +37,7 @@ def validate_subscription_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_missing_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge both feeds into a copy of the event table, and return the events that it lacked."""
     data, work = Dataset(spark, data_dir), Workspace(spark, "backfill")
-    events = write_events(data.events(), work.path("events"), lineage=True)
+    events = write_events(data.events(), work.path("events"), LINEAGE)
     added = backfill(data.read("subscription_rows"), data.read("app_records"), events, work.errors())
     details = ("event_ts", "event_parameters", *AMOUNTS, "cancellation_reason")
     return added.select("source", "origin_id", *_EVENT, *details)

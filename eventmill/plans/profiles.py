@@ -27,8 +27,8 @@ def apply_triggers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trigger messages into an empty profile table, and return it."""
     data, work = Dataset(spark, data_dir), Workspace(spark, "profile-updater")
     messages, profiles = data.stream("trigger_messages"), work.profiles()
-    finish(*start_profile_updater(messages, profiles, work.errors(), work.schedule()))
-    return profiles.read().drop("updated_at")
+    finish(start_profile_updater(messages, profiles, work.errors(), work.schedule()))
+    return profiles.read().drop("updated_at", "created_by")
 
 
 def merge_triggers_into_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,19 +36,22 @@ def merge_triggers_into_profiles(spark: SparkSession, data_dir: str) -> DataFram
     data, work = Dataset(spark, data_dir), Workspace(spark, "profile-merge")
     profiles = work.profiles()
     profiles.upsert(data.profiles())
-    return merge_backlog(data.read("trigger_messages"), profiles, work.errors()).drop("updated_at")
+    merged = merge_backlog(data.read("trigger_messages"), profiles, work.errors())
+    return merged.drop("updated_at", "created_by")
 
 
 def create_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the stored profiles into a table that enforces their key."""
     stored, work = Dataset(spark, data_dir).read("stored_profiles"), Workspace(spark, "profiles")
-    return migrate_profiles(stored, work.profiles(), work.errors())
+    return migrate_profiles(stored, work.profiles(), work.errors()).drop("created_by")
 
 
 def fill_cancellation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill in the cancellation reasons, which no trigger sets, from the stored events."""
     data, work = Dataset(spark, data_dir), Workspace(spark, "reasons")
-    return write_cancellation_reasons(data.profiles(), data.events(), work.profiles())
+    profiles = work.profiles()
+    profiles.upsert(data.profiles())
+    return write_cancellation_reasons(data.events(), profiles)
 
 
 def decode_trigger_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from eventmill.operators.triggers import IS_APPLICABLE
 from eventmill.session import run_together
 from eventmill.sinks.error_log import ErrorLog
 from eventmill.sinks.keyed_table import ProfileTable
-from eventmill.streaming.runner import Schedule, is_new_group, start_stream
+from eventmill.streaming.runner import Schedule, start_stream, updated_groups
 from eventmill.vocabulary import TRIGGERS, TriggerNames
 
 
@@ -32,8 +32,8 @@ def start_profile_updater(
     Profiles that the table holds before the first run are kept and updated like any other.
     """
 
-    def store(updated_groups: DataFrame, label: str) -> None:
-        with staged(updated_groups) as groups:
+    def store(batch: DataFrame, label: str) -> None:
+        with staged(batch) as groups:
             current = profiles.snapshot()
             changed = changed_profiles(groups.where("user_id IS NOT NULL"), current.rows)
             reports = groups.where("user_id IS NULL AND is_new").select("report.*")
@@ -52,10 +52,5 @@ def start_profile_updater(
         F.when(F.isnotnull("reason"), F.col("data")).alias("data"),
     )
     group = {"user_id": F.when(applies, F.col("user_id")), "report": F.when(~applies, report)}
-    folds = (
-        decode_for_profiles(messages, names)
-        .withColumns(group)
-        .groupBy(*group)
-        .agg(*deciding_changes(), is_new_group().alias("is_new"))
-    )
-    return start_stream(folds, store, schedule)
+    grouped = decode_for_profiles(messages, names).withColumns(group)
+    return start_stream(updated_groups(grouped, list(group), *deciding_changes()), store, schedule)

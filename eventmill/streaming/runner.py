@@ -1,6 +1,6 @@
 """Starting streams whose micro-batches are written exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -73,10 +73,11 @@ def finish(*streams: StreamingQuery) -> None:
             stream.stop()
 
 
-def is_new_group() -> Column:
-    """Streaming aggregate: whether the first batch to hold a row of the group is the latest."""
-    batch_time = F.current_timestamp()
-    return F.min(batch_time) == F.max(batch_time)
+def updated_groups(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """A streaming aggregation that also tells whether a group ``is_new`` in this batch."""
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("is_new")
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    return stamped.groupBy(*keys).agg(is_new, *aggregates)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -85,5 +86,4 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them
     before the shuffle.
     """
-    seen = stream.groupBy(*stream.columns).agg(is_new_group().alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
+    return updated_groups(stream, stream.columns).where("is_new").drop("is_new")

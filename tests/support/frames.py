@@ -57,7 +57,11 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict]) -> No
     actual = rows_of(actual) if isinstance(actual, DataFrame) else actual
 
     def exact(row: dict) -> tuple:
-        return tuple(sorted((k, v) for k, v in row.items() if not isinstance(v, float)))
+        return tuple(
+            (name, exact(value) if isinstance(value, dict) else value)
+            for name, value in sorted(row.items())
+            if not isinstance(value, float)
+        )
 
     def floats(rows: list[dict]) -> dict[tuple, list]:
         found = {}

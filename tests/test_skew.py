@@ -66,7 +66,8 @@ def test_sliced_scans_equal_plain_windows(series):
     window = Window.partitionBy("key").orderBy("time", "no")
     before = window.rowsBetween(Window.unboundedPreceding, -1)
     pairs = {
-        "greatest": (ordered.max_before(amount), F.max(amount).over(before)),
+        "last": (ordered.last_before(amount), F.last(amount, ignorenulls=True).over(before)),
+        "previous": (ordered.last_before(number), F.lag(number).over(window)),
         "least": (ordered.min_before(amount), F.min(amount).over(before)),
         "count": (ordered.running_count(number), F.sum(number).over(window)),
         "overall": (ordered.overall_count(number), F.sum(number).over(Window.partitionBy("key"))),
@@ -75,17 +76,7 @@ def test_sliced_scans_equal_plain_windows(series):
     }
     scans = {name: scan for name, (scan, _) in pairs.items()}
     expected = series.withColumns({name: plain for name, (_, plain) in pairs.items()})
-    assert_same_rows(ordered.with_scans(series, ["key"], "slice", ["time", "no"], **scans), rows_of(expected))
-
-
-@pytest.mark.parametrize("levels", [["slice"], ["time", "slice"]])
-@pytest.mark.parametrize("direction", [F.asc, F.desc])
-def test_sliced_previous_equals_lag(series, levels, direction):
-    order = [direction("time"), direction("no")]
-    slices = [F.col(level) for level in levels]
-    sliced = ordered.with_previous(series, ["key"], slices, order, "previous", F.col("no"))
-    expected = series.withColumn("previous", F.lag("no").over(Window.partitionBy("key").orderBy(*order)))
-    assert_same_rows(sliced, rows_of(expected))
+    assert_same_rows(ordered.SlicedWindow(["key"], ["time", "no"]).apply(series, **scans), rows_of(expected))
 
 
 @pytest.mark.parametrize("within", [None, HOUR, 7 * MINUTE])

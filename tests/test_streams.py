@@ -120,7 +120,7 @@ def test_updater_builds_on_existing_profiles_and_reports_unusable_messages(spark
         deliver(inbox, odd_data, ("trigger_messages",), wave)
         result = PLANS["apply_triggers_stream"](spark, str(inbox))
         if wave == 0:
-            filled = write_cancellation_reasons(profiles.read(), data.events(), profiles)
+            filled = write_cancellation_reasons(data.events(), profiles)
     reasons = {row.user_id: row.cancellation_reason for row in filled.collect()}
     expected = [
         brute_force.pick(row, " ".join(result.columns), cancellation_reason=reasons.get(row["user_id"]))
@@ -139,15 +139,14 @@ def test_updater_builds_on_existing_profiles_and_reports_unusable_messages(spark
 
 def test_published_messages_drive_a_running_updater(spark, work, odd_data):
     profiles, schedule = work.profiles(), Schedule(work.path("updater"), every="1 second")
-    streams = start_profile_updater(work.topic().subscribe(), profiles, work.errors(), schedule)
+    stream = start_profile_updater(work.topic().subscribe(), profiles, work.errors(), schedule)
     try:
         PLANS["publish_trigger_events"](spark, odd_data)
         deadline = time.monotonic() + 120
         while not profiles.history.all() and time.monotonic() < deadline:
             time.sleep(0.2)
     finally:
-        for stream in streams:
-            stream.stop()
+        stream.stop()
     openers = brute_force.by_user(brute_force.valid(brute_force.landed(odd_data), *brute_force.FIRSTS))
     assert Counter(row.user_id for row in profiles.read().collect()) == Counter(list(openers))
 
@@ -172,7 +171,7 @@ def test_wide_table_grows_and_keeps_what_has_no_column(spark, work, tmp_path):
         ("A.b", "boolean"): [None, True, None],
         ("record_id", "string"): [None, "99999999999999999999", None],
     }
-    assert [row.other_parameters for row in rows] == [{}, {}, {"bigint:late": "7"}]
+    assert [row.other_parameters for row in rows] == [None, None, '{"bigint:late":"7"}']
 
 
 def test_wide_table_holds_every_value(spark, work, data_dir):
