@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmill.functions.json_fields import TEXT, with_json
+from eventmill.functions.json_fields import Kind, with_json
 from eventmill.functions.times import (
     LAST_MICROS,
     MINUTE,
@@ -13,9 +13,9 @@ from eventmill.functions.times import (
     utc_day,
     utc_week,
 )
-from eventmill.operators.events import distinct_events
-from eventmill.operators.plumbing import spread
+from eventmill.operators.copies import distinct_events
 from eventmill.operators.skew import lookup_join
+from eventmill.sizes import spread
 from eventmill.vocabulary import APP, CHECKOUT, CRASH, FIRST_EVENTS, PAYWALL_VIEW, PURCHASES
 
 ACTIVE_SPANS_DAYS = (1, 7, 28)
@@ -33,7 +33,9 @@ def app_activity(events: DataFrame) -> DataFrame:
     return events.where((F.col("source") == APP) & F.isnotnull("user_id"))
 
 
-def rolling_active_users(events: DataFrame, spans_days: tuple[int, ...] = ACTIVE_SPANS_DAYS) -> DataFrame:
+def rolling_active_users(
+    events: DataFrame, spans_days: tuple[int, ...] = ACTIVE_SPANS_DAYS
+) -> DataFrame:
     """For each day with activity, the exact number of users active in the spans ending with it.
 
     A user's active day counts for the following days until their next one takes over. So no user
@@ -60,7 +62,7 @@ def rolling_active_users(events: DataFrame, spans_days: tuple[int, ...] = ACTIVE
 
 
 def cohort_retention(profiles: DataFrame, events: DataFrame) -> DataFrame:
-    """The share of each weekly install cohort that uses the app in each 7-day span since install."""
+    """The share of each weekly install cohort that is active in each 7-day span since install."""
     installs = profiles.where(F.col("install_date").between(0, LAST_MICROS)).select(
         "user_id", "install_date", utc_week(F.timestamp_micros("install_date")).alias("cohort_week")
     )
@@ -145,7 +147,7 @@ def sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 def version_health(events: DataFrame) -> DataFrame:
     """Per week, platform and app version: its share of the users, and how many had no crash."""
     activity = spread(app_activity(events))
-    shape = {"platform": TEXT, "app_info_version": TEXT}
+    shape = {"platform": Kind.TEXT, "app_info_version": Kind.TEXT}
     platform = ["week_start", "platform"]
     version = [*platform, "app_version"]
     users = (
@@ -163,7 +165,8 @@ def version_health(events: DataFrame) -> DataFrame:
             F.bool_or(F.col("event_name") == CRASH).alias("crashed"),
         )
     )
-    platform_users = F.max(F.col("n_users") * F.col("is_platform")).over(Window.partitionBy(*platform))
+    versions_of_platform = Window.partitionBy(*platform)
+    platform_users = F.max(F.col("n_users") * F.col("is_platform")).over(versions_of_platform)
     return (
         users.groupBy(*version, "is_platform")
         .agg(F.count("*").alias("n_users"), F.count_if("crashed").alias("n_crashed"))

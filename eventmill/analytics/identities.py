@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmill.folders import materialize
-from eventmill.functions.json_fields import TEXT, with_json
+from eventmill.functions.json_fields import Kind, with_json
 from eventmill.operators.components import ONE_TASK_EDGES, connected_components
-from eventmill.operators.plumbing import spread
 from eventmill.operators.skew import lookup_join
+from eventmill.sizes import spread
 
 
 def stitch_identities(
@@ -17,7 +17,8 @@ def stitch_identities(
 
     Ids are linked if they appear in one row, and so are a user id and a billing id of equal text.
     """
-    bodies = with_json(spread(records), "ids", "body", {"user_id": TEXT, "user_pseudo_id": TEXT})
+    shape = {"user_id": Kind.TEXT, "user_pseudo_id": Kind.TEXT}
+    bodies = with_json(spread(records), "ids", "body", shape)
     together = materialize(
         subscription_rows.select(_node("user", "user_id"), _node("billing", "profile_id"))
         .union(bodies.select(_node("user", "ids.user_id"), _node("device", "ids.user_pseudo_id")))

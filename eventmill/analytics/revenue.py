@@ -1,20 +1,22 @@
-"""Where the money comes from: subtotals, install cohorts, top payers and paywalls."""
+"""Where the money comes from: subtotals, install cohorts, top payers and marketing channels."""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmill.functions.amounts import total
-from eventmill.functions.json_fields import TEXT
-from eventmill.functions.times import DAY, MINUTE, period_no, to_micros, utc_month
-from eventmill.operators.as_of import as_of_join
-from eventmill.operators.events import app_events, billing_events, distinct_events
+from eventmill.functions.json_fields import Kind, with_json
+from eventmill.functions.times import DAY, to_micros, utc_month
+from eventmill.operators.copies import distinct_events
 from eventmill.operators.skew import lookup_join
-from eventmill.vocabulary import PAYWALL_VIEW, PURCHASES
+from eventmill.sizes import spread
+from eventmill.vocabulary import FIRST_EVENTS
 
 HORIZONS_DAYS = (7, 30, 90)
 
+_VALUE_PER_USER = "double(proceeds_usd) / n_users AS value_per_user"
+
 
 def payments(events: DataFrame) -> DataFrame:
     """The distinct events that carry proceeds, refunds included."""
@@ -61,8 +63,8 @@ def cohort_value(
     A horizon counts only the users for whom it has fully passed by ``known_until``.
     """
     end = to_micros(known_until)
-    is_usable = F.col("install_date").between(0, end)
-    installs = profiles.select("user_id", F.when(is_usable, F.col("install_date")).alias("installed"))
+    installed = F.when(F.col("install_date").between(0, end), F.col("install_date"))
+    installs = profiles.select("user_id", installed.alias("installed"))
     cohort = ["cohort_month", "horizon_days"]
 
     def per_passed_horizon(rows: DataFrame) -> DataFrame:
@@ -74,21 +76,13 @@ def cohort_value(
         )
 
     sizes = per_passed_horizon(installs).groupBy(*cohort).agg(F.count("*").alias("n_users"))
-    earned = (
-        per_passed_horizon(lookup_join(payments(events), installs, ["user_id"], "inner"))
-        .where("unix_micros(event_ts) < deadline")
-        .groupBy(*cohort, "user_id")
-        .agg(F.sum("proceeds_usd").alias("net_usd"), F.expr("bool_or(proceeds_usd > 0) AS has_paid"))
-    )
+    paid = per_passed_horizon(lookup_join(payments(events), installs, ["user_id"], "inner"))
+    earned = _earnings(paid.where("unix_micros(event_ts) < deadline"), *cohort, "user_id")
     return (
         sizes.unionByName(earned, allowMissingColumns=True)
         .groupBy(*cohort)
-        .agg(
-            F.sum("n_users").alias("n_users"),
-            F.count_if("has_paid").alias("n_payers"),
-            total("net_usd").alias("proceeds_usd"),
-        )
-        .selectExpr("*", "double(proceeds_usd) / n_users AS value_per_user")
+        .agg(F.sum("n_users").alias("n_users"), *_payers_and_proceeds())
+        .selectExpr("*", _VALUE_PER_USER)
     )
 
 
@@ -110,30 +104,27 @@ def top_payers(events: DataFrame, profiles: DataFrame, per_country: int = 10) ->
     )
 
 
-def attribute_purchases(subscription_rows: DataFrame, records: DataFrame) -> DataFrame:
-    """Each purchase with the paywall that its user last saw in the 24 hours before it.
-
-    Billing times lack seconds, so views during the purchase's own minute count too.
-    """
-    entries = {"event_params": [{"key": TEXT, "value": {"string_value": TEXT}}]}
-    placement = F.expr("""try_element_at(
-        filter(app.event_params, entry -> entry.key = 'placement'), -1).value.string_value""")
-    purchases = billing_events(subscription_rows, PURCHASES)
-    minute = period_no("event_ts", MINUTE) * MINUTE
-    return as_of_join(
-        purchases.select("origin_id", "user_id", "event_ts", "proceeds_usd"),
-        app_events(records, [PAYWALL_VIEW], entries),
-        "user_id",
-        probe_time=minute,
-        change_time=minute,
-        payload=F.struct("event_ts", "origin_id", placement.alias("placement")),
-        within=DAY,
-    ).selectExpr(
-        "origin_id AS row_id",
-        "user_id",
-        "event_ts AS purchase_ts",
-        "proceeds_usd",
-        "match.origin_id AS record_id",
-        "match.event_ts AS view_ts",
-        "match.placement AS placement",
+def channel_value(events: DataFrame) -> DataFrame:
+    """All proceeds to date by the month and the traffic medium of each user's first open."""
+    opens = events.where(F.col("event_name").isin(*FIRST_EVENTS) & F.isnotnull("user_id"))
+    opened = F.struct("event_ts", F.col("flat.traffic_source_medium").alias("channel"))
+    newcomers = (
+        with_json(spread(opens), "flat", "event_parameters", {"traffic_source_medium": Kind.TEXT})
+        .groupBy("user_id")
+        .agg(F.min(opened).alias("opened"))
     )
+    return (
+        newcomers.join(_earnings(payments(events), "user_id"), "user_id", "left")
+        .groupBy(utc_month("opened.event_ts").alias("cohort_month"), "opened.channel")
+        .agg(F.count("*").alias("n_users"), *_payers_and_proceeds())
+        .selectExpr("*", _VALUE_PER_USER)
+    )
+
+
+def _earnings(paid: DataFrame, *keys: str) -> DataFrame:
+    has_paid = F.bool_or(F.col("proceeds_usd") > 0).alias("has_paid")
+    return paid.groupBy(*keys).agg(F.sum("proceeds_usd").alias("net_usd"), has_paid)
+
+
+def _payers_and_proceeds() -> list[Column]:
+    return [F.count_if("has_paid").alias("n_payers"), total("net_usd").alias("proceeds_usd")]

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from eventmill.functions.flatten import top_level_leaves
 from eventmill.functions.times import seconds_between, utc_day, utc_week
-from eventmill.operators.plumbing import spread
 from eventmill.operators.triggers import decode_messages, sound
+from eventmill.sizes import spread
 
 # 2^14 registers give distinct counts a standard error of 0.8 percent.
 _HLL_BITS = 14
@@ -59,7 +59,7 @@ def trigger_delays(messages: DataFrame, percents: tuple[int, ...] = (50, 90, 99)
 
 
 def heavy_users(events: DataFrame, share: float = 0.01) -> DataFrame:
-    """Per feed and week, every user with at least ``share`` of the rows, and none with half that."""
+    """Per feed and week, every user with ``share`` of the rows, and none with under half that."""
     threshold = 0.75 * share
     most = int(1 / threshold) + 1
     top = F.expr(f"approx_top_k(user_id, {most}, {max(_TRACKED_USERS, 20 * most)})")

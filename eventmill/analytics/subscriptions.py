@@ -1,13 +1,17 @@
-"""The life of subscriptions: periods, monthly churn, cancellation reasons and plan switches."""
+"""The life of subscriptions: periods, survival, churn and its reasons, and plan switches."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmill.functions.amounts import total
-from eventmill.functions.times import DAY, utc_month
-from eventmill.operators.events import billing_events, distinct_events
+from eventmill.functions.times import DAY, WEEK, floor_div, instant, to_micros, utc_month
+from eventmill.operators.as_of import as_of_join
+from eventmill.operators.copies import distinct_events
 from eventmill.operators.ordered import SlicedWindow, last_before, running_count
-from eventmill.vocabulary import CANCELLED, EXPIRED, RENEWED, STARTED
+from eventmill.operators.records import billing_events
+from eventmill.vocabulary import BILLING_ISSUE, CANCELLED, EXPIRED, RENEWED, STARTED
 
 
 def paid_periods(events: DataFrame) -> DataFrame:
@@ -42,6 +46,28 @@ def paid_periods(events: DataFrame) -> DataFrame:
     )
 
 
+def survival_curves(events: DataFrame, known_until: datetime) -> DataFrame:
+    """The Kaplan-Meier curve of the periods begun in each month, by whole weeks of their life.
+
+    There is a row for each week in which a period expired, or was still open at ``known_until``.
+    """
+    end = instant(to_micros(known_until))
+    lifetime = F.unix_micros(F.coalesce("expired_at", end)) - F.unix_micros("started_at")
+    weeks = Window.partitionBy("cohort_month").orderBy("week_no")
+    from_here_on = weeks.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return (
+        paid_periods(events.where(F.col("event_ts") < end))
+        .groupBy(
+            utc_month("started_at").alias("cohort_month"),
+            floor_div(lifetime, WEEK).cast("int").alias("week_no"),
+        )
+        .agg(F.count("*").alias("n_last_seen"), F.count("expired_at").alias("n_expired"))
+        .withColumn("n_at_risk", F.sum("n_last_seen").over(from_here_on))
+        .withColumn("survival", F.product(1 - F.col("n_expired") / F.col("n_at_risk")).over(weeks))
+        .select("cohort_month", "week_no", "n_at_risk", "n_expired", "survival")
+    )
+
+
 def monthly_churn(events: DataFrame) -> DataFrame:
     """Each month's subscribers from opening to closing, through new, returned and lost ones.
 
@@ -90,6 +116,31 @@ def cancellation_reasons(events: DataFrame) -> DataFrame:
     )
 
 
+def issue_outcomes(events: DataFrame, within_days: int = 30) -> DataFrame:
+    """Per month, the failed charges by what their user did next: pay, expire or neither in time.
+
+    A user has at most one failed charge per instant. Of a payment and an expiry at the same
+    instant, the payment counts.
+    """
+    name = F.col("event_name")
+    issues = events.where(name == BILLING_ISSUE).select("user_id", "event_ts").dropna().distinct()
+    endings = events.where(name.isin(STARTED, RENEWED, EXPIRED))
+    backwards, has_paid = -F.unix_micros("event_ts"), F.col("match")
+    settled = as_of_join(
+        issues, endings, "user_id", backwards, backwards, name != EXPIRED, within_days * DAY
+    )
+    return (
+        settled.groupBy(utc_month("event_ts").alias("month_start"))
+        .agg(
+            F.count("*").alias("n_issues"),
+            F.count_if(has_paid).alias("n_recovered"),
+            F.count_if(~has_paid).alias("n_expired"),
+            F.count_if(has_paid.isNull()).alias("n_open"),
+        )
+        .selectExpr("*", "n_recovered / n_issues AS recovery_rate")
+    )
+
+
 def product_switches(subscription_rows: DataFrame) -> DataFrame:
     """How often users start or renew with another product than the time before, and how soon."""
     paid = (

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmill.functions.amounts import total
-from eventmill.operators.events import distinct_events, with_digest
+from eventmill.operators.copies import distinct_events, with_digest
 from eventmill.operators.ordered import SlicedWindow, running_amount
 from eventmill.operators.skew import lookup_join
 from eventmill.vocabulary import (
@@ -23,6 +23,16 @@ from eventmill.vocabulary import (
 _ANY_PRODUCT = "Product"
 
 
+def daily_summary(events: DataFrame) -> DataFrame:
+    """Control totals of an event table per day and source, to compare it with another by."""
+    return events.groupBy("event_date", "source").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("user_id").alias("n_users"),
+        F.count("event_parameters").alias("n_with_parameters"),
+        total("proceeds_usd").alias("proceeds_usd"),
+    )
+
+
 def drifted_profiles(profiles: DataFrame, events: DataFrame) -> DataFrame:
     """Profiles whose status or revenue is not what their latest billing events imply."""
     name, state, revenue = F.col("event_name"), F.col("state"), F.col("profile_total_revenue_usd")

@@ -49,10 +49,11 @@ def arrival_conflicts(messages: DataFrame) -> DataFrame:
         for value in ("state", "revenue")
         for order, clock in clocks.items()
     ]
+    agrees = "state_by_event <=> state_by_arrival AND revenue_by_event <=> revenue_by_arrival"
     return (
         sound(decode_messages(messages))
         .where("operation = 'update'")
         .groupBy("user_id")
         .agg(*finals)
-        .where("NOT (state_by_event <=> state_by_arrival AND revenue_by_event <=> revenue_by_arrival)")
+        .where(f"NOT ({agrees})")
     )

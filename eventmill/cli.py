@@ -1,21 +1,27 @@
-"""The command line: each function of ``commands`` is a command, its parameters the options."""
+"""The command line: each command and plan is a subcommand, and its parameters are the options."""
 
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from eventmill.commands import COMMANDS
-from eventmill.plans.catalog import PLANS
+from pyspark.sql import DataFrame
+
+import eventmill
+from eventmill.catalog import COMMANDS, PLANS
+from eventmill.commands.tables import TABLE_KINDS
 from eventmill.session import build_session
 from eventmill.vocabulary import TriggerNames
 
+_UNITS = {"k": 1024, "m": 1024**2, "g": 1024**3}
+
 
 def byte_size(text: str) -> int:
     """A number of bytes, optionally followed by k, m or g for powers of 1024."""
-    power = "kmg".find(text[-1:].lower()) + 1
-    return int(text[:-1] if power else text) * 1024**power
+    unit = _UNITS.get(text[-1:].lower())
+    return int(text[:-1]) * unit if unit else int(text)
 
 
 def trigger_names(text: str) -> TriggerNames:
@@ -23,50 +29,93 @@ def trigger_names(text: str) -> TriggerNames:
     return TriggerNames(**{role: tuple(names) for role, names in json.loads(text).items()})
 
 
+def _time_option(meaning: str) -> dict:
+    return {"type": datetime.fromisoformat, "help": f"UTC time {meaning} (default: %(default)s)"}
+
+
 _OPTIONS = {
-    "notifications": {"help": "Parquet file or folder where upload notifications arrive"},
     "bucket": {"help": "folder of uploaded files, or a .parquet table that holds them"},
-    "rows": {"help": "Parquet table of landed subscription rows"},
-    "records": {"help": "Parquet table of landed app records"},
-    "source": {"help": "the table, log, file or folder to read"},
-    "events": {"help": "folder of the event table"},
-    "profiles": {"help": "folder of the profile table"},
-    "topic": {"help": "folder of the trigger topic"},
-    "errors": {"help": "folder of the error log to add to"},
-    "output": {"help": "folder for the result; where optional, its first rows are shown instead"},
+    "budgets": {"type": byte_size, "nargs": "+", "help": "sizes, such as 32768, 512k or 1000m"},
     "checkpoint": {"help": "folder where progress is saved; use it again to resume"},
+    "cutoff": _time_option("from which the model must not learn"),
+    "data_dir": {"help": "folder of input tables"},
+    "errors": {"help": "folder of the error log to add to"},
+    "events": {"help": "folder of the event table"},
     "every": {"help": "keep running, with a batch every so often, such as '10 seconds'"},
-    "zone": {"help": "time zone of the times in CSV files (default: %(default)s)"},
-    "label": {"help": "name of this load; a load of the same name is not added twice"},
+    "kind": {"choices": list(TABLE_KINDS), "help": "what the table holds"},
+    "known_until": _time_option("up to which the events are complete"),
+    "label": {"help": "name of this run; a run of the same name adds nothing twice"},
+    "last_run": _time_option("of the refresh before this one"),
+    "notifications": {"help": "Parquet folder of upload notifications; else the bucket is watched"},
+    "opened_before": _time_option("before which the scored users first opened the app"),
+    "opened_from": _time_option("from which the scored users first opened the app"),
+    "output": {"help": "new folder for the files"},
+    "profiles": {"help": "folder of the profile table"},
+    "records": {"help": "Parquet table of landed app records"},
+    "rows": {"help": "Parquet table of landed subscription rows"},
+    "since": {"type": datetime.fromisoformat, "help": "UTC time to start from, if not the saved"},
+    "size": {"type": byte_size, "help": "such as 32768, 512k or 1000m (default: 10m)"},
+    "source": {"help": "the table, log, file or folder to read"},
+    "stop_at": _time_option("of the last notifications before the stop"),
     "strict": {"action": "store_true", "help": "let the first bad element end its member"},
+    "table": {"help": "folder of the stored table"},
+    "topic": {"help": "folder of the trigger topic"},
+    "trigger_names": {"type": trigger_names, "help": 'such as \'{"inserts": ["signup"]}\''},
     "user_buckets": {"type": int, "help": "folders of users per day (default: by size)"},
-    "since": {"type": datetime.fromisoformat, "help": "UTC time to start from, if not the saved one"},
     "user_id": {"help": "the user's exact id"},
-    "size": {"type": byte_size, "help": "such as 32768, 512k or 1000m (default: 10m)"},
-    "trigger_names": {"type": trigger_names, "help": 'such as \'{"inserts": ["signup"]}\''},
-    "plan": {"choices": sorted(PLANS), "metavar": "PLAN", "help": "one of: %(choices)s"},
-    "data": {"help": "folder of input tables"},
+    "zone": {"help": "time zone of the times in CSV files (default: %(default)s)"},
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="eventmill")
+    """The parser of ``eventmill COMMAND ...`` and ``eventmill plan PLAN ...``."""
+    parser = argparse.ArgumentParser(prog="eventmill", description=eventmill.__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit gives one")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, function in COMMANDS.items():
-        command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        _, *parameters = inspect.signature(function).parameters.values()
-        for parameter in parameters:
-            is_required = parameter.default is parameter.empty
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                **({"required": True} if is_required else {"default": parameter.default}),
-                **_OPTIONS[parameter.name],
-            )
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, command in COMMANDS.items():
+        _add_subcommand(commands, name.replace("_", "-"), command)
+    plan_help = "Compute a report, an audit or a model, or try out a job, over a folder of tables."
+    plan_parser = commands.add_parser("plan", help=plan_help, description=plan_help)
+    plans = plan_parser.add_subparsers(required=True, metavar="PLAN")
+    for name, plan in PLANS.items():
+        _add_subcommand(plans, name, plan)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one subcommand. Rows that it returns are written to ``--output``, or else shown."""
     options = vars(build_parser().parse_args(arguments))
-    command = COMMANDS[options.pop("command")]
-    command(build_session(options.pop("master")), **options)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("eventmill").setLevel(logging.INFO)
+    function, result_path = options.pop("function"), options.pop("result_path", None)
+    result = function(build_session(options.pop("master")), **options)
+    if result_path:
+        result.write.parquet(result_path)
+    elif result is not None:
+        result.show(truncate=40)
+
+
+def _add_subcommand(subcommands, name: str, function: Callable) -> None:
+    description, signature = inspect.getdoc(function), inspect.signature(function)
+    parser = subcommands.add_parser(
+        name,
+        help=description.splitlines()[0],
+        description=description,
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    parser.set_defaults(function=function)
+    _, *parameters = signature.parameters.values()
+    for parameter in parameters:
+        is_required = parameter.default is parameter.empty
+        parser.add_argument(
+            f"--{parameter.name.replace('_', '-')}",
+            **({"required": True} if is_required else {"default": parameter.default}),
+            **_OPTIONS[parameter.name],
+        )
+    if signature.return_annotation is DataFrame:
+        parser.add_argument(
+            "--output",
+            dest="result_path",
+            metavar="OUTPUT",
+            help="new folder for the result as Parquet; else its first rows are shown",
+        )

@@ -36,25 +36,34 @@ class Folder:
         return self._files.makeQualified(self._location).toString()
 
     def child(self, name: str) -> "Folder":
+        """The path ``name`` below this folder."""
         return Folder(self.spark, f"{self.path}/{name}")
 
     def parent(self) -> "Folder":
+        """The folder that holds this one."""
         return Folder(self.spark, self.uri.rpartition("/")[0])
 
     def exists(self) -> bool:
+        """Whether there is anything at this path."""
         return self._files.exists(self._location)
 
     def is_file(self) -> bool:
+        """Whether the path names a file after all."""
         return self._files.isFile(self._location)
 
     def make(self) -> None:
+        """Create the folder unless it exists."""
         self._files.mkdirs(self._location)
 
     def names(self) -> list[str]:
         """The names of the entries, sorted; none if the folder does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        # Joined in the JVM, since a call per entry would take seconds for a large folder.
+        entries = self._files.listStatus(self._location)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def read_note(self, name: str) -> dict | None:
         """A small JSON file of this folder, or None if it is absent."""
@@ -85,6 +94,7 @@ class Folder:
         return _own_folder(self.child("_drafts"))
 
     def rename_to(self, target: "Folder") -> None:
+        """Move to a path that must be free."""
         if target.exists():
             raise FileExistsError(f"{target.path} exists already")
         if not self._files.rename(self._location, target._location):

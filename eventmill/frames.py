@@ -1,56 +1,21 @@
-"""Small tools for sizing tasks and for controlling how often an expression is evaluated."""
+"""Small DataFrame tools that sources, operators and sinks share."""
 
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MIB = 1 << 20
+from eventmill.sizes import MIB
+
+# A row for ``expand``, and about how many bytes it holds.
+SizedRow = tuple[tuple, int]
 
-_TASK_BYTES = 32 * MIB
 _BATCH_BYTES = 8 * MIB
 _BATCH_ROWS = 10_000
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files that a DataFrame is computed from. No job is run."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(no).stats().sizeInBytes())) for no in range(leaves.size()))
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of a DataFrame's size, by which it decides on broadcasts."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The size up to which Spark broadcasts a join side; negative if it never does."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks among which a shuffle divides its rows."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def task_count(rows: DataFrame) -> int:
-    """How many tasks should parse these rows: by their size, but at least one per core."""
-    spark = rows.sparkSession
-    by_size = min(input_bytes(rows) // _TASK_BYTES, shuffle_partitions(spark))
-    return max(by_size, spark.sparkContext.defaultParallelism)
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out an input that is too small to occupy all cores; a larger one is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or input_bytes(rows) >= cores * 4 * MIB:
-        return rows
-    return rows.repartition(cores)
-
-
 def evaluate_once(rows: DataFrame, *names: str) -> DataFrame:
     """Keep filters on the named columns from being pushed below the work that computes them.
 
@@ -75,11 +40,11 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def expand(
-    rows: DataFrame, produce: Callable[..., Iterable[tuple[tuple, int]]], schema: StructType
+    rows: DataFrame, produce: Callable[..., Iterable[SizedRow]], schema: StructType
 ) -> DataFrame:
     """Turn each row into any number of rows of ``schema``, in Arrow batches of bounded size.
 
-    ``produce`` takes a row's columns by name and yields pairs of a new row and its size in bytes.
+    ``produce`` takes a row's columns by name and yields the new rows.
     """
     arrow_schema = to_arrow_schema(schema)
 

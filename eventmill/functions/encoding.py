@@ -3,6 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_JSON_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
+}
+
 
 def to_base64(text: Column) -> Column:
     """Standard base64 of a text's UTF-8 bytes, without the line breaks that Spark adds."""
@@ -23,7 +29,7 @@ def json_object(members: Column, **embedded: Column) -> Column:
 
     ``embedded`` adds members whose values are JSON text already and must not be quoted again.
     """
-    plain = F.to_json(members, {"ignoreNullFields": "false", "timeZone": "UTC"})
+    plain = F.to_json(members, _JSON_OPTIONS)
     if not embedded:
         return plain
     added = [

@@ -14,12 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventmill.functions.strict_json import StrictDecoder
+from eventmill.functions.strict_json import StrictDecoder, any_depth
 
+# Flat keys with their values. A number is kept as the bytes of its text.
 Leaves = dict[str, str | bytes | bool | None]
 
 _TYPE_NAMES = {str: "string", bytes: "number", bool: "boolean", type(None): "null"}
 _WORDS = {True: "true", False: "false", None: "null"}
+_SPELLERS = {str: encode_basestring, bytes: bytes.decode, bool: _WORDS.get, type(None): _WORDS.get}
 
 
 def flat_json(document: Column | str) -> Column:
@@ -28,7 +30,7 @@ def flat_json(document: Column | str) -> Column:
     @F.arrow_udf("struct<json:string,n_keys:int>")
     def flatten_to_json(documents: pa.Array) -> pa.Array:
         texts, counts = [], []
-        for leaves in _read_each(documents, _flatten):
+        for leaves in _flatten_each(documents):
             texts.append(None if leaves is None else _write_object(leaves))
             counts.append(None if leaves is None else len(leaves))
         parts = [pa.array(texts, pa.string()), pa.array(counts, pa.int32())]
@@ -45,8 +47,8 @@ def typed_flat_json(document: Column | str) -> Column:
 
     @F.arrow_udf("string")
     def flatten_with_types(documents: pa.Array) -> pa.Array:
-        flattened = _read_each(documents, _flatten)
-        return pa.array([_write_object(_typed(leaves or {})) for leaves in flattened], pa.string())
+        objects = [_write_object(_typed(leaves or {})) for leaves in _flatten_each(documents)]
+        return pa.array(objects, pa.string())
 
     return flatten_with_types(document)
 
@@ -56,28 +58,35 @@ def flat_leaves(document: Column | str) -> Column:
 
     The type is string, number, boolean or null. A number's text is as it was written.
     """
-    return _leaf_array(document, _flatten)
+    return _leaf_array(document, _flatten_each)
 
 
 def top_level_leaves(document: Column | str, key_prefix: str = "") -> Column:
     """Like ``flat_leaves`` for an object that should be flat already: nested parts are ignored."""
 
-    def scalar_members(root: object) -> Leaves:
-        members = dict(root) if type(root) is tuple else {}
-        return {
-            key: value
-            for key, value in members.items()
-            if key.startswith(key_prefix) and type(value) in _TYPE_NAMES
-        }
+    def scalar_members(documents: pa.Array) -> Iterator[Leaves]:
+        decode = StrictDecoder().decode
+        for text in documents.to_pylist():
+            try:
+                root = decode(text or "null")
+            except ValueError:
+                root = None
+            yield {
+                key: value
+                for key, value in (root.items() if type(root) is dict else ())
+                if key.startswith(key_prefix) and type(value) in _TYPE_NAMES
+            }
 
     return _leaf_array(document, scalar_members)
 
 
-def _leaf_array(document: Column | str, find_leaves: Callable[[object], Leaves]) -> Column:
+def _leaf_array(
+    document: Column | str, read_each: Callable[[pa.Array], Iterator[Leaves | None]]
+) -> Column:
     @F.arrow_udf("array<struct<flat_key:string,value_type:string,value_text:string>>")
     def list_leaves(documents: pa.Array) -> pa.Array:
         keys, values, offsets = [], [], [0]
-        for leaves in _read_each(documents, find_leaves):
+        for leaves in read_each(documents):
             if leaves:
                 keys += leaves
                 values += leaves.values()
@@ -91,41 +100,41 @@ def _leaf_array(document: Column | str, find_leaves: Callable[[object], Leaves])
     return list_leaves(document)
 
 
-def _read_each(documents: pa.Array, read: Callable[[object], Leaves]) -> Iterator[Leaves | None]:
-    """Apply ``read`` to each parsed document, in which an object is a tuple of its members."""
-    decode = StrictDecoder(object_pairs_hook=tuple).decode
-    for text in documents.to_pylist():
-        try:
-            yield None if text is None else read(decode(text))
-        except ValueError:
-            yield None
-
-
-def _flatten(root: object) -> Leaves:
-    if type(root) in _TYPE_NAMES:
-        return {"": root}
-    leaves = {}
-    unfinished = [("", _children(root))]
-    while unfinished:
-        prefix, children = unfinished[-1]
-        for key, value in children:
-            if type(value) not in _TYPE_NAMES:
-                unfinished.append((f"{prefix}{key}_", _children(value)))
-                break
-            leaves[f"{prefix}{key}"] = value
+def _flatten_each(documents: pa.Array) -> Iterator[Leaves | None]:
+    """The leaves of each document; None for one that is null or malformed."""
+    decode = StrictDecoder().decode
+    decode_in_order = StrictDecoder(object_pairs_hook=_at_last_places).decode
+
+    def flatten(text: str) -> Leaves:
+        root = decode(text)
+        pairs = [("", root)] if type(root) in _TYPE_NAMES else _leaf_pairs(root, "", [])
+        leaves = dict(pairs)
+        # Only where flat keys collide does it matter at which place a repeated key counts.
+        if len(leaves) < len(pairs):
+            return dict(_leaf_pairs(decode_in_order(text), "", []))
+        return leaves
+
+    with any_depth():
+        for text in documents.to_pylist():
+            try:
+                yield None if text is None else flatten(text)
+            except ValueError:
+                yield None
+
+
+def _leaf_pairs(container: dict | list, prefix: str, pairs: list[tuple]) -> list[tuple]:
+    for key, value in container.items() if type(container) is dict else enumerate(container):
+        if type(value) in _TYPE_NAMES:
+            pairs.append((f"{prefix}{key}", value))
         else:
-            unfinished.pop()
-    return leaves
+            _leaf_pairs(value, f"{prefix}{key}_", pairs)
+    return pairs
 
 
-def _children(container: tuple | list) -> Iterator[tuple]:
-    """Indexes or keys with their values, in text order; of a repeated key only the last."""
-    if type(container) is list:
-        return enumerate(container)
-    if len(dict(container)) == len(container):
-        return iter(container)
-    last_places = {key: place for place, (key, _) in enumerate(container)}
-    return (container[place] for place in sorted(last_places.values()))
+def _at_last_places(members: list[tuple]) -> dict:
+    """An object in which a repeated key has not only its last value but also its last place."""
+    last_places = {key: place for place, (key, _) in enumerate(members)}
+    return dict(members[place] for place in sorted(last_places.values()))
 
 
 def _typed(leaves: Leaves) -> Leaves:
@@ -145,13 +154,9 @@ def _number_type(number: bytes) -> str:
 
 
 def _write_object(leaves: Leaves) -> bytes:
-    members = []
-    for key, value in leaves.items():
-        if type(value) is str:
-            spelled = encode_basestring(value)
-        else:
-            spelled = value.decode() if type(value) is bytes else _WORDS[value]
-        members.append(f"{encode_basestring(key)}:{spelled}")
+    members = [
+        f"{encode_basestring(key)}:{_SPELLERS[type(value)](value)}" for key, value in leaves.items()
+    ]
     # UTF-8 cannot hold half a surrogate pair; its backslash form is also its JSON escape.
     return ("{" + ",".join(members) + "}").encode(errors="backslashreplace")
 

@@ -1,10 +1,16 @@
 """Strict reading of declared fields from JSON objects, inside the JVM.
 
-``from_json`` alone is not exact enough for ids and money: it accepts text after the object,
-respells numbers (``58e5`` becomes ``5800000.0``) and hands out objects as if they were strings.
-``with_json`` keeps its result wherever none of that can have happened, which is nearly always.
-The other rows are parsed again from a *marked* copy of their text, in which the string "abc"
-reads ``"^abc"`` and the number 7.50 reads ``"7.50^"``, so that kind and spelling survive.
+``from_json`` alone is not exact enough for ids and money, in two ways:
+
+* It ignores text after the object. So a document is parsed as the first element of a *pair*,
+  whose second element is only found in its place if nothing came between.
+* Asked for a string, it respells numbers (``58e5`` becomes ``5800000.0``) and hands out objects
+  as their text. Its *plain* result is kept wherever that cannot have happened, which is nearly
+  always. The other rows are parsed again from a *marked* copy of their text, in which the string
+  "abc" reads ``"^abc"`` and the number 7.50 reads ``"7.50^"``, so that kind and spelling survive.
+
+The private functions take and return SQL text, which is much quicker to put together than
+columns of this size.
 """
 
 from enum import Enum
@@ -21,18 +27,24 @@ class Kind(Enum):
     INTEGER = "a number without its fraction, or a string of digits with optional sign; 64 bits"
 
 
-TEXT, STRING, INTEGER = Kind
-
 # A dict stands for an object with those keys, a list of one shape for an array of such elements.
 Shape = Kind | dict | list
 
 _END = "_end_of_document"
-_STRICT = """map(
+_STRICT_OPTIONS = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'maxNestingDepth', '2147483647', 'maxNumLen', '2147483647',
     'columnNameOfCorruptRecord', '_malformed')"""
+
+# What stands between the quotes of a string. An unclosed one runs to the end of the text.
 _STRING_TOKEN = r'"([^"\\]*+(?:\\.?[^"\\]*+)*+)(?:"|\z)'
+# A number, true or false, unless it stands as a key, which marking would make well-formed.
 _LITERAL_TOKEN = r"((?>-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false))(?!\s*+:)"
+# How a plain value begins if it was no string, and if it may also have been written differently.
+_NO_STRING = r'\A(?:[{\["\d-]|true\z|false\z)'
+_RESPELLED = r'\A(?:[{\["]|0\z|-?\d++\.)'
+# Sign, whole part, fraction and exponent.
+_NUMBER_PARTS = r"(-?)(\d++)\.?(\d*+)[eE]?([+-]?\d*+)"
 
 
 def with_json(rows: DataFrame, name: str, document: str, shape: dict[str, Shape]) -> DataFrame:
@@ -41,59 +53,56 @@ def with_json(rows: DataFrame, name: str, document: str, shape: dict[str, Shape]
     The struct is null unless the document is a well-formed object, and a part of it is null if
     it is absent or of another kind. Of a key repeated in one object the last counts.
     """
-    marked = f"""regexp_replace({document}, r'{_STRING_TOKEN}|{_LITERAL_TOKEN}', '"$2^$1"')"""
-    plain, exact = "_plain.pair[0]", "_exact.pair[0]"
+    marked_text = f"""regexp_replace({document}, r'{_STRING_TOKEN}|{_LITERAL_TOKEN}', '"$2^$1"')"""
     parse_plain = _parse_in_pair(document, {key: _schema(part) for key, part in shape.items()})
-    parse_exact = _parse_in_pair(marked, _marked_members(shape))
+    parse_marked = _parse_in_pair(marked_text, _marked_members(shape))
+    plain, marked = "_plain.pair[0]", "_marked.pair[0]"
     unsure = f"if({_is_whole('_plain')}, {_may_be_altered(plain, shape, '', document)}, true)"
     fields = f"""CASE
-        WHEN {_is_whole("_exact")} THEN {_from_marked_members(exact, shape)}
-        WHEN _exact IS NULL THEN {_from_plain(plain, shape)} END"""
+        WHEN {_is_whole("_marked")} THEN {_from_marked_members(marked, shape)}
+        WHEN _marked IS NULL THEN {_from_plain(plain, shape)} END"""
     # One projection per step, so that neither parse runs more than once per row.
     return (
         rows.selectExpr("*", f"{parse_plain} AS _plain")
-        .selectExpr("*", f"if({unsure}, {parse_exact}, NULL) AS _exact")
-        .selectExpr("* EXCEPT (_plain, _exact)", f"{fields} AS {name}")
+        .selectExpr("*", f"if({unsure}, {parse_marked}, NULL) AS _marked")
+        .selectExpr("* EXCEPT (_plain, _marked)", f"{fields} AS {name}")
     )
 
 
 def leaf_integer(leaf: str) -> Column:
-    """The leaf of a flattened document in the column ``leaf``, read as an ``INTEGER``."""
+    """The leaf of a flattened document in the column ``leaf``, read as a ``Kind.INTEGER``."""
     return F.expr(f"""CASE {leaf}.value_type
-        WHEN 'string' THEN {_from_plain(f"{leaf}.value_text", INTEGER)}
+        WHEN 'string' THEN {_from_plain(f"{leaf}.value_text", Kind.INTEGER)}
         WHEN 'number' THEN {_whole_part(f"{leaf}.value_text")} END""")
 
 
 def _parse(document: str, schema: str) -> str:
-    return f"from_json({document}, '{schema}', {_STRICT})"
-
-
-def _struct(types: dict[str, str]) -> str:
-    return "struct<" + ",".join(f"`{key}`:{kind}" for key, kind in types.items()) + ">"
-
-
-def _schema(shape: Shape) -> str:
-    if isinstance(shape, dict):
-        return _struct({key: _schema(part) for key, part in shape.items()})
-    return f"array<{_schema(shape[0])}>" if isinstance(shape, list) else "string"
+    return f"from_json({document}, '{schema}', {_STRICT_OPTIONS})"
 
 
 def _parse_in_pair(document: str, types: dict[str, str]) -> str:
-    """Parse a document as the first of two array elements.
-
-    The second is only found in its place if nothing but white space follows the document.
-    """
     pair = f"""concat('{{"pair":[', {document}, ',{{"{_END}":""}}]}}')"""
     return _parse(pair, f"pair array<{_struct({**types, _END: 'string'})}>, _malformed string")
 
 
 def _is_whole(parsed: str) -> str:
+    """Whether the document in a parsed pair was well-formed, with nothing after it."""
     return f"""{parsed}._malformed IS NULL AND size({parsed}.pair) = 2
         AND get({parsed}.pair, 1).{_END} IS NOT NULL"""
 
 
+def _struct(types: dict[str, str]) -> str:
+    return "struct<" + ",".join(f"`{key}`:{kind}" for key, kind in types.items()) + ">"
+
+
+def _schema(shape: Shape) -> str:
+    if isinstance(shape, dict):
+        return _struct({key: _schema(part) for key, part in shape.items()})
+    return f"array<{_schema(shape[0])}>" if isinstance(shape, list) else "string"
+
+
 def _may_be_altered(value: str, shape: Shape, key: str, document: str) -> str:
-    """Whether a parsed value reads like a respelled one, and its key may not hold a string."""
+    """Whether a plain value reads like an altered one, and its key may not hold a string."""
     if isinstance(shape, dict):
         return " OR ".join(
             _may_be_altered(f"{value}.`{member}`", part, member, document)
@@ -101,17 +110,20 @@ def _may_be_altered(value: str, shape: Shape, key: str, document: str) -> str:
         )
     if isinstance(shape, list):
         return f"exists({value}, _item -> {_may_be_altered('_item', shape[0], key, document)})"
-    suspect = r'[{\["\d-]|true\z|false\z' if shape is STRING else r'[{\["]|0\z|-?\d++\.'
-    return rf"""if({value} RLIKE r'\A(?:{suspect})',
-        contains({document}, r'\u00') OR {document} RLIKE r'"\Q{key}\E"\s*+:\s*+[^"]', false)"""
+    suspect = _NO_STRING if shape is Kind.STRING else _RESPELLED
+    key_may_be_escaped = rf"contains({document}, r'\u00')"
+    key_lacks_string = rf"""{document} RLIKE r'"\Q{key}\E"\s*+:\s*+[^"]'"""
+    return f"if({value} RLIKE r'{suspect}', {key_may_be_escaped} OR {key_lacks_string}, false)"
 
 
 def _from_plain(value: str, shape: Shape) -> str:
+    """Read a value whose scalars all are as they were written."""
     if isinstance(shape, dict):
-        return _object(value, {k: _from_plain(f"{value}.`{k}`", s) for k, s in shape.items()})
+        parts = {key: _from_plain(f"{value}.`{key}`", part) for key, part in shape.items()}
+        return _object(value, parts)
     if isinstance(shape, list):
         return f"transform({value}, _item -> {_from_plain('_item', shape[0])})"
-    if shape is INTEGER:
+    if shape is Kind.INTEGER:
         return rf"if({value} RLIKE r'\A[+-]?\d++\z', try_cast({value} AS BIGINT), NULL)"
     return value
 
@@ -124,10 +136,14 @@ def _from_marked(value: str, shape: Shape) -> str:
     if isinstance(shape, list):
         items = _parse(_starting_with(value, "["), "array<string>")
         return f"transform({items}, _item -> {_from_marked('_item', shape[0])})"
-    literal = {TEXT: f"btrim({value}, '^')", STRING: "NULL", INTEGER: _whole_part(value)}[shape]
+    from_literal = {
+        Kind.TEXT: f"btrim({value}, '^')",
+        Kind.STRING: "NULL",
+        Kind.INTEGER: _whole_part(value),
+    }
     return f"""CASE
         WHEN startswith({value}, '^') THEN {_from_plain(f"substr({value}, 2)", shape)}
-        WHEN endswith({value}, '^') THEN {literal} END"""
+        WHEN endswith({value}, '^') THEN {from_literal[shape]} END"""
 
 
 def _marked_members(shape: dict[str, Shape]) -> dict[str, str]:
@@ -135,7 +151,8 @@ def _marked_members(shape: dict[str, Shape]) -> dict[str, str]:
 
 
 def _from_marked_members(members: str, shape: dict[str, Shape]) -> str:
-    return _object(members, {k: _from_marked(f"{members}.`^{k}`", s) for k, s in shape.items()})
+    parts = {key: _from_marked(f"{members}.`^{key}`", part) for key, part in shape.items()}
+    return _object(members, parts)
 
 
 def _object(source: str, fields: dict[str, str]) -> str:
@@ -150,10 +167,9 @@ def _starting_with(value: str, bracket: str) -> str:
 def _whole_part(number: str) -> str:
     """A number without its fraction, cut from its text because any cast would round it first."""
     sign, whole, fraction, exponent = (
-        rf"regexp_extract({number}, r'(-?)(\d++)\.?(\d*+)[eE]?([+-]?\d*+)', {group})"
-        for group in (1, 2, 3, 4)
+        f"regexp_extract({number}, r'{_NUMBER_PARTS}', {group})" for group in (1, 2, 3, 4)
     )
     # Twenty zeros after the last digit overflow every number but zero; more are not needed.
-    shift = f"least(coalesce(try_cast({exponent} AS DOUBLE), 0), length({number}) + 20)"
+    shift = f"least(double({exponent} || '.0'), length({number}) + 20)"
     digits = f"rpad({whole} || {fraction}, int(greatest(length({whole}) + {shift}, 0)), '0')"
     return f"if({whole} = '', NULL, try_cast({sign} || '0' || {digits} AS BIGINT))"

@@ -2,13 +2,11 @@
 
 import json
 import sys
+from collections.abc import Iterator
+from contextlib import contextmanager
 from json.scanner import py_make_scanner
 
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
 class StrictDecoder(json.JSONDecoder):
     """Refuses NaN and Infinity, has no depth limit, and gives numbers as their text in bytes."""
 
@@ -22,11 +20,24 @@ class StrictDecoder(json.JSONDecoder):
             return super().raw_decode(s, idx)
         except RecursionError:
             # The C scanner is bound by the C stack; the slow one only by a limit we can lift.
-            fast_scanner, limit = self.scan_once, sys.getrecursionlimit()
-            self.scan_once = py_make_scanner(self)
-            sys.setrecursionlimit(2**31 - 1)
+            fast_scanner, self.scan_once = self.scan_once, py_make_scanner(self)
             try:
-                return super().raw_decode(s, idx)
+                with any_depth():
+                    return super().raw_decode(s, idx)
             finally:
                 self.scan_once = fast_scanner
-                sys.setrecursionlimit(limit)
+
+
+@contextmanager
+def any_depth() -> Iterator[None]:
+    """Let Python functions recurse as deep as a document is nested."""
+    limit = sys.getrecursionlimit()
+    sys.setrecursionlimit(2**31 - 1)
+    try:
+        yield
+    finally:
+        sys.setrecursionlimit(limit)
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")

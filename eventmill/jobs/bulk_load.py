@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventmill.folders import materialize, staged
 from eventmill.operators.archives import first_faults, member_outcomes, stop_at_first_fault
-from eventmill.operators.events import UPLOAD_POSITION, check_uploads, loaded_events, rejected
+from eventmill.operators.records import UPLOAD_POSITION, check_uploads, loaded_events, rejected
 from eventmill.session import run_together
 from eventmill.sinks.error_log import ErrorLog
 from eventmill.sinks.event_table import EventTable

@@ -2,17 +2,21 @@
 
 from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from eventmill.folders import materialize
+from eventmill.folders import Folder, materialize
 from eventmill.functions.times import FIRST_MICROS, instant, to_micros
 from eventmill.operators.enrichment import refresh
-from eventmill.operators.plumbing import input_bytes
-from eventmill.schemas import ENRICHED_COLUMNS
-from eventmill.sinks.event_table import EventTable, in_buckets
+from eventmill.schemas import ENRICHED_COLUMNS, LINEAGE
+from eventmill.sinks.event_table import EventTable
+from eventmill.sizes import input_bytes
+from eventmill.sources.stored import read_events
+
+_REFRESHES = "_refreshes"
 
 
 def migrate_events(events: DataFrame, path: str, user_buckets: int | None = None) -> EventTable:
@@ -20,6 +24,7 @@ def migrate_events(events: DataFrame, path: str, user_buckets: int | None = None
     table = EventTable.create(
         events.sparkSession,
         path,
+        _lineage_of(events),
         by_day=True,
         user_buckets=user_buckets,
         expected_bytes=input_bytes(events),
@@ -35,10 +40,24 @@ def write_events(events: DataFrame, path: str, extra: Iterable[StructField] = ()
     return table
 
 
-def rewrite_events(table: EventTable, change: Callable[[DataFrame], DataFrame]) -> None:
-    """Replace the table's events by what ``change`` makes of them. Loaders may keep running."""
+def rewrite_events(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    change: Callable[[DataFrame], DataFrame],
+    extra: Iterable[StructField] = (),
+) -> EventTable:
+    """Fill the table ``target`` with what ``change`` makes of the events at ``source``.
+
+    The two may be the same table. Events that a loader appends in the meantime then stay.
+    """
+    if Folder(spark, source).uri != Folder(spark, target).uri:
+        changed = change(read_events(spark, source))
+        return write_events(changed, target, [*_lineage_of(changed), *extra])
+    table = EventTable(spark, target)
     current = table.snapshot()
     table.replace(change(current.rows), current)
+    return table
 
 
 def refresh_events(
@@ -46,21 +65,24 @@ def refresh_events(
 ) -> DataFrame:
     """Copy the profiles that changed after ``since`` onto their events, and return those profiles.
 
-    By default the run goes on from where the last one ended; the first takes all profiles. Only
-    buckets with a changed user are read and rewritten, and the new position is saved in the same
-    step, so a run that stops has either done everything or nothing.
+    By default the run goes on from where the last one ended; the first takes all profiles. The
+    events change in one step and the position is saved after it, so a run that has stopped is
+    simply done again.
     """
-    saved = table.last_patch_note() or {"handled_until": FIRST_MICROS - 1}
-    start = to_micros(since) if since else saved["handled_until"]
+    runs = table.folder.child(_REFRESHES)
+    notes = [name for name in runs.names() if name.endswith(".json")]
+    saved = runs.read_note(notes[-1])["handled_until"] if notes else FIRST_MICROS - 1
+    start = to_micros(since) if since else saved
     copied = profiles.select("user_id", "updated_at", *ENRICHED_COLUMNS)
     changed = materialize(copied.where(F.col("updated_at") > instant(start)))
-    buckets, latest = changed.agg(
-        F.collect_set(table.bucket_of(F.col("user_id"))), F.max(F.unix_micros("updated_at"))
-    ).first()
-    if buckets:
+    latest = changed.agg(F.max(F.unix_micros("updated_at"))).first()[0]
+    if latest is not None:
         # An update time in the future must not make later runs pass over real changes.
-        note = {"handled_until": min(latest, to_micros(datetime.now(UTC)))}
-        current = table.snapshot()
-        refreshed = refresh(current.rows.where(in_buckets(buckets)), changed)
-        table.replace_buckets(refreshed, current, buckets, note)
+        handled_until = min(latest, to_micros(datetime.now(UTC)))
+        table.update_users(changed, partial(refresh, changed_profiles=changed))
+        runs.write_note(f"{len(notes):010d}.json", {"handled_until": handled_until})
     return changed
+
+
+def _lineage_of(events: DataFrame) -> list[StructField]:
+    return [field for field in LINEAGE if field.name in events.columns]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmill.folders import materialize
-from eventmill.operators.sizing import DEFAULT_BUDGET, leading_elements, pieces
+from eventmill.operators.pieces import DEFAULT_BUDGET, leading_elements, pieces
 from eventmill.session import run_together
 from eventmill.sinks.array_files import write_array_files
 from eventmill.sinks.error_log import ErrorLog
@@ -27,12 +27,14 @@ def extract_prefixes(
     Each file and budget without a complete element is logged.
     """
     kept = materialize(leading_elements(objects, budgets, block_bytes))
-    prefixes = read_leading_text(objects, kept).selectExpr("* EXCEPT (text)", "text || ']' AS array_json")
+    heads = read_leading_text(objects, kept)
+    prefixes = heads.selectExpr("* EXCEPT (text)", "text || ']' AS array_json")
+    file_name = F.format_string("first-%d.json", "budget_bytes")
     each_budget = F.explode(F.lit(sorted(set(budgets)))).alias("budget_bytes")
     too_small = objects.select("file_id", each_budget, F.lit("no_complete_record").alias("reason"))
     run_together(
         objects.sparkSession,
-        partial(write_array_files, prefixes, path, ["budget_bytes"]),
+        partial(write_array_files, prefixes, path, file_name),
         partial(errors.append, too_small.join(kept, ["file_id", "budget_bytes"], "left_anti")),
     )
     return prefixes
@@ -48,11 +50,12 @@ def split_arrays(
     """Write and return each file's elements in pieces; log broken files and non-arrays."""
     arrays = read_arrays(objects, block_bytes=block_bytes)
     split = pieces(arrays.elements, budgets)
+    file_name = F.format_string("pieces-of-%d/%09d.json", "budget_bytes", "piece_no")
     reason = F.when(F.col("status") == BROKEN, "broken_file").otherwise("not_an_array")
     faulty = arrays.files.where(F.col("status") != ARRAY).select("file_id", reason.alias("reason"))
     run_together(
         objects.sparkSession,
-        partial(write_array_files, split, path, ["budget_bytes", "piece_no"]),
+        partial(write_array_files, split, path, file_name),
         partial(errors.append, faulty),
     )
     return split

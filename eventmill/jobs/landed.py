@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmill.folders import materialize, staged
+from eventmill.operators.copies import missing_events
 from eventmill.operators.error_lines import retry_rejected_rows
-from eventmill.operators.events import (
+from eventmill.operators.records import (
     LANDED_POSITION,
     accepted,
     billing_records,
     check_records,
     landed_records,
-    missing_events,
     rejected,
     with_parameters,
     without_accepted_fields,

@@ -12,6 +12,7 @@ from eventmill.operators.profiles import (
     decode_for_profiles,
     first_inserts,
     fold_messages,
+    starting_profiles,
     with_cancellation_reasons,
     with_outcome,
 )
@@ -20,7 +21,8 @@ from eventmill.operators.triggers import decode_messages, unsound_messages
 from eventmill.session import run_together
 from eventmill.sinks.error_log import ErrorLog
 from eventmill.sinks.keyed_table import ProfileTable
-from eventmill.vocabulary import TRIGGERS, TriggerNames
+from eventmill.sizes import spread
+from eventmill.vocabulary import FIRST_EVENTS, TRIGGERS, TriggerNames
 
 
 def migrate_profiles(stored: DataFrame, table: ProfileTable, quarantine: ErrorLog) -> DataFrame:
@@ -86,3 +88,15 @@ def write_cancellation_reasons(events: DataFrame, table: ProfileTable) -> DataFr
     filled = materialize(with_cancellation_reasons(before.rows, events))
     table.upsert(filled.where("changed"), based_on=before)
     return filled.select("user_id", "cancellation_reason", "reason_ts", "changed")
+
+
+def insert_lost_profiles(events: DataFrame, table: ProfileTable) -> DataFrame:
+    """Add and return the starting profiles of users who have a first event but no profile.
+
+    Their state and revenue stay null until the next message, or until a backlog is merged.
+    """
+    before = table.snapshot()
+    opens = spread(events.where(F.col("event_name").isin(*FIRST_EVENTS)))
+    lost = materialize(starting_profiles(opens).join(before.rows, "user_id", "left_anti"))
+    table.upsert(lost.withColumn("updated_at", F.current_timestamp()), based_on=before)
+    return lost

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from eventmill.folders import materialize
 from eventmill.functions.times import DAY, instant, to_micros
 from eventmill.models.regression import USAGE_EVENTS, fit_and_score, log_count
-from eventmill.vocabulary import APP, CANCELLED, EXPIRED, ONE_TIME_PURCHASE, RENEWED, STARTED
+from eventmill.vocabulary import (
+    APP,
+    BILLING_ISSUE,
+    CANCELLED,
+    EXPIRED,
+    ONE_TIME_PURCHASE,
+    RENEWED,
+    STARTED,
+)
 
 _GOOD = f"event_name IN ('{STARTED}', '{RENEWED}')"
 _BAD = f"event_name IN ('{CANCELLED}', '{EXPIRED}')"
@@ -42,7 +50,8 @@ def churn_scores(
         .where("good_age <= coalesce(bad_age, good_age)")
     )
     examples = subscribers.where(F.col("cutoff") < now).selectExpr("*", "double(churned) AS label")
-    scored = fit_and_score(examples, subscribers.where(F.col("cutoff") == now), features, "binomial")
+    current = subscribers.where(F.col("cutoff") == now)
+    scored = fit_and_score(examples, current, list(features), "binomial")
     return scored.selectExpr("user_id", "churned", "score AS churn_score")
 
 
@@ -60,7 +69,7 @@ def _features() -> dict[str, Column]:
     price = f"avg(if(age > 0 AND {_GOOD}, double(proceeds_usd), NULL))"
     return {
         **{name: log_count(f"{recent} AND event_name = '{name}'") for name in USAGE_EVENTS},
-        "billing_issues": log_count(f"{recent} AND event_name = 'billing_issue_detected'"),
+        "billing_issues": log_count(f"{recent} AND event_name = '{BILLING_ISSUE}'"),
         "recent_payments": log_count(f"{recent} AND {_GOOD}"),
         "payments": log_count(f"age > 0 AND {_GOOD}"),
         "extra_purchases": log_count(f"age > 0 AND event_name = '{ONE_TIME_PURCHASE}'"),

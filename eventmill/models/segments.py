@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventmill.analytics.engagement import app_activity
 from eventmill.folders import materialize
-from eventmill.operators.events import distinct_events
+from eventmill.operators.copies import distinct_events
 
 ACTIVITIES = ("screen_view", "content_view", "search", "content_save", "share", "notification_open")
 
@@ -18,7 +18,7 @@ def usage_segments(events: DataFrame, n_segments: int = 4, min_events: int = 5)
     ``centre_distance`` is a user's distance from the mean shares of their segment.
     """
     name = F.col("event_name")
-    shares = [(F.count_if(name == activity) / F.count("*")).alias(activity) for activity in ACTIVITIES]
+    shares = [(F.count_if(name == kind) / F.count("*")).alias(kind) for kind in ACTIVITIES]
     users = materialize(
         distinct_events(app_activity(events).where(name.isin(*ACTIVITIES)))
         .groupBy("user_id")
@@ -29,7 +29,8 @@ def usage_segments(events: DataFrame, n_segments: int = 4, min_events: int = 5)
         assigned = users.withColumn("segment", F.lit(0))
     else:
         points = VectorAssembler(inputCols=list(ACTIVITIES), outputCol="features").transform(users)
-        assigned = KMeans(k=n_segments, seed=1, predictionCol="segment").fit(points).transform(points)
+        model = KMeans(k=n_segments, seed=1, predictionCol="segment").fit(points)
+        assigned = model.transform(points)
     centres = assigned.groupBy("segment").agg(
         F.struct(*[F.avg(activity).alias(activity) for activity in ACTIVITIES]).alias("centre")
     )

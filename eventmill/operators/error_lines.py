@@ -3,21 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmill.functions.json_fields import STRING, TEXT, with_json
+from eventmill.frames import evaluate_once
+from eventmill.functions.json_fields import Kind, with_json
 from eventmill.functions.times import iso_seconds, lenient_seconds, utc_day
-from eventmill.operators.events import billing_values, has_invalid_amount
-from eventmill.operators.plumbing import evaluate_once
+from eventmill.operators.records import billing_values, has_invalid_amount
 from eventmill.schemas import CSV_HEADERS
+from eventmill.sizes import spread
 from eventmill.vocabulary import BILLING
 
 
 def summarize_errors(lines: DataFrame) -> DataFrame:
     """Count lines by day and by the error up to its first colon; unreadable ones under nulls."""
-    shape = {"error": STRING, "timestamp": TEXT, "row": {"user_id": TEXT}}
+    shape = {"error": Kind.STRING, "timestamp": Kind.TEXT, "row": {"user_id": Kind.TEXT}}
     day = utc_day(F.timestamp_seconds(iso_seconds(F.col("line.timestamp"), allow_fraction=True)))
     is_readable = F.isnotnull("log_date")
     return (
-        with_json(lines, "line", "line_text", shape)
+        with_json(spread(lines), "line", "line_text", shape)
         .withColumn("log_date", F.when(F.isnotnull("line.error"), day))
         .withColumn("error_kind", F.when(is_readable, F.substring_index("line.error", ":", 1)))
         .groupBy("log_date", "error_kind")
@@ -36,7 +37,7 @@ def retry_rejected_rows(lines: DataFrame) -> DataFrame:
         lines.select("line_text").distinct(),
         "line",
         "line_text",
-        {"row": dict.fromkeys(CSV_HEADERS, TEXT)},
+        {"row": dict.fromkeys(CSV_HEADERS, Kind.TEXT)},
     )
     filled = ", ".join(f"nullif(line.row.{header}, '') AS {header}" for header in CSV_HEADERS)
     fields = F.col("fields")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from eventmill.folders import materialize_all
 from eventmill.operators.as_of import as_of_join
-from eventmill.operators.events import app_events, billing_events
 from eventmill.operators.ordered import (
     SlicedWindow,
     last_before,
@@ -13,6 +12,7 @@ from eventmill.operators.ordered import (
     next_value,
     running_count,
 )
+from eventmill.operators.records import app_events, billing_events
 from eventmill.operators.triggers import change_log, state_set_by
 from eventmill.vocabulary import TRIGGERS
 
@@ -54,7 +54,7 @@ def profile_versions(messages: DataFrame) -> DataFrame:
     return versions.select("user_id", "version_no", "state", "revenue_usd", valid_from, "valid_to")
 
 
-def states_at_event_time(records: DataFrame, subscription_rows: DataFrame) -> DataFrame:
+def states_at_event_time(subscription_rows: DataFrame, records: DataFrame) -> DataFrame:
     """Each app event with the state that its user was in at that moment, and since when."""
     state = state_set_by(F.col("event_name"), F.col("vendor_product_id"))
     events, changes = materialize_all(

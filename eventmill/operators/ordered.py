@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from eventmill.folders import materialize
+from eventmill.frames import evaluate_once
 from eventmill.functions.amounts import add_amounts
-from eventmill.operators.plumbing import evaluate_once, shuffle_partitions
-
-SLICE = "_slice"
+from eventmill.sizes import is_small, shuffle_partitions
 
+_SLICE = "_slice"
 _CUTS_PER_TASK = 8
 # Cuts and slice summaries are broadcast, so their number has a fixed ceiling.
 _MAX_CUTS = 2**16 - 1
@@ -96,51 +96,63 @@ class SlicedWindow:
     order: Sequence[str]
 
     def cut(self, rows: DataFrame) -> DataFrame:
-        """Store the rows, which should be narrow, and give each the number of its ``SLICE``."""
-        stored = materialize(rows)
+        """Store the rows, which should be narrow, and give each the number of its slice.
+
+        A small input needs no slices and is returned as it is.
+        """
+        if is_small(rows):
+            return rows
         n_cuts = min(_CUTS_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_CUTS)
         # Keys are packed into a struct, in which a null equals a null.
-        packed = stored.withColumn("_key", F.struct(*self.keys))
-        place = f"struct({', '.join(self.order)})"
-        lot = F.xxhash64(*self.keys, *self.order)
-        cuts = (
-            packed.where(F.pmod(lot, F.lit(max(stored.count() // n_cuts, 1))) == 0)
-            .orderBy(lot, *self.keys, *self.order)
-            .limit(n_cuts)
-            .groupBy("_key")
-            .agg(F.expr(f"sort_array(collect_list({place})) AS _cuts"))
-        )
-        sliced = packed.join(F.broadcast(cuts), "_key", "left").selectExpr(
-            "*", "_cuts IS NOT NULL AS _is_cut", f"0 AS {SLICE}"
-        )
+        stored = materialize(rows).withColumn("_key", F.struct(*self.keys))
+        sliced = stored.join(F.broadcast(self._draw_cuts(stored, n_cuts)), "_key", "left")
+        sliced = sliced.withColumns({"_is_cut": F.isnotnull("_cuts"), _SLICE: F.lit(0)})
         # A binary search for the number of cuts at or before the row.
         for step in [2**bit for bit in reversed(range(n_cuts.bit_length()))]:
-            is_passed = f"get(_cuts, {SLICE} + {step - 1}) <= {place}"
-            sliced = sliced.withColumn(SLICE, F.expr(f"{SLICE} + if({is_passed}, {step}, 0)"))
-        return evaluate_once(sliced.drop("_cuts"), SLICE)
+            further = F.col(_SLICE) + step
+            is_passed = F.get("_cuts", further - 1) <= F.struct(*self.order)
+            sliced = sliced.withColumn(_SLICE, F.when(is_passed, further).otherwise(F.col(_SLICE)))
+        return evaluate_once(sliced.drop("_cuts"), _SLICE)
 
     def scan(self, sliced: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan to rows from ``cut``, which may have been filtered since."""
-        inside = Window.partitionBy("_key", "_is_cut", SLICE).orderBy(*self.order)
-        across = Window.partitionBy("_key").orderBy(SLICE)
+        if _SLICE not in sliced.columns:
+            whole_key = Window.partitionBy(*self.keys).orderBy(*self.order)
+            return sliced.withColumns(
+                {name: scan.finish(F.lit(None), whole_key) for name, scan in scans.items()}
+            )
+        # With ``_is_cut`` among its keys, a later scan's filter on it passes through this window.
+        inside = Window.partitionBy("_key", "_is_cut", _SLICE).orderBy(*self.order)
+        across = Window.partitionBy("_key").orderBy(_SLICE)
         place = F.struct(*self.order)
         held = {f"_held_{name}": scan for name, scan in scans.items()}
         carried = (
             sliced.where("_is_cut")
-            .groupBy("_key", SLICE)
+            .groupBy("_key", _SLICE)
             .agg(*[scan.summarize(place).alias(name) for name, scan in held.items()])
             .withColumns({name: scan.carry(F.col(name), across) for name, scan in held.items()})
         )
         results = {
             name: scan.finish(F.col(f"_held_{name}"), inside) for name, scan in scans.items()
         }
-        informed = sliced.join(F.broadcast(carried), ["_key", SLICE], "left")
+        informed = sliced.join(F.broadcast(carried), ["_key", _SLICE], "left")
         return informed.withColumns(results).drop(*held)
 
     def apply(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """``cut`` and ``scan`` in one step: the rows with one more column per scan."""
         return self.scan(self.cut(rows), **scans).select(*rows.columns, *scans)
 
+    def _draw_cuts(self, stored: DataFrame, n_cuts: int) -> DataFrame:
+        """Per key, its sorted share of ``n_cuts`` places, drawn by hash so that reruns agree."""
+        lot = F.xxhash64(*self.keys, *self.order) / 2.0**64 + 0.5
+        return (
+            stored.where(lot * stored.count() < n_cuts)
+            .orderBy(lot, *self.keys, *self.order)
+            .limit(n_cuts)
+            .groupBy("_key")
+            .agg(F.sort_array(F.collect_list(F.struct(*self.order))).alias("_cuts"))
+        )
+
 
 def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,12 +1,12 @@
 """The flattened parameters of app events: as rows, as a catalog, and back as columns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmill.functions.flatten import flat_leaves, top_level_leaves
 from eventmill.functions.json_fields import leaf_integer
-from eventmill.operators.events import app_events
-from eventmill.operators.plumbing import spread
+from eventmill.operators.records import app_events
+from eventmill.sizes import spread
 from eventmill.vocabulary import APP
 
 # The entries of ``event_params`` that become columns, with the slot that holds their value.
@@ -18,6 +18,8 @@ NAMED_PARAMETERS = {
     "price": "double_value",
 }
 
+_ENTRY_PREFIX = "event_params_"
+
 
 def record_leaves(records: DataFrame) -> DataFrame:
     """One row per leaf of every landed record that is well-formed JSON, valid event or not."""
@@ -44,34 +46,47 @@ def named_parameters(events: DataFrame, wanted: dict[str, str] = NAMED_PARAMETER
     Flattening numbers these entries by position, so the same parameter has a different key from
     one event to the next. Of entries with one name, the highest number counts.
     """
-    # Numbers are compared by length and then as text, since they may exceed any integer type.
-    entries = r"""transform(
-        filter(leaves, leaf -> endswith(leaf.flat_key, '_key')
-            AND leaf.flat_key RLIKE r'\Aevent_params_\d+_key\z'),
-        leaf -> named_struct(
-            'digits', length(trim(LEADING '0' FROM substr(leaf.flat_key, 14))),
-            'number', trim(LEADING '0' FROM substr(leaf.flat_key, 14)),
-            'stem', substring_index(leaf.flat_key, '_', 3),
-            'name', leaf.value_text))"""
-    value_keys = [
-        f"array_max(filter(entries, entry -> entry.name = '{name}')).stem"
-        f" || '_value_{slot}' AS {name}"
-        for name, slot in wanted.items()
-    ]
-    values = [f"get(filter(leaves, leaf -> leaf.flat_key = {name}), 0) AS {name}" for name in wanted]
-    readers = {
-        "string_value": lambda leaf: F.col(f"{leaf}.value_text"),
-        "int_value": leaf_integer,
-        "double_value": lambda leaf: F.expr(
-            f"if({leaf}.value_type = 'number', double({leaf}.value_text), NULL)"
-        ),
-    }
     event = ["user_id", "event_name", "event_ts"]
     return (
         spread(events.where(F.col("source") == APP))
-        .select(*event, top_level_leaves("event_parameters", "event_params_").alias("leaves"))
-        .selectExpr("*", f"{entries} AS entries")
-        .selectExpr(*event, "leaves", *value_keys)
-        .selectExpr(*event, *values)
-        .select(*event, *[readers[slot](name).alias(name) for name, slot in wanted.items()])
+        .select(*event, top_level_leaves("event_parameters", _ENTRY_PREFIX).alias("leaves"))
+        .withColumn("entries", _entries(F.col("leaves")))
+        .withColumns({name: _value_key(name, slot) for name, slot in wanted.items()})
+        .withColumns({name: _leaf_with_key(F.col(name)) for name in wanted})
+        .select(*event, *[_read_leaf(name, slot).alias(name) for name, slot in wanted.items()])
     )
+
+
+def _entries(leaves: Column) -> Column:
+    """Each entry's ``name`` and the ``stem`` of its keys, in structs that sort by its number."""
+
+    def is_name(leaf: Column) -> Column:
+        key = leaf["flat_key"]
+        return key.endswith("_key") & key.rlike(rf"\A{_ENTRY_PREFIX}\d+_key\z")
+
+    def entry(leaf: Column) -> Column:
+        stem = F.substring_index(leaf["flat_key"], "_", 3)
+        # Numbers are compared by length and then as text, since they may exceed any integer type.
+        number = F.ltrim(F.substring_index(stem, "_", -1), F.lit("0"))
+        name = leaf["value_text"]
+        return F.struct(F.length(number), number, stem.alias("stem"), name.alias("name"))
+
+    return F.transform(F.filter(leaves, is_name), entry)
+
+
+def _value_key(name: str, slot: str) -> Column:
+    last_entry = F.array_max(F.filter("entries", lambda entry: entry["name"] == name))
+    return F.concat(last_entry["stem"], F.lit(f"_value_{slot}"))
+
+
+def _leaf_with_key(key: Column) -> Column:
+    return F.get(F.filter("leaves", lambda leaf: leaf["flat_key"] == key), 0)
+
+
+def _read_leaf(leaf: str, slot: str) -> Column:
+    text = F.col(f"{leaf}.value_text")
+    if slot == "int_value":
+        return leaf_integer(leaf)
+    if slot == "double_value":
+        return F.when(F.col(f"{leaf}.value_type") == "number", text.cast("double"))
+    return text

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmill.operators.plumbing import MIB
+from eventmill.sizes import MIB
 from eventmill.sources.exports import BLOCK_BYTES, read_arrays
 
 DEFAULT_BUDGET = 10 * MIB
@@ -41,9 +41,10 @@ def pieces(elements: DataFrame, budgets: Sequence[int]) -> DataFrame:
     bytes. So a piece exceeds its budget by less than one element, which bounds what is collected.
     """
     in_order = F.sort_array(F.collect_list(F.struct("pos", "text")))["text"]
+    piece_no = F.expr("(summed_bytes - 1) div budget_bytes").alias("piece_no")
     return (
         elements.select("*", _each_budget(budgets))
-        .groupBy("file_id", "budget_bytes", F.expr("(summed_bytes - 1) div budget_bytes AS piece_no"))
+        .groupBy("file_id", "budget_bytes", piece_no)
         .agg(
             F.min("pos").alias("first_pos"),
             F.count("*").alias("n_elements"),

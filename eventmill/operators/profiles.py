@@ -6,14 +6,15 @@ revenue. So one aggregation replaces an UPDATE per message. It combines on the m
 tames hot users, and gives the same result for any arrival order and any number of redeliveries.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmill.functions.json_fields import INTEGER, TEXT, with_json
-from eventmill.operators.events import app_events, with_parameters
+from eventmill.functions.json_fields import Kind, with_json
 from eventmill.operators.triggers import IS_APPLICABLE, decode_messages
 from eventmill.schemas import FIRST_EVENT_COLUMNS, MESSAGE_ORDER, PROFILES
-from eventmill.vocabulary import BILLING, FIRST_EVENTS, TRIGGERS, TriggerNames
+from eventmill.vocabulary import BILLING, TRIGGERS, TriggerNames
 
 # The flat keys of a first event that each profile column is read from.
 _KEY_OF_COLUMN = {
@@ -28,8 +29,8 @@ _KEY_OF_COLUMN = {
 _DEVICE_KEY_OF_OS = {"android": "device_mobile_marketing_name", "ios": "device_mobile_model_name"}
 
 _FIRST_EVENT_KEYS = {
-    **dict.fromkeys([*_KEY_OF_COLUMN.values(), *_DEVICE_KEY_OF_OS.values()], TEXT),
-    _KEY_OF_COLUMN["install_date"]: INTEGER,
+    **dict.fromkeys([*_KEY_OF_COLUMN.values(), *_DEVICE_KEY_OF_OS.values()], Kind.TEXT),
+    _KEY_OF_COLUMN["install_date"]: Kind.INTEGER,
 }
 
 
@@ -45,12 +46,11 @@ def first_event_fields(parameters: Column) -> Column:
     return F.struct(*[fields[column].alias(column) for column in FIRST_EVENT_COLUMNS])
 
 
-def starting_profiles(records: DataFrame) -> DataFrame:
-    """Each user's profile as their earliest landed first-open record describes it."""
-    opens = with_parameters(app_events(records, FIRST_EVENTS).where(F.isnotnull("user_id")))
-    earliest = F.struct("event_ts", "origin_id", first_event_fields(F.col("flat")).alias("fields"))
+def starting_profiles(opens: DataFrame, order: Sequence[str] = ("event_ts",)) -> DataFrame:
+    """Each user's profile as the earliest of their first events describes it, and its time."""
+    earliest = F.struct(*order, first_event_fields(F.col("flat")).alias("fields"))
     return (
-        with_json(opens, "flat", "event_parameters", _FIRST_EVENT_KEYS)
+        with_json(opens.dropna(subset="user_id"), "flat", "event_parameters", _FIRST_EVENT_KEYS)
         .groupBy("user_id")
         .agg(F.min(earliest).alias("first"))
         .select("user_id", F.col("first.event_ts").alias("opened_at"), "first.fields.*")

@@ -2,20 +2,24 @@
 
 A *record* has a ``source`` and either the ``fields`` of a CSV row or the JSON ``body`` of an app
 event. Uploads and landed tables are both brought into this form, so one set of rules checks them.
+A *checked* record also has its typed values and, if it is invalid, the ``reason`` why.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventmill.frames import evaluate_once
 from eventmill.functions.amounts import is_filled, parse_amount
 from eventmill.functions.encoding import json_object
 from eventmill.functions.flatten import flat_json
-from eventmill.functions.json_fields import INTEGER, TEXT, Shape, with_json
+from eventmill.functions.json_fields import Kind, Shape, with_json
 from eventmill.functions.times import csv_seconds, event_time
-from eventmill.operators.plumbing import evaluate_once, spread
-from eventmill.schemas import CSV_HEADERS, EVENTS, LINEAGE
+from eventmill.schemas import CSV_HEADERS, MONEY, TEXT, columns
+from eventmill.sizes import spread, task_count
 from eventmill.sources.json_arrays import BROKEN
 from eventmill.sources.uploads import HEADER, MISSING, UNREADABLE
 from eventmill.vocabulary import APP, BILLING
@@ -30,16 +34,19 @@ AMOUNTS = ("proceeds_usd", "profile_total_revenue_usd")
 UPLOAD_POSITION = ("content_type", "file_id", "member_no", "pos")
 LANDED_POSITION = ("source", "origin_id", "file_id")
 
-_APP_KEYS = {"user_id": TEXT, "event_name": TEXT, "event_timestamp": INTEGER}
-_VALUE_TYPES = {
-    "user_id": "string",
-    "event_name": "string",
-    "event_datetime": "bigint",
-    **dict.fromkeys(AMOUNTS, "decimal(38,9)"),
-    "cancellation_reason": "string",
-    "vendor_product_id": "string",
-    "total_revenue_usd": "string",
+_RECORDS_PER_RUN = 1000
+_APP_KEYS = {"user_id": Kind.TEXT, "event_name": Kind.TEXT, "event_timestamp": Kind.INTEGER}
+_APP_VALUES = {
+    "user_id": "app.user_id",
+    "event_name": "app.event_name",
+    "event_datetime": "app.event_timestamp",
 }
+_BILLING_ONLY = columns(
+    **dict.fromkeys(AMOUNTS, MONEY),
+    cancellation_reason=TEXT,
+    vendor_product_id=TEXT,
+    total_revenue_usd=TEXT,
+)
 
 
 def billing_records(rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
@@ -47,7 +54,7 @@ def billing_records(rows: DataFrame, names: Sequence[str] | None = None) -> Data
     if names:
         rows = rows.where(F.col("event_name").isin(*names))
     fields = ", ".join(f"nullif({header.lower()}, '') AS {header}" for header in CSV_HEADERS)
-    return rows.selectExpr(
+    return spread(rows).selectExpr(
         f"'{BILLING}' AS source",
         "row_id AS origin_id",
         "file_id",
@@ -62,7 +69,7 @@ def app_records(records: DataFrame, names: Sequence[str] | None = None) -> DataF
     Searching the text is much cheaper than parsing it. Only an escape could hide the name.
     """
     if names:
-        records = records.where(F.col("body").rlike(r"\\|" + "|".join(rf"\Q{n}\E" for n in names)))
+        records = records.where(reduce(or_, map(F.col("body").contains, [*names, "\\"])))
     return spread(records).selectExpr(
         f"'{APP}' AS source", "record_id AS origin_id", "file_id", "landed_at", "body"
     )
@@ -84,28 +91,45 @@ def check_records(
     The reason is null for a valid record; a rejected one still shows the values that did parse.
     CSV times are read on the clocks of ``zone``. The struct ``app`` holds ``more_keys`` of a body.
     """
-    values = {name: [F.expr(f"cast(NULL AS {kind})")] for name, kind in _VALUE_TYPES.items()}
     is_billing = F.col("source") == BILLING
     reason = F.when(F.isnull("event_ts"), BAD_TIME)
     if "fields" in records.columns:
         fields = F.col("fields")
-        seconds = csv_seconds(fields["event_datetime"], zone)
-        for name, value in billing_values(fields, seconds).items():
-            values[name].append(value)
+        values = billing_values(fields, csv_seconds(fields["event_datetime"], zone))
         reason = reason.when(has_invalid_amount(fields), BAD_AMOUNT)
+    else:
+        values = {field.name: F.lit(None).cast(field.dataType) for field in _BILLING_ONLY}
     if "body" in records.columns:
         records = with_json(records, "app", "body", _APP_KEYS | (more_keys or {}))
-        for name, key in zip(("user_id", "event_name", "event_datetime"), _APP_KEYS):
-            values[name].append(F.col(f"app.{key}"))
+        for name, in_body in _APP_VALUES.items():
+            values[name] = F.coalesce(values[name], in_body) if name in values else F.col(in_body)
         reason = F.when(~is_billing & F.isnull("app"), NOT_OBJECT).otherwise(reason)
     checked = (
-        records.withColumns({name: F.coalesce(*options) for name, options in values.items()})
+        records.withColumns(values)
         .withColumn("event_ts", event_time(F.col("event_datetime"), in_seconds=is_billing))
         .withColumn("reason", reason)
     )
     return evaluate_once(checked, "user_id", "event_name", "event_ts", "reason")
 
 
+def check_uploads(records: DataFrame, zone: str = "UTC") -> DataFrame:
+    """``check_records`` for unpacked uploads, where files and members can be at fault too.
+
+    The records are dealt out in runs first, since one task unpacks a whole CSV file or member,
+    however large. The status rows of sound members stay, with neither ``reason`` nor ``event_ts``.
+    """
+    status = F.col("status")
+    reason = (
+        F.when(status.isNull(), F.col("reason"))
+        .when(status.isin(MISSING, UNREADABLE), status)
+        .when(status == BROKEN, BROKEN_MEMBER)
+    )
+    run = ["file_id", "member_no", F.expr(f"pos div {_RECORDS_PER_RUN}")]
+    dealt = records.where(~status.eqNullSafe(HEADER)).repartition(task_count(records), *run)
+    checked = without_accepted_fields(check_records(dealt, zone).withColumn("reason", reason))
+    return checked.drop("status", "created_at", "member_bytes", "n_elements")
+
+
 def billing_values(fields: Column, seconds: Column) -> dict[str, Column]:
     """The typed values of a CSV row, given its parsed time."""
     return {
@@ -121,24 +145,7 @@ def billing_values(fields: Column, seconds: Column) -> dict[str, Column]:
 
 def has_invalid_amount(fields: Column) -> Column:
     """Whether a row, after ``billing_values``, has text in an amount field but no amount."""
-    proceeds, running_total = (is_filled(fields[name]) & F.isnull(name) for name in AMOUNTS)
-    return proceeds | running_total
-
-
-def check_uploads(records: DataFrame, zone: str = "UTC") -> DataFrame:
-    """``check_records`` for unpacked uploads, where files and members can be at fault too.
-
-    The status rows of sound members stay, with neither ``reason`` nor ``event_ts``.
-    """
-    status = F.col("status")
-    reason = (
-        F.when(status.isNull(), F.col("reason"))
-        .when(status.isin(MISSING, UNREADABLE), status)
-        .when(status == BROKEN, BROKEN_MEMBER)
-    )
-    checked = check_records(records.where(~status.eqNullSafe(HEADER)), zone)
-    checked = without_accepted_fields(checked.withColumn("reason", reason))
-    return checked.drop("status", "created_at", "member_bytes", "n_elements")
+    return reduce(or_, [is_filled(fields[name]) & F.isnull(name) for name in AMOUNTS])
 
 
 def without_accepted_fields(checked: DataFrame) -> DataFrame:
@@ -193,36 +200,3 @@ def with_parameters(events: DataFrame) -> DataFrame:
 def loaded_events(checked_uploads: DataFrame) -> DataFrame:
     """The valid records of uploads as rows for the event table, where a CSV file is member 0."""
     return with_parameters(accepted(checked_uploads)).fillna({"member_no": 0})
-
-
-def with_digest(events: DataFrame) -> DataFrame:
-    """Before a shuffle, replace ``event_parameters``, nine tenths of a row, by its digest."""
-    return events.withColumn("event_parameters", F.unhex(F.sha2("event_parameters", 256)))
-
-
-def distinct_events(events: DataFrame) -> DataFrame:
-    """Stored events without repeats, for reports that do not look at ``event_parameters``."""
-    return with_digest(events).distinct().drop("event_parameters")
-
-
-def without_copies(events: DataFrame) -> DataFrame:
-    """Each distinct event once, with its ``n_copies``.
-
-    Events are compared by their unified columns. If they have lineage, the least one is kept.
-    """
-    lineage = [name for name in LINEAGE.names if name in events.columns]
-    kept = [F.min(F.struct(*lineage))[name].alias(name) for name in lineage]
-    return events.groupBy(*EVENTS.names).agg(F.count("*").alias("n_copies"), *kept)
-
-
-def missing_events(checked: DataFrame, stored: DataFrame) -> DataFrame:
-    """For each event that ``stored`` lacks, its valid record with the lowest ``origin_id``.
-
-    Events are the same if source, user, name and time are; nulls are equal.
-    """
-    identity = F.struct("source", "user_id", "event_name", "event_datetime").alias("identity")
-    details = F.struct("origin_id", "event_ts", "body", *AMOUNTS, "cancellation_reason")
-    first_landed = F.min_by(details, "origin_id").alias("details")
-    offered = accepted(checked).groupBy(identity).agg(first_landed)
-    known = stored.select(identity).distinct()
-    return offered.join(known, "identity", "left_anti").select("identity.*", "details.*")

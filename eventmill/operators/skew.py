@@ -7,13 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmill.operators.plumbing import (
-    MIB,
-    broadcast_limit,
-    estimated_bytes,
-    input_bytes,
-    shuffle_partitions,
-)
+from eventmill.sizes import MIB, can_broadcast, input_bytes, is_small, shuffle_partitions
 
 SALT = "_salt"
 
@@ -36,10 +30,9 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Count the keys in a sample, unless all rows together are a small load for one task."""
-        size = input_bytes(rows)
-        if size <= broadcast_limit(rows.sparkSession):
+        if is_small(rows):
             return cls(keys, {})
-        fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, _SAMPLE_BYTES / max(size, 1)))
+        fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, _SAMPLE_BYTES / max(input_bytes(rows), 1)))
         counts = dict(
             rows.select(F.xxhash64(*keys).alias("key_hash"))
             .sample(fraction, seed=0)
@@ -48,8 +41,9 @@ class HotKeys:
             .orderBy(F.desc("count"), F.asc_nulls_first("key_hash"))
             .take(_MAX_HOT_KEYS + 1)
         )
+        n_sampled = counts.pop(None, 0)
         # A hot key is cut into parts of a quarter of what an average task gets.
-        part = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession) / 4
+        part = n_sampled / shuffle_partitions(rows.sparkSession) / 4
         hot = {key: n for key, n in counts.items() if n >= max(2 * part, _MIN_SAMPLED_ROWS)}
         return cls(keys, {key: math.ceil(n / part) for key, n in hot.items()})
 
@@ -69,20 +63,15 @@ class HotKeys:
 
 
 def lookup_join(
-    facts: DataFrame,
-    dimension: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    hot: HotKeys | None = None,
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join rows to a table with one row per key; ``how`` must not keep unmatched rows of it.
 
     A table within Spark's broadcast limit is left for Spark to broadcast. Beyond it, the rows of
-    hot keys are salted. Pass ``hot`` to find those keys only once for several joins.
+    hot keys are salted.
     """
-    limit = broadcast_limit(facts.sparkSession)
-    if input_bytes(facts) > limit and estimated_bytes(dimension) > limit:
-        hot = hot or HotKeys.find(facts, keys)
+    if not is_small(facts) and not can_broadcast(dimension):
+        hot = HotKeys.find(facts, keys)
         if hot.ways:
             salted = hot.scatter(facts).join(hot.replicate(dimension), [*keys, SALT], how)
             return salted.drop(SALT)

@@ -3,26 +3,27 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventmill.frames import evaluate_once
 from eventmill.functions.amounts import is_filled, parse_amount
 from eventmill.functions.encoding import from_base64, json_object
-from eventmill.functions.json_fields import INTEGER, TEXT, Shape, with_json
+from eventmill.functions.json_fields import Kind, Shape, with_json
 from eventmill.functions.times import event_time
-from eventmill.operators.events import AMOUNTS, accepted, with_parameters
-from eventmill.operators.plumbing import evaluate_once, spread
+from eventmill.operators.records import AMOUNTS, accepted, with_parameters
 from eventmill.schemas import ENRICHED_COLUMNS, ORIGIN
+from eventmill.sizes import spread
 from eventmill.vocabulary import BILLING, STATE_CANCELLED, STATE_EXPIRED, TRIGGERS, TriggerNames
 
 # Whether a decoded message is sound and asks for a change.
 IS_APPLICABLE = "reason IS NULL AND operation <> 'none'"
 
 _KEYS = {
-    "user_id": TEXT,
-    "event_name": TEXT,
-    "event_datetime": INTEGER,
-    "source": TEXT,
-    "vendor_product_id": TEXT,
-    "total_revenue_usd": TEXT,
-    "profile_total_revenue_usd": TEXT,
+    "user_id": Kind.TEXT,
+    "event_name": Kind.TEXT,
+    "event_datetime": Kind.INTEGER,
+    "source": Kind.TEXT,
+    "vendor_product_id": Kind.TEXT,
+    "total_revenue_usd": Kind.TEXT,
+    "profile_total_revenue_usd": Kind.TEXT,
 }
 
 

@@ -11,6 +11,7 @@ from eventmill.sinks.topic import Topic
 from eventmill.sources.buckets import TableBucket, inline_objects
 from eventmill.sources.stored import read_error_lines, read_events, read_profiles
 from eventmill.sources.tables import read_table, stream_table
+from eventmill.streaming.loader import LoaderOutputs
 from eventmill.streaming.runner import Schedule
 
 TABLES = {
@@ -36,31 +37,47 @@ class Dataset:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
 
+    def path(self, name: str) -> str:
+        """Where a table is."""
+        bare = Folder(self.spark, f"{self.data_dir}/{name}")
+        return bare.path if bare.exists() else f"{bare.path}.parquet"
+
     def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self._path(name), TABLES[name])
+        """A plain table as it is."""
+        return read_table(self.spark, self.path(name), TABLES[name])
 
     def stream(self, name: str) -> DataFrame:
-        return stream_table(self.spark, self._path(name), TABLES[name])
+        """A plain table as a stream of its files."""
+        return stream_table(self.spark, self.path(name), TABLES[name])
+
+    def feeds(self) -> tuple[DataFrame, DataFrame]:
+        """The landed subscription rows and the landed app records."""
+        return self.read("subscription_rows"), self.read("app_records")
+
+    def feed_streams(self) -> tuple[DataFrame, DataFrame]:
+        """The two ``feeds`` as streams."""
+        return self.stream("subscription_rows"), self.stream("app_records")
 
     def events(self) -> DataFrame:
-        return read_events(self.spark, self._path("stored_events")).select(*schemas.EVENTS.names)
+        """The stored events with the unified columns."""
+        return read_events(self.spark, self.path("stored_events")).select(*schemas.EVENTS.names)
 
     def profiles(self) -> DataFrame:
-        return read_profiles(self.spark, self._path("stored_profiles"))
+        """The stored profiles, one per user."""
+        return read_profiles(self.spark, self.path("stored_profiles"))
 
     def error_lines(self) -> DataFrame:
-        return read_error_lines(self.spark, self._path("error_lines"))
+        """The lines of the error log."""
+        return read_error_lines(self.spark, self.path("error_lines"))
 
     def bucket(self) -> TableBucket:
-        return TableBucket(self.spark, self._path("bucket_objects"))
+        """The uploaded files."""
+        return TableBucket(self.spark, self.path("bucket_objects"))
 
     def exports(self) -> DataFrame:
+        """The large JSON files as objects."""
         return inline_objects(self.read("json_exports"))
 
-    def _path(self, name: str) -> str:
-        bare = Folder(self.spark, f"{self.data_dir}/{name}")
-        return bare.path if bare.exists() else f"{bare.path}.parquet"
-
 
 class Workspace:
     """A new folder in the cluster's shared space for the outputs of one run."""
@@ -70,19 +87,32 @@ class Workspace:
         self.root = work_folder(spark, label)
 
     def path(self, name: str) -> str:
+        """Where an output of this name goes."""
         return f"{self.root}/{name}"
 
     def events(self) -> EventTable:
+        """The run's event table, which records where each event came from."""
         return EventTable.create(self.spark, self.path("events"), schemas.LINEAGE)
 
-    def profiles(self) -> ProfileTable:
-        return ProfileTable(self.spark, self.path("profiles"))
+    def profiles(self, copy_of: DataFrame | None = None) -> ProfileTable:
+        """The run's profile table, optionally filled with a copy of existing profiles."""
+        table = ProfileTable(self.spark, self.path("profiles"))
+        if copy_of is not None:
+            table.upsert(copy_of)
+        return table
 
     def topic(self) -> Topic:
+        """The run's trigger topic."""
         return Topic(self.spark, self.path("triggers"))
 
     def errors(self) -> ErrorLog:
+        """The run's error log."""
         return ErrorLog(self.spark, self.path("errors"))
 
+    def loader_outputs(self) -> LoaderOutputs:
+        """The run's event table, trigger topic and error log together."""
+        return LoaderOutputs(self.events(), self.topic(), self.errors())
+
     def schedule(self) -> Schedule:
+        """For a stream that handles what has arrived and then ends."""
         return Schedule(self.path("progress"))

@@ -5,38 +5,36 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmill.audits.tables import reconcile_revenue, users_lacking_profile
-from eventmill.functions.amounts import total
+from eventmill.audits.feeds import daily_volumes
+from eventmill.audits.tables import daily_summary, reconcile_revenue, users_lacking_profile
 from eventmill.jobs.event_tables import migrate_events, refresh_events, write_events
+from eventmill.operators.copies import without_copies
 from eventmill.operators.enrichment import enrich
-from eventmill.operators.events import without_copies
 from eventmill.operators.parameters import named_parameters
 from eventmill.operators.skew import lookup_join
 from eventmill.plans.dataset import Dataset, Workspace
 from eventmill.schemas import EVENTS, HAS_PROFILE, N_COPIES
+from eventmill.sources.stored import read_user_events
 
 DEMO_USER = "u-000000000000"
 LAST_REFRESH = datetime(2024, 6, 24, tzinfo=UTC)
 
 
 def create_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Migrate the stored events into a partitioned, clustered table, and summarize that by day."""
+    """Migrate the stored events into a table partitioned by day and clustered by user.
+
+    The table has declared types and column descriptions, and appears only if it has as many rows
+    as the input. The result is its summary per day and source, read back from it.
+    """
     path = Workspace(spark, "migration").path("events")
-    table = migrate_events(Dataset(spark, data_dir).events(), path)
-    return (
-        table.read()
-        .groupBy("event_date", "source")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("user_id").alias("n_users"),
-            F.count("event_parameters").alias("n_with_parameters"),
-            total("proceeds_usd").alias("proceeds_usd"),
-        )
-    )
+    return daily_summary(migrate_events(Dataset(spark, data_dir).events(), path).read())
 
 
 def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return all stored events with their users' current profile columns."""
+    """Write and return all stored events with their users' current profile columns.
+
+    Reports then need no join. Stale values are replaced, by nulls if the user has no profile.
+    """
     data, path = Dataset(spark, data_dir), Workspace(spark, "enriched").path("events")
     table = write_events(enrich(data.events(), data.profiles()), path, HAS_PROFILE)
     return table.read().select(*table.schema.names)
@@ -45,25 +43,31 @@ def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_changed_events(
     spark: SparkSession, data_dir: str, last_run: datetime = LAST_REFRESH
 ) -> DataFrame:
-    """Refresh a copy of the event table for the users who changed since ``last_run``."""
+    """Refresh a copy of the event table for the users whose profile changed after ``last_run``.
+
+    This is the scheduled form of enrichment, which writes only these users' events. The result
+    is the whole table afterwards, with those events marked as ``refreshed``.
+    """
     data = Dataset(spark, data_dir)
     table = write_events(data.events(), Workspace(spark, "refresh").path("events"))
-    changed = refresh_events(table, data.profiles(), last_run)
-    flagged = lookup_join(table.read(), changed.selectExpr("user_id", "true AS refreshed"), ["user_id"])
-    return flagged.fillna({"refreshed": False}).select(*EVENTS.names, "refreshed")
+    changed = refresh_events(table, data.profiles(), last_run).select("user_id", "updated_at")
+    marked = lookup_join(table.read(), changed, ["user_id"])
+    return marked.select(*EVENTS.names, F.isnotnull("updated_at").alias("refreshed"))
 
 
 def dedupe_stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return the stored events without the copies that redelivered files left."""
+    """Write and return the stored events without the copies that redelivered files left.
+
+    Only rows that are equal in every column are merged; ``n_copies`` says how many there were.
+    """
     path = Workspace(spark, "deduplicated").path("events")
     table = write_events(without_copies(Dataset(spark, data_dir).events()), path, N_COPIES)
     return table.read().select(*table.schema.names)
 
 
 def user_event_lookup(spark: SparkSession, data_dir: str, user_id: str = DEMO_USER) -> DataFrame:
-    """One user's whole history. The id is pushed into the scan as a plain value."""
-    history = Dataset(spark, data_dir).events().where(F.col("user_id") == user_id)
-    return history.select(
+    """One user's whole history from both feeds, as support or a request for data needs it."""
+    return read_user_events(spark, Dataset(spark, data_dir).path("stored_events"), user_id).select(
         "user_id",
         "event_ts",
         "source",
@@ -77,16 +81,34 @@ def user_event_lookup(spark: SparkSession, data_dir: str, user_id: str = DEMO_US
 
 
 def event_params_to_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored app events with their common parameters as named, typed columns."""
+    """The stored app events with their common parameters as named, typed columns.
+
+    Flattening numbers parameters by position, so that ``screen`` has another key in each event.
+    """
     return named_parameters(Dataset(spark, data_dir).events())
 
 
 def users_without_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users who have events but no profile, and the money at stake."""
+    """The users who have events but no profile, and the money at stake.
+
+    Those with ``has_first_event`` can be restored by ``repair_missing_profiles``.
+    """
     data = Dataset(spark, data_dir)
     return users_lacking_profile(data.events(), data.profiles())
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's reported running revenue against their proceeds, to find lost billing events."""
+    """Each user's reported running revenue against the sum of their proceeds so far.
+
+    The two part when a billing event is lost or doubled; the first failed check says when.
+    """
     return reconcile_revenue(Dataset(spark, data_dir).events())
+
+
+def feed_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's events per day against the same weekday in the four weeks before.
+
+    An upload that never came leaves no error anywhere, only a day that is missing or low. An
+    upload that came twice makes a high one.
+    """
+    return daily_volumes(Dataset(spark, data_dir).events())

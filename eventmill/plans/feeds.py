@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmill.analytics.identities import stitch_identities
-from eventmill.analytics.revenue import attribute_purchases
+from eventmill.analytics.paywalls import attribute_purchases, paywall_views, placement_results
 from eventmill.analytics.subscriptions import product_switches
-from eventmill.audits.uploads import landing_delays
+from eventmill.audits.feeds import landing_delays
 from eventmill.jobs.event_tables import write_events
 from eventmill.jobs.landed import backfill, load_subscription_rows, replay_errors
 from eventmill.operators.error_lines import summarize_errors
-from eventmill.operators.events import AMOUNTS
 from eventmill.operators.history import states_at_event_time
 from eventmill.operators.parameters import key_catalog, record_leaves
 from eventmill.operators.profiles import starting_profiles
+from eventmill.operators.records import AMOUNTS, app_events, with_parameters
 from eventmill.operators.triggers import with_payload
 from eventmill.plans.dataset import Dataset, Workspace
 from eventmill.schemas import ENRICHED_COLUMNS, LINEAGE
@@ -21,12 +21,17 @@ from eventmill.streaming.checkouts import checkout_outcomes_table, start_checkou
 from eventmill.streaming.feeds import start_enricher, start_publisher, start_widener
 from eventmill.streaming.runner import finish
 from eventmill.streaming.totals import hourly_counts_table, start_hourly_counts
+from eventmill.vocabulary import FIRST_EVENTS
 
 _EVENT = ("user_id", "event_name", "event_datetime")
 
 
 def validate_subscription_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the landed rows into events and quarantine, and return each row's typed values."""
+    """Split the landed subscription rows into events and quarantine, and return every verdict.
+
+    A row is rejected for a ``bad_time`` or a ``bad_amount``. It still shows the values that did
+    parse, which helps to find out what the billing system has changed.
+    """
     rows, work = Dataset(spark, data_dir).read("subscription_rows"), Workspace(spark, "rows-load")
     checked = load_subscription_rows(rows, work.events(), work.errors())
     return checked.selectExpr(
@@ -35,19 +40,27 @@ def validate_subscription_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_missing_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge both feeds into a copy of the event table, and return the events that it lacked."""
+    """Merge both feeds into a copy of the event table, and return the events that it lacked.
+
+    Exports overlap each other and what is stored. Events with the same source, user, name and
+    time are taken for one, so the same input can be merged any number of times.
+    """
     data, work = Dataset(spark, data_dir), Workspace(spark, "backfill")
     events = write_events(data.events(), work.path("events"), LINEAGE)
-    added = backfill(data.read("subscription_rows"), data.read("app_records"), events, work.errors())
+    added = backfill(*data.feeds(), events, work.errors())
     details = ("event_ts", "event_parameters", *AMOUNTS, "cancellation_reason")
     return added.select("source", "origin_id", *_EVENT, *details)
 
 
 def publish_trigger_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the profile-changing events of both feeds to a topic, and return it decoded."""
+    """Stream the profile-changing events of both feeds to a topic, and return it decoded.
+
+    Each message is the JSON of one unified event, with the product and gross revenue added that
+    the profile updater needs. Repeated events and those without a user are published too.
+    """
     data, work = Dataset(spark, data_dir), Workspace(spark, "publisher")
-    rows, records, topic = data.stream("subscription_rows"), data.stream("app_records"), work.topic()
-    finish(start_publisher(rows, records, topic, work.schedule()))
+    topic = work.topic()
+    finish(start_publisher(*data.feed_streams(), topic, work.schedule()))
     sent = [f"payload.{key}" for key in (*_EVENT, "vendor_product_id", "total_revenue_usd")]
     return with_payload(topic.read()).selectExpr(
         "payload.source", "origin.pos AS origin_id", *sent, "message"
@@ -55,91 +68,142 @@ def publish_trigger_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream both feeds into an event table, adding the profile columns on the way."""
+    """Stream both feeds into an event table, adding the profile columns on the way.
+
+    Events can thus be grouped by place, platform and state as soon as they are stored. Those
+    of users without a profile get nulls, and invalid records are quarantined.
+    """
     data, work = Dataset(spark, data_dir), Workspace(spark, "enricher")
-    rows, records = data.stream("subscription_rows"), data.stream("app_records")
-    events = work.events()
-    finish(start_enricher(rows, records, data.profiles, events, work.errors(), work.schedule()))
+    feeds, events = data.feed_streams(), work.events()
+    finish(start_enricher(*feeds, data.profiles, events, work.errors(), work.schedule()))
     event = ("source", "origin_id", "user_id", "event_name", "event_ts")
     return events.read().select(*event, *ENRICHED_COLUMNS)
 
 
 def stream_hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the app records into live counts per hour and name."""
-    records, work = Dataset(spark, data_dir).stream("app_records"), Workspace(spark, "hourly-counts")
+    """Stream the app records into live counts per hour of event time and name.
+
+    A record that lands twice counts once, and one that lands late corrects its own hour.
+    """
+    data, work = Dataset(spark, data_dir), Workspace(spark, "hourly-counts")
     table = hourly_counts_table(spark, work.path("counts"))
-    finish(start_hourly_counts(records, table, work.schedule()))
+    finish(start_hourly_counts(data.stream("app_records"), table, work.schedule()))
     return table.read()
 
 
 def stream_checkout_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream both feeds into a live table of which checkouts were paid or abandoned."""
+    """Stream both feeds into a live table of which checkouts were paid or abandoned.
+
+    A checkout is settled by its user's first purchase within an hour. It shows as abandoned
+    until that purchase arrives, however late.
+    """
     data, work = Dataset(spark, data_dir), Workspace(spark, "checkouts")
-    rows, records = data.stream("subscription_rows"), data.stream("app_records")
     table = checkout_outcomes_table(spark, work.path("outcomes"))
-    finish(start_checkout_matcher(records, rows, table, work.schedule()))
+    finish(start_checkout_matcher(*data.feed_streams(), table, work.schedule()))
     return table.read()
 
 
 def parameters_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the app records into a table with one typed column per flattened parameter."""
-    records, work = Dataset(spark, data_dir).stream("app_records"), Workspace(spark, "wide-table")
+    """Stream the app records into a table with one typed column per flattened parameter.
+
+    Analysts can query it without parsing JSON. It has one row per valid record, and gains a
+    column whenever a new key arrives, or a known key with a new type.
+    """
+    data, work = Dataset(spark, data_dir), Workspace(spark, "wide-table")
     table = WideTable(spark, work.path("parameters"))
-    finish(start_widener(records, table, work.schedule()))
+    finish(start_widener(data.stream("app_records"), table, work.schedule()))
     return table.read()
 
 
 def flatten_app_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every leaf of every app record, with its flat key and type."""
+    """Every leaf of every well-formed app record, with its flat key, JSON type and text.
+
+    The flat key joins the keys and array indexes on the way to the leaf, as in ``geo_city`` or
+    ``event_params_0_key``. Records may have any shape and depth.
+    """
     return record_leaves(Dataset(spark, data_dir).read("app_records"))
 
 
 def parameter_key_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The schema that the app feed does not declare: its keys and their types per event name."""
+    """The schema that the app feed does not declare: its flat keys and their types per event name.
+
+    The first and last sighting of a key show when an app release added or dropped it.
+    """
     return key_catalog(Dataset(spark, data_dir).read("app_records"))
 
 
 def first_open_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's starting profile, from their first-open record."""
-    return starting_profiles(Dataset(spark, data_dir).read("app_records"))
+    """Each user's starting profile, from their earliest first-open record.
+
+    The device is named by its marketing name on Android and by its model name on iOS.
+    """
+    opens = app_events(Dataset(spark, data_dir).read("app_records"), FIRST_EVENTS)
+    return starting_profiles(with_parameters(opens), order=["event_ts", "origin_id"])
 
 
 def events_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each app event with the subscription state of that moment, not today's."""
-    data = Dataset(spark, data_dir)
-    return states_at_event_time(data.read("app_records"), data.read("subscription_rows"))
+    """Each app event with the subscription state that its user had at that moment.
+
+    Enrichment gives old events today's state, which would credit subscribers with what they did
+    before they paid. Here the latest billing event up to the app event decides.
+    """
+    return states_at_event_time(*Dataset(spark, data_dir).feeds())
 
 
 def paywall_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which paywall gets the credit for each purchase."""
-    data = Dataset(spark, data_dir)
-    return attribute_purchases(data.read("subscription_rows"), data.read("app_records"))
+    """Each purchase with the paywall that gets the credit: the last one seen in the day before."""
+    subscription_rows, records = Dataset(spark, data_dir).feeds()
+    return attribute_purchases(subscription_rows, paywall_views(records))
+
+
+def paywall_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per paywall placement: its views, and the purchases and proceeds credited to them.
+
+    This tells the placements that sell from those that are merely shown often.
+    """
+    return placement_results(*Dataset(spark, data_dir).feeds())
 
 
 def plan_switches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often subscribers move from one product to another."""
+    """How often, and after how many days, subscribers move from one product to another.
+
+    A switch is a start or renewal for another product than the user's previous one.
+    """
     return product_switches(Dataset(spark, data_dir).read("subscription_rows"))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long events take to land, per day and feed."""
-    data = Dataset(spark, data_dir)
-    return landing_delays(data.read("subscription_rows"), data.read("app_records"))
+    """How long events take to land, as exact percentiles per landing day and feed.
+
+    Events more than a day late change reports that were already read, and events from the
+    future give away wrong clocks; both are counted.
+    """
+    return landing_delays(*Dataset(spark, data_dir).feeds())
 
 
 def stitch_user_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which user, billing and device ids belong together."""
-    data = Dataset(spark, data_dir)
-    return stitch_identities(data.read("subscription_rows"), data.read("app_records"))
+    """Which user, billing and device ids belong together, through chains of any length.
+
+    Reinstalls and shared devices give one person several ids. There is one row per id, with the
+    smallest id of its group as the group's name.
+    """
+    return stitch_identities(*Dataset(spark, data_dir).feeds())
 
 
 def error_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The error log by day and kind of error."""
+    """The error log by day and kind of error, to see when a fault began and how wide it is.
+
+    Lines that cannot be read are counted in one row without day and kind.
+    """
     return summarize_errors(Dataset(spark, data_dir).error_lines())
 
 
 def replay_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the logged rows again with lenient dates, and return which of them that recovered."""
+    """Load the logged CSV rows again with lenient dates, and return which of them that recovered.
+
+    Outer spaces, three-letter months and ISO times are accepted this time. The recovered rows
+    become events; the lines of the others go to a new log.
+    """
     lines, work = Dataset(spark, data_dir).error_lines(), Workspace(spark, "replay")
     retried = replay_errors(lines, work.events(), work.errors())
     return retried.select("line_text", *_EVENT, *AMOUNTS, "recovered")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventmill.audits.tables import drifted_profiles
 from eventmill.audits.triggers import arrival_conflicts, ignored_messages
 from eventmill.jobs.profile_tables import (
+    insert_lost_profiles,
     merge_backlog,
     migrate_profiles,
     quarantine_unsound,
@@ -24,7 +25,12 @@ from eventmill.streaming.totals import (
 
 
 def apply_triggers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the trigger messages into an empty profile table, and return it."""
+    """Stream the trigger messages into an empty profile table, and return it.
+
+    A user's earliest first event inserts the profile. After it, purchases set state and revenue,
+    renewals the revenue, and expiries and cancellations the state. Event time decides the order,
+    so late and repeated deliveries do no harm. Messages of no use are logged.
+    """
     data, work = Dataset(spark, data_dir), Workspace(spark, "profile-updater")
     messages, profiles = data.stream("trigger_messages"), work.profiles()
     finish(start_profile_updater(messages, profiles, work.errors(), work.schedule()))
@@ -32,68 +38,108 @@ def apply_triggers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_triggers_into_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the trigger messages to a copy of the stored profiles, and tell what each became."""
+    """Apply a backlog of trigger messages to a copy of the stored profiles, in one batch.
+
+    This catches up after an outage, by the same rules as the stream. Each profile's ``outcome``
+    says whether it was inserted, updated or left unchanged.
+    """
     data, work = Dataset(spark, data_dir), Workspace(spark, "profile-merge")
-    profiles = work.profiles()
-    profiles.upsert(data.profiles())
+    profiles = work.profiles(copy_of=data.profiles())
     merged = merge_backlog(data.read("trigger_messages"), profiles, work.errors())
     return merged.drop("updated_at", "created_by")
 
 
 def create_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Migrate the stored profiles into a table that enforces their key."""
+    """Migrate the stored profiles into a table that enforces their key.
+
+    A user who is stored twice would double their events in every join. The first insert is kept;
+    later ones, and rows without a user, are quarantined.
+    """
     stored, work = Dataset(spark, data_dir).read("stored_profiles"), Workspace(spark, "profiles")
     return migrate_profiles(stored, work.profiles(), work.errors()).drop("created_by")
 
 
 def fill_cancellation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill in the cancellation reasons, which no trigger sets, from the stored events."""
+    """Fill in the cancellation reasons, which no trigger sets, in a copy of the stored profiles.
+
+    Each profile gets the latest reason among its user's billing events, or keeps its own.
+    """
     data, work = Dataset(spark, data_dir), Workspace(spark, "reasons")
-    profiles = work.profiles()
-    profiles.upsert(data.profiles())
-    return write_cancellation_reasons(data.events(), profiles)
+    return write_cancellation_reasons(data.events(), work.profiles(copy_of=data.profiles()))
+
+
+def repair_missing_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert the profiles that a lost message never created, and return them.
+
+    Every update for such a user is ignored. If their first event is in the event table, the
+    profile is built from it and added to a copy of the stored profiles.
+    """
+    data, work = Dataset(spark, data_dir), Workspace(spark, "profile-repair")
+    return insert_lost_profiles(data.events(), work.profiles(copy_of=data.profiles()))
 
 
 def decode_trigger_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profile change that each sound message asks for."""
+    """The topic as a typed log: one row per sound message, with the change that it asks for.
+
+    Flags tell a message that sets a value to null from one that leaves the value alone.
+    """
     return change_log(Dataset(spark, data_dir).read("trigger_messages"))
 
 
 def rejected_trigger_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine and return the messages that cannot be applied."""
+    """Quarantine and return the messages that cannot be applied, unchanged for a replay.
+
+    The reason is the first of ``undecodable``, ``no_user``, ``bad_time`` and ``bad_revenue``.
+    """
     messages = Dataset(spark, data_dir).read("trigger_messages")
     return quarantine_unsound(messages, Workspace(spark, "unsound").errors())
 
 
 def unhandled_trigger_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event names that reach the topic but have no handler."""
+    """The event names that reach the topic but have no handler, such as new or misspelled ones."""
     return unhandled_names(Dataset(spark, data_dir).read("trigger_messages"))
 
 
 def profile_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each profile's state and revenue, with its period of validity."""
+    """Every version of each profile's state and revenue, with its period of validity.
+
+    The profile table knows only the present. Here each message that really changes a value ends
+    one version and begins the next, so that any past moment can be looked up.
+    """
     return profile_versions(Dataset(spark, data_dir).read("trigger_messages"))
 
 
 def ignored_trigger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sound messages that change nothing because their user is missing or already there."""
+    """The sound messages that change nothing because their user is missing or already there.
+
+    They raise no error, yet an ignored purchase is a paying user with the wrong state.
+    """
     data = Dataset(spark, data_dir)
     return ignored_messages(data.read("trigger_messages"), data.profiles())
 
 
 def arrival_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users whom an updater that ignores event time would get wrong."""
+    """The users whom an updater would get wrong if it applied messages as they arrive.
+
+    Each row has the final state and revenue in the order of event time and of publication.
+    """
     return arrival_conflicts(Dataset(spark, data_dir).read("trigger_messages"))
 
 
 def profile_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored profiles that disagree with the event table."""
+    """The stored profiles whose state or revenue disagrees with their latest billing events.
+
+    Such drift is what lost or misordered updates leave behind.
+    """
     data = Dataset(spark, data_dir)
     return drifted_profiles(data.profiles(), data.events())
 
 
 def stream_daily_proceeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the trigger messages into live proceeds per day and product."""
+    """Stream the trigger messages into live payments, refunds and proceeds per day and product.
+
+    A redelivered message counts once, and a late one corrects the day of its event.
+    """
     data, work = Dataset(spark, data_dir), Workspace(spark, "daily-proceeds")
     table = daily_proceeds_table(spark, work.path("proceeds"))
     finish(start_daily_proceeds(data.stream("trigger_messages"), table, work.schedule()))
@@ -101,7 +147,10 @@ def stream_daily_proceeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the trigger messages into a live count of users per subscription state."""
+    """Stream the trigger messages into a live count of users per subscription state.
+
+    Each user counts once, for the state of their latest event; no profile is needed.
+    """
     data, work = Dataset(spark, data_dir), Workspace(spark, "state-counts")
     table = state_counts_table(spark, work.path("counts"))
     finish(start_state_counts(data.stream("trigger_messages"), table, work.schedule()))

@@ -1,57 +1,65 @@
-"""Plans for product and revenue reports, estimates and predictions."""
+"""Plans for product and revenue reports. An event that is stored twice counts once in them."""
 
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmill.analytics import engagement, journeys, revenue, sketches, subscriptions
-from eventmill.models.churn import churn_scores
-from eventmill.models.newcomers import conversion_scores, value_estimates
-from eventmill.models.segments import usage_segments
-from eventmill.plans.dataset import Dataset, Workspace
-from eventmill.sources.tables import read_table
+from eventmill.analytics import engagement, journeys, revenue, subscriptions
+from eventmill.plans.dataset import Dataset
 
-# The dates that the plans use unless they are given others.
 EVENTS_END = datetime(2024, 7, 1, tzinfo=UTC)
-CHURN_CUTOFF = datetime(2024, 6, 1, tzinfo=UTC)
-CONVERSION_COHORT = (datetime(2024, 5, 1, tzinfo=UTC), datetime(2024, 6, 1, tzinfo=UTC))
-VALUE_COHORT = (datetime(2024, 4, 15, tzinfo=UTC), datetime(2024, 5, 15, tzinfo=UTC))
 
 
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily, weekly and monthly active users for every day."""
+    """For every day with app events, the exact users of that day and of the last 7 and 28 days."""
     return engagement.rolling_active_users(Dataset(spark, data_dir).events())
 
 
 def install_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What share of each weekly install cohort still uses the app in each later week."""
+    """What share of each weekly install cohort still uses the app in each later week.
+
+    The weeks are counted from each user's own install, not by the calendar.
+    """
     data = Dataset(spark, data_dir)
     return engagement.cohort_retention(data.profiles(), data.events())
 
 
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From first open through paywall and checkout to purchase, per operating system."""
+    """From first open through paywall and checkout to purchase, per operating system.
+
+    A user reaches a step only by taking it at or after the one before, however much later.
+    """
     data = Dataset(spark, data_dir)
     return engagement.funnel_by_os(data.events(), data.profiles())
 
 
 def app_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's sessions, separated by more than half an hour without an event."""
+    """Each user's sessions, separated by more than half an hour without an app event."""
     return engagement.sessions(Dataset(spark, data_dir).events())
 
 
 def app_version_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly adoption and crash-free users of each app version."""
+    """Weekly adoption and crash-free users of each app version, to judge a release by.
+
+    Platform and version are those that each event reports, not those of the user's install.
+    """
     return engagement.version_health(Dataset(spark, data_dir).events())
 
 
 def journey_purchase_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each app event is to lead on to a first purchase."""
+    """How likely each app event is to lead on to a first purchase, directly or by any detour.
+
+    All users' steps from one event to the next are pooled into one Markov chain, whose walks end
+    with a purchase or with the user leaving.
+    """
     return journeys.purchase_probabilities(Dataset(spark, data_dir).events())
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net proceeds and payers by month, country and operating system, with subtotals."""
+    """Net proceeds, refunds and payers by month, country and operating system, with subtotals.
+
+    ``group_level`` is the number of these three that a row is broken down by.
+    """
     data = Dataset(spark, data_dir)
     return revenue.revenue_subtotals(data.events(), data.profiles())
 
@@ -59,74 +67,60 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_lifetime_value(
     spark: SparkSession, data_dir: str, known_until: datetime = EVENTS_END
 ) -> DataFrame:
-    """Proceeds per installed user after 7, 30 and 90 days, for each monthly cohort."""
+    """Proceeds per installed user after 7, 30 and 90 days, for each monthly cohort.
+
+    Users count for a horizon only once it has passed for them, so young cohorts do not look poor.
+    """
     data = Dataset(spark, data_dir)
     return revenue.cohort_value(data.profiles(), data.events(), known_until)
 
 
+def acquisition_channel_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users, payers and proceeds by the month and the marketing channel of the first open.
+
+    The value per user is the most that a channel's installs have been worth paying for so far.
+    """
+    return revenue.channel_value(Dataset(spark, data_dir).events())
+
+
 def top_payers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten users with the highest net proceeds in each country."""
+    """The ten users with the highest net proceeds in each country, with their current state."""
     data = Dataset(spark, data_dir)
     return revenue.top_payers(data.events(), data.profiles())
 
 
 def subscription_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's subscriptions from start to expiry, with renewals and proceeds."""
+    """Each user's subscriptions from start to expiry, with renewals, cancellation and proceeds.
+
+    A cancellation ends nothing, since the user has paid until the expiry.
+    """
     return subscriptions.paid_periods(Dataset(spark, data_dir).events())
 
 
+def subscription_survival(
+    spark: SparkSession, data_dir: str, known_until: datetime = EVENTS_END
+) -> DataFrame:
+    """What share of the subscriptions begun in each month outlasts each week of their life.
+
+    Subscriptions that still run count for as long as they have been seen, so cohorts of any age
+    can be compared.
+    """
+    return subscriptions.survival_curves(Dataset(spark, data_dir).events(), known_until)
+
+
 def monthly_subscriber_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's subscriber count, bridged from opening to closing."""
+    """Each month's subscribers from opening to closing, through new, returned and lost ones."""
     return subscriptions.monthly_churn(Dataset(spark, data_dir).events())
 
 
 def cancellation_reason_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why subscribers cancel, month by month."""
+    """Why subscribers cancel, month by month. Case and outer spaces of a reason are ignored."""
     return subscriptions.cancellation_reasons(Dataset(spark, data_dir).events())
 
 
-def approx_event_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store daily sketches of users per event name, and estimate all periods from them."""
-    daily = sketches.daily_reach(Dataset(spark, data_dir).events())
-    path = Workspace(spark, "reach").path("daily")
-    daily.write.parquet(path)
-    return sketches.reach_by_period(read_table(spark, path, daily.schema))
-
-
-def approx_trigger_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of the delay between an event and its trigger message."""
-    return sketches.trigger_delays(Dataset(spark, data_dir).read("trigger_messages"))
-
-
-def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that flood a feed in any week, such as shared or test accounts."""
-    return sketches.heavy_users(Dataset(spark, data_dir).events())
-
-
-def approx_parameter_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many distinct values each parameter has, to choose which deserve a column."""
-    return sketches.parameter_cardinalities(Dataset(spark, data_dir).events())
-
-
-def predict_churn(spark: SparkSession, data_dir: str, cutoff: datetime = CHURN_CUTOFF) -> DataFrame:
-    """Each subscriber's chance to cancel or expire within 30 days of the cutoff."""
-    return churn_scores(Dataset(spark, data_dir).events(), cutoff)
-
-
-def predict_conversion(
-    spark: SparkSession, data_dir: str, cohort: tuple[datetime, datetime] = CONVERSION_COHORT
-) -> DataFrame:
-    """Each newcomer's chance to buy within 30 days, judged by their first day."""
-    return conversion_scores(Dataset(spark, data_dir).events(), *cohort)
-
-
-def predict_lifetime_value(
-    spark: SparkSession, data_dir: str, cohort: tuple[datetime, datetime] = VALUE_COHORT
-) -> DataFrame:
-    """The proceeds that each newcomer will bring until day 45, judged by their first week."""
-    return value_estimates(Dataset(spark, data_dir).events(), *cohort)
-
+def billing_issue_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, how many failed charges were followed within 30 days by a payment or an expiry.
 
-def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four segments of users who use the app in similar ways."""
-    return usage_segments(Dataset(spark, data_dir).events())
+    This is the churn that nobody chose, and that retries and reminders can win back.
+    """
+    return subscriptions.issue_outcomes(Dataset(spark, data_dir).events())

@@ -1,11 +1,18 @@
 """The Spark session of the command line, and helpers that act on any session."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import RLock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_AT_START = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 # No result depends on these settings. Each gives way to a value that the cluster sets.
 _PREFERRED = {
     "spark.sql.session.timeZone": "UTC",
@@ -14,24 +21,16 @@ _PREFERRED = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_changing_settings = RLock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("eventmill").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName("eventmill").config(map=_AT_START | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    set_where_unset(spark, _PREFERRED)
-    if is_local(spark):
-        cores = spark.sparkContext.defaultParallelism
-        set_where_unset(spark, {"spark.sql.shuffle.partitions": str(cores)})
+    _set_where_unset(spark, _PREFERRED | local_settings(spark))
     return spark
 
 
@@ -40,12 +39,22 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply the settings that nobody has chosen a value for, and return their names."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    return unset
+def local_settings(spark: SparkSession) -> dict[str, str]:
+    """What suits a single machine better than Spark's defaults; nothing on a cluster."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(cores)} if is_local(spark) else {}
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the ``with`` block, apply the settings that nobody has chosen a value for."""
+    with _changing_settings:
+        applied = _set_where_unset(spark, settings)
+        try:
+            yield
+        finally:
+            for name in applied:
+                spark.conf.unset(name)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
@@ -53,3 +62,10 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

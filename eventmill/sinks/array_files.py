@@ -1,26 +1,50 @@
-"""Writing JSON arrays as one file each."""
+"""Writing JSON arrays as one file each.
 
-from collections.abc import Sequence
+Spark's text writer would need a partition folder per array and move them one by one at the end
+of the job, which takes hours for millions of pieces. Here each task writes its own files.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmill.folders import Folder
-from eventmill.operators.plumbing import spread
+from eventmill.frames import SizedRow, expand
+from eventmill.schemas import BIGINT, TEXT, columns
+from eventmill.task_files import write_once
+
+_MANIFEST = columns(file_id=TEXT, path=TEXT, n_elements=BIGINT, n_bytes=BIGINT)
+_LONGEST_NAME = 80
 
 
-def write_array_files(arrays: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Write each row's ``array_json`` to ``path/export=<name>/<key>=<value>/...``.
+def write_array_files(arrays: DataFrame, path: str, file_name: Column) -> None:
+    """Write each row's ``array_json`` to ``path/<export>/<file_name>``, and list them all.
 
-    The name is the end of ``file_id``, made safe for any file system and unique by a hash.
+    An export's folder is named after the end of its ``file_id``, made safe for any file system
+    and unique by a hash. The JSON lines in ``path/_manifest`` tell which file is whose.
     ``path`` must not exist; it appears when all files are complete.
     """
-    readable = F.regexp_replace(F.substring_index("file_id", "/", -1), r"[^\w.-]", "_")
-    name = F.concat_ws("-", F.right(readable, F.lit(80)), F.md5("file_id"))
     target = Folder(arrays.sparkSession, path)
     if target.exists():
         raise FileExistsError(f"{path} exists already")
+    readable = F.regexp_replace(F.substring_index("file_id", "/", -1), r"[^\w.-]", "_")
+    export = F.concat_ws("-", F.md5("file_id"), F.right(readable, F.lit(_LONGEST_NAME)))
+    files = arrays.select(
+        "file_id",
+        F.concat_ws("/", export, file_name).alias("name"),
+        "n_elements",
+        F.col("array_json").cast("binary").alias("content"),
+    )
     with target.parent().draft() as draft:
-        files = spread(arrays).select(name.alias("export"), *keys, "array_json")
-        files.write.partitionBy("export", *keys).text(draft.path)
+        manifest = expand(files, partial(_write_file, draft.uri), _MANIFEST)
+        manifest.write.json(draft.child("_manifest").path)
         draft.rename_to(target)
+
+
+def _write_file(
+    root: str, file_id: str, name: str, n_elements: int, content: bytes
+) -> Iterator[SizedRow]:
+    write_once(root, name, content)
+    yield (file_id, name, n_elements, len(content)), 0

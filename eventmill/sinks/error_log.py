@@ -1,17 +1,12 @@
 """The error log: ``.txt`` files with one JSON line for each piece of input that was rejected."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from eventmill.folders import Folder
 from eventmill.functions.encoding import json_object
 from eventmill.sinks.versions import append_batch
 
-_NOW = """concat(
-    replace(to_csv(struct(current_timestamp()),
-        map('timeZone', 'UTC', 'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')), ' ', 'T'),
-    'Z')"""
-
 
 class ErrorLog:
     """A line has the rejected ``row`` or null, the ``error``, a UTC ``timestamp`` and its context.
@@ -26,7 +21,8 @@ class ErrorLog:
         """Log rows of a ``reason`` and an optional ``row`` as JSON; other columns are context."""
         context = [name for name in failures.columns if name not in ("reason", "row")]
         row = F.col("row") if "row" in failures.columns else F.lit(None).cast("string")
-        entry = F.struct(F.col("reason").alias("error"), F.expr(_NOW).alias("timestamp"), *context)
+        now = F.current_timestamp().alias("timestamp")
+        entry = F.struct(F.col("reason").alias("error"), now, *context)
         self.append_lines(failures.select(json_object(entry, row=row).alias("line_text")), label)
 
     def append_lines(self, lines: DataFrame, label: str | None = None) -> None:
@@ -43,6 +39,6 @@ class ErrorLog:
         schema = f"row string, error string, timestamp string, {context}"
         return self._reader().schema(schema).json(self.folder.path)
 
-    def _reader(self):
+    def _reader(self) -> DataFrameReader:
         self.folder.make()
         return self.folder.spark.read.option("recursiveFileLookup", True)

@@ -1,43 +1,47 @@
 """The unified event table: Parquet, clustered by user and optionally partitioned by day."""
 
 import math
-from collections.abc import Collection, Iterable
-from functools import partial
+from collections.abc import Callable, Iterable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from eventmill.folders import Folder
+from eventmill.frames import conform, empty
 from eventmill.functions.times import utc_day
-from eventmill.operators.plumbing import conform, empty
 from eventmill.schemas import EVENTS, columns
+from eventmill.session import run_together
 from eventmill.sinks.versions import FULL, PATCH, History, Snapshot, Version, live
+from eventmill.sizes import MIB
 
-_DEFINITION = "_definition.json"
-_PATCH_NOTE = "_patch.json"
-_BYTES_PER_BUCKET = 64 << 30
-_FEWEST_BUCKETS = 8
-_FOLDER_COLUMNS = columns(version=StringType(), event_date=DateType(), user_bucket=IntegerType())
-
+# Every read broadcasts the ids of the patched users, so a table holds only this much of them.
+MAX_PATCHED_BYTES = 64 * MIB
 
-def in_buckets(buckets: Collection[int]) -> Column:
-    """Whether a row of ``EventTable.read`` is in one of these buckets."""
-    return F.expr(f"user_bucket IN ({', '.join(map(str, buckets))})")
+_MAX_PATCHES = 32
+_BYTES_PER_ROW = 48
+_DEFINITION = "_definition.json"
+_PATCHED_USERS = "_patched/users"
+_BYTES_PER_BUCKET = 64 * 1024 * MIB
+_FEWEST_BUCKETS = 4
+_WRITERS_PER_BUCKET = 4
+_FOLDER_COLUMNS = columns(event_date=DateType(), user_bucket=IntegerType())
 
 
 class EventTable:
     """Users are hashed into a fixed number of bucket folders, and each file is sorted by user.
 
-    A lookup thus reads one bucket and skips most of it by Parquet statistics, and a refresh
-    rewrites only the buckets it touches. Unlike in Spark's own bucketing, many tasks can write
-    and read one bucket, so a user with a third of all events holds nothing up.
+    A lookup thus reads one bucket and skips most of it by Parquet statistics. Unlike in Spark's
+    own bucketing, many tasks can write and read one bucket, so a user with a third of all events
+    holds nothing up.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.history = History(Folder(spark, path))
-        definition = self.history.folder.read_note(_DEFINITION)
+        self.folder = Folder(spark, path)
+        self.history = History(self.folder)
+        definition = self.folder.read_note(_DEFINITION)
         if definition is None:
             raise FileNotFoundError(f"no event table at {path}")
         self.schema = StructType.fromJson(definition["schema"])
@@ -46,6 +50,7 @@ class EventTable:
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
+        """Whether an event table has been created at this path."""
         return Folder(spark, path).child(_DEFINITION).exists()
 
     @classmethod
@@ -71,9 +76,6 @@ class EventTable:
             Folder(spark, path).write_note(_DEFINITION, definition)
         return cls(spark, path)
 
-    def bucket_of(self, user_id: Column) -> Column:
-        return F.pmod(F.xxhash64(user_id), F.lit(self.user_buckets)).cast("int")
-
     def read(self, label: str | None = None) -> DataFrame:
         """All events, or only those that the write with this label added.
 
@@ -89,7 +91,7 @@ class EventTable:
 
     def lookup(self, user_id: str) -> DataFrame:
         """One user's events, read from their bucket only."""
-        in_bucket = F.col("user_bucket") == self.bucket_of(F.lit(user_id))
+        in_bucket = F.col("user_bucket") == self._bucket_of(F.lit(user_id))
         return self.read().where(in_bucket & (F.col("user_id") == user_id))
 
     def append(self, events: DataFrame, label: str | None = None) -> None:
@@ -113,64 +115,79 @@ class EventTable:
 
         self.history.rewrite(FULL, write, based_on.versions if based_on else self.history.all())
 
-    def replace_buckets(
-        self, events: DataFrame, based_on: Snapshot, buckets: Collection[int], note: dict
+    def update_users(
+        self,
+        users: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        max_patched_bytes: int = MAX_PATCHED_BYTES,
     ) -> None:
-        """Swap the snapshot's rows of some buckets, and save ``note`` in the same step."""
-
-        def write(draft: Folder) -> None:
-            self._write(events, draft)
-            draft.write_note(_PATCH_NOTE, {**note, "buckets": sorted(buckets)})
-
-        self.history.rewrite(PATCH, write, based_on.versions)
+        """Apply ``change`` to the events of ``users``; it must leave any others as they are.
 
-    def last_patch_note(self) -> dict | None:
-        """The note of the latest ``replace_buckets``, if there was any."""
-        patches = [version for version in self.history.all() if version.kind == PATCH]
-        return self._note_of(patches[-1]) if patches else None
+        Only their events are written, as a patch that hides their older rows from readers. When
+        the patched users have become too many to broadcast, the whole table is rewritten instead.
+        """
+        current, ids = self.snapshot(), users.select("user_id")
+        patches = self._patched_users(live(current.versions))
+        patched = reduce(DataFrame.union, [patch.select("user_id") for patch in patches], ids)
+        n_bytes = patched.agg(F.sum(F.octet_length("user_id") + _BYTES_PER_ROW)).first()[0] or 0
+        if n_bytes > max_patched_bytes or len(patches) >= _MAX_PATCHES:
+            self.replace(change(current.rows), current)
+            return
+        affected = current.rows.join(F.broadcast(ids), "user_id", "left_semi")
 
-    def _note_of(self, patch: Version) -> dict:
-        return self.history.folder_of(patch).read_note(_PATCH_NOTE)
+        def write(draft: Folder) -> None:
+            run_together(
+                self.spark,
+                partial(self._write, change(affected), draft),
+                partial(ids.write.parquet, draft.child(_PATCHED_USERS).path),
+            )
+
+        self.history.rewrite(PATCH, write, current.versions)
+
+    def _patched_users(self, versions: list[Version]) -> list[DataFrame]:
+        """For each patch, the rows of its ``user_id`` and its own name as ``patch``."""
+        return [
+            self.spark.read.schema("user_id string")
+            .parquet(self.history.folder_of(version).child(_PATCHED_USERS).path)
+            .withColumn("patch", F.lit(version.name))
+            for version in versions
+            if version.kind == PATCH
+        ]
 
     def _rows(self, versions: list[Version]) -> DataFrame:
         if not versions:
             return empty(self.spark, self.schema).withColumns(self._placement())
-        folders = ["version", *self._partition_columns()]
+        folders = self._partition_columns()
         schema = StructType([*self.schema, *[_FOLDER_COLUMNS[name] for name in folders]])
-        reader = self.spark.read.schema(schema).option("basePath", self.history.folder.path)
         derived = {name: value for name, value in self._placement().items() if name not in folders}
-        paths = [self.history.folder_of(version).path for version in versions]
-        events = reader.parquet(*paths).withColumns(derived)
-        for patch, buckets in self._latest_patches(versions).items():
-            events = events.where((F.col("version") >= patch.name) | ~in_buckets(buckets))
+        events = self.history.scan(versions, schema).withColumns(derived)
+        if patches := self._patched_users(versions):
+            patched = reduce(DataFrame.union, patches).toDF("patched_user", "patch")
+            is_replaced = F.expr("user_id = patched_user AND version < patch")
+            events = events.join(F.broadcast(patched), is_replaced, "left_anti")
         return events.drop("version")
 
-    def _latest_patches(self, versions: list[Version]) -> dict[Version, list[int]]:
-        """For each patch, the buckets that it was the last to replace."""
-        latest, replaced = {}, set()
-        for version in reversed(versions):
-            if version.kind == PATCH and len(replaced) < self.user_buckets:
-                buckets = set(self._note_of(version)["buckets"]) - replaced
-                if buckets:
-                    latest[version] = sorted(buckets)
-                    replaced |= buckets
-        return latest
+    def _bucket_of(self, user_id: Column) -> Column:
+        return F.pmod(F.xxhash64(user_id), F.lit(self.user_buckets)).cast("int")
 
     def _placement(self) -> dict[str, Column]:
-        return {"event_date": utc_day("event_ts"), "user_bucket": self.bucket_of(F.col("user_id"))}
+        return {"event_date": utc_day("event_ts"), "user_bucket": self._bucket_of(F.col("user_id"))}
 
     def _partition_columns(self) -> list[str]:
         in_use = {"event_date": self.by_day, "user_bucket": self.user_buckets > 1}
         return [name for name, used in in_use.items() if used]
 
-    def _write(self, events: DataFrame, folder: Folder) -> None:
+    def _write(self, events: DataFrame, draft: Folder) -> None:
         partitions, placement = self._partition_columns(), self._placement()
-        # Rebalancing gathers each folder's rows, but splits those too many for one file.
+        # Days or else a salt share a hot user's bucket among tasks. Rebalancing then splits
+        # whatever is still too much for one file, and merges what is too little.
+        writer = F.pmod(F.xxhash64("event_ts"), F.lit(1 if self.by_day else _WRITERS_PER_BUCKET))
         (
             conform(events, self.schema)
-            .select("*", *[placement[name].alias(name) for name in partitions])
-            .hint("rebalance", *partitions)
+            .withColumns({"_writer": writer, **{name: placement[name] for name in partitions}})
+            .hint("rebalance", *partitions, "_writer")
+            .drop("_writer")
             .sortWithinPartitions(*partitions, "user_id", "event_ts")
             .write.partitionBy(*partitions)
-            .parquet(folder.path)
+            .parquet(draft.path, mode="append")
         )

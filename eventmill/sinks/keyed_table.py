@@ -6,10 +6,10 @@ from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from eventmill.folders import Folder
-from eventmill.operators.plumbing import conform, empty
+from eventmill.frames import conform, empty
 from eventmill.schemas import PROFILE_LINEAGE, PROFILES
 from eventmill.sinks.versions import FULL, History, Snapshot, Version, live
 
@@ -80,21 +80,16 @@ class KeyedTable:
         if not versions:
             return empty(self.spark, self.schema)
         first, *later = live(versions)
-        base = self._scan([first]).drop("version")
+        base = self.history.scan([first], self.schema).drop("version")
         if not later:
             return base
         # Keys are compared as structs, so that a null equals a null.
         key = F.struct(*self.keys).alias("_key")
-        upserts = self._scan(later)
+        upserts = self.history.scan(later, self.schema)
         latest = F.max_by(F.struct(*self.schema.names), "version").alias("_row")
         untouched = base.select("*", key).join(upserts.select(key), "_key", "left_anti")
         return untouched.drop("_key").unionByName(upserts.groupBy(key).agg(latest).select("_row.*"))
 
-    def _scan(self, versions: list[Version]) -> DataFrame:
-        schema = StructType([*self.schema, StructField("version", StringType())])
-        reader = self.spark.read.schema(schema).option("basePath", self.history.folder.path)
-        return reader.parquet(*[self.history.folder_of(version).path for version in versions])
-
     def _write(self, rows: DataFrame, folder: Folder) -> None:
         conform(rows, self.schema).write.parquet(folder.path)
 

@@ -12,8 +12,10 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
 from eventmill.folders import Folder
+from eventmill.schemas import TEXT
 
 # A version adds to the versions before it, replaces some of their rows, or replaces all.
 ADDED = "added"
@@ -38,6 +40,7 @@ class Version(NamedTuple):
 
     @property
     def name(self) -> str:
+        """A text that sorts as the versions do."""
         return f"{self.number:010d}.{self.step:06d}-{self.kind}-{self.label}"
 
 
@@ -71,8 +74,15 @@ class History:
         return versions[: len(versions) - len(live(versions))]
 
     def folder_of(self, version: Version) -> Folder:
+        """Where a version's files are."""
         return self.folder.child(f"version={version.name}")
 
+    def scan(self, versions: list[Version], schema: StructType) -> DataFrame:
+        """The rows of some versions, each with the name of its own as ``version``."""
+        reader = self.folder.spark.read.schema(StructType([*schema, StructField("version", TEXT)]))
+        paths = [self.folder_of(version).path for version in versions]
+        return reader.option("basePath", self.folder.path).parquet(*paths)
+
     def add(
         self, label: str | None, write: Callable[[Folder], None], seen: list[Version] | None = None
     ) -> None:

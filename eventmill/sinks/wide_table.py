@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from eventmill.folders import Folder, staged
+from eventmill.frames import empty
 from eventmill.functions.flatten import typed_flat_json
-from eventmill.operators.plumbing import empty
 from eventmill.schemas import BIGINT, TEXT, TIME, columns
 from eventmill.sinks.versions import History, Version
 

@@ -5,20 +5,18 @@ in ``content``. A folder's object has only the folder's ``root``; tasks read the
 from there, so it may be of any size.
 """
 
-import io
 from collections.abc import Iterator
-from typing import BinaryIO
-from urllib.parse import quote
 
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from eventmill.folders import Folder
-from eventmill.operators.plumbing import MIB, expand, spread
+from eventmill.frames import SizedRow, expand
 from eventmill.schemas import BIGINT, BUCKET_OBJECTS, TEXT, TIME, columns
-from eventmill.sources.tables import read_table
+from eventmill.sizes import is_small, task_count
+from eventmill.sources.tables import file_stream, names_table, read_table
+from eventmill.task_files import file_info
 from eventmill.vocabulary import CSV_TYPE, ZIP_TYPE
 
 OBJECTS = columns(
@@ -30,6 +28,7 @@ OBJECTS = columns(
     root=TEXT,
 )
 
+_BINARY_FILES = columns(path=TEXT, modificationTime=TIME, length=BIGINT, content=BinaryType())
 _MAX_PUSHED_IDS = 100
 # The limits, in bytes, that file systems set for a name and object stores for a whole key.
 _LONGEST_NAME = 255
@@ -44,15 +43,18 @@ class TableBucket:
         self.path = path
 
     def objects(self) -> DataFrame:
+        """All files, with the types that the table gives them."""
         return inline_objects(read_table(self.spark, self.path, BUCKET_OBJECTS))
 
     def fetch(self, announced: DataFrame) -> DataFrame:
         """One object per ``(content_type, file_id)``; ``n_bytes`` is null if there is no file."""
         objects = self.objects().drop("content_type")
-        ids = [row.file_id for row in announced.select("file_id").take(_MAX_PUSHED_IDS + 1)]
-        if len(ids) <= _MAX_PUSHED_IDS:
+        if not is_small(objects):
             # A few ids can be pushed into the scan, which then skips most of the table.
-            objects = objects.where(F.col("file_id").isin(ids))
+            ids = [row.file_id for row in announced.select("file_id").take(_MAX_PUSHED_IDS + 1)]
+            if len(ids) <= _MAX_PUSHED_IDS:
+                objects = objects.where(F.col("file_id").isin(ids))
+        # An outer join could not broadcast the announcements, and would shuffle all content.
         missing = announced.join(objects, "file_id", "left_anti")
         return objects.join(announced, "file_id").unionByName(missing, allowMissingColumns=True)
 
@@ -69,28 +71,39 @@ class FolderBucket:
     def objects(self) -> DataFrame:
         """All files, typed by extension. Spark passes over empty and hidden ones."""
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        path = F.col("path")
-        kind = F.when(path.rlike(r"(?i)\.csv\z"), CSV_TYPE).when(
-            path.rlike(r"(?i)\.zip\z"), ZIP_TYPE
-        )
-        return listing.load(self.location.uri).select(
+        return self._describe(listing.load(self.location.uri))
+
+    def arrivals(self) -> DataFrame:
+        """A stream that announces each new file, for a folder that sends no notifications."""
+        listing = file_stream(self.spark, _BINARY_FILES).format("binaryFile")
+        return self._describe(listing.load(self.location.uri)).select("content_type", "file_id")
+
+    def fetch(self, announced: DataFrame) -> DataFrame:
+        """One object per ``(content_type, file_id)``; ``n_bytes`` is null if there is no file."""
+        wanted = announced.select("content_type", "file_id", F.lit(self.root).alias("root"))
+        return expand(wanted.repartition(task_count(wanted), "file_id"), _look_up, OBJECTS)
+
+    def _describe(self, files: DataFrame) -> DataFrame:
+        name = F.lower("path")
+        kind = F.when(name.endswith(".csv"), CSV_TYPE).when(name.endswith(".zip"), ZIP_TYPE)
+        return files.select(
             kind.alias("content_type"),
-            F.substr(path, F.lit(len(self.root) + 2)).alias("file_id"),
+            F.substr("path", F.lit(len(self.root) + 2)).alias("file_id"),
             F.col("modificationTime").alias("created_at"),
             F.col("length").alias("n_bytes"),
             F.lit(None).cast("binary").alias("content"),
             F.lit(self.root).alias("root"),
         )
 
-    def fetch(self, announced: DataFrame) -> DataFrame:
-        """One object per ``(content_type, file_id)``; ``n_bytes`` is null if there is no file."""
-        wanted = announced.select("content_type", "file_id", F.lit(self.root).alias("root"))
-        return expand(spread(wanted), _look_up, OBJECTS)
-
 
 Bucket = TableBucket | FolderBucket
 
 
+def open_bucket(spark: SparkSession, path: str) -> Bucket:
+    """The table at a path that ends in ``.parquet``, else the folder."""
+    return TableBucket(spark, path) if names_table(path) else FolderBucket(spark, path)
+
+
 def inline_objects(files: DataFrame) -> DataFrame:
     """Rows with a ``file_id`` and its ``content``, as text or bytes, as objects."""
     return files.withColumns(
@@ -117,58 +130,10 @@ def cut_into(objects: DataFrame, ranges: Column) -> DataFrame:
     return objects.select("*", F.inline(ranges)).withColumn("content", part)
 
 
-def open_range(
-    content: bytes | None, root: str | None, file_id: str, start: int, end: int
-) -> BinaryIO:
-    """In a task: a seekable stream of ``content`` or, without it, of a range of the file."""
-    if content is not None:
-        return io.BytesIO(content)
-    files, folder = _file_system(root)
-    return io.BufferedReader(_Range(files.open_input_file(f"{folder}/{file_id}"), start, end), MIB)
-
-
-class StorageError(Exception):
-    """The store failed. This says nothing about the file, so the task must fail and be retried."""
-
-
-class _Range(io.RawIOBase):
-    def __init__(self, file, start: int, end: int):
-        self._file, self._start, self._size, self._at = file, start, end - start, 0
-
-    def readable(self) -> bool:
-        return True
-
-    def seekable(self) -> bool:
-        return True
-
-    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        self._at = max(0, offset + (0, self._at, self._size)[whence])
-        return self._at
-
-    def readinto(self, buffer) -> int:
-        wanted = min(len(buffer), self._size - self._at)
-        try:
-            data = self._file.read_at(wanted, self._start + self._at) if wanted > 0 else b""
-        except OSError as failure:
-            raise StorageError(str(failure)) from failure
-        buffer[: len(data)] = data
-        self._at += len(data)
-        return len(data)
-
-    def close(self) -> None:
-        self._file.close()
-        super().close()
-
-
-def _file_system(root: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(root.replace("s3a://", "s3://", 1), safe="/:@"))
-
-
-def _look_up(content_type: str, file_id: str | None, root: str) -> Iterator[tuple[tuple, int]]:
+def _look_up(content_type: str, file_id: str | None, root: str) -> Iterator[SizedRow]:
     created_at = n_bytes = None
     if file_id and _is_safe_path(file_id):
-        files, folder = _file_system(root)
-        found = files.get_file_info(f"{folder}/{file_id}")
+        found = file_info(root, file_id)
         if found.is_file:
             created_at, n_bytes = found.mtime, found.size
     yield (content_type, file_id, created_at, n_bytes, None, root), 0

@@ -12,15 +12,17 @@ from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType
 
 from eventmill.folders import materialize
-from eventmill.operators.plumbing import MIB, expand, task_count
+from eventmill.frames import SizedRow, expand
 from eventmill.schemas import BIGINT, TEXT, columns
-from eventmill.sources.buckets import cut_into, even_ranges, open_range
+from eventmill.sizes import MIB, task_count
+from eventmill.sources.buckets import cut_into, even_ranges
 from eventmill.sources.json_arrays import BROKEN, ArrayReader, chunks_of
+from eventmill.task_files import open_range
 
 BLOCK_BYTES = 8 * MIB
 
@@ -31,6 +33,7 @@ _BLOCKS = columns(
     opens_with_quote=BooleanType(),
     ends_in_escape=BooleanType(),
     n_quotes=BIGINT,
+    # First for a start outside a string, then for one inside.
     cases=ArrayType(columns(depth_change=BIGINT, comma_depth=BIGINT, comma_at=BIGINT)),
 )
 _PARSED = columns(
@@ -42,6 +45,10 @@ _PARSED = columns(
     text=TEXT,
     status=TEXT,
 )
+_BETWEEN_COMMAS = """zip_with(
+    concat(array(-1L), coalesce(commas, array())),
+    concat(coalesce(commas, array()), array(n_bytes)),
+    (before, after) -> named_struct('start', before + 1, 'end', after))"""
 
 
 class Arrays(NamedTuple):
@@ -60,17 +67,10 @@ def read_arrays(
     objects: DataFrame, with_text: bool = True, block_bytes: int = BLOCK_BYTES
 ) -> Arrays:
     """Read objects as JSON arrays, with about ``block_bytes`` of a file per unit of work."""
-    tasks = task_count(objects)
     files = objects.select("file_id", "n_bytes", "content", "root")
     # Blocks of even size never change the meaning of a run of backslashes that spans them.
-    commas = materialize(_separating_commas(files, block_bytes + block_bytes % 2, tasks))
-    between_commas = F.expr("""zip_with(
-        concat(array(-1L), coalesce(commas, array())),
-        concat(coalesce(commas, array()), array(n_bytes)),
-        (before, after) -> named_struct('start', before + 1, 'end', after))""")
-    runs = cut_into(files.join(commas, "file_id", "left"), between_commas).drop("commas")
-    dealt = runs.repartition(tasks, "file_id", "start")
-    parsed = materialize(expand(dealt, partial(_parse_run, with_text), _PARSED))
+    runs = _dealt(_cut_into_runs(files, block_bytes + block_bytes % 2))
+    parsed = materialize(expand(runs, partial(_parse_run, with_text), _PARSED))
 
     earlier = _earlier("run")
     run_totals = (
@@ -102,36 +102,50 @@ def read_arrays(
 
 def read_leading_text(objects: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add ``text`` to the rows of ``wanted``: the first ``end_byte`` bytes of their file."""
+    names = wanted.columns
 
-    def read(content, root, start, end, **row) -> Iterator[tuple[tuple, int]]:
+    def read(content, root, start, end, **row) -> Iterator[SizedRow]:
         with open_range(content, root, row["file_id"], start, end) as stream:
             yield (*[row[name] for name in names], stream.read()), end
 
-    names = wanted.columns
     located = objects.select("file_id", "content", "root").join(wanted, "file_id")
     heads = cut_into(located, F.expr("array(named_struct('start', 0L, 'end', end_byte))"))
     schema = wanted.withColumn("text", F.lit(None).cast("string")).schema
-    return expand(heads, read, schema)
+    return expand(_dealt(heads), read, schema)
+
+
+def _dealt(ranges: DataFrame) -> DataFrame:
+    """A range of a folder's file is a tiny row but much work, so Spark must not size the tasks."""
+    return ranges.repartition(task_count(ranges), "file_id", "start")
+
+
+def _earlier(position: str) -> WindowSpec:
+    in_order = Window.partitionBy("file_id").orderBy(position)
+    return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _earlier(position: str):
-    return Window.partitionBy("file_id").orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
+def _cut_into_runs(files: DataFrame, block_bytes: int) -> DataFrame:
+    large = files.where(F.col("n_bytes") > block_bytes)
+    if large.isEmpty():
+        return files.selectExpr("*", "0L AS start", "n_bytes AS end")
+    blocks = _dealt(cut_into(large, even_ranges(block_bytes)))
+    commas = materialize(_separating_commas(expand(blocks, _summarize_block, _BLOCKS)))
+    return cut_into(files.join(commas, "file_id", "left"), F.expr(_BETWEEN_COMMAS)).drop("commas")
 
 
-def _separating_commas(files: DataFrame, block_bytes: int, tasks: int) -> DataFrame:
-    """For each array of several blocks, the offsets of up to one top-level comma per block."""
-    blocks = cut_into(files.where(F.col("n_bytes") > block_bytes), even_ranges(block_bytes))
-    summaries = expand(blocks.repartition(tasks, "file_id", "start"), _summarize_block, _BLOCKS)
+def _separating_commas(blocks: DataFrame) -> DataFrame:
+    """For each array, the offsets of up to one top-level comma per block after the first."""
     earlier = _earlier("start")
     so_far = earlier.rowsBetween(Window.unboundedPreceding, 0)
     # A block has counted its opening quote even if the block before it escapes that quote.
-    is_escaped = F.last("ends_in_escape", ignorenulls=True).over(earlier) & F.col("opens_with_quote")
-    quotes = F.sum("n_quotes").over(so_far) - F.col("n_quotes") + F.count_if("escaped").over(so_far)
-    depth = F.coalesce(F.sum("case.depth_change").over(earlier), F.lit(0))
+    follows_escape = F.last("ends_in_escape", ignorenulls=True).over(earlier)
+    miscounted = F.count_if("opens_with_escaped_quote").over(so_far)
+    quotes_before = F.sum("n_quotes").over(so_far) - F.col("n_quotes") + miscounted
+    depth_before = F.coalesce(F.sum("case.depth_change").over(earlier), F.lit(0))
     return (
-        summaries.withColumn("escaped", is_escaped)
-        .withColumn("case", F.get("cases", (quotes % 2).cast("int")))
-        .withColumn("depth", depth + F.col("case.comma_depth"))
+        blocks.withColumn("opens_with_escaped_quote", follows_escape & F.col("opens_with_quote"))
+        .withColumn("case", F.get("cases", (quotes_before % 2).cast("int")))
+        .withColumn("depth", depth_before + F.col("case.comma_depth"))
         .withColumn("is_array", F.first("opens_array", ignorenulls=True).over(so_far))
         .where("is_array AND depth = 1 AND start > 0")
         .groupBy("file_id")
@@ -139,7 +153,7 @@ def _separating_commas(files: DataFrame, block_bytes: int, tasks: int) -> DataFr
     )
 
 
-def _summarize_block(file_id, n_bytes, content, root, start, end) -> Iterator[tuple[tuple, int]]:
+def _summarize_block(file_id, n_bytes, content, root, start, end) -> Iterator[SizedRow]:
     with open_range(content, root, file_id, start, end) as stream:
         block = stream.read()
     unescaped = block.replace(b"\\\\", b"__").replace(b'\\"', b"__")
@@ -148,16 +162,9 @@ def _summarize_block(file_id, n_bytes, content, root, start, end) -> Iterator[tu
     marks = data[places]
     is_quote = marks == ord('"')
     after_odd_quotes = np.logical_xor.accumulate(is_quote)
-    steps = np.isin(marks, list(b"[{")).astype(np.int64) - np.isin(marks, list(b"]}"))
-
-    cases = []
-    for starts_in_string in (False, True):
-        outside = after_odd_quotes == starts_in_string
-        is_comma = marks[outside] == ord(",")
-        depths, offsets = np.cumsum(steps[outside])[is_comma], places[outside][is_comma]
-        outermost = (depths.min(), offsets[depths.argmin()]) if len(depths) else (None, None)
-        cases.append((steps[outside].sum(), *outermost))
+    cases = [_outline(marks[free], places[free]) for free in (~after_odd_quotes, after_odd_quotes)]
 
+    # A block of only spaces, or only backslashes, leaves these answers to the blocks before it.
     first_mark, after_backslashes = block.lstrip(b" \t\r\n")[:1], block.lstrip(b"\\")[:1]
     opens_array = first_mark == b"[" if first_mark else None
     ends_in_escape = unescaped.endswith(b"\\") if after_backslashes else None
@@ -165,11 +172,20 @@ def _summarize_block(file_id, n_bytes, content, root, start, end) -> Iterator[tu
     yield (file_id, start, *edges, is_quote.sum(), cases), 0
 
 
-def _parse_run(
-    with_text, file_id, n_bytes, content, root, start, end
-) -> Iterator[tuple[tuple, int]]:
+def _outline(marks: np.ndarray, places: np.ndarray) -> tuple:
+    """From the marks outside strings: the change in depth, and the outermost comma if any."""
+    steps = np.isin(marks, list(b"[{")).astype(np.int64) - np.isin(marks, list(b"]}"))
+    is_comma = marks == ord(",")
+    depths = np.cumsum(steps)[is_comma]
+    if not len(depths):
+        return steps.sum(), None, None
+    return steps.sum(), depths.min(), places[is_comma][depths.argmin()]
+
+
+def _parse_run(with_text, file_id, n_bytes, content, root, start, end) -> Iterator[SizedRow]:
     """The run's elements with their running count and size, then its totals and status."""
-    opener, closer = b"[" * (start > 0), b"]" * (end < n_bytes)
+    opener = b"[" if start > 0 else b""
+    closer = b"]" if end < n_bytes else b""
     count = size = 0
     with open_range(content, root, file_id, start, end) as stream:
         reader = ArrayReader(chain([opener], chunks_of(stream), [closer]))

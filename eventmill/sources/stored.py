@@ -1,13 +1,14 @@
 """Reading events, profiles and error lines, whether our own jobs wrote them or something else."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventmill.operators.profiles import first_inserts
 from eventmill.schemas import ERROR_LINES, EVENTS, STORED_PROFILES
 from eventmill.sinks.error_log import ErrorLog
 from eventmill.sinks.event_table import EventTable
 from eventmill.sinks.keyed_table import ProfileTable
-from eventmill.sources.tables import read_table
+from eventmill.sources.tables import names_table, read_table
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
@@ -17,6 +18,13 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, EVENTS)
 
 
+def read_user_events(spark: SparkSession, path: str, user_id: str) -> DataFrame:
+    """One user's rows of ``read_events``. The id is pushed into the scan as a plain value."""
+    if EventTable.exists(spark, path):
+        return EventTable(spark, path).lookup(user_id)
+    return read_table(spark, path, EVENTS).where(F.col("user_id") == user_id)
+
+
 def read_profiles(spark: SparkSession, path: str) -> DataFrame:
     """One profile per user: a profile table, or the first inserts of a plain Parquet table."""
     table = ProfileTable(spark, path)
@@ -27,6 +35,6 @@ def read_profiles(spark: SparkSession, path: str) -> DataFrame:
 
 def read_error_lines(spark: SparkSession, path: str) -> DataFrame:
     """The text files of an error log or, if the path ends in ``.parquet``, a table of lines."""
-    if path.endswith(".parquet"):
+    if names_table(path):
         return read_table(spark, path, ERROR_LINES)
     return ErrorLog(spark, path).lines()

@@ -1,9 +1,17 @@
 """Parquet tables with declared schemas, read at once or as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-_BATCH_BYTES_PER_CORE = 1 << 30
+from eventmill.sizes import MIB
+
+_BATCH_BYTES_PER_CORE = 256 * MIB
+
+
+def names_table(path: str) -> bool:
+    """Whether a path that could also be a folder of raw files ends in ``.parquet``."""
+    return path.rstrip("/").endswith(".parquet")
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -11,21 +19,18 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
 
-def stream_table(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """A Parquet file, or the files that arrive below a folder, as a stream.
-
-    A backlog is taken in bounded batches, so that a restart never has to repeat all of it.
-    """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
-    # By default, files that turn up with a modification time a week old would be skipped.
-    reader = reader.option("maxFileAge", "36500d")
+def stream_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet file, or the files that arrive below a folder, as a stream."""
     # The file source refuses the path of a single file, but takes a pattern that matches it.
     parent, slash, name = str(path).rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    return file_stream(spark, schema).parquet(f"{parent}{slash}{{{name}}}")
+
+
+def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    """A reader that takes a backlog in bounded batches, so no restart has to repeat all of it."""
+    return spark.readStream.schema(schema).options(
+        recursiveFileLookup=True,
+        maxBytesPerTrigger=spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE,
+        # By default, files that turn up with a modification time a week old would be skipped.
+        maxFileAge="36500d",
+    )

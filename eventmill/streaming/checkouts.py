@@ -1,33 +1,69 @@
 """Matching checkouts in the app stream with purchases in the billing stream.
 
 Either side may be days late, so a checkout counts as abandoned until its purchase arrives and is
-then corrected. A stream-stream outer join cannot take a result back. Instead both sides are added
-to a narrow log, and each batch settles anew just the checkouts that it can affect.
+then corrected. A stream-stream outer join cannot take a result back. Instead both sides, the
+*signals*, are added to a narrow log, and each batch settles anew just the checkouts that it can
+affect. The log has a folder per month, of which a batch reads only those around its own signals.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType
 
-from eventmill.folders import Folder
-from eventmill.functions.times import HOUR, MINUTE, period_no
+from eventmill.folders import Folder, staged
+from eventmill.functions.times import HOUR, MINUTE, period_no, utc_month
 from eventmill.operators.as_of import as_of_join
-from eventmill.operators.events import app_events, billing_events
+from eventmill.operators.records import app_events, billing_events
 from eventmill.operators.skew import lookup_join
 from eventmill.schemas import BIGINT, TEXT, TIME, columns
+from eventmill.session import run_together
 from eventmill.sinks.keyed_table import KeyedTable
-from eventmill.sinks.versions import append_batch
-from eventmill.sources.tables import read_table
 from eventmill.streaming.runner import Schedule, start_stream
 from eventmill.vocabulary import APP, BILLING, CHECKOUT, PURCHASES
 
+_OUTCOMES = columns(
+    record_id=BIGINT,
+    user_id=TEXT,
+    checkout_ts=TIME,
+    row_id=BIGINT,
+    purchase_ts=TIME,
+    abandoned=BooleanType(),
+)
+
 
 def checkout_outcomes_table(spark: SparkSession, path: str) -> KeyedTable:
     """Each checkout with the purchase that settled it, or marked as abandoned."""
-    checkout = {"record_id": BIGINT, "user_id": TEXT, "checkout_ts": TIME}
-    schema = columns(**checkout, row_id=BIGINT, purchase_ts=TIME, abandoned=BooleanType())
-    return KeyedTable(spark, path, schema, ["record_id"])
+    return KeyedTable(spark, path, _OUTCOMES, ["record_id"])
+
+
+def start_checkout_matcher(
+    subscription_rows: DataFrame, records: DataFrame, table: KeyedTable, schedule: Schedule
+) -> StreamingQuery:
+    """Keep the outcome of every checkout current as either feed arrives."""
+    log = Folder(table.spark, schedule.stage("signals").checkpoint)
+
+    def settle(batch: DataFrame, label: str) -> None:
+        with staged(batch) as arrived:
+            known = _with_logged(arrived, log)
+            checkouts = _near(known.where(F.col("source") == APP), arrived, hours_after=0)
+            purchases = _near(known.where(F.col("source") == BILLING), arrived, hours_after=1)
+            # A batch that is repeated after a stop may have logged its signals already.
+            outcomes = settle_checkouts(checkouts.distinct(), purchases)
+            run_together(
+                table.spark,
+                partial(table.upsert, outcomes, label),
+                partial(_add_to_log, arrived, log),
+            )
+
+    hour = period_no("event_ts", HOUR).alias("hour")
+    signal = ["source", "origin_id", "user_id", "event_ts", hour]
+    begun = app_events(records, [CHECKOUT]).select(*signal)
+    bought = billing_events(subscription_rows, PURCHASES).select(*signal)
+    signals = begun.union(bought).where(F.isnotnull("user_id"))
+    return start_stream(signals, settle, schedule.stage("stream"))
 
 
 def settle_checkouts(checkouts: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -47,31 +83,28 @@ def settle_checkouts(checkouts: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
-def start_checkout_matcher(
-    records: DataFrame, subscription_rows: DataFrame, table: KeyedTable, schedule: Schedule
-) -> StreamingQuery:
-    """Keep the outcome of every checkout current as either feed arrives."""
-    log = Folder(table.spark, schedule.stage("signals").checkpoint)
+def _near(signals: DataFrame, arrived: DataFrame, hours_after: int) -> DataFrame:
+    """The signals from the hour before an arrival of the same user to ``hours_after`` it."""
+    hours = F.explode(F.sequence(F.col("hour") - 1, F.col("hour") + hours_after))
+    touched = arrived.select("user_id", hours.alias("hour")).distinct()
+    return lookup_join(signals, touched, ["user_id", "hour"], "left_semi")
 
-    def settle(batch: DataFrame, label: str) -> None:
-        path = append_batch(log, label, batch.sortWithinPartitions("hour").write.parquet)
-        arrived = read_table(table.spark, path, batch.schema)
-        first, last = arrived.agg(F.min("hour"), F.max("hour")).first()
-        if first is None:
-            return
-        logged = read_table(table.spark, log.path, arrived.schema)
 
-        def nearby(source: str, hours_after: int) -> DataFrame:
-            hours = F.explode(F.sequence(F.col("hour") - 1, F.col("hour") + hours_after))
-            touched = arrived.select("user_id", hours.alias("hour")).distinct()
-            is_wanted = (F.col("source") == source) & F.col("hour").between(first - 1, last + 1)
-            return lookup_join(logged.where(is_wanted), touched, ["user_id", "hour"], "left_semi")
+def _with_logged(arrived: DataFrame, log: Folder) -> DataFrame:
+    """The arrived signals, and the logged ones of every month within an hour of any of them."""
+    folders = set(log.names())
+    if folders:
+        times = arrived.selectExpr(
+            "explode(array(event_ts - INTERVAL 1 HOUR, event_ts + INTERVAL 1 HOUR)) AS time"
+        )
+        months = times.agg(F.collect_set(utc_month("time").cast("string"))).first()[0]
+        folders &= {f"month={month}" for month in months}
+    if not folders:
+        return arrived
+    reader = log.spark.read.schema(arrived.schema)
+    return arrived.union(reader.parquet(*[log.child(name).path for name in folders]))
 
-        table.upsert(settle_checkouts(nearby(APP, 0), nearby(BILLING, 1)), label)
 
-    hour = period_no("event_ts", HOUR).alias("hour")
-    signal = ["source", "origin_id", "user_id", "event_ts", hour]
-    checkouts = app_events(records, [CHECKOUT]).select(*signal)
-    purchases = billing_events(subscription_rows, PURCHASES).select(*signal)
-    signals = checkouts.union(purchases).where(F.isnotnull("user_id"))
-    return start_stream(signals, settle, schedule.stage("stream"))
+def _add_to_log(arrived: DataFrame, log: Folder) -> None:
+    by_month = arrived.withColumn("month", utc_month("event_ts")).hint("rebalance", "month")
+    by_month.write.partitionBy("month").parquet(log.path, mode="append")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventmill.folders import staged
 from eventmill.operators.enrichment import enrich
-from eventmill.operators.events import (
+from eventmill.operators.records import (
     LANDED_POSITION,
     accepted,
     app_events,
@@ -19,13 +19,13 @@ from eventmill.operators.events import (
     with_parameters,
     without_accepted_fields,
 )
-from eventmill.operators.plumbing import spread
 from eventmill.operators.triggers import to_messages
 from eventmill.session import run_together
 from eventmill.sinks.error_log import ErrorLog
 from eventmill.sinks.event_table import EventTable
 from eventmill.sinks.topic import Topic
 from eventmill.sinks.wide_table import WideTable
+from eventmill.sizes import spread
 from eventmill.streaming.runner import Schedule, start_stream
 from eventmill.vocabulary import TRIGGERS, TriggerNames
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventmill.folders import staged
-from eventmill.operators.events import UPLOAD_POSITION, check_uploads, loaded_events, rejected
 from eventmill.operators.notifications import loadable_uploads
+from eventmill.operators.records import UPLOAD_POSITION, check_uploads, loaded_events, rejected
 from eventmill.operators.triggers import to_messages
 from eventmill.schemas import LINEAGE
 from eventmill.session import run_together

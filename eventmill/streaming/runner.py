@@ -1,5 +1,6 @@
 """Starting streams whose micro-batches are written exactly once."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -7,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventmill.operators.plumbing import empty
-from eventmill.session import set_where_unset
+from eventmill.frames import empty
+from eventmill.session import defaults, local_settings
+
+_log = logging.getLogger(__name__)
 
 # No message is ever too late, so state is never dropped. RocksDB keeps it off the heap.
 _STATE_SETTINGS = {
@@ -16,6 +19,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -51,15 +55,12 @@ def start_stream(
         # The union takes the rows out of the stream's own session, which may lack adaptive
         # execution, and into ours.
         write(empty(spark, rows.schema).union(rows), f"{stream_id}-{batch_no}")
+        _log.info("finished batch %d of %s", batch_no, schedule.checkpoint)
 
     trigger = {"processingTime": schedule.every} if schedule.every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    borrowed = set_where_unset(spark, _STATE_SETTINGS)
-    try:
+    with defaults(spark, _STATE_SETTINGS | local_settings(spark)):
         return writer.option("checkpointLocation", schedule.checkpoint).start()
-    finally:
-        for name in borrowed:
-            spark.conf.unset(name)
 
 
 def finish(*streams: StreamingQuery) -> None:

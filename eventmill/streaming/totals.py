@@ -14,7 +14,7 @@ from eventmill.folders import staged
 from eventmill.functions.amounts import parse_amount
 from eventmill.functions.json_fields import Kind
 from eventmill.functions.times import HOUR, period_no, utc_day
-from eventmill.operators.events import app_events
+from eventmill.operators.records import app_events
 from eventmill.operators.triggers import decode_messages, sound
 from eventmill.schemas import BIGINT, MONEY, TEXT, TIME, columns
 from eventmill.session import run_together

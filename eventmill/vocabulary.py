@@ -17,6 +17,7 @@ ONE_TIME_PURCHASE = "non_subscription_purchase"
 EXPIRED = "subscription_expired"
 CANCELLED = "subscription_cancelled"
 RENEWED = "subscription_renewed"
+BILLING_ISSUE = "billing_issue_detected"
 PURCHASES = (STARTED, ONE_TIME_PURCHASE)
 PAYWALL_VIEW = "paywall_view"
 CHECKOUT = "begin_checkout"

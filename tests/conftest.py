@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from eventmill.session import build_session
-from tests.support.frames import settings, write_dataset
+from tests.support.frames import NO_BROADCASTS, settings, write_dataset
 from tests.support.odd_rows import odd_tables
 
 
@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Far from UTC and off the full hour, to show that no result depends on it.
@@ -41,7 +42,7 @@ def odd_data(tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_large(spark):
     """Make every input count as too large to broadcast, so that joins shuffle and salt."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NO_BROADCASTS):
         yield
 
 

@@ -14,6 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from eventmill.plans.dataset import TABLES
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def write_table(path: Path, name: str, rows: list[dict]) -> None:
     """Write rows of one of the input tables; columns that a row lacks are null."""

@@ -6,9 +6,14 @@ import random
 from hypothesis import strategies as st
 
 _spaces = st.sampled_from(["", "", "", " ", "\n\t"])
-_strings = st.builds(json.dumps, st.text('ab^"\\:,[]{} 1.é\U0001f331', max_size=6), ensure_ascii=st.booleans())
-_numbers = st.from_regex(r"-?(0|[1-9][0-9]{0,19})(\.[0-9]{1,3})?([eE][+-]?[0-9]{1,2})?", fullmatch=True)
-_scalars = _strings | _numbers | _numbers.map(json.dumps) | st.sampled_from(["true", "false", "null"])
+_strings = st.builds(
+    json.dumps, st.text('ab^"\\:,[]{} 1.é\U0001f331', max_size=6), ensure_ascii=st.booleans()
+)
+_numbers = st.from_regex(
+    r"-?(0|[1-9][0-9]{0,19})(\.[0-9]{1,3})?([eE][+-]?[0-9]{1,2})?", fullmatch=True
+)
+_words = st.sampled_from(["true", "false", "null"])
+_scalars = _strings | _numbers | _numbers.map(json.dumps) | _words
 
 
 def _objects(values):

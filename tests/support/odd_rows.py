@@ -13,7 +13,7 @@ from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
 from eventmill.schemas import CSV_HEADERS
-from tests.support.formats import micros_of
+from tests.brute_force.formats import micros_of
 
 START = datetime(2024, 1, 29, 23, 0, tzinfo=UTC)
 BUSY_USER = "u-000000000000"
@@ -21,6 +21,7 @@ USERS = ["0029", "29", "58e5", "U-1", "u-1", "u-1 ", "é", "\U0001f331", "\uffee
 USERS += [f"u-{number}" for number in range(2, 30)]
 BILLING_NAMES = ["subscription_started", "subscription_renewed", "non_subscription_purchase"] * 3
 BILLING_NAMES += ["subscription_cancelled", "subscription_expired"] * 3
+BILLING_NAMES += ["billing_issue_detected"] * 2
 BILLING_NAMES += ["subscription_refunded", "Subscription_Started", "first_event", "", None]
 APP_NAMES = ["first_open", "paywall_view", "begin_checkout", "screen_view", "search"] * 3
 APP_NAMES += ["first_event", "app_exception", "share", "FIRST_OPEN", "bought", "", None]
@@ -133,7 +134,9 @@ class _Maker(random.Random):
         def entry() -> str:
             value = f'{{"string_value":{self.scalar("home", "settings", "")}}}'
             key = self.choice(["placement", "screen"])
-            return self.mostly(f'{{"key":"{key}","value":{self.mostly(value, ["7"])}}}', ["1", "null"])
+            return self.mostly(
+                f'{{"key":"{key}","value":{self.mostly(value, ["7"])}}}', ["1", "null"]
+            )
 
         names = '"mobile_marketing_name":"Marketed","mobile_model_name":"M-1"'
         members = {
@@ -154,7 +157,15 @@ class _Maker(random.Random):
         elements = [self.app_record() for _ in range(self.randrange(longest))]
         text = self.choice(["[", " \n[ "]) + self.choice([",", " ,\r\n\t"]).join(elements) + "]\n"
         cut = text[: self.randrange(len(text))]
-        faulty = [cut, cut, text + "x", text[:-2] + ",]", text[:-2] + " {}]", f'{{"a":{text}}}', "7"]
+        faulty = [
+            cut,
+            cut,
+            text + "x",
+            text[:-2] + ",]",
+            text[:-2] + " {}]",
+            f'{{"a":{text}}}',
+            "7",
+        ]
         return self.mostly(text, [*faulty, "", "plain text"], odds=0.45)
 
     def csv_file(self) -> bytes:
@@ -171,7 +182,9 @@ class _Maker(random.Random):
         return self.mostly(content, [b"", b"\n\n", content + b"\xff", content.rstrip()], odds=0.2)
 
     def archive(self) -> bytes:
-        members = {f"día/{no}.json": self.array_text(15).encode() for no in range(self.randrange(5))}
+        members = {
+            f"día/{no}.json": self.array_text(15).encode() for no in range(self.randrange(5))
+        }
         members |= self.mostly({}, [{"folder/": b""}, {"latin": b'[{}, "\xe9", {}]'}], odds=0.3)
         content = zip_of(members, self.choice([zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED]))
         return self.mostly(content, [content[:-30], b"", content.replace(b"North", b"South")], 0.2)
@@ -182,7 +195,9 @@ class _Maker(random.Random):
         return [
             {
                 "file_id": f"drop/ünï {number}/upload",
-                "content_type": self.mostly(kind, [None, "TEXT/CSV", "text/csv", "application/zip"]),
+                "content_type": self.mostly(
+                    kind, [None, "TEXT/CSV", "text/csv", "application/zip"]
+                ),
                 "created_at": self.minute(),
                 "content": content,
             }
@@ -196,7 +211,9 @@ class _Maker(random.Random):
                 "message_id": number,
                 "publish_time": self.minute() + timedelta(days=180),
                 "content_type": self.mostly(row["content_type"], types),
-                "file_id": self.mostly(row["file_id"], [None, "", "/", "gone", "drop/", "/x/y"], 0.15),
+                "file_id": self.mostly(
+                    row["file_id"], [None, "", "/", "gone", "drop/", "/x/y"], 0.15
+                ),
             }
             for number, row in enumerate(self.choices(objects, k=150))
         ]
@@ -228,6 +245,7 @@ class _Maker(random.Random):
             "user_first_touch_timestamp": self.integer(micros_of(self.moment())),
             "device_mobile_marketing_name": self.scalar("Marketed"),
             "device_mobile_model_name": self.scalar("M-1"),
+            "traffic_source_medium": self.scalar("organic", "Organic", ""),
         }
         for number in self.sample([0, 1, 2, 9, 10, 11, 10**20], self.randrange(6)):
             names = ("session_id", "screen", "engagement_time_msec", "product_id", "price", "Price")
@@ -262,7 +280,9 @@ class _Maker(random.Random):
         return self.with_copies(rows)
 
     def money(self) -> Decimal | None:
-        return self.choice([None, *map(Decimal, ["0", "1.000000001", "2.000000002", "-1.000000001"])])
+        return self.choice(
+            [None, *map(Decimal, ["0", "1.000000001", "2.000000002", "-1.000000001"])]
+        )
 
     def stored_event(self) -> dict:
         row = {"user_id": self.user(), "city": self.mostly(None, ["Stale"]), "state": None}
@@ -299,7 +319,9 @@ class _Maker(random.Random):
                 "city": self.choice(["Ås", "", None]),
                 "country": self.choice(["Far", "far", "(not set)", None]),
                 "os": self.choice(["IOS", "iOS", "Android", None]),
-                "install_date": self.mostly(micros_of(self.moment()), [None, -1, 0, 2**63 - 1], 0.2),
+                "install_date": self.mostly(
+                    micros_of(self.moment()), [None, -1, 0, 2**63 - 1], 0.2
+                ),
                 "profile_total_revenue_usd": self.money(),
                 "cancellation_reason": self.choice(REASONS),
                 "state": self.choice([*PRODUCTS, "Cancelled"]),
@@ -310,7 +332,9 @@ class _Maker(random.Random):
 
     def error_line(self) -> str:
         times = ["2024-03-08T23:58:26Z", "2024-03-09T00:00:00.5Z", "2024-03-08T23:59:59.9999999Z"]
-        row = self.csv_row() | {"event_datetime": self.choice([*BAD_TIMES, "May 5, 2024, 3:07 PM "])}
+        row = self.csv_row() | {
+            "event_datetime": self.choice([*BAD_TIMES, "May 5, 2024, 3:07 PM "])
+        }
         members = {
             "row": self.mostly(_text(row), ["null", "{}", "[]", '"{}"', '{"user_id":7.50}'], 0.3),
             "error": self.scalar("bad time: 'a:b'", "bad amount", " Bad time : x", "", "404"),

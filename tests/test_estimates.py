@@ -12,10 +12,19 @@ from pyspark.sql import functions as F
 from eventmill.models.churn import churn_scores
 from eventmill.models.newcomers import conversion_scores, value_estimates
 from eventmill.models.segments import ACTIVITIES
-from eventmill.plans import reports
+from eventmill.plans import estimates
 from eventmill.plans.dataset import Dataset
-from tests.support import formats
-from tests.support.brute_force import DAY, FIRSTS, PURCHASES, SECOND, by_user, groups, sound_messages
+from tests.brute_force import formats
+from tests.brute_force.profiles import sound_messages
+from tests.brute_force.rows import (
+    DAY,
+    FIRSTS,
+    PURCHASES,
+    SECOND,
+    by_user,
+    distinct_stored_events,
+    groups,
+)
 from tests.support.frames import assert_same_rows, rows_of, table_rows
 
 
@@ -25,8 +34,9 @@ def data_dir(request, sample_data, odd_data) -> str:
 
 
 def events_by_user(data_dir: str, distinct: bool = False) -> dict[str, list[dict]]:
-    rows = table_rows(data_dir, "stored_events")
-    return by_user({tuple(row.values()): row for row in rows}.values() if distinct else rows)
+    if distinct:
+        return by_user(distinct_stored_events(data_dir))
+    return by_user(table_rows(data_dir, "stored_events"))
 
 
 def test_reach_is_within_five_percent(spark, data_dir):
@@ -36,7 +46,9 @@ def test_reach_is_within_five_percent(spark, data_dir):
             day = row["event_ts"].date()
             for period in (("day", day), ("month", day.replace(day=1)), ("all", None)):
                 users[row["event_name"], *period].append(user)
-    result = {tuple(row[:3]): row for row in reports.approx_event_reach(spark, data_dir).collect()}
+    result = {
+        tuple(row[:3]): row for row in estimates.approx_event_reach(spark, data_dir).collect()
+    }
     assert result.keys() == users.keys()
     for key, found in users.items():
         assert result[key].n_rows == len(found)
@@ -45,10 +57,14 @@ def test_reach_is_within_five_percent(spark, data_dir):
 
 def test_delay_percentiles_stand_at_the_right_rank(spark, data_dir):
     by_name = groups(sound_messages(data_dir), itemgetter("event_name"))
-    result = {row.event_name: row for row in reports.approx_trigger_delay(spark, data_dir).collect()}
+    result = {
+        row.event_name: row for row in estimates.approx_trigger_delay(spark, data_dir).collect()
+    }
     assert result.keys() == by_name.keys()
     for name, found in by_name.items():
-        delays = sorted((message["publish_time"] - message["event_ts"]) // SECOND for message in found)
+        delays = sorted(
+            (message["publish_time"] - message["event_ts"]) // SECOND for message in found
+        )
         assert result[name].n_messages == len(delays)
         for percent in (50, 90, 99):
             estimate, slack = result[name][f"p{percent}_seconds"], 0.002 * len(delays) + 1
@@ -64,7 +80,9 @@ def test_heavy_users_are_all_found_and_no_light_ones(spark, data_dir):
             week = (row["event_ts"] - row["event_ts"].weekday() * DAY).date()
             counts[row["source"], week, user] += 1
             totals[row["source"], week] += 1
-    result = {tuple(row[:3]): row for row in reports.approx_heavy_users(spark, data_dir).collect()}
+    result = {
+        tuple(row[:3]): row for row in estimates.approx_heavy_users(spark, data_dir).collect()
+    }
     assert {key for key, n in counts.items() if n >= 0.01 * totals[key[:2]]} <= result.keys()
     for key, row in result.items():
         assert row.n_total == totals[key[:2]]
@@ -77,7 +95,9 @@ def test_parameter_cardinalities_are_within_five_percent(spark, data_dir):
         for key, value in (formats.parse_object(row["event_parameters"]) or {}).items():
             if (text := formats.as_text(value)) is not None:
                 values[key].append(text)
-    result = {row[0]: row for row in reports.approx_parameter_cardinality(spark, data_dir).collect()}
+    result = {
+        row[0]: row for row in estimates.approx_parameter_cardinality(spark, data_dir).collect()
+    }
     assert result.keys() == values.keys()
     for key, found in values.items():
         assert result[key].n_values == len(found)
@@ -85,7 +105,7 @@ def test_parameter_cardinalities_are_within_five_percent(spark, data_dir):
 
 
 def assert_ranks_well(scores: list[float], outcomes: list[bool], least_area: float) -> None:
-    """Scores are probabilities and, given enough of both outcomes, reach this area under the ROC."""
+    """Scores are probabilities and, given enough of both outcomes, reach this ROC area."""
     scores, outcomes = np.array(scores), np.array(outcomes, bool)
     assert ((scores >= 0) & (scores <= 1)).all()
     if min(outcomes.sum(), (~outcomes).sum()) >= 100:
@@ -98,15 +118,21 @@ def times_of(rows: list[dict], *names: str) -> list[datetime]:
 
 
 def test_churn_scores_rank_the_next_month(spark, data_dir):
-    cutoff, never = reports.CHURN_CUTOFF, datetime.min.replace(tzinfo=UTC)
+    cutoff, never = estimates.CHURN_CUTOFF, datetime.min.replace(tzinfo=UTC)
     expected = []
     for user, rows in events_by_user(data_dir).items():
-        good = [t for t in times_of(rows, "subscription_started", "subscription_renewed") if t < cutoff]
+        good = [
+            t for t in times_of(rows, "subscription_started", "subscription_renewed") if t < cutoff
+        ]
         bad = times_of(rows, "subscription_cancelled", "subscription_expired")
         if good and max(good) >= max((t for t in bad if t < cutoff), default=never):
-            expected.append({"user_id": user, "churned": any(cutoff <= t < cutoff + 30 * DAY for t in bad)})
-    rows = rows_of(reports.predict_churn(spark, data_dir))
-    assert_ranks_well([row.pop("churn_score") for row in rows], [row["churned"] for row in rows], 0.65)
+            expected.append(
+                {"user_id": user, "churned": any(cutoff <= t < cutoff + 30 * DAY for t in bad)}
+            )
+    rows = rows_of(estimates.predict_churn(spark, data_dir))
+    assert_ranks_well(
+        [row.pop("churn_score") for row in rows], [row["churned"] for row in rows], 0.65
+    )
     assert_same_rows(rows, expected)
 
 
@@ -118,11 +144,13 @@ def newcomers(data_dir: str, start: datetime, end: datetime):
 
 def test_conversion_scores_rank_later_newcomers(spark, data_dir):
     expected = []
-    for user, rows in newcomers(data_dir, *reports.CONVERSION_COHORT):
-        wait = min((t - user["opened_at"] for t in times_of(rows, *PURCHASES)), default=timedelta.max)
+    for user, rows in newcomers(data_dir, *estimates.CONVERSION_COHORT):
+        wait = min(
+            (t - user["opened_at"] for t in times_of(rows, *PURCHASES)), default=timedelta.max
+        )
         if wait >= DAY:
             expected.append(user | {"converted": wait < 30 * DAY})
-    rows = rows_of(reports.predict_conversion(spark, data_dir))
+    rows = rows_of(estimates.predict_conversion(spark, data_dir))
     scores = [row.pop("conversion_score") for row in rows]
     assert_ranks_well(scores, [row["converted"] for row in rows], 0.6)
     assert_same_rows(rows, expected)
@@ -130,10 +158,10 @@ def test_conversion_scores_rank_later_newcomers(spark, data_dir):
 
 def test_value_estimates_find_the_best_fifth_and_add_up(spark, data_dir):
     expected = []
-    for user, rows in newcomers(data_dir, *reports.VALUE_COHORT):
+    for user, rows in newcomers(data_dir, *estimates.VALUE_COHORT):
         counted = [row for row in rows if 7 * DAY <= row["event_ts"] - user["opened_at"] < 45 * DAY]
         expected.append(user | {"actual_usd": sum(row["proceeds_usd"] or 0 for row in counted)})
-    result = reports.predict_lifetime_value(spark, data_dir)
+    result = estimates.predict_lifetime_value(spark, data_dir)
     rows = rows_of(result.orderBy(F.desc("predicted_usd"), "user_id"))
     predicted = np.array([row.pop("predicted_usd") for row in rows])
     actual = np.array([float(row["actual_usd"]) for row in rows])
@@ -147,31 +175,38 @@ def test_value_estimates_find_the_best_fifth_and_add_up(spark, data_dir):
 @pytest.mark.parametrize(
     ("model", "dates", "observed_days"),
     [
-        (churn_scores, [reports.CHURN_CUTOFF], None),
-        (conversion_scores, reports.CONVERSION_COHORT, 1),
-        (value_estimates, reports.VALUE_COHORT, 7),
+        (churn_scores, [estimates.CHURN_CUTOFF], None),
+        (conversion_scores, estimates.CONVERSION_COHORT, 1),
+        (value_estimates, estimates.VALUE_COHORT, 7),
     ],
 )
 def test_scores_are_the_same_without_the_future(spark, sample_data, model, dates, observed_days):
     events = Dataset(spark, sample_data / "sf0.01").events()
     is_known = F.col("event_ts") < dates[0]
     if observed_days:
-        is_observed = F.col("event_ts") < F.col("opened") + F.expr(f"INTERVAL {24 * observed_days} HOURS")
+        is_observed = F.expr(f"event_ts < opened + INTERVAL {24 * observed_days} HOURS")
         is_known |= (F.col("opened") >= dates[0]) & is_observed
-    opens = events.where(F.col("event_name").isin(*FIRSTS)).groupBy("user_id").agg(F.min("event_ts").alias("opened"))
+    firsts = events.where(F.col("event_name").isin(*FIRSTS))
+    opens = firsts.groupBy("user_id").agg(F.min("event_ts").alias("opened"))
     past = events.join(opens, "user_id", "left").where(is_known).drop("opened")
-    with_future, without = ({row[0]: row[-1] for row in model(e, *dates).collect()} for e in (events, past))
+    with_future, without = (
+        {row[0]: row[-1] for row in model(e, *dates).collect()} for e in (events, past)
+    )
     assert len(set(with_future.values())) > 10
     assert without == pytest.approx(with_future, rel=1e-9)
 
 
 def test_segments_are_tight_and_distances_exact(spark, data_dir):
     counts = {
-        user: np.array([sum(r["event_name"] == a and r["source"] == "json" for r in rows) for a in ACTIVITIES])
+        user: np.array(
+            [sum(r["event_name"] == a and r["source"] == "json" for r in rows) for a in ACTIVITIES]
+        )
         for user, rows in events_by_user(data_dir, distinct=True).items()
     }
-    result = reports.segment_users(spark, data_dir).collect()
-    assert sorted(row[:2] for row in result) == sorted((u, n.sum()) for u, n in counts.items() if n.sum() >= 5)
+    result = estimates.segment_users(spark, data_dir).collect()
+    assert sorted(row[:2] for row in result) == sorted(
+        (u, n.sum()) for u, n in counts.items() if n.sum() >= 5
+    )
     points = np.array([counts[row.user_id] / row.n_events for row in result])
     segments = np.array([row.segment for row in result])
     centres = {segment: points[segments == segment].mean(axis=0) for segment in set(segments)}

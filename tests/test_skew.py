@@ -1,6 +1,7 @@
 """The operators for hot keys: same results as the plain ones, with the work spread out."""
 
 import random
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -15,7 +16,7 @@ from eventmill.operators.as_of import as_of_join
 from eventmill.operators.components import connected_components
 from eventmill.operators.skew import HotKeys, lookup_join
 from eventmill.plans.dataset import Dataset
-from tests.support.brute_force import journey_purchase_probability
+from tests.brute_force.catalog import EXPECTED
 from tests.support.frames import assert_same_rows, rows_of, settings
 
 
@@ -31,17 +32,24 @@ def dimension(spark):
     return spark.range(0, 500, 2).selectExpr("id AS key", "id * 7 AS value")
 
 
+def largest_share(rows) -> float:
+    """How much of the hot key's rows the busiest task of the last stage has."""
+    placed = rows_of(rows.withColumn("task", F.spark_partition_id()))
+    loads = Counter(row["task"] for row in placed if row["key"] == 0)
+    return max(loads.values()) / loads.total()
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(as_if_large, facts, dimension, how):
     assert len(HotKeys.find(facts, ["key"]).ways) == 2
-    assert_same_rows(lookup_join(facts, dimension, ["key"], how), rows_of(facts.join(dimension, "key", how)))
+    assert_same_rows(
+        lookup_join(facts, dimension, ["key"], how), rows_of(facts.join(dimension, "key", how))
+    )
 
 
 def test_salted_join_spreads_a_hot_key_over_tasks(spark, as_if_large, facts, dimension):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = lookup_join(facts, dimension, ["key"]).withColumn("task", F.spark_partition_id())
-        loads = [row["count"] for row in joined.where("key = 0").groupBy("task").count().collect()]
-    assert max(loads) < sum(loads) / 2
+        assert largest_share(lookup_join(facts, dimension, ["key"])) < 0.5
 
 
 def test_small_dimension_is_broadcast_without_salt(facts, dimension):
@@ -54,14 +62,18 @@ def series(spark):
     chance = random.Random(3)
     amounts = [None, Decimal("0.000000001"), Decimal(-2), Decimal(5)]
     rows = [
-        (chance.choice(["hot", "hot", "a", "b", None]), chance.randrange(-50, 200), no, chance.choice(amounts))
+        (
+            chance.choice(["hot", "hot", "a", "b", None]),
+            chance.randrange(-50, 200),
+            no,
+            chance.choice(amounts),
+        )
         for no in range(600)
     ]
-    frame = spark.createDataFrame(rows, "key string, time long, no long, amount decimal(38,9)")
-    return frame.withColumn("slice", F.floor(F.col("time") / 10))
+    return spark.createDataFrame(rows, "key string, time long, no long, amount decimal(38,9)")
 
 
-def test_sliced_scans_equal_plain_windows(series):
+def test_sliced_scans_equal_plain_windows(as_if_large, series):
     amount, number = F.col("amount"), F.col("no")
     window = Window.partitionBy("key").orderBy("time", "no")
     before = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -76,7 +88,15 @@ def test_sliced_scans_equal_plain_windows(series):
     }
     scans = {name: scan for name, (scan, _) in pairs.items()}
     expected = series.withColumns({name: plain for name, (_, plain) in pairs.items()})
-    assert_same_rows(ordered.SlicedWindow(["key"], ["time", "no"]).apply(series, **scans), rows_of(expected))
+    assert_same_rows(
+        ordered.SlicedWindow(["key"], ["time", "no"]).apply(series, **scans), rows_of(expected)
+    )
+
+
+def test_sliced_window_spreads_a_hot_key_over_tasks(spark, as_if_large, facts):
+    window = ordered.SlicedWindow(["key"], ["id"])
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert largest_share(window.apply(facts, n=ordered.running_count(F.lit(1)))) < 0.5
 
 
 @pytest.mark.parametrize("within", [None, HOUR, 7 * MINUTE])
@@ -85,7 +105,9 @@ def test_as_of_join_equals_search_among_all_pairs(spark, as_if_large, within):
 
     def points(count):
         keys = ["hot", "a", "b", None]
-        return [(no, chance.choice(keys), chance.randrange(-99, 900) * MINUTE) for no in range(count)]
+        return [
+            (no, chance.choice(keys), chance.randrange(-99, 900) * MINUTE) for no in range(count)
+        ]
 
     copies = [(no, "hot", 500 * MINUTE) for no in range(1000, 1400)]
     probes, changes = points(600) + copies, points(90)
@@ -109,7 +131,9 @@ def materialized(spark, rows):
 def test_components_of_a_long_chain_a_star_and_a_loner(spark, as_if_large, one_task_edges):
     chain = [(f"chain-{no}", f"chain-{no + 1}") for no in range(200)]
     star = [(f"star-{no}", "star-centre") for no in range(300)]
-    edges = spark.createDataFrame([*chain, *star, *star, (None, "loner-0")], "node string, other string")
+    edges = spark.createDataFrame(
+        [*chain, *star, *star, (None, "loner-0")], "node string, other string"
+    )
     labels = dict(connected_components(edges, one_task_edges).collect())
     assert len(labels) == 201 + 301 + 1
     assert len(set(labels.values())) == 3
@@ -118,6 +142,6 @@ def test_components_of_a_long_chain_a_star_and_a_loner(spark, as_if_large, one_t
 
 def test_journeys_with_too_many_names_for_one_matrix(spark, sample_data):
     data = str(sample_data / "sf0.001")
-    expected = list(journey_purchase_probability(data))
+    expected = list(EXPECTED["journey_purchase_probability"](data))
     result = purchase_probabilities(Dataset(spark, data).events(), dense_names=len(expected) - 2)
     assert_same_rows(result, expected)

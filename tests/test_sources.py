@@ -10,15 +10,17 @@ from itertools import chain, repeat
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from eventmill.jobs.exports import extract_prefixes, split_arrays
+from eventmill.operators.records import accepted, check_uploads
 from eventmill.sinks.error_log import ErrorLog
 from eventmill.sources.buckets import FolderBucket, TableBucket, inline_objects
 from eventmill.sources.exports import read_arrays
 from eventmill.sources.json_arrays import ArrayReader
 from eventmill.sources.uploads import read_uploads
-from tests.support import formats
-from tests.support.brute_force import pieces_of, prefixes_of
+from tests.brute_force import formats
+from tests.brute_force.uploads import pieces_of, prefixes_of
 from tests.support.frames import assert_same_rows, rows_of, table_rows
 from tests.support.json_texts import array_texts, damaged
 from tests.support.odd_rows import zip_of
@@ -35,14 +37,20 @@ def folder_bucket(spark, folder, files: dict[str, bytes]) -> FolderBucket:
 @given(array_texts, st.integers(), st.integers(1, 9))
 def test_array_reader_does_not_depend_on_chunks(text, seed, chunk_size):
     for content in (text.encode(), damaged(text, random.Random(seed)).encode()):
-        reader = ArrayReader(content[at : at + chunk_size] for at in range(0, len(content), chunk_size))
+        reader = ArrayReader(
+            content[at : at + chunk_size] for at in range(0, len(content), chunk_size)
+        )
         elements = [(element, end) for element, _, end in reader]
         assert (reader.status, elements) == formats.read_array(content)
 
 
 @pytest.mark.parametrize(
     ("head", "tail", "status"),
-    [(b"[", b"0]", "array"), (b'{"events":[', b"0]}", "other_json"), (b"[{oops},", b"0]", "broken")],
+    [
+        (b"[", b"0]", "array"),
+        (b'{"events":[', b"0]}", "other_json"),
+        (b"[{oops},", b"0]", "broken"),
+    ],
 )
 def test_array_reader_needs_little_memory(head, tail, status):
     chunk = (json.dumps({"trace": "x" * 1000}) + ",").encode() * 100
@@ -67,12 +75,16 @@ def test_array_reader_needs_little_memory(head, tail, status):
 @given(texts=st.lists(array_texts, min_size=40, max_size=40), seed=st.integers())
 def test_arrays_read_in_blocks_equal_arrays_read_whole(spark, block_bytes, texts, seed):
     chance = random.Random(seed)
-    texts = texts + [json.dumps(["\\" * count + '",', 1, {"a": "\\" * count}]) for count in range(9)]
+    texts = texts + [
+        json.dumps(["\\" * count + '",', 1, {"a": "\\" * count}]) for count in range(9)
+    ]
     texts += [damaged(text, chance) for text in texts * 3] + ["[1,,2]", "[,1]", "[1,]", "[1],[2]"]
     files = spark.createDataFrame(enumerate(texts), "file_id string, content string")
     arrays = read_arrays(inline_objects(files), block_bytes=block_bytes)
     read = {str(number): formats.read_array(text.encode()) for number, text in enumerate(texts)}
-    assert dict(arrays.files.collect()) == {file_id: status for file_id, (status, _) in read.items()}
+    assert dict(arrays.files.collect()) == {
+        file_id: status for file_id, (status, _) in read.items()
+    }
     expected = [
         {"file_id": file_id, "pos": pos, "text": text, "end_byte": end}
         for file_id, (_, elements) in read.items()
@@ -82,7 +94,9 @@ def test_arrays_read_in_blocks_equal_arrays_read_whole(spark, block_bytes, texts
 
 
 EXPORTS = {
-    "in/big one.json": json.dumps([{"n": n, "t": "é]," * (n % 7)} for n in range(300)], indent=1).encode(),
+    "in/big one.json": json.dumps(
+        [{"n": n, "t": "é]," * (n % 7)} for n in range(300)], indent=1
+    ).encode(),
     "in/numbers.json": b"[" + b"1" * 99 + b"," + b"2" * 898 + b"e+5]",
     "in/cut.json": b'[{"a":1},{"b":',
     "object.json": b'{"a":[1,2]}',
@@ -100,11 +114,16 @@ def test_exports_in_a_folder_become_array_files(spark, tmp_path, job, expect, lo
     objects = folder_bucket(spark, tmp_path / "exports", EXPORTS).objects()
     errors = ErrorLog(spark, str(tmp_path / "errors"))
     result = job(objects, str(tmp_path / "out"), errors, [100, 1000], block_bytes=128)
-    expected = [row for name, content in EXPORTS.items() for row in expect(name, content, [100, 1000])]
+    expected = [
+        row for name, content in EXPORTS.items() for row in expect(name, content, [100, 1000])
+    ]
     assert_same_rows(result, expected)
-    written = [path.read_text("utf-8") for path in (tmp_path / "out").rglob("part-*")]
-    assert sorted(written) == sorted(row["array_json"] + "\n" for row in expected)
-    assert sorted(f"{e.error} {e.file_id}" for e in errors.entries("file_id string").collect()) == logged
+    manifest = spark.read.json([str(path) for path in tmp_path.glob("out/_manifest/*.json")])
+    written = [(f.file_id, (tmp_path / "out" / f.path).read_bytes()) for f in manifest.collect()]
+    assert sorted(written) == sorted((r["file_id"], r["array_json"].encode()) for r in expected)
+    assert sorted(
+        f"{e.error} {e.file_id}" for e in errors.entries("file_id string").collect()
+    ) == logged
 
 
 def test_array_files_never_overwrite(spark, tmp_path):
@@ -119,11 +138,17 @@ def records_of(objects, **options) -> list[dict]:
 
 
 @pytest.mark.parametrize("split_bytes", [100, 1 << 20])
-def test_uploads_read_alike_from_table_and_folder_in_any_splits(spark, tmp_path, odd_data, split_bytes):
+def test_uploads_read_alike_from_table_and_folder_in_any_splits(
+    spark, tmp_path, odd_data, split_bytes
+):
     files = {row["file_id"]: row["content"] for row in table_rows(odd_data, "bucket_objects")}
     table = TableBucket(spark, f"{odd_data}/bucket_objects.parquet")
     announced = spark.createDataFrame(
-        [(kind, name) for kind in ("text/csv", "application/zip") for name in (*files, "gone", None)],
+        [
+            (kind, name)
+            for kind in ("text/csv", "application/zip")
+            for name in (*files, "gone", None)
+        ],
         "content_type string, file_id string",
     )
     expected = records_of(table.fetch(announced))
@@ -135,7 +160,9 @@ def test_an_announced_id_cannot_leave_the_folder(spark, tmp_path):
     (tmp_path / "outside.csv").write_text("a\n1\n")
     bucket = folder_bucket(spark, tmp_path / "bucket", {"dir/inside.csv": b"a\n1\n"})
     ids = ["../outside.csv", str(tmp_path / "outside.csv"), "dir", "dir/inside.csv/x", "x" * 5000]
-    announced = spark.createDataFrame([("text/csv", i) for i in ids], "content_type string, file_id string")
+    announced = spark.createDataFrame(
+        [("text/csv", i) for i in ids], "content_type string, file_id string"
+    )
     assert [row["status"] for row in records_of(bucket.fetch(announced))] == ["missing_object"] * 5
 
 
@@ -148,7 +175,10 @@ def test_all_compression_methods_load_and_an_encrypted_member_is_broken(spark, t
         archive.writestr("a", "[1,2]")
         archive.infolist()[0].flag_bits |= 1
     objects = folder_bucket(spark, tmp_path, files | {"locked.ZIP": locked.getvalue()}).objects()
-    members = {row["file_id"]: (row["status"], row["n_elements"]) for row in records_of(objects, status_only=True)}
+    members = {
+        row["file_id"]: (row["status"], row["n_elements"])
+        for row in records_of(objects, status_only=True)
+    }
     assert members == dict.fromkeys(files, ("array", 2)) | {"locked.ZIP": ("broken", 0)}
 
 
@@ -158,3 +188,12 @@ def test_no_damage_to_an_archive_stops_the_read(spark, tmp_path):
     files = {f"{at}.zip": intact[:at] + b"\xff" + intact[at + 1 :] for at in range(len(intact))}
     records = records_of(folder_bucket(spark, tmp_path, files).objects(), split_bytes=50)
     assert {row["file_id"] for row in records if row["status"]} == set(files)
+
+
+def test_the_records_of_one_large_member_are_checked_by_many_tasks(spark, tmp_path):
+    member = json.dumps([{"event_timestamp": number} for number in range(40_000)])
+    objects = folder_bucket(spark, tmp_path, {"large.zip": zip_of({"all.json": member})}).objects()
+    checked = accepted(check_uploads(read_uploads(objects)))
+    loads = [n for _, n in checked.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 40_000
+    assert max(loads) < sum(loads) / 2

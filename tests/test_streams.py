@@ -1,16 +1,18 @@
 """Streams give the batch result for any arrival order, batching, restart or crash."""
 
+import json
 import random
 import time
 from collections import Counter
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from eventmill.catalog import PLANS
 from eventmill.jobs.profile_tables import write_cancellation_reasons
 from eventmill.plans import dataset
-from eventmill.plans.catalog import PLANS
 from eventmill.plans.dataset import Dataset, Workspace
 from eventmill.sinks.error_log import ErrorLog
 from eventmill.sinks.event_table import EventTable
@@ -18,11 +20,22 @@ from eventmill.sinks.keyed_table import KeyedTable
 from eventmill.sinks.topic import Topic
 from eventmill.sinks.wide_table import WideTable
 from eventmill.streaming.feeds import start_widener
-from eventmill.streaming.loader import LoaderOutputs, account_per_file, start_loader
+from eventmill.streaming.loader import account_per_file, start_loader
 from eventmill.streaming.profile_updater import start_profile_updater
 from eventmill.streaming.runner import Schedule, finish
-from tests.support import brute_force
-from tests.support.brute_force import EXPECTED, in_comparable_form
+from tests.brute_force.catalog import EXPECTED
+from tests.brute_force.formats import micros_of
+from tests.brute_force.profiles import all_messages
+from tests.brute_force.rows import (
+    FIRSTS,
+    UPDATES,
+    by_user,
+    in_comparable_form,
+    landed_app,
+    landed_events,
+    pick,
+    valid,
+)
 from tests.support.frames import assert_same_rows, rows_of, table_rows, write_table
 
 FEEDS = ("subscription_rows", "app_records")
@@ -80,19 +93,25 @@ def test_restarts_and_repeated_batches_do_not_change_the_result(spark, work, inb
     assert_same_rows(rows, list(EXPECTED[name](odd_data)))
 
 
-@pytest.mark.parametrize("write", [(EventTable, "append"), (Topic, "publish"), (ErrorLog, "append")])
+@pytest.mark.parametrize(
+    "write", [(EventTable, "append"), (Topic, "publish"), (ErrorLog, "append")]
+)
 def test_loader_recovers_from_a_crash_between_its_writes(spark, work, odd_data, monkeypatch, write):
-    data, outputs = Dataset(spark, odd_data), LoaderOutputs(work.events(), work.topic(), work.errors())
+    data, outputs = Dataset(spark, odd_data), work.loader_outputs()
 
     def load():
-        finish(start_loader(data.stream("file_notifications"), data.bucket(), outputs, work.schedule()))
+        finish(
+            start_loader(data.stream("file_notifications"), data.bucket(), outputs, work.schedule())
+        )
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+    with monkeypatch.context() as patch, pytest.raises(
+        StreamingQueryException, match="made-up crash"
+    ):
         patch.setattr(*write, crash)
         load()
     load()
     counts = account_per_file(data.read("file_notifications"), outputs)
-    assert_same_rows(counts, list(brute_force.ingest_restart_recovery(odd_data)))
+    assert_same_rows(counts, list(EXPECTED["ingest_restart_recovery"](odd_data)))
 
 
 @pytest.mark.parametrize("failing_key", ["user_id", "state"])
@@ -110,10 +129,12 @@ def test_state_counts_recover_from_a_crash_between_their_tables(
             )
             PLANS["stream_state_counts"](spark, str(inbox))
         result = PLANS["stream_state_counts"](spark, str(inbox))
-    assert_same_rows(result, brute_force.stream_state_counts(odd_data))
+    assert_same_rows(result, EXPECTED["stream_state_counts"](odd_data))
 
 
-def test_updater_builds_on_existing_profiles_and_reports_unusable_messages(spark, work, inbox, odd_data):
+def test_updater_builds_on_existing_profiles_and_reports_unusable_messages(
+    spark, work, inbox, odd_data
+):
     data, profiles = Dataset(spark, odd_data), work.profiles()
     profiles.replace(data.profiles())
     for wave in range(WAVES):
@@ -123,16 +144,16 @@ def test_updater_builds_on_existing_profiles_and_reports_unusable_messages(spark
             filled = write_cancellation_reasons(data.events(), profiles)
     reasons = {row.user_id: row.cancellation_reason for row in filled.collect()}
     expected = [
-        brute_force.pick(row, " ".join(result.columns), cancellation_reason=reasons.get(row["user_id"]))
-        for row in brute_force.merge_triggers_into_profiles(odd_data)
+        pick(row, " ".join(result.columns), cancellation_reason=reasons.get(row["user_id"]))
+        for row in EXPECTED["merge_triggers_into_profiles"](odd_data)
     ]
     assert_same_rows(result, expected)
 
-    handled = (*brute_force.FIRSTS, *brute_force.UPDATES)
+    handled = (*FIRSTS, *UPDATES)
     reported = work.errors().entries("message_id long").select("message_id", "error")
     assert sorted(reported.collect()) == sorted(
         (message["message_id"], message["reason"] or "unhandled_name")
-        for message in brute_force.messages(odd_data)
+        for message in all_messages(odd_data)
         if message["reason"] or message["event_name"] not in handled
     )
 
@@ -147,10 +168,32 @@ def test_published_messages_drive_a_running_updater(spark, work, odd_data):
             time.sleep(0.2)
     finally:
         stream.stop()
-    openers = brute_force.by_user(brute_force.valid(brute_force.landed(odd_data), *brute_force.FIRSTS))
+    openers = by_user(valid(landed_events(odd_data), *FIRSTS))
     assert Counter(row.user_id for row in profiles.read().collect()) == Counter(list(openers))
 
 
+def test_a_late_purchase_settles_a_checkout_of_the_month_before(spark, work, tmp_path):
+    begun = datetime(2024, 1, 31, 23, 30, tzinfo=UTC)
+    body = {"event_name": "begin_checkout", "user_id": "u-1", "event_timestamp": micros_of(begun)}
+    purchase = {
+        "row_id": 7,
+        "user_id": "u-1",
+        "event_name": "subscription_started",
+        "event_datetime": "February 1, 2024, 12:30 AM",
+    }
+    waves = [
+        {"app_records": [{"record_id": 1, "body": json.dumps(body)}]},
+        {"subscription_rows": [purchase]},
+    ]
+    outcomes = []
+    for number, wave in enumerate(waves):
+        for name in FEEDS:
+            write_table(tmp_path / name / f"{number}.parquet", name, wave.get(name, []))
+        result = PLANS["stream_checkout_outcomes"](spark, str(tmp_path))
+        outcomes += result.select("row_id", "abandoned").collect()
+    assert outcomes == [(None, True), (7, False)]
+
+
 def test_wide_table_grows_and_keeps_what_has_no_column(spark, work, tmp_path):
     bodies = [
         '{"event_timestamp":1,"a":{"b":"x"},"none":null}',
@@ -161,7 +204,9 @@ def test_wide_table_grows_and_keeps_what_has_no_column(spark, work, tmp_path):
     for number, body in enumerate(bodies):
         path = tmp_path / "app_records.parquet" / f"{number}.parquet"
         write_table(path, "app_records", [{"record_id": number, "body": body}])
-        finish(start_widener(Dataset(spark, tmp_path).stream("app_records"), table, work.schedule()))
+        finish(
+            start_widener(Dataset(spark, tmp_path).stream("app_records"), table, work.schedule())
+        )
     held = {(column.flat_key, column.sql_type): column.name for column in table.parameter_columns()}
     rows = table.read().orderBy("record_id").collect()
     assert {slot: [row[name] for row in rows] for slot, name in held.items()} == {
@@ -177,11 +222,13 @@ def test_wide_table_grows_and_keeps_what_has_no_column(spark, work, tmp_path):
 def test_wide_table_holds_every_value(spark, work, data_dir):
     rows = {row.record_id: row for row in PLANS["parameters_wide_table"](spark, data_dir).collect()}
     columns = WideTable(spark, work.path("parameters")).parameter_columns()
-    events = brute_force.valid(brute_force.landed_app(data_dir))
+    events = valid(landed_app(data_dir))
     assert len(rows) == len(events)
     for event in events:
         row = rows[event["record_id"]]
-        held = {column.flat_key: row[column.name] for column in columns if row[column.name] is not None}
+        held = {
+            column.flat_key: row[column.name] for column in columns if row[column.name] is not None
+        }
         assert held.keys() == {key for key, leaf in event["flat"].items() if leaf is not None}
         for key, value in held.items():
             leaf = event["flat"][key]

@@ -15,8 +15,9 @@ from eventmill.functions import times
 from eventmill.functions.amounts import add_amounts, parse_amount
 from eventmill.functions.encoding import from_base64, json_object, to_base64
 from eventmill.functions.flatten import flat_json, flat_leaves
-from eventmill.functions.json_fields import INTEGER, STRING, TEXT, with_json
-from tests.support import formats, odd_rows
+from eventmill.functions.json_fields import Kind, with_json
+from tests.brute_force import formats
+from tests.support import odd_rows
 from tests.support.frames import rows_of
 from tests.support.json_texts import damaged, json_texts
 
@@ -52,25 +53,40 @@ def test_csv_times_match_strptime(spark):
 
 
 def test_csv_times_follow_the_given_zone(spark):
-    seconds = apply(spark, lambda text: times.csv_seconds(text, "Asia/Tokyo"), ["May 5, 2024, 9:00 AM"])
+    seconds = apply(
+        spark, lambda text: times.csv_seconds(text, "Asia/Tokyo"), ["May 5, 2024, 9:00 AM"]
+    )
     assert seconds == [datetime(2024, 5, 5, tzinfo=UTC).timestamp()]
 
 
 def test_days_weeks_and_months_are_utc_before_the_epoch_too(spark):
     time = times.instant(-1)
-    periods = spark.range(1).select(times.utc_day(time), times.utc_week(time), times.utc_month(time))
+    periods = spark.range(1).select(
+        times.utc_day(time), times.utc_week(time), times.utc_month(time)
+    )
     assert tuple(periods.first()) == (date(1969, 12, 31), date(1969, 12, 29), date(1969, 12, 1))
 
 
 def test_amounts_match_decimal(spark):
     texts = [*odd_rows.GOOD_AMOUNTS, *odd_rows.BAD_AMOUNTS, "1e-99999999", "1e99999999", "-0.0e50"]
-    texts += ["9" * 29, "9" * 30, "9" * 29 + ".9999999995", "0" * 50 + "1", "1." + "3" * 60, "1e0003"]
+    texts += [
+        "9" * 29,
+        "9" * 30,
+        "9" * 29 + ".9999999995",
+        "0" * 50 + "1",
+        "1." + "3" * 60,
+        "1e0003",
+    ]
     expected = [formats.amount_of(text) for text in texts]
-    assert apply(spark, parse_amount, texts) == [None if a == formats.INVALID else a for a in expected]
+    assert apply(spark, parse_amount, texts) == [
+        None if a == formats.INVALID else a for a in expected
+    ]
 
 
 def test_adding_amounts_keeps_the_ninth_digit(spark):
-    doubled = apply(spark, lambda text: add_amounts(*[parse_amount(text)] * 2), ["1e-9", None, "2e28"])
+    doubled = apply(
+        spark, lambda text: add_amounts(*[parse_amount(text)] * 2), ["1e-9", None, "2e28"]
+    )
     assert doubled == [Decimal("2e-9"), 0, Decimal("4e28")]
 
 
@@ -92,17 +108,24 @@ def test_json_object_keeps_nulls_and_embeds_json(spark):
     assert [json.loads(text) for text in written] == expected
 
 
-SHAPE = {"a": TEXT, "b": INTEGER, "a_b": STRING, "c": {"a": TEXT, "b": [{"b": INTEGER}]}}
+SHAPE = {
+    "a": Kind.TEXT,
+    "b": Kind.INTEGER,
+    "a_b": Kind.STRING,
+    "c": {"a": Kind.TEXT, "b": [{"b": Kind.INTEGER}]},
+}
 
 
 def read_shape(value, shape):
     if isinstance(shape, dict):
-        return {k: read_shape(value.get(k), s) for k, s in shape.items()} if type(value) is dict else None
+        return {
+            k: read_shape(value.get(k), s) for k, s in shape.items()
+        } if type(value) is dict else None
     if isinstance(shape, list):
         return [read_shape(item, shape[0]) for item in value] if type(value) is list else None
-    if shape is STRING:
+    if shape is Kind.STRING:
         return value if type(value) is str else None
-    return formats.as_integer(value) if shape is INTEGER else formats.as_text(value)
+    return formats.as_integer(value) if shape is Kind.INTEGER else formats.as_text(value)
 
 
 def assert_fields_match(spark, texts):
@@ -122,7 +145,7 @@ def test_declared_fields_keep_the_spelling_and_kind_of_values(spark):
     values += ["0.99999999999999999999999999999999999999999", "-9223372036854775808.5", "1" * 2000]
     texts = [f'{{"a":{v},"b" : {v},"a\\u005fb":{v},"c":{{"b":[{{"b":{v}}}]}}}}' for v in values]
     texts += [f'{{"{key}":{value}}}' for key in SHAPE for value in values]
-    assert_fields_match(spark, texts + odd_rows.MALFORMED + ["{}{}", "{},{}", "﻿{}", None])
+    assert_fields_match(spark, texts + odd_rows.MALFORMED + ["{}{}", "{},{}", "\ufeff{}", None])
 
 
 @FEW_LARGE_EXAMPLES
@@ -130,7 +153,9 @@ def test_declared_fields_keep_the_spelling_and_kind_of_values(spark):
 def test_flattening_matches_the_paths_of_all_leaves(spark, texts, seed):
     texts = texts + [damaged(text, random.Random(seed)) for text in texts]
     values = [formats.parse_json(text) for text in texts]
-    expected = [None if value is formats.MALFORMED else formats.flattened(value) for value in values]
+    expected = [
+        None if value is formats.MALFORMED else formats.flattened(value) for value in values
+    ]
     flat = apply(spark, flat_json, texts)
     assert [row and formats.parse_object(row["json"]) for row in flat] == expected
     assert [row["n_keys"] for row in flat if row] == [len(e) for e in expected if e is not None]
