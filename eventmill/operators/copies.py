@@ -39,11 +39,18 @@ def missing_events(checked: DataFrame, stored: DataFrame) -> DataFrame:
     Nulls are equal. Only the stored events of the days that the records fall on are shuffled;
     the calendar bounds the number of these days.
     """
-    valid = accepted(checked)
     details = F.struct("origin_id", "event_ts", "body", *AMOUNTS, "cancellation_reason")
-    offered = valid.groupBy(*IDENTITY).agg(F.min_by(details, "origin_id").alias("details"))
+    offered = accepted(checked).select(*IDENTITY, details.alias("details"))
     day = utc_day(event_time(F.col("event_datetime"), in_seconds=F.col("source") == BILLING))
-    days = F.broadcast(valid.select(day.alias("day")).distinct())
-    known = stored.join(days, day == F.col("day"), "left_semi").select(*IDENTITY).distinct()
-    is_same = [offered[name].eqNullSafe(known[name]) for name in IDENTITY]
-    return offered.join(known, is_same, "left_anti").select(*IDENTITY, "details.*")
+    days = F.broadcast(offered.select(day.alias("day")).distinct())
+    known = stored.join(days, day == F.col("day"), "left_semi").select(*IDENTITY)
+    return (
+        offered.unionByName(known, allowMissingColumns=True)
+        .groupBy(*IDENTITY)
+        .agg(
+            F.min_by("details", "details.origin_id").alias("first_landed"),
+            F.bool_or(F.isnull("details")).alias("is_stored"),
+        )
+        .where(~F.col("is_stored"))
+        .select(*IDENTITY, "first_landed.*")
+    )

@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from eventmill.folders import Folder
 from eventmill.frames import conform, empty
-from eventmill.functions.times import utc_day
+from eventmill.functions.times import utc_day, utc_month
 from eventmill.schemas import EVENTS, columns
 from eventmill.session import run_together
 from eventmill.sinks.versions import FULL, PATCH, History, Snapshot, Version, live
@@ -24,13 +24,12 @@ _BYTES_PER_ROW = 48
 _DEFINITION = "_definition.json"
 _PATCHED_USERS = "_patched/users"
 _BYTES_PER_BUCKET = 64 * 1024 * MIB
-_FEWEST_BUCKETS = 4
-_WRITERS_PER_BUCKET = 4
+_SHARES_PER_BUCKET = 128
 _FOLDER_COLUMNS = columns(event_date=DateType(), user_bucket=IntegerType())
 
 
 class EventTable:
-    """Users are hashed into a fixed number of bucket folders, and each file is sorted by user.
+    """Users are hashed into bucket folders, one per 64 GiB, and each file is sorted by user.
 
     A lookup thus reads one bucket and skips most of it by Parquet statistics. Unlike in Spark's
     own bucketing, many tasks can write and read one bucket, so a user with a third of all events
@@ -69,8 +68,7 @@ class EventTable:
         follows ``expected_bytes``.
         """
         if not cls.exists(spark, path):
-            fewest = 1 if by_day else _FEWEST_BUCKETS
-            buckets = user_buckets or max(fewest, math.ceil(expected_bytes / _BYTES_PER_BUCKET))
+            buckets = user_buckets or max(1, math.ceil(expected_bytes / _BYTES_PER_BUCKET))
             schema = StructType([*EVENTS, *extra])
             definition = {"by_day": by_day, "user_buckets": buckets, "schema": schema.jsonValue()}
             Folder(spark, path).write_note(_DEFINITION, definition)
@@ -179,14 +177,15 @@ class EventTable:
 
     def _write(self, events: DataFrame, draft: Folder) -> None:
         partitions, placement = self._partition_columns(), self._placement()
-        # Days or else a salt share a hot user's bucket among tasks. Rebalancing then splits
-        # whatever is still too much for one file, and merges what is too little.
-        writer = F.pmod(F.xxhash64("event_ts"), F.lit(1 if self.by_day else _WRITERS_PER_BUCKET))
+        # A user's events of one day or month go into one file, so many tasks share a hot user.
+        # Rebalancing splits whatever is still too much for a file, and merges what is too little.
+        user_month = F.xxhash64("user_id", utc_month("event_ts"))
+        share = F.pmod(user_month, F.lit(1 if self.by_day else _SHARES_PER_BUCKET))
         (
             conform(events, self.schema)
-            .withColumns({"_writer": writer, **{name: placement[name] for name in partitions}})
-            .hint("rebalance", *partitions, "_writer")
-            .drop("_writer")
+            .withColumns({"_share": share, **{name: placement[name] for name in partitions}})
+            .hint("rebalance", *partitions, "_share")
+            .drop("_share")
             .sortWithinPartitions(*partitions, "user_id", "event_ts")
             .write.partitionBy(*partitions)
             .parquet(draft.path, mode="append")
