@@ -53,7 +53,7 @@ _OPTIONS = {
     "profiles": {"help": "folder of the profile table"},
     "records": {"help": "Parquet table of landed app records"},
     "rows": {"help": "Parquet table of landed subscription rows"},
-    "since": {"type": datetime.fromisoformat, "help": "UTC time to start from, if not the saved"},
+    "since": {"type": datetime.fromisoformat, "help": "UTC time to start from"},
     "size": {"type": byte_size, "help": "such as 32768, 512k or 1000m (default: 10m)"},
     "source": {"help": "the table, log, file or folder to read"},
     "stop_at": _time_option("of the last notifications before the stop"),

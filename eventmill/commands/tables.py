@@ -5,11 +5,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventmill.analytics.sketches import reach_by_period
 from eventmill.folders import Folder
 from eventmill.jobs import event_tables, profile_tables
+from eventmill.jobs.reach import daily_reach_table, store_daily_reach
 from eventmill.operators import enrichment
 from eventmill.operators.copies import without_copies
-from eventmill.schemas import HAS_PROFILE, N_COPIES, STORED_PROFILES, TRIGGER_MESSAGES
+from eventmill.schemas import HAS_PROFILE, LINEAGE, N_COPIES, STORED_PROFILES, TRIGGER_MESSAGES
 from eventmill.sinks.error_log import ErrorLog
 from eventmill.sinks.event_table import EventTable
 from eventmill.sinks.keyed_table import ProfileTable
@@ -32,10 +34,13 @@ TABLE_KINDS = {
 
 
 def create_event_table(
-    spark: SparkSession, source: str, events: str, user_buckets: int | None = None
+    spark: SparkSession, events: str, source: str | None = None, user_buckets: int | None = None
 ) -> None:
-    """Migrate events into a table partitioned by day and clustered by user."""
-    event_tables.migrate_events(read_events(spark, source), events, user_buckets)
+    """Create an event table partitioned by day and clustered by user, empty or from a source."""
+    if source:
+        event_tables.migrate_events(read_events(spark, source), events, user_buckets)
+    else:
+        EventTable.create(spark, events, LINEAGE, by_day=True, user_buckets=user_buckets)
 
 
 def create_profile_table(spark: SparkSession, source: str, profiles: str, errors: str) -> None:
@@ -98,9 +103,21 @@ def compact(spark: SparkSession, events: str) -> None:
     event_tables.rewrite_events(spark, events, events, lambda unchanged: unchanged)
 
 
+def sketch_reach(
+    spark: SparkSession, events: str, table: str, since: datetime | None = None
+) -> None:
+    """Store a sketch of the users per event name and day: for all days, or from one day on."""
+    store_daily_reach(read_events(spark, events), daily_reach_table(spark, table), since)
+
+
+def estimate_reach(spark: SparkSession, table: str) -> DataFrame:
+    """Estimate the users per event name by day, by month and overall from the stored sketches."""
+    return reach_by_period(daily_reach_table(spark, _existing(spark, table)).read())
+
+
 def superseded(spark: SparkSession, table: str) -> None:
     """Print the folders of a table that no new reader needs, and that its owner may delete."""
-    history = History(Folder(spark, table))
+    history = History(Folder(spark, _existing(spark, table)))
     for version in history.superseded():
         print(history.folder_of(version).path)
 
@@ -112,4 +129,11 @@ def lookup(spark: SparkSession, events: str, user_id: str) -> DataFrame:
 
 def read(spark: SparkSession, kind: str, table: str) -> DataFrame:
     """Fetch the current rows of a stored table, to look at them or export them."""
-    return TABLE_KINDS[kind](spark, table).read()
+    return TABLE_KINDS[kind](spark, _existing(spark, table)).read()
+
+
+def _existing(spark: SparkSession, path: str) -> str:
+    """A table that was never written reads as empty, which would hide a mistyped path."""
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(f"no table at {path}")
+    return path

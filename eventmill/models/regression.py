@@ -1,6 +1,7 @@
 """Fitting a generalized linear model to per-user features, and scoring other users with it."""
 
 from collections.abc import Sequence
+from itertools import compress
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -26,6 +27,9 @@ USAGE_EVENTS = (
 _MIN_EXAMPLES = 30
 # The penalty weighs as much as this many examples, so it fades as the data grows.
 _PRIOR_EXAMPLES = 2.0
+# A label counts as at most this many times the median positive one. Otherwise a shared account
+# or a mistyped amount would decide the whole fit.
+_OUTLIER_FACTOR = 30
 
 
 def log_count(condition: str) -> Column:
@@ -42,17 +46,22 @@ def fit_and_score(
     passes over the examples, each of which gathers only a features-by-features matrix. With too
     little to learn from, everyone gets the mean label. No score exceeds the greatest label.
     """
-    varies = ", ".join(f"max({name}) > min({name})" for name in features)
-    summary = examples.selectExpr(
-        "count(*)", "avg(label)", "min(label)", "max(label)", f"array({varies})"
-    )
-    n_examples, mean, least, greatest, is_varying = summary.first()
-    useful = [name for name, varying in zip(features, is_varying) if varying]
-    if n_examples < _MIN_EXAMPLES or least == greatest or not useful:
-        return users.withColumn("score", F.lit(mean or 0.0))
+    summary = examples.agg(
+        F.count("*").alias("n"),
+        F.avg("label").alias("mean"),
+        F.min("label").alias("least"),
+        F.max("label").alias("greatest"),
+        F.percentile_approx(F.nullifzero("label"), 0.5).alias("typical"),
+        F.array(*[F.max(name) > F.min(name) for name in features]).alias("varies"),
+    ).first()
+    useful = list(compress(features, summary.varies))
+    if summary.n < _MIN_EXAMPLES or summary.least == summary.greatest or not useful:
+        return users.withColumn("score", F.lit(summary.mean or 0.0))
+    ceiling = F.lit(min(summary.greatest, _OUTLIER_FACTOR * summary.typical))
     assembler = VectorAssembler(inputCols=useful, outputCol="features")
     learner = GeneralizedLinearRegression(
-        family=family, regParam=_PRIOR_EXAMPLES / n_examples, tol=1e-4, predictionCol="score"
+        family=family, regParam=_PRIOR_EXAMPLES / summary.n, tol=1e-4, predictionCol="score"
     )
-    scored = learner.fit(assembler.transform(examples)).transform(assembler.transform(users))
-    return scored.withColumn("score", F.least("score", F.lit(greatest))).drop("features")
+    tamed = examples.withColumn("label", F.least("label", ceiling))
+    scored = learner.fit(assembler.transform(tamed)).transform(assembler.transform(users))
+    return scored.withColumn("score", F.least("score", ceiling)).drop("features")

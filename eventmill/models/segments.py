@@ -1,6 +1,8 @@
 """Segments of users who use the app in similar ways."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +10,12 @@ from pyspark.sql import functions as F
 from eventmill.analytics.engagement import app_activity
 from eventmill.folders import materialize
 from eventmill.operators.copies import distinct_events
+from eventmill.session import run_together
 
 ACTIVITIES = ("screen_view", "content_view", "search", "content_save", "share", "notification_open")
 
+_STARTS = 5
+
 
 def usage_segments(events: DataFrame, n_segments: int = 4, min_events: int = 5) -> DataFrame:
     """Cluster users by the shares of their ``ACTIVITIES`` with k-means.
@@ -29,12 +34,22 @@ def usage_segments(events: DataFrame, n_segments: int = 4, min_events: int = 5)
         assigned = users.withColumn("segment", F.lit(0))
     else:
         points = VectorAssembler(inputCols=list(ACTIVITIES), outputCol="features").transform(users)
-        model = KMeans(k=n_segments, seed=1, predictionCol="segment").fit(points)
-        assigned = model.transform(points)
+        assigned = _tightest_model(points, n_segments).transform(points)
     centres = assigned.groupBy("segment").agg(
-        F.struct(*[F.avg(activity).alias(activity) for activity in ACTIVITIES]).alias("centre")
+        F.struct(*[F.avg(kind).alias(kind) for kind in ACTIVITIES]).alias("centre")
     )
-    squares = " + ".join(f"pow({activity} - centre.{activity}, 2)" for activity in ACTIVITIES)
+    squares = " + ".join(f"pow({kind} - centre.{kind}, 2)" for kind in ACTIVITIES)
     return assigned.join(F.broadcast(centres), "segment").selectExpr(
         "user_id", "n_events", "segment", f"sqrt({squares}) AS centre_distance"
     )
+
+
+def _tightest_model(points: DataFrame, n_segments: int) -> KMeansModel:
+    """The best of several starts, since one may end with two real groups in one segment."""
+
+    def fit(seed: int) -> KMeansModel:
+        # The block solver fails if there are fewer distinct points than segments.
+        return KMeans(k=n_segments, seed=seed, solver="row", predictionCol="segment").fit(points)
+
+    models = run_together(points.sparkSession, *[partial(fit, seed) for seed in range(_STARTS)])
+    return min(models, key=lambda model: model.summary.trainingCost)

@@ -108,7 +108,7 @@ def changed_profiles(folded: DataFrame, profiles: DataFrame) -> DataFrame:
 
     ``updated_at`` is the processing time, so that a refresh of the events also sees late changes.
     """
-    stored = profiles.join(folded, "user_id", "left_semi").selectExpr("user_id", "struct(*) AS old")
+    stored = profiles.selectExpr("user_id", "struct(*) AS old")
 
     def from_insert(column: str, value: str) -> str:
         return f"if(old IS NULL OR insert.place < old.created_by, {value}, old.{column})"

@@ -48,8 +48,13 @@ class HotKeys:
         return cls(keys, {key: math.ceil(n / part) for key, n in hot.items()})
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Give each row one ``SALT``. Unlike a random one, it is the same when a task is rerun."""
-        return rows.withColumn(SALT, F.spark_partition_id() % self._ways())
+        """Give each row one ``SALT``, by its numbers and times and, for copies, by its task.
+
+        Unlike a random salt, this one is the same when a task is rerun.
+        """
+        narrow = [name for name, kind in rows.dtypes if kind in ("bigint", "timestamp")]
+        lot = F.xxhash64(F.spark_partition_id(), *narrow)
+        return rows.withColumn(SALT, F.pmod(lot, self._ways()).cast("int"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every ``SALT`` that its key can have."""

@@ -5,11 +5,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmill.analytics import sketches
+from eventmill.jobs.reach import daily_reach_table, store_daily_reach
 from eventmill.models.churn import churn_scores
 from eventmill.models.newcomers import conversion_scores, value_estimates
 from eventmill.models.segments import usage_segments
 from eventmill.plans.dataset import Dataset, Workspace
-from eventmill.sources.tables import read_table
 
 # The dates that the plans use unless they are given others.
 CHURN_CUTOFF = datetime(2024, 6, 1, tzinfo=UTC)
@@ -23,10 +23,9 @@ def approx_event_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     Distinct counts cannot be added up, but sketches can. One is stored per name and day, and all
     periods are estimated from these alone, to about one percent.
     """
-    daily = sketches.daily_reach(Dataset(spark, data_dir).events())
-    path = Workspace(spark, "reach").path("daily")
-    daily.write.parquet(path)
-    return sketches.reach_by_period(read_table(spark, path, daily.schema))
+    table = daily_reach_table(spark, Workspace(spark, "reach").path("daily"))
+    store_daily_reach(Dataset(spark, data_dir).events(), table)
+    return sketches.reach_by_period(table.read())
 
 
 def approx_trigger_delay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,8 @@ _DEFINITION = "_definition.json"
 _PATCHED_USERS = "_patched/users"
 _BYTES_PER_BUCKET = 64 * 1024 * MIB
 _SHARES_PER_BUCKET = 128
+# Copies compress to nearly nothing, so bytes alone do not limit the work of reading a file.
+_MAX_ROWS_PER_FILE = 5_000_000
 _FOLDER_COLUMNS = columns(event_date=DateType(), user_bucket=IntegerType())
 
 
@@ -188,5 +190,6 @@ class EventTable:
             .drop("_share")
             .sortWithinPartitions(*partitions, "user_id", "event_ts")
             .write.partitionBy(*partitions)
+            .option("maxRecordsPerFile", _MAX_ROWS_PER_FILE)
             .parquet(draft.path, mode="append")
         )

@@ -36,15 +36,19 @@ class KeyedTable:
         self.keys = list(keys)
         self.upserts_per_rewrite = upserts_per_rewrite
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows or, with ``before``, those that the write of that label started from."""
+    def read(self, among: DataFrame | None = None, before: str | None = None) -> DataFrame:
+        """The current rows or, with ``before``, those that the write of that label started from.
+
+        With ``among``, only the rows of its non-null keys. They are picked out during the scan,
+        so a small batch does not shuffle a large table.
+        """
         versions = takewhile(lambda version: version.label != before, self.history.all())
-        return self._rows(list(versions))
+        return self._rows(list(versions), among)
 
-    def snapshot(self) -> Snapshot:
-        """The current rows, for a job that computes an upsert from them."""
+    def snapshot(self, among: DataFrame | None = None) -> Snapshot:
+        """Like ``read``, for a job that computes an upsert from the rows."""
         versions = self.history.all()
-        return Snapshot(self._rows(versions), versions)
+        return Snapshot(self._rows(versions, among), versions)
 
     def upsert(
         self, rows: DataFrame, label: str | None = None, based_on: Snapshot | None = None
@@ -76,16 +80,20 @@ class KeyedTable:
     def _key_faults(self, counts: DataFrame) -> DataFrame:
         return counts.where("count > 1")
 
-    def _rows(self, versions: list[Version]) -> DataFrame:
+    def _rows(self, versions: list[Version], among: DataFrame | None = None) -> DataFrame:
+        def scan(some: list[Version]) -> DataFrame:
+            rows = self.history.scan(some, self.schema)
+            return rows if among is None else rows.join(among, self.keys, "left_semi")
+
         if not versions:
             return empty(self.spark, self.schema)
         first, *later = live(versions)
-        base = self.history.scan([first], self.schema).drop("version")
+        base = scan([first]).drop("version")
         if not later:
             return base
         # Keys are compared as structs, so that a null equals a null.
         key = F.struct(*self.keys).alias("_key")
-        upserts = self.history.scan(later, self.schema)
+        upserts = scan(later)
         latest = F.max_by(F.struct(*self.schema.names), "version").alias("_row")
         untouched = base.select("*", key).join(upserts.select(key), "_key", "left_anti")
         return untouched.drop("_key").unionByName(upserts.groupBy(key).agg(latest).select("_row.*"))

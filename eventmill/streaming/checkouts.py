@@ -106,5 +106,5 @@ def _with_logged(arrived: DataFrame, log: Folder) -> DataFrame:
 
 
 def _add_to_log(arrived: DataFrame, log: Folder) -> None:
-    by_month = arrived.withColumn("month", utc_month("event_ts")).hint("rebalance", "month")
+    by_month = arrived.withColumn("month", utc_month("event_ts"))
     by_month.write.partitionBy("month").parquet(log.path, mode="append")

@@ -53,7 +53,7 @@ def start_loader(
 
     def load(new_files: DataFrame, label: str) -> None:
         with (
-            staged(new_files) as announced,
+            staged(new_files.hint("rebalance")) as announced,
             staged(check_uploads(read_uploads(bucket.fetch(announced)), zone)) as checked,
         ):
             run_together(

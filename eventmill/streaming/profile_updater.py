@@ -33,9 +33,10 @@ def start_profile_updater(
     """
 
     def store(batch: DataFrame, label: str) -> None:
-        with staged(batch) as groups:
-            current = profiles.snapshot()
-            changed = changed_profiles(groups.where("user_id IS NOT NULL"), current.rows)
+        with staged(batch.hint("rebalance")) as groups:
+            folded = groups.where("user_id IS NOT NULL")
+            current = profiles.snapshot(among=folded)
+            changed = changed_profiles(folded, current.rows)
             reports = groups.where("user_id IS NULL AND is_new").select("report.*")
             run_together(
                 profiles.spark,

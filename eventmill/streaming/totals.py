@@ -92,7 +92,7 @@ def start_state_counts(
 
     def move_users(settings: DataFrame, label: str) -> None:
         with staged(settings.groupBy("user_id").agg(F.max("setting").alias("latest"))) as offered:
-            known = users.read(before=label).join(offered, "user_id", "left_semi")
+            known = users.read(among=offered, before=label)
             compared = offered.join(known.withColumnRenamed("latest", "old"), "user_id", "left")
             moves = compared.where("old IS NULL OR latest > old")
             shares = moves.selectExpr(enter_and_leave).where("n_users <> 0")

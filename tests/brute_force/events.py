@@ -130,9 +130,8 @@ def subscription_survival(data):
     for period in subscription_periods(data):
         start, last_seen = period["started_at"], min(period["expired_at"] or end, end)
         if start < end:
-            cohorts[first_of_month(start)].append(
-                ((last_seen - start) // (7 * DAY), last_seen < end)
-            )
+            weeks, has_expired = (last_seen - start) // (7 * DAY), last_seen < end
+            cohorts[first_of_month(start)].append((weeks, has_expired))
     for month, lives in cohorts.items():
         survival = 1.0
         for week_no in sorted({weeks for weeks, _ in lives}):

@@ -120,9 +120,8 @@ def plan_switches(data):
     paid = valid(landed_billing(data), "subscription_started", "subscription_renewed")
     paid = sorted((e for e in paid if e["vendor_product_id"]), key=itemgetter("event_ts", "row_id"))
     pairs = [pair for rows in by_user(paid).values() for pair in zip(rows, rows[1:])]
-    for (old, new), found in groups(
-        pairs, lambda p: tuple(e["vendor_product_id"] for e in p)
-    ).items():
+    by_products = groups(pairs, lambda pair: tuple(e["vendor_product_id"] for e in pair))
+    for (old, new), found in by_products.items():
         if old != new:
             gaps = [(after["event_ts"] - before["event_ts"]) / DAY for before, after in found]
             yield {

@@ -44,12 +44,3 @@ def as_if_large(spark):
     """Make every input count as too large to broadcast, so that joins shuffle and salt."""
     with settings(spark, NO_BROADCASTS):
         yield
-
-
-@pytest.fixture(params=["sample", "odd"])
-def data_dir(request, sample_data, odd_data) -> str:
-    """The sample tables, then the odd ones; the latter also take the paths for large inputs."""
-    if request.param == "sample":
-        return str(sample_data / "sf0.01")
-    request.getfixturevalue("as_if_large")
-    return odd_data

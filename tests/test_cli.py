@@ -1,6 +1,7 @@
 """The command line, used as an operator would use it."""
 
 import shlex
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -8,8 +9,9 @@ import pytest
 from eventmill.catalog import COMMANDS, PLANS
 from eventmill.cli import build_parser, byte_size, main
 from tests.brute_force.catalog import EXPECTED
-from tests.brute_force.rows import landed_events, valid
-from tests.support.frames import assert_same_rows, table_rows
+from tests.brute_force.profiles import all_messages
+from tests.brute_force.rows import landed_app, landed_billing, landed_events, valid
+from tests.support.frames import assert_same_rows, rows_of, table_rows
 from tests.support.odd_rows import zip_of
 
 # Made-up uploads: one user signs up and buys, and one row has a date in the wrong form.
@@ -89,6 +91,7 @@ def test_a_watched_folder_becomes_profiles_and_enriched_events(run, fetch, tmp_p
 def test_bulk_loads_of_a_folder_can_be_deduplicated_in_place(run, fetch, tmp_path):
     upload(tmp_path, "march.csv", PURCHASE.encode())
     upload(tmp_path, "day.zip", zip_of({"events.json": SIGNUP}))
+    run("create-event-table --events ~/events --user-buckets 3")
     for command in ("load-csv", "load-zip", "load-zip --strict"):
         run(f"{command} --bucket ~/bucket --events ~/events --errors ~/errors")
     run("dedupe --source ~/events --events ~/events")
@@ -152,3 +155,26 @@ def test_exports_are_cut_to_the_given_size(run, tmp_path, odd_data, command, pla
     written = [path.read_bytes().decode() for path in tmp_path.glob("out/[!_]*/**/*.json")]
     rows = [row for row in EXPECTED[plan](odd_data) if row["budget_bytes"] == 32768]
     assert sorted(written) == sorted(row["array_json"] for row in rows)
+
+
+def test_sketching_recent_days_again_counts_nothing_twice(run, fetch, odd_data):
+    run("sketch-reach --events @stored_events --table ~/reach")
+    run("sketch-reach --events @stored_events --table ~/reach --since 2024-01-30T12:00")
+    at_once = rows_of(fetch(f"plan approx_event_reach --data-dir {odd_data}"))
+    assert_same_rows(fetch("estimate-reach --table ~/reach"), at_once)
+
+
+def test_rejected_rows_and_messages_share_one_log(run, fetch, odd_data):
+    run("load-rows --rows @subscription_rows --events ~/events --errors ~/error_lines")
+    run("quarantine-triggers --topic @trigger_messages --errors ~/error_lines")
+    failures = [row for row in landed_billing(odd_data) + all_messages(odd_data) if row["reason"]]
+    logged = fetch("plan error_log_summary --data-dir ~").groupBy("error_kind").sum("n_lines")
+    assert dict(logged.collect()) == Counter(row["reason"] for row in failures)
+
+
+def test_a_table_must_exist_to_be_read(run, fetch, odd_data):
+    with pytest.raises(FileNotFoundError):
+        run("read --kind parameters --table ~/wide")
+    run("widen-parameters --records @app_records --table ~/wide --checkpoint ~/progress")
+    stored = fetch("read --kind parameters --table ~/wide")
+    assert stored.count() == len(valid(landed_app(odd_data)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventmill.models.churn import churn_scores
 from eventmill.models.newcomers import conversion_scores, value_estimates
+from eventmill.models.regression import fit_and_score
 from eventmill.models.segments import ACTIVITIES
 from eventmill.plans import estimates
 from eventmill.plans.dataset import Dataset
@@ -24,8 +25,9 @@ from tests.brute_force.rows import (
     by_user,
     distinct_stored_events,
     groups,
+    stored_parameters,
 )
-from tests.support.frames import assert_same_rows, rows_of, table_rows
+from tests.support.frames import assert_same_rows, rows_of, table_rows, write_dataset
 
 
 @pytest.fixture(params=["large", "odd"])
@@ -39,6 +41,11 @@ def events_by_user(data_dir: str, distinct: bool = False) -> dict[str, list[dict
     return by_user(table_rows(data_dir, "stored_events"))
 
 
+def by_key(result, n_columns: int) -> dict:
+    """The rows by their leading columns."""
+    return {itemgetter(*range(n_columns))(row): row for row in result.collect()}
+
+
 def test_reach_is_within_five_percent(spark, data_dir):
     users = defaultdict(list)
     for user, rows in events_by_user(data_dir).items():
@@ -46,9 +53,7 @@ def test_reach_is_within_five_percent(spark, data_dir):
             day = row["event_ts"].date()
             for period in (("day", day), ("month", day.replace(day=1)), ("all", None)):
                 users[row["event_name"], *period].append(user)
-    result = {
-        tuple(row[:3]): row for row in estimates.approx_event_reach(spark, data_dir).collect()
-    }
+    result = by_key(estimates.approx_event_reach(spark, data_dir), 3)
     assert result.keys() == users.keys()
     for key, found in users.items():
         assert result[key].n_rows == len(found)
@@ -57,14 +62,10 @@ def test_reach_is_within_five_percent(spark, data_dir):
 
 def test_delay_percentiles_stand_at_the_right_rank(spark, data_dir):
     by_name = groups(sound_messages(data_dir), itemgetter("event_name"))
-    result = {
-        row.event_name: row for row in estimates.approx_trigger_delay(spark, data_dir).collect()
-    }
+    result = by_key(estimates.approx_trigger_delay(spark, data_dir), 1)
     assert result.keys() == by_name.keys()
     for name, found in by_name.items():
-        delays = sorted(
-            (message["publish_time"] - message["event_ts"]) // SECOND for message in found
-        )
+        delays = sorted((row["publish_time"] - row["event_ts"]) // SECOND for row in found)
         assert result[name].n_messages == len(delays)
         for percent in (50, 90, 99):
             estimate, slack = result[name][f"p{percent}_seconds"], 0.002 * len(delays) + 1
@@ -80,9 +81,7 @@ def test_heavy_users_are_all_found_and_no_light_ones(spark, data_dir):
             week = (row["event_ts"] - row["event_ts"].weekday() * DAY).date()
             counts[row["source"], week, user] += 1
             totals[row["source"], week] += 1
-    result = {
-        tuple(row[:3]): row for row in estimates.approx_heavy_users(spark, data_dir).collect()
-    }
+    result = by_key(estimates.approx_heavy_users(spark, data_dir), 3)
     assert {key for key, n in counts.items() if n >= 0.01 * totals[key[:2]]} <= result.keys()
     for key, row in result.items():
         assert row.n_total == totals[key[:2]]
@@ -92,12 +91,10 @@ def test_heavy_users_are_all_found_and_no_light_ones(spark, data_dir):
 def test_parameter_cardinalities_are_within_five_percent(spark, data_dir):
     values = defaultdict(list)
     for row in table_rows(data_dir, "stored_events"):
-        for key, value in (formats.parse_object(row["event_parameters"]) or {}).items():
+        for key, value in stored_parameters(row).items():
             if (text := formats.as_text(value)) is not None:
                 values[key].append(text)
-    result = {
-        row[0]: row for row in estimates.approx_parameter_cardinality(spark, data_dir).collect()
-    }
+    result = by_key(estimates.approx_parameter_cardinality(spark, data_dir), 1)
     assert result.keys() == values.keys()
     for key, found in values.items():
         assert result[key].n_values == len(found)
@@ -121,18 +118,15 @@ def test_churn_scores_rank_the_next_month(spark, data_dir):
     cutoff, never = estimates.CHURN_CUTOFF, datetime.min.replace(tzinfo=UTC)
     expected = []
     for user, rows in events_by_user(data_dir).items():
-        good = [
-            t for t in times_of(rows, "subscription_started", "subscription_renewed") if t < cutoff
-        ]
+        paid = times_of(rows, "subscription_started", "subscription_renewed")
+        good = [t for t in paid if t < cutoff]
         bad = times_of(rows, "subscription_cancelled", "subscription_expired")
         if good and max(good) >= max((t for t in bad if t < cutoff), default=never):
-            expected.append(
-                {"user_id": user, "churned": any(cutoff <= t < cutoff + 30 * DAY for t in bad)}
-            )
+            churned = any(cutoff <= t < cutoff + 30 * DAY for t in bad)
+            expected.append({"user_id": user, "churned": churned})
     rows = rows_of(estimates.predict_churn(spark, data_dir))
-    assert_ranks_well(
-        [row.pop("churn_score") for row in rows], [row["churned"] for row in rows], 0.65
-    )
+    scores = [row.pop("churn_score") for row in rows]
+    assert_ranks_well(scores, [row["churned"] for row in rows], 0.65)
     assert_same_rows(rows, expected)
 
 
@@ -145,9 +139,8 @@ def newcomers(data_dir: str, start: datetime, end: datetime):
 def test_conversion_scores_rank_later_newcomers(spark, data_dir):
     expected = []
     for user, rows in newcomers(data_dir, *estimates.CONVERSION_COHORT):
-        wait = min(
-            (t - user["opened_at"] for t in times_of(rows, *PURCHASES)), default=timedelta.max
-        )
+        waits = [time - user["opened_at"] for time in times_of(rows, *PURCHASES)]
+        wait = min(waits, default=timedelta.max)
         if wait >= DAY:
             expected.append(user | {"converted": wait < 30 * DAY})
     rows = rows_of(estimates.predict_conversion(spark, data_dir))
@@ -204,9 +197,8 @@ def test_segments_are_tight_and_distances_exact(spark, data_dir):
         for user, rows in events_by_user(data_dir, distinct=True).items()
     }
     result = estimates.segment_users(spark, data_dir).collect()
-    assert sorted(row[:2] for row in result) == sorted(
-        (u, n.sum()) for u, n in counts.items() if n.sum() >= 5
-    )
+    active = [(user, n.sum()) for user, n in counts.items() if n.sum() >= 5]
+    assert sorted(row[:2] for row in result) == sorted(active)
     points = np.array([counts[row.user_id] / row.n_events for row in result])
     segments = np.array([row.segment for row in result])
     centres = {segment: points[segments == segment].mean(axis=0) for segment in set(segments)}
@@ -216,3 +208,35 @@ def test_segments_are_tight_and_distances_exact(spark, data_dir):
     if len(result) >= 100:
         assert centres.keys() == {0, 1, 2, 3}
         assert (distances**2).sum() <= 0.55 * ((points - points.mean(axis=0)) ** 2).sum()
+
+
+@pytest.mark.parametrize("searches", [[1], [1, 1], [1, 2, 3]])
+def test_fewer_kinds_of_users_than_segments_get_a_segment_each(spark, tmp_path, searches):
+    events = [
+        {"user_id": f"u-{user}", "source": "json", "event_name": name, "event_datetime": time}
+        for user, count in enumerate(searches)
+        for time, name in enumerate([*ACTIVITIES, *["search"] * count])
+    ]
+    result = estimates.segment_users(spark, write_dataset(tmp_path, {"stored_events": events}))
+    rows = result.collect()
+    assert len({row.segment for row in rows}) == len(set(searches))
+    assert [row.centre_distance for row in rows] == [0] * len(searches)
+
+
+@pytest.mark.parametrize(
+    ("family", "label"),
+    [
+        ("binomial", "id >= 20"),
+        ("binomial", "id = 39"),
+        ("poisson", "if(id = 39, 1e28, 0)"),
+        ("poisson", "if(id = 7, 1e15, id % 3)"),
+        ("poisson", "if(id = 39, 1e-9, 0)"),
+    ],
+)
+def test_scores_stay_in_range_for_separable_and_extreme_labels(spark, family, label):
+    features = {"x": "double(id)", "same_x": "double(id)", "rare": "double(id = 39)"}
+    users = spark.range(-50, 5000).withColumns({name: F.expr(x) for name, x in features.items()})
+    examples = users.where("id BETWEEN 0 AND 39").selectExpr("*", f"double({label}) AS label")
+    greatest = examples.agg(F.max("label")).first()[0]
+    scored = fit_and_score(examples, users, list(features), family).collect()
+    assert all(0 <= row.score <= greatest for row in scored)

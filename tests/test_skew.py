@@ -42,14 +42,14 @@ def largest_share(rows) -> float:
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(as_if_large, facts, dimension, how):
     assert len(HotKeys.find(facts, ["key"]).ways) == 2
-    assert_same_rows(
-        lookup_join(facts, dimension, ["key"], how), rows_of(facts.join(dimension, "key", how))
-    )
+    expected = rows_of(facts.join(dimension, "key", how))
+    assert_same_rows(lookup_join(facts, dimension, ["key"], how), expected)
 
 
 def test_salted_join_spreads_a_hot_key_over_tasks(spark, as_if_large, facts, dimension):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        assert largest_share(lookup_join(facts, dimension, ["key"])) < 0.5
+        for rows in (facts, facts.coalesce(1)):
+            assert largest_share(lookup_join(rows, dimension, ["key"])) < 0.5
 
 
 def test_small_dimension_is_broadcast_without_salt(facts, dimension):
@@ -88,9 +88,8 @@ def test_sliced_scans_equal_plain_windows(as_if_large, series):
     }
     scans = {name: scan for name, (scan, _) in pairs.items()}
     expected = series.withColumns({name: plain for name, (_, plain) in pairs.items()})
-    assert_same_rows(
-        ordered.SlicedWindow(["key"], ["time", "no"]).apply(series, **scans), rows_of(expected)
-    )
+    sliced = ordered.SlicedWindow(["key"], ["time", "no"]).apply(series, **scans)
+    assert_same_rows(sliced, rows_of(expected))
 
 
 def test_sliced_window_spreads_a_hot_key_over_tasks(spark, as_if_large, facts):

@@ -5,7 +5,7 @@ import json
 import random
 import tracemalloc
 import zipfile
-from itertools import chain, repeat
+from itertools import batched, chain, repeat
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -37,9 +37,7 @@ def folder_bucket(spark, folder, files: dict[str, bytes]) -> FolderBucket:
 @given(array_texts, st.integers(), st.integers(1, 9))
 def test_array_reader_does_not_depend_on_chunks(text, seed, chunk_size):
     for content in (text.encode(), damaged(text, random.Random(seed)).encode()):
-        reader = ArrayReader(
-            content[at : at + chunk_size] for at in range(0, len(content), chunk_size)
-        )
+        reader = ArrayReader(map(bytes, batched(content, chunk_size)))
         elements = [(element, end) for element, _, end in reader]
         assert (reader.status, elements) == formats.read_array(content)
 
@@ -82,9 +80,8 @@ def test_arrays_read_in_blocks_equal_arrays_read_whole(spark, block_bytes, texts
     files = spark.createDataFrame(enumerate(texts), "file_id string, content string")
     arrays = read_arrays(inline_objects(files), block_bytes=block_bytes)
     read = {str(number): formats.read_array(text.encode()) for number, text in enumerate(texts)}
-    assert dict(arrays.files.collect()) == {
-        file_id: status for file_id, (status, _) in read.items()
-    }
+    statuses = {file_id: status for file_id, (status, _) in read.items()}
+    assert dict(arrays.files.collect()) == statuses
     expected = [
         {"file_id": file_id, "pos": pos, "text": text, "end_byte": end}
         for file_id, (_, elements) in read.items()
@@ -93,10 +90,10 @@ def test_arrays_read_in_blocks_equal_arrays_read_whole(spark, block_bytes, texts
     assert_same_rows(arrays.elements.drop("summed_bytes"), expected)
 
 
+RECORDS = [{"n": n, "t": "é]," * (n % 7)} for n in range(300)]
+# Made up for the tests, the file that is cut off too.
 EXPORTS = {
-    "in/big one.json": json.dumps(
-        [{"n": n, "t": "é]," * (n % 7)} for n in range(300)], indent=1
-    ).encode(),
+    "in/big one.json": json.dumps(RECORDS, indent=1).encode(),
     "in/numbers.json": b"[" + b"1" * 99 + b"," + b"2" * 898 + b"e+5]",
     "in/cut.json": b'[{"a":1},{"b":',
     "object.json": b'{"a":[1,2]}',
@@ -121,9 +118,8 @@ def test_exports_in_a_folder_become_array_files(spark, tmp_path, job, expect, lo
     manifest = spark.read.json([str(path) for path in tmp_path.glob("out/_manifest/*.json")])
     written = [(f.file_id, (tmp_path / "out" / f.path).read_bytes()) for f in manifest.collect()]
     assert sorted(written) == sorted((r["file_id"], r["array_json"].encode()) for r in expected)
-    assert sorted(
-        f"{e.error} {e.file_id}" for e in errors.entries("file_id string").collect()
-    ) == logged
+    entries = errors.entries("file_id string").collect()
+    assert sorted(f"{entry.error} {entry.file_id}" for entry in entries) == logged
 
 
 def test_array_files_never_overwrite(spark, tmp_path):

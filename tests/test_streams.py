@@ -100,12 +100,12 @@ def test_loader_recovers_from_a_crash_between_its_writes(spark, work, odd_data,
     data, outputs = Dataset(spark, odd_data), work.loader_outputs()
 
     def load():
-        finish(
-            start_loader(data.stream("file_notifications"), data.bucket(), outputs, work.schedule())
-        )
+        notifications = data.stream("file_notifications")
+        finish(start_loader(notifications, data.bucket(), outputs, work.schedule()))
 
-    with monkeypatch.context() as patch, pytest.raises(
-        StreamingQueryException, match="made-up crash"
+    with (
+        monkeypatch.context() as patch,
+        pytest.raises(StreamingQueryException, match="made-up crash"),
     ):
         patch.setattr(*write, crash)
         load()
@@ -204,9 +204,8 @@ def test_wide_table_grows_and_keeps_what_has_no_column(spark, work, tmp_path):
     for number, body in enumerate(bodies):
         path = tmp_path / "app_records.parquet" / f"{number}.parquet"
         write_table(path, "app_records", [{"record_id": number, "body": body}])
-        finish(
-            start_widener(Dataset(spark, tmp_path).stream("app_records"), table, work.schedule())
-        )
+        records = Dataset(spark, tmp_path).stream("app_records")
+        finish(start_widener(records, table, work.schedule()))
     held = {(column.flat_key, column.sql_type): column.name for column in table.parameter_columns()}
     rows = table.read().orderBy("record_id").collect()
     assert {slot: [row[name] for row in rows] for slot, name in held.items()} == {
@@ -219,7 +218,9 @@ def test_wide_table_grows_and_keeps_what_has_no_column(spark, work, tmp_path):
     assert [row.other_parameters for row in rows] == [None, None, '{"bigint:late":"7"}']
 
 
-def test_wide_table_holds_every_value(spark, work, data_dir):
+@pytest.mark.parametrize("is_odd", [False, True])
+def test_wide_table_holds_every_value(spark, work, sample_data, odd_data, is_odd):
+    data_dir = odd_data if is_odd else str(sample_data / "sf0.01")
     rows = {row.record_id: row for row in PLANS["parameters_wide_table"](spark, data_dir).collect()}
     columns = WideTable(spark, work.path("parameters")).parameter_columns()
     events = valid(landed_app(data_dir))

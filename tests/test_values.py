@@ -77,10 +77,9 @@ def test_amounts_match_decimal(spark):
         "1." + "3" * 60,
         "1e0003",
     ]
-    expected = [formats.amount_of(text) for text in texts]
-    assert apply(spark, parse_amount, texts) == [
-        None if a == formats.INVALID else a for a in expected
-    ]
+    amounts = [formats.amount_of(text) for text in texts]
+    expected = [None if amount == formats.INVALID else amount for amount in amounts]
+    assert apply(spark, parse_amount, texts) == expected
 
 
 def test_adding_amounts_keeps_the_ninth_digit(spark):
@@ -118,9 +117,9 @@ SHAPE = {
 
 def read_shape(value, shape):
     if isinstance(shape, dict):
-        return {
-            k: read_shape(value.get(k), s) for k, s in shape.items()
-        } if type(value) is dict else None
+        if type(value) is not dict:
+            return None
+        return {key: read_shape(value.get(key), part) for key, part in shape.items()}
     if isinstance(shape, list):
         return [read_shape(item, shape[0]) for item in value] if type(value) is list else None
     if shape is Kind.STRING:
