@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmill.jobs import bulk_load, exports, landed
+from eventmill.jobs.outputs import LoaderOutputs
 from eventmill.operators.pieces import DEFAULT_BUDGET
 from eventmill.schemas import APP_RECORDS, JSON_EXPORTS, LINEAGE, SUBSCRIPTION_ROWS
 from eventmill.sinks.error_log import ErrorLog
@@ -17,12 +18,13 @@ def load_csv(
     bucket: str,
     events: str,
     errors: str,
+    topic: str | None = None,
     zone: str = "UTC",
     label: str | None = None,
 ) -> None:
-    """Load all CSV files of a bucket."""
-    table, log = _outputs(spark, events, errors)
-    bulk_load.load_csv_files(open_bucket(spark, bucket), table, log, zone, label)
+    """Load all CSV files of a bucket; with a topic, publish their profile changes too."""
+    outputs = LoaderOutputs.at(spark, events, errors, topic)
+    bulk_load.load_csv_files(open_bucket(spark, bucket), outputs, zone, label)
 
 
 def load_zip(
@@ -30,12 +32,13 @@ def load_zip(
     bucket: str,
     events: str,
     errors: str,
+    topic: str | None = None,
     strict: bool = False,
     label: str | None = None,
 ) -> None:
-    """Load all ZIP archives of a bucket."""
+    """Load all ZIP archives of a bucket; with a topic, publish their profile changes too."""
     load = bulk_load.load_archives_strictly if strict else bulk_load.load_archives
-    load(open_bucket(spark, bucket), *_outputs(spark, events, errors), label)
+    load(open_bucket(spark, bucket), LoaderOutputs.at(spark, events, errors, topic), label)
 
 
 def load_rows(
@@ -48,7 +51,8 @@ def load_rows(
 ) -> None:
     """Load landed subscription rows."""
     billing = read_table(spark, rows, SUBSCRIPTION_ROWS)
-    landed.load_subscription_rows(billing, *_outputs(spark, events, errors), zone, label)
+    table, log = EventTable.create(spark, events, LINEAGE), ErrorLog(spark, errors)
+    landed.load_subscription_rows(billing, table, log, zone, label)
 
 
 def backfill(
@@ -61,10 +65,17 @@ def backfill(
 
 
 def replay_errors(
-    spark: SparkSession, source: str, events: str, errors: str, label: str | None = None
+    spark: SparkSession,
+    source: str,
+    events: str,
+    errors: str,
+    topic: str | None = None,
+    zone: str = "UTC",
+    label: str | None = None,
 ) -> None:
     """Load the rows of an error log again with lenient dates; log the rest anew."""
-    landed.replay_errors(read_error_lines(spark, source), *_outputs(spark, events, errors), label)
+    outputs = LoaderOutputs.at(spark, events, errors, topic)
+    landed.replay_errors(read_error_lines(spark, source), outputs, zone, label)
 
 
 def extract_prefix(
@@ -81,10 +92,6 @@ def split_exports(
     exports.split_arrays(_exports(spark, source), output, ErrorLog(spark, errors), [size])
 
 
-def _outputs(spark: SparkSession, events: str, errors: str) -> tuple[EventTable, ErrorLog]:
-    return EventTable.create(spark, events, LINEAGE), ErrorLog(spark, errors)
-
-
 def _exports(spark: SparkSession, path: str) -> DataFrame:
     if names_table(path):
         return inline_objects(read_table(spark, path, JSON_EXPORTS))

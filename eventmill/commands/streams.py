@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventmill.jobs.outputs import LoaderOutputs
 from eventmill.schemas import (
     APP_RECORDS,
     FILE_NOTIFICATIONS,
@@ -20,7 +21,7 @@ from eventmill.sources.buckets import Bucket, FolderBucket, open_bucket
 from eventmill.sources.stored import read_profiles
 from eventmill.sources.tables import stream_table
 from eventmill.streaming import checkouts, feeds, system, totals
-from eventmill.streaming.loader import LoaderOutputs, start_loader
+from eventmill.streaming.loader import start_loader
 from eventmill.streaming.profile_updater import start_profile_updater
 from eventmill.streaming.runner import Schedule, finish
 from eventmill.vocabulary import TRIGGERS, TriggerNames
@@ -44,11 +45,10 @@ def run_system(
     system.run_system(
         _announcements(uploads, notifications),
         uploads,
-        LoaderOutputs.at(spark, events, topic, errors),
+        LoaderOutputs.at(spark, events, errors, topic, trigger_names),
         ProfileTable(spark, profiles),
         Schedule(checkpoint, every),
         zone,
-        trigger_names,
     )
 
 
@@ -67,9 +67,8 @@ def load_uploads(
     """Load announced uploads into the event table, the trigger topic and the error log."""
     uploads = open_bucket(spark, bucket)
     announced = _announcements(uploads, notifications)
-    outputs = LoaderOutputs.at(spark, events, topic, errors)
-    schedule = Schedule(checkpoint, every)
-    finish(start_loader(announced, uploads, outputs, schedule, zone, trigger_names))
+    outputs = LoaderOutputs.at(spark, events, errors, topic, trigger_names)
+    finish(start_loader(announced, uploads, outputs, Schedule(checkpoint, every), zone))
 
 
 def update_profiles(

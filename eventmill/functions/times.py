@@ -86,9 +86,11 @@ def iso_seconds(text: Column, allow_fraction: bool = False) -> Column:
     return F.when(text.rlike(shape), F.unix_seconds(parsed))
 
 
-def lenient_seconds(text: Column) -> Column:
+def lenient_seconds(text: Column, zone: str = "UTC") -> Column:
     """Like ``csv_seconds``, but also takes outer spaces, three-letter months and ISO times."""
     trimmed = F.trim(text)
     return F.coalesce(
-        csv_seconds(trimmed), csv_seconds(trimmed, short_month=True), iso_seconds(trimmed)
+        csv_seconds(trimmed, zone),
+        csv_seconds(trimmed, zone, short_month=True),
+        iso_seconds(trimmed),
     )

@@ -1,44 +1,34 @@
-"""Loading all CSV files or all ZIP archives of a bucket in one go, announced or not."""
+"""Loading all CSV files or all ZIP archives of a bucket in one go, announced or not.
 
-from functools import partial
+A load that has a ``label`` can be repeated after a stop without adding anything twice.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmill.folders import materialize, staged
+from eventmill.folders import materialize
+from eventmill.jobs.outputs import LoaderOutputs
 from eventmill.operators.archives import first_faults, member_outcomes, stop_at_first_fault
-from eventmill.operators.records import UPLOAD_POSITION, check_uploads, loaded_events, rejected
-from eventmill.session import run_together
-from eventmill.sinks.error_log import ErrorLog
-from eventmill.sinks.event_table import EventTable
+from eventmill.operators.records import check_uploads
 from eventmill.sources.buckets import Bucket
 from eventmill.sources.uploads import read_uploads
 from eventmill.vocabulary import CSV_TYPE, ZIP_TYPE
 
 
 def load_csv_files(
-    bucket: Bucket,
-    events: EventTable,
-    errors: ErrorLog,
-    zone: str = "UTC",
-    label: str | None = None,
+    bucket: Bucket, outputs: LoaderOutputs, zone: str = "UTC", label: str | None = None
 ) -> None:
-    """Append every valid subscription row; log each rejected row and each unreadable file.
-
-    A load that has a ``label`` can be repeated after a stop without adding anything twice.
-    """
-    _load(check_uploads(_records(bucket, CSV_TYPE).drop("body"), zone), events, errors, label)
+    """Append every valid subscription row; log each rejected row and each unreadable file."""
+    outputs.load(check_uploads(_records(bucket, CSV_TYPE).drop("body"), zone), label)
 
 
-def load_archives(
-    bucket: Bucket, events: EventTable, errors: ErrorLog, label: str | None = None
-) -> None:
+def load_archives(bucket: Bucket, outputs: LoaderOutputs, label: str | None = None) -> None:
     """Append every valid app record; log each invalid one, broken member and unreadable archive."""
-    _load(check_uploads(_records(bucket, ZIP_TYPE).drop("fields")), events, errors, label)
+    outputs.load(check_uploads(_records(bucket, ZIP_TYPE).drop("fields")), label)
 
 
 def load_archives_strictly(
-    bucket: Bucket, events: EventTable, errors: ErrorLog, label: str | None = None
+    bucket: Bucket, outputs: LoaderOutputs, label: str | None = None
 ) -> DataFrame:
     """Like ``load_archives``, but a member's first fault ends it and is its only error.
 
@@ -46,22 +36,9 @@ def load_archives_strictly(
     """
     checked = materialize(check_uploads(_records(bucket, ZIP_TYPE).drop("fields")))
     marked = stop_at_first_fault(checked)
-    run_together(
-        events.spark,
-        partial(events.append, loaded_events(marked.where("loaded")), label),
-        partial(errors.append, first_faults(checked), label),
-    )
+    outputs.write(marked.where("loaded"), first_faults(checked), label)
     return member_outcomes(marked)
 
 
 def _records(bucket: Bucket, content_type: str) -> DataFrame:
     return read_uploads(bucket.objects().where(F.col("content_type") == content_type))
-
-
-def _load(checked: DataFrame, events: EventTable, errors: ErrorLog, label: str | None) -> None:
-    with staged(checked) as saved:
-        run_together(
-            events.spark,
-            partial(events.append, loaded_events(saved), label),
-            partial(errors.append, rejected(saved, UPLOAD_POSITION), label),
-        )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmill.folders import materialize, staged
+from eventmill.jobs.outputs import LoaderOutputs
 from eventmill.operators.copies import missing_events
 from eventmill.operators.error_lines import retry_rejected_rows
 from eventmill.operators.records import (
@@ -64,13 +65,21 @@ def backfill(
 
 
 def replay_errors(
-    lines: DataFrame, events: EventTable, remaining: ErrorLog, label: str | None = None
+    lines: DataFrame, outputs: LoaderOutputs, zone: str = "UTC", label: str | None = None
 ) -> DataFrame:
-    """Append the logged rows that lenient dates recover, and copy the other rows' lines."""
-    retried = materialize(retry_rejected_rows(lines))
+    """Load the logged rows that lenient dates recover, and copy the other rows' lines.
+
+    Returns all logged rows with their new verdicts.
+    """
+    retried = materialize(retry_rejected_rows(lines, zone))
+    # A message's id comes from its origin, for which a logged row has only its line.
+    sent = retried.selectExpr(
+        "*", "string(NULL) AS file_id", "int(NULL) AS member_no", "xxhash64(line_text) AS pos"
+    )
     run_together(
-        events.spark,
-        partial(events.append, retried.where("recovered"), label),
-        partial(remaining.append_lines, retried.where(~F.col("recovered")), label),
+        lines.sparkSession,
+        partial(outputs.events.append, accepted(retried), label),
+        partial(outputs.errors.append_lines, retried.where(F.isnotnull("reason")), label),
+        partial(outputs.publish, sent, label),
     )
     return retried

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from eventmill.frames import evaluate_once
 from eventmill.functions.json_fields import Kind, with_json
 from eventmill.functions.times import iso_seconds, lenient_seconds, utc_day
-from eventmill.operators.records import billing_values, has_invalid_amount
+from eventmill.operators.records import check_records, without_accepted_fields
 from eventmill.schemas import CSV_HEADERS
 from eventmill.sizes import spread
 from eventmill.vocabulary import BILLING
@@ -14,6 +14,7 @@ from eventmill.vocabulary import BILLING
 
 def summarize_errors(lines: DataFrame) -> DataFrame:
     """Count lines by day and by the error up to its first colon; unreadable ones under nulls."""
+    # A shape cannot be empty, so one field is asked for to learn whether ``row`` is an object.
     shape = {"error": Kind.STRING, "timestamp": Kind.TEXT, "row": {"user_id": Kind.TEXT}}
     day = utc_day(F.timestamp_seconds(iso_seconds(F.col("line.timestamp"), allow_fraction=True)))
     is_readable = F.isnotnull("log_date")
@@ -31,27 +32,14 @@ def summarize_errors(lines: DataFrame) -> DataFrame:
     )
 
 
-def retry_rejected_rows(lines: DataFrame) -> DataFrame:
-    """Each distinct logged CSV row as an event, and whether lenient dates have ``recovered`` it."""
-    parsed = with_json(
-        lines.select("line_text").distinct(),
-        "line",
-        "line_text",
-        {"row": dict.fromkeys(CSV_HEADERS, Kind.TEXT)},
-    )
-    filled = ", ".join(f"nullif(line.row.{header}, '') AS {header}" for header in CSV_HEADERS)
-    fields = F.col("fields")
-    return (
+def retry_rejected_rows(lines: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Each distinct logged CSV row as a record, checked again with lenient dates."""
+    shape = {"row": dict.fromkeys(CSV_HEADERS, Kind.TEXT)}
+    parsed = with_json(lines.select("line_text").distinct(), "line", "line_text", shape)
+    fields = ", ".join(f"nullif(line.row.{header}, '') AS {header}" for header in CSV_HEADERS)
+    records = (
         evaluate_once(parsed, "line")
         .where(F.isnotnull("line.row"))
-        .selectExpr("line_text", f"struct({filled}) AS fields")
-        .withColumns(billing_values(fields, lenient_seconds(fields["event_datetime"])))
-        .withColumns(
-            {
-                "source": F.lit(BILLING),
-                "event_ts": F.timestamp_seconds("event_datetime"),
-                "recovered": F.isnotnull("event_datetime") & ~has_invalid_amount(fields),
-            }
-        )
-        .drop("fields")
+        .selectExpr("line_text", f"'{BILLING}' AS source", f"struct({fields}) AS fields")
     )
+    return without_accepted_fields(check_records(records, zone, read_time=lenient_seconds))

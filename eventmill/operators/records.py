@@ -5,7 +5,7 @@ event. Uploads and landed tables are both brought into this form, so one set of
 A *checked* record also has its typed values and, if it is invalid, the ``reason`` why.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -84,7 +84,10 @@ def landed_records(
 
 
 def check_records(
-    records: DataFrame, zone: str = "UTC", more_keys: dict[str, Shape] | None = None
+    records: DataFrame,
+    zone: str = "UTC",
+    more_keys: dict[str, Shape] | None = None,
+    read_time: Callable[[Column, str], Column] = csv_seconds,
 ) -> DataFrame:
     """Add the typed values of each record, its ``event_ts``, and the ``reason`` to reject it.
 
@@ -95,8 +98,8 @@ def check_records(
     reason = F.when(F.isnull("event_ts"), BAD_TIME)
     if "fields" in records.columns:
         fields = F.col("fields")
-        values = billing_values(fields, csv_seconds(fields["event_datetime"], zone))
-        reason = reason.when(has_invalid_amount(fields), BAD_AMOUNT)
+        values = _billing_values(fields, read_time(fields["event_datetime"], zone))
+        reason = reason.when(_has_invalid_amount(fields), BAD_AMOUNT)
     else:
         values = {field.name: F.lit(None).cast(field.dataType) for field in _BILLING_ONLY}
     if "body" in records.columns:
@@ -130,24 +133,6 @@ def check_uploads(records: DataFrame, zone: str = "UTC") -> DataFrame:
     return checked.drop("status", "created_at", "member_bytes", "n_elements")
 
 
-def billing_values(fields: Column, seconds: Column) -> dict[str, Column]:
-    """The typed values of a CSV row, given its parsed time."""
-    return {
-        "user_id": F.coalesce(fields["user_id"], fields["profile_id"]),
-        "event_name": fields["Event_Name"],
-        "event_datetime": seconds,
-        **{name: parse_amount(fields[name]) for name in AMOUNTS},
-        "cancellation_reason": fields["cancellation_reason"],
-        "vendor_product_id": fields["vendor_product_id"],
-        "total_revenue_usd": fields["total_revenue_usd"],
-    }
-
-
-def has_invalid_amount(fields: Column) -> Column:
-    """Whether a row, after ``billing_values``, has text in an amount field but no amount."""
-    return reduce(or_, [is_filled(fields[name]) & F.isnull(name) for name in AMOUNTS])
-
-
 def without_accepted_fields(checked: DataFrame) -> DataFrame:
     """Slim checked records down for storing: raw CSV fields only matter for rejected rows."""
     if "fields" in checked.columns:
@@ -200,3 +185,21 @@ def with_parameters(events: DataFrame) -> DataFrame:
 def loaded_events(checked_uploads: DataFrame) -> DataFrame:
     """The valid records of uploads as rows for the event table, where a CSV file is member 0."""
     return with_parameters(accepted(checked_uploads)).fillna({"member_no": 0})
+
+
+def _billing_values(fields: Column, seconds: Column) -> dict[str, Column]:
+    """The typed values of a CSV row, given its parsed time."""
+    return {
+        "user_id": F.coalesce(fields["user_id"], fields["profile_id"]),
+        "event_name": fields["Event_Name"],
+        "event_datetime": seconds,
+        **{name: parse_amount(fields[name]) for name in AMOUNTS},
+        "cancellation_reason": fields["cancellation_reason"],
+        "vendor_product_id": fields["vendor_product_id"],
+        "total_revenue_usd": fields["total_revenue_usd"],
+    }
+
+
+def _has_invalid_amount(fields: Column) -> Column:
+    """Whether a row, after ``_billing_values``, has text in an amount field but no amount."""
+    return reduce(or_, [is_filled(fields[name]) & F.isnull(name) for name in AMOUNTS])

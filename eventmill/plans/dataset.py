@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventmill import schemas
 from eventmill.folders import Folder, work_folder
+from eventmill.jobs.outputs import LoaderOutputs
 from eventmill.sinks.error_log import ErrorLog
 from eventmill.sinks.event_table import EventTable
 from eventmill.sinks.keyed_table import ProfileTable
@@ -11,7 +12,6 @@ from eventmill.sinks.topic import Topic
 from eventmill.sources.buckets import TableBucket, inline_objects
 from eventmill.sources.stored import read_error_lines, read_events, read_profiles
 from eventmill.sources.tables import read_table, stream_table
-from eventmill.streaming.loader import LoaderOutputs
 from eventmill.streaming.runner import Schedule
 
 TABLES = {
@@ -109,9 +109,9 @@ class Workspace:
         """The run's error log."""
         return ErrorLog(self.spark, self.path("errors"))
 
-    def loader_outputs(self) -> LoaderOutputs:
-        """The run's event table, trigger topic and error log together."""
-        return LoaderOutputs(self.events(), self.topic(), self.errors())
+    def loader_outputs(self, publish: bool = True) -> LoaderOutputs:
+        """The run's event table and error log and, to ``publish`` to, its trigger topic."""
+        return LoaderOutputs(self.events(), self.errors(), self.topic() if publish else None)
 
     def schedule(self) -> Schedule:
         """For a stream that handles what has arrived and then ends."""

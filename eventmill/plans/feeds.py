@@ -1,6 +1,7 @@
 """Plans that start from landed subscription rows, landed app records or the error log."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventmill.analytics.identities import stitch_identities
 from eventmill.analytics.paywalls import attribute_purchases, paywall_views, placement_results
@@ -205,5 +206,5 @@ def replay_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
     become events; the lines of the others go to a new log.
     """
     lines, work = Dataset(spark, data_dir).error_lines(), Workspace(spark, "replay")
-    retried = replay_errors(lines, work.events(), work.errors())
-    return retried.select("line_text", *_EVENT, *AMOUNTS, "recovered")
+    retried = replay_errors(lines, work.loader_outputs(publish=False))
+    return retried.select("line_text", *_EVENT, *AMOUNTS, F.isnull("reason").alias("recovered"))

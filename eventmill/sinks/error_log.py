@@ -40,5 +40,4 @@ class ErrorLog:
         return self._reader().schema(schema).json(self.folder.path)
 
     def _reader(self) -> DataFrameReader:
-        self.folder.make()
         return self.folder.spark.read.option("recursiveFileLookup", True)

@@ -1,40 +1,17 @@
 """The upload loader: from "file uploaded" notifications to events, trigger messages and errors."""
 
-from dataclasses import dataclass
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventmill.folders import staged
+from eventmill.jobs.outputs import LoaderOutputs
 from eventmill.operators.notifications import loadable_uploads
-from eventmill.operators.records import UPLOAD_POSITION, check_uploads, loaded_events, rejected
-from eventmill.operators.triggers import to_messages
-from eventmill.schemas import LINEAGE
-from eventmill.session import run_together
-from eventmill.sinks.error_log import ErrorLog
-from eventmill.sinks.event_table import EventTable
-from eventmill.sinks.topic import Topic
+from eventmill.operators.records import check_uploads
 from eventmill.sources.buckets import Bucket
 from eventmill.sources.uploads import read_uploads
 from eventmill.streaming.runner import Schedule, first_arrivals, start_stream
-from eventmill.vocabulary import BILLING, CSV_TYPE, TRIGGERS, ZIP_TYPE, TriggerNames
-
-
-@dataclass(frozen=True)
-class LoaderOutputs:
-    """The three outputs that every load is written to."""
-
-    events: EventTable
-    topic: Topic
-    errors: ErrorLog
-
-    @classmethod
-    def at(cls, spark: SparkSession, events: str, topic: str, errors: str) -> "LoaderOutputs":
-        """Open the outputs in these folders, and create those that are new."""
-        table = EventTable.create(spark, events, LINEAGE)
-        return cls(table, Topic(spark, topic), ErrorLog(spark, errors))
+from eventmill.vocabulary import BILLING, CSV_TYPE, ZIP_TYPE
 
 
 def start_loader(
@@ -43,25 +20,12 @@ def start_loader(
     outputs: LoaderOutputs,
     schedule: Schedule,
     zone: str = "UTC",
-    names: TriggerNames = TRIGGERS,
 ) -> StreamingQuery:
-    """Load each announced file once, as the announced type, however often it is announced.
-
-    A batch of files is unpacked and checked once and then written to the three outputs side by
-    side. After a stop between these writes, the repeated batch fills in only those still missing.
-    """
+    """Load each announced file once, as the announced type, however often it is announced."""
 
     def load(new_files: DataFrame, label: str) -> None:
-        with (
-            staged(new_files.hint("rebalance")) as announced,
-            staged(check_uploads(read_uploads(bucket.fetch(announced)), zone)) as checked,
-        ):
-            run_together(
-                checked.sparkSession,
-                partial(outputs.events.append, loaded_events(checked), label),
-                partial(outputs.topic.publish, to_messages(checked, names), label),
-                partial(outputs.errors.append, rejected(checked, UPLOAD_POSITION), label),
-            )
+        with staged(new_files.hint("rebalance")) as announced:
+            outputs.load(check_uploads(read_uploads(bucket.fetch(announced)), zone), label)
 
     return start_stream(first_arrivals(loadable_uploads(notifications)), load, schedule)
 

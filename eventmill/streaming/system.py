@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from eventmill.jobs.outputs import LoaderOutputs
 from eventmill.sinks.keyed_table import ProfileTable
 from eventmill.sources.buckets import Bucket
-from eventmill.streaming.loader import LoaderOutputs, start_loader
+from eventmill.streaming.loader import start_loader
 from eventmill.streaming.profile_updater import start_profile_updater
 from eventmill.streaming.runner import Schedule, finish
-from eventmill.vocabulary import TRIGGERS, TriggerNames
 
 
 def run_system(
@@ -17,11 +17,11 @@ def run_system(
     profiles: ProfileTable,
     schedule: Schedule,
     zone: str = "UTC",
-    names: TriggerNames = TRIGGERS,
 ) -> None:
     """Run both stages: side by side if they run on, else one after the other."""
-    loader = start_loader(notifications, bucket, outputs, schedule.stage("loader"), zone, names)
+    loader = start_loader(notifications, bucket, outputs, schedule.stage("loader"), zone)
     if not schedule.every:
         finish(loader)
     messages, updating = outputs.topic.subscribe(), schedule.stage("updater")
+    names = outputs.trigger_names
     finish(loader, start_profile_updater(messages, profiles, outputs.errors, updating, names))

@@ -2,6 +2,7 @@
 
 import shlex
 from collections import Counter
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -100,6 +101,22 @@ def test_bulk_loads_of_a_folder_can_be_deduplicated_in_place(run, fetch, tmp_pat
     assert stored.count() == 2
 
 
+def test_bulk_loads_and_replays_reach_the_profiles_through_a_topic(run, fetch, tmp_path):
+    short_month = PURCHASE.replace("2024-04-05T00:00:00Z", '"Apr 5, 2024, 9:00 AM"')
+    upload(tmp_path, "march.csv", short_month.encode())
+    upload(tmp_path, "day.zip", zip_of({"events.json": SIGNUP.replace("signup", "first_open")}))
+    outputs = "--events ~/events --topic ~/topic"
+    run(f"load-zip --bucket ~/bucket {outputs} --errors ~/errors --strict")
+    run(f"load-csv --bucket ~/bucket {outputs} --errors ~/errors --zone Asia/Tokyo")
+    run(f"replay-errors --source ~/errors {outputs} --errors ~/remaining --zone Asia/Tokyo")
+    run("merge-triggers --topic ~/topic --profiles ~/profiles --errors ~/errors")
+
+    [profile] = fetch("read --kind profiles --table ~/profiles").collect()
+    assert (profile.city, profile.profile_total_revenue_usd) == ("Ely", Decimal("19.98"))
+    history = fetch("lookup --events ~/events --user-id 007").collect()
+    assert max(event.event_datetime for event in history) == 1712275200
+
+
 def test_migrated_tables_can_be_maintained_and_reported_on(run, fetch, odd_data):
     events, profiles = "--events ~/stored_events", "--profiles ~/stored_profiles"
     run(f"create-event-table --source @stored_events {events}")
