@@ -33,7 +33,7 @@ Shape = Kind | dict | list
 _END = "_end_of_document"
 _STRICT_OPTIONS = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-    'maxNestingDepth', '2147483647', 'maxNumLen', '2147483647',
+    'maxNestingDepth', '2147483647', 'maxNumLen', '2147483647', 'maxStringLen', '2147483647',
     'columnNameOfCorruptRecord', '_malformed')"""
 
 # What stands between the quotes of a string. An unclosed one runs to the end of the text.

@@ -14,7 +14,7 @@ from eventmill.functions.times import utc_day, utc_month
 from eventmill.schemas import EVENTS, columns
 from eventmill.session import run_together
 from eventmill.sinks.versions import FULL, PATCH, History, Snapshot, Version, live
-from eventmill.sizes import MIB
+from eventmill.sizes import MIB, shuffle_partitions
 
 # Every read broadcasts the ids of the patched users, so a table holds only this much of them.
 MAX_PATCHED_BYTES = 64 * MIB
@@ -24,7 +24,7 @@ _BYTES_PER_ROW = 48
 _DEFINITION = "_definition.json"
 _PATCHED_USERS = "_patched/users"
 _BYTES_PER_BUCKET = 64 * 1024 * MIB
-_SHARES_PER_BUCKET = 128
+_MAX_SHARES = 128
 # Copies compress to nearly nothing, so bytes alone do not limit the work of reading a file.
 _MAX_ROWS_PER_FILE = 5_000_000
 _FOLDER_COLUMNS = columns(event_date=DateType(), user_bucket=IntegerType())
@@ -177,16 +177,21 @@ class EventTable:
         in_use = {"event_date": self.by_day, "user_bucket": self.user_buckets > 1}
         return [name for name, used in in_use.items() if used]
 
+    def _share_of_folder(self) -> Column:
+        """Keeps a user's events of one day or month together, so many tasks share a hot user."""
+        tasks = max(shuffle_partitions(self.spark), _MAX_SHARES)
+        n_shares = 1 if self.by_day else min(math.ceil(tasks / self.user_buckets), _MAX_SHARES)
+        return F.pmod(F.xxhash64("user_id", utc_month("event_ts")), F.lit(n_shares))
+
     def _write(self, events: DataFrame, draft: Folder) -> None:
         partitions, placement = self._partition_columns(), self._placement()
-        # A user's events of one day or month go into one file, so many tasks share a hot user.
-        # Rebalancing splits whatever is still too much for a file, and merges what is too little.
-        user_month = F.xxhash64("user_id", utc_month("event_ts"))
-        share = F.pmod(user_month, F.lit(1 if self.by_day else _SHARES_PER_BUCKET))
+        # Rebalancing splits what is too much for one file and merges what is too little. In a
+        # large table it keeps the sources apart, so revenue reports skip the files of app events.
         (
             conform(events, self.schema)
-            .withColumns({"_share": share, **{name: placement[name] for name in partitions}})
-            .hint("rebalance", *partitions, "_share")
+            .withColumns({name: placement[name] for name in partitions})
+            .withColumn("_share", self._share_of_folder())
+            .hint("rebalance", *partitions, "_share", "source")
             .drop("_share")
             .sortWithinPartitions(*partitions, "user_id", "event_ts")
             .write.partitionBy(*partitions)

@@ -183,3 +183,9 @@ def test_there_is_no_depth_limit(spark):
     [flat] = apply(spark, flat_json, [text])
     assert json.loads(flat["json"]) == {"a": "kept", "deep" + "_0" * depth: 1}
     assert with_json(texts_frame(spark, [text]), "fields", "text", SHAPE).first().fields.a == "kept"
+
+
+def test_a_very_long_string_is_read_whole(spark):
+    length = 21_000_000
+    parsed = with_json(texts_frame(spark, [json.dumps({"a": "x" * length})]), "json", "text", SHAPE)
+    assert parsed.select(F.length("json.a")).first()[0] == length
