@@ -1,8 +1,12 @@
 """How the app is used: active users, retention, sessions, the purchase funnel, version health."""
 
+from functools import reduce
+from itertools import chain
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventmill.folders import materialize
 from eventmill.functions.json_fields import Kind, with_json
 from eventmill.functions.times import (
     LAST_MICROS,
@@ -88,26 +92,27 @@ def cohort_retention(profiles: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def funnel_by_os(events: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Per operating system, how many users take each step of ``FUNNEL`` after the one before it."""
-    reached = progress = None
-    for step, names in FUNNEL.items():
-        taken = events.where(F.col("event_name").isin(*names) & F.isnotnull("user_id"))
-        if reached is not None:
-            taken = lookup_join(taken.select("user_id", "event_ts"), reached, ["user_id"], "inner")
+    """Per operating system, how many users take each step of ``FUNNEL`` after the one before it.
+
+    The event table is read once, for a narrow copy of the steps.
+    """
+    name = F.col("event_name")
+    step_of = [F.when(name.isin(*names), step) for step, names in FUNNEL.items()]
+    in_funnel = events.where(name.isin(*chain(*FUNNEL.values())) & F.isnotnull("user_id"))
+    steps = materialize(in_funnel.select("user_id", "event_ts", F.coalesce(*step_of).alias("step")))
+    reached = []
+    for step in FUNNEL:
+        taken = steps.where(F.col("step") == step)
+        if reached:
+            taken = lookup_join(taken, reached[-1], ["user_id"], "inner")
             taken = taken.where("event_ts >= reached_at")
-        reached = taken.groupBy("user_id").agg(F.min("event_ts").alias("reached_at"))
-        marked = reached.withColumn("step", F.lit(step))
-        progress = marked if progress is None else progress.union(marked)
-    # Counting the times, not the rows, keeps each step's plan the same wherever it is used, so
-    # that Spark computes it once.
-    counts = [
-        F.count(F.when(F.col("step") == step, F.col("reached_at"))).alias(f"n_{step}")
-        for step in FUNNEL
-    ]
+        reached.append(taken.groupBy("user_id").agg(F.min("event_ts").alias("reached_at")))
+    times = [users.toDF("user_id", step) for step, users in zip(FUNNEL, reached)]
+    progress = reduce(lambda so_far, later: so_far.join(later, "user_id", "left"), times)
     return (
         progress.join(profiles.select("user_id", "os"), "user_id", "left")
         .groupBy(F.upper("os").alias("os"))
-        .agg(*counts)
+        .agg(*[F.count(step).alias(f"n_{step}") for step in FUNNEL])
         .selectExpr("*", "n_purchased / n_opened AS conversion")
     )
 

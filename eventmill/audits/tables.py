@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventmill.folders import materialize
 from eventmill.functions.amounts import total
-from eventmill.operators.copies import distinct_events, with_digest
+from eventmill.operators.copies import distinct_events
 from eventmill.operators.ordered import SlicedWindow, running_amount
-from eventmill.operators.skew import lookup_join
 from eventmill.vocabulary import (
     APP,
     BILLING,
@@ -69,12 +69,15 @@ def drifted_profiles(profiles: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def users_lacking_profile(events: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Users with events but no profile: their activity, proceeds, and if a first event exists."""
-    of_users = with_digest(events.where(F.isnotnull("user_id")))
+    """Users with events but no profile: their activity, proceeds, and if a first event exists.
+
+    They are found from the ids alone, so that only their own events need to be compared.
+    """
+    users = events.select("user_id").dropna().distinct()
+    lacking = materialize(users.join(profiles, "user_id", "left_anti"))
     source = F.col("source")
     return (
-        lookup_join(of_users, profiles.select("user_id"), ["user_id"], "left_anti")
-        .distinct()
+        distinct_events(events, of_users=lacking)
         .groupBy("user_id")
         .agg(
             F.count_if(source == APP).alias("n_app_events"),

@@ -43,8 +43,12 @@ def stop_at_first_fault(checked: DataFrame) -> DataFrame:
 def member_outcomes(marked: DataFrame) -> DataFrame:
     """What each member kept and lost under ``stop_at_first_fault``."""
     last_loaded = F.max_by("event_datetime", F.when(F.col("loaded"), F.col("pos")))
-    return marked.groupBy(*MEMBER, "stop_reason").agg(
-        F.count_if("loaded").alias("n_loaded"),
-        last_loaded.alias("last_event_datetime"),
-        F.count_if("lost").alias("n_lost"),
-    ).select(*MEMBER, "n_loaded", "last_event_datetime", "stop_reason", "n_lost")
+    return (
+        marked.groupBy(*MEMBER, "stop_reason")
+        .agg(
+            F.count_if("loaded").alias("n_loaded"),
+            last_loaded.alias("last_event_datetime"),
+            F.count_if("lost").alias("n_lost"),
+        )
+        .select(*MEMBER, "n_loaded", "last_event_datetime", "stop_reason", "n_lost")
+    )

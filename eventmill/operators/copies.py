@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from eventmill.functions.times import event_time, utc_day
 from eventmill.operators.records import AMOUNTS, accepted
+from eventmill.operators.skew import lookup_join
 from eventmill.schemas import EVENTS, LINEAGE
 from eventmill.vocabulary import BILLING
 
@@ -12,15 +13,16 @@ from eventmill.vocabulary import BILLING
 IDENTITY = ("source", "user_id", "event_name", "event_datetime")
 
 
-def with_digest(events: DataFrame) -> DataFrame:
-    """The unified columns, with a digest for ``event_parameters``, nine tenths of a row."""
-    digest = F.unhex(F.sha2("event_parameters", 256))
-    return events.select(*EVENTS.names).withColumn("event_parameters", digest)
-
+def distinct_events(events: DataFrame, of_users: DataFrame | None = None) -> DataFrame:
+    """Stored events without repeats and without ``event_parameters``; optionally only some users'.
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """Stored events without repeats, for reports that do not look at ``event_parameters``."""
-    return with_digest(events).distinct().drop("event_parameters")
+    The parameters, nine tenths of a row, are compared by their digest and never shuffled.
+    """
+    digest = F.unhex(F.sha2("event_parameters", 256))
+    compared = events.select(*EVENTS.names).withColumn("event_parameters", digest)
+    if of_users is not None:
+        compared = lookup_join(compared, of_users, ["user_id"], "left_semi")
+    return compared.distinct().drop("event_parameters")
 
 
 def without_copies(events: DataFrame) -> DataFrame:

@@ -76,7 +76,8 @@ class FolderBucket:
     def arrivals(self) -> DataFrame:
         """A stream that announces each new file, for a folder that sends no notifications."""
         listing = file_stream(self.spark, _BINARY_FILES).format("binaryFile")
-        return self._describe(listing.load(self.location.uri)).select("content_type", "file_id")
+        files = listing.option("recursiveFileLookup", True).load(self.location.uri)
+        return self._describe(files).select("content_type", "file_id")
 
     def fetch(self, announced: DataFrame) -> DataFrame:
         """One object per ``(content_type, file_id)``; ``n_bytes`` is null if there is no file."""

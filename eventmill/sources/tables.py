@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from eventmill.folders import Folder
 from eventmill.sizes import MIB
 
 _BATCH_BYTES_PER_CORE = 256 * MIB
@@ -15,22 +16,32 @@ def names_table(path: str) -> bool:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A Parquet file, or all Parquet files below a folder."""
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+    """A Parquet file, or all Parquet files below a folder, which may be partitioned."""
+    reader = spark.read.schema(schema)
+    if _is_partitioned(spark, path):
+        return reader.parquet(path).select(*schema.names)
+    return reader.option("recursiveFileLookup", True).parquet(path)
 
 
 def stream_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A Parquet file, or the files that arrive below a folder, as a stream."""
+    """Like ``read_table``, as a stream of the files that are there and that arrive."""
+    reader = file_stream(spark, schema)
+    if _is_partitioned(spark, path):
+        return reader.parquet(path).select(*schema.names)
     # The file source refuses the path of a single file, but takes a pattern that matches it.
-    parent, slash, name = str(path).rstrip("/").rpartition("/")
-    return file_stream(spark, schema).parquet(f"{parent}{slash}{{{name}}}")
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return reader.option("recursiveFileLookup", True).parquet(f"{parent}{slash}{{{name}}}")
 
 
 def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
     """A reader that takes a backlog in bounded batches, so no restart has to repeat all of it."""
     return spark.readStream.schema(schema).options(
-        recursiveFileLookup=True,
         maxBytesPerTrigger=spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE,
         # By default, files that turn up with a modification time a week old would be skipped.
         maxFileAge="36500d",
     )
+
+
+def _is_partitioned(spark: SparkSession, path: str) -> bool:
+    """If so, a recursive lookup would leave the partition columns null."""
+    return any("=" in name for name in Folder(spark, path).names())

@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 
 from eventmill.jobs.exports import extract_prefixes, split_arrays
 from eventmill.operators.records import accepted, check_uploads
+from eventmill.schemas import BIGINT, TEXT, columns
 from eventmill.sinks.error_log import ErrorLog
 from eventmill.sources.buckets import FolderBucket, TableBucket, inline_objects
 from eventmill.sources.exports import read_arrays
 from eventmill.sources.json_arrays import ArrayReader
+from eventmill.sources.tables import read_table, stream_table
 from eventmill.sources.uploads import read_uploads
+from eventmill.streaming.runner import Schedule, finish, start_stream
+from eventmill.task_files import write_once
 from tests.brute_force import formats
 from tests.brute_force.uploads import pieces_of, prefixes_of
 from tests.support.frames import assert_same_rows, rows_of, table_rows
@@ -193,3 +197,21 @@ def test_the_records_of_one_large_member_are_checked_by_many_tasks(spark, tmp_pa
     loads = [n for _, n in checked.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 40_000
     assert max(loads) < sum(loads) / 2
+
+
+def test_a_partitioned_table_keeps_its_partition_column(spark, tmp_path):
+    path, schema = str(tmp_path / "table"), columns(file_id=TEXT, row_id=BIGINT)
+    rows = spark.createDataFrame([("007", 1), (None, 2)], schema)
+    rows.withColumn("day", F.lit(1)).write.partitionBy("day", "file_id").parquet(path)
+    assert_same_rows(read_table(spark, path, schema), rows_of(rows))
+
+    stream, streamed = stream_table(spark, path, schema), []
+    schedule = Schedule(str(tmp_path / "progress"))
+    finish(start_stream(stream, lambda batch, _: streamed.extend(rows_of(batch)), schedule))
+    assert_same_rows(streamed, rows_of(rows))
+
+
+def test_a_repeated_task_leaves_its_finished_file_alone(tmp_path):
+    for content in (b"first attempt", b"second attempt"):
+        write_once(tmp_path.as_uri(), "export/piece.json", content)
+    assert [path.read_bytes() for path in (tmp_path / "export").iterdir()] == [b"first attempt"]
