@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from zoneinfo import available_timezones
 
 from pyspark.sql import DataFrame
 
@@ -26,7 +27,17 @@ def byte_size(text: str) -> int:
 
 def trigger_names(text: str) -> TriggerNames:
     """A JSON object with the lists of ``TriggerNames`` that differ from the default."""
-    return TriggerNames(**{role: tuple(names) for role, names in json.loads(text).items()})
+    roles = json.loads(text)
+    if not all(isinstance(names, list) for names in roles.values()):
+        raise argparse.ArgumentTypeError("each role takes a list of event names")
+    return TriggerNames(**{role: tuple(names) for role, names in roles.items()})
+
+
+def time_zone(text: str) -> str:
+    """The name of a zone. An unknown one would get every CSV row rejected for its time."""
+    if text != "UTC" and text not in available_timezones():
+        raise argparse.ArgumentTypeError(f"{text} is not a time zone like Europe/Berlin")
+    return text
 
 
 def _time_option(meaning: str) -> dict:
@@ -63,7 +74,7 @@ _OPTIONS = {
     "trigger_names": {"type": trigger_names, "help": 'such as \'{"inserts": ["signup"]}\''},
     "user_buckets": {"type": int, "help": "folders of users per day (default: by size)"},
     "user_id": {"help": "the user's exact id"},
-    "zone": {"help": "time zone of the times in CSV files (default: %(default)s)"},
+    "zone": {"type": time_zone, "help": "zone of the times in CSV files (default: %(default)s)"},
 }
 
 

@@ -77,10 +77,10 @@ def refresh_events(
     changed = materialize(copied.where(F.col("updated_at") > instant(start)))
     latest = changed.agg(F.max(F.unix_micros("updated_at"))).first()[0]
     if latest is not None:
-        # An update time in the future must not make later runs pass over real changes.
-        handled_until = min(latest, to_micros(datetime.now(UTC)))
+        now = to_micros(datetime.now(UTC))
         table.update_users(changed, partial(refresh, changed_profiles=changed))
-        runs.write_note(f"{len(notes):010d}.json", {"handled_until": handled_until})
+        # An update time in the future must not make later runs pass over real changes.
+        runs.write_note(f"{now}.json", {"handled_until": min(latest, now)})
     return changed
 
 

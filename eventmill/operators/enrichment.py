@@ -22,6 +22,8 @@ def refresh(events: DataFrame, changed_profiles: DataFrame) -> DataFrame:
         for name in ENRICHED_COLUMNS
     }
     flagged = copied | {"refreshed": is_refreshed}
+    if "has_profile" in events.columns:
+        flagged["has_profile"] = is_refreshed | F.col("has_profile")
     return _with_profile(events, changed_profiles).withColumns(flagged).drop("profile")
 
 

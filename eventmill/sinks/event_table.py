@@ -70,10 +70,12 @@ class EventTable:
         follows ``expected_bytes``.
         """
         if not cls.exists(spark, path):
+            folder = Folder(spark, path)
+            History(folder).refuse_other_data()
             buckets = user_buckets or max(1, math.ceil(expected_bytes / _BYTES_PER_BUCKET))
             schema = StructType([*EVENTS, *extra])
             definition = {"by_day": by_day, "user_buckets": buckets, "schema": schema.jsonValue()}
-            Folder(spark, path).write_note(_DEFINITION, definition)
+            folder.write_note(_DEFINITION, definition)
         return cls(spark, path)
 
     def read(self, label: str | None = None) -> DataFrame:

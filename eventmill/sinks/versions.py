@@ -83,6 +83,11 @@ class History:
         paths = [self.folder_of(version).path for version in versions]
         return reader.option("basePath", self.folder.path).parquet(*paths)
 
+    def refuse_other_data(self) -> None:
+        """Fail if the folder holds plain files, which readers would no longer see."""
+        if any(not name.startswith(("version=", "_", ".")) for name in self.folder.names()):
+            raise FileExistsError(f"{self.folder.path} holds other data; migrate it to a new path")
+
     def add(
         self, label: str | None, write: Callable[[Folder], None], seen: list[Version] | None = None
     ) -> None:
@@ -93,6 +98,7 @@ class History:
         label = _usable(label)
         if any(version.label == label for version in self.all()):
             return
+        self.refuse_other_data()
         with self.folder.draft() as draft:
             write(draft)
             versions = self.all()
@@ -108,6 +114,7 @@ class History:
         meantime stays, and only a second rewrite is a conflict.
         """
         number, step = (seen[-1].number, seen[-1].step) if seen else (0, 0)
+        self.refuse_other_data()
         with self.folder.draft() as draft:
             write(draft)
             unseen = set(self.all()) - set(seen)

@@ -67,6 +67,15 @@ def test_sizes_take_units():
     assert [byte_size(text) for text in ("17", "2k", "3M", "1g")] == [17, 2048, 3 << 20, 1 << 30]
 
 
+@pytest.mark.parametrize(
+    ("option", "value"), [("--zone", "Asia/Tokio"), ("--trigger-names", '{"inserts": "signup"}')]
+)
+def test_mistyped_options_are_refused(capsys, option, value):
+    with pytest.raises(SystemExit, match="2"):
+        build_parser().parse_args(["run-system", option, value])
+    assert f"argument {option}:" in capsys.readouterr().err
+
+
 def test_a_watched_folder_becomes_profiles_and_enriched_events(run, fetch, tmp_path, capsys):
     system = """run-system --bucket ~/bucket --events ~/events --topic ~/topic --errors ~/errors
         --profiles ~/profiles --checkpoint ~/progress --zone Asia/Tokyo
