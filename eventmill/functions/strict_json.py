@@ -16,6 +16,7 @@ class StrictDecoder(json.JSONDecoder):
         )
 
     def raw_decode(self, s: str, idx: int = 0) -> tuple[object, int]:
+        """The value that begins at ``idx``, and where it ends."""
         try:
             return super().raw_decode(s, idx)
         except RecursionError:

@@ -197,6 +197,6 @@ class EventTable:
             .drop("_share")
             .sortWithinPartitions(*partitions, "user_id", "event_ts")
             .write.partitionBy(*partitions)
-            .option("maxRecordsPerFile", _MAX_ROWS_PER_FILE)
+            .options(compression="zstd", maxRecordsPerFile=_MAX_ROWS_PER_FILE)
             .parquet(draft.path, mode="append")
         )

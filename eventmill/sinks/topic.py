@@ -28,7 +28,9 @@ class Topic:
         append_batch(self.folder, label, envelopes.write.parquet)
 
     def read(self) -> DataFrame:
+        """All messages so far."""
         return read_table(self.folder.spark, self.folder.path, TRIGGER_MESSAGES)
 
     def subscribe(self) -> DataFrame:
+        """All messages so far and those to come, as a stream."""
         return stream_table(self.folder.spark, self.folder.path, TRIGGER_MESSAGES)

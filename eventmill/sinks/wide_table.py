@@ -36,6 +36,7 @@ class ParameterColumn(NamedTuple):
 
     @property
     def field(self) -> StructField:
+        """The column in a schema, described by its flat key."""
         return StructField(self.name, _TYPES[self.sql_type], metadata={"comment": self.flat_key})
 
 

@@ -40,18 +40,22 @@ class TriggerNames:
 
     @property
     def setting_state(self) -> tuple[str, ...]:
+        """The names that set the state."""
         return self.purchases + self.expiries + self.cancellations
 
     @property
     def setting_revenue(self) -> tuple[str, ...]:
+        """The names that set the revenue."""
         return self.purchases + self.renewals
 
     @property
     def updates(self) -> tuple[str, ...]:
+        """The names that change a profile that exists."""
         return self.setting_state + self.renewals
 
     @property
     def handled(self) -> tuple[str, ...]:
+        """All names that are published as triggers."""
         return self.inserts + self.updates
 
 
