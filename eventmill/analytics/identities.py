@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from eventmill.folders import materialize
 from eventmill.functions.json_fields import Kind, with_json
-from eventmill.operators.components import ONE_TASK_EDGES, connected_components
+from eventmill.operators.components import EDGES_PER_TASK, connected_components
 from eventmill.operators.skew import lookup_join
 from eventmill.sizes import spread
 
 
 def stitch_identities(
-    subscription_rows: DataFrame, records: DataFrame, one_task_edges: int = ONE_TASK_EDGES
+    subscription_rows: DataFrame, records: DataFrame, edges_per_task: int = EDGES_PER_TASK
 ) -> DataFrame:
     """Every id with the group that it is connected to, named by its smallest ``kind:value``.
 
@@ -34,7 +34,7 @@ def stitch_identities(
         .select(_node("user", "id_value"), _node("billing", "id_value"))
     )
     links = together.dropna(how="all").union(namesakes)
-    ids = _split(connected_components(links, one_task_edges))
+    ids = _split(connected_components(links, edges_per_task))
     groups = ids.groupBy("component").agg(
         F.min("node").alias("identity_id"),
         F.count("*").alias("n_ids"),

@@ -1,5 +1,6 @@
 """Connected components by repeated contraction."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,43 +11,52 @@ from pyspark.sql import functions as F
 from eventmill.folders import materialize
 from eventmill.operators.skew import lookup_join
 
-ONE_TASK_EDGES = 500_000
+EDGES_PER_TASK = 500_000
 
 
-def connected_components(edges: DataFrame, one_task_edges: int = ONE_TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``(node, component)`` for every node of the undirected edges ``(node, other)``.
 
     ``component`` is one of the component's nodes. An edge with a null end only declares a node.
 
-    In each pass every node merges into its neighbour with the lowest hash, which shrinks chains
-    and stars alike by a constant factor, so that the passes are few and ever cheaper (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", ICDE 2020). Once no more than
-    ``one_task_edges`` edges are left between merged nodes, one task finishes them.
+    In each pass the edges are dealt out evenly, about ``edges_per_task`` to a task, and every node
+    merges into the node with the lowest hash that any task sees it connected with. That shrinks
+    chains and stars alike by at least a constant factor, so the passes are few and ever cheaper
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
     """
     merges = []
-    edges = materialize(_undirected(edges))
-    while not merges or edges.count() > one_task_edges:
-        merges.append(materialize(_pick_neighbours(edges, seed=len(merges))))
+    while True:
+        edges = materialize(_undirected(edges))
+        n_tasks = max(1, math.ceil(edges.count() / edges_per_task))
+        merges.append(materialize(_merge_nodes(edges.repartition(n_tasks), seed=len(merges))))
+        if merges[-1].where("is_disputed").isEmpty():
+            break
         for end in ("node", "other"):
             edges = _relabel(edges, end, merges[-1])
-        edges = materialize(_undirected(edges.where("node <> other")))
-    labels = edges.coalesce(1).mapInArrow(_label_remainder, merges[0].schema)
+        edges = edges.where("node <> other")
+    labels = merges.pop()
     for merge in reversed(merges):
         labels = materialize(_relabel(merge, "component", labels))
-    return labels
+    return labels.select("node", "component")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("least(node, other) node", "greatest(node, other) other").distinct()
+    ends = edges.selectExpr("least(node, other) node", "greatest(node, other) other")
+    return ends.where("node IS NOT NULL").distinct()
 
 
-def _pick_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node with the node, itself or a neighbour, that it merges into."""
-    lower = f"if(xxhash64({seed}, node) <= xxhash64({seed}, other), node, other)"
+def _merge_nodes(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node with the one that it merges into, and whether the tasks disagreed about that."""
+    ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("node", "other")}
+    ranked = edges.withColumns(ranks)
+    schema = ranked.selectExpr("node", "other AS root", "other_rank AS rank").schema
     return (
-        edges.selectExpr("explode(array(node, other)) AS member", f"{lower} AS candidate")
-        .groupBy(F.col("member").alias("node"))
-        .agg(F.expr(f"min_by(candidate, xxhash64({seed}, candidate)) AS component"))
+        ranked.mapInArrow(_roots_in_task, schema)
+        .groupBy("node")
+        .agg(
+            F.min_by("root", "rank").alias("component"),
+            (F.min("root") != F.max("root")).alias("is_disputed"),
+        )
     )
 
 
@@ -57,17 +67,31 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def lowest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For the nodes 0, 1, ... of a small graph, the lowest node that each is connected with."""
+    root = np.arange(n_nodes)
+    while (is_open := root[left] != root[right]).any():
+        left, right = root[left[is_open]], root[right[is_open]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
+def _roots_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     batches = list(batches)
     if not batches:
         return
-    ends = [batch[column] for column in ("node", "other") for batch in batches]
-    nodes = pa.concat_arrays(ends).dictionary_encode()
-    left, right = np.split(nodes.indices.to_numpy(), 2)
-    root = np.arange(len(nodes.dictionary))
-    while (root[left] != root[right]).any():
-        low, high = np.minimum(root[left], root[right]), np.maximum(root[left], root[right])
-        np.minimum.at(root, high, low)
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes.dictionary, "component": nodes.dictionary.take(root)})
+    ends = pa.concat_arrays([batch[end] for end in ("node", "other") for batch in batches])
+    ranks = np.concatenate([batch[end] for end in ("node_rank", "other_rank") for batch in batches])
+    # Encoded in the order of their ranks, a lower number means a lower rank.
+    by_rank = np.argsort(ranks)
+    nodes = ends.take(by_rank).dictionary_encode()
+    numbers = np.empty(len(ends), np.int32)
+    numbers[by_rank] = nodes.indices.to_numpy()
+    node_ranks = np.empty(len(nodes.dictionary), np.int64)
+    node_ranks[numbers] = ranks
+    root = lowest_connected(len(node_ranks), *np.split(numbers, 2))
+    yield pa.record_batch(
+        {"node": nodes.dictionary, "root": nodes.dictionary.take(root), "rank": node_ranks[root]}
+    )

@@ -126,14 +126,14 @@ def materialized(spark, rows):
     return materialize(spark.createDataFrame(rows, "no long, key string, time long"))
 
 
-@pytest.mark.parametrize("one_task_edges", [0, 40, 10**6])
-def test_components_of_a_long_chain_a_star_and_a_loner(spark, as_if_large, one_task_edges):
+@pytest.mark.parametrize("edges_per_task", [16, 100, 10**6])
+def test_components_of_a_long_chain_a_star_and_a_loner(spark, as_if_large, edges_per_task):
     chain = [(f"chain-{no}", f"chain-{no + 1}") for no in range(200)]
     star = [(f"star-{no}", "star-centre") for no in range(300)]
     edges = spark.createDataFrame(
         [*chain, *star, *star, (None, "loner-0")], "node string, other string"
     )
-    labels = dict(connected_components(edges, one_task_edges).collect())
+    labels = dict(connected_components(edges, edges_per_task).collect())
     assert len(labels) == 201 + 301 + 1
     assert len(set(labels.values())) == 3
     assert all(node.split("-")[0] == label.split("-")[0] for node, label in labels.items())
