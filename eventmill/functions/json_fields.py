@@ -2,17 +2,20 @@
 
 ``from_json`` alone is not exact enough for ids and money, in two ways:
 
-* It ignores text after the object. So a document is parsed as the first element of a *pair*,
-  whose second element is only found in its place if nothing came between.
+* It ignores text after the object. So a document is parsed as the first element of a *pair*. The
+  second is a secret, which is only found in its place if nothing came between.
 * Asked for a string, it respells numbers (``58e5`` becomes ``5800000.0``) and hands out objects
-  as their text. Its *plain* result is kept wherever that cannot have happened, which is nearly
-  always. The other rows are parsed again from a *marked* copy of their text, in which the string
-  "abc" reads ``"^abc"`` and the number 7.50 reads ``"7.50^"``, so that kind and spelling survive.
+  as their text, and it gives up on very long keys and on deep nesting inside such a value. Its
+  *plain* result is kept wherever none of that can have happened, which is nearly always. The other
+  rows are parsed again from a *tagged* copy of their text, in which every value is wrapped in an
+  object that names its kind: 7.50 reads ``{"literal":"7.50"}``. No value then has another type
+  than the one asked for, so nothing is respelled and whatever is not needed is only skipped.
 
 The private functions take and return SQL text, which is much quicker to put together than
 columns of this size.
 """
 
+import secrets
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
@@ -31,15 +34,18 @@ class Kind(Enum):
 Shape = Kind | dict | list
 
 _END = "_end_of_document"
+_SECRET = secrets.token_hex(16)
 _STRICT_OPTIONS = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'maxNestingDepth', '2147483647', 'maxNumLen', '2147483647', 'maxStringLen', '2147483647',
     'columnNameOfCorruptRecord', '_malformed')"""
 
-# What stands between the quotes of a string. An unclosed one runs to the end of the text.
-_STRING_TOKEN = r'"([^"\\]*+(?:\\.?[^"\\]*+)*+)(?:"|\z)'
-# A number, true or false, unless it stands as a key, which marking would make well-formed.
-_LITERAL_TOKEN = r"((?>-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false))(?!\s*+:)"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_LITERAL = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false"
+# A well-formed key that is far longer than any that a shape asks for.
+_LONG_KEY_CHARS = 2000
+_KEY_CHAR = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_LONG_KEY = rf'"{_KEY_CHAR}{{{_LONG_KEY_CHARS},}}+"(?=\s*+:)'
 # How a plain value begins if it was no string, and if it may also have been written differently.
 _NO_STRING = r'\A(?:[{\["\d-]|true\z|false\z)'
 _RESPELLED = r'\A(?:[{\["]|0\z|-?\d++\.)'
@@ -53,19 +59,18 @@ def with_json(rows: DataFrame, name: str, document: str, shape: dict[str, Shape]
     The struct is null unless the document is a well-formed object, and a part of it is null if
     it is absent or of another kind. Of a key repeated in one object the last counts.
     """
-    marked_text = f"""regexp_replace({document}, r'{_STRING_TOKEN}|{_LITERAL_TOKEN}', '"$2^$1"')"""
     parse_plain = _parse_in_pair(document, {key: _schema(part) for key, part in shape.items()})
-    parse_marked = _parse_in_pair(marked_text, _marked_members(shape))
-    plain, marked = "_plain.pair[0]", "_marked.pair[0]"
+    parse_tagged = _parse_in_pair(_tag_values(document), _tags(shape))
+    plain, tagged = "_plain.pair[0]", "_tagged.pair[0]"
     unsure = f"if({_is_whole('_plain')}, {_may_be_altered(plain, shape, '', document)}, true)"
     fields = f"""CASE
-        WHEN {_is_whole("_marked")} THEN {_from_marked_members(marked, shape)}
-        WHEN _marked IS NULL THEN {_from_plain(plain, shape)} END"""
+        WHEN {_is_whole("_tagged")} THEN {_from_tagged(tagged, shape)}
+        WHEN _tagged IS NULL THEN {_from_plain(plain, shape)} END"""
     # One projection per step, so that neither parse runs more than once per row.
     return (
         rows.selectExpr("*", f"{parse_plain} AS _plain")
-        .selectExpr("*", f"if({unsure}, {parse_marked}, NULL) AS _marked")
-        .selectExpr("* EXCEPT (_plain, _marked)", f"{fields} AS {name}")
+        .selectExpr("*", f"if({unsure}, {parse_tagged}, NULL) AS _tagged")
+        .selectExpr("* EXCEPT (_plain, _tagged)", f"{fields} AS {name}")
     )
 
 
@@ -81,14 +86,14 @@ def _parse(document: str, schema: str) -> str:
 
 
 def _parse_in_pair(document: str, types: dict[str, str]) -> str:
-    pair = f"""concat('{{"pair":[', {document}, ',{{"{_END}":""}}]}}')"""
+    pair = f"""concat('{{"pair":[', {document}, ',{{"{_END}":"{_SECRET}"}}]}}')"""
     return _parse(pair, f"pair array<{_struct({**types, _END: 'string'})}>, _malformed string")
 
 
 def _is_whole(parsed: str) -> str:
     """Whether the document in a parsed pair was well-formed, with nothing after it."""
     return f"""{parsed}._malformed IS NULL AND size({parsed}.pair) = 2
-        AND get({parsed}.pair, 1).{_END} IS NOT NULL"""
+        AND get({parsed}.pair, 1).{_END} = '{_SECRET}'"""
 
 
 def _struct(types: dict[str, str]) -> str:
@@ -128,31 +133,40 @@ def _from_plain(value: str, shape: Shape) -> str:
     return value
 
 
-def _from_marked(value: str, shape: Shape) -> str:
-    """Read a marked scalar, or the marked text of a container one level at a time."""
-    if isinstance(shape, dict):
-        members = _parse(_starting_with(value, "{"), _struct(_marked_members(shape)))
-        return f"transform(array({members}), _it -> {_from_marked_members('_it', shape)})[0]"
-    if isinstance(shape, list):
-        items = _parse(_starting_with(value, "["), "array<string>")
-        return f"transform({items}, _item -> {_from_marked('_item', shape[0])})"
-    from_literal = {
-        Kind.TEXT: f"btrim({value}, '^')",
-        Kind.STRING: "NULL",
-        Kind.INTEGER: _whole_part(value),
-    }
-    return f"""CASE
-        WHEN startswith({value}, '^') THEN {_from_plain(f"substr({value}, 2)", shape)}
-        WHEN endswith({value}, '^') THEN {from_literal[shape]} END"""
+def _tag_values(document: str) -> str:
+    """A text that is well-formed just if the document is, with its values tagged by kind."""
+    shortened = _rewrite(document, rf'[^"]++|(?!{_LONG_KEY}){_STRING}', _LONG_KEY, '""')
+    text = f"if(octet_length({document}) > {_LONG_KEY_CHARS}, {shortened}, {document})"
+    text = _rewrite(text, rf'[^"{{\[]++|{_STRING}', r"[{\[]", '{"$2":$2')
+    text = _rewrite(text, rf'[^"}}\]]++|{_STRING}', r"[}\]]", "$2}")
+    text = _rewrite(text, rf'[^"]++|{_STRING}\s*+:', _STRING, '{"string":$2}')
+    return _rewrite(text, rf'[^"\dtf-]++|{_STRING}', _LITERAL, '{"literal":"$2"}')
+
 
+def _rewrite(text: str, skipped: str, token: str, replacement: str) -> str:
+    """Replace each token, ``$2``, that is reached from the start across skipped text alone."""
+    return rf"regexp_replace({text}, r'\G((?:{skipped})*+)({token})', '$1{replacement}')"
 
-def _marked_members(shape: dict[str, Shape]) -> dict[str, str]:
-    return {f"^{key}": "string" for key in shape}
+
+def _tags(shape: Shape) -> dict[str, str]:
+    """The tags under which a value that fits the shape can stand, and its type there."""
+    if isinstance(shape, dict):
+        return {"{": _struct({key: _struct(_tags(part)) for key, part in shape.items()})}
+    if isinstance(shape, list):
+        return {"[": f"array<{_struct(_tags(shape[0]))}>"}
+    return {"string": "string", "literal": "string"}
 
 
-def _from_marked_members(members: str, shape: dict[str, Shape]) -> str:
-    parts = {key: _from_marked(f"{members}.`^{key}`", part) for key, part in shape.items()}
-    return _object(members, parts)
+def _from_tagged(value: str, shape: Shape) -> str:
+    if isinstance(shape, dict):
+        members = f"{value}.`{{`"
+        parts = {key: _from_tagged(f"{members}.`{key}`", part) for key, part in shape.items()}
+        return _object(members, parts)
+    if isinstance(shape, list):
+        return f"transform({value}.`[`, _item -> {_from_tagged('_item', shape[0])})"
+    literal = f"{value}.literal"
+    from_literal = {Kind.TEXT: literal, Kind.STRING: "NULL", Kind.INTEGER: _whole_part(literal)}
+    return f"coalesce({_from_plain(f'{value}.string', shape)}, {from_literal[shape]})"
 
 
 def _object(source: str, fields: dict[str, str]) -> str:
@@ -160,10 +174,6 @@ def _object(source: str, fields: dict[str, str]) -> str:
     return f"if({source} IS NULL, NULL, named_struct({named}))"
 
 
-def _starting_with(value: str, bracket: str) -> str:
-    return f"if(startswith({value}, '{bracket}'), {value}, NULL)"
-
-
 def _whole_part(number: str) -> str:
     """A number without its fraction, cut from its text because any cast would round it first."""
     sign, whole, fraction, exponent = (

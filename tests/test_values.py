@@ -189,3 +189,16 @@ def test_a_very_long_string_is_read_whole(spark):
     length = 21_000_000
     parsed = with_json(texts_frame(spark, [json.dumps({"a": "x" * length})]), "json", "text", SHAPE)
     assert parsed.select(F.length("json.a")).first()[0] == length
+
+
+def test_very_long_keys_and_very_deep_fields_do_not_spoil_a_document(spark):
+    deep, long_key = "[" * 2000 + "]" * 2000, "k\\n" * 30_000
+    members = [f'"{long_key}":1', f'"x":{{"{long_key}":"{long_key}"}}', f'"a":{deep}']
+    members += [f'"c":{{"a":{deep},"b":[{{"b":{deep}}},{deep},{{"b":3}}]}}']
+    members += [f'"{long_key}\\q":1', f'"a":{deep}]', f'"a":{deep.replace("[]", "[,]")}']
+    assert_fields_match(spark, [f'{{"a":"first",{member},"b":7}}' for member in members])
+
+
+def test_a_document_cannot_fake_its_own_end(spark):
+    # Made up for the test: text that imitates the wrapping in which documents are parsed.
+    assert_fields_match(spark, ['{"a":"x"},{"_end_of_document":""}]} junk'])
