@@ -2,23 +2,24 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmill.analytics.engagement import app_activity
 from eventmill.folders import materialize
-from eventmill.operators.ordered import SlicedWindow, next_value
+from eventmill.operators.ordered import SlicedWindow, next_value, running_count
 from eventmill.operators.skew import lookup_join
 from eventmill.vocabulary import PURCHASES
 
-DENSE_NAMES = 1000
+NAMES_PER_TASK = 1000
 
-_TOLERANCE = 1e-13
+_TERMS = "event_name string, next_name string, weight double"
 
 
-def purchase_probabilities(events: DataFrame, dense_names: int = DENSE_NAMES) -> DataFrame:
+def purchase_probabilities(events: DataFrame, names_per_task: int = NAMES_PER_TASK) -> DataFrame:
     """Per event name: its steps, those right before a purchase, and the chance of reaching one."""
-    return absorption_probabilities(materialize(count_transitions(events)), dense_names)
+    return absorption_probabilities(materialize(count_transitions(events)), names_per_task)
 
 
 def count_transitions(events: DataFrame) -> DataFrame:
@@ -49,67 +50,88 @@ def count_transitions(events: DataFrame) -> DataFrame:
     )
 
 
-def absorption_probabilities(transitions: DataFrame, dense_names: int = DENSE_NAMES) -> DataFrame:
-    """Solve ``n_steps * p = n_direct + sum(n * p of next_name)`` for all names.
+def absorption_probabilities(
+    transitions: DataFrame, names_per_task: int = NAMES_PER_TASK
+) -> DataFrame:
+    """Solve ``n_steps * p = n_direct + sum(n * p of next_name)`` exactly, by block elimination.
 
-    The equations of the ``dense_names`` most frequent names, normally all, are solved directly.
-    Any rarer names stay in Spark; the two parts then take turns until nothing changes.
+    The equations are kept as *terms* ``(event_name, next_name, weight)``, where a null next name
+    stands for the purchase. In each pass, tasks express blocks of names through the names outside,
+    and these results are put into the remaining equations. A pass removes a constant share of any
+    chain and all the rare names around a frequent one, so there are few; usually there is one.
     """
     names = transitions.groupBy("event_name").agg(
         F.sum("n").alias("n_steps"), F.sum("n_direct").alias("n_direct")
     )
-    frequent = names.orderBy(F.desc("n_steps"), "event_name").take(dense_names + 1)
-    system = _DenseSystem(transitions, frequent[:dense_names])
-    solution = system.solve({row.event_name: row.n_direct for row in frequent})
-    has_changed = len(frequent) > dense_names
-    while has_changed:
-        solution, has_changed = _take_turn(transitions, system, solution)
-    return names.join(solution.selectExpr("event_name", "p AS purchase_probability"), "event_name")
-
-
-class _DenseSystem:
-    """The equations of a bounded number of names, as a matrix."""
-
-    def __init__(self, transitions: DataFrame, names: list):
-        self.spark = transitions.sparkSession
-        self.places = {row.event_name: place for place, row in enumerate(names)}
-        members = F.broadcast(self._table(np.zeros(len(names))).select("event_name"))
-        among = transitions.join(members, "event_name").join(members.toDF("next_name"), "next_name")
-        self.moves = np.zeros((len(names), len(names)))
-        for name, next_name, n in among.select("event_name", "next_name", "n").collect():
-            self.moves[self.places[name], self.places[next_name]] = n
-        self.matrix = np.diag([row.n_steps for row in names]) - self.moves
-
-    def solve(self, inflow: dict[str, float]) -> DataFrame:
-        """``event_name``, ``p`` and ``is_dense``, given what purchases and rarer names add."""
-        known = np.array([inflow.get(name, 0.0) for name in self.places], float)
-        # A name that cannot reach a purchase gets an exact 0 rather than floating-point noise.
-        can_buy = known > 0
-        while (wider := can_buy | (self.moves @ can_buy > 0)).sum() > can_buy.sum():
-            can_buy = wider
-        return self._table(np.where(can_buy, np.linalg.solve(self.matrix, known).clip(0, 1), 0.0))
-
-    def _table(self, values: np.ndarray) -> DataFrame:
-        columns = {"event_name": pa.array(list(self.places), pa.string()), "p": values}
-        return self.spark.createDataFrame(pa.table(columns)).withColumn("is_dense", F.lit(True))
-
-
-def _take_turn(
-    transitions: DataFrame, system: _DenseSystem, solution: DataFrame
-) -> tuple[DataFrame, bool]:
-    """Move the rare names one step on, solve the dense ones anew, and tell if that mattered."""
-    targets = solution.withColumnRenamed("event_name", "next_name")
-    flow = F.coalesce(F.col("n") * F.col("p"), F.lit(0.0))
-    stepped = materialize(
-        lookup_join(transitions, targets, ["next_name"])
-        .groupBy("event_name")
-        .agg(
-            (F.sum(flow + F.col("n_direct")) / F.sum("n")).alias("next_p"),
-            F.sum(F.when(F.col("is_dense"), 0).otherwise(flow) + F.col("n_direct")).alias("inflow"),
-        )
-        .join(solution, "event_name", "left")
+    terms = lookup_join(transitions, names.drop("n_direct"), ["event_name"]).selectExpr(
+        "event_name", "next_name", "if(next_name IS NULL, n_direct, n) / n_steps AS weight"
+    )
+    passes = []
+    while not passes or not terms.isEmpty():
+        blocks = materialize(_independent_blocks(terms, names_per_task))
+        in_blocks = lookup_join(terms, blocks, ["event_name"], "inner").groupBy("block")
+        passes.append(materialize(in_blocks.applyInArrow(_eliminate, _TERMS)))
+        terms = lookup_join(terms, blocks, ["event_name"], "left_anti")
+        if not terms.isEmpty():
+            terms = materialize(_substitute(terms, passes[-1]))
+    solved = passes.pop()
+    for earlier in reversed(passes):
+        solved = solved.union(materialize(_substitute(earlier, solved)))
+    return names.join(solved.selectExpr("event_name", "weight purchase_probability"), "event_name")
+
+
+def _independent_blocks(terms: DataFrame, names_per_task: int) -> DataFrame:
+    """Names with a ``block`` each, such that no term links two blocks.
+
+    Names with few neighbours come first, which keeps the equations sparse. Of two neighbours in
+    different blocks, the later one waits for another pass.
+    """
+    degrees = (
+        terms.selectExpr("explode(array_compact(array(event_name, next_name))) AS event_name")
+        .groupBy(F.lit(True).alias("all"), "event_name")
+        .agg(F.count("*").alias("degree"), F.xxhash64("event_name").alias("lot"))
+    )
+    order = SlicedWindow(["all"], ["degree", "lot", "event_name"])
+    ranked = order.apply(degrees, rank=running_count(F.lit(1)))
+    blocks = materialize(ranked.selectExpr("event_name", f"(rank - 1) div {names_per_task} block"))
+    ends = lookup_join(terms, blocks, ["event_name"])
+    waiting = (
+        lookup_join(ends, blocks.toDF("next_name", "next_block"), ["next_name"], "inner")
+        .where("block <> next_block")
+        .selectExpr("if(block > next_block, event_name, next_name) AS event_name")
+    )
+    return blocks.join(waiting.distinct(), "event_name", "left_anti")
+
+
+def _eliminate(terms: pa.Table) -> pa.Table:
+    """The terms of one block's names, rewritten so that none refers to a name of the block."""
+    own = terms["event_name"].unique()
+    known = pa.concat_arrays([own, pa.nulls(1, own.type), terms["next_name"].unique()]).unique()
+    weights = np.zeros((len(own), len(known)))
+    places = [pc.index_in(terms[end], known).to_numpy() for end in ("event_name", "next_name")]
+    weights[tuple(places)] = terms["weight"]
+    inside, outside = np.hsplit(weights, [len(own)])
+    solution = np.linalg.solve(np.eye(len(own)) - inside, outside).clip(0, 1)
+    # What a name cannot reach gets an exact 0 rather than floating-point noise.
+    reaches = np.sign(np.eye(len(own)) + inside).astype(np.float32)
+    for _ in range(len(own).bit_length()):
+        reaches = np.sign(reaches @ reaches)
+    solution[reaches @ outside == 0] = 0
+    # Every name keeps its term for the purchase, even if that is 0.
+    rows, columns = np.nonzero((solution > 0) | (np.arange(outside.shape[1]) == 0))
+    found = [own.take(rows), known.take(len(own) + columns), solution[rows, columns]]
+    return pa.table(found, names=["event_name", "next_name", "weight"])
+
+
+def _substitute(terms: DataFrame, solved: DataFrame) -> DataFrame:
+    """Replace each next name for which there are ``solved`` terms by these."""
+    onward = solved.groupBy(F.col("event_name").alias("next_name")).agg(
+        F.collect_list(F.struct(F.col("next_name").alias("name"), "weight")).alias("onward")
+    )
+    unchanged = "array(named_struct('name', next_name, 'weight', 1D))"
+    return (
+        lookup_join(terms, onward, ["next_name"])
+        .selectExpr("event_name", "weight", f"explode(coalesce(onward, {unchanged})) AS step")
+        .groupBy("event_name", F.col("step.name").alias("next_name"))
+        .agg(F.sum(F.col("weight") * F.col("step.weight")).alias("weight"))
     )
-    change = stepped.agg(F.expr("max(abs(next_p - coalesce(p, 0)))")).first()[0]
-    dense = system.solve(dict(stepped.where("is_dense").select("event_name", "inflow").collect()))
-    rare = stepped.where("is_dense IS NOT TRUE").selectExpr("event_name", "next_p", "false")
-    return dense.union(rare), change > _TOLERANCE

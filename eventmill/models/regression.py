@@ -1,9 +1,8 @@
 """Fitting a generalized linear model to per-user features, and scoring other users with it."""
 
 from collections.abc import Sequence
-from itertools import compress
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +26,6 @@ USAGE_EVENTS = (
 _MIN_EXAMPLES = 30
 # The penalty weighs as much as this many examples, so it fades as the data grows.
 _PRIOR_EXAMPLES = 2.0
-# A label counts as at most this many times the median positive one. Otherwise a shared account
-# or a mistyped amount would decide the whole fit.
-_OUTLIER_FACTOR = 30
 
 
 def log_count(condition: str) -> Column:
@@ -44,24 +40,30 @@ def fit_and_score(
 
     The binomial family gives a probability, the poisson family an amount. Training takes a few
     passes over the examples, each of which gathers only a features-by-features matrix. With too
-    little to learn from, everyone gets the mean label. No score exceeds the greatest label.
+    little to learn from, everyone gets the mean label.
+
+    Labels and scores are taken as they are, so the examples' scores sum to their labels however
+    uneven those are. The model does not extrapolate: a feature beyond the range of the examples
+    counts as the end of that range.
     """
     summary = examples.agg(
         F.count("*").alias("n"),
         F.avg("label").alias("mean"),
-        F.min("label").alias("least"),
-        F.max("label").alias("greatest"),
-        F.percentile_approx(F.nullifzero("label"), 0.5).alias("typical"),
-        F.array(*[F.max(name) > F.min(name) for name in features]).alias("varies"),
+        *[F.struct(F.min(name), F.max(name)).alias(name) for name in ("label", *features)],
     ).first()
-    useful = list(compress(features, summary.varies))
-    if summary.n < _MIN_EXAMPLES or summary.least == summary.greatest or not useful:
+    useful = [name for name in features if len(set(summary[name])) > 1]
+    if summary.n < _MIN_EXAMPLES or len(set(summary.label)) == 1 or not useful:
         return users.withColumn("score", F.lit(summary.mean or 0.0))
-    ceiling = F.lit(min(summary.greatest, _OUTLIER_FACTOR * summary.typical))
-    assembler = VectorAssembler(inputCols=useful, outputCol="features")
+    in_range = [
+        F.least(F.greatest(name, F.lit(summary[name][0])), F.lit(summary[name][1]))
+        for name in useful
+    ]
+    vector = array_to_vector(F.array(*in_range).cast("array<double>"))
+    # Amounts are fitted as multiples of their mean, so that the penalty means the same in any unit.
+    unit = summary.mean if family == "poisson" else 1.0
     learner = GeneralizedLinearRegression(
         family=family, regParam=_PRIOR_EXAMPLES / summary.n, tol=1e-4, predictionCol="score"
     )
-    tamed = examples.withColumn("label", F.least("label", ceiling))
-    scored = learner.fit(assembler.transform(tamed)).transform(assembler.transform(users))
-    return scored.withColumn("score", F.least("score", ceiling)).drop("features")
+    model = learner.fit(examples.withColumns({"features": vector, "label": F.col("label") / unit}))
+    scored = model.transform(users.withColumn("features", vector))
+    return scored.withColumn("score", F.col("score") * unit).drop("features")

@@ -240,3 +240,11 @@ def test_scores_stay_in_range_for_separable_and_extreme_labels(spark, family, la
     greatest = examples.agg(F.max("label")).first()[0]
     scored = fit_and_score(examples, users, list(features), family).collect()
     assert all(0 <= row.score <= greatest for row in scored)
+
+
+def test_predicted_amounts_add_up_when_a_few_users_pay_most(spark):
+    users = spark.range(1000).selectExpr(
+        "double(id % 10 = 0) AS is_keen", "double(id % 7) AS x", "if(id % 10 = 0, 300D, 1D) AS label"
+    )
+    scored = fit_and_score(users, users, ["is_keen", "x"], "poisson")
+    assert scored.agg(F.sum("score")).first()[0] == pytest.approx(30_900, rel=0.01)

@@ -3,12 +3,13 @@
 import random
 from collections import Counter
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventmill.analytics.journeys import purchase_probabilities
+from eventmill.analytics import journeys
 from eventmill.folders import materialize
 from eventmill.functions.times import HOUR, MINUTE
 from eventmill.operators import ordered
@@ -142,5 +143,20 @@ def test_components_of_a_long_chain_a_star_and_a_loner(spark, as_if_large, edges
 def test_journeys_with_too_many_names_for_one_matrix(spark, sample_data):
     data = str(sample_data / "sf0.001")
     expected = list(EXPECTED["journey_purchase_probability"](data))
-    result = purchase_probabilities(Dataset(spark, data).events(), dense_names=len(expected) - 2)
+    result = journeys.purchase_probabilities(Dataset(spark, data).events(), len(expected) // 2)
     assert_same_rows(result, expected)
+
+
+def test_a_chain_of_rare_names_is_solved_in_few_passes(spark, monkeypatch):
+    chain = [(f"n{no}", f"n{no + 1}", 999, 0) for no in range(1999)]
+    ends = [(f"n{no}", None, 1, int(no == 1999)) for no in range(2000)]
+    dead_end = [("loop", "loop", 5, 0), ("loop", None, 1, 0)]
+    schema = "event_name string, next_name string, n long, n_direct long"
+    transitions = materialize(spark.createDataFrame([*chain, *ends, *dead_end], schema))
+    passes = Mock(wraps=journeys._independent_blocks)
+    monkeypatch.setattr(journeys, "_independent_blocks", passes)
+    solved = journeys.absorption_probabilities(transitions, names_per_task=500)
+    found = dict(solved.select("event_name", "purchase_probability").collect())
+    assert found.pop("loop") == 0
+    assert found == pytest.approx({f"n{no}": 0.999 ** (1999 - no) for no in range(2000)}, rel=1e-9)
+    assert passes.call_count <= 4
