@@ -49,22 +49,26 @@ def paid_periods(events: DataFrame) -> DataFrame:
 def survival_curves(events: DataFrame, known_until: datetime) -> DataFrame:
     """The Kaplan-Meier curve of the periods begun in each month, by whole weeks of their life.
 
-    There is a row for each week in which a period expired, or was still open at ``known_until``.
+    A period is at risk in each week that it is seen to outlast, and in the one in which it expires.
+    One that is still open at ``known_until`` says nothing about its unfinished week. There is a row
+    for every week in which any period was at risk.
     """
     end = instant(to_micros(known_until))
     lifetime = F.unix_micros(F.coalesce("expired_at", end)) - F.unix_micros("started_at")
+    last_week = floor_div(lifetime, WEEK).cast("int") - F.isnull("expired_at").cast("int")
     weeks = Window.partitionBy("cohort_month").orderBy("week_no")
-    from_here_on = weeks.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     return (
         paid_periods(events.where(F.col("event_ts") < end))
-        .groupBy(
-            utc_month("started_at").alias("cohort_month"),
-            floor_div(lifetime, WEEK).cast("int").alias("week_no"),
+        .groupBy(utc_month("started_at").alias("cohort_month"), last_week.alias("last_week"))
+        .agg(F.count("*").alias("n_periods"), F.count("expired_at").alias("n_ended"))
+        .where("last_week >= 0")
+        .withColumn("week_no", F.expr("explode(sequence(0, last_week))"))
+        .groupBy("cohort_month", "week_no")
+        .agg(
+            F.sum("n_periods").alias("n_at_risk"),
+            F.expr("sum(if(week_no = last_week, n_ended, 0)) AS n_expired"),
         )
-        .agg(F.count("*").alias("n_last_seen"), F.count("expired_at").alias("n_expired"))
-        .withColumn("n_at_risk", F.sum("n_last_seen").over(from_here_on))
         .withColumn("survival", F.product(1 - F.col("n_expired") / F.col("n_at_risk")).over(weeks))
-        .select("cohort_month", "week_no", "n_at_risk", "n_expired", "survival")
     )
 
 

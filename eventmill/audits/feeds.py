@@ -1,12 +1,13 @@
 """The health of the two feeds: how late their events are, and whether any are missing."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmill.folders import materialize
 from eventmill.functions.times import seconds_between, utc_day
 from eventmill.operators.ordered import SlicedWindow, overall_count, running_count
 from eventmill.operators.records import app_events, billing_events
+from eventmill.schemas import EVENTS
 
 LATE_SECONDS = 86_400
 
@@ -51,30 +52,50 @@ def landing_delays(subscription_rows: DataFrame, records: DataFrame) -> DataFram
     )
 
 
-def daily_volumes(events: DataFrame, weeks: int = 4, tolerance: float = 2.0) -> DataFrame:
-    """Each feed's rows per day, and whether they are within ``tolerance`` times the usual number.
+def daily_volumes(
+    events: DataFrame, weeks: int = 4, tolerance: float = 1.5, max_repeats: float = 0.25
+) -> DataFrame:
+    """Each feed's rows on every day from its first to the last of any feed, with a verdict.
 
-    That is the median of the same weekday in the earlier ``weeks``, of which at least half must
-    have events. Days without any are reported up to the last day of either feed.
+    The usual number is the median of the last ``weeks`` such weekdays that had events, so that an
+    outage of any length does not wear it down. The ``status`` is the first that applies:
+
+    * ``repeated``: more than the share ``max_repeats`` of the rows only repeat others.
+    * ``no_history``: fewer than half of the ``weeks`` are there to compare with.
+    * ``missing``, ``low``, ``high``: no rows, or off the usual number by over ``tolerance`` times.
+    * ``normal``.
     """
-    days = materialize(events.groupBy("source", utc_day("event_ts").alias("day")).count())
-    is_own = F.col("weeks_on") == 0
+    digest = F.unhex(F.md5(F.to_json(F.struct(*EVENTS.names, F.unix_micros("event_ts")))))
+    days = materialize(
+        events.groupBy("source", utc_day("event_ts").alias("event_date")).agg(
+            F.count("*").alias("n_events"),
+            (F.count("*") - F.count_distinct(digest)).alias("n_repeats"),
+        )
+    )
+    last_day = days.select(F.max("event_date")).scalar()
+    calendar = (
+        days.groupBy("source")
+        .agg(F.min("event_date").alias("first_day"))
+        .withColumn("last_day", last_day)
+        .select("source", F.explode(F.sequence("first_day", "last_day")).alias("event_date"))
+    )
+    weekdays = Window.partitionBy("source", F.weekday("event_date")).orderBy("event_date")
+    recent = F.collect_list("n_events").over(weekdays.rowsBetween(1 - weeks, 0))
+    earlier = F.last("recent", True).over(weekdays.rowsBetween(Window.unboundedPreceding, -1))
+    median = "(get(earlier, (size(earlier) - 1) div 2) + get(earlier, size(earlier) div 2)) / 2"
     n_events, usual = F.col("n_events"), F.col("usual_events")
     status = (
-        F.when(n_events == 0, "missing")
+        F.when(F.col("n_repeats") > n_events * max_repeats, "repeated")
+        .when(usual.isNull(), "no_history")
+        .when(n_events == 0, "missing")
         .when(n_events * tolerance < usual, "low")
         .when(n_events > usual * tolerance, "high")
         .otherwise("normal")
     )
     return (
-        days.withColumn("weeks_on", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
-        .groupBy("source", F.date_add("day", F.col("weeks_on") * 7).alias("event_date"))
-        .agg(
-            F.sum(F.when(is_own, F.col("count")).otherwise(0)).alias("n_events"),
-            F.median(F.when(~is_own, F.col("count"))).alias("usual_events"),
-            F.count_if(~is_own).alias("n_weeks"),
-        )
-        .where(F.col("n_weeks") * 2 >= weeks)
-        .where(F.col("event_date") <= days.select(F.max("day")).scalar())
-        .select("source", "event_date", n_events, usual, status.alias("status"))
+        calendar.join(days.withColumn("recent", recent), ["source", "event_date"], "left")
+        .fillna({"n_events": 0, "n_repeats": 0})
+        .withColumn("earlier", F.sort_array(earlier))
+        .withColumn("usual_events", F.when(F.size("earlier") * 2 >= weeks, F.expr(median)))
+        .select("source", "event_date", n_events, "n_repeats", usual, status.alias("status"))
     )

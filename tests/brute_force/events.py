@@ -134,8 +134,8 @@ def subscription_survival(data):
             cohorts[first_of_month(start)].append((weeks, has_expired))
     for month, lives in cohorts.items():
         survival = 1.0
-        for week_no in sorted({weeks for weeks, _ in lives}):
-            at_risk = sum(weeks >= week_no for weeks, _ in lives)
+        for week_no in range(max(weeks + has_expired for weeks, has_expired in lives)):
+            at_risk = sum(weeks > week_no for weeks, _ in lives) + lives.count((week_no, True))
             survival *= 1 - lives.count((week_no, True)) / at_risk
             yield {
                 "cohort_month": month,
