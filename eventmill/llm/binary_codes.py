@@ -75,7 +75,9 @@ def fit_hamming_index(
     centre = units.sum(axis=0) / (n_units + width)
     centred = units - centre
     axes = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -_ROTATION_BITS:]
-    firsts = units[chance.integers(n_units, size=_TRIAL_PAIRS)]
+    # The rotations keep the sample itself clear of the planes, so trials start a little off it.
+    starts = units[chance.integers(n_units, size=_TRIAL_PAIRS)]
+    firsts = _partners(starts, units, chance.uniform(0.5, 1, (_TRIAL_PAIRS, 1)), chance)
     seconds = _partners(firsts, units, min_cosine, chance)
     planes = np.zeros((width, 0))
     differs = np.zeros((_TRIAL_PAIRS, 0), bool)
@@ -111,11 +113,11 @@ def _without_near_copies(units: np.ndarray, min_cosine: float) -> np.ndarray:
 
 
 def _partners(
-    firsts: np.ndarray, units: np.ndarray, cosine: float, chance: np.random.Generator
+    firsts: np.ndarray, units: np.ndarray, cosine: float | np.ndarray, chance: np.random.Generator
 ) -> np.ndarray:
-    """Turn each vector towards another of the sample until their cosine is the given one."""
-    aside = units[chance.integers(len(units), size=len(firsts))]
-    aside = aside + chance.normal(scale=1e-3, size=aside.shape)
+    """Turn each vector down to the given cosine, in a direction in which the sample varies."""
+    one, other = units[chance.integers(len(units), size=(2, len(firsts)))]
+    aside = one - other + chance.normal(scale=1e-3, size=firsts.shape)
     aside -= firsts * np.vecdot(aside, firsts)[:, None]
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
-    return cosine * firsts + math.sqrt(1 - cosine**2) * aside
+    return cosine * firsts + np.sqrt(1 - cosine**2) * aside

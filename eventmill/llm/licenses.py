@@ -9,7 +9,9 @@ The scan reports wording that it finds. It does not decide what a document may b
 """
 
 import random
-from collections.abc import Iterator, Mapping, Sequence
+import re
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +43,18 @@ _EXAMPLES_PER_FAMILY = 150
 _LONGEST_EXAMPLE = 2_000
 _PENALTY = 1e-5
 _STEPS = 60
+_SENTENCE = re.compile(r"(?s)\S.*?(?:[.!?](?=\s)|\Z)")
+
+
+class Finding(NamedTuple):
+    """A licence notice, or what looks like one, and its span in characters."""
+
+    start: int
+    end: int
+    family: str
+    probability: float
+    template_share: float
+    confirmed: bool
 
 
 def standard_templates() -> dict[str, list[str]]:
@@ -88,36 +102,37 @@ class LicenseModel:
     def scan(self, texts: pa.BinaryArray) -> pa.ListArray:
         """For each text, the findings in all its paragraphs."""
         paragraphs = Paragraphs.of(texts)
-        features = self._vocabulary.features(paragraphs)
-        chances = _softmax(features.times(self._weights) + self._biases)
+        chances = self._chances(self._vocabulary.features(paragraphs))
+        suspects = np.flatnonzero(chances[:, 0] < self._max_unknown)
         data, offsets = layout(texts)
-        found = [[] for _ in range(len(texts))]
-        suspects = np.flatnonzero(chances[:, 1:].max(axis=1) > self._min_probability)
         owners = np.searchsorted(offsets, paragraphs.bounds[suspects], side="right") - 1
+        found = [[] for _ in range(len(texts))]
         for owner in np.unique(owners):
             begun = running_offsets(data[offsets[owner] : offsets[owner + 1]] & 0xC0 != 0x80)
             for no in suspects[owners == owner]:
                 start = int(begun[paragraphs.bounds[no] - offsets[owner]])
-                span = (start, start + len(paragraphs.text(no).rstrip()))
-                found[owner] += [(*span, *finding) for finding in self._findings(features.row(no))]
+                found[owner] += self._findings(paragraphs.text(no).rstrip(), start)
         return pa.array(found, pa.list_(_FINDING))
 
-    def _findings(self, grams: np.ndarray) -> Iterator[tuple[str, float, float, bool]]:
-        """Classify a paragraph; after a confirmed notice, look for another in what remains."""
-        seen = set()
-        while True:
-            chances = _softmax(self._weights[grams].sum(axis=0) + self._biases)
-            family = int(chances.argmax())
-            if not family or chances[family] <= self._min_probability:
-                return
-            share = self._template_share(family, grams)
-            is_confirmed = share >= self._min_share
-            if family not in seen and (is_confirmed or not seen):
-                yield self.families[family], float(chances[family]), share, is_confirmed
-            if family in seen or not is_confirmed:
-                return
-            seen.add(family)
-            grams = grams[self._weights[grams].argmax(axis=1) != family]
+    def _findings(self, paragraph: str, start: int) -> list[Finding]:
+        """The best finding per family. Sentences are also tried alone, as each may be a notice."""
+        spans = [sentence.span() for sentence in _SENTENCE.finditer(paragraph)]
+        spans.append((0, len(paragraph)))
+        features = self._features([paragraph[first:end] for first, end in spans])
+        findings = []
+        for no, (chances, (first, end)) in enumerate(zip(self._chances(features), spans)):
+            if chances[0] < self._max_unknown:
+                family = 1 + int(chances[1:].argmax())
+                share = self._template_share(family, features.row(no))
+                verdict = (self.families[family], chances[family], share, share >= self._min_share)
+                findings.append(Finding(start + first, start + end, *verdict))
+        best = {}
+        for finding in sorted(findings, key=lambda finding: -finding.template_share):
+            best.setdefault(finding.family, finding)
+        return sorted([one for one in best.values() if one.confirmed] or best.values())
+
+    def _chances(self, features: Incidence) -> np.ndarray:
+        return _softmax(features.times(self._weights) + self._biases)
 
     def _features(self, texts: Sequence[str]) -> Incidence:
         return self._vocabulary.features(Paragraphs.each(texts))
@@ -163,8 +178,8 @@ class LicenseModel:
             np.geomspace(0.5, 4, 13), key=lambda heat: _log_loss(_softmax(logits / heat), classes)
         )
         self._weights, self._biases = self._weights / temperature, self._biases / temperature
-        alarms = _softmax(logits[classes == 0] / temperature)[:, 1:].max(axis=1)
-        self._min_probability = max(0.5, np.quantile(alarms, 1 - false_alarms))
+        of_unknown = self._chances(features)[classes == 0, 0]
+        self._max_unknown = min(0.5, np.quantile(of_unknown, false_alarms))
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -217,7 +232,7 @@ def fit_license_model(
 def scan_licenses(docs: DataFrame, model: LicenseModel, text_col: str = "text") -> DataFrame:
     """The rows with the ``findings`` in all their paragraphs, and the confirmed ``licenses``.
 
-    A finding has its paragraph's span in characters (``start`` from 0, ``end`` excluded), the
+    A finding has its sentence's or paragraph's span (``start`` from 0, ``end`` excluded), the
     ``family`` and its ``probability``, the ``template_share`` found, and whether that ``confirmed``
     it. Unconfirmed findings are worth a look by a person. ``licenses`` lists each confirmed family
     once, sorted. Both lists are empty for a null or empty text. Nothing is shuffled.

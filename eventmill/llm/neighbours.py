@@ -32,7 +32,7 @@ N_PROBES = 256
 _LEAST_SAMPLED_PER_LEAF = 8
 _QUERIES_AT_ONCE = 128
 _MATCHES = "query_id long, id long, score double, leaf int"
-_VISITS = pa.schema({"row_no": pa.int64(), "block": pa.int64(), "leaves": pa.list_(pa.int32())})
+_VISIT = pa.struct({"row_no": pa.int64(), "block": pa.int64(), "leaves": pa.list_(pa.int32())})
 
 
 @dataclass(frozen=True)
@@ -197,7 +197,7 @@ def _plan_visits(index: VectorIndex, queries: DataFrame, n_leaves: int, k: int)
                     for row_no, query in enumerate(to_matrix(some["vector"], shared.value.width))
                     for block, leaves in shared.value.visit(query, n_leaves, k + 1).items()
                 ]
-                row_nos, *places = pa.record_batch(list(zip(*visits)), _VISITS).columns
+                row_nos, *places = pa.array(visits, _VISIT).flatten()
                 names = [*some.schema.names, "block", "leaves"]
                 yield pa.record_batch([*some.take(row_nos).columns, *places], names=names)
 
