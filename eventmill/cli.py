@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 import eventmill
 from eventmill.catalog import COMMANDS, PLANS
 from eventmill.commands.tables import TABLE_KINDS
+from eventmill.folders import scratch_scope
 from eventmill.session import build_session
 from eventmill.vocabulary import TriggerNames
 
@@ -33,6 +34,14 @@ def trigger_names(text: str) -> TriggerNames:
     return TriggerNames(**{role: tuple(names) for role, names in roles.items()})
 
 
+def bucket_root(text: str) -> tuple[str, str]:
+    """A bucket's name and its storage root, joined by an equals sign."""
+    name, _, root = text.partition("=")
+    if not name or not root:
+        raise argparse.ArgumentTypeError(f"{text} is not like uploads=hdfs:///landing")
+    return name, root
+
+
 def time_zone(text: str) -> str:
     """The name of a zone. An unknown one would get every CSV row rejected for its time."""
     if text != "UTC" and text not in available_timezones():
@@ -50,9 +59,10 @@ _OPTIONS = {
     "checkpoint": {"help": "folder where progress is saved; use it again to resume"},
     "cutoff": _time_option("from which the model must not learn"),
     "data_dir": {"help": "folder of input tables"},
-    "errors": {"help": "folder of the error log to add to"},
+    "errors": {"help": "folder of the error log"},
     "events": {"help": "folder of the event table"},
     "every": {"help": "keep running, with a batch every so often, such as '10 seconds'"},
+    "file_size": {"type": byte_size, "help": "size of the merged files (default: 128m)"},
     "kind": {"choices": list(TABLE_KINDS), "help": "what the table holds"},
     "known_until": _time_option("up to which the events are complete"),
     "label": {"help": "name of this run; a run of the same name adds nothing twice"},
@@ -63,10 +73,13 @@ _OPTIONS = {
     "output": {"help": "new folder for the files"},
     "profiles": {"help": "folder of the profile table"},
     "records": {"help": "Parquet table of landed app records"},
+    "retain_from": _time_option("since which a user must have been seen in order to stay"),
+    "roots": {"type": bucket_root, "nargs": "+", "help": "NAME=FOLDER for each of several buckets"},
     "rows": {"help": "Parquet table of landed subscription rows"},
     "since": {"type": datetime.fromisoformat, "help": "UTC time to start from"},
     "size": {"type": byte_size, "help": "such as 32768, 512k or 1000m (default: 10m)"},
     "source": {"help": "the table, log, file or folder to read"},
+    "statement": {"help": "SQL query over the tables unified_events and profiles"},
     "stop_at": _time_option("of the last notifications before the stop"),
     "strict": {"action": "store_true", "help": "let the first bad element end its member"},
     "table": {"help": "folder of the stored table"},
@@ -74,6 +87,8 @@ _OPTIONS = {
     "trigger_names": {"type": trigger_names, "help": 'such as \'{"inserts": ["signup"]}\''},
     "user_buckets": {"type": int, "help": "folders of users per day (default: by size)"},
     "user_id": {"help": "the user's exact id"},
+    "users": {"help": "text file, or folder of them, with one user id per line"},
+    "warehouse": {"help": "folder that records the names of the tables"},
     "zone": {"type": time_zone, "help": "zone of the times in CSV files (default: %(default)s)"},
 }
 
@@ -99,11 +114,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("eventmill").setLevel(logging.INFO)
     function, result_path = options.pop("function"), options.pop("result_path", None)
-    result = function(build_session(options.pop("master")), **options)
-    if result_path:
-        result.write.parquet(result_path)
-    elif result is not None:
-        result.show(truncate=40)
+    spark = build_session(options.pop("master"))
+    with scratch_scope(spark):
+        result = function(spark, **options)
+        if result_path:
+            result.write.parquet(result_path)
+        elif result is not None:
+            result.show(truncate=40)
 
 
 def _add_subcommand(subcommands, name: str, function: Callable) -> None:

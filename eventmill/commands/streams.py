@@ -1,6 +1,6 @@
 """Commands that run a stream: until it has caught up or, with ``every``, until it is stopped."""
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,11 +17,11 @@ from eventmill.sinks.event_table import EventTable
 from eventmill.sinks.keyed_table import ProfileTable
 from eventmill.sinks.topic import Topic
 from eventmill.sinks.wide_table import WideTable
-from eventmill.sources.buckets import Bucket, FolderBucket, open_bucket
-from eventmill.sources.stored import read_profiles
+from eventmill.sources.buckets import Bucket, FolderBucket, NamedBuckets, open_bucket
+from eventmill.sources.stored import profiles_by_key
 from eventmill.sources.tables import stream_table
 from eventmill.streaming import checkouts, feeds, system, totals
-from eventmill.streaming.loader import start_loader
+from eventmill.streaming.loader import receipts_table, start_fetcher, start_loader
 from eventmill.streaming.profile_updater import start_profile_updater
 from eventmill.streaming.runner import Schedule, finish
 from eventmill.vocabulary import TRIGGERS, TriggerNames
@@ -29,19 +29,20 @@ from eventmill.vocabulary import TRIGGERS, TriggerNames
 
 def run_system(
     spark: SparkSession,
-    bucket: str,
     events: str,
     topic: str,
     profiles: str,
     errors: str,
     checkpoint: str,
+    bucket: str | None = None,
+    roots: Sequence[tuple[str, str]] = (),
     notifications: str | None = None,
     every: str | None = None,
     zone: str = "UTC",
     trigger_names: TriggerNames = TRIGGERS,
 ) -> None:
     """Run the upload loader and the profile updater."""
-    uploads = open_bucket(spark, bucket)
+    uploads = _open_uploads(spark, bucket, roots)
     system.run_system(
         _announcements(uploads, notifications),
         uploads,
@@ -54,23 +55,40 @@ def run_system(
 
 def load_uploads(
     spark: SparkSession,
-    bucket: str,
     events: str,
     topic: str,
     errors: str,
     checkpoint: str,
+    bucket: str | None = None,
+    roots: Sequence[tuple[str, str]] = (),
     notifications: str | None = None,
     every: str | None = None,
     zone: str = "UTC",
     trigger_names: TriggerNames = TRIGGERS,
 ) -> None:
     """Load announced uploads into the event table, the trigger topic and the error log."""
-    uploads = open_bucket(spark, bucket)
+    uploads = _open_uploads(spark, bucket, roots)
     announced = _announcements(uploads, notifications)
     outputs = LoaderOutputs.at(spark, events, errors, topic, trigger_names)
     finish(start_loader(announced, uploads, outputs, Schedule(checkpoint, every), zone))
 
 
+def fetch_uploads(
+    spark: SparkSession,
+    roots: Sequence[tuple[str, str]],
+    notifications: str,
+    table: str,
+    errors: str,
+    checkpoint: str,
+    every: str | None = None,
+) -> None:
+    """Fetch announced uploads from their buckets without loading them, and keep their digests."""
+    announced = stream_table(spark, notifications, FILE_NOTIFICATIONS)
+    buckets, receipts = NamedBuckets(spark, dict(roots)), receipts_table(spark, table)
+    schedule = Schedule(checkpoint, every)
+    finish(start_fetcher(announced, buckets, receipts, ErrorLog(spark, errors), schedule))
+
+
 def update_profiles(
     spark: SparkSession,
     topic: str,
@@ -113,7 +131,7 @@ def enrich_feeds(
 ) -> None:
     """Stream the landed feeds into the event table, with their profile columns."""
     streams = _feed_streams(spark, rows, records)
-    current = partial(read_profiles, spark, profiles)
+    current = profiles_by_key(spark, profiles)
     table, log = EventTable.create(spark, events, LINEAGE), ErrorLog(spark, errors)
     finish(feeds.start_enricher(*streams, current, table, log, Schedule(checkpoint, every)))
 
@@ -167,11 +185,19 @@ def widen_parameters(
     finish(feeds.start_widener(stream, WideTable(spark, table), Schedule(checkpoint, every)))
 
 
+def _open_uploads(
+    spark: SparkSession, bucket: str | None, roots: Sequence[tuple[str, str]]
+) -> Bucket:
+    if bool(bucket) == bool(roots):
+        raise ValueError("give either one bucket or the roots of several")
+    return open_bucket(spark, bucket) if bucket else NamedBuckets(spark, dict(roots))
+
+
 def _announcements(bucket: Bucket, notifications: str | None) -> DataFrame:
     if notifications:
         return stream_table(bucket.spark, notifications, FILE_NOTIFICATIONS)
     if not isinstance(bucket, FolderBucket):
-        raise ValueError("only a folder can be watched for new files; a table needs notifications")
+        raise ValueError("only a single folder can be watched; other buckets need notifications")
     return bucket.arrivals()
 
 

@@ -7,20 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventmill.analytics.sketches import reach_by_period
 from eventmill.folders import Folder
-from eventmill.jobs import event_tables, profile_tables
+from eventmill.jobs import erasure, event_tables, profile_tables
+from eventmill.jobs.compaction import TARGET_FILE_BYTES, Compaction
 from eventmill.jobs.reach import daily_reach_table, store_daily_reach
 from eventmill.operators import enrichment
 from eventmill.operators.copies import without_copies
 from eventmill.schemas import HAS_PROFILE, LINEAGE, N_COPIES, STORED_PROFILES, TRIGGER_MESSAGES
 from eventmill.sinks.error_log import ErrorLog
 from eventmill.sinks.event_table import EventTable
-from eventmill.sinks.keyed_table import ProfileTable
-from eventmill.sinks.versions import History
+from eventmill.sinks.keyed_table import KeyedTable, ProfileTable
+from eventmill.sinks.versions import History, live
 from eventmill.sinks.wide_table import WideTable
-from eventmill.sources.stored import read_events, read_profiles, read_user_events
+from eventmill.sources.stored import read_error_lines, read_events, read_profiles, read_user_events
 from eventmill.sources.tables import read_table
-from eventmill.streaming import checkouts, totals
+from eventmill.streaming import checkouts, loader, totals
 from eventmill.vocabulary import TRIGGERS, TriggerNames
+from eventmill.warehouse import Warehouse
 
 TABLE_KINDS = {
     "events": EventTable,
@@ -30,6 +32,9 @@ TABLE_KINDS = {
     "proceeds": totals.daily_proceeds_table,
     "states": totals.state_counts_table,
     "checkouts": checkouts.checkout_outcomes_table,
+    "user-states": totals.user_states_table,
+    "receipts": loader.receipts_table,
+    "reach": daily_reach_table,
 }
 
 
@@ -40,7 +45,7 @@ def create_event_table(
     if source:
         event_tables.migrate_events(read_events(spark, source), events, user_buckets)
     else:
-        EventTable.create(spark, events, LINEAGE, by_day=True, user_buckets=user_buckets)
+        EventTable.create(spark, events, LINEAGE, user_buckets=user_buckets)
 
 
 def create_profile_table(spark: SparkSession, source: str, profiles: str, errors: str) -> None:
@@ -98,9 +103,41 @@ def dedupe(spark: SparkSession, source: str, events: str) -> None:
     event_tables.rewrite_events(spark, source, events, without_copies, N_COPIES)
 
 
-def compact(spark: SparkSession, events: str) -> None:
-    """Merge the many small writes of an event table into one, so that reads are quick again."""
-    event_tables.rewrite_events(spark, events, events, lambda unchanged: unchanged)
+def compact(spark: SparkSession, events: str, file_size: int = TARGET_FILE_BYTES) -> None:
+    """Merge the small files of an event table, so that reads are quick again."""
+    files = Compaction(EventTable(spark, events), file_size).run()
+    print(f"{files.before} files before, {files.after} after")
+
+
+def merge_upserts(spark: SparkSession, kind: str, table: str) -> None:
+    """Fold a keyed table's upserts into its buckets, so that its stream reads little again."""
+    keyed = TABLE_KINDS[kind](spark, _existing(spark, table))
+    if not isinstance(keyed, KeyedTable):
+        raise ValueError(f"a table of {kind} has no upserts")
+    keyed.compact()
+
+
+def erase_users(
+    spark: SparkSession, users: str, events: str, profiles: str, errors: str, output: str
+) -> None:
+    """Write the event table, the profile table and the error log anew without some users."""
+    ids = spark.read.text(users).toDF("user_id")
+    tables = read_events(spark, events), read_profiles(spark, profiles)
+    kept = erasure.erase_users(ids, *tables, read_error_lines(spark, errors), output)
+    unchecked = kept.unchecked
+    print(f"{unchecked.lines().count()} unreadable log lines stay; see {unchecked.folder.path}")
+    print(f"Point all jobs to {output}, and then delete {events}, {profiles} and {errors}.")
+
+
+def name_tables(spark: SparkSession, warehouse: str, events: str, profiles: str) -> None:
+    """Give the names unified_events and profiles to an event table and a profile table."""
+    tables = EventTable(spark, events), ProfileTable(spark, _existing(spark, profiles))
+    Warehouse(spark, warehouse).name_tables(*tables)
+
+
+def sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
+    """Answer a SQL query over the current rows of unified_events and profiles."""
+    return Warehouse(spark, warehouse).sql(statement)
 
 
 def sketch_reach(
@@ -116,10 +153,13 @@ def estimate_reach(spark: SparkSession, table: str) -> DataFrame:
 
 
 def superseded(spark: SparkSession, table: str) -> None:
-    """Print the folders of a table that no new reader needs, and that its owner may delete."""
+    """Print the parts of a table that no new reader needs, and that its owner may delete."""
     history = History(Folder(spark, _existing(spark, table)))
     for version in history.superseded():
         print(history.folder_of(version).path)
+    if EventTable.exists(spark, table):
+        for file in EventTable(spark, table).replaced_files(live(history.all())):
+            print(history.folder.child(file).path)
 
 
 def lookup(spark: SparkSession, events: str, user_id: str) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventmill.session import is_local, run_together
 
+_SCRATCH_SCOPE = "eventmill.scratch"
+
 
 class Folder:
     """A folder addressed through Hadoop's file system layer, as Spark's own readers do."""
@@ -127,18 +129,21 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return _shared_folder(spark).child(f"{label}-{uuid.uuid4().hex}").path
 
 
-def _save(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _save(rows: DataFrame, folder: Folder, rows_per_file: int) -> DataFrame:
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
     """Compute rows once, into a table in the shared folder, and return that table.
 
     Unlike a cache, the table survives lost executors, has a known size and is read back in
     even splits however uneven the tasks that wrote it were.
     """
-    return _save(rows, work_folder(rows.sparkSession, "rows"))
+    spark = rows.sparkSession
+    scope = spark.sparkContext.getLocalProperty(_SCRATCH_SCOPE)
+    parent = Folder(spark, scope) if scope else _shared_folder(spark)
+    return _save(rows, parent.child(f"rows-{uuid.uuid4().hex}"), rows_per_file)
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
@@ -147,7 +152,20 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, rows_per_file: int = 0) -> Iterator[DataFrame]:
     """Like ``materialize``, but the table lasts only for the ``with`` block."""
     with _own_folder(_shared_folder(rows.sparkSession)) as folder:
-        yield _save(rows, folder.path)
+        yield _save(rows, folder, rows_per_file)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Let the tables that this thread materializes last only for the ``with`` block."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCRATCH_SCOPE)
+    with _own_folder(_shared_folder(spark)) as folder:
+        context.setLocalProperty(_SCRATCH_SCOPE, folder.path)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCRATCH_SCOPE, outer)

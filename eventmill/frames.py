@@ -3,7 +3,8 @@
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,6 +27,12 @@ def evaluate_once(rows: DataFrame, *names: str) -> DataFrame:
     return rows.selectExpr(f"* EXCEPT ({listed})", f"inline(array(struct({listed})))")
 
 
+def is_among(column: str, texts: Iterable[str]) -> Column:
+    """Like ``isin``, which would take a call to the JVM for each of many texts."""
+    listed = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
+    return F.expr(f"{column} IN ({listed})" if listed else "false")
+
+
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins and unions with it vanish."""
     nulls = [f"cast(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]

@@ -24,6 +24,30 @@ _WORDS = {True: "true", False: "false", None: "null"}
 _SPELLERS = {str: encode_basestring, bytes: bytes.decode, bool: _WORDS.get, type(None): _WORDS.get}
 
 
+class Flattener:
+    """Flattens one well-formed document after another, inside a task."""
+
+    def __init__(self) -> None:
+        self._decode = StrictDecoder().decode
+        self._decode_in_order = StrictDecoder(object_pairs_hook=_at_last_places).decode
+
+    def leaves(self, text: str, root: object = None) -> Leaves:
+        """The leaves of a text. If a ``StrictDecoder`` has read it already, pass on its ``root``."""
+        root = self._decode(text) if root is None else root
+        with any_depth():
+            pairs = [("", root)] if type(root) in _TYPE_NAMES else _leaf_pairs(root, "", [])
+            leaves = dict(pairs)
+            # Only where flat keys collide does it matter at which place a repeated key counts.
+            if len(leaves) < len(pairs):
+                return dict(_leaf_pairs(self._decode_in_order(text), "", []))
+        return leaves
+
+    def as_json(self, text: str, root: object = None) -> tuple[bytes, int]:
+        """The ``leaves`` as one flat JSON object, and their number."""
+        leaves = self.leaves(text, root)
+        return _write_object(leaves), len(leaves)
+
+
 def flat_json(document: Column | str) -> Column:
     """``struct<json, n_keys>``: a document as one flat JSON object; null if it is malformed."""
 
@@ -102,24 +126,12 @@ def _leaf_array(
 
 def _flatten_each(documents: pa.Array) -> Iterator[Leaves | None]:
     """The leaves of each document; None for one that is null or malformed."""
-    decode = StrictDecoder().decode
-    decode_in_order = StrictDecoder(object_pairs_hook=_at_last_places).decode
-
-    def flatten(text: str) -> Leaves:
-        root = decode(text)
-        pairs = [("", root)] if type(root) in _TYPE_NAMES else _leaf_pairs(root, "", [])
-        leaves = dict(pairs)
-        # Only where flat keys collide does it matter at which place a repeated key counts.
-        if len(leaves) < len(pairs):
-            return dict(_leaf_pairs(decode_in_order(text), "", []))
-        return leaves
-
-    with any_depth():
-        for text in documents.to_pylist():
-            try:
-                yield None if text is None else flatten(text)
-            except ValueError:
-                yield None
+    flattener = Flattener()
+    for text in documents.to_pylist():
+        try:
+            yield None if text is None else flattener.leaves(text)
+        except ValueError:
+            yield None
 
 
 def _leaf_pairs(container: dict | list, prefix: str, pairs: list[tuple]) -> list[tuple]:

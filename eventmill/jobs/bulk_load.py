@@ -7,38 +7,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmill.folders import materialize
-from eventmill.jobs.outputs import LoaderOutputs
+from eventmill.jobs.outputs import STAGED_ROWS_PER_FILE, LoaderOutputs
 from eventmill.operators.archives import first_faults, member_outcomes, stop_at_first_fault
 from eventmill.operators.records import check_uploads
-from eventmill.sources.buckets import Bucket
-from eventmill.sources.uploads import read_uploads
+from eventmill.sources.buckets import ListedBucket
+from eventmill.sources.uploads import Unpack, read_uploads
 from eventmill.vocabulary import CSV_TYPE, ZIP_TYPE
 
 
 def load_csv_files(
-    bucket: Bucket, outputs: LoaderOutputs, zone: str = "UTC", label: str | None = None
+    bucket: ListedBucket, outputs: LoaderOutputs, zone: str = "UTC", label: str | None = None
 ) -> None:
     """Append every valid subscription row; log each rejected row and each unreadable file."""
-    outputs.load(check_uploads(_records(bucket, CSV_TYPE).drop("body"), zone), label)
+    outputs.load(check_uploads(_records(bucket, CSV_TYPE).drop("body", "flat"), zone), label)
 
 
-def load_archives(bucket: Bucket, outputs: LoaderOutputs, label: str | None = None) -> None:
+def load_archives(bucket: ListedBucket, outputs: LoaderOutputs, label: str | None = None) -> None:
     """Append every valid app record; log each invalid one, broken member and unreadable archive."""
     outputs.load(check_uploads(_records(bucket, ZIP_TYPE).drop("fields")), label)
 
 
 def load_archives_strictly(
-    bucket: Bucket, outputs: LoaderOutputs, label: str | None = None
+    bucket: ListedBucket, outputs: LoaderOutputs, label: str | None = None
 ) -> DataFrame:
     """Like ``load_archives``, but a member's first fault ends it and is its only error.
 
     Returns what each member kept and lost.
     """
-    checked = materialize(check_uploads(_records(bucket, ZIP_TYPE).drop("fields")))
+    records = _records(bucket, ZIP_TYPE).drop("fields")
+    checked = materialize(check_uploads(records), STAGED_ROWS_PER_FILE)
     marked = stop_at_first_fault(checked)
     outputs.write(marked.where("loaded"), first_faults(checked), label)
     return member_outcomes(marked)
 
 
-def _records(bucket: Bucket, content_type: str) -> DataFrame:
-    return read_uploads(bucket.objects().where(F.col("content_type") == content_type))
+def _records(bucket: ListedBucket, content_type: str) -> DataFrame:
+    objects = bucket.objects().where(F.col("content_type") == content_type)
+    return read_uploads(objects, Unpack.PARAMETERS)

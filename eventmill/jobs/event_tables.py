@@ -11,8 +11,10 @@ from pyspark.sql.types import StructField
 from eventmill.folders import Folder, materialize
 from eventmill.functions.times import FIRST_MICROS, instant, to_micros
 from eventmill.operators.enrichment import refresh
+from eventmill.operators.skew import lookup_join
 from eventmill.schemas import ENRICHED_COLUMNS, LINEAGE
-from eventmill.sinks.event_table import EventTable
+from eventmill.sinks.event_table import FILE_COLUMNS, EventTable
+from eventmill.sinks.versions import Snapshot
 from eventmill.sizes import input_bytes
 from eventmill.sources.stored import read_events
 
@@ -25,7 +27,6 @@ def migrate_events(events: DataFrame, path: str, user_buckets: int | None = None
         events.sparkSession,
         path,
         _lineage_of(events),
-        by_day=True,
         user_buckets=user_buckets,
         expected_bytes=input_bytes(events),
     )
@@ -33,9 +34,16 @@ def migrate_events(events: DataFrame, path: str, user_buckets: int | None = None
     return table
 
 
-def write_events(events: DataFrame, path: str, extra: Iterable[StructField] = ()) -> EventTable:
-    """Make ``events`` the content of the table at ``path``; a new one gets ``extra`` columns."""
-    table = EventTable.create(events.sparkSession, path, extra, expected_bytes=input_bytes(events))
+def write_events(
+    events: DataFrame,
+    path: str,
+    extra: Iterable[StructField] = (),
+    by_day: bool = False,
+    user_buckets: int | None = None,
+) -> EventTable:
+    """Make ``events`` the content of the table at ``path``; the options shape a new one."""
+    spark = events.sparkSession
+    table = EventTable.create(spark, path, extra, by_day, user_buckets, input_bytes(events))
     table.replace(events)
     return table
 
@@ -53,10 +61,10 @@ def rewrite_events(
     """
     if Folder(spark, source).uri != Folder(spark, target).uri:
         changed = change(read_events(spark, source))
-        return write_events(changed, target, [*_lineage_of(changed), *extra])
+        return write_events(changed, target, [*_lineage_of(changed), *extra], by_day=True)
     table = EventTable(spark, target)
     current = table.snapshot()
-    table.replace(change(current.rows), current)
+    table.replace(change(current.rows.drop(*FILE_COLUMNS.names)), current)
     return table
 
 
@@ -67,7 +75,8 @@ def refresh_events(
 
     By default the run goes on from where the last one ended; the first takes all profiles. The
     events change in one step and the position is saved after it, so a run that has stopped is
-    simply done again.
+    simply done again. Only the changed users' buckets are searched, and only the files that hold
+    their events are rewritten.
     """
     runs = table.folder.child(_REFRESHES)
     notes = [name for name in runs.names() if name.endswith(".json")]
@@ -78,11 +87,25 @@ def refresh_events(
     latest = changed.agg(F.max(F.unix_micros("updated_at"))).first()[0]
     if latest is not None:
         now = to_micros(datetime.now(UTC))
-        table.update_users(changed, partial(refresh, changed_profiles=changed))
+        _refresh_files(table, changed)
         # An update time in the future must not make later runs pass over real changes.
         runs.write_note(f"{now}.json", {"handled_until": min(latest, now)})
     return changed
 
 
+def events_of_users(table: EventTable, current: Snapshot, users: DataFrame) -> DataFrame:
+    """The rows of a snapshot that belong to distinct users, read from their buckets only."""
+    buckets = users.agg(F.collect_set(table.bucket_of(F.col("user_id")))).first()[0]
+    nearby = current.rows.where(F.col("user_bucket").isin(buckets))
+    return lookup_join(nearby, users.select("user_id"), ["user_id"], "left_semi")
+
+
+def _refresh_files(table: EventTable, changed: DataFrame) -> None:
+    current = table.snapshot()
+    files = events_of_users(table, current, changed).agg(F.collect_set("data_file")).first()[0]
+    if files:
+        table.rewrite_files(current, files, partial(refresh, changed_profiles=changed))
+
+
 def _lineage_of(events: DataFrame) -> list[StructField]:
     return [field for field in LINEAGE if field.name in events.columns]

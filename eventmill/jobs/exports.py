@@ -28,7 +28,7 @@ def extract_prefixes(
     """
     kept = materialize(leading_elements(objects, budgets, block_bytes))
     heads = read_leading_text(objects, kept)
-    prefixes = heads.selectExpr("* EXCEPT (text)", "text || ']' AS array_json")
+    prefixes = materialize(heads.selectExpr("* EXCEPT (text)", "text || ']' AS array_json"))
     file_name = F.format_string("first-%d.json", "budget_bytes")
     each_budget = F.explode(F.lit(sorted(set(budgets)))).alias("budget_bytes")
     too_small = objects.select("file_id", each_budget, F.lit("no_complete_record").alias("reason"))
@@ -49,7 +49,7 @@ def split_arrays(
 ) -> DataFrame:
     """Write and return each file's elements in pieces; log broken files and non-arrays."""
     arrays = read_arrays(objects, block_bytes=block_bytes)
-    split = pieces(arrays.elements, budgets)
+    split = materialize(pieces(arrays.elements, budgets))
     file_name = F.format_string("pieces-of-%d/%09d.json", "budget_bytes", "piece_no")
     reason = F.when(F.col("status") == BROKEN, "broken_file").otherwise("not_an_array")
     faulty = arrays.files.where(F.col("status") != ARRAY).select("file_id", reason.alias("reason"))

@@ -52,14 +52,17 @@ def backfill(
     """Append those events of both feeds that the table lacks, and return them.
 
     The new events appear together or not at all, and a second run finds none of them missing.
+    Nor does it quarantine again what the log holds already.
     """
     label = label or uuid.uuid4().hex
     checked = without_accepted_fields(check_records(landed_records(subscription_rows, records)))
+    logged = quarantine.entries("source string, origin_id bigint")
     with staged(checked) as saved:
+        unlogged = rejected(saved, LANDED_POSITION).join(logged, ["source", "origin_id"], "anti")
         run_together(
             events.spark,
             partial(events.append, with_parameters(missing_events(saved, events.read())), label),
-            partial(quarantine.append, rejected(saved, LANDED_POSITION), label),
+            partial(quarantine.append, unlogged, label),
         )
     return events.read(label)
 

@@ -13,8 +13,13 @@ from eventmill.session import run_together
 from eventmill.sinks.error_log import ErrorLog
 from eventmill.sinks.event_table import EventTable
 from eventmill.sinks.topic import Topic
+from eventmill.sinks.versions import batch_folder
 from eventmill.vocabulary import TRIGGERS, TriggerNames
 
+# One task unpacks a whole CSV file or member, however large. Staging its records in files of this
+# many rows lets many tasks share the work that follows, without a shuffle.
+STAGED_ROWS_PER_FILE = 100_000
+
 
 @dataclass(frozen=True)
 class LoaderOutputs:
@@ -38,9 +43,15 @@ class LoaderOutputs:
         table, log = EventTable.create(spark, events, LINEAGE), ErrorLog(spark, errors)
         return cls(table, log, Topic(spark, topic) if topic else None, trigger_names)
 
+    def hold(self, label: str) -> bool:
+        """Whether the load with this label has reached all outputs."""
+        logs = [self.errors, self.topic] if self.topic else [self.errors]
+        is_logged = all(batch_folder(log.folder, label).exists() for log in logs)
+        return is_logged and any(version.label == label for version in self.events.history.all())
+
     def load(self, checked_uploads: DataFrame, label: str | None = None) -> None:
         """Unpack and check the uploads once, then store the valid records and log the others."""
-        with staged(checked_uploads) as checked:
+        with staged(checked_uploads, STAGED_ROWS_PER_FILE) as checked:
             self.write(checked, rejected(checked, UPLOAD_POSITION), label)
 
     def write(self, checked: DataFrame, failures: DataFrame, label: str | None = None) -> None:

@@ -97,6 +97,7 @@ def insert_lost_profiles(events: DataFrame, table: ProfileTable) -> DataFrame:
     """
     before = table.snapshot()
     opens = spread(events.where(F.col("event_name").isin(*FIRST_EVENTS)))
-    lost = materialize(starting_profiles(opens).join(before.rows, "user_id", "left_anti"))
+    known = before.rows.select("user_id")
+    lost = materialize(starting_profiles(lookup_join(opens, known, ["user_id"], "left_anti")))
     table.upsert(lost.withColumn("updated_at", F.current_timestamp()), based_on=before)
     return lost

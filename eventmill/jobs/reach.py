@@ -1,15 +1,15 @@
 """Keeping the daily sketches from which reach is estimated without reading the events again."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType
 
 from eventmill.analytics.sketches import daily_reach
-from eventmill.functions.times import DAY, instant, to_micros
+from eventmill.functions.times import DAY, to_micros
 from eventmill.schemas import BIGINT, TEXT, columns
 from eventmill.sinks.keyed_table import KeyedTable
+from eventmill.sources.stored import between
 
 
 def daily_reach_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -21,5 +21,5 @@ def daily_reach_table(spark: SparkSession, path: str) -> KeyedTable:
 def store_daily_reach(events: DataFrame, table: KeyedTable, since: datetime | None = None) -> None:
     """Sketch all days anew or, with ``since``, only that whole day and the later ones."""
     if since:
-        events = events.where(F.col("event_ts") >= instant(to_micros(since) // DAY * DAY))
+        events = between(events, since - timedelta(microseconds=to_micros(since) % DAY))
     table.upsert(daily_reach(events))

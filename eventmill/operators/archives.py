@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmill.operators.skew import lookup_join
-from eventmill.sources.uploads import read_uploads
+from eventmill.sources.uploads import Unpack, read_uploads
 from eventmill.vocabulary import ZIP_TYPE
 
 MEMBER = ["file_id", "member_no"]
@@ -16,7 +16,7 @@ _PLACE = f"coalesce(pos, {2**63 - 1})"
 def archive_members(objects: DataFrame) -> DataFrame:
     """Every entry of every readable archive, with its size, status and number of elements."""
     archives = objects.where(F.col("content_type") == ZIP_TYPE)
-    members = read_uploads(archives, status_only=True).where(F.isnotnull("member_no"))
+    members = read_uploads(archives, Unpack.STATUSES).where(F.isnotnull("member_no"))
     size = F.col("member_bytes").alias("n_bytes")
     return members.select(*MEMBER, "member_name", size, "status", "n_elements")
 
@@ -26,7 +26,11 @@ def first_faults(checked: DataFrame) -> DataFrame:
     return (
         checked.where(F.isnotnull("reason"))
         .groupBy("content_type", *MEMBER)
-        .agg(F.min("pos").alias("pos"), F.min_by("reason", F.expr(_PLACE)).alias("reason"))
+        .agg(
+            F.min("pos").alias("pos"),
+            F.min_by("reason", F.expr(_PLACE)).alias("reason"),
+            F.max("cause").alias("cause"),
+        )
     )
 
 

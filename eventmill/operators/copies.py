@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmill.functions.times import event_time, utc_day
+from eventmill.frames import is_among
+from eventmill.functions.times import utc_day
 from eventmill.operators.records import AMOUNTS, accepted
 from eventmill.operators.skew import lookup_join
-from eventmill.schemas import EVENTS, LINEAGE
-from eventmill.vocabulary import BILLING
+from eventmill.schemas import EVENTS
 
 # What makes a landed event the same as a stored one, whose profile columns may have changed.
 IDENTITY = ("source", "user_id", "event_name", "event_datetime")
@@ -28,24 +28,24 @@ def distinct_events(events: DataFrame, of_users: DataFrame | None = None) -> Dat
 def without_copies(events: DataFrame) -> DataFrame:
     """Each distinct event once, with its ``n_copies``.
 
-    Events are compared by their unified columns. If they have lineage, the least one is kept.
+    Events are compared by their unified columns. Of any others, such as their lineage, the least
+    values of one copy are kept.
     """
-    lineage = [name for name in LINEAGE.names if name in events.columns]
-    kept = [F.min(F.struct(*lineage))[name].alias(name) for name in lineage]
+    others = [name for name in events.columns if name not in (*EVENTS.names, "n_copies")]
+    kept = [F.min(F.struct(*others))[name].alias(name) for name in others]
     return events.groupBy(*EVENTS.names).agg(F.count("*").alias("n_copies"), *kept)
 
 
 def missing_events(checked: DataFrame, stored: DataFrame) -> DataFrame:
     """For each ``IDENTITY`` that ``stored`` lacks, its valid record with the lowest id.
 
-    Nulls are equal. Only the stored events of the days that the records fall on are shuffled;
-    the calendar bounds the number of these days.
+    Nulls are equal. ``stored`` is an event table's rows, of which only the days that the records
+    fall on are read; the calendar bounds the number of these days.
     """
     details = F.struct("origin_id", "event_ts", "body", *AMOUNTS, "cancellation_reason")
     offered = accepted(checked).select(*IDENTITY, details.alias("details"))
-    day = utc_day(event_time(F.col("event_datetime"), in_seconds=F.col("source") == BILLING))
-    days = F.broadcast(offered.select(day.alias("day")).distinct())
-    known = stored.join(days, day == F.col("day"), "left_semi").select(*IDENTITY)
+    days = accepted(checked).agg(F.collect_set(utc_day("event_ts").cast("string"))).first()[0]
+    known = stored.where(is_among("string(event_date)", days)).select(*IDENTITY)
     return (
         offered.unionByName(known, allowMissingColumns=True)
         .groupBy(*IDENTITY)

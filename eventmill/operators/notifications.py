@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from eventmill.vocabulary import CSV_TYPE, ZIP_TYPE
 
 
-def loadable_uploads(notifications: DataFrame) -> DataFrame:
-    """``content_type`` and ``file_id`` of each announcement that has a parser."""
+def loadable_uploads(notifications: DataFrame, *more: str) -> DataFrame:
+    """``content_type``, ``file_id`` and ``more`` columns of each announcement that has a parser."""
     is_loadable = F.col("content_type").isin(CSV_TYPE, ZIP_TYPE)
-    return notifications.where(is_loadable).select("content_type", "file_id")
+    return notifications.where(is_loadable).select("content_type", "file_id", *more)
 
 
 def route_notifications(notifications: DataFrame) -> DataFrame:

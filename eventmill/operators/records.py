@@ -19,9 +19,10 @@ from eventmill.functions.flatten import flat_json
 from eventmill.functions.json_fields import Kind, Shape, with_json
 from eventmill.functions.times import csv_seconds, event_time
 from eventmill.schemas import CSV_HEADERS, MONEY, TEXT, columns
-from eventmill.sizes import spread, task_count
+from eventmill.sizes import spread
+from eventmill.sources.buckets import MISSING
 from eventmill.sources.json_arrays import BROKEN
-from eventmill.sources.uploads import HEADER, MISSING, UNREADABLE
+from eventmill.sources.uploads import HEADER, UNREADABLE
 from eventmill.vocabulary import APP, BILLING
 
 # Why a record or an archive member is rejected. For whole files, see ``sources.uploads``.
@@ -34,7 +35,6 @@ AMOUNTS = ("proceeds_usd", "profile_total_revenue_usd")
 UPLOAD_POSITION = ("content_type", "file_id", "member_no", "pos")
 LANDED_POSITION = ("source", "origin_id", "file_id")
 
-_RECORDS_PER_RUN = 1000
 _APP_KEYS = {"user_id": Kind.TEXT, "event_name": Kind.TEXT, "event_timestamp": Kind.INTEGER}
 _APP_VALUES = {
     "user_id": "app.user_id",
@@ -118,8 +118,7 @@ def check_records(
 def check_uploads(records: DataFrame, zone: str = "UTC") -> DataFrame:
     """``check_records`` for unpacked uploads, where files and members can be at fault too.
 
-    The records are dealt out in runs first, since one task unpacks a whole CSV file or member,
-    however large. The status rows of sound members stay, with neither ``reason`` nor ``event_ts``.
+    The status rows of sound members stay, with neither ``reason`` nor ``event_ts``.
     """
     status = F.col("status")
     reason = (
@@ -127,16 +126,18 @@ def check_uploads(records: DataFrame, zone: str = "UTC") -> DataFrame:
         .when(status.isin(MISSING, UNREADABLE), status)
         .when(status == BROKEN, BROKEN_MEMBER)
     )
-    run = ["file_id", "member_no", F.expr(f"pos div {_RECORDS_PER_RUN}")]
-    dealt = records.where(~status.eqNullSafe(HEADER)).repartition(task_count(records), *run)
-    checked = without_accepted_fields(check_records(dealt, zone).withColumn("reason", reason))
-    return checked.drop("status", "created_at", "member_bytes", "n_elements")
+    checked = check_records(records.where(~status.eqNullSafe(HEADER)), zone)
+    slim = without_accepted_fields(checked.withColumn("reason", reason))
+    return slim.drop("status", "created_at", "member_bytes", "n_elements")
 
 
 def without_accepted_fields(checked: DataFrame) -> DataFrame:
-    """Slim checked records down for storing: raw CSV fields only matter for rejected rows."""
+    """Slim checked records down for storing: raw text only matters for rejected ones."""
     if "fields" in checked.columns:
         checked = checked.withColumn("fields", F.when(F.isnotnull("reason"), F.col("fields")))
+    if "flat" in checked.columns:
+        is_needed = F.isnotnull("reason") | F.isnull("flat")
+        checked = checked.withColumn("body", F.when(is_needed, F.col("body")))
     return checked.drop("app")
 
 
@@ -147,13 +148,37 @@ def accepted(checked: DataFrame, names: Sequence[str] | None = None) -> DataFram
 
 
 def rejected(checked: DataFrame, context: Sequence[str]) -> DataFrame:
-    """The failures for the error log: a CSV row's fields as ``row``, an app record's ``body``."""
-    evidence = []
+    """The failures for the error log: a CSV row's fields as ``row``, an app record's ``body``.
+
+    ``faults`` lists the ``cause``, ``field`` and ``value`` of everything that is wrong with a
+    record. For uploads, ``cause`` says what is wrong with its file or member, if anything.
+    """
+    failures = checked.where(F.isnotnull("reason"))
+    evidence, faults = [name for name in ("cause", "body") if name in checked.columns], []
     if "fields" in checked.columns:
-        evidence.append(json_object(F.col("fields")).alias("row"))
+        fields = F.col("fields")
+        evidence.append(json_object(fields).alias("row"))
+        faults.append(F.when(fields.isNotNull(), _time_fault(fields, "event_datetime")))
+        for name in AMOUNTS:
+            is_invalid = is_filled(fields[name]) & F.isnull(name)
+            faults.append(F.when(is_invalid, _fault(BAD_AMOUNT, name, fields[name])))
     if "body" in checked.columns:
-        evidence.append("body")
-    return checked.where(F.isnotnull("reason")).select("reason", *context, *evidence)
+        failures = with_json(failures, "written", "body", {"event_timestamp": Kind.TEXT})
+        written = F.col("written")
+        faults.append(F.when(F.col("reason") == NOT_OBJECT, _fault(NOT_OBJECT)))
+        faults.append(F.when(written.isNotNull(), _time_fault(written, "event_timestamp")))
+    listed = F.array_compact(F.array(*faults)).alias("faults")
+    return failures.select("reason", *context, listed, *evidence)
+
+
+def _fault(cause: Column | str, field: str | None = None, value: Column | None = None) -> Column:
+    parts = {"cause": cause, "field": field, "value": value}
+    return F.struct(*[F.lit(part).cast("string").alias(name) for name, part in parts.items()])
+
+
+def _time_fault(record: Column, field: str) -> Column:
+    cause = F.when(record[field].isNull(), "missing_time").otherwise(BAD_TIME)
+    return F.when(F.isnull("event_ts"), _fault(cause, field, record[field]))
 
 
 def billing_events(rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
@@ -173,12 +198,14 @@ def app_events(
 def with_parameters(events: DataFrame) -> DataFrame:
     """Replace ``body`` by ``event_parameters``, the flattened record, and ``n_parameters``.
 
-    This is the costliest step, so callers take it last, for the events that they keep.
+    This is the costliest step, so callers take it last, for the events that they keep. It is
+    spared where the reader of an upload has supplied the result already, as ``flat``.
     """
     if "body" not in events.columns:
         return events.selectExpr("*", "string(NULL) event_parameters", "int(NULL) n_parameters")
-    return events.withColumn("body", flat_json("body")).selectExpr(
-        "* EXCEPT (body)", "body.json AS event_parameters", "body.n_keys AS n_parameters"
+    supplied = ["flat"] if "flat" in events.columns else []
+    return events.withColumn("flat", F.coalesce(*supplied, flat_json("body"))).selectExpr(
+        "* EXCEPT (body, flat)", "flat.json AS event_parameters", "flat.n_keys AS n_parameters"
     )
 
 

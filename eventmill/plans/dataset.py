@@ -1,5 +1,7 @@
 """The inputs and outputs of plans."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmill import schemas
@@ -10,7 +12,7 @@ from eventmill.sinks.event_table import EventTable
 from eventmill.sinks.keyed_table import ProfileTable
 from eventmill.sinks.topic import Topic
 from eventmill.sources.buckets import TableBucket, inline_objects
-from eventmill.sources.stored import read_error_lines, read_events, read_profiles
+from eventmill.sources.stored import between, read_error_lines, read_events, read_profiles
 from eventmill.sources.tables import read_table, stream_table
 from eventmill.streaming.runner import Schedule
 
@@ -58,9 +60,10 @@ class Dataset:
         """The two ``feeds`` as streams."""
         return self.stream("subscription_rows"), self.stream("app_records")
 
-    def events(self) -> DataFrame:
-        """The stored events with the unified columns."""
-        return read_events(self.spark, self.path("stored_events")).select(*schemas.EVENTS.names)
+    def events(self, before: datetime | None = None) -> DataFrame:
+        """The stored events with the unified columns, optionally only those before a time."""
+        stored = read_events(self.spark, self.path("stored_events"))
+        return between(stored, end=before).select(*schemas.EVENTS.names)
 
     def profiles(self) -> DataFrame:
         """The stored profiles, one per user."""

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from eventmill.audits.feeds import daily_volumes
 from eventmill.audits.tables import daily_summary, reconcile_revenue, users_lacking_profile
+from eventmill.functions.times import instant, to_micros
+from eventmill.jobs.erasure import erase_users, rows_per_user
 from eventmill.jobs.event_tables import migrate_events, refresh_events, write_events
+from eventmill.jobs.profile_tables import merge_backlog
 from eventmill.operators.copies import without_copies
 from eventmill.operators.enrichment import enrich
 from eventmill.operators.parameters import named_parameters
@@ -15,9 +18,25 @@ from eventmill.operators.skew import lookup_join
 from eventmill.plans.dataset import Dataset, Workspace
 from eventmill.schemas import EVENTS, HAS_PROFILE, N_COPIES
 from eventmill.sources.stored import read_user_events
+from eventmill.warehouse import Warehouse
 
 DEMO_USER = "u-000000000000"
 LAST_REFRESH = datetime(2024, 6, 24, tzinfo=UTC)
+RETAIN_FROM = datetime(2024, 3, 1, tzinfo=UTC)
+
+# How far the state that events carry lags behind that of their users' profiles.
+STATE_COMPARISON_SQL = """
+    SELECT e.source, e.state AS event_state, p.state AS profile_state,
+        p.user_id IS NOT NULL AS has_profile,
+        coalesce(sum(e.n_events), 0) AS n_events, count(p.user_id) AS n_profiles,
+        coalesce(sum(e.proceeds_usd), 0) AS proceeds_usd
+    FROM (
+        SELECT user_id, source, state, count(*) AS n_events, sum(proceeds_usd) AS proceeds_usd
+        FROM unified_events
+        GROUP BY ALL
+    ) e FULL JOIN profiles p ON e.user_id = p.user_id
+    GROUP BY ALL
+"""
 
 
 def create_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,16 +64,59 @@ def refresh_changed_events(
 ) -> DataFrame:
     """Refresh a copy of the event table for the users whose profile changed after ``last_run``.
 
-    This is the scheduled form of enrichment, which writes only these users' events. The result
-    is the whole table afterwards, with those events marked as ``refreshed``.
+    This is the scheduled form of enrichment, which rewrites only the files that hold these users'
+    events. The result is the whole table afterwards, with those events marked as ``refreshed``.
     """
-    data = Dataset(spark, data_dir)
-    table = write_events(data.events(), Workspace(spark, "refresh").path("events"))
+    data, path = Dataset(spark, data_dir), Workspace(spark, "refresh").path("events")
+    table = write_events(data.events(), path)
     changed = refresh_events(table, data.profiles(), last_run).select("user_id", "updated_at")
     marked = lookup_join(table.read(), changed, ["user_id"])
     return marked.select(*EVENTS.names, F.isnotnull("updated_at").alias("refreshed"))
 
 
+def query_named_tables(
+    spark: SparkSession,
+    data_dir: str,
+    statement: str = STATE_COMPARISON_SQL,
+    last_run: datetime = LAST_REFRESH,
+) -> DataFrame:
+    """Answer SQL over ``unified_events`` and ``profiles`` as they would be after the next upkeep.
+
+    Copies of both tables get these names. Then the events are refreshed and the trigger messages
+    merged into the profiles; the names show the rows that are current after that.
+    """
+    data, work = Dataset(spark, data_dir), Workspace(spark, "named-tables")
+    events = write_events(data.events(), work.path("events"))
+    profiles, warehouse = work.profiles(copy_of=data.profiles()), Warehouse(spark, work.path("names"))
+    warehouse.name_tables(events, profiles)
+    refresh_events(events, profiles.read(), last_run)
+    merge_backlog(data.read("trigger_messages"), profiles, work.errors())
+    return warehouse.sql(statement)
+
+
+def erase_user_data(
+    spark: SparkSession, data_dir: str, retain_from: datetime = RETAIN_FROM
+) -> DataFrame:
+    """Erase the users last seen before ``retain_from``, and count everyone's rows before and after.
+
+    The events, profiles and error lines are written anew without these users, so that no file of
+    the new stores has ever held their rows. The counts afterwards are read back from there.
+    """
+    data = Dataset(spark, data_dir)
+    sources = data.events(), data.profiles(), data.error_lines()
+    last_seen = data.events().groupBy("user_id").agg(F.max("event_ts").alias("last_seen"))
+    users = last_seen.where(F.col("last_seen") < instant(to_micros(retain_from)))
+    kept = erase_users(users, *sources, Workspace(spark, "erasure").path("kept"))
+    after = rows_per_user(kept.events.read(), kept.profiles.read(), kept.errors.lines())
+    return (
+        rows_per_user(*sources)
+        .selectExpr("store_name", "user_id", "count AS n_before", "0L AS n_after")
+        .union(after.selectExpr("store_name", "user_id", "0L", "count"))
+        .groupBy("store_name", "user_id")
+        .agg(F.sum("n_before").alias("n_before"), F.sum("n_after").alias("n_after"))
+    )
+
+
 def dedupe_stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the stored events without the copies that redelivered files left.
 
@@ -109,6 +171,6 @@ def feed_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's events per day against the same weekday in the four weeks before.
 
     An upload that never came leaves no error anywhere, only a day that is missing or low. An
-    upload that came twice makes a high one.
+    upload that came twice makes a day of repeated rows, or a high one. Every day has a row.
     """
     return daily_volumes(Dataset(spark, data_dir).events())

@@ -18,6 +18,7 @@ from eventmill.operators.triggers import with_payload
 from eventmill.plans.dataset import Dataset, Workspace
 from eventmill.schemas import ENRICHED_COLUMNS, LINEAGE
 from eventmill.sinks.wide_table import WideTable
+from eventmill.sources.stored import profiles_by_key
 from eventmill.streaming.checkouts import checkout_outcomes_table, start_checkout_matcher
 from eventmill.streaming.feeds import start_enricher, start_publisher, start_widener
 from eventmill.streaming.runner import finish
@@ -47,7 +48,7 @@ def backfill_missing_events(spark: SparkSession, data_dir: str) -> DataFrame:
     time are taken for one, so the same input can be merged any number of times.
     """
     data, work = Dataset(spark, data_dir), Workspace(spark, "backfill")
-    events = write_events(data.events(), work.path("events"), LINEAGE)
+    events = write_events(data.events(), work.path("events"), LINEAGE, by_day=True)
     added = backfill(*data.feeds(), events, work.errors())
     details = ("event_ts", "event_parameters", *AMOUNTS, "cancellation_reason")
     return added.select("source", "origin_id", *_EVENT, *details)
@@ -76,7 +77,8 @@ def stream_enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data, work = Dataset(spark, data_dir), Workspace(spark, "enricher")
     feeds, events = data.feed_streams(), work.events()
-    finish(start_enricher(*feeds, data.profiles, events, work.errors(), work.schedule()))
+    profiles = profiles_by_key(spark, data.path("stored_profiles"))
+    finish(start_enricher(*feeds, profiles, events, work.errors(), work.schedule()))
     event = ("source", "origin_id", "user_id", "event_name", "event_ts")
     return events.read().select(*event, *ENRICHED_COLUMNS)
 

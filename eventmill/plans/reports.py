@@ -105,7 +105,7 @@ def subscription_survival(
     Subscriptions that still run count for as long as they have been seen, so cohorts of any age
     can be compared.
     """
-    return subscriptions.survival_curves(Dataset(spark, data_dir).events(), known_until)
+    return subscriptions.survival_curves(Dataset(spark, data_dir).events(known_until), known_until)
 
 
 def monthly_subscriber_churn(spark: SparkSession, data_dir: str) -> DataFrame:

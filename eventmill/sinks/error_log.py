@@ -27,7 +27,9 @@ class ErrorLog:
 
     def append_lines(self, lines: DataFrame, label: str | None = None) -> None:
         """Add finished ``line_text`` rows, unless this label has been written."""
-        append_batch(self.folder, label, lines.select("line_text").write.text)
+        # To JSON a tab is the same as a line break, and it keeps each entry on one line.
+        unbroken = F.regexp_replace("line_text", r"[\r\n]", "\t")
+        append_batch(self.folder, label, lines.select(unbroken).write.text)
 
     def lines(self) -> DataFrame:
         """``log_file`` and ``line_text`` of every line."""
@@ -37,6 +39,7 @@ class ErrorLog:
     def entries(self, context: str) -> DataFrame:
         """``row``, ``error``, ``timestamp`` and the ``context`` columns, given as DDL."""
         schema = f"row string, error string, timestamp string, {context}"
+        self.folder.make()
         return self._reader().schema(schema).json(self.folder.path)
 
     def _reader(self) -> DataFrameReader:

@@ -1,28 +1,25 @@
-"""The unified event table: Parquet, clustered by user and optionally partitioned by day."""
+"""The unified event table: Parquet, clustered by user and normally partitioned by day."""
 
 import math
 from collections.abc import Callable, Iterable
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from eventmill.folders import Folder
-from eventmill.frames import conform, empty
+from eventmill.frames import conform, empty, is_among
 from eventmill.functions.times import utc_day, utc_month
-from eventmill.schemas import EVENTS, columns
-from eventmill.session import run_together
-from eventmill.sinks.versions import FULL, PATCH, History, Snapshot, Version, live
+from eventmill.schemas import BIGINT, EVENTS, TEXT, columns
+from eventmill.sinks.versions import FULL, PARTIAL, History, Snapshot, Version, live
 from eventmill.sizes import MIB, shuffle_partitions
 
-# Every read broadcasts the ids of the patched users, so a table holds only this much of them.
-MAX_PATCHED_BYTES = 64 * MIB
+# Which file holds a row, as a path from the table's folder, and how large that file is.
+FILE_COLUMNS = columns(data_file=TEXT, file_bytes=BIGINT)
 
-_MAX_PATCHES = 32
-_BYTES_PER_ROW = 48
 _DEFINITION = "_definition.json"
-_PATCHED_USERS = "_patched/users"
+_REPLACED = "_replaced.json"
 _BYTES_PER_BUCKET = 64 * 1024 * MIB
 _MAX_SHARES = 128
 # Copies compress to nearly nothing, so bytes alone do not limit the work of reading a file.
@@ -60,7 +57,7 @@ class EventTable:
         spark: SparkSession,
         path: str,
         extra: Iterable[StructField] = (),
-        by_day: bool = False,
+        by_day: bool = True,
         user_buckets: int | None = None,
         expected_bytes: int = 0,
     ) -> "EventTable":
@@ -84,16 +81,31 @@ class EventTable:
         With them come ``event_date`` and ``user_bucket``, on which filters skip whole folders.
         """
         versions = self.history.all()
-        return self._rows([v for v in versions if v.label == label] if label else live(versions))
+        wanted = [v for v in versions if v.label == label] if label else live(versions)
+        return self._rows(wanted).drop(*FILE_COLUMNS.names)
 
-    def snapshot(self) -> Snapshot:
-        """All events, for a job that rewrites them while others may go on appending."""
-        versions = self.history.all()
+    def snapshot(self, versions: list[Version] | None = None) -> Snapshot:
+        """All events with their ``FILE_COLUMNS``, for a job that rewrites them beside a loader."""
+        versions = self.history.all() if versions is None else versions
         return Snapshot(self._rows(live(versions)), versions)
 
+    def replaced_files(self, versions: list[Version]) -> list[str]:
+        """The files that these versions have taken the place of."""
+        folders = [self.history.folder_of(v) for v in versions if v.kind == PARTIAL]
+        return [file for folder in folders for file in folder.read_note(_REPLACED)["files"]]
+
+    def files(self, snapshot: Snapshot) -> set[str]:
+        """Every ``data_file`` of a snapshot."""
+        listed = {"version=" + uri.rpartition("/version=")[2] for uri in snapshot.rows.inputFiles()}
+        return listed - set(self.replaced_files(live(snapshot.versions)))
+
+    def bucket_of(self, user_id: Column) -> Column:
+        """The ``user_bucket`` that holds a user's events."""
+        return F.pmod(F.xxhash64(user_id), F.lit(self.user_buckets)).cast("int")
+
     def lookup(self, user_id: str) -> DataFrame:
         """One user's events, read from their bucket only."""
-        in_bucket = F.col("user_bucket") == self._bucket_of(F.lit(user_id))
+        in_bucket = F.col("user_bucket") == self.bucket_of(F.lit(user_id))
         return self.read().where(in_bucket & (F.col("user_id") == user_id))
 
     def append(self, events: DataFrame, label: str | None = None) -> None:
@@ -117,63 +129,43 @@ class EventTable:
 
         self.history.rewrite(FULL, write, based_on.versions if based_on else self.history.all())
 
-    def update_users(
+    def rewrite_files(
         self,
-        users: DataFrame,
+        based_on: Snapshot,
+        files: list[str],
         change: Callable[[DataFrame], DataFrame],
-        max_patched_bytes: int = MAX_PATCHED_BYTES,
-    ) -> None:
-        """Apply ``change`` to the events of ``users``; it must leave any others as they are.
+        rebalance: bool = True,
+    ) -> Version:
+        """In one step, replace some files by what ``change`` makes of their rows.
 
-        Only their events are written, as a patch that hides their older rows from readers. When
-        the patched users have become too many to broadcast, the whole table is rewritten instead.
+        No other file is read or written. Without ``rebalance``, each task of the changed rows
+        writes one file to each folder that it has rows for.
         """
-        current, ids = self.snapshot(), users.select("user_id")
-        patches = self._patched_users(live(current.versions))
-        patched = reduce(DataFrame.union, [patch.select("user_id") for patch in patches], ids)
-        n_bytes = patched.agg(F.sum(F.octet_length("user_id") + _BYTES_PER_ROW)).first()[0] or 0
-        if n_bytes > max_patched_bytes or len(patches) >= _MAX_PATCHES:
-            self.replace(change(current.rows), current)
-            return
-        affected = current.rows.join(F.broadcast(ids), "user_id", "left_semi")
+        changed = change(based_on.rows.where(is_among("data_file", files)))
 
         def write(draft: Folder) -> None:
-            run_together(
-                self.spark,
-                partial(self._write, change(affected), draft),
-                partial(ids.write.parquet, draft.child(_PATCHED_USERS).path),
-            )
-
-        self.history.rewrite(PATCH, write, current.versions)
-
-    def _patched_users(self, versions: list[Version]) -> list[DataFrame]:
-        """For each patch, the rows of its ``user_id`` and its own name as ``patch``."""
-        return [
-            self.spark.read.schema("user_id string")
-            .parquet(self.history.folder_of(version).child(_PATCHED_USERS).path)
-            .withColumn("patch", F.lit(version.name))
-            for version in versions
-            if version.kind == PATCH
-        ]
+            self._write(changed, draft, rebalance)
+            draft.write_note(_REPLACED, {"files": files})
+
+        kind = PARTIAL if self.files(based_on) - set(files) else FULL
+        return self.history.rewrite(kind, write, based_on.versions)
 
     def _rows(self, versions: list[Version]) -> DataFrame:
         if not versions:
-            return empty(self.spark, self.schema).withColumns(self._placement())
+            nothing = empty(self.spark, StructType([*self.schema, *FILE_COLUMNS]))
+            return nothing.withColumns(self._placement())
         folders = self._partition_columns()
         schema = StructType([*self.schema, *[_FOLDER_COLUMNS[name] for name in folders]])
         derived = {name: value for name, value in self._placement().items() if name not in folders}
-        events = self.history.scan(versions, schema).withColumns(derived)
-        if patches := self._patched_users(versions):
-            patched = reduce(DataFrame.union, patches).toDF("patched_user", "patch")
-            is_replaced = F.expr("user_id = patched_user AND version < patch")
-            events = events.join(F.broadcast(patched), is_replaced, "left_anti")
-        return events.drop("version")
-
-    def _bucket_of(self, user_id: Column) -> Column:
-        return F.pmod(F.xxhash64(user_id), F.lit(self.user_buckets)).cast("int")
+        path = F.substring_index("_metadata.file_path", "/version=", -1)
+        derived["data_file"] = F.concat(F.lit("version="), path)
+        derived["file_bytes"] = F.col("_metadata.file_size")
+        events = self.history.scan(versions, schema).withColumns(derived).drop("version")
+        # Spark applies a filter on the path to its list of files, so replaced ones are not opened.
+        return events.where(~is_among("data_file", self.replaced_files(versions)))
 
     def _placement(self) -> dict[str, Column]:
-        return {"event_date": utc_day("event_ts"), "user_bucket": self._bucket_of(F.col("user_id"))}
+        return {"event_date": utc_day("event_ts"), "user_bucket": self.bucket_of(F.col("user_id"))}
 
     def _partition_columns(self) -> list[str]:
         in_use = {"event_date": self.by_day, "user_bucket": self.user_buckets > 1}
@@ -185,18 +177,18 @@ class EventTable:
         n_shares = 1 if self.by_day else min(math.ceil(tasks / self.user_buckets), _MAX_SHARES)
         return F.pmod(F.xxhash64("user_id", utc_month("event_ts")), F.lit(n_shares))
 
-    def _write(self, events: DataFrame, draft: Folder) -> None:
+    def _write(self, events: DataFrame, draft: Folder, rebalance: bool = True) -> None:
         partitions, placement = self._partition_columns(), self._placement()
-        # Rebalancing splits what is too much for one file and merges what is too little. In a
-        # large table it keeps the sources apart, so revenue reports skip the files of app events.
+        rows = conform(events, self.schema).withColumns({key: placement[key] for key in partitions})
+        if rebalance:
+            # That splits what is too much for one file and merges what is too little. Unless days
+            # are apart already, it keeps the sources apart, so that revenue reports skip app events.
+            apart = ["_share"] if self.by_day else ["_share", "source"]
+            shared = rows.withColumn("_share", self._share_of_folder())
+            rows = shared.hint("rebalance", *partitions, *apart).drop("_share")
         (
-            conform(events, self.schema)
-            .withColumns({name: placement[name] for name in partitions})
-            .withColumn("_share", self._share_of_folder())
-            .hint("rebalance", *partitions, "_share", "source")
-            .drop("_share")
-            .sortWithinPartitions(*partitions, "user_id", "event_ts")
+            rows.sortWithinPartitions(*partitions, "user_id", "event_ts")
             .write.partitionBy(*partitions)
-            .options(compression="zstd", maxRecordsPerFile=_MAX_ROWS_PER_FILE)
+            .options(compression="zstd", maxRecordsPerFile=_MAX_ROWS_PER_FILE if rebalance else 0)
             .parquet(draft.path, mode="append")
         )

@@ -1,25 +1,30 @@
 """Tables with one row per key that are kept current by upserts, such as the profile table."""
 
+import math
 from collections.abc import Sequence
 from functools import partial
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from eventmill.folders import Folder
 from eventmill.frames import conform, empty
-from eventmill.schemas import PROFILE_LINEAGE, PROFILES
-from eventmill.sinks.versions import FULL, History, Snapshot, Version, live
+from eventmill.schemas import PROFILE_LINEAGE, PROFILES, columns
+from eventmill.sinks.versions import FULL, MERGED, History, Snapshot, Version, live
+from eventmill.sizes import MIB, input_bytes, shuffle_partitions
 
-UPSERTS_PER_REWRITE = 32
+BUCKET_BYTES = 64 * MIB
+
+_LAYOUT = "_layout.json"
 
 
 class KeyedTable:
-    """An upsert writes only its own rows; a read lays them over the last full version.
+    """An upsert writes only its own rows; a read lays them over the last complete version.
 
-    To keep reads cheap, the table is written anew after every ``upserts_per_rewrite`` upserts.
+    That version is hashed by key into folders of about ``bucket_bytes``, and all files are sorted
+    by key. A batch thus reads its keys' buckets and the upserts since the last ``compact``.
     """
 
     def __init__(
@@ -28,19 +33,19 @@ class KeyedTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        upserts_per_rewrite: int = UPSERTS_PER_REWRITE,
+        bucket_bytes: int = BUCKET_BYTES,
     ):
         self.spark = spark
         self.history = History(Folder(spark, path))
         self.schema = schema
         self.keys = list(keys)
-        self.upserts_per_rewrite = upserts_per_rewrite
+        self.bucket_bytes = bucket_bytes
 
     def read(self, among: DataFrame | None = None, before: str | None = None) -> DataFrame:
         """The current rows or, with ``before``, those that the write of that label started from.
 
-        With ``among``, only the rows of its non-null keys. They are picked out during the scan,
-        so a small batch does not shuffle a large table.
+        With ``among``, only the rows of its non-null keys. They are picked out while their buckets
+        are scanned, so a small batch neither reads nor shuffles a large table.
         """
         versions = takewhile(lambda version: version.label != before, self.history.all())
         return self._rows(list(versions), among)
@@ -55,21 +60,21 @@ class KeyedTable:
     ) -> None:
         """Insert or replace rows, at most one per key, unless this label has been written.
 
-        Rows ``based_on`` a snapshot are refused if the table has changed since, so that two jobs
-        cannot undo each other's updates.
+        Rows ``based_on`` a snapshot are refused if another job has changed the table since.
         """
         seen = based_on.versions if based_on else None
         self.history.add(label, partial(self._write, rows), seen)
-        versions = self.history.all()
-        if len(live(versions)) > self.upserts_per_rewrite:
-            merged = self._rows(versions).hint("rebalance")
-            self.history.rewrite(FULL, partial(self._write, merged), versions)
+
+    def compact(self) -> None:
+        """Merge the upserts into the buckets. A stream may go on upserting in the meantime."""
+        current = self.snapshot()
+        self.history.rewrite(MERGED, partial(self._write_buckets, current.rows), current.versions)
 
     def replace(self, rows: DataFrame) -> None:
         """Swap the whole content. If the new rows break the key, fail and keep the old ones."""
 
         def write(draft: Folder) -> None:
-            self._write(rows, draft)
+            self._write_buckets(rows, draft)
             written = self.spark.read.schema(self.schema).parquet(draft.path)
             faults = self._key_faults(written.groupBy(*self.keys).count()).take(1)
             if faults:
@@ -81,32 +86,55 @@ class KeyedTable:
         return counts.where("count > 1")
 
     def _rows(self, versions: list[Version], among: DataFrame | None = None) -> DataFrame:
-        def scan(some: list[Version]) -> DataFrame:
-            rows = self.history.scan(some, self.schema)
+        def wanted(rows: DataFrame) -> DataFrame:
             return rows if among is None else rows.join(among, self.keys, "left_semi")
 
         if not versions:
             return empty(self.spark, self.schema)
         first, *later = live(versions)
-        base = scan([first]).drop("version")
+        base = wanted(self._scan_buckets(first, among)).select(*self.schema.names)
         if not later:
             return base
         # Keys are compared as structs, so that a null equals a null.
         key = F.struct(*self.keys).alias("_key")
-        upserts = scan(later)
+        upserts = wanted(self.history.scan(later, self.schema))
         latest = F.max_by(F.struct(*self.schema.names), "version").alias("_row")
         untouched = base.select("*", key).join(upserts.select(key), "_key", "left_anti")
         return untouched.drop("_key").unionByName(upserts.groupBy(key).agg(latest).select("_row.*"))
 
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(n_buckets)).cast("int")
+
+    def _scan_buckets(self, version: Version, among: DataFrame | None) -> DataFrame:
+        layout = among is not None and self.history.folder_of(version).read_note(_LAYOUT)
+        if not layout:
+            return self.history.scan([version], self.schema)
+        touched = among.agg(F.collect_set(self._bucket(layout["buckets"]))).first()[0]
+        schema = StructType([*self.schema, *columns(key_bucket=IntegerType())])
+        return self.history.scan([version], schema).where(F.col("key_bucket").isin(touched))
+
     def _write(self, rows: DataFrame, folder: Folder) -> None:
-        conform(rows, self.schema).write.parquet(folder.path)
+        conform(rows, self.schema).sortWithinPartitions(*self.keys).write.parquet(folder.path)
+
+    def _write_buckets(self, rows: DataFrame, folder: Folder) -> None:
+        by_size = max(math.ceil(input_bytes(rows) / self.bucket_bytes), 1)
+        n_buckets = min(by_size, shuffle_partitions(self.spark))
+        (
+            conform(rows, self.schema)
+            .withColumn("key_bucket", self._bucket(n_buckets))
+            .hint("rebalance", "key_bucket")
+            .sortWithinPartitions("key_bucket", *self.keys)
+            .write.parquet(folder.path, partitionBy="key_bucket")
+        )
+        folder.write_note(_LAYOUT, {"buckets": n_buckets})
 
 
 class ProfileTable(KeyedTable):
     """One profile per user; ``user_id`` is unique and never null."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, StructType([*PROFILES, *PROFILE_LINEAGE]), ["user_id"])
+    def __init__(self, spark: SparkSession, path: str, bucket_bytes: int = BUCKET_BYTES):
+        schema = StructType([*PROFILES, *PROFILE_LINEAGE])
+        super().__init__(spark, path, schema, ["user_id"], bucket_bytes)
 
     def _key_faults(self, counts: DataFrame) -> DataFrame:
         return counts.where("count > 1 OR user_id IS NULL")

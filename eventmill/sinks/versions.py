@@ -4,6 +4,9 @@ Plain Parquet has no UPDATE or MERGE, and overwriting a table in place loses it
 So every write adds a subfolder ``version=<position>-<kind>-<label>``, which appears in one rename.
 The label names the unit of work. Writing the same label again does nothing, which is what makes
 a repeated micro-batch harmless.
+
+A table is meant to have one job that adds to it and one that rewrites it. There are no locks; a
+job that finds its rows changed by another fails with ``ConcurrentChange``.
 """
 
 import re
@@ -17,10 +20,12 @@ from pyspark.sql.types import StructField, StructType
 from eventmill.folders import Folder
 from eventmill.schemas import TEXT
 
-# A version adds to the versions before it, replaces some of their rows, or replaces all.
+# A version adds to those before it, replaces some of their files, replaces all their rows, or
+# holds the same rows as all of them together.
 ADDED = "added"
-PATCH = "patch"
+PARTIAL = "partial"
 FULL = "full"
+MERGED = "merged"
 
 _FOLDER_NAME = re.compile(r"version=(\d+)\.(\d+)-([a-z]+)-(.+)")
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
@@ -52,8 +57,8 @@ class Snapshot(NamedTuple):
 
 
 def live(versions: list[Version]) -> list[Version]:
-    """The versions that a reader needs: those from the last full one on."""
-    fulls = [place for place, version in enumerate(versions) if version.kind == FULL]
+    """The versions that a reader needs: those from the last complete one on."""
+    fulls = [place for place, version in enumerate(versions) if version.kind in (FULL, MERGED)]
     return versions[max(fulls, default=0) :]
 
 
@@ -83,9 +88,13 @@ class History:
         paths = [self.folder_of(version).path for version in versions]
         return reader.option("basePath", self.folder.path).parquet(*paths)
 
+    def holds_other_data(self) -> bool:
+        """Whether the folder holds plain files."""
+        return any(not name.startswith(("version=", "_", ".")) for name in self.folder.names())
+
     def refuse_other_data(self) -> None:
         """Fail if the folder holds plain files, which readers would no longer see."""
-        if any(not name.startswith(("version=", "_", ".")) for name in self.folder.names()):
+        if self.holds_other_data():
             raise FileExistsError(f"{self.folder.path} holds other data; migrate it to a new path")
 
     def add(
@@ -102,30 +111,53 @@ class History:
         with self.folder.draft() as draft:
             write(draft)
             versions = self.all()
-            if seen is not None and set(versions) - set(seen):
-                raise ConcurrentChange(self.folder.path)
-            number = versions[-1].number + 1 if versions else 1
-            draft.rename_to(self.folder_of(Version(number, 0, ADDED, label)))
+            added = Version(versions[-1].number + 1 if versions else 1, 0, ADDED, label)
+            if seen is None:
+                draft.rename_to(self.folder_of(added))
+            else:
+                self._commit(draft, added, seen, lambda other: other.kind != MERGED)
 
-    def rewrite(self, kind: str, write: Callable[[Folder], None], seen: list[Version]) -> None:
+    def rewrite(self, kind: str, write: Callable[[Folder], None], seen: list[Version]) -> Version:
         """Replace rows of the versions ``seen`` by what ``write`` puts into its folder.
 
         The new version takes its place right behind them. So whatever a stream has added in the
         meantime stays, and only a second rewrite is a conflict.
         """
         number, step = (seen[-1].number, seen[-1].step) if seen else (0, 0)
+        new = Version(number, step + 1, kind, _usable(None))
         self.refuse_other_data()
         with self.folder.draft() as draft:
             write(draft)
-            unseen = set(self.all()) - set(seen)
-            if any(version.kind != ADDED or version.number <= number for version in unseen):
-                raise ConcurrentChange(self.folder.path)
-            draft.rename_to(self.folder_of(Version(number, step + 1, kind, _usable(None))))
+            self._commit(draft, new, seen, lambda late: late.kind != ADDED or late.number <= number)
+        return new
+
+    def _commit(
+        self, draft: Folder, new: Version, seen: list[Version], conflicts: Callable[[Version], bool]
+    ) -> None:
+        """Look for conflicts before the rename and again after it.
+
+        Of two jobs that both pass the first look, the second to rename sees the other and withdraws.
+        """
+
+        def has_rival() -> bool:
+            return any(map(conflicts, set(self.all()) - {*seen, new}))
+
+        if not has_rival():
+            draft.rename_to(self.folder_of(new))
+            if not has_rival():
+                return
+            self.folder_of(new).rename_to(draft)
+        raise ConcurrentChange(self.folder.path)
+
+
+def batch_folder(log: Folder, label: str | None) -> Folder:
+    """Where a log has, or will have, the batch with this label."""
+    return log.child(f"batch-{_usable(label)}")
 
 
 def append_batch(folder: Folder, label: str | None, write: Callable[[str], None]) -> str:
     """Add a labelled batch to a log, once, and return its path. Logs keep no order."""
-    target = folder.child(f"batch-{_usable(label)}")
+    target = batch_folder(folder, label)
     if not target.exists():
         with folder.draft() as draft:
             write(draft.path)

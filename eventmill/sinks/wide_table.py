@@ -1,6 +1,7 @@
 """A wide table with one typed column per flattened parameter, which grows as new keys arrive."""
 
 import re
+from collections.abc import Iterable
 from itertools import count
 from typing import NamedTuple
 
@@ -14,10 +15,8 @@ from eventmill.functions.flatten import typed_flat_json
 from eventmill.schemas import BIGINT, TEXT, TIME, columns
 from eventmill.sinks.versions import History, Version
 
-MAX_COLUMNS = 1000
-
 _COLUMNS_NOTE = "_columns.json"
-_FIXED = columns(record_id=BIGINT, event_ts=TIME, other_parameters=TEXT)
+_FIXED = columns(record_id=BIGINT, event_ts=TIME)
 _TYPES = {"string": TEXT, "bigint": BIGINT, "double": DoubleType(), "boolean": BooleanType()}
 _LONGEST_NAME = 120
 
@@ -43,15 +42,13 @@ class ParameterColumn(NamedTuple):
 class WideTable:
     """Columns are only ever added, so old files stay valid and no query breaks.
 
-    A key that turns up with a second type gets a second column. Once ``max_columns`` are in use,
-    the values of further keys go to the JSON object ``other_parameters``, so nothing is lost when
-    a client puts ids into its keys.
+    A key that turns up with a second type gets a second column. There is no limit to their number;
+    a batch's files hold only the columns that it has values for.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_columns: int = MAX_COLUMNS):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.history = History(Folder(spark, path))
-        self.max_columns = max_columns
 
     def parameter_columns(self) -> list[ParameterColumn]:
         """Which flat key and type each column holds."""
@@ -64,8 +61,9 @@ class WideTable:
 
         def write(draft: Folder) -> None:
             with staged(flattened) as rows:
-                grown = self._grow(self._columns_of(versions), rows)
-                self._widen(rows, grown).write.parquet(draft.path)
+                slots = _slots_in(rows)
+                grown = _grow(self._columns_of(versions), slots)
+                _widen(rows, [one for one in grown if one.slot in slots]).write.parquet(draft.path)
             draft.write_note(_COLUMNS_NOTE, {"columns": grown})
 
         self.history.add(label, write, versions)
@@ -85,39 +83,36 @@ class WideTable:
         note = self.history.folder_of(versions[-1]).read_note(_COLUMNS_NOTE)
         return [ParameterColumn(*column) for column in note["columns"]]
 
-    def _grow(self, known: list[ParameterColumn], rows: DataFrame) -> list[ParameterColumn]:
-        """The known columns, then one for each new key and type, most frequent first."""
-        new_slots = (
-            rows.select(F.explode(F.json_object_keys("slots")).alias("slot"))
-            .groupBy("slot")
-            .count()
-            .where(~F.col("slot").isin([column.slot for column in known]))
-            .orderBy(F.desc("count"), "slot")
-            .take(max(0, self.max_columns - len(known)))
-        )
-        grown, taken = list(known), {*_FIXED.names, *(column.name for column in known)}
-        for row in new_slots:
-            sql_type, _, flat_key = row.slot.partition(":")
-            name = _free_name(flat_key, sql_type, taken)
-            grown.append(ParameterColumn(name, sql_type, flat_key))
-            taken.add(name)
-        return grown
-
-    def _widen(self, rows: DataFrame, parameters: list[ParameterColumn]) -> DataFrame:
-        schema, slots = _schema(parameters), [column.slot for column in parameters]
-        others = F.lit(None).cast("string")
-        if len(parameters) >= self.max_columns:
-            all_values = F.from_json("slots", "map<string,string>")
-            others = F.to_json(F.map_filter(all_values, lambda slot, _: ~slot.isin(slots)))
-        texts = F.from_json("slots", StructType([StructField(slot, TEXT) for slot in slots]))
-        typed = [f"{column.sql_type}(`{column.name}`) AS `{column.name}`" for column in parameters]
-        return (
-            rows.select("record_id", "event_ts", others.alias("others"), texts.alias("texts"))
-            .selectExpr("record_id", "event_ts", "nullif(others, '{}')", "texts.*")
-            .toDF(*schema.names)
-            .selectExpr(*_FIXED.names, *typed)
-            .to(schema)
-        )
+
+def _slots_in(rows: DataFrame) -> dict[str, int]:
+    """Each key and type that has values, with their number, most frequent first."""
+    counts = rows.select(F.explode(F.json_object_keys("slots")).alias("slot")).groupBy("slot").count()
+    return dict(sorted(counts.collect(), key=lambda row: (-row["count"], row["slot"])))
+
+
+def _grow(known: list[ParameterColumn], slots: Iterable[str]) -> list[ParameterColumn]:
+    """The known columns, then one for each new key and type."""
+    grown = {column.slot: column for column in known}
+    taken = {*_FIXED.names, *(column.name for column in known)}
+    for slot in slots:
+        if slot not in grown:
+            sql_type, _, flat_key = slot.partition(":")
+            grown[slot] = ParameterColumn(_free_name(flat_key, sql_type, taken), sql_type, flat_key)
+            taken.add(grown[slot].name)
+    return list(grown.values())
+
+
+def _widen(rows: DataFrame, parameters: list[ParameterColumn]) -> DataFrame:
+    schema = _schema(parameters)
+    texts = F.from_json("slots", StructType([StructField(one.slot, TEXT) for one in parameters]))
+    typed = [f"{column.sql_type}(`{column.name}`) AS `{column.name}`" for column in parameters]
+    return (
+        rows.select(*_FIXED.names, texts.alias("texts"))
+        .select(*_FIXED.names, "texts.*")
+        .toDF(*schema.names)
+        .selectExpr(*_FIXED.names, *typed)
+        .to(schema)
+    )
 
 
 def _schema(parameters: list[ParameterColumn]) -> StructType:

@@ -9,6 +9,7 @@ MIB = 1 << 20
 # Compressed feeds are some twenty times their size as text, and parsing that is the main cost.
 _LEAST_TASK_BYTES = MIB // 8
 _TASK_BYTES = 32 * MIB
+_MOST_TASKS_PER_CORE = 4
 # Spark cuts no file into smaller splits than this, however many cores are idle.
 _LEAST_SPLIT_BYTES = 4 * MIB
 
@@ -35,11 +36,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def task_count(rows: DataFrame) -> int:
-    """How many tasks should open the files that these rows name: by size, at least one per core."""
-    spark = rows.sparkSession
-    by_size = min(input_bytes(rows) // _TASK_BYTES, shuffle_partitions(spark))
-    return max(by_size, spark.sparkContext.defaultParallelism)
+def task_count(rows: DataFrame, n_bytes: int | None = None) -> int:
+    """How many tasks should open the files that these rows name: by size, at least one per core.
+
+    Where the rows are not computed from those files, ``n_bytes`` must say how large they are.
+    """
+    size = input_bytes(rows) if n_bytes is None else n_bytes
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    most = max(shuffle_partitions(rows.sparkSession), _MOST_TASKS_PER_CORE * cores)
+    return max(min(size // _TASK_BYTES, most), cores)
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -1,24 +1,37 @@
-"""Where uploaded files are kept: as rows of a table, or as files below a folder.
+"""Where uploaded files are kept: as rows of a table, below a folder, or in several named buckets.
 
-Both kinds describe their files as *objects*, rows of ``OBJECTS``. A table's object has its bytes
-in ``content``. A folder's object has only the folder's ``root``; tasks read the parts they need
-from there, so it may be of any size.
+All kinds describe their files as *objects*, rows with columns of ``OBJECTS``. A table's object has
+its bytes in ``content``. Any other has only a ``root`` and its ``blob_name`` below that; tasks read
+the parts they need from there, so it may be of any size.
+
+Announced files are found in two steps. ``locate`` says, without reading them, which stored file
+holds each (``stored_in``) and how large that is (``stored_bytes``), so that work can be divided
+by size. ``fetch`` then gives the objects for any of these rows; ``n_bytes`` is null if there is
+no such file.
 """
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Iterator, Mapping
+from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, StructType
 
 from eventmill.folders import Folder
-from eventmill.frames import SizedRow, expand
+from eventmill.frames import SizedRow, expand, is_among
 from eventmill.schemas import BIGINT, BUCKET_OBJECTS, TEXT, TIME, columns
-from eventmill.sizes import is_small, task_count
+from eventmill.sizes import is_small, spread, task_count
 from eventmill.sources.tables import file_stream, names_table, read_table
-from eventmill.task_files import file_info
+from eventmill.task_files import file_info, open_range
 from eventmill.vocabulary import CSV_TYPE, ZIP_TYPE
 
+# The ``cause`` for which an announced file cannot be fetched.
+BAD_ID = "bad_id"
+UNKNOWN_BUCKET = "unknown_bucket"
+MISSING = "missing_object"
+
 OBJECTS = columns(
     content_type=TEXT,
     file_id=TEXT,
@@ -26,10 +39,11 @@ OBJECTS = columns(
     n_bytes=BIGINT,
     content=BinaryType(),
     root=TEXT,
+    blob_name=TEXT,
+    cause=TEXT,
 )
 
 _BINARY_FILES = columns(path=TEXT, modificationTime=TIME, length=BIGINT, content=BinaryType())
-_MAX_PUSHED_IDS = 100
 # The limits, in bytes, that file systems set for a name and object stores for a whole key.
 _LONGEST_NAME = 255
 _LONGEST_PATH = 1024
@@ -44,19 +58,32 @@ class TableBucket:
 
     def objects(self) -> DataFrame:
         """All files, with the types that the table gives them."""
-        return inline_objects(read_table(self.spark, self.path, BUCKET_OBJECTS))
-
-    def fetch(self, announced: DataFrame) -> DataFrame:
-        """One object per ``(content_type, file_id)``; ``n_bytes`` is null if there is no file."""
-        objects = self.objects().drop("content_type")
-        if not is_small(objects):
-            # A few ids can be pushed into the scan, which then skips most of the table.
-            ids = [row.file_id for row in announced.select("file_id").take(_MAX_PUSHED_IDS + 1)]
-            if len(ids) <= _MAX_PUSHED_IDS:
-                objects = objects.where(F.col("file_id").isin(ids))
+        return inline_objects(spread(self._table()))
+
+    def locate(self, announced: DataFrame) -> DataFrame:
+        """Add the table's Parquet file that holds each ``file_id``. Only the ids are scanned."""
+        places = self._table().selectExpr(
+            "file_id", "_metadata.file_path AS stored_in", "_metadata.file_size AS stored_bytes"
+        )
+        return announced.join(places, "file_id", "left")
+
+    def fetch(self, located: DataFrame) -> DataFrame:
+        """The objects, scanned only in the Parquet files and the range of ids that hold them."""
+        table = self._table()
+        if not is_small(table):
+            # Looked up afresh, since the table may have been rewritten in the meantime.
+            places = self.locate(located.select("file_id")).where("stored_in IS NOT NULL")
+            wanted = places.agg(F.collect_set("stored_in"), F.min("file_id"), F.max("file_id"))
+            files, first, last = wanted.first()
+            in_files = is_among("_metadata.file_path", files)
+            table = table.where(in_files & F.col("file_id").between(first, last))
+        objects = inline_objects(spread(table)).drop("content_type")
         # An outer join could not broadcast the announcements, and would shuffle all content.
-        missing = announced.join(objects, "file_id", "left_anti")
-        return objects.join(announced, "file_id").unionByName(missing, allowMissingColumns=True)
+        missing = located.join(table, "file_id", "left_anti")
+        return objects.join(located, "file_id").unionByName(missing, allowMissingColumns=True)
+
+    def _table(self) -> DataFrame:
+        return read_table(self.spark, self.path, BUCKET_OBJECTS)
 
 
 class FolderBucket:
@@ -69,20 +96,28 @@ class FolderBucket:
         self.root = folder.uri.rstrip("/")
 
     def objects(self) -> DataFrame:
-        """All files, typed by extension. Spark passes over empty and hidden ones."""
+        """All files but hidden ones, typed by extension. Empty ones have no ``created_at``."""
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return self._describe(listing.load(self.location.uri))
+        files = listing.load(self.location.uri)
+        # Spark lists empty files but gives no row for them, and an empty archive is an error.
+        paths = pa.array(map(_plain_path, files.inputFiles()), pa.string())
+        listed = self.spark.createDataFrame(pa.table({"path": paths}))
+        return self._describe(listed.join(files, "path", "left").fillna({"length": 0}))
 
     def arrivals(self) -> DataFrame:
-        """A stream that announces each new file, for a folder that sends no notifications."""
+        """A stream that announces each new file that has any bytes, in place of notifications."""
         listing = file_stream(self.spark, _BINARY_FILES).format("binaryFile")
         files = listing.option("recursiveFileLookup", True).load(self.location.uri)
         return self._describe(files).select("content_type", "file_id")
 
-    def fetch(self, announced: DataFrame) -> DataFrame:
-        """One object per ``(content_type, file_id)``; ``n_bytes`` is null if there is no file."""
-        wanted = announced.select("content_type", "file_id", F.lit(self.root).alias("root"))
-        return expand(wanted.repartition(task_count(wanted), "file_id"), _look_up, OBJECTS)
+    def locate(self, announced: DataFrame) -> DataFrame:
+        """Add what the store says about each ``file_id``."""
+        place = {"root": F.lit(self.root), "blob_name": F.col("file_id"), "cause": F.lit(MISSING)}
+        return _look_up(announced.withColumns(place))
+
+    def fetch(self, located: DataFrame) -> DataFrame:
+        """Located files are objects already."""
+        return located
 
     def _describe(self, files: DataFrame) -> DataFrame:
         name = F.lower("path")
@@ -92,28 +127,67 @@ class FolderBucket:
             F.substr("path", F.lit(len(self.root) + 2)).alias("file_id"),
             F.col("modificationTime").alias("created_at"),
             F.col("length").alias("n_bytes"),
-            F.lit(None).cast("binary").alias("content"),
             F.lit(self.root).alias("root"),
+        ).withColumn("blob_name", F.col("file_id"))
+
+
+class NamedBuckets:
+    """Several buckets, each with a storage root of its own. A file's id is ``bucket/blob``."""
+
+    def __init__(self, spark: SparkSession, roots: Mapping[str, str]):
+        self.spark = spark
+        self.roots = {name: Folder(spark, path).uri.rstrip("/") for name, path in roots.items()}
+
+    def locate(self, announced: DataFrame) -> DataFrame:
+        """Add the ``bucket_name`` of each ``file_id``, and what that bucket says about its blob."""
+        bucket_name, blob_name = bucket_and_blob(F.col("file_id"))
+        names, roots = (
+            F.lit(list(texts)).cast("array<string>") for texts in (self.roots, self.roots.values())
         )
+        root = F.try_element_at(F.map_from_arrays(names, roots), bucket_name)
+        cause = F.when(bucket_name.isNull(), BAD_ID).when(root.isNull(), UNKNOWN_BUCKET)
+        place = {"bucket_name": bucket_name, "blob_name": blob_name, "root": root}
+        return _look_up(announced.withColumns(place | {"cause": cause.otherwise(MISSING)}))
+
+    def fetch(self, located: DataFrame) -> DataFrame:
+        """Located files are objects already."""
+        return located
 
 
-Bucket = TableBucket | FolderBucket
+ListedBucket = TableBucket | FolderBucket
+Bucket = ListedBucket | NamedBuckets
 
 
-def open_bucket(spark: SparkSession, path: str) -> Bucket:
+def open_bucket(spark: SparkSession, path: str) -> ListedBucket:
     """The table at a path that ends in ``.parquet``, else the folder."""
     return TableBucket(spark, path) if names_table(path) else FolderBucket(spark, path)
 
 
+def bucket_and_blob(file_id: Column) -> tuple[Column, Column]:
+    """An id before and after its first slash; nulls without one, or with an empty or dot part."""
+    has_odd_part = F.arrays_overlap(F.split(file_id, "/"), F.lit(["", ".", ".."]))
+    halves = F.when(file_id.contains("/") & ~has_odd_part, F.split(file_id, "/", 2))
+    return halves[0].alias("bucket_name"), halves[1].alias("blob_name")
+
+
 def inline_objects(files: DataFrame) -> DataFrame:
     """Rows with a ``file_id`` and its ``content``, as text or bytes, as objects."""
-    return files.withColumns(
-        {
-            "n_bytes": F.octet_length("content").cast("bigint"),
-            "content": F.col("content").cast("binary"),
-            "root": F.lit(None).cast("string"),
-        }
-    )
+    n_bytes = F.octet_length("content").cast("bigint")
+    return files.withColumns({"n_bytes": n_bytes, "content": F.col("content").cast("binary")})
+
+
+def with_digests(located: DataFrame, total_bytes: int) -> DataFrame:
+    """Add the ``sha256`` of each file below a root, streamed from there; null for a missing one."""
+
+    def read(**row) -> Iterator[SizedRow]:
+        digest = None
+        if row["n_bytes"] is not None:
+            with open_range(None, row["root"], row["blob_name"], 0, row["n_bytes"]) as stream:
+                digest = hashlib.file_digest(stream, "sha256").hexdigest()
+        yield (*row.values(), digest), 0
+
+    dealt = located.repartition(task_count(located, total_bytes))
+    return expand(dealt, read, StructType([*located.schema, *columns(sha256=TEXT)]))
 
 
 def even_ranges(size: Column | int) -> Column:
@@ -131,17 +205,32 @@ def cut_into(objects: DataFrame, ranges: Column) -> DataFrame:
     return objects.select("*", F.inline(ranges)).withColumn("content", part)
 
 
-def _look_up(content_type: str, file_id: str | None, root: str) -> Iterator[SizedRow]:
-    created_at = n_bytes = None
-    if file_id and _is_safe_path(file_id):
-        found = file_info(root, file_id)
-        if found.is_file:
-            created_at, n_bytes = found.mtime, found.size
-    yield (content_type, file_id, created_at, n_bytes, None, root), 0
+def _plain_path(uri: str) -> str:
+    """A listed file's URI as Spark's ``path`` column spells it."""
+    scheme, authority, path, *_ = urlsplit(uri)
+    return f"{scheme}:{authority and '//'}{authority}{unquote(path)}"
+
+
+def _look_up(wanted: DataFrame) -> DataFrame:
+    """Ask the stores about rows of ``root`` and ``blob_name``. A file found loses its ``cause``."""
+
+    def describe(**row) -> Iterator[SizedRow]:
+        root, name = row["root"], row["blob_name"]
+        found = file_info(root, name) if root and name and is_safe_path(name) else None
+        stats = (found.mtime, found.size) if found and found.is_file else (None, None)
+        yield (*row.values(), *stats), 0
+
+    schema = StructType([*wanted.schema, *columns(created_at=TIME, n_bytes=BIGINT)])
+    return expand(wanted.repartition(task_count(wanted)), describe, schema).selectExpr(
+        "* EXCEPT (cause)",
+        "if(n_bytes IS NULL, cause, NULL) AS cause",
+        "file_id AS stored_in",
+        "n_bytes AS stored_bytes",
+    )
 
 
-def _is_safe_path(file_id: str) -> bool:
-    """An id comes from outside. It must neither lead out of the folder nor make the store fail."""
-    path = file_id.encode()
-    names_are_plain = all(name != b".." and len(name) <= _LONGEST_NAME for name in path.split(b"/"))
-    return names_are_plain and len(path) <= _LONGEST_PATH and b"\0" not in path
+def is_safe_path(name: str) -> bool:
+    """A name comes from outside. It must neither lead out of its root nor make the store fail."""
+    path = name.encode()
+    parts_are_plain = all(part != b".." and len(part) <= _LONGEST_NAME for part in path.split(b"/"))
+    return parts_are_plain and len(path) <= _LONGEST_PATH and b"\0" not in path

@@ -14,13 +14,13 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType
+from pyspark.sql.types import ArrayType, BooleanType, StructType
 
 from eventmill.folders import materialize
-from eventmill.frames import SizedRow, expand
+from eventmill.frames import SizedRow, conform, expand
 from eventmill.schemas import BIGINT, TEXT, columns
 from eventmill.sizes import MIB, task_count
-from eventmill.sources.buckets import cut_into, even_ranges
+from eventmill.sources.buckets import OBJECTS, cut_into, even_ranges
 from eventmill.sources.json_arrays import BROKEN, ArrayReader, chunks_of
 from eventmill.task_files import open_range
 
@@ -36,6 +36,7 @@ _BLOCKS = columns(
     # First for a start outside a string, then for one inside.
     cases=ArrayType(columns(depth_change=BIGINT, comma_depth=BIGINT, comma_at=BIGINT)),
 )
+_FILES = StructType([OBJECTS[name] for name in ("file_id", "n_bytes", "content", "root")])
 _PARSED = columns(
     file_id=TEXT,
     run=BIGINT,
@@ -67,7 +68,7 @@ def read_arrays(
     objects: DataFrame, with_text: bool = True, block_bytes: int = BLOCK_BYTES
 ) -> Arrays:
     """Read objects as JSON arrays, with about ``block_bytes`` of a file per unit of work."""
-    files = objects.select("file_id", "n_bytes", "content", "root")
+    files = conform(objects, _FILES)
     # Blocks of even size never change the meaning of a run of backslashes that spans them.
     runs = _dealt(_cut_into_runs(files, block_bytes + block_bytes % 2))
     parsed = materialize(expand(runs, partial(_parse_run, with_text), _PARSED))
@@ -108,7 +109,7 @@ def read_leading_text(objects: DataFrame, wanted: DataFrame) -> DataFrame:
         with open_range(content, root, row["file_id"], start, end) as stream:
             yield (*[row[name] for name in names], stream.read()), end
 
-    located = objects.select("file_id", "content", "root").join(wanted, "file_id")
+    located = conform(objects, _FILES).drop("n_bytes").join(wanted, "file_id")
     heads = cut_into(located, F.expr("array(named_struct('start', 0L, 'end', end_byte))"))
     schema = wanted.withColumn("text", F.lit(None).cast("string")).schema
     return expand(_dealt(heads), read, schema)

@@ -1,8 +1,12 @@
 """Reading events, profiles and error lines, whether our own jobs wrote them or something else."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmill.folders import work_folder
+from eventmill.functions.times import instant, to_micros, utc_day
 from eventmill.operators.profiles import first_inserts
 from eventmill.schemas import ERROR_LINES, EVENTS, STORED_PROFILES
 from eventmill.sinks.error_log import ErrorLog
@@ -18,6 +22,22 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, EVENTS)
 
 
+def between(
+    events: DataFrame, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
+    """The rows of ``read_events`` from ``start`` until before ``end``; other days are not read."""
+    has_days = "event_date" in events.columns
+    if start:
+        first = instant(to_micros(start))
+        events = events.where(F.col("event_ts") >= first)
+        events = events.where(F.col("event_date") >= utc_day(first)) if has_days else events
+    if end:
+        last = instant(to_micros(end) - 1)
+        events = events.where(F.col("event_ts") <= last)
+        events = events.where(F.col("event_date") <= utc_day(last)) if has_days else events
+    return events
+
+
 def read_user_events(spark: SparkSession, path: str, user_id: str) -> DataFrame:
     """One user's rows of ``read_events``. The id is pushed into the scan as a plain value."""
     if EventTable.exists(spark, path):
@@ -33,6 +53,15 @@ def read_profiles(spark: SparkSession, path: str) -> DataFrame:
     return first_inserts(read_table(spark, path, STORED_PROFILES))
 
 
+def profiles_by_key(spark: SparkSession, path: str) -> ProfileTable:
+    """The profile table at a path; plain Parquet is first reduced to one in the shared folder."""
+    table = ProfileTable(spark, path)
+    if table.history.holds_other_data() or not table.history.folder.exists():
+        table = ProfileTable(spark, work_folder(spark, "profiles"))
+        table.replace(read_profiles(spark, path))
+    return table
+
+
 def read_error_lines(spark: SparkSession, path: str) -> DataFrame:
     """The text files of an error log or, if the path ends in ``.parquet``, a table of lines."""
     if names_table(path):

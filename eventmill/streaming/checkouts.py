@@ -3,7 +3,7 @@
 Either side may be days late, so a checkout counts as abandoned until its purchase arrives and is
 then corrected. A stream-stream outer join cannot take a result back. Instead both sides, the
 *signals*, are added to a narrow log, and each batch settles anew just the checkouts that it can
-affect. The log has a folder per month, of which a batch reads only those around its own signals.
+affect. The log has a folder per day, and a batch reads only the hours around its own signals.
 """
 
 from functools import partial
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType
 
 from eventmill.folders import Folder, staged
-from eventmill.functions.times import HOUR, MINUTE, period_no, utc_month
+from eventmill.functions.times import HOUR, MINUTE, period_no, utc_day
 from eventmill.operators.as_of import as_of_join
 from eventmill.operators.records import app_events, billing_events
 from eventmill.operators.skew import lookup_join
@@ -91,20 +91,19 @@ def _near(signals: DataFrame, arrived: DataFrame, hours_after: int) -> DataFrame
 
 
 def _with_logged(arrived: DataFrame, log: Folder) -> DataFrame:
-    """The arrived signals, and the logged ones of every month within an hour of any of them."""
-    folders = set(log.names())
+    """The arrived signals, and the logged ones of their hours and of the hours next to those."""
+    folders, hours = set(log.names()), []
     if folders:
-        times = arrived.selectExpr(
-            "explode(array(event_ts - INTERVAL 1 HOUR, event_ts + INTERVAL 1 HOUR)) AS time"
-        )
-        months = times.agg(F.collect_set(utc_month("time").cast("string"))).first()[0]
-        folders &= {f"month={month}" for month in months}
+        near = arrived.selectExpr("explode(sequence(hour - 1, hour + 1)) AS hour")
+        day = utc_day(F.timestamp_micros(F.col("hour") * HOUR)).cast("string")
+        hours, days = near.agg(F.collect_set("hour"), F.collect_set(day)).first()
+        folders &= {f"day={day}" for day in days}
     if not folders:
         return arrived
-    reader = log.spark.read.schema(arrived.schema)
-    return arrived.union(reader.parquet(*[log.child(name).path for name in folders]))
+    logged = log.spark.read.schema(arrived.schema).parquet(*[log.child(day).path for day in folders])
+    return arrived.union(logged.where(f"hour IN ({', '.join(map(str, hours))})"))
 
 
 def _add_to_log(arrived: DataFrame, log: Folder) -> None:
-    by_month = arrived.withColumn("month", utc_month("event_ts"))
-    by_month.write.partitionBy("month").parquet(log.path, mode="append")
+    by_day = arrived.withColumn("day", utc_day("event_ts")).hint("rebalance", "day")
+    by_day.sortWithinPartitions("day", "hour").write.parquet(log.path, "append", partitionBy="day")

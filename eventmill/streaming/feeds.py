@@ -1,6 +1,5 @@
 """Streams over the two landed feeds: publishing their triggers, and enriching them on arrival."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -23,6 +22,7 @@ from eventmill.operators.triggers import to_messages
 from eventmill.session import run_together
 from eventmill.sinks.error_log import ErrorLog
 from eventmill.sinks.event_table import EventTable
+from eventmill.sinks.keyed_table import ProfileTable
 from eventmill.sinks.topic import Topic
 from eventmill.sinks.wide_table import WideTable
 from eventmill.sizes import spread
@@ -46,7 +46,7 @@ def start_publisher(
 def start_enricher(
     subscription_rows: DataFrame,
     records: DataFrame,
-    read_profiles: Callable[[], DataFrame],
+    profiles: ProfileTable,
     events: EventTable,
     quarantine: ErrorLog,
     schedule: Schedule,
@@ -55,7 +55,8 @@ def start_enricher(
 
     def store(arrived: DataFrame, label: str) -> None:
         with staged(without_accepted_fields(check_records(spread(arrived)))) as checked:
-            enriched = enrich(accepted(checked), read_profiles())
+            users = accepted(checked).select("user_id").distinct()
+            enriched = enrich(accepted(checked), profiles.read(among=users))
             run_together(
                 events.spark,
                 partial(events.append, with_parameters(enriched), label),

@@ -1,18 +1,30 @@
 """The upload loader: from "file uploaded" notifications to events, trigger messages and errors."""
 
-from pyspark.sql import DataFrame
+import math
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventmill.folders import staged
+from eventmill.folders import Folder, staged
 from eventmill.jobs.outputs import LoaderOutputs
 from eventmill.operators.notifications import loadable_uploads
 from eventmill.operators.records import check_uploads
-from eventmill.sources.buckets import Bucket
-from eventmill.sources.uploads import read_uploads
+from eventmill.operators.skew import lookup_join
+from eventmill.schemas import BIGINT, TEXT, columns
+from eventmill.session import run_together
+from eventmill.sinks.error_log import ErrorLog
+from eventmill.sinks.keyed_table import KeyedTable
+from eventmill.sinks.versions import append_batch
+from eventmill.sizes import MIB
+from eventmill.sources.buckets import Bucket, NamedBuckets, with_digests
+from eventmill.sources.uploads import Unpack, read_uploads
 from eventmill.streaming.runner import Schedule, first_arrivals, start_stream
 from eventmill.vocabulary import BILLING, CSV_TYPE, ZIP_TYPE
 
+_PART_BYTES_PER_CORE = 64 * MIB
+
 
 def start_loader(
     notifications: DataFrame,
@@ -20,16 +32,82 @@ def start_loader(
     outputs: LoaderOutputs,
     schedule: Schedule,
     zone: str = "UTC",
+    part_bytes: int | None = None,
 ) -> StreamingQuery:
-    """Load each announced file once, as the announced type, however often it is announced."""
+    """Load each announced file once, as the announced type, however often it is announced.
+
+    A few small notifications can announce any amount of work. So each batch is committed in parts
+    of about ``part_bytes`` of uploads, by default 64 MiB per core. What a batch is to load is saved
+    with the checkpoint first; after a stop it falls into the same parts, and finished ones are
+    skipped.
+    """
+    spark = notifications.sparkSession
+    manifests = Folder(spark, schedule.stage("manifests").checkpoint)
+    limit = F.lit(part_bytes or _PART_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
 
     def load(new_files: DataFrame, label: str) -> None:
-        with staged(new_files.hint("rebalance")) as announced:
-            outputs.load(check_uploads(read_uploads(bucket.fetch(announced)), zone), label)
+        with staged(new_files) as announced:
+            located = bucket.locate(announced).withColumn("part_bytes", limit.cast("bigint"))
+            saved = append_batch(manifests, label, located.hint("rebalance").write.parquet)
+        manifest = spark.read.schema(located.schema).parquet(saved)
+        n_parts, n_bytes = _divide(manifest)
+        for part in range(n_parts):
+            if not outputs.hold(f"{label}.{part}"):
+                files = manifest.where(F.pmod(F.xxhash64("stored_in"), F.lit(n_parts)) == part)
+                records = read_uploads(bucket.fetch(files), Unpack.PARAMETERS, n_bytes)
+                outputs.load(check_uploads(records, zone), f"{label}.{part}")
 
     return start_stream(first_arrivals(loadable_uploads(notifications)), load, schedule)
 
 
+def _divide(manifest: DataFrame) -> tuple[int, int]:
+    """Into how many parts a batch falls, and about how many bytes each has."""
+    stored = manifest.select("stored_in", "stored_bytes", "part_bytes").distinct()
+    total, part_bytes = stored.agg(F.sum("stored_bytes"), F.max("part_bytes")).first()
+    if part_bytes is None:
+        return 0, 0
+    n_parts = max(1, math.ceil((total or 0) / part_bytes))
+    return n_parts, (total or 0) // n_parts
+
+
+def receipts_table(spark: SparkSession, path: str) -> KeyedTable:
+    """For each notification, whether its file could be fetched, and that file's size and digest."""
+    place = {"bucket_name": TEXT, "blob_name": TEXT}
+    schema = columns(message_id=BIGINT, **place, status=TEXT, n_bytes=BIGINT, sha256=TEXT)
+    return KeyedTable(spark, path, schema, ["message_id"])
+
+
+def start_fetcher(
+    notifications: DataFrame,
+    buckets: NamedBuckets,
+    receipts: KeyedTable,
+    errors: ErrorLog,
+    schedule: Schedule,
+) -> StreamingQuery:
+    """Fetch each announced upload as the loader would, keep a receipt, and log the failures.
+
+    A file is read once per batch, however many of the batch's messages announce it.
+    """
+
+    def fetch(new_messages: DataFrame, label: str) -> None:
+        with (
+            staged(new_messages.fillna({"file_id": ""})) as messages,
+            staged(buckets.locate(messages.select("file_id").distinct())) as located,
+            staged(with_digests(located, located.agg(F.sum("n_bytes")).first()[0])) as files,
+        ):
+            answered = lookup_join(messages, files, ["file_id"])
+            status = F.coalesce("cause", F.lit("fetched"))
+            failed = answered.selectExpr("cause AS reason", "message_id", "content_type", "file_id")
+            run_together(
+                receipts.spark,
+                partial(receipts.upsert, answered.withColumn("status", status), label),
+                partial(errors.append, failed.where("reason IS NOT NULL"), label),
+            )
+
+    announced = loadable_uploads(notifications, "message_id")
+    return start_stream(first_arrivals(announced), fetch, schedule)
+
+
 def account_per_file(notifications: DataFrame, outputs: LoaderOutputs) -> DataFrame:
     """For each announced file, how many rows each of the three outputs holds of it."""
     content_type = F.when(F.col("source") == BILLING, CSV_TYPE).otherwise(ZIP_TYPE)

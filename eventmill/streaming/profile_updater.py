@@ -27,7 +27,8 @@ def start_profile_updater(
 
     One streaming aggregation serves both outputs, so each message is decoded once. Applicable
     messages are grouped by user; that state has a fixed size however many they send. Every other
-    message is a group of its own, and is logged when it is first delivered.
+    message is a group of its own, and is logged by its id when it is first delivered. Its data
+    stays out of the state; ``quarantine_unsound`` collects that from the topic.
 
     Profiles that the table holds before the first run are kept and updated like any other.
     """
@@ -49,8 +50,7 @@ def start_profile_updater(
         F.coalesce("reason", F.lit("unhandled_name")).alias("reason"),
         "message_id",
         "publish_time",
-        "event_name",
-        F.when(F.isnotnull("reason"), F.col("data")).alias("data"),
+        F.when(F.isnull("reason"), F.col("event_name")).alias("event_name"),
     )
     group = {"user_id": F.when(applies, F.col("user_id")), "report": F.when(~applies, report)}
     grouped = decode_for_profiles(messages, names).withColumns(group)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventmill.folders import scratch_scope
 from eventmill.frames import empty
 from eventmill.session import defaults, local_settings
 
@@ -54,7 +55,8 @@ def start_stream(
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         # The union takes the rows out of the stream's own session, which may lack adaptive
         # execution, and into ours.
-        write(empty(spark, rows.schema).union(rows), f"{stream_id}-{batch_no}")
+        with scratch_scope(spark):
+            write(empty(spark, rows.schema).union(rows), f"{stream_id}-{batch_no}")
         _log.info("finished batch %d of %s", batch_no, schedule.checkpoint)
 
     trigger = {"processingTime": schedule.every} if schedule.every else {"availableNow": True}

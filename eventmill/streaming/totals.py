@@ -40,6 +40,12 @@ def state_counts_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, columns(state=TEXT, n_users=BIGINT), ["state"])
 
 
+def user_states_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Each user's latest state, as the live state counts keep it below their checkpoint."""
+    schema = columns(user_id=TEXT, latest=columns(event_ts=TIME, message_id=BIGINT, state=TEXT))
+    return KeyedTable(spark, path, schema, ["user_id"])
+
+
 def start_hourly_counts(
     records: DataFrame, table: KeyedTable, schedule: Schedule
 ) -> StreamingQuery:
@@ -85,8 +91,7 @@ def start_state_counts(
     user's latest state is kept in a table beside the checkpoint.
     """
     spark = messages.sparkSession
-    schema = columns(user_id=TEXT, latest=columns(event_ts=TIME, message_id=BIGINT, state=TEXT))
-    users = KeyedTable(spark, schedule.stage("users").checkpoint, schema, ["user_id"])
+    users = user_states_table(spark, schedule.stage("users").checkpoint)
     enter_and_leave = """stack(2, latest.state, 1, old.state, if(old IS NULL, 0, -1))
         AS (state, n_users)"""
 

@@ -1,11 +1,11 @@
 """The row-by-row versions by the name of their plan."""
 
 from eventmill.catalog import PLANS
-from tests.brute_force import events, feeds, profiles, uploads
+from tests.brute_force import events, feeds, profiles, stores, uploads
 
 EXPECTED = {
     name: getattr(module, name)
     for name in PLANS
-    for module in (uploads, feeds, profiles, events)
+    for module in (uploads, feeds, profiles, events, stores)
     if hasattr(module, name)
 }

@@ -1,7 +1,6 @@
 """The value and file formats in plain Python, written for clarity and sharing no library code."""
 
 import base64
-import csv
 import io
 import json
 import re
@@ -116,14 +115,24 @@ def decode_message(data: str | None) -> dict | None:
         return None
 
 
+def csv_records(text: str):
+    fields = []
+    for field in re.finditer(r'(?s)(?:"((?:[^"]|"")*+)"|([^,\n]*?))(,|\r?\n|\Z)', text):
+        quoted, bare, end = field.groups()
+        fields.append(bare if quoted is None else quoted.replace('""', '"'))
+        if end != ",":
+            if len(fields) > 1 or bare != "":
+                yield fields
+            fields = []
+
+
 def read_csv(content: bytes) -> tuple[list[str], list[dict]] | None:
     """The header and the data rows; None for an unreadable file."""
     try:
         text = content.decode().removeprefix("\ufeff")
     except UnicodeDecodeError:
         return None
-    csv.field_size_limit(2**31 - 1)
-    header, *rows = [row for row in csv.reader(io.StringIO(text, newline="")) if row] or [[]]
+    header, *rows = list(csv_records(text)) or [[]]
     padded = [row + [""] * len(header) for row in rows]
     return header, [{name: value or None for name, value in zip(header, row)} for row in padded]
 
@@ -155,6 +164,7 @@ class Member(NamedTuple):
     size: int
     status: str
     elements: list[str]
+    cause: str | None
 
 
 def read_archive(content: bytes) -> list[Member] | None:
@@ -164,9 +174,18 @@ def read_archive(content: bytes) -> list[Member] | None:
         return None
     members = []
     for entry in archive.infolist():
+        status, elements = "broken", []
         try:
-            status, elements = read_array(archive.read(entry))
-        except (zipfile.BadZipFile, zlib.error, RuntimeError):
-            status, elements = "broken", []
-        members.append(Member(entry.filename, entry.file_size, status, [e[0] for e in elements]))
+            data = archive.read(entry)
+            status, elements = read_array(data)
+            cause = "bad_syntax" if data.decode() else "empty"
+        except UnicodeDecodeError:
+            cause = "not_utf8"
+        except RuntimeError:
+            cause = "encrypted"
+        except (zipfile.BadZipFile, zlib.error):
+            cause = "damaged"
+        cause = None if status != "broken" else "directory" if entry.is_dir() else cause
+        texts = [text for text, _ in elements]
+        members.append(Member(entry.filename, entry.file_size, status, texts, cause))
     return members

@@ -101,7 +101,7 @@ def archive_members(data):
 
 
 def list_archive_members(data):
-    for place, (name, size, status, elements) in archive_members(data):
+    for place, (name, size, status, elements, _) in archive_members(data):
         yield dict(place, member_name=name, n_bytes=size, status=status, n_elements=len(elements))
 
 
@@ -123,6 +123,44 @@ def ingest_zip_abort_member(data):
         }
 
 
+def faults_of_csv(content: bytes):
+    read = formats.read_csv(content)
+    if read is None:
+        yield None, None, None, "not_utf8", None
+    for pos, row in enumerate(read[1] if read else []):
+        time = row.get("event_datetime")
+        if formats.seconds_of(time) is None:
+            yield None, pos, "event_datetime", "bad_time" if time else "missing_time", time
+        for name in ("proceeds_usd", "profile_total_revenue_usd"):
+            if formats.amount_of(row.get(name)) == formats.INVALID:
+                yield None, pos, name, "bad_amount", row[name]
+
+
+def faults_of_archive(content: bytes):
+    members = formats.read_archive(content)
+    if members is None:
+        yield None, None, None, "not_archive", None
+    for no, member in enumerate(members or []):
+        if member.cause:
+            yield no, None, None, member.cause, None
+        for pos, body in enumerate(member.elements if member.cause != "not_utf8" else []):
+            record = formats.parse_object(body)
+            if record is None:
+                yield no, pos, None, "not_object", None
+            elif app_event(body)["reason"]:
+                time = formats.as_text(record.get("event_timestamp"))
+                cause = "missing_time" if time is None else "bad_time"
+                yield no, pos, "event_timestamp", cause, time
+
+
+def diagnose_upload_faults(data):
+    names = ("member_no", "pos", "field_name", "cause", "raw_value")
+    for kind, faults_of in (("text/csv", faults_of_csv), ("application/zip", faults_of_archive)):
+        for row in stored_objects(data, kind):
+            for fault in faults_of(row["content"]):
+                yield dict(zip(names, fault), file_id=row["file_id"])
+
+
 def csv_header_drift(data):
     read = [
         (row["created_at"], formats.read_csv(row["content"]))

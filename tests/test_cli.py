@@ -1,5 +1,6 @@
 """The command line, used as an operator would use it."""
 
+import hashlib
 import shlex
 from collections import Counter
 from decimal import Decimal
@@ -9,10 +10,11 @@ import pytest
 
 from eventmill.catalog import COMMANDS, PLANS
 from eventmill.cli import build_parser, byte_size, main
+from eventmill.sinks.error_log import ErrorLog
 from tests.brute_force.catalog import EXPECTED
 from tests.brute_force.profiles import all_messages
 from tests.brute_force.rows import landed_app, landed_billing, landed_events, valid
-from tests.support.frames import assert_same_rows, rows_of, table_rows
+from tests.support.frames import assert_same_rows, rows_of, table_rows, write_table
 from tests.support.odd_rows import zip_of
 
 # Made-up uploads: one user signs up and buys, and one row has a date in the wrong form.
@@ -95,7 +97,45 @@ def test_a_watched_folder_becomes_profiles_and_enriched_events(run, fetch, tmp_p
     ]
     capsys.readouterr()
     run("superseded --table ~/events")
-    assert len(capsys.readouterr().out.splitlines()) == 4
+    assert len(capsys.readouterr().out.splitlines()) == 3
+
+
+def test_one_loader_fetches_from_several_buckets_and_sql_reads_the_result(run, fetch, tmp_path):
+    archive = zip_of({"events.json": SIGNUP.replace("signup", "first_open")})
+    upload(tmp_path / "east", "in/ü *.gz", PURCHASE.encode())
+    upload(tmp_path / "west", "in/ü *.gz", archive)
+    failures = {"billing/gone": "missing_object", "billing/in": "missing_object", None: "bad_id"}
+    failures |= {"Billing/in/ü *.gz": "unknown_bucket", "billing/../bucket/in/ü *.gz": "bad_id"}
+    files = [("application/zip", "app/in/ü *.gz"), ("text/csv", "billing/in/ü *.gz")]
+    files += [("text/csv", file_id) for file_id in failures]
+    rows = [dict(message_id=no, content_type=one, file_id=two) for no, (one, two) in enumerate(files)]
+    write_table(tmp_path / "announced" / "0.parquet", "file_notifications", rows * 2)
+    inputs = "--roots billing=~/east/bucket app=~/west/bucket --notifications ~/announced"
+    tables = "--events ~/events --profiles ~/profiles"
+    run(f"run-system {inputs} {tables} --topic ~/topic --errors ~/errors --checkpoint ~/progress")
+    run(f"name-tables --warehouse ~/names {tables}")
+    run(f"fetch-uploads {inputs} --table ~/receipts --errors ~/failed --checkpoint ~/fetcher")
+    run("merge-upserts --kind profiles --table ~/profiles")
+
+    query = "SELECT file_id, p.state FROM unified_events JOIN profiles p USING (user_id)"
+    answer = fetch(f"sql --warehouse ~/names --statement '{query}'")
+    assert sorted(answer.collect()) == [(file_id, "monthly") for _, file_id in files[:2]]
+    logged = ErrorLog(answer.sparkSession, str(tmp_path / "errors")).entries(
+        "file_id string, cause string"
+    )
+    assert {line.file_id: line.cause for line in logged.dropna(subset="cause").collect()} == failures
+    receipts = fetch("read --kind receipts --table ~/receipts").orderBy("message_id").collect()
+    assert [row.status for row in receipts] == ["fetched", "fetched", *failures.values()]
+    assert receipts[0].sha256 == hashlib.sha256(archive).hexdigest()
+
+
+def test_users_named_in_a_file_are_erased(run, fetch, tmp_path, odd_data):
+    (tmp_path / "requests.txt").write_text("0029\nu-000000000000\n")
+    sources = "--events @stored_events --profiles @stored_profiles --errors @error_lines"
+    run(f"erase-users --users ~/requests.txt {sources} --output ~/kept")
+    kept = {row.user_id for row in fetch("read --kind events --table ~/kept/stored_events").collect()}
+    stored = {row["user_id"] for row in table_rows(odd_data, "stored_events")}
+    assert stored - kept == {"0029", "u-000000000000"}
 
 
 def test_bulk_loads_of_a_folder_can_be_deduplicated_in_place(run, fetch, tmp_path):

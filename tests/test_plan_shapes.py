@@ -6,8 +6,9 @@ import pytest
 
 from eventmill.catalog import PLANS
 from eventmill.operators.profiles import decode_for_profiles, fold_messages
-from eventmill.operators.records import app_events
+from eventmill.operators.records import app_events, check_uploads, loaded_events
 from eventmill.plans.dataset import Dataset
+from eventmill.sources.uploads import Unpack, read_uploads
 
 
 @pytest.fixture
@@ -27,6 +28,11 @@ def test_the_profile_fold_is_one_combined_shuffle_without_python(spark, odd_data
     assert "Python" not in plan
 
 
+def test_uploads_become_events_without_a_shuffle(spark, odd_data, explain):
+    records = read_uploads(Dataset(spark, odd_data).bucket().objects(), Unpack.PARAMETERS)
+    assert "Exchange" not in explain(loaded_events(check_uploads(records)))
+
+
 def test_filters_do_not_repeat_the_json_parser(spark, odd_data, explain):
     events = app_events(Dataset(spark, odd_data).read("app_records"), ["search"])
     plan = explain(events.where("user_id = '7'").select("event_ts"))

@@ -12,22 +12,24 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from eventmill.folders import staged
 from eventmill.jobs.exports import extract_prefixes, split_arrays
-from eventmill.operators.records import accepted, check_uploads
+from eventmill.operators.records import accepted, check_uploads, loaded_events
 from eventmill.schemas import BIGINT, TEXT, columns
 from eventmill.sinks.error_log import ErrorLog
 from eventmill.sources.buckets import FolderBucket, TableBucket, inline_objects
 from eventmill.sources.exports import read_arrays
 from eventmill.sources.json_arrays import ArrayReader
 from eventmill.sources.tables import read_table, stream_table
-from eventmill.sources.uploads import read_uploads
+from eventmill.sources.uploads import Unpack, read_uploads
 from eventmill.streaming.runner import Schedule, finish, start_stream
 from eventmill.task_files import write_once
 from tests.brute_force import formats
 from tests.brute_force.uploads import pieces_of, prefixes_of
-from tests.support.frames import assert_same_rows, rows_of, table_rows
+from tests.support.frames import assert_same_rows, rows_of, table_rows, write_table
 from tests.support.json_texts import array_texts, damaged
 from tests.support.odd_rows import zip_of
+from tests.support.scans import scans_of
 
 
 def folder_bucket(spark, folder, files: dict[str, bytes]) -> FolderBucket:
@@ -151,9 +153,10 @@ def test_uploads_read_alike_from_table_and_folder_in_any_splits(
         ],
         "content_type string, file_id string",
     )
-    expected = records_of(table.fetch(announced))
+    expected = records_of(table.fetch(table.locate(announced)))
     for bucket in (table, folder_bucket(spark, tmp_path, files)):
-        assert_same_rows(records_of(bucket.fetch(announced), split_bytes=split_bytes), expected)
+        objects = bucket.fetch(bucket.locate(announced))
+        assert_same_rows(records_of(objects, split_bytes=split_bytes), expected)
 
 
 def test_an_announced_id_cannot_leave_the_folder(spark, tmp_path):
@@ -163,7 +166,7 @@ def test_an_announced_id_cannot_leave_the_folder(spark, tmp_path):
     announced = spark.createDataFrame(
         [("text/csv", i) for i in ids], "content_type string, file_id string"
     )
-    assert [row["status"] for row in records_of(bucket.fetch(announced))] == ["missing_object"] * 5
+    assert [row["status"] for row in records_of(bucket.locate(announced))] == ["missing_object"] * 5
 
 
 def test_all_compression_methods_load_and_an_encrypted_member_is_broken(spark, tmp_path):
@@ -177,7 +180,7 @@ def test_all_compression_methods_load_and_an_encrypted_member_is_broken(spark, t
     objects = folder_bucket(spark, tmp_path, files | {"locked.ZIP": locked.getvalue()}).objects()
     members = {
         row["file_id"]: (row["status"], row["n_elements"])
-        for row in records_of(objects, status_only=True)
+        for row in records_of(objects, wanted=Unpack.STATUSES)
     }
     assert members == dict.fromkeys(files, ("array", 2)) | {"locked.ZIP": ("broken", 0)}
 
@@ -190,15 +193,63 @@ def test_no_damage_to_an_archive_stops_the_read(spark, tmp_path):
     assert {row["file_id"] for row in records if row["status"]} == set(files)
 
 
-def test_the_records_of_one_large_member_are_checked_by_many_tasks(spark, tmp_path):
+def test_the_records_of_one_large_member_are_flattened_by_many_tasks(spark, tmp_path):
     member = json.dumps([{"event_timestamp": number} for number in range(40_000)])
     objects = folder_bucket(spark, tmp_path, {"large.zip": zip_of({"all.json": member})}).objects()
-    checked = accepted(check_uploads(read_uploads(objects)))
-    loads = [n for _, n in checked.groupBy(F.spark_partition_id()).count().collect()]
+    records = read_uploads(objects, Unpack.PARAMETERS, large_member_bytes=len(member))
+    with staged(check_uploads(records), rows_per_file=2000) as checked:
+        waiting = accepted(checked).where("flat IS NULL")
+        loads = [n for _, n in waiting.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 40_000
     assert max(loads) < sum(loads) / 2
 
 
+def test_events_are_the_same_whether_the_reader_flattens_them_or_not(spark, odd_data):
+    objects = TableBucket(spark, f"{odd_data}/bucket_objects.parquet").objects()
+    early, late = (
+        loaded_events(check_uploads(read_uploads(objects, wanted)))
+        for wanted in (Unpack.PARAMETERS, Unpack.RECORDS)
+    )
+    assert_same_rows(early, rows_of(late))
+
+
+@pytest.mark.parametrize("n_records", [2_000, 100_000])
+def test_a_member_with_a_wrong_checksum_gives_no_records_at_any_size(spark, tmp_path, n_records):
+    member = json.dumps([{"event_timestamp": no, "note": "intact"} for no in range(n_records)])
+    # Corrupted on purpose, in a way that leaves the JSON well-formed.
+    content = zip_of({"a": member}, zipfile.ZIP_STORED).replace(b"intact", b"intacT", 1)
+    [row] = records_of(folder_bucket(spark, tmp_path, {"bad.zip": content}).objects())
+    assert (row["status"], row["cause"], row["n_elements"]) == ("broken", "damaged", 0)
+
+
+def test_an_empty_archive_in_a_folder_is_unreadable(spark, tmp_path):
+    files = {"in 5%/é+#.zip": b"", "in 5%/é+#.csv": b"a\n", "empty.csv": b""}
+    rows = records_of(folder_bucket(spark, tmp_path, files).objects())
+    assert sorted((row["file_id"], row["status"]) for row in rows) == [
+        ("in 5%/é+#.csv", "header"),
+        ("in 5%/é+#.zip", "unreadable_file"),
+    ]
+
+
+def test_a_lone_carriage_return_does_not_end_a_csv_record(spark, tmp_path):
+    objects = folder_bucket(spark, tmp_path, {"x.csv": b'h\r\na\rb\n"c\r\n\rd"\r\ne\r\r\n'}).objects()
+    values = read_uploads(objects).where("pos IS NOT NULL").selectExpr("pos", "fields.h")
+    assert values.collect() == [(0, "a\rb"), (1, "c\r\n\rd"), (2, "e\r")]
+
+
+def test_a_large_table_of_uploads_is_read_only_where_the_announced_ones_are(
+    spark, as_if_large, tmp_path
+):
+    for part in range(4):
+        rows = [{"file_id": f"{no}-{part}", "content": b"x"} for no in range(150)]
+        write_table(tmp_path / "objects.parquet" / f"{part}.parquet", "bucket_objects", rows)
+    bucket = TableBucket(spark, str(tmp_path / "objects.parquet"))
+    announced = spark.range(151).selectExpr("'text/csv' AS content_type", "id || '-2' AS file_id")
+    objects = bucket.fetch(announced)
+    assert [scan.files for scan in scans_of(objects) if "content" in scan.columns] == [1]
+    assert dict(objects.groupBy("n_bytes").count().collect()) == {1: 150, None: 1}
+
+
 def test_a_partitioned_table_keeps_its_partition_column(spark, tmp_path):
     path, schema = str(tmp_path / "table"), columns(file_id=TEXT, row_id=BIGINT)
     rows = spark.createDataFrame([("007", 1), (None, 2)], schema)

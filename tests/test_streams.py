@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from eventmill.catalog import PLANS
+from eventmill.jobs.outputs import LoaderOutputs
 from eventmill.jobs.profile_tables import write_cancellation_reasons
 from eventmill.plans import dataset
 from eventmill.plans.dataset import Dataset, Workspace
@@ -19,10 +20,12 @@ from eventmill.sinks.event_table import EventTable
 from eventmill.sinks.keyed_table import KeyedTable
 from eventmill.sinks.topic import Topic
 from eventmill.sinks.wide_table import WideTable
+from eventmill.sources.buckets import open_bucket
 from eventmill.streaming.feeds import start_widener
 from eventmill.streaming.loader import account_per_file, start_loader
 from eventmill.streaming.profile_updater import start_profile_updater
 from eventmill.streaming.runner import Schedule, finish
+from eventmill.task_files import write_once
 from tests.brute_force.catalog import EXPECTED
 from tests.brute_force.formats import micros_of
 from tests.brute_force.profiles import all_messages
@@ -114,6 +117,35 @@ def test_loader_recovers_from_a_crash_between_its_writes(spark, work, odd_data,
     assert_same_rows(counts, list(EXPECTED["ingest_restart_recovery"](odd_data)))
 
 
+@pytest.mark.parametrize("in_table", [False, True])
+def test_a_backlog_is_committed_in_parts_by_its_bytes(
+    spark, work, odd_data, tmp_path, monkeypatch, in_table
+):
+    data, outputs = Dataset(spark, odd_data), work.loader_outputs()
+    for row in table_rows(odd_data, "bucket_objects"):
+        write_once((tmp_path / "bucket").as_uri(), row["file_id"], row["content"])
+    stored = Path(data.path("bucket_objects")) if in_table else tmp_path / "bucket"
+    n_bytes = sum(file.stat().st_size for file in stored.rglob("*") if file.is_file())
+    bucket, labels, load = open_bucket(spark, str(stored)), [], LoaderOutputs.load
+
+    def crash_in_the_second_part(self, checked, label):
+        labels.append(label)
+        (crash if len(labels) == 2 else load)(self, checked, label)
+
+    def run(part_bytes: int) -> None:
+        announced = data.stream("file_notifications")
+        finish(start_loader(announced, bucket, outputs, work.schedule(), part_bytes=part_bytes))
+
+    monkeypatch.setattr(LoaderOutputs, "load", crash_in_the_second_part)
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        run(n_bytes // 3 + 1)
+    assert len(outputs.events.history.all()) == 1
+    run(n_bytes * 9)
+    assert [label[-2:] for label in labels] == [".0", ".1", ".1", ".2"]
+    counts = account_per_file(data.read("file_notifications"), outputs)
+    assert_same_rows(counts, list(EXPECTED["ingest_restart_recovery"](odd_data)))
+
+
 @pytest.mark.parametrize("failing_key", ["user_id", "state"])
 def test_state_counts_recover_from_a_crash_between_their_tables(
     spark, work, inbox, odd_data, monkeypatch, failing_key
@@ -194,13 +226,13 @@ def test_a_late_purchase_settles_a_checkout_of_the_month_before(spark, work, tmp
     assert outcomes == [(None, True), (7, False)]
 
 
-def test_wide_table_grows_and_keeps_what_has_no_column(spark, work, tmp_path):
+def test_wide_table_grows_by_key_and_type(spark, work, tmp_path):
     bodies = [
         '{"event_timestamp":1,"a":{"b":"x"},"none":null}',
         '{"event_timestamp":2,"a_b":1.5,"A.b":true,"record_id":99999999999999999999}',
         '{"event_timestamp":3,"a_b":"y","late":7}',
     ]
-    table = WideTable(spark, work.path("wide"), max_columns=5)
+    table = WideTable(spark, work.path("wide"))
     for number, body in enumerate(bodies):
         path = tmp_path / "app_records.parquet" / f"{number}.parquet"
         write_table(path, "app_records", [{"record_id": number, "body": body}])
@@ -214,8 +246,19 @@ def test_wide_table_grows_and_keeps_what_has_no_column(spark, work, tmp_path):
         ("a_b", "double"): [None, 1.5, None],
         ("A.b", "boolean"): [None, True, None],
         ("record_id", "string"): [None, "99999999999999999999", None],
+        ("late", "bigint"): [None, None, 7],
     }
-    assert [row.other_parameters for row in rows] == [None, None, '{"bigint:late":"7"}']
+
+
+@pytest.mark.parametrize("n_batches", [1, 3])
+def test_wide_table_has_a_typed_column_for_each_of_very_many_keys(spark, work, n_batches):
+    bodies = [json.dumps({f"k{key}": key for key in range(no, 1200, 3)}) for no in range(3)]
+    table = WideTable(spark, work.path("wide"))
+    for batch in range(n_batches):
+        rows = [(no, None, body) for no, body in enumerate(bodies)][batch::n_batches]
+        table.append(spark.createDataFrame(rows, "record_id long, event_ts timestamp, body string"))
+    rows = sorted(table.read().collect())
+    assert [rows[key % 3][f"k{key}"] for key in range(1200)] == list(range(1200))
 
 
 @pytest.mark.parametrize("is_odd", [False, True])
