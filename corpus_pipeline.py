@@ -5,11 +5,14 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage
 nulls, repeated rows and empty tables, each stage behaves as its operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmill.folders import materialize
+from eventmill.folders import materialize, scratch_scope
 from eventmill.llm import byte_bpe, line_dedup, mixing, plans, quality, simhash
+from eventmill.session import build_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -59,10 +62,26 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet for the next to read."""
     docs = plans.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *earlier, (_, last) = STAGES
+    for _, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline from the command line. The stages' results are removed at the end."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="folder of the corpus tables")
+    parser.add_argument("--output", required=True, help="new folder for the tokens as Parquet")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    with scratch_scope(spark):
+        run(spark, options.data_dir).write.parquet(options.output)
 
 
 def _with_new_lengths(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
+
+
+if __name__ == "__main__":
+    main()

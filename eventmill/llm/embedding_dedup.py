@@ -50,9 +50,8 @@ def embedding_groups(
     """
     if not 0 < min_cosine <= 1 or not 0 < recall <= 1:
         raise ValueError("the cosine and the recall must be above 0 and at most 1")
-    vector = F.col(vector_col)
-    digest = F.struct(F.xxhash64(vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low"))
-    rows = embeddings.select(F.col(id_col).alias("id"), vector.alias("vector"), digest.alias("digest"))
+    digest = F.expr("struct(xxhash64(vector) AS high, xxhash64(1, vector) AS low)")
+    rows = embeddings.select(id_col, vector_col).toDF("id", "vector").withColumn("digest", digest)
     usable = rows.where(is_usable(F.col("vector")))
     # Equal vectors become one node, so that their number costs nothing.
     nodes = materialize(
@@ -96,6 +95,7 @@ def _link(
     shared = nodes.sparkSession.sparkContext.broadcast(index)
     width = len(index.centre)
 
+    @F.arrow_udf("keys array<long>, code binary")
     def encode(vectors: pa.Array) -> pa.Array:
         bits = shared.value.bits(unit_rows(to_matrix(vectors, width)))
         keys, codes = shared.value.keys(bits), np.packbits(bits, axis=1)
@@ -106,34 +106,41 @@ def _link(
         }
         return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
 
-    coded = nodes.withColumn("coded", F.arrow_udf(encode, "keys array<long>, code binary")("vector"))
-    postings = coded.select(
+    def compare(tile: Tile) -> tuple[np.ndarray, np.ndarray]:
+        return _rerank(tile, *_candidates(tile, shared.value), width, min_cosine)
+
+    postings = nodes.withColumn("coded", encode("vector")).select(
         "node", "n_rows", "vector", "coded.code", F.posexplode("coded.keys").alias(*_BUCKET)
     )
     crowded = crowded_buckets(postings, _BUCKET, part_size)
     entries = with_parts(postings, crowded, _BUCKET, part_size, n_nodes * index.n_tables)
-    return link_in_tiles(entries, _BUCKET, lambda tile: _close_pairs(tile, shared.value, min_cosine))
+    return link_in_tiles(entries, _BUCKET, compare)
 
 
-def _close_pairs(tile: Tile, index: HammingIndex, min_cosine: float) -> tuple[np.ndarray, ...]:
-    """The pairs within the Hamming radius that pass the cosine and meet in no earlier table."""
-    width, n_bits = index.planes.shape
-    signs, units, keys = [], [], []
+def _candidates(tile: Tile, index: HammingIndex) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs within the Hamming radius, unless they meet in an earlier table too."""
+    n_bits = index.planes.shape[1]
+    signs, earlier_keys = [], []
     for side in (tile.left, tile.right):
         codes = layout(side.field("code"))[0].reshape(len(side), -1)
         bits = np.unpackbits(codes, axis=1, count=n_bits)
         signs.append(2 * bits.astype(np.float32) - 1)
-        keys.append(index.keys(bits).T[: tile.key["table_no"]])
-        units.append(side.field("vector"))
+        earlier_keys.append(index.keys(bits).T[: tile.key["table_no"]])
     left, right = tile.pairs(signs[0] @ signs[1].T >= n_bits - 2 * index.radius)
-    for ours, theirs in zip(*keys):
+    for ours, theirs in zip(*earlier_keys):
         is_new = ours[left] != theirs[right]
         left, right = left[is_new], right[is_new]
-    (rows, row_nos), (columns, column_nos) = (
-        np.unique(nos, return_inverse=True) for nos in (left, right)
-    )
-    ours = unit_rows(to_matrix(units[0].take(rows), width))
-    theirs = unit_rows(to_matrix(units[1].take(columns), width))
+    return left, right
+
+
+def _rerank(
+    tile: Tile, left: np.ndarray, right: np.ndarray, width: int, min_cosine: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The candidates whose original vectors reach the cosine."""
+    rows, row_nos = np.unique(left, return_inverse=True)
+    columns, column_nos = np.unique(right, return_inverse=True)
+    ours = unit_rows(to_matrix(tile.left.field("vector").take(rows), width))
+    theirs = unit_rows(to_matrix(tile.right.field("vector").take(columns), width))
     is_close = (ours @ theirs.T)[row_nos, column_nos] >= min_cosine
     return left[is_close], right[is_close]
 

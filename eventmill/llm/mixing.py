@@ -103,8 +103,10 @@ def plan_mixture(
     )
     inside = Window.partitionBy("source", "lot_range").orderBy("lot", "tie")
     so_far = F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    summed = rows.join(starts, ["source", "lot_range"]).withColumns(
-        {"before": F.col("start") + so_far - F.col("size"), "budget": F.round("target").cast("long")}
+    summed = (
+        rows.join(starts, ["source", "lot_range"])
+        .withColumn("before", F.col("start") + so_far - F.col("size"))
+        .withColumn("budget", F.round("target").cast("long"))
     )
     whole_epochs = F.expr("budget div greatest(source_size, 1)")
     last_epoch = F.expr("least(greatest(budget % greatest(source_size, 1) - before, 0), size)")

@@ -50,7 +50,7 @@ class TreeLayout:
         return (starts + lots % (self.leaf_starts[leaves + 1] - starts)) // self.block_rows
 
     def visit(self, query: np.ndarray, n_leaves: int, n_rows: int) -> dict[int, list[int]]:
-        """By block, the first ``n_leaves`` leaves of a query, and more until they hold ``n_rows``."""
+        """By block, a query's first ``n_leaves`` leaves, and more until they hold ``n_rows``."""
         blocks = {}
         for leaf in self.tree.best_bins(query):
             start, end = self.leaf_starts[leaf : leaf + 2].tolist()
@@ -116,7 +116,7 @@ def build_index(
 
 
 def _usable(embeddings: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    rows = embeddings.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
+    rows = embeddings.select(F.col(id_col).cast("long"), vector_col).toDF("id", "vector")
     return rows.where(F.isnotnull("id") & is_usable(F.col("vector")))
 
 
@@ -162,7 +162,7 @@ def nearest_neighbours(
 def calibrate(
     index: VectorIndex, queries: DataFrame, k: int, recall: float, n_probes: int
 ) -> Calibration:
-    """Answer some queries against all vectors, and widen their visits until they reach ``recall``."""
+    """Answer some queries by brute force, and widen their visits until they reach ``recall``."""
     layout = index.layout.value
     probes = bounded_sample(queries, F.xxhash64("id"), n_probes, queries.count()).toArrow()
     ids, matrix = probes["id"].to_numpy(), to_matrix(probes["vector"], layout.width)

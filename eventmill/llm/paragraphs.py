@@ -65,7 +65,7 @@ class Paragraphs:
 
 @dataclass(frozen=True)
 class Incidence:
-    """A sparse matrix of zeros and ones; row ``i`` has ones at ``columns[firsts[i]:firsts[i+1]]``."""
+    """A sparse 0/1 matrix, whose row ``i`` has its ones at ``columns[firsts[i]:firsts[i + 1]]``."""
 
     firsts: np.ndarray
     columns: np.ndarray

@@ -149,4 +149,4 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the lines found in ten or more documents, and digest what each document keeps."""
     cleaned = line_dedup.drop_common_lines(read_table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")

@@ -60,11 +60,14 @@ class QualityModel:
         return F.aggregate(F.transform(weights, term), F.lit(0.0), lambda total, one: total + one)
 
     def score(self, measures: Column) -> Column:
-        """From 0 to 1: the chance of beating a rival that the threshold beats by ``PASS_MARK``."""
+        """The logistic function of the strength, shifted to be ``PASS_MARK`` at the threshold."""
         odds = F.exp(self.threshold - self.strength(measures))
         return PASS_MARK / (PASS_MARK + (1 - PASS_MARK) * odds)
 
 
+_INDIFFERENT = QualityModel(*[np.zeros(0, int)] * 4)
+
+
 def measure_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """A stored table of each row's id and the ``measures`` of its whole text."""
     texts = spread(docs.select(id_col, text_col))
@@ -88,7 +91,8 @@ def fit_quality_model(
     is the one which agrees with the most labels, all of them counted.
 
     Labels other than 0 and 1, and those of null or unknown ids, are ignored, as are ids with both
-    labels. Without an example of each label there is no preference, and every document passes.
+    labels; repeated rows are one example. Without an example of each label there is no preference,
+    and every document passes.
     """
     label = F.col(label_col).cast("double")
     verdicts = (
@@ -97,10 +101,10 @@ def fit_quality_model(
         .agg(F.avg(label).alias("label"))
         .where("label IN (0, 1)")
     )
-    examples = materialize(measured.join(verdicts, id_col))
+    examples = materialize(measured.join(verdicts, id_col).distinct())
     counts = dict(examples.groupBy("label").count().collect())
     if len(counts) < 2:
-        return QualityModel(*[np.zeros(0, int)] * 4)
+        return _INDIFFERENT
     lot = F.xxhash64(F.lit(seed), id_col, "measures")
     good, bad = (
         _matrix(bounded_sample(examples.where(f"label = {no}"), lot, max_examples, counts[no]))
@@ -113,6 +117,35 @@ def fit_quality_model(
     return _with_threshold(model, measured, examples, reject_share)
 
 
+def fit_on_comparisons(
+    measured: DataFrame,
+    comparisons: DataFrame,
+    reject_share: float,
+    *,
+    max_examples: int = MAX_EXAMPLES,
+    seed: int = 0,
+    id_col: str = "doc_id",
+) -> QualityModel:
+    """Like ``fit_quality_model``, from judged pairs: rows of a ``winner`` id and a ``loser`` id.
+
+    At most ``max_examples`` pairs are used. They may repeat and contradict each other; those with
+    a null or unknown id are ignored. Without any pair, every document passes.
+    """
+    lot = F.xxhash64(F.lit(seed), "winner", "loser")
+    pairs = bounded_sample(comparisons, lot, max_examples, comparisons.count())
+    pairs = materialize(pairs.select("winner", "loser"))
+    named = F.broadcast(pairs.select(F.explode(F.array("winner", "loser")).alias(id_col)))
+    known = measured.join(named, id_col, "left_semi").groupBy(id_col).agg(F.min("measures"))
+    for side in ("winner", "loser"):
+        pairs = pairs.join(known.toDF(side, f"of_{side}"), side)
+    measures = _matrix(pairs.orderBy(lot).selectExpr("of_winner || of_loser AS measures"))
+    if not len(measures):
+        return _INDIFFERENT
+    model = fit_preferences(measures, *np.arange(len(measures)).reshape(-1, 2).T)
+    no_labels = measured.limit(0).withColumn("label", F.lit(0))
+    return _with_threshold(model, measured, no_labels, reject_share)
+
+
 def _matrix(examples: DataFrame) -> np.ndarray:
     values = examples.select("measures").toArrow()["measures"].combine_chunks().flatten()
     return values.to_numpy().reshape(-1, len(MEASURES))

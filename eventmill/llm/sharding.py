@@ -54,9 +54,7 @@ def interleave_shards(
         .withColumn("shard", F.expr(f"position * {n_shards} div {n_rows}"))
     )
     first_position = F.expr(f"(shard * {n_rows} + {n_shards - 1}) div {n_shards}")
-    return unpack(
-        placed, shard=F.col("shard").cast("int"), slot=F.col("position") - first_position
-    )
+    return unpack(placed, shard=F.col("shard").cast("int"), slot=F.col("position") - first_position)
 
 
 def _fractional_ranks(lots: DataFrame, seed: int) -> DataFrame:

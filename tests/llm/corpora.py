@@ -18,8 +18,8 @@ ODD_TEXTS = [
     "Two Words",
     "  spaces  around\t\tand\n\n\nbetween \n words  ",
     "ÉCOLE École école İstanbul STRASSE Straße",
-    "no break  \n em line\x85next\x1c\x1f separators　\n",
-    "日本語のテキスト 🌱🌱 á 👩‍👩‍👧",
+    "no\u00a0break\u00a0 \n\u2003em\u2028line\x85next\x1c\x1f separators\u3000\n",
+    "日本語のテキスト 🌱🌱 a\u0301 👩\u200d👩\u200d👧",
     "it's they'RE we'll'd 12345 3rd x1y2 '''s",
     "<|endoftext|> <s> <unk> <0x41> ▁marked▁ nul\0byte",
 ]

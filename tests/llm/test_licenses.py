@@ -20,14 +20,14 @@ UNSEEN_NOTICES = {
     "This project is licensed under the MIT license - see the LICENSE file.": ["MIT"],
     " * Licensed under the Apache\r\n * License, Version 2.0 (the 'License');": ["Apache"],
     "RELEASED UNDER THE GNU GENERAL PUBLIC LICENSE V3 OR LATER": ["GPL"],
-    "The library is distributed under the terms of the GNU Lesser General Public License.": ["LGPL"],
+    "The code is distributed under the terms of the GNU Lesser General Public License.": ["LGPL"],
     "Our server is released under the GNU Affero General Public License.": ["AGPL"],
     "# SPDX-License-Identifier: BSD-3-Clause": ["BSD"],
     "Photo by A. Person, licensed under CC BY 4.0": ["CC-BY"],
     "Content is licensed under CC BY-SA 4.0 unless noted.": ["CC-BY-SA"],
     "Slides licensed under CC BY-NC-ND 4.0": ["CC-BY-NC"],
     "© 2019 Example Ltd. All Rights Reserved": ["proprietary"],
-    "Copyright Example. All rights reserved. Released under the MIT License.": ["MIT", "proprietary"],
+    "© Example. All rights reserved. Released under the MIT License.": ["MIT", "proprietary"],
 }
 NO_NOTICES = [
     "He lost his license, and the fine was released under protest.",

@@ -16,7 +16,7 @@ def test_the_plan_equals_its_sql(spark, as_if_large, corpus_dir, tmp_path, is_od
     data_dir = str(tmp_path) if is_odd else corpus_dir
     if is_odd:
         texts = [*ODD_TEXTS[::2] * 10, *ODD_TEXTS[1::2] * 9]
-        texts += [f"\x0b Été {no % 2}\r\nÉTÉ {no % 3}\n été 0\n{no}" for no in range(20)]
+        texts += [f"\x0b Été {no % 2}\r\nÉTÉ {no % 3}\n\u00a0été 0\n{no}" for no in range(20)]
         documents(spark, texts).write.parquet(f"{data_dir}/documents.parquet")
     with duckdb.connect() as database:
         database.register("documents", pq.read_table(f"{data_dir}/documents.parquet"))
@@ -52,7 +52,8 @@ def test_short_keys_can_be_spared(spark):
 def test_a_text_of_very_many_lines_is_reassembled_in_order(spark):
     own = [f"line {no}" for no in range(150_000)]
     docs = documents(spark, ["\nshared\n".join(own), "shared"])
-    assert drop_common_lines(docs, min_documents=2).where("doc_id = 0").first().text == "\n".join(own)
+    cleaned = drop_common_lines(docs, min_documents=2)
+    assert cleaned.where("doc_id = 0").first().text == "\n".join(own)
 
 
 def test_the_plan_runs_no_python(spark, corpus_dir):

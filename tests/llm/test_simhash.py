@@ -17,7 +17,8 @@ from tests.support.frames import table_rows
 def plain_fingerprint(text: str | None, shingle_words: int = 3) -> int:
     words = (text or "").encode().lower().split()
     starts = range(max(len(words) - shingle_words + 1, 1) if words else 0)
-    hashes = [xxhash.xxh64_intdigest(b" ".join(words[at : at + shingle_words]), 42) for at in starts]
+    shingles = [b" ".join(words[at : at + shingle_words]) for at in starts]
+    hashes = [xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles]
     bits = zip(*[f"{value:064b}" for value in hashes])
     return int("0" + "".join("01"[2 * column.count("1") > len(hashes)] for column in bits), 2)
 

@@ -1,6 +1,7 @@
 """Count-only Viterbi against the Unigram model of the tokenizers library, run on whole texts."""
 
 import random
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -61,6 +62,16 @@ def test_ties_and_unknown_characters_go_as_in_the_library(scores, texts, byte_fa
     assert counts_of(UnigramCounter(scores, byte_fallback), texts) == expected
 
 
+def test_sentencepiece_counts_alike_when_told_that_the_model_is_a_unigram_one(model_path):
+    # Appended to a model file, these bytes set its type to unigram.
+    retyped = Path(model_path).read_bytes() + b"\x12\x02\x18\x01"
+    unigram = SentencePieceProcessor(model_proto=retyped)
+    # Short texts only, since SentencePiece adds scores in single precision.
+    texts = [prose(random.Random(seed), 40).replace("\n", " ") for seed in range(200)]
+    counter = UnigramCounter.from_sentencepiece(model_path)
+    assert counts_of(counter, texts) == [len(unigram.encode(text)) for text in texts]
+
+
 def test_a_tie_goes_to_the_longest_last_piece_not_to_the_fewest_pieces():
     scores = {"a": -1.0, "b": -1.0, "cd": -2.0, "abc": -3.0, "d": -1.0}
     assert counts_of(UnigramCounter(scores), ["abcd"]) == [3]
