@@ -32,7 +32,7 @@ class Flattener:
         self._decode_in_order = StrictDecoder(object_pairs_hook=_at_last_places).decode
 
     def leaves(self, text: str, root: object = None) -> Leaves:
-        """The leaves of a text. If a ``StrictDecoder`` has read it already, pass on its ``root``."""
+        """The leaves of a text, whose ``root`` a ``StrictDecoder`` may have read already."""
         root = self._decode(text) if root is None else root
         with any_depth():
             pairs = [("", root)] if type(root) in _TYPE_NAMES else _leaf_pairs(root, "", [])

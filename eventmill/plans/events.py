@@ -87,7 +87,8 @@ def query_named_tables(
     """
     data, work = Dataset(spark, data_dir), Workspace(spark, "named-tables")
     events = write_events(data.events(), work.path("events"))
-    profiles, warehouse = work.profiles(copy_of=data.profiles()), Warehouse(spark, work.path("names"))
+    profiles = work.profiles(copy_of=data.profiles())
+    warehouse = Warehouse(spark, work.path("names"))
     warehouse.name_tables(events, profiles)
     refresh_events(events, profiles.read(), last_run)
     merge_backlog(data.read("trigger_messages"), profiles, work.errors())

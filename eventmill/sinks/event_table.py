@@ -182,7 +182,7 @@ class EventTable:
         rows = conform(events, self.schema).withColumns({key: placement[key] for key in partitions})
         if rebalance:
             # That splits what is too much for one file and merges what is too little. Unless days
-            # are apart already, it keeps the sources apart, so that revenue reports skip app events.
+            # are apart already, it keeps the sources apart, so revenue reports skip app events.
             apart = ["_share"] if self.by_day else ["_share", "source"]
             shared = rows.withColumn("_share", self._share_of_folder())
             rows = shared.hint("rebalance", *partitions, *apart).drop("_share")

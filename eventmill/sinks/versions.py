@@ -136,7 +136,7 @@ class History:
     ) -> None:
         """Look for conflicts before the rename and again after it.
 
-        Of two jobs that both pass the first look, the second to rename sees the other and withdraws.
+        If two jobs pass the first look, the later to rename sees the other and withdraws.
         """
 
         def has_rival() -> bool:

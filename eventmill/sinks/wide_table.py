@@ -86,7 +86,7 @@ class WideTable:
 
 def _slots_in(rows: DataFrame) -> dict[str, int]:
     """Each key and type that has values, with their number, most frequent first."""
-    counts = rows.select(F.explode(F.json_object_keys("slots")).alias("slot")).groupBy("slot").count()
+    counts = rows.selectExpr("explode(json_object_keys(slots)) AS slot").groupBy("slot").count()
     return dict(sorted(counts.collect(), key=lambda row: (-row["count"], row["slot"])))
 
 

@@ -100,7 +100,8 @@ def _with_logged(arrived: DataFrame, log: Folder) -> DataFrame:
         folders &= {f"day={day}" for day in days}
     if not folders:
         return arrived
-    logged = log.spark.read.schema(arrived.schema).parquet(*[log.child(day).path for day in folders])
+    paths = [log.child(name).path for name in folders]
+    logged = log.spark.read.schema(arrived.schema).parquet(*paths)
     return arrived.union(logged.where(f"hour IN ({', '.join(map(str, hours))})"))
 
 

@@ -16,7 +16,8 @@ def query_named_tables(data):
         for user, profile in of_profiles.stored_profiles(data).items()
         if (profile["updated_at"] or last_run) > last_run
     }
-    states = {row["user_id"]: row["state"] for row in of_profiles.merge_triggers_into_profiles(data)}
+    merged = of_profiles.merge_triggers_into_profiles(data)
+    states = {row["user_id"]: row["state"] for row in merged}
     events = table_rows(data, "stored_events")
     idle = [{"user_id": user} for user in states.keys() - by_user(events).keys()]
 

@@ -108,7 +108,10 @@ def test_one_loader_fetches_from_several_buckets_and_sql_reads_the_result(run, f
     failures |= {"Billing/in/ü *.gz": "unknown_bucket", "billing/../bucket/in/ü *.gz": "bad_id"}
     files = [("application/zip", "app/in/ü *.gz"), ("text/csv", "billing/in/ü *.gz")]
     files += [("text/csv", file_id) for file_id in failures]
-    rows = [dict(message_id=no, content_type=one, file_id=two) for no, (one, two) in enumerate(files)]
+    rows = [
+        {"message_id": no, "content_type": kind, "file_id": file_id}
+        for no, (kind, file_id) in enumerate(files)
+    ]
     write_table(tmp_path / "announced" / "0.parquet", "file_notifications", rows * 2)
     inputs = "--roots billing=~/east/bucket app=~/west/bucket --notifications ~/announced"
     tables = "--events ~/events --profiles ~/profiles"
@@ -120,10 +123,9 @@ def test_one_loader_fetches_from_several_buckets_and_sql_reads_the_result(run, f
     query = "SELECT file_id, p.state FROM unified_events JOIN profiles p USING (user_id)"
     answer = fetch(f"sql --warehouse ~/names --statement '{query}'")
     assert sorted(answer.collect()) == [(file_id, "monthly") for _, file_id in files[:2]]
-    logged = ErrorLog(answer.sparkSession, str(tmp_path / "errors")).entries(
-        "file_id string, cause string"
-    )
-    assert {line.file_id: line.cause for line in logged.dropna(subset="cause").collect()} == failures
+    log = ErrorLog(answer.sparkSession, str(tmp_path / "errors"))
+    logged = log.entries("file_id string, cause string").dropna(subset="cause").collect()
+    assert {line.file_id: line.cause for line in logged} == failures
     receipts = fetch("read --kind receipts --table ~/receipts").orderBy("message_id").collect()
     assert [row.status for row in receipts] == ["fetched", "fetched", *failures.values()]
     assert receipts[0].sha256 == hashlib.sha256(archive).hexdigest()
@@ -133,9 +135,9 @@ def test_users_named_in_a_file_are_erased(run, fetch, tmp_path, odd_data):
     (tmp_path / "requests.txt").write_text("0029\nu-000000000000\n")
     sources = "--events @stored_events --profiles @stored_profiles --errors @error_lines"
     run(f"erase-users --users ~/requests.txt {sources} --output ~/kept")
-    kept = {row.user_id for row in fetch("read --kind events --table ~/kept/stored_events").collect()}
+    kept = fetch("read --kind events --table ~/kept/stored_events").collect()
     stored = {row["user_id"] for row in table_rows(odd_data, "stored_events")}
-    assert stored - kept == {"0029", "u-000000000000"}
+    assert stored - {row.user_id for row in kept} == {"0029", "u-000000000000"}
 
 
 def test_bulk_loads_of_a_folder_can_be_deduplicated_in_place(run, fetch, tmp_path):

@@ -244,7 +244,7 @@ def test_scores_stay_in_range_for_separable_and_extreme_labels(spark, family, la
 
 def test_predicted_amounts_add_up_when_a_few_users_pay_most(spark):
     users = spark.range(1000).selectExpr(
-        "double(id % 10 = 0) AS is_keen", "double(id % 7) AS x", "if(id % 10 = 0, 300D, 1D) AS label"
+        "double(id % 10 = 0) AS is_keen", "double(id % 7) AS x", "1 + 299 * is_keen AS label"
     )
     scored = fit_and_score(users, users, ["is_keen", "x"], "poisson")
     assert scored.agg(F.sum("score")).first()[0] == pytest.approx(30_900, rel=0.01)

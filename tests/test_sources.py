@@ -232,7 +232,8 @@ def test_an_empty_archive_in_a_folder_is_unreadable(spark, tmp_path):
 
 
 def test_a_lone_carriage_return_does_not_end_a_csv_record(spark, tmp_path):
-    objects = folder_bucket(spark, tmp_path, {"x.csv": b'h\r\na\rb\n"c\r\n\rd"\r\ne\r\r\n'}).objects()
+    content = b'h\r\na\rb\n"c\r\n\rd"\r\ne\r\r\n'
+    objects = folder_bucket(spark, tmp_path, {"x.csv": content}).objects()
     values = read_uploads(objects).where("pos IS NOT NULL").selectExpr("pos", "fields.h")
     assert values.collect() == [(0, "a\rb"), (1, "c\r\n\rd"), (2, "e\r")]
 
