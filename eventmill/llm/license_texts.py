@@ -113,7 +113,7 @@ NOTICES = {
 
 # Made-up sentences that use the words of notices and grant or reserve nothing.
 LOOKALIKES = (
-    "The driver was asked to show a license and the terms of the insurance.",
+    "The pilot was asked to show a license and the terms of the insurance.",
     "The album was released under another name, and all of the songs were free.",
     "She studied at MIT and later worked on version 2.0 of the Apache web server.",
     "The general public has the right to use the library free of charge.",
