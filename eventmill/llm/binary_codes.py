@@ -71,13 +71,16 @@ def fit_hamming_index(
     chance = np.random.default_rng(seed)
     units = _without_near_copies(unit_rows(sample), min_cosine)
     n_units, width = units.shape
-    # With few vectors the mean says little, and would run the planes right through them.
-    centre = units.sum(axis=0) / (n_units + width)
-    centred = units - centre
+    # Few vectors say little about the rest, and their mean would run the planes through them.
+    doubt = width / (n_units + width)
+    centre = (1 - doubt) * units.mean(axis=0)
+    # The rotations keep what they learn from clear of the planes, so trials start from a quarter
+    # that is held out.
+    n_held_out = n_units // 4
+    centred = units[n_held_out:] - centre
     axes = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -_ROTATION_BITS:]
-    # The rotations keep the sample itself clear of the planes, so trials start a little off it.
-    starts = units[chance.integers(n_units, size=_TRIAL_PAIRS)]
-    firsts = _partners(starts, units, chance.uniform(0.5, 1, (_TRIAL_PAIRS, 1)), chance)
+    starts = units[chance.integers(n_held_out or n_units, size=_TRIAL_PAIRS)]
+    firsts = _partners(starts, units, chance.uniform(1 - doubt, 1, (_TRIAL_PAIRS, 1)), chance)
     seconds = _partners(firsts, units, min_cosine, chance)
     planes = np.zeros((width, 0))
     differs = np.zeros((_TRIAL_PAIRS, 0), bool)
