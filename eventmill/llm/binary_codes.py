@@ -17,7 +17,7 @@ from eventmill.llm.vectors import unit_rows
 
 _ROTATION_STEPS = 25
 _ROTATION_BITS = 128
-_LEAST_CODE_BITS = 64
+_LEAST_CODE_BITS = 192
 _MOST_TABLES = 256
 _TRIAL_PAIRS = 4096
 # The share of pairs at the threshold that the Hamming radius must let through.

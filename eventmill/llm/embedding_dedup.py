@@ -1,7 +1,7 @@
 """Near-duplicate embeddings: retrieved by learned binary codes, decided by the original vectors."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -87,10 +87,10 @@ def embedding_groups(
 def _link(
     nodes: DataFrame, index: HammingIndex, min_cosine: float, part_size: int, n_nodes: int
 ) -> DataFrame:
-    """Post every node in every table, and compare within the buckets.
+    """Retrieve by codes alone, then bring the vectors to just those buckets that need them.
 
-    Vectors travel with their postings. Fetching them for candidate pairs instead would list every
-    pair of a large group of near copies.
+    Fetching vectors for candidate pairs would list every pair of a large group of near copies. So
+    the first pass only tells which postings have a candidate, and the second meets these again.
     """
     shared = nodes.sparkSession.sparkContext.broadcast(index)
     width = len(index.centre)
@@ -109,12 +109,19 @@ def _link(
     def compare(tile: Tile) -> tuple[np.ndarray, np.ndarray]:
         return _rerank(tile, *_candidates(tile, shared.value), width, min_cosine)
 
-    postings = nodes.withColumn("coded", encode("vector")).select(
-        "node", "n_rows", "vector", "coded.code", F.posexplode("coded.keys").alias(*_BUCKET)
-    )
+    def in_tiles(entries: DataFrame, decide: Callable[[Tile], tuple]) -> DataFrame:
+        parted = with_parts(entries, crowded, _BUCKET, part_size, n_nodes * index.n_tables)
+        return link_in_tiles(parted, _BUCKET, decide)
+
+    coded = materialize(nodes.select("node", "n_rows", encode("vector").alias("coded")))
+    codes = coded.select("node", "n_rows", "coded.code")
+    each_table = F.posexplode("coded.keys").alias(*_BUCKET)
+    postings = coded.select("node", "n_rows", "coded.code", each_table)
     crowded = crowded_buckets(postings, _BUCKET, part_size)
-    entries = with_parts(postings, crowded, _BUCKET, part_size, n_nodes * index.n_tables)
-    return link_in_tiles(entries, _BUCKET, compare)
+    retrieved = in_tiles(postings, lambda tile: _candidates(tile, shared.value))
+    needed = materialize(retrieved.select("key.*", "node").distinct())
+    with_vectors = needed.join(codes, "node").join(nodes.select("node", "vector"), "node")
+    return in_tiles(with_vectors, compare)
 
 
 def _candidates(tile: Tile, index: HammingIndex) -> tuple[np.ndarray, np.ndarray]:

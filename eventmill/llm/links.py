@@ -56,7 +56,7 @@ def link_in_tiles(
     keys: Sequence[str],
     compare: Callable[[Tile], tuple[np.ndarray, np.ndarray]],
 ) -> DataFrame:
-    """``(node, other, n_links)`` for each entry that ``compare`` links with another of its tile.
+    """``(key, node, other, n_links)`` for each entry that ``compare`` links within its tile.
 
     Entries have the ``keys`` of their bucket, a ``node`` number, the ``n_rows`` that it stands
     for, ``n_parts``, and whatever ``compare`` needs. Every two parts of a bucket meet in a tile of
@@ -90,17 +90,19 @@ def link_in_tiles(
     def link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for key, left, right in zip(batch["key"].to_pylist(), batch["left"], batch["right"]):
-                left, right = left.values, right.values
+            for no, key in enumerate(batch["key"].to_pylist()):
+                left, right = batch["left"][no].values, batch["right"][no].values
                 tile = Tile(key, left, right if len(right) else left)
                 pairs = compare(tile)
                 if len(pairs[0]):
-                    found.append(_summarize(tile, *pairs))
+                    summary = _summarize(tile, *pairs)
+                    found.append((np.full(len(summary[0]), no), *summary))
             if found:
-                columns = [np.concatenate(parts) for parts in zip(*found)]
-                yield pa.record_batch(columns, names=["node", "other", "n_links"])
+                tile_nos, *columns = [np.concatenate(parts) for parts in zip(*found)]
+                yield pa.record_batch([batch["key"].take(tile_nos), *columns], names=result.names)
 
-    return tiles.mapInArrow(link_batches, "node long, other long, n_links long")
+    result = tiles.selectExpr("key", "0L AS node", "0L AS other", "0L AS n_links").schema
+    return tiles.mapInArrow(link_batches, result)
 
 
 def _summarize(tile: Tile, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
