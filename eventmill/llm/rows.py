@@ -37,11 +37,22 @@ def range_number(rows: DataFrame, share: Column) -> Column:
     """Which of equally wide ranges holds an evenly spread number from 0 to 1.
 
     Unlike the sampled bounds of ``repartitionByRange``, these are the same whenever a task is
-    rerun. Each task gets several ranges, so that tasks come out about equally large.
+    rerun. There are several for each shuffle partition.
     """
     return F.floor(share * (_RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)))
 
 
+def deal_ranges(rows: DataFrame, column: str) -> DataFrame:
+    """Give each task equally many neighbouring ranges, which get another number, ``dealt_range``.
+
+    Windows, groups and joins on that number need no further shuffle.
+    """
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    task, turn = f"{column} div {_RANGES_PER_TASK}", f"{column} % {_RANGES_PER_TASK}"
+    numbered = rows.withColumn("dealt_range", F.expr(f"int({turn} * {n_tasks} + {task})"))
+    return numbered.repartitionById(n_tasks, "dealt_range")
+
+
 def bounded_sample(rows: DataFrame, lot: Column, size: int, n_rows: int) -> DataFrame:
     """The ``size`` of ``n_rows`` rows with the lowest hash ``lot``, in that order.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmill.folders import materialize
-from eventmill.llm.rows import pack, range_number, unit_interval, unpack
+from eventmill.llm.rows import deal_ranges, pack, range_number, unit_interval, unpack
 
 
 def interleave_shards(
@@ -45,11 +45,13 @@ def interleave_shards(
     n_rows = max(ranked.count(), 1)
     # A range's positions, listed in the order in which its rows will be sorted.
     listed = F.sort_array(F.collect_list(F.struct("source", "lot", "position")))
-    positions = _positions(ranked).groupBy("lot_range").agg(listed["position"].alias("positions"))
-    in_range = Window.partitionBy("lot_range").orderBy("source", "lot", "tie")
+    ranges = deal_ranges(_positions(ranked), "lot_range").groupBy("dealt_range")
+    in_range = Window.partitionBy("dealt_range").orderBy("source", "lot", "tie")
+    # Rows with close lots get close positions, so each task has rows of only a few shards.
     placed = (
-        rows.withColumn("row_no", F.row_number().over(in_range))
-        .join(positions, "lot_range")
+        deal_ranges(rows, "lot_range")
+        .withColumn("row_no", F.row_number().over(in_range))
+        .join(ranges.agg(listed["position"].alias("positions")), "dealt_range")
         .withColumn("position", F.element_at("positions", F.col("row_no")))
         .withColumn("shard", F.expr(f"position * {n_shards} div {n_rows}"))
     )
