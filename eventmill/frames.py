@@ -27,12 +27,21 @@ def evaluate_once(rows: DataFrame, *names: str) -> DataFrame:
     return rows.selectExpr(f"* EXCEPT ({listed})", f"inline(array(struct({listed})))")
 
 
-def is_among(column: str, texts: Iterable[str]) -> Column:
-    """Like ``isin``, which would take a call to the JVM for each of many texts."""
-    listed = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
+def is_among(column: str, values: Iterable[str | int]) -> Column:
+    """Like ``isin``, which would take several calls to the JVM for each of many values."""
+    listed = ", ".join(
+        f"string(X'{value.encode().hex()}')" if isinstance(value, str) else str(value)
+        for value in values
+    )
     return F.expr(f"{column} IN ({listed})" if listed else "false")
 
 
+def input_files(rows: DataFrame) -> list[str]:
+    """Like ``inputFiles``, which would take a call to the JVM for each of many files."""
+    wrap = getattr(rows.sparkSession._jvm, "scala.Predef").genericWrapArray
+    return [uri for uri in wrap(rows._jdf.inputFiles()).mkString("\0").split("\0") if uri]
+
+
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins and unions with it vanish."""
     nulls = [f"cast(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]

@@ -41,8 +41,13 @@ def is_local(spark: SparkSession) -> bool:
 
 def local_settings(spark: SparkSession) -> dict[str, str]:
     """What suits a single machine better than Spark's defaults; nothing on a cluster."""
-    cores = spark.sparkContext.defaultParallelism
-    return {"spark.sql.shuffle.partitions": str(cores)} if is_local(spark) else {}
+    if not is_local(spark):
+        return {}
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # A job with a task per folder would take far longer than listing the folders directly.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    }
 
 
 @contextmanager

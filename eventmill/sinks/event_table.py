@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from eventmill.folders import Folder
-from eventmill.frames import conform, empty, is_among
+from eventmill.frames import conform, empty, input_files, is_among
 from eventmill.functions.times import utc_day, utc_month
 from eventmill.schemas import BIGINT, EVENTS, TEXT, columns
 from eventmill.sinks.versions import FULL, PARTIAL, History, Snapshot, Version, live
@@ -96,7 +96,7 @@ class EventTable:
 
     def files(self, snapshot: Snapshot) -> set[str]:
         """Every ``data_file`` of a snapshot."""
-        listed = {"version=" + uri.rpartition("/version=")[2] for uri in snapshot.rows.inputFiles()}
+        listed = {"version=" + uri.rpartition("/version=")[2] for uri in input_files(snapshot.rows)}
         return listed - set(self.replaced_files(live(snapshot.versions)))
 
     def bucket_of(self, user_id: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from eventmill.folders import Folder
-from eventmill.frames import conform, empty
+from eventmill.frames import conform, empty, is_among
 from eventmill.schemas import PROFILE_LINEAGE, PROFILES, columns
 from eventmill.sinks.versions import FULL, MERGED, History, Snapshot, Version, live
 from eventmill.sizes import MIB, input_bytes, shuffle_partitions
@@ -18,13 +18,15 @@ from eventmill.sizes import MIB, input_bytes, shuffle_partitions
 BUCKET_BYTES = 64 * MIB
 
 _LAYOUT = "_layout.json"
+_N_SLOTS = 4096
 
 
 class KeyedTable:
     """An upsert writes only its own rows; a read lays them over the last complete version.
 
-    That version is hashed by key into folders of about ``bucket_bytes``, and all files are sorted
-    by key. A batch thus reads its keys' buckets and the upserts since the last ``compact``.
+    Keys are hashed into *slots*, by which every file is sorted, and that version has its slots in
+    bucket folders of about ``bucket_bytes``. A batch thus opens only its keys' buckets and the
+    upserts since the last ``compact``, and Parquet statistics lead it to its slots in them.
     """
 
     def __init__(
@@ -86,44 +88,48 @@ class KeyedTable:
         return counts.where("count > 1")
 
     def _rows(self, versions: list[Version], among: DataFrame | None = None) -> DataFrame:
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if among is None else rows.join(among, self.keys, "left_semi")
-
         if not versions:
             return empty(self.spark, self.schema)
         first, *later = live(versions)
-        base = wanted(self._scan_buckets(first, among)).select(*self.schema.names)
+        slots = None if among is None else among.agg(F.collect_set(self._slot())).first()[0]
+
+        def scan(some: list[Version]) -> DataFrame:
+            if slots is None:
+                return self.history.scan(some, self.schema)
+            return self._scan_slots(some, slots).join(among, self.keys, "left_semi")
+
+        base = scan([first]).select(*self.schema.names)
         if not later:
             return base
         # Keys are compared as structs, so that a null equals a null.
         key = F.struct(*self.keys).alias("_key")
-        upserts = wanted(self.history.scan(later, self.schema))
+        upserts = scan(later)
         latest = F.max_by(F.struct(*self.schema.names), "version").alias("_row")
         untouched = base.select("*", key).join(upserts.select(key), "_key", "left_anti")
         return untouched.drop("_key").unionByName(upserts.groupBy(key).agg(latest).select("_row.*"))
 
-    def _bucket(self, n_buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(n_buckets)).cast("int")
+    def _slot(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(_N_SLOTS)).cast("int")
 
-    def _scan_buckets(self, version: Version, among: DataFrame | None) -> DataFrame:
-        layout = among is not None and self.history.folder_of(version).read_note(_LAYOUT)
-        if not layout:
-            return self.history.scan([version], self.schema)
-        touched = among.agg(F.collect_set(self._bucket(layout["buckets"]))).first()[0]
-        schema = StructType([*self.schema, *columns(key_bucket=IntegerType())])
-        return self.history.scan([version], schema).where(F.col("key_bucket").isin(touched))
+    def _scan_slots(self, versions: list[Version], slots: list[int]) -> DataFrame:
+        placement = columns(key_slot=IntegerType(), key_bucket=IntegerType())
+        rows = self.history.scan(versions, StructType([*self.schema, *placement]))
+        if layout := self.history.folder_of(versions[0]).read_note(_LAYOUT):
+            rows = rows.where(is_among("key_bucket", {slot % layout["buckets"] for slot in slots}))
+        return rows.where(is_among("key_slot", slots))
 
     def _write(self, rows: DataFrame, folder: Folder) -> None:
-        conform(rows, self.schema).sortWithinPartitions(*self.keys).write.parquet(folder.path)
+        slotted = conform(rows, self.schema).withColumn("key_slot", self._slot())
+        slotted.sortWithinPartitions("key_slot").write.parquet(folder.path)
 
     def _write_buckets(self, rows: DataFrame, folder: Folder) -> None:
         by_size = max(math.ceil(input_bytes(rows) / self.bucket_bytes), 1)
-        n_buckets = min(by_size, shuffle_partitions(self.spark))
+        n_buckets = min(by_size, shuffle_partitions(self.spark), _N_SLOTS)
         (
             conform(rows, self.schema)
-            .withColumn("key_bucket", self._bucket(n_buckets))
+            .withColumns({"key_slot": self._slot(), "key_bucket": self._slot() % n_buckets})
             .hint("rebalance", "key_bucket")
-            .sortWithinPartitions("key_bucket", *self.keys)
+            .sortWithinPartitions("key_bucket", "key_slot")
             .write.parquet(folder.path, partitionBy="key_bucket")
         )
         folder.write_note(_LAYOUT, {"buckets": n_buckets})

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from eventmill.folders import Folder
-from eventmill.frames import SizedRow, expand, is_among
+from eventmill.frames import SizedRow, expand, input_files, is_among
 from eventmill.schemas import BIGINT, BUCKET_OBJECTS, TEXT, TIME, columns
 from eventmill.sizes import is_small, spread, task_count
 from eventmill.sources.tables import file_stream, names_table, read_table
@@ -100,7 +100,7 @@ class FolderBucket:
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         files = listing.load(self.location.uri)
         # Spark lists empty files but gives no row for them, and an empty archive is an error.
-        paths = pa.array(map(_plain_path, files.inputFiles()), pa.string())
+        paths = pa.array(map(_plain_path, input_files(files)), pa.string())
         listed = self.spark.createDataFrame(pa.table({"path": paths}))
         return self._describe(listed.join(files, "path", "left").fillna({"length": 0}))
 

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType
 
 from eventmill.folders import Folder, staged
+from eventmill.frames import is_among
 from eventmill.functions.times import HOUR, MINUTE, period_no, utc_day
 from eventmill.operators.as_of import as_of_join
 from eventmill.operators.records import app_events, billing_events
@@ -102,7 +103,7 @@ def _with_logged(arrived: DataFrame, log: Folder) -> DataFrame:
         return arrived
     paths = [log.child(name).path for name in folders]
     logged = log.spark.read.schema(arrived.schema).parquet(*paths)
-    return arrived.union(logged.where(f"hour IN ({', '.join(map(str, hours))})"))
+    return arrived.union(logged.where(is_among("hour", hours)))
 
 
 def _add_to_log(arrived: DataFrame, log: Folder) -> None:

@@ -9,6 +9,7 @@ class Scan(NamedTuple):
     columns: list[str]
     folders: int
     files: int
+    pushed_filters: str
 
 
 def scans_of(rows: DataFrame) -> list[Scan]:
@@ -18,6 +19,7 @@ def scans_of(rows: DataFrame) -> list[Scan]:
             list(leaf.schema().fieldNames()),
             leaf.selectedPartitions().partitionCount(),
             leaf.selectedPartitions().totalNumberOfFiles(),
+            leaf.metadata().apply("PushedFilters"),
         )
         for leaf in map(leaves.apply, range(leaves.size()))
         if leaf.nodeName().startswith("Scan parquet")

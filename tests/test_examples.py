@@ -64,6 +64,14 @@ def test_a_member_that_is_cut_off_keeps_its_complete_elements(spark):
     ]
 
 
+def test_records_with_a_huge_key_or_a_deeply_nested_user_are_loaded(spark):
+    members = [f'"{"k" * 60_000}":1,"user_id":7', f'"user_id":{"[" * 2000}{"]" * 2000}']
+    array = ",".join(f'{{{member},"event_timestamp":17}}' for member in members)
+    records = checked(spark, "application/zip", zip_of({"odd.json": f"[{array}]"}))
+    loaded = records.where("pos IS NOT NULL").select("user_id", "event_datetime", "reason")
+    assert loaded.collect() == [("7", 17, None), (None, 17, None)]
+
+
 def test_messages_apply_in_event_order_from_the_first_insert_on(spark, tmp_path):
     messages = topic(
         spark,
