@@ -202,7 +202,10 @@ def _plan_visits(index: VectorIndex, queries: DataFrame, n_leaves: int, k: int)
                 yield pa.record_batch([*some.take(row_nos).columns, *places], names=names)
 
     result = queries.selectExpr("*", "0L AS block", "cast(NULL AS array<int>) AS leaves").schema
-    return queries.mapInArrow(walk, result)
+    # A query is a small row but a long walk, so Spark must not size these tasks by their bytes.
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(queries.count() // _QUERIES_AT_ONCE + 1, cores)
+    return queries.repartition(n_tasks).mapInArrow(walk, result)
 
 
 def _compare(index: VectorIndex, visits: DataFrame, k: int, queries_per_task: int) -> DataFrame:
