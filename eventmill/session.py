@@ -47,6 +47,8 @@ def local_settings(spark: SparkSession) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         # A job with a task per folder would take far longer than listing the folders directly.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+        # Even a small load writes a file per day, and that should not be left to one core.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     }
 
 
