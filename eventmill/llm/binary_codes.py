@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from eventmill.llm.vectors import unit_rows
+from eventmill.llm.vectors import first_close, unit_rows
 
 _ROTATION_STEPS = 25
 _ROTATION_BITS = 128
@@ -69,7 +69,9 @@ def fit_hamming_index(
     Should that take too many tables, keys are shortened instead: that costs time, but no links.
     """
     chance = np.random.default_rng(seed)
-    units = _without_near_copies(unit_rows(sample), min_cosine)
+    units = unit_rows(sample)
+    # One vector stands for all its near copies, so that no large group draws the planes to itself.
+    units = units[first_close(units, min_cosine) == np.arange(len(units))]
     n_units, width = units.shape
     # Few vectors say little about the rest, and their mean would run the planes through them.
     doubt = width / (n_units + width)
@@ -106,15 +108,6 @@ def fit_hamming_index(
     return HammingIndex(centre, planes[:, :n_bits], n_tables, key_bits, radius, float(reached))
 
 
-def _without_near_copies(units: np.ndarray, min_cosine: float) -> np.ndarray:
-    """Keep one of each group, so that a large group does not draw the planes to itself."""
-    is_first = np.ones(len(units), bool)
-    for start in range(0, len(units), 256):
-        is_close = units[start : start + 256] @ units[: start + 256].T >= min_cosine
-        is_first[start : start + 256] = ~np.tril(is_close, start - 1).any(axis=1)
-    return units[is_first]
-
-
 def _partners(
     firsts: np.ndarray, units: np.ndarray, cosine: float | np.ndarray, chance: np.random.Generator
 ) -> np.ndarray:

@@ -5,11 +5,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmill.folders import materialize
 from eventmill.llm.binary_codes import HammingIndex, fit_hamming_index
+from eventmill.llm.cliques import Cliques
 from eventmill.llm.links import Tile, crowded_buckets, link_in_tiles, with_leaders, with_parts
 from eventmill.llm.rows import bounded_sample, join_counted
 from eventmill.llm.texts import from_layout, layout
@@ -63,7 +66,10 @@ def embedding_groups(
     sample = sample_matrix(nodes, sample_size, n_nodes, width, seed) if n_nodes else np.eye(1)
     key_bits = math.ceil(math.log2(max(n_nodes / bucket_size, 2)))
     index = fit_hamming_index(sample, key_bits, min_cosine, recall, seed)
-    links = materialize(_link(nodes, index, min_cosine, _CROWDING * bucket_size, n_nodes))
+    shared = embeddings.sparkSession.sparkContext.broadcast(index)
+    coded = materialize(_encode(nodes, shared, Cliques(sample, min_cosine)))
+    found = _link(coded, nodes, shared, min_cosine, _CROWDING * bucket_size)
+    links = materialize(found.drop("key").unionByName(_link_cliques(coded)))
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_near"))
     groups = with_leaders(nodes.selectExpr("node", "digest", "n_rows", "id AS first"), links)
     grouped = join_counted(
@@ -84,55 +90,70 @@ def embedding_groups(
     )
 
 
-def _link(
-    nodes: DataFrame, index: HammingIndex, min_cosine: float, part_size: int, n_nodes: int
-) -> DataFrame:
-    """Retrieve by codes alone, then bring the vectors to just those buckets that need them.
-
-    Fetching vectors for candidate pairs would list every pair of a large group of near copies. So
-    the first pass only tells which postings have a candidate, and the second meets these again.
-    """
-    shared = nodes.sparkSession.sparkContext.broadcast(index)
-    width = len(index.centre)
+def _encode(nodes: DataFrame, index: Broadcast, cliques: Cliques) -> DataFrame:
+    """Each ``node`` with its ``n_rows``, its ``code``, its ``keys`` by table and its ``clique``."""
 
-    @F.arrow_udf("keys array<long>, code binary")
+    @F.arrow_udf("code binary, keys array<long>, clique int")
     def encode(vectors: pa.Array) -> pa.Array:
-        bits = shared.value.bits(unit_rows(to_matrix(vectors, width)))
-        keys, codes = shared.value.keys(bits), np.packbits(bits, axis=1)
+        units = unit_rows(to_matrix(vectors, len(index.value.centre)))
+        bits = index.value.bits(units)
+        keys, codes = index.value.keys(bits), np.packbits(bits, axis=1)
         row_nos = np.arange(len(bits) + 1, dtype=np.int32)
         fields = {
-            "keys": pa.ListArray.from_arrays(row_nos * keys.shape[1], keys.ravel()),
             "code": from_layout(codes.ravel(), row_nos * codes.shape[1]),
+            "keys": pa.ListArray.from_arrays(row_nos * keys.shape[1], keys.ravel()),
+            "clique": cliques.of(units),
         }
         return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
 
-    def compare(tile: Tile) -> tuple[np.ndarray, np.ndarray]:
-        return _rerank(tile, *_candidates(tile, shared.value), width, min_cosine)
+    return nodes.withColumn("coded", encode("vector")).select("node", "n_rows", "coded.*")
+
+
+def _link_cliques(coded: DataFrame) -> DataFrame:
+    """Every member is linked with all others. The sample's size bounds the number of cliques."""
+    cliques = coded.groupBy("clique").agg(F.expr("min(node) other"), F.expr("sum(n_rows) n_all"))
+    members = coded.join(F.broadcast(cliques), "clique")
+    return members.selectExpr("node", "other", "n_all - n_rows AS n_links")
+
+
+def _link(
+    coded: DataFrame, nodes: DataFrame, index: Broadcast, min_cosine: float, part_size: int
+) -> DataFrame:
+    """Retrieve by codes alone, then bring the vectors to just those buckets that need them.
+
+    Fetching vectors for candidate pairs would list every pair of a group of near copies. So the
+    first pass only tells which postings have a candidate, and the second lets these meet again.
+    """
+
+    def in_tiles(entries: DataFrame, compare: Callable[[Tile], tuple]) -> DataFrame:
+        parted = with_parts(entries, crowded, _BUCKET, part_size, n_postings)
+        return link_in_tiles(parted, _BUCKET, compare)
+
+    def retrieve(tile: Tile) -> tuple[np.ndarray, np.ndarray]:
+        return _candidates(tile, index.value)
 
-    def in_tiles(entries: DataFrame, decide: Callable[[Tile], tuple]) -> DataFrame:
-        parted = with_parts(entries, crowded, _BUCKET, part_size, n_nodes * index.n_tables)
-        return link_in_tiles(parted, _BUCKET, decide)
+    def verify(tile: Tile) -> tuple[np.ndarray, np.ndarray]:
+        return _rerank(tile, *retrieve(tile), len(index.value.centre), min_cosine)
 
-    coded = materialize(nodes.select("node", "n_rows", encode("vector").alias("coded")))
-    codes = coded.select("node", "n_rows", "coded.code")
-    each_table = F.posexplode("coded.keys").alias(*_BUCKET)
-    postings = coded.select("node", "n_rows", "coded.code", each_table)
+    postings = coded.select("*", F.posexplode("keys").alias(*_BUCKET)).drop("keys")
+    n_postings = coded.count() * index.value.n_tables
     crowded = crowded_buckets(postings, _BUCKET, part_size)
-    retrieved = in_tiles(postings, lambda tile: _candidates(tile, shared.value))
-    needed = materialize(retrieved.select("key.*", "node").distinct())
-    with_vectors = needed.join(codes, "node").join(nodes.select("node", "vector"), "node")
-    return in_tiles(with_vectors, compare)
+    needed = materialize(in_tiles(postings, retrieve).select("key.*", "node").distinct())
+    with_codes = needed.join(coded.drop("keys"), "node")
+    return in_tiles(with_codes.join(nodes.select("node", "vector"), "node"), verify)
 
 
 def _candidates(tile: Tile, index: HammingIndex) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs within the Hamming radius, unless they meet in an earlier table too."""
+    """The pairs within the Hamming radius, unless they share a clique or an earlier key."""
     n_bits = index.planes.shape[1]
     signs, earlier_keys = [], []
     for side in (tile.left, tile.right):
         codes = layout(side.field("code"))[0].reshape(len(side), -1)
         bits = np.unpackbits(codes, axis=1, count=n_bits)
         signs.append(2 * bits.astype(np.float32) - 1)
-        earlier_keys.append(index.keys(bits).T[: tile.key["table_no"]])
+        # Outside of any clique, a node gets a number that no other has.
+        clique = pc.coalesce(side.field("clique"), pc.bit_wise_not(side.field("node"))).to_numpy()
+        earlier_keys.append([clique, *index.keys(bits).T[: tile.key["table_no"]]])
     left, right = tile.pairs(signs[0] @ signs[1].T >= n_bits - 2 * index.radius)
     for ours, theirs in zip(*earlier_keys):
         is_new = ours[left] != theirs[right]

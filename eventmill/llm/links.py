@@ -1,11 +1,16 @@
-"""Comparing the entries of index buckets in bounded tiles, and grouping what they link."""
+"""Comparing the entries of index buckets in bounded tiles, and grouping what they link.
+
+An *entry* has the keys of its bucket, a ``node`` number, the ``n_rows`` that this stands for, and
+whatever is needed to compare it. Entries with the same ``clique``, if there is such a column, need
+not be compared with each other.
+"""
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmill.folders import materialize
@@ -30,14 +35,24 @@ class Tile:
 
 def crowded_buckets(entries: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     """The keys with more than ``limit`` entries, and their ``n_entries``, as a stored table."""
-    sizes = entries.groupBy(*keys).agg(F.count("*").alias("n_entries"))
+    clique = _clique_of(entries)
+    is_sole = F.min(clique) == F.max(clique)
+    sizes = entries.groupBy(*keys).agg(
+        F.count("*").alias("n_entries"),
+        F.when(is_sole, F.min(clique)).alias("sole_clique"),
+        F.when(is_sole, F.count(clique)).otherwise(0).alias("n_members"),
+    )
     return materialize(sizes.where(F.col("n_entries") > limit))
 
 
 def with_parts(
     entries: DataFrame, crowded: DataFrame, keys: Sequence[str], limit: int, total: int
 ) -> DataFrame:
-    """Add ``n_parts``, into how many parts of ``limit`` entries each entry's bucket falls."""
+    """Cut crowded buckets into parts of ``limit`` entries, of which there are ``total`` at most.
+
+    An entry lies in part ``own`` and must meet the first ``n_partners`` parts. A clique's members
+    fill the last parts, and so meet only the bucket's other entries.
+    """
     sized = join_counted(
         entries,
         crowded,
@@ -47,8 +62,16 @@ def with_parts(
         spread_by=F.xxhash64("node"),
         how="left",
     )
-    n_parts = F.coalesce(F.ceil(F.col("n_entries") / limit), F.lit(1))
-    return sized.withColumn("n_parts", n_parts).drop("n_entries")
+    of_members = F.coalesce(F.ceil(F.col("n_members") / limit), F.lit(0))
+    of_others = F.greatest(F.ceil((F.col("n_entries") - F.col("n_members")) / limit), F.lit(1))
+    is_member, lot = _clique_of(entries) == F.col("sole_clique"), F.xxhash64("node", *keys)
+    own = F.when(is_member, of_others + F.pmod(lot, of_members)).otherwise(F.pmod(lot, of_others))
+    n_partners = F.when(is_member, of_others).otherwise(of_others + of_members)
+    return sized.select(*entries.columns, own.alias("own"), n_partners.alias("n_partners"))
+
+
+def _clique_of(entries: DataFrame) -> Column:
+    return F.col("clique") if "clique" in entries.columns else F.lit(None).cast("int")
 
 
 def link_in_tiles(
@@ -58,22 +81,19 @@ def link_in_tiles(
 ) -> DataFrame:
     """``(key, node, other, n_links)`` for each entry that ``compare`` links within its tile.
 
-    Entries have the ``keys`` of their bucket, a ``node`` number, the ``n_rows`` that it stands
-    for, ``n_parts``, and whatever ``compare`` needs. Every two parts of a bucket meet in a tile of
-    their own, so a crowded bucket is shared among many tasks and no pair is missed.
+    The entries come from ``with_parts``. Any two parts that must meet have a tile of their own, so
+    a crowded bucket is shared among many tasks and no pair is missed.
 
     Pairs never leave their tile. It reports a spanning forest, ``node`` to ``other``, and how many
-    rows each node is linked with, so a group of near copies yields no more rows than it has
-    entries.
+    rows each node is linked with, so it yields no more rows than it has entries.
     """
-    own = F.pmod(F.xxhash64("node", *keys), F.col("n_parts"))
-    entry = F.struct(*[name for name in entries.columns if name not in (*keys, "n_parts")])
+    carried = [name for name in entries.columns if name not in (*keys, "own", "n_partners")]
     tiles = (
         entries.select(
             F.struct(*keys).alias("key"),
-            entry.alias("entry"),
-            own.alias("own"),
-            F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("partner"),
+            F.struct(*carried).alias("entry"),
+            "own",
+            F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)).alias("partner"),
         )
         .withColumns({"low": F.least("own", "partner"), "high": F.greatest("own", "partner")})
         # Lists gain nothing from being gathered before the shuffle as well.

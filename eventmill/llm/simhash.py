@@ -156,8 +156,8 @@ def link_fingerprints(
             lists.append(postings)
             break
         postings = materialize(postings)
-        lists.append(postings.where("n_parts = 1"))
-        unposted = postings.where("n_parts > 1")
+        lists.append(postings.where("n_partners = 1"))
+        unposted = postings.where("n_partners > 1")
     index = reduce(DataFrame.unionByName, lists).drop("last")
     return link_in_tiles(index, _LIST, partial(_close_pairs, max_distance=max_distance))
 

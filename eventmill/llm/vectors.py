@@ -10,6 +10,8 @@ from eventmill.llm.rows import bounded_sample
 # However many vectors a sample is allowed, it holds no more numbers than this.
 MAX_SAMPLE_VALUES = 1 << 24
 
+_ROWS_AT_ONCE = 256
+
 
 def is_usable(vector: Column) -> Column:
     """Whether a vector has only finite components, and one that is not zero. Never null."""
@@ -41,6 +43,17 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def first_close(units: np.ndarray, min_cosine: float) -> np.ndarray:
+    """For each unit vector of a sample, the first that reaches the cosine with it, or itself."""
+    firsts = np.arange(len(units))
+    for start in range(0, len(units), _ROWS_AT_ONCE):
+        rows = firsts[start : start + _ROWS_AT_ONCE]
+        is_close = units[rows] @ units[: rows[-1] + 1].T >= min_cosine
+        is_close[rows - start, rows] = True
+        rows[:] = is_close.argmax(axis=1)
+    return firsts
+
+
 def sample_matrix(rows: DataFrame, size: int, n_rows: int, width: int, seed: int) -> np.ndarray:
     """At most ``size`` of the ``n_rows`` vectors, drawn by a hash of ``id`` and ``vector``."""
     lot = F.xxhash64(F.lit(seed), "id", "vector")

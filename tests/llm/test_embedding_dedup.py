@@ -6,6 +6,7 @@ import pytest
 from eventmill.llm import plans
 from eventmill.llm.binary_codes import fit_hamming_index, learn_rotation
 from eventmill.llm.embedding_dedup import embedding_groups, link_recall
+from eventmill.llm.links import crowded_buckets, with_parts
 from eventmill.llm.vectors import unit_rows
 from tests.llm.corpora import UNUSABLE_VECTORS, embeddings, with_clashing_columns
 from tests.llm.graphs import smallest_reachable
@@ -32,17 +33,34 @@ def test_sample_vectors_get_the_groups_of_all_pairs(spark, corpus_dir):
     assert sorted(plans.embedding_duplicates(spark, corpus_dir).collect()) == expected
 
 
-def test_large_groups_of_copies_and_near_copies_are_counted_exactly(spark, as_if_large):
+@pytest.mark.parametrize("sample_size", [7, 800], ids=["as tiles", "as a clique"])
+def test_large_groups_of_near_and_exact_copies_are_counted(spark, as_if_large, sample_size):
     chance = np.random.default_rng(1)
     loners = chance.normal(size=(500, 32))
     crowd = turned(np.repeat(loners[:1], 400, axis=0), 0.995, chance)
     misses = turned(loners[100:200], 0.899, chance)
     copies = np.vstack([np.repeat(crowd[:1], 300, axis=0), loners[5:9] * 1e-20, loners[5:9] * 1e20])
     vectors = chance.permutation(np.vstack([loners, crowd, misses, copies]))
-    result = embedding_groups(embeddings(spark, vectors), bucket_size=32, sample_size=800)
+    result = embedding_groups(embeddings(spark, vectors), bucket_size=32, sample_size=sample_size)
     assert sorted(result.collect()) == plain_groups(vectors)
 
 
+def test_a_clique_is_still_compared_with_the_vectors_around_it(spark):
+    chance = np.random.default_rng(5)
+    centre = np.repeat(chance.normal(size=(1, 32)), 300, axis=0)
+    shells = [turned(centre[:n], cosine, chance) for n, cosine in [(300, 0.98), (60, 0.93)]]
+    vectors = np.vstack([*shells, chance.normal(size=(300, 32))])
+    result = embedding_groups(embeddings(spark, vectors), bucket_size=16, recall=1).collect()
+    found, true = (np.array([row[1] for row in sorted(r)]) for r in (result, plain_groups(vectors)))
+    assert (found <= true).all() and found[300:].sum() >= 0.98 * true[300:].sum()
+
+
+def test_the_members_of_a_clique_are_not_repeated_for_each_other(spark):
+    entries = spark.range(5000).selectExpr("0 key", "id node", "if(id < 20, NULL, 7) clique")
+    parted = with_parts(entries, crowded_buckets(entries, ["key"], 100), ["key"], 100, 5000)
+    assert parted.groupBy().sum("n_partners").first()[0] == 4980 + 20 * 51
+
+
 @pytest.mark.parametrize("offset", [0, 1])
 def test_pairs_at_the_threshold_are_found_and_none_below_it(spark, offset):
     chance = np.random.default_rng(2)
