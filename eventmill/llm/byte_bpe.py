@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from eventmill.llm.rows import pack, unpack
+from eventmill.llm.sharing import Shared
 from eventmill.llm.texts import (
     WHITE_SPACE,
     Chunks,
@@ -153,7 +154,7 @@ def encode_texts(
 
     A null or empty text has no tokens. Bytes that are not UTF-8 are read as U+FFFD.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = Shared(docs.sparkSession, tokenizer)
     outputs = list(outputs)
     result = ", ".join(f"{name} {OUTPUTS[name]}" for name in outputs)
     rows = pack(spread(docs), text=F.make_valid_utf8(text_col)).withColumn(
@@ -169,7 +170,7 @@ def decode_ids(rows: DataFrame, tokenizer: ByteBpe, ids_col: str = "ids") -> Dat
     and the text has U+FFFD. A null list is an empty one. A list with a null or unknown id cannot
     be decoded and gives null.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = Shared(rows.sparkSession, tokenizer)
 
     def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

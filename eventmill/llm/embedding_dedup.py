@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +14,7 @@ from eventmill.llm.binary_codes import HammingIndex, fit_hamming_index
 from eventmill.llm.cliques import Cliques
 from eventmill.llm.links import Tile, crowded_buckets, link_in_tiles, with_leaders, with_parts
 from eventmill.llm.rows import bounded_sample, join_counted
+from eventmill.llm.sharing import Shared
 from eventmill.llm.texts import from_layout, layout
 from eventmill.llm.vectors import count_and_width, is_usable, sample_matrix, to_matrix, unit_rows
 
@@ -66,7 +66,7 @@ def embedding_groups(
     sample = sample_matrix(nodes, sample_size, n_nodes, width, seed) if n_nodes else np.eye(1)
     key_bits = math.ceil(math.log2(max(n_nodes / bucket_size, 2)))
     index = fit_hamming_index(sample, key_bits, min_cosine, recall, seed)
-    shared = embeddings.sparkSession.sparkContext.broadcast(index)
+    shared = Shared(embeddings.sparkSession, index)
     coded = materialize(_encode(nodes, shared, Cliques(sample, min_cosine)))
     found = _link(coded, nodes, shared, min_cosine, _CROWDING * bucket_size)
     links = materialize(found.drop("key").unionByName(_link_cliques(coded)))
@@ -90,7 +90,7 @@ def embedding_groups(
     )
 
 
-def _encode(nodes: DataFrame, index: Broadcast, cliques: Cliques) -> DataFrame:
+def _encode(nodes: DataFrame, index: Shared[HammingIndex], cliques: Cliques) -> DataFrame:
     """Each ``node`` with its ``n_rows``, its ``code``, its ``keys`` by table and its ``clique``."""
 
     @F.arrow_udf("code binary, keys array<long>, clique int")
@@ -117,7 +117,11 @@ def _link_cliques(coded: DataFrame) -> DataFrame:
 
 
 def _link(
-    coded: DataFrame, nodes: DataFrame, index: Broadcast, min_cosine: float, part_size: int
+    coded: DataFrame,
+    nodes: DataFrame,
+    index: Shared[HammingIndex],
+    min_cosine: float,
+    part_size: int,
 ) -> DataFrame:
     """Retrieve by codes alone, then bring the vectors to just those buckets that need them.
 

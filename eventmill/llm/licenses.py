@@ -23,6 +23,7 @@ from eventmill.llm import license_texts
 from eventmill.llm.fitting import minimize
 from eventmill.llm.paragraphs import GramVocabulary, Incidence, Paragraphs
 from eventmill.llm.rows import pack, unit_interval, unpack
+from eventmill.llm.sharing import Shared
 from eventmill.llm.texts import layout, map_texts, running_offsets, text_or_empty
 from eventmill.sizes import spread
 
@@ -237,7 +238,7 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, text_col: str = "text")
     it. Unconfirmed findings are worth a look by a person. ``licenses`` lists each confirmed family
     once, sorted. Both lists are empty for a null or empty text. Nothing is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
     result = from_arrow_type(pa.list_(_FINDING)).simpleString()
     findings = map_texts(text_col, lambda texts: shared.value.scan(texts), result)
     confirmed = F.filter("findings", lambda finding: finding["confirmed"])["family"]

@@ -16,13 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmill.folders import materialize
 from eventmill.llm.kmeans_tree import KMeansTree
 from eventmill.llm.rows import bounded_sample, join_counted
+from eventmill.llm.sharing import Shared
 from eventmill.llm.texts import running_offsets
 from eventmill.llm.vectors import count_and_width, is_usable, sample_matrix, to_matrix
 
@@ -67,7 +67,7 @@ class VectorIndex:
     """All usable vectors as a stored table of ``id``, ``vector`` and ``leaf``, and their layout."""
 
     vectors: DataFrame
-    layout: Broadcast
+    layout: Shared[TreeLayout]
 
 
 @dataclass(frozen=True)
@@ -100,8 +100,7 @@ def build_index(
     sample = sample_matrix(rows, sample_size, n_rows, width, seed) if n_rows else np.eye(1)
     sampled_per_leaf = max(leaf_size * len(sample) / max(n_rows, 1), _LEAST_SAMPLED_PER_LEAF)
     tree = KMeansTree(sample, sampled_per_leaf, branching, seed)
-    context = embeddings.sparkSession.sparkContext
-    shared = context.broadcast(tree)
+    shared = Shared(embeddings.sparkSession, tree)
 
     def find_leaves(vectors: pa.Array) -> pa.Array:
         return pa.array(shared.value.leaves_of(to_matrix(vectors, width)))
@@ -112,7 +111,7 @@ def build_index(
         sizes[leaf] = size
     even_rows = math.ceil(n_rows / math.ceil(n_rows / block_rows)) if n_rows else 1
     layout = TreeLayout(tree, width, running_offsets(sizes), even_rows)
-    return VectorIndex(vectors, context.broadcast(layout))
+    return VectorIndex(vectors, Shared(embeddings.sparkSession, layout))
 
 
 def _usable(embeddings: DataFrame, id_col: str, vector_col: str) -> DataFrame:

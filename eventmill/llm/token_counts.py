@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
+from eventmill.llm.sharing import Shared
 from eventmill.llm.texts import Chunks, Memo, map_texts
 from eventmill.sizes import spread
 
@@ -123,6 +124,6 @@ def count_tokens(docs: DataFrame, counter: UnigramCounter, text_col: str = "text
 
     A null or empty text has 0 tokens. Bytes that are not UTF-8 are read as U+FFFD.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(counter)
+    shared = Shared(docs.sparkSession, counter)
     counted = map_texts(text_col, lambda texts: shared.value.count(texts), "long")
     return spread(docs).withColumn("n_tokens", counted)

@@ -1,5 +1,9 @@
 """The helpers that keep corpus operators balanced and bounded."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,7 +11,9 @@ from pyspark.sql import functions as F
 
 from eventmill.llm.fitting import minimize
 from eventmill.llm.rows import bounded_sample, join_counted, pack, unit_interval, unpack
+from eventmill.llm.sharing import Shared
 from eventmill.llm.texts import bounded_slices, layout, windows
+from eventmill.llm.token_counts import UnigramCounter
 from tests.support.frames import settings
 
 
@@ -46,6 +52,16 @@ def test_a_key_with_a_third_of_the_rows_is_joined_by_many_tasks(spark, as_if_lar
     assert max(loads) < 30_000 / 4
 
 
+def test_a_shared_value_loads_where_the_package_is_not_installed(spark):
+    shared = Shared(spark, UnigramCounter({"a": -1.0, "aa": -1.0}))
+    script = """if True:
+        import pickle, sys, pyarrow
+        sys.modules["eventmill"] = None
+        print(pickle.load(sys.stdin.buffer).count(pyarrow.array([b"aaa"]))[0])"""
+    sent = Path(shared._broadcast._path).read_bytes()
+    assert subprocess.check_output([sys.executable, "-c", script], input=sent) == b"2\n"
+
+
 def test_slices_and_windows_lose_nothing():
     texts = pa.array([b"skipped", *[b"word " * 100_000] * 9, b"", b"end"])[1:]
     slices = list(bounded_slices(texts, layout(texts)[1]))
