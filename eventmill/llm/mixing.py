@@ -79,12 +79,12 @@ def plan_mixture(
     the target, rounded. Sizes are words unless ``size`` gives, say, token counts.
 
     Null and empty texts have size 0 and are never taken. A null source is a source of its own.
-    Repeated rows each count, and rows with equal or null ids follow each other in the order.
+    Repeated rows each count and follow each other. A row without an id is placed by its text.
     Reruns with the same seed agree, however the input is partitioned. No rows give no rows.
     """
     if total_share < 0 or max_epochs < 0:
         raise ValueError("the share and the number of epochs must not be negative")
-    lot = F.xxhash64(F.lit(seed), id_col)
+    lot = F.xxhash64(F.lit(seed), id_col, F.when(F.isnull(id_col), F.col(text_col)))
     rows = pack(
         docs,
         source=F.struct(F.col(source_col).alias("name")),

@@ -6,6 +6,8 @@ evenly over the whole sequence, so any stretch of it, and hence every shard, has
 The phase is a hash of the source, which keeps equally large sources from tying.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,22 +20,25 @@ def interleave_shards(
     n_shards: int,
     *,
     seed: int = 0,
-    id_col: str = "doc_id",
+    key_cols: Sequence[str] = ("doc_id",),
     source_col: str = "source",
     text_col: str = "text",
 ) -> DataFrame:
     """The rows with their ``shard`` and their ``slot`` in it, which counts from 0 without gaps.
 
-    Shards differ by at most one row. The result depends on ids, sources and the seed, and not on
-    how the input is ordered or partitioned. A null source is a source of its own. Rows of one
-    source with the same id, or none, follow each other in it, and each gets a slot. With fewer
-    rows than shards, some shards stay empty.
+    Shards differ by at most one row. The result depends on keys, sources and the seed, and not on
+    how the input is ordered or partitioned. A null source is a source of its own. With fewer rows
+    than shards, some shards stay empty.
+
+    Rows with equal or null ``key_cols`` each get a slot, but follow each other within their source
+    and in one task. Where ids repeat or are missing, add what tells rows apart, such as their epoch
+    or their text.
 
     Places are worked out on hashes alone; the rows themselves are shuffled once.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
-    lot = F.xxhash64(F.lit(seed), id_col)
+    lot = F.xxhash64(F.lit(seed), *key_cols)
     rows = pack(
         docs,
         source=F.struct(F.col(source_col).alias("name")),

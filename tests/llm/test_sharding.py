@@ -51,6 +51,12 @@ def test_every_shard_has_the_mixture_of_the_corpus(docs):
         assert all(abs(held[shard, source] - n_rows / 7) < 3 for shard in range(7))
 
 
+def test_the_epochs_of_a_document_are_scattered_if_they_are_part_of_the_key(docs):
+    repeated = docs.withColumn("epoch", F.explode(F.lit([0, 1])))
+    sharded = interleave_shards(repeated, 8, key_cols=["doc_id", "epoch"])
+    assert sharded.select("doc_id", "shard").distinct().count() > 1.8 * len(SOURCES)
+
+
 def test_the_written_shards_hold_every_sample_text(spark, corpus_dir):
     rows = plans.stratified_shards(spark, corpus_dir).collect()
     assert_even_and_gapless(rows, 8)
