@@ -103,7 +103,9 @@ def drop_near_duplicates(
     """Exactly one whole row of each of the ``near_duplicate_groups``: one with the smallest id."""
     _, classes = _group(docs, shingle_words, max_distance, id_col, text_col)
     leaders = classes.where("first = leader").select(F.col("leader").alias("document"))
-    rows = pack(docs, document=_identity(id_col, text_col)).join(leaders, "document", "left_semi")
+    # With exactly the stored type, the join and the window share one shuffle of the rows.
+    document = _identity(id_col, text_col).cast(leaders.schema["document"].dataType)
+    rows = pack(docs, document=document).join(leaders, "document", "left_semi")
     repeat_no = F.row_number().over(Window.partitionBy("document").orderBy("document"))
     return unpack(rows.withColumn("repeat_no", repeat_no).where("repeat_no = 1"))
 

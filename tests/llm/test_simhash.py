@@ -90,6 +90,8 @@ def test_one_whole_row_of_each_group_stays_whatever_its_ids_and_columns(spark, a
     docs = with_clashing_columns(documents(spark, texts, ids), "document row repeat_no node")
     kept = drop_near_duplicates(docs)
     assert kept.schema.simpleString() == docs.schema.simpleString()
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(document") + plan.count("hashpartitioning(cast") == 2
     found = [(row.doc_id, row.text) for row in kept.collect() if row.text != texts[1]]
     assert sorted(found, key=repr) == [(3, None), (5, first), (9, third), (None, second)]
     assert near_duplicate_groups(docs).count() == len(texts)
