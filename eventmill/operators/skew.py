@@ -60,6 +60,13 @@ class HotKeys:
         """Repeat each row for every ``SALT`` that its key can have."""
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._ways() - 1)))
 
+    def join(self, facts: DataFrame, dimension: DataFrame, how: str) -> DataFrame:
+        """Join as ``lookup_join`` does, with salt only if there are hot keys."""
+        if not self.ways:
+            return facts.join(dimension, list(self.keys), how)
+        salted = self.scatter(facts).join(self.replicate(dimension), [*self.keys, SALT], how)
+        return salted.drop(SALT)
+
     def _ways(self) -> Column:
         if not self.ways:
             return F.lit(1)
@@ -75,9 +82,6 @@ def lookup_join(
     A table within Spark's broadcast limit is left for Spark to broadcast. Beyond it, the rows of
     hot keys are salted.
     """
-    if not is_small(facts) and not can_broadcast(dimension):
-        hot = HotKeys.find(facts, keys)
-        if hot.ways:
-            salted = hot.scatter(facts).join(hot.replicate(dimension), [*keys, SALT], how)
-            return salted.drop(SALT)
-    return facts.join(dimension, list(keys), how)
+    if is_small(facts) or can_broadcast(dimension):
+        return facts.join(dimension, list(keys), how)
+    return HotKeys.find(facts, keys).join(facts, dimension, how)
