@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmill.folders import materialize
-from eventmill.llm.rows import deal_ranges, pack, range_number, unit_interval, unpack
+from eventmill.llm.lots import draw_lots
+from eventmill.llm.rows import deal_ranges, range_number, unit_interval, unpack
 
 
 def interleave_shards(
@@ -30,22 +31,14 @@ def interleave_shards(
     how the input is ordered or partitioned. A null source is a source of its own. With fewer rows
     than shards, some shards stay empty.
 
-    Rows with equal or null ``key_cols`` each get a slot, but follow each other within their source
-    and in one task. Where ids repeat or are missing, add what tells rows apart, such as their epoch
-    or their text.
+    Rows with equal or null ``key_cols`` each get a slot and are scattered like any others. They are
+    stored and numbered first, which a key that tells them apart, such as id and epoch, spares.
 
     Places are worked out on hashes alone; the rows themselves are shuffled once.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
-    lot = F.xxhash64(F.lit(seed), *key_cols)
-    rows = pack(
-        docs,
-        source=F.struct(F.col(source_col).alias("name")),
-        lot=lot,
-        lot_range=range_number(docs, unit_interval(lot)),
-        tie=F.xxhash64(text_col),
-    )
+    rows = draw_lots(docs, seed, key_cols, source_col, text_col)
     ranked = materialize(_fractional_ranks(rows.select("source", "lot", "lot_range"), seed))
     n_rows = max(ranked.count(), 1)
     # A range's positions, listed in the order in which its rows will be sorted.

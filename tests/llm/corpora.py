@@ -1,9 +1,13 @@
 """Small corpora and embeddings. All texts here are made up for the tests."""
 
 import random
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tests.support.frames import settings
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 EMBEDDINGS = "vec_id long, embedding array<float>"
@@ -61,6 +65,23 @@ def documents(spark: SparkSession, texts, ids=None, sources=None) -> DataFrame:
     return spark.createDataFrame(rows, DOCUMENTS)
 
 
+def with_one_hot_row(spark: SparkSession, n_rows: int, hot_id: int | None) -> DataFrame:
+    """Documents in 24 partitions, of which every third is the very same row."""
+    is_hot = F.col("id") % 3 == 0
+    return spark.range(n_rows, numPartitions=24).select(
+        F.when(is_hot, F.lit(hot_id)).otherwise(F.col("id")).alias("doc_id"),
+        F.when(is_hot, "copied text").otherwise(F.format_string("text %d", "id")).alias("text"),
+        F.lit("web").alias("source"),
+    )
+
+
+def task_loads(rows: DataFrame) -> list[int]:
+    """How many rows each task of the last stage yields, if Spark merges and splits no tasks."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = rows.select("*", F.spark_partition_id()).collect()
+    return list(Counter(row[-1] for row in tasks).values())
+
+
 def embeddings(spark: SparkSession, vectors, ids=None) -> DataFrame:
     lists = [vector.tolist() if isinstance(vector, np.ndarray) else vector for vector in vectors]
     return spark.createDataFrame(list(zip(ids or range(len(lists)), lists)), EMBEDDINGS)

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from eventmill.llm import plans
 from eventmill.llm.rows import unit_interval
 from eventmill.llm.sharding import interleave_shards, write_shards
-from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    documents,
+    task_loads,
+    with_clashing_columns,
+    with_one_hot_row,
+)
 from tests.support.frames import table_rows
 
 SOURCES = ["hot"] * 1201 + ["mid"] * 400 + [None] * 83 + [f"tiny {no % 9}" for no in range(30)]
@@ -57,6 +63,22 @@ def test_the_epochs_of_a_document_are_scattered_if_they_are_part_of_the_key(docs
     assert sharded.select("doc_id", "shard").distinct().count() > 1.8 * len(SOURCES)
 
 
+@pytest.mark.parametrize("hot_id", [None, -1])
+def test_a_third_of_the_rows_under_one_id_spreads_over_tasks_and_shards(spark, as_if_large, hot_id):
+    sharded = interleave_shards(with_one_hot_row(spark, 6000, hot_id), 4)
+    assert max(task_loads(sharded)) < 6000 / 6
+    rows = sharded.collect()
+    assert_even_and_gapless(rows, 4)
+    copies = Counter(row.shard for row in rows if row.doc_id == hot_id)
+    assert len(rows) == 6000 and all(400 < copies[shard] < 600 for shard in range(4))
+
+
+def test_rows_without_ids_are_placed_alike_in_any_partitioning(docs):
+    unnamed = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    one, other = (interleave_shards(unnamed.repartition(n), 3).collect() for n in (2, 7))
+    assert Counter(one) == Counter(other)
+
+
 def test_the_written_shards_hold_every_sample_text(spark, corpus_dir):
     rows = plans.stratified_shards(spark, corpus_dir).collect()
     assert_even_and_gapless(rows, 8)
