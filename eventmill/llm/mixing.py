@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmill.folders import materialize
-from eventmill.llm.rows import ROW, pack, range_number, unit_interval, unpack
+from eventmill.llm.lots import draw_lots
+from eventmill.llm.rows import ROW, pack, unpack
 from eventmill.llm.texts import WORD, text_or_empty
 from eventmill.operators.ordered import SlicedWindow, running_count
 
@@ -79,20 +80,13 @@ def plan_mixture(
     the target, rounded. Sizes are words unless ``size`` gives, say, token counts.
 
     Null and empty texts have size 0 and are never taken. A null source is a source of its own.
-    Repeated rows each count and follow each other. A row without an id is placed by its text.
+    Repeated rows each count; rows with equal or null ids are scattered like any others.
     Reruns with the same seed agree, however the input is partitioned. No rows give no rows.
     """
     if total_share < 0 or max_epochs < 0:
         raise ValueError("the share and the number of epochs must not be negative")
-    lot = F.xxhash64(F.lit(seed), id_col, F.when(F.isnull(id_col), F.col(text_col)))
-    rows = pack(
-        docs,
-        source=F.struct(F.col(source_col).alias("name")),
-        lot=lot,
-        lot_range=range_number(docs, unit_interval(lot)),
-        tie=F.xxhash64(text_col),
-        size=word_count(text_col) if size is None else F.coalesce(size.cast("long"), F.lit(0)),
-    )
+    size = word_count(text_col) if size is None else F.coalesce(size.cast("long"), F.lit(0))
+    rows = draw_lots(docs, seed, [id_col], source_col, text_col, size=size)
     ranges = materialize(rows.groupBy("source", "lot_range").agg(F.sum("size").alias("range_size")))
     sources = ranges.groupBy("source").agg(F.sum("range_size").alias("source_size"))
     weighed = materialize(weigh(sources.withColumn("name", F.col("source.name"))))
