@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventmill.folders import materialize
 from eventmill.llm.rows import ROW, join_counted, pack, unpack
 from eventmill.llm.texts import WHITE_SPACE, text_or_empty
+from eventmill.operators.skew import HotKeys
 from eventmill.sizes import spread
 
 
@@ -27,7 +28,7 @@ def drop_common_lines(
     lines keep their order and spelling.
 
     Every row is returned, even if no text is left. A null text is one empty line and comes back
-    empty. Ids may be null or repeated.
+    empty. Ids may be null or repeated, and the copies of a very frequent row go to several tasks.
 
     Only 128-bit hashes and positions of lines are shuffled, and then each text once.
     """
@@ -40,7 +41,7 @@ def drop_common_lines(
         )
     )
     dropped = _common_positions(hashed, min_documents)
-    rows = pack(docs, document=document).join(dropped, "document", "left")
+    rows = HotKeys.find(hashed, ["document"]).join(pack(docs, document=document), dropped, "left")
     rows = rows.withColumn("lines", _lines(f"{ROW}.`{text_col}`"))
     positions = F.coalesce("positions", F.array().cast("array<int>"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), positions)

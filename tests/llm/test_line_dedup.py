@@ -1,5 +1,7 @@
 """Line dedup against its SQL, and on hand-worked rows."""
 
+from collections import Counter
+
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -7,7 +9,13 @@ import pytest
 
 from eventmill.llm import plans
 from eventmill.llm.line_dedup import drop_common_lines
-from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    documents,
+    task_loads,
+    with_clashing_columns,
+    with_one_hot_row,
+)
 from tests.support.frames import assert_same_rows
 
 
@@ -44,6 +52,13 @@ def test_lines_count_once_per_row_whatever_the_ids_and_columns(spark, as_if_larg
     assert {row.positions for row in cleaned.collect()} == {"positions"}
 
 
+def test_a_third_of_the_rows_as_one_repeated_row_is_cleaned_by_many_tasks(spark, as_if_large):
+    cleaned = drop_common_lines(with_one_hot_row(spark, 6000, hot_id=None))
+    assert max(task_loads(cleaned)) < 6000 / 4
+    results = Counter((bool(row.text), row.n_dropped) for row in cleaned.collect())
+    assert results == {(True, 0): 4000, (False, 1): 2000}
+
+
 def test_short_keys_can_be_spared(spark):
     cleaned = drop_common_lines(documents(spark, ["}\n🌱🌱\nabc"] * 2), min_documents=2, min_length=3)
     assert [row.text for row in cleaned.collect()] == ["}\n🌱🌱"] * 2
