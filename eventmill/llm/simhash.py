@@ -24,6 +24,7 @@ from eventmill.folders import materialize
 from eventmill.llm.links import Tile, crowded_buckets, link_in_tiles, with_leaders, with_parts
 from eventmill.llm.rows import join_counted, pack, unpack
 from eventmill.llm.texts import map_texts, windows
+from eventmill.operators.skew import HotKeys
 from eventmill.sizes import MIB, spread
 
 SHINGLE_WORDS = 3
@@ -101,13 +102,20 @@ def drop_near_duplicates(
     text_col: str = "text",
 ) -> DataFrame:
     """Exactly one whole row of each of the ``near_duplicate_groups``: one with the smallest id."""
-    _, classes = _group(docs, shingle_words, max_distance, id_col, text_col)
+    prints, classes = _group(docs, shingle_words, max_distance, id_col, text_col)
     leaders = classes.where("first = leader").select(F.col("leader").alias("document"))
     # With exactly the stored type, the join and the window share one shuffle of the rows.
     document = _identity(id_col, text_col).cast(leaders.schema["document"].dataType)
-    rows = pack(docs, document=document).join(leaders, "document", "left_semi")
+    rows = pack(docs, document=document)
+    if HotKeys.find(prints, ["document"]).ways:
+        # In this order each task drops its repeats before the shuffle, at the price of a sort.
+        return unpack(_without_repeats(rows).join(leaders, "document"))
+    return unpack(_without_repeats(rows.join(leaders, "document", "left_semi")))
+
+
+def _without_repeats(rows: DataFrame) -> DataFrame:
     repeat_no = F.row_number().over(Window.partitionBy("document").orderBy("document"))
-    return unpack(rows.withColumn("repeat_no", repeat_no).where("repeat_no = 1"))
+    return rows.withColumn("repeat_no", repeat_no).where("repeat_no = 1")
 
 
 def _identity(id_col: str, text_col: str) -> Column:

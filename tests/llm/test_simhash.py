@@ -1,6 +1,7 @@
 """SimHash fingerprints and groups against a comparison of all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -9,7 +10,7 @@ import xxhash
 from eventmill.folders import materialize
 from eventmill.llm import plans
 from eventmill.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
-from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, with_one_hot_row
 from tests.llm.graphs import smallest_reachable
 from tests.support.frames import table_rows
 
@@ -97,6 +98,14 @@ def test_one_whole_row_of_each_group_stays_whatever_its_ids_and_columns(spark, a
     assert near_duplicate_groups(docs).count() == len(texts)
 
 
+def test_the_repeats_of_a_very_frequent_row_are_dropped_before_the_shuffle(spark, as_if_large):
+    kept = drop_near_duplicates(with_one_hot_row(spark, 3000, hot_id=None))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
+    ids = [row.doc_id for row in kept.collect()]
+    assert len(ids) == 2001 and set(ids) == {no if no % 3 else None for no in range(3000)}
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
