@@ -5,6 +5,7 @@ Reversing that table gives each token's bytes, from which offsets and decoded te
 may end in the middle of a character, so bytes are joined first and read as UTF-8 last.
 """
 
+import base64
 import json
 from collections.abc import Iterator, Sequence
 from string import ascii_letters, digits
@@ -13,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from eventmill.llm.rows import pack, unpack
 from eventmill.llm.sharing import Shared
@@ -66,15 +67,42 @@ def _match_boundaries() -> np.ndarray:
     return may_cut
 
 
+def _from_ranks(listing: str) -> Tokenizer:
+    """The tokenizer for lines of a token in base64 and its rank, which is also its id.
+
+    Ranks imply the merges: neighbours may merge if together they spell a token, lowest rank first.
+    A match of the split pattern that is a token as a whole is taken without merging.
+    """
+    characters = byte_characters()
+    ranks = {
+        "".join(characters[byte] for byte in base64.b64decode(token)): int(rank)
+        for token, rank in map(str.split, listing.strip().splitlines())
+    }
+    if not all(character in ranks for character in characters):
+        raise ValueError("a byte-level tokenizer needs a rank for every single byte")
+    merges = [
+        (token[:cut], token[cut:])
+        for token in sorted(ranks, key=ranks.get)
+        for cut in range(1, len(token))
+        if token[:cut] in ranks and token[cut:] in ranks
+    ]
+    tokenizer = Tokenizer(models.BPE(ranks, merges, ignore_merges=True))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    return tokenizer
+
+
 class ByteBpe:
-    """A byte-level BPE tokenizer, from a JSON file of the ``tokenizers`` library.
+    """A byte-level BPE tokenizer, from a ``.tiktoken`` file of ranks or the library's JSON file.
 
-    The strings of special tokens are ordinary text to it.
+    A rank file names no split pattern, so it must be one made for the library's byte-level pattern.
+    The strings of special tokens are ordinary text.
     """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
-            settings = json.load(file)
+            listed = file.read()
+        is_ranks = path.endswith(".tiktoken")
+        settings = json.loads(_from_ranks(listed).to_str() if is_ranks else listed)
         splitter = settings["pre_tokenizer"] or {}
         is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
         if not is_plain or splitter["add_prefix_space"] or settings["normalizer"]:

@@ -54,7 +54,7 @@ def standard_mixture(docs: DataFrame) -> DataFrame:
 
 def standard_tokenizer(tokenizer_dir: str | None = None) -> byte_bpe.ByteBpe:
     """The byte-level BPE of 50,256 ranks."""
-    return byte_bpe.ByteBpe(_tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
+    return byte_bpe.ByteBpe(_tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
 
 
 def _tokenizer_file(name: str, folder: str | None) -> str:
