@@ -1,5 +1,6 @@
 """Carrying whole rows through an operator, sampling them, and joining them on uneven keys."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from eventmill.sizes import shuffle_partitions
 
 ROW = "row"
+ROWS_PER_RANGE = 2048
 
 _PARTS_PER_TASK = 4
 _RANGES_PER_TASK = 16
@@ -42,14 +44,17 @@ def range_number(rows: DataFrame, share: Column) -> Column:
     return F.floor(share * (_RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)))
 
 
-def deal_ranges(rows: DataFrame, column: str) -> DataFrame:
-    """Give each task equally many neighbouring ranges, which get another number, ``dealt_range``.
+def deal_ranges(rows: DataFrame, lot: Column, n_rows: int) -> DataFrame:
+    """Give each task an equal stretch of the hash ``lot``, cut into ranges named ``dealt_range``.
 
-    Windows, groups and joins on that number need no further shuffle.
+    A range holds up to about ``ROWS_PER_RANGE`` of the ``n_rows`` rows, however few the tasks are.
+    Windows, groups and joins on its number need no further shuffle.
     """
     n_tasks = shuffle_partitions(rows.sparkSession)
-    task, turn = f"{column} div {_RANGES_PER_TASK}", f"{column} % {_RANGES_PER_TASK}"
-    numbered = rows.withColumn("dealt_range", F.expr(f"int({turn} * {n_tasks} + {task})"))
+    n_turns = max(math.ceil(n_rows / (n_tasks * ROWS_PER_RANGE)), _RANGES_PER_TASK)
+    in_order = F.floor(unit_interval(lot) * (n_tasks * n_turns))
+    task, turn = F.floor(in_order / n_turns), in_order % n_turns
+    numbered = rows.withColumn("dealt_range", (turn * n_tasks + task).cast("int"))
     return numbered.repartitionById(n_tasks, "dealt_range")
 
 

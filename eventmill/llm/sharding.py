@@ -7,6 +7,7 @@ The phase is a hash of the source, which keeps equally large sources from tying.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,20 +35,22 @@ def interleave_shards(
     Rows with equal or null ``key_cols`` each get a slot and are scattered like any others. They are
     stored and numbered first, which a key that tells them apart, such as id and epoch, spares.
 
-    Places are worked out on hashes alone; the rows themselves are shuffled once.
+    Places are worked out on hashes alone and reach the rows in lists of a bounded length; the rows
+    themselves are shuffled once.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
     rows = draw_lots(docs, seed, key_cols, source_col, text_col)
     ranked = materialize(_fractional_ranks(rows.select("source", "lot", "lot_range"), seed))
     n_rows = max(ranked.count(), 1)
+    deal = partial(deal_ranges, lot=F.col("lot"), n_rows=n_rows)
     # A range's positions, listed in the order in which its rows will be sorted.
     listed = F.sort_array(F.collect_list(F.struct("source", "lot", "position")))
-    ranges = deal_ranges(_positions(ranked), "lot_range").groupBy("dealt_range")
+    ranges = deal(_positions(ranked)).groupBy("dealt_range")
     in_range = Window.partitionBy("dealt_range").orderBy("source", "lot", "tie")
     # Rows with close lots get close positions, so each task has rows of only a few shards.
     placed = (
-        deal_ranges(rows, "lot_range")
+        deal(rows)
         .withColumn("row_no", F.row_number().over(in_range))
         .join(ranges.agg(listed["position"].alias("positions")), "dealt_range")
         .withColumn("position", F.element_at("positions", F.col("row_no")))

@@ -10,7 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventmill.llm.fitting import minimize
-from eventmill.llm.rows import bounded_sample, join_counted, pack, unit_interval, unpack
+from eventmill.llm.rows import (
+    ROWS_PER_RANGE,
+    bounded_sample,
+    deal_ranges,
+    join_counted,
+    pack,
+    unit_interval,
+    unpack,
+)
 from eventmill.llm.sharing import Shared
 from eventmill.llm.texts import bounded_slices, layout, windows
 from eventmill.llm.token_counts import UnigramCounter
@@ -36,6 +44,14 @@ def test_a_bounded_sample_is_the_lowest_hashes(spark, n_rows):
     assert bounded_sample(rows, lot, 20, n_rows).collect() == rows.orderBy(lot).take(20)
 
 
+def test_ranges_multiply_rather_than_grow_with_the_table(spark):
+    n_rows = 2_000_000
+    dealt = deal_ranges(spark.range(n_rows), F.xxhash64("id"), n_rows)
+    sizes = [size for _, size in dealt.groupBy("dealt_range").count().collect()]
+    assert sum(sizes) == n_rows
+    assert max(sizes) < 1.2 * ROWS_PER_RANGE
+
+
 def test_a_key_with_a_third_of_the_rows_is_joined_by_many_tasks(spark, as_if_large):
     rows = spark.range(30_000).withColumn("key", F.expr("if(id % 3 = 0, -1, id)"))
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
