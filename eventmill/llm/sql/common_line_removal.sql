@@ -1,9 +1,13 @@
 -- Each document without the lines that ten or more documents share.
+-- Every row is a document, whatever its id.
 WITH split AS (
-    SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines
+    SELECT
+        row_number() OVER () AS document,
+        doc_id,
+        string_split(coalesce(text, ''), chr(10)) AS lines
     FROM documents
 ), lines AS (
-    SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS position
+    SELECT document, doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS position
     FROM split
 ), keyed AS (
     SELECT *, translate(
@@ -13,7 +17,9 @@ WITH split AS (
     ) AS line_key
     FROM lines
 ), judged AS (
-    SELECT *, line_key <> '' AND count(DISTINCT doc_id) OVER (PARTITION BY line_key) >= 10 AS goes
+    SELECT
+        *,
+        line_key <> '' AND count(DISTINCT document) OVER (PARTITION BY line_key) >= 10 AS goes
     FROM keyed
 )
 SELECT
@@ -22,4 +28,4 @@ SELECT
     count(*) FILTER (goes) AS n_dropped,
     sha256(coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (NOT goes), '')) AS kept_sha256
 FROM judged
-GROUP BY doc_id
+GROUP BY document, doc_id

@@ -19,13 +19,14 @@ from tests.llm.corpora import (
 from tests.support.frames import assert_same_rows
 
 
-@pytest.mark.parametrize("is_odd", [False, True])
-def test_the_plan_equals_its_sql(spark, as_if_large, corpus_dir, tmp_path, is_odd):
-    data_dir = str(tmp_path) if is_odd else corpus_dir
-    if is_odd:
+@pytest.mark.parametrize("rows", ["samples", "odd texts", "odd texts and ids"])
+def test_the_plan_equals_its_sql(spark, as_if_large, corpus_dir, tmp_path, rows):
+    data_dir = corpus_dir if rows == "samples" else str(tmp_path)
+    if rows != "samples":
         texts = [*ODD_TEXTS[::2] * 10, *ODD_TEXTS[1::2] * 9]
         texts += [f"\x0b Été {no % 2}\r\nÉTÉ {no % 3}\n\u00a0été 0\n{no}" for no in range(20)]
-        documents(spark, texts).write.parquet(f"{data_dir}/documents.parquet")
+        ids = [(None, 1, no)[no % 3] if "ids" in rows else no for no in range(len(texts))]
+        documents(spark, texts, ids).write.parquet(f"{data_dir}/documents.parquet")
     with duckdb.connect() as database:
         database.register("documents", pq.read_table(f"{data_dir}/documents.parquet"))
         expected = pa.table(database.sql(plans.COMMON_LINE_REMOVAL_SQL)).to_pylist()
