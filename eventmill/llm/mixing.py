@@ -97,10 +97,9 @@ def plan_mixture(
     )
     inside = Window.partitionBy("source", "lot_range").orderBy("lot", "tie")
     so_far = F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    summed = (
-        rows.join(starts, ["source", "lot_range"])
-        .withColumn("before", F.col("start") + so_far - F.col("size"))
-        .withColumn("budget", F.round("target").cast("long"))
+    # With a single projection above the window, Spark shuffles only the fields that are asked for.
+    summed = rows.join(starts, ["source", "lot_range"]).withColumn(
+        "before", F.col("start") + so_far - F.col("size")
     )
     whole_epochs = F.expr("budget div greatest(source_size, 1)")
     last_epoch = F.expr("least(greatest(budget % greatest(source_size, 1) - before, 0), size)")
@@ -127,7 +126,8 @@ def _with_targets(sources: DataFrame, total_share: float, max_epochs: float) ->
         raised = (total_share * corpus - full) / open_weight if open_weight else level
         if raised <= level:
             target = F.least(F.col("weight") * level, limit)
-            return sources.select("source", "source_size", target.alias("target"))
+            budget = F.round(target).cast("long").alias("budget")
+            return sources.select("source", "source_size", target.alias("target"), budget)
         level = raised
 
 

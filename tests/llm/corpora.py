@@ -82,6 +82,15 @@ def task_loads(rows: DataFrame) -> list[int]:
     return list(Counter(row[-1] for row in tasks).values())
 
 
+def shuffled_schemas(rows: DataFrame) -> list[str]:
+    """The type of the rows that each shuffle of a plan moves."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        nodes = [rows.select("*")._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += map(node.children().apply, range(node.children().size()))
+    return [node.schema().catalogString() for node in nodes if node.nodeName() == "Exchange"]
+
+
 def embeddings(spark: SparkSession, vectors, ids=None) -> DataFrame:
     lists = [vector.tolist() if isinstance(vector, np.ndarray) else vector for vector in vectors]
     return spark.createDataFrame(list(zip(ids or range(len(lists)), lists)), EMBEDDINGS)
