@@ -7,6 +7,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventmill.models.poisson import fit_poisson
+
 # The app events whose counts describe how someone uses the app.
 USAGE_EVENTS = (
     "session_start",
@@ -58,12 +60,13 @@ def fit_and_score(
         F.least(F.greatest(name, F.lit(summary[name][0])), F.lit(summary[name][1]))
         for name in useful
     ]
+    if family == "poisson":
+        # Amounts are fitted as multiples of their mean, so the penalty means the same in any unit.
+        multiple = fit_poisson(examples, in_range, F.col("label") / summary.mean, _PRIOR_EXAMPLES)
+        return users.withColumn("score", multiple * summary.mean)
     vector = array_to_vector(F.array(*in_range).cast("array<double>"))
-    # Amounts are fitted as multiples of their mean, so that the penalty means the same in any unit.
-    unit = summary.mean if family == "poisson" else 1.0
     learner = GeneralizedLinearRegression(
         family=family, regParam=_PRIOR_EXAMPLES / summary.n, tol=1e-4, predictionCol="score"
     )
-    model = learner.fit(examples.withColumns({"features": vector, "label": F.col("label") / unit}))
-    scored = model.transform(users.withColumn("features", vector))
-    return scored.withColumn("score", F.col("score") * unit).drop("features")
+    model = learner.fit(examples.withColumn("features", vector))
+    return model.transform(users.withColumn("features", vector)).drop("features")

@@ -248,3 +248,15 @@ def test_predicted_amounts_add_up_when_a_few_users_pay_most(spark):
     )
     scored = fit_and_score(users, users, ["is_keen", "x"], "poisson")
     assert scored.agg(F.sum("score")).first()[0] == pytest.approx(30_900, rel=0.01)
+
+
+def test_amounts_are_learned_beside_an_account_far_from_all_others(spark):
+    users = spark.range(20_000).selectExpr(
+        "id = 0 AS is_shared",
+        "double(id % 10 = 0) AS is_keen",
+        "log1p(if(is_shared, 100000, int(id % 101 = 1))) AS crashes",
+        "if(is_shared, 100000, 20 * is_keen) AS label",
+    )
+    scored = fit_and_score(users, users, ["is_keen", "crashes"], "poisson")
+    scores = dict(scored.groupBy("label").avg("score").collect())
+    assert scores == pytest.approx({0: 0, 20: 20, 100_000: 100_000}, rel=0.01, abs=0.01)
