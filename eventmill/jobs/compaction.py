@@ -1,14 +1,12 @@
 """Merging the small files that a stream's many appends leave in the event table."""
 
 from collections import defaultdict
-from functools import partial
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmill.sinks.event_table import FILE_COLUMNS, EventTable
+from eventmill.sinks.event_table import FILE_COLUMNS, EventTable, partition_folder
 from eventmill.sizes import MIB
 
 TARGET_FILE_BYTES = 128 * MIB
@@ -37,32 +35,19 @@ class Compaction:
         """Merge, and again if merged files came out small. Each pass appears in one step."""
         current = self._start
         while groups := self._groups(current.rows):
-            files = [file for group in groups for file in group]
-            gather = partial(self._gather, groups)
-            merged = self.table.rewrite_files(current, files, gather, rebalance=False)
+            merged = self.table.merge_files(current, groups)
             current = self.table.snapshot([*current.versions, merged])
         return FileCounts(len(self.table.files(self._start)), len(self.table.files(current)))
 
-    def _groups(self, events: DataFrame) -> list[dict[str, int]]:
-        """Small files of one folder, with their sizes, that are to become one file."""
+    def _groups(self, events: DataFrame) -> list[list[str]]:
+        """Small files of one folder that are to become one file."""
         small = events.where(F.col("file_bytes") * 2 < self.target_bytes)
         groups, room = defaultdict(list), {}
         for file, size in sorted(small.select(*FILE_COLUMNS.names).distinct().collect()):
-            folder = tuple(file.split("/")[1:-1])
+            folder = partition_folder(file)
             if room.get(folder, 0) < size:
-                groups[folder].append({})
+                groups[folder].append([])
                 room[folder] = self.target_bytes
-            groups[folder][-1][file] = size
+            groups[folder][-1].append(file)
             room[folder] -= size
         return [group for of_folder in groups.values() for group in of_folder if len(group) > 1]
-
-    def _gather(self, groups: list[dict[str, int]], events: DataFrame) -> DataFrame:
-        """Bring each group's rows into one task. Groups go by size, so no user can overload one."""
-        spark = self.table.spark
-        numbers = {file: no for no, group in enumerate(groups) for file in group}
-        # One row per file, a list that Spark itself holds in one place in order to plan the scan.
-        listed = pa.table({"data_file": list(numbers), "group_no": list(numbers.values())})
-        n_bytes = sum(size for group in groups for size in group.values())
-        n_tasks = max(n_bytes // self.target_bytes + 1, spark.sparkContext.defaultParallelism)
-        numbered = events.join(F.broadcast(spark.createDataFrame(listed)), "data_file")
-        return numbered.repartitionById(n_tasks, F.col("group_no").cast("int"))

@@ -19,6 +19,7 @@ from eventmill.sinks.keyed_table import ProfileTable
 from eventmill.warehouse import Warehouse
 from tests.support.frames import assert_same_rows, table_rows
 from tests.support.scans import scans_of
+from tests.support.tasks import peak_task_bytes
 
 
 @pytest.fixture
@@ -65,6 +66,27 @@ def test_compaction_spares_large_files_and_spreads_a_hot_user(spark, tmp_path):
     assert table.read().select("city").distinct().count() == table.read().count() == 5700
 
 
+def test_no_task_holds_all_rows_of_a_merged_file_or_all_copies_of_one(spark, tmp_path):
+    table = EventTable.create(spark, str(tmp_path / "events"), by_day=False)
+    n_rows, width = 60_000, 10_000
+    # Made-up events that compress to nearly nothing; two thirds are copies of a single one.
+    events = spark.range(n_rows // 2).selectExpr(
+        "if(id % 3 = 0, id, 5) AS no",
+        "string(no % 101) AS user_id",
+        "timestamp_seconds(no) AS event_ts",
+        f"rpad(string(no), {width}, 'x') AS event_parameters",
+    )
+    for _ in range(2):
+        table.append(events)
+    digest = F.xxhash64(*EVENTS.names)
+    before = Counter(table.read().select(digest).collect())
+    assert peak_task_bytes(spark, Compaction(table).run, tmp_path / "log") < n_rows * width / 2
+    assert Counter(table.read().select(digest).collect()) == before
+    (file,) = table.files(table.snapshot())
+    keys = pq.ParquetFile(f"{table.folder.path}/{file}").read(["user_id", "event_ts"])
+    assert keys.equals(keys.sort_by([("user_id", "ascending"), ("event_ts", "ascending")]))
+
+
 def test_no_file_of_the_new_stores_holds_an_erased_user(data, tmp_path, monkeypatch):
     spark, user, path = data.spark, "u-000000000000", str(tmp_path / "kept")
     record = json.dumps({"user_id": user})
