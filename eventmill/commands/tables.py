@@ -100,7 +100,7 @@ def refresh(spark: SparkSession, events: str, profiles: str, since: datetime | N
 
 def dedupe(spark: SparkSession, source: str, events: str) -> None:
     """Write events without their copies."""
-    event_tables.rewrite_events(spark, source, events, without_copies, N_COPIES)
+    event_tables.rewrite_events(spark, source, events, extra=N_COPIES, through=without_copies)
 
 
 def compact(spark: SparkSession, events: str, file_size: int = TARGET_FILE_BYTES) -> None:

dedupe_stored_events: merge copies in the shuffle that clusters the table

Symptom: dedupe_stored_events and the dedupe command shuffled 349 MB to rewrite 54 MB of events.
Evidence: Whole rows crossed two exchanges, 174 MB to group them by all columns and 175 MB to cluster them by user for the write.
Fix: One range shuffle by folder, source, user and time, and one sort, now do both. The number of ranges grows with the input, ranges split a hot user, and a flood of copies is still combined before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 368 -> 355 s, shuffle 3.68 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.56 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 705 -> 419 MB; at 6 GB of input CPU 1650 -> 1223 s, shuffle 21.65 -> 7.17 GB, spill 6.17 -> 0.00 GB, read 6.22 -> 9.39 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 1174 -> 369 MB; with hot keys, at 1 GB of input CPU 360 -> 345 s, shuffle 3.70 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.61 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 705 -> 419 MB.

@@ -13,7 +13,7 @@ from eventmill.functions.times import FIRST_MICROS, instant, to_micros
 from eventmill.operators.enrichment import refresh
 from eventmill.operators.skew import lookup_join
 from eventmill.schemas import ENRICHED_COLUMNS, LINEAGE
-from eventmill.sinks.event_table import FILE_COLUMNS, EventTable
+from eventmill.sinks.event_table import FILE_COLUMNS, Clustering, EventTable
 from eventmill.sinks.versions import Snapshot
 from eventmill.sizes import input_bytes
 from eventmill.sources.stored import read_events
@@ -40,11 +40,15 @@ def write_events(
     extra: Iterable[StructField] = (),
     by_day: bool = False,
     user_buckets: int | None = None,
+    through: Clustering | None = None,
 ) -> EventTable:
-    """Make ``events`` the content of the table at ``path``; the options shape a new one."""
+    """Make ``events``, or what ``through`` makes of them, the content of the table at ``path``.
+
+    The other options shape a new table.
+    """
     spark = events.sparkSession
     table = EventTable.create(spark, path, extra, by_day, user_buckets, input_bytes(events))
-    table.replace(events)
+    table.replace(events, through=through)
     return table
 
 
@@ -52,19 +56,21 @@ def rewrite_events(
     spark: SparkSession,
     source: str,
     target: str,
-    change: Callable[[DataFrame], DataFrame],
+    change: Callable[[DataFrame], DataFrame] = lambda events: events,
     extra: Iterable[StructField] = (),
+    through: Clustering | None = None,
 ) -> EventTable:
-    """Fill the table ``target`` with what ``change`` makes of the events at ``source``.
+    """Fill the table ``target`` with what ``change``, then ``through``, make of ``source``.
 
     The two may be the same table. Events that a loader appends in the meantime then stay.
     """
     if Folder(spark, source).uri != Folder(spark, target).uri:
         changed = change(read_events(spark, source))
-        return write_events(changed, target, [*_lineage_of(changed), *extra], by_day=True)
+        extra = [*_lineage_of(changed), *extra]
+        return write_events(changed, target, extra, by_day=True, through=through)
     table = EventTable(spark, target)
     current = table.snapshot()
-    table.replace(change(current.rows.drop(*FILE_COLUMNS.names)), current)
+    table.replace(change(current.rows.drop(*FILE_COLUMNS.names)), current, through=through)
     return table
 
 

@@ -1,17 +1,22 @@
 """Events that were delivered more than once."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmill.frames import is_among
 from eventmill.functions.times import utc_day
 from eventmill.operators.records import AMOUNTS, accepted
-from eventmill.operators.skew import lookup_join
+from eventmill.operators.skew import HotKeys, lookup_join
 from eventmill.schemas import EVENTS
+from eventmill.sizes import in_ranges, input_bytes
 
 # What makes a landed event the same as a stored one, whose profile columns may have changed.
 IDENTITY = ("source", "user_id", "event_name", "event_datetime")
 
+_MOMENT = ("user_id", "event_ts")
+
 
 def distinct_events(events: DataFrame, of_users: DataFrame | None = None) -> DataFrame:
     """Stored events without repeats and without ``event_parameters``; optionally only some users'.
@@ -25,15 +30,44 @@ def distinct_events(events: DataFrame, of_users: DataFrame | None = None) -> Dat
     return compared.distinct().drop("event_parameters")
 
 
-def without_copies(events: DataFrame) -> DataFrame:
+def without_copies(events: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
     """Each distinct event once, with its ``n_copies``.
 
     Events are compared by their unified columns. Of any others, such as their lineage, the least
     values of one copy are kept.
+
+    The shuffle and the sort that bring copies together also cluster the events, so a table need
+    not do so again: each task gets a range of folders, sources, users and times. ``folders`` names
+    the table's partition columns, which must follow from the unified ones.
     """
     others = [name for name in events.columns if name not in (*EVENTS.names, "n_copies")]
+    # The hash lets a range end among the different events of one moment, but never among copies.
+    content = F.xxhash64(*EVENTS.names)
+    places = [*folders, "source", *_MOMENT, content]
+    rows = in_ranges(_merge_floods(events, others), places, input_bytes(events))
+    # Unlike a grouping, the window needs no hash table, and leaves the rows in the order of a file.
+    rest = [name for name in EVENTS.names if name not in _MOMENT]
+    copies = Window.partitionBy(*folders, *_MOMENT, content, *rest).orderBy(*others, "n_copies")
+    all_copies = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = rows.withColumns(
+        {"_copy_no": F.row_number().over(copies), "n_copies": F.sum("n_copies").over(all_copies)}
+    )
+    return counted.where("_copy_no = 1").select(*EVENTS.names, "n_copies", *others)
+
+
+def _merge_floods(events: DataFrame, others: Sequence[str]) -> DataFrame:
+    """Give each row its ``n_copies``, merging only copies so many that they would overload a task.
+
+    Those are grouped, which combines them in the tasks that read them.
+    """
+    single = events.withColumn("n_copies", F.lit(1).cast("long"))
+    floods = HotKeys.find(events, _MOMENT)
+    if not floods.ways:
+        return single
     kept = [F.min(F.struct(*others))[name].alias(name) for name in others]
-    return events.groupBy(*EVENTS.names).agg(F.count("*").alias("n_copies"), *kept)
+    grouped = events.where(floods.is_hot()).groupBy(*EVENTS.names)
+    merged = grouped.agg(F.count("*").alias("n_copies"), *kept)
+    return single.where(~floods.is_hot()).unionByName(merged)
 
 
 def missing_events(checked: DataFrame, stored: DataFrame) -> DataFrame:

@@ -47,6 +47,10 @@ class HotKeys:
         hot = {key: n for key, n in counts.items() if n >= max(2 * part, _MIN_SAMPLED_ROWS)}
         return cls(keys, {key: math.ceil(n / part) for key, n in hot.items()})
 
+    def is_hot(self) -> Column:
+        """Whether a row has one of these keys."""
+        return self._ways() > 1
+
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row one ``SALT``, by its numbers and times and, for copies, by its task.
 

@@ -124,7 +124,7 @@ def dedupe_stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     Only rows that are equal in every column are merged; ``n_copies`` says how many there were.
     """
     path = Workspace(spark, "deduplicated").path("events")
-    table = write_events(without_copies(Dataset(spark, data_dir).events()), path, N_COPIES)
+    table = write_events(Dataset(spark, data_dir).events(), path, N_COPIES, through=without_copies)
     return table.read().select(*table.schema.names)
 
 

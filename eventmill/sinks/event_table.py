@@ -1,7 +1,7 @@
 """The unified event table: Parquet, clustered by user and normally partitioned by day."""
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -19,6 +19,9 @@ from eventmill.sizes import MIB, shuffle_partitions
 
 # Which file holds a row, as a path from the table's folder, and how large that file is.
 FILE_COLUMNS = columns(data_file=TEXT, file_bytes=BIGINT)
+# A last step before a write, whose own shuffle clusters the events in place of the table's. It
+# takes the events with their folder columns and the names of those, and keeps these columns.
+Clustering = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 _DEFINITION = "_definition.json"
 _REPLACED = "_replaced.json"
@@ -116,15 +119,20 @@ class EventTable:
         self.history.add(label, partial(self._write, events))
 
     def replace(
-        self, events: DataFrame, based_on: Snapshot | None = None, expected_rows: int | None = None
+        self,
+        events: DataFrame,
+        based_on: Snapshot | None = None,
+        expected_rows: int | None = None,
+        through: Clustering | None = None,
     ) -> None:
         """Swap the whole content or, if given, the rows of the snapshot ``based_on``.
 
         If another number of rows than ``expected_rows`` was written, fail and keep the old ones.
+        What is written is the events or, if given, what ``through`` makes of them.
         """
 
         def write(draft: Folder) -> None:
-            self._write(events, draft)
+            self._write(events, draft, through)
             if expected_rows is not None:
                 written = self.spark.read.schema(self.schema).parquet(draft.path).count()
                 if written != expected_rows:
@@ -172,8 +180,7 @@ class EventTable:
         if not versions:
             nothing = empty(self.spark, StructType([*self.schema, *FILE_COLUMNS]))
             return nothing.withColumns(self._placement())
-        folders = self._partition_columns()
-        schema = StructType([*self.schema, *[_FOLDER_COLUMNS[name] for name in folders]])
+        folders, schema = self._partition_columns(), self._schema_with_folders()
         derived = {name: value for name, value in self._placement().items() if name not in folders}
         path = F.substring_index("_metadata.file_path", "/version=", -1)
         derived["data_file"] = F.concat(F.lit("version="), path)
@@ -189,23 +196,36 @@ class EventTable:
         in_use = {"event_date": self.by_day, "user_bucket": self.user_buckets > 1}
         return [name for name, used in in_use.items() if used]
 
+    def _schema_with_folders(self) -> StructType:
+        folders = [_FOLDER_COLUMNS[name] for name in self._partition_columns()]
+        return StructType([*self.schema, *folders])
+
     def _share_of_folder(self) -> Column:
         """Keeps a user's events of one day or month together, so many tasks share a hot user."""
         tasks = max(shuffle_partitions(self.spark), _MAX_SHARES)
         n_shares = 1 if self.by_day else min(math.ceil(tasks / self.user_buckets), _MAX_SHARES)
         return F.pmod(F.xxhash64("user_id", utc_month("event_ts")), F.lit(n_shares))
 
-    def _write(self, events: DataFrame, draft: Folder) -> None:
-        partitions, placement = self._partition_columns(), self._placement()
-        rows = conform(events, self.schema).withColumns({key: placement[key] for key in partitions})
+    def _rebalance(self, rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
         # Rebalancing splits what is too much for one file and merges what is too little. Unless
         # days are apart already, it keeps the sources apart, so revenue reports skip app events.
         apart = ["_share"] if self.by_day else ["_share", "source"]
-        (
+        return (
             rows.withColumn("_share", self._share_of_folder())
             .hint("rebalance", *partitions, *apart)
             .drop("_share")
-            .sortWithinPartitions(*partitions, *_FILE_ORDER)
+        )
+
+    def _write(self, events: DataFrame, draft: Folder, through: Clustering | None = None) -> None:
+        partitions, placement = self._partition_columns(), self._placement()
+        folders = {key: placement[key] for key in partitions}
+        if through:
+            clustered = through(events.withColumns(folders), partitions)
+            rows = conform(clustered, self._schema_with_folders())
+        else:
+            rows = self._rebalance(conform(events, self.schema).withColumns(folders), partitions)
+        (
+            rows.sortWithinPartitions(*partitions, *_FILE_ORDER)
             .write.partitionBy(*partitions)
             .options(compression="zstd", maxRecordsPerFile=_MAX_ROWS_PER_FILE)
             .parquet(draft.path, mode="append")

@@ -1,8 +1,9 @@
 """How large an input is, and how many tasks should share it. Nothing here runs a job."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 MIB = 1 << 20
 
@@ -12,6 +13,10 @@ _TASK_BYTES = 32 * MIB
 _MOST_TASKS_PER_CORE = 4
 # Spark cuts no file into smaller splits than this, however many cores are idle.
 _LEAST_SPLIT_BYTES = 4 * MIB
+# A shuffle holds lightly compressed rows, which take several times the room of Parquet columns.
+_SHUFFLE_GROWTH = 4
+# What Spark reports for an input whose size it cannot tell.
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -61,5 +66,22 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks)
 
 
+def in_ranges(rows: DataFrame, keys: Sequence[str | Column], n_bytes: int) -> DataFrame:
+    """Deal the rows of ``n_bytes`` of files into ranges of about Spark's advisory partition size.
+
+    Adaptive execution merges small ranges but cannot split large ones, so a large input gets more
+    ranges than there are shuffle partitions.
+    """
+    n_ranges = math.ceil(n_bytes * _SHUFFLE_GROWTH / _advisory_bytes(rows.sparkSession))
+    if n_bytes >= _UNKNOWN_BYTES or n_ranges <= shuffle_partitions(rows.sparkSession):
+        return rows.repartitionByRange(*keys)
+    return rows.repartitionByRange(n_ranges, *keys)
+
+
+def _advisory_bytes(spark: SparkSession) -> int:
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -8,6 +8,10 @@ from pyspark.sql import SparkSession
 
 
 def peak_task_bytes(spark: SparkSession, action: Callable[[], object], folder: Path) -> int:
+    return max(task["Peak Execution Memory"] for task in task_metrics(spark, action, folder))
+
+
+def task_metrics(spark: SparkSession, action: Callable[[], object], folder: Path) -> list[dict]:
     folder.mkdir()
     jvm, context = spark._jvm, spark._jsc.sc()
     conf = context.getConf()
@@ -25,5 +29,4 @@ def peak_task_bytes(spark: SparkSession, action: Callable[[], object], folder: P
         context.removeSparkListener(log)
         log.stop()
     entries = map(json.loads, (folder / "tasks").read_text().splitlines())
-    tasks = [entry["Task Metrics"] for entry in entries if "Task Metrics" in entry]
-    return max(task["Peak Execution Memory"] for task in tasks)
+    return [entry["Task Metrics"] for entry in entries if "Task Metrics" in entry]
