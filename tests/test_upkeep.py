@@ -19,7 +19,7 @@ from eventmill.sinks.keyed_table import ProfileTable
 from eventmill.warehouse import Warehouse
 from tests.support.frames import assert_same_rows, table_rows
 from tests.support.scans import scans_of
-from tests.support.tasks import peak_task_bytes
+from tests.support.tasks import peak_task_bytes, task_metrics
 
 
 @pytest.fixture
@@ -87,6 +87,47 @@ def test_no_task_holds_all_rows_of_a_merged_file_or_all_copies_of_one(spark, tmp
     assert keys.equals(keys.sort_by([("user_id", "ascending"), ("event_ts", "ascending")]))
 
 
+def test_compaction_reads_only_what_it_merges_and_three_times_at_most(spark, tmp_path):
+    table = EventTable.create(spark, str(tmp_path / "events"))
+    for day in (1, 1, 2):
+        time = f"timestamp_seconds({day} * 86400 + id) AS event_ts"
+        table.append(spark.range(500).selectExpr("string(id) AS user_id", time))
+
+    def rows_read(log: str) -> int:
+        tasks = task_metrics(spark, Compaction(table).run, tmp_path / log)
+        return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+    # The first day's rows: to size the sort, to cut it into ranges and to sort them.
+    assert 1000 <= rows_read("first") <= 3 * 1000
+    assert len(table.files(table.snapshot())) == 2
+    assert rows_read("again") == 0
+
+
+def test_listed_sizes_are_those_of_the_files_that_readers_see(data, tmp_path):
+    table = EventTable.create(data.spark, str(tmp_path / "ü 5%; x"), by_day=False, user_buckets=2)
+    assert table.file_sizes(table.snapshot()) == {}
+    table.append(data.events())
+    table.append(data.events().where("user_id IS NULL"))
+    assert Compaction(table).run() == (3, 2)
+    current = table.snapshot()
+    seen = current.rows.select("data_file", "file_bytes").distinct().collect()
+    assert table.file_sizes(current) == dict(seen)
+
+
+def test_compaction_leaves_files_without_rows_and_keeps_null_and_repeated_rows(spark, tmp_path):
+    table = EventTable.create(spark, str(tmp_path), by_day=False)
+    assert Compaction(table).run() == (0, 0)
+    nulls = spark.range(3).selectExpr("string(NULL) AS user_id")
+    for _ in range(2):
+        table.append(nulls.limit(0))
+    assert Compaction(table).run() == (2, 2)
+    table.append(nulls)
+    assert Compaction(table).run() == (3, 3)
+    table.append(nulls)
+    assert Compaction(table).run() == (4, 3)
+    assert_same_rows(table.read().select(*EVENTS.names), [dict.fromkeys(EVENTS.names)] * 6)
+
+
 def test_no_file_of_the_new_stores_holds_an_erased_user(data, tmp_path, monkeypatch):
     spark, user, path = data.spark, "u-000000000000", str(tmp_path / "kept")
     record = json.dumps({"user_id": user})
