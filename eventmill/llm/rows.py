@@ -50,12 +50,27 @@ def deal_ranges(rows: DataFrame, lot: Column, n_rows: int) -> DataFrame:
     A range holds up to about ``ROWS_PER_RANGE`` of the ``n_rows`` rows, however few the tasks are.
     Windows, groups and joins on its number need no further shuffle.
     """
+    return gather_ranges(cut_ranges(rows, lot, n_rows))
+
+
+def cut_ranges(rows: DataFrame, lot: Column, n_rows: int) -> DataFrame:
+    """Add the ``dealt_range`` of ``deal_ranges``, and leave the rows where they are."""
     n_tasks = shuffle_partitions(rows.sparkSession)
     n_turns = max(math.ceil(n_rows / (n_tasks * ROWS_PER_RANGE)), _RANGES_PER_TASK)
     in_order = F.floor(unit_interval(lot) * (n_tasks * n_turns))
     task, turn = F.floor(in_order / n_turns), in_order % n_turns
-    numbered = rows.withColumn("dealt_range", (turn * n_tasks + task).cast("int"))
-    return numbered.repartitionById(n_tasks, "dealt_range")
+    return rows.withColumn("dealt_range", (turn * n_tasks + task).cast("int"))
+
+
+def gather_ranges(rows: DataFrame) -> DataFrame:
+    """Send each row to the task that holds its ``dealt_range``."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), "dealt_range")
+
+
+def range_order(rows: DataFrame) -> list[Column]:
+    """What sorts by ``dealt_range`` from the lowest hashes to the highest: task, then turn."""
+    number = F.col("dealt_range")
+    return [number % shuffle_partitions(rows.sparkSession), number]
 
 
 def bounded_sample(rows: DataFrame, lot: Column, size: int, n_rows: int) -> DataFrame:

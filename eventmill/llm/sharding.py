@@ -7,14 +7,22 @@ The phase is a hash of the source, which keeps equally large sources from tying.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmill.folders import materialize
 from eventmill.llm.lots import draw_lots
-from eventmill.llm.rows import deal_ranges, range_number, unit_interval, unpack
+from eventmill.llm.rows import (
+    cut_ranges,
+    deal_ranges,
+    gather_ranges,
+    range_number,
+    range_order,
+    unit_interval,
+    unpack,
+)
+from eventmill.sizes import shuffle_partitions
 
 
 def interleave_shards(
@@ -35,22 +43,22 @@ def interleave_shards(
     Rows with equal or null ``key_cols`` each get a slot and are scattered like any others. They are
     stored and numbered first, which a key that tells them apart, such as id and epoch, spares.
 
-    Places are worked out on hashes alone and reach the rows in lists of a bounded length; the rows
+    Places are worked out on counts alone and reach the rows in lists of a bounded length; the rows
     themselves are shuffled once.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
     rows = draw_lots(docs, seed, key_cols, source_col, text_col)
-    ranked = materialize(_fractional_ranks(rows.select("source", "lot", "lot_range"), seed))
-    n_rows = max(ranked.count(), 1)
-    deal = partial(deal_ranges, lot=F.col("lot"), n_rows=n_rows)
-    # A range's positions, listed in the order in which its rows will be sorted.
-    listed = F.sort_array(F.collect_list(F.struct("source", "lot", "position")))
-    ranges = deal(_positions(ranked)).groupBy("dealt_range")
+    lot, n_rows = F.col("lot"), max(docs.count(), 1)
+    ranked = _fractional_ranks(cut_ranges(rows, lot, n_rows), seed)
+    # A range's positions, listed in the order in which its rows will be sorted: within a source,
+    # they rise with the lots.
+    listed = F.sort_array(F.collect_list(F.struct("source", "position")))
+    ranges = gather_ranges(_positions(ranked)).groupBy("dealt_range")
     in_range = Window.partitionBy("dealt_range").orderBy("source", "lot", "tie")
     # Rows with close lots get close positions, so each task has rows of only a few shards.
     placed = (
-        deal(rows)
+        deal_ranges(rows, lot, n_rows)
         .withColumn("row_no", F.row_number().over(in_range))
         .join(ranges.agg(listed["position"].alias("positions")), "dealt_range")
         .withColumn("position", F.element_at("positions", F.col("row_no")))
@@ -60,30 +68,34 @@ def interleave_shards(
     return unpack(placed, shard=F.col("shard").cast("int"), slot=F.col("position") - first_position)
 
 
-def _fractional_ranks(lots: DataFrame, seed: int) -> DataFrame:
-    """Add ``fraction``. A source is ranked range by range, so its size does not matter."""
-    across = Window.partitionBy("source").orderBy("lot_range")
-    ranges = (
-        lots.groupBy("source", "lot_range")
+def _fractional_ranks(rows: DataFrame, seed: int) -> DataFrame:
+    """Each ``fraction`` of each source, with the ``dealt_range`` whose rows take it.
+
+    A source's rows in a range have consecutive ranks, so counting them is enough. The tasks of
+    the ranges then list these ranks, and so the size of a source does not matter.
+    """
+    across = Window.partitionBy("source").orderBy(*range_order(rows))
+    ranges = materialize(
+        rows.groupBy("source", "dealt_range")
         .agg(F.count("*").alias("n"))
         .select(
             "source",
-            "lot_range",
+            "dealt_range",
+            "n",
             (F.sum("n").over(across) - F.col("n")).alias("n_before"),
             F.sum("n").over(Window.partitionBy("source")).alias("n_source"),
         )
     )
-    inside = Window.partitionBy("source", "lot_range").orderBy("lot")
-    rank = F.col("n_before") + F.row_number().over(inside) - 1
+    ranks = F.sequence("n_before", F.col("n_before") + F.col("n") - 1)
     phase = unit_interval(F.xxhash64(F.lit(seed), "source"))
-    return lots.join(ranges, ["source", "lot_range"]).select(
-        *lots.columns, ((rank + phase) / F.col("n_source")).alias("fraction")
-    )
+    fraction = (F.col("rank") + phase) / F.col("n_source")
+    ranked = gather_ranges(ranges).withColumn("rank", F.explode(ranks))
+    return ranked.select("source", "dealt_range", fraction.alias("fraction"))
 
 
 def _positions(ranked: DataFrame) -> DataFrame:
     """Add ``position``, the number of rows before this one in the order of fractions."""
-    ranked = ranked.withColumn("stretch", range_number(ranked, F.col("fraction")))
+    ranked = ranked.withColumn("stretch", range_number(ranked, F.col("fraction")).cast("int"))
     # One row per range, of which there is a fixed number for each shuffle partition.
     stretches = (
         ranked.groupBy("stretch")
@@ -91,7 +103,9 @@ def _positions(ranked: DataFrame) -> DataFrame:
         .selectExpr("stretch", "sum(count) OVER (ORDER BY stretch) - count AS n_before")
     )
     inside = Window.partitionBy("stretch").orderBy("fraction", "source")
-    return ranked.join(F.broadcast(stretches), "stretch").withColumn(
+    # These rows compress so well that tasks merged by their bytes would each sort too many.
+    spread = ranked.repartitionById(shuffle_partitions(ranked.sparkSession), "stretch")
+    return spread.join(F.broadcast(stretches), "stretch").withColumn(
         "position", F.col("n_before") + F.row_number().over(inside) - 1
     )
 

@@ -9,7 +9,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventmill.llm import plans
-from eventmill.llm.rows import unit_interval
+from eventmill.llm.lots import draw_lots
+from eventmill.llm.rows import ROW, unit_interval
 from eventmill.llm.sharding import interleave_shards, write_shards
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -18,7 +19,8 @@ from tests.llm.corpora import (
     with_clashing_columns,
     with_one_hot_row,
 )
-from tests.support.frames import table_rows
+from tests.support.frames import settings, table_rows
+from tests.support.tasks import task_metrics
 
 SOURCES = ["hot"] * 1201 + ["mid"] * 400 + [None] * 83 + [f"tiny {no % 9}" for no in range(30)]
 
@@ -49,6 +51,42 @@ def test_the_order_is_that_of_the_fractional_ranks(docs, as_if_large):
     assert in_order(interleave_shards(docs, 6, seed=8)) != expected
 
 
+def assert_placed_as_by_one_sort(docs) -> None:
+    of_source = Window.partitionBy("source")
+    rank = F.row_number().over(of_source.orderBy("lot")) - 1
+    phase = unit_interval(F.xxhash64(F.lit(0), "source"))
+    plain = draw_lots(docs, 0, ["doc_id"], "source", "text").withColumn(
+        "fraction", (rank + phase) / F.count("*").over(of_source)
+    )
+    expected = plain.orderBy("fraction", "source").select(f"{ROW}.*")
+    placed = interleave_shards(docs, 5).orderBy("shard", "slot").drop("shard", "slot")
+    assert placed.collect() == expected.collect()
+
+
+def test_null_and_repeated_ids_texts_and_sources_keep_their_places(spark, as_if_large):
+    texts = ODD_TEXTS * 20
+    ids = [(None, 1, no, no // 8)[no % 4] for no in range(len(texts))]
+    sources = [(None, "", "web", "web", f"single {no}")[no % 5] for no in range(len(texts))]
+    odd = documents(spark, texts, ids, sources)
+    assert_placed_as_by_one_sort(odd.union(odd.where("n_chars < 5")))
+
+
+def test_places_do_not_change_when_few_tasks_hold_many_ranges(spark):
+    many = spark.range(70_000).selectExpr("id AS doc_id", "'' AS text", "id % 7 % 3 AS source")
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert_placed_as_by_one_sort(many)
+
+
+def test_no_task_ranks_most_of_a_single_source(spark, as_if_large, tmp_path):
+    ids = spark.range(16_000, numPartitions=8)
+    docs = ids.selectExpr("id AS doc_id", "'' AS text", "'web' AS source")
+    tasks = task_metrics(spark, lambda: interleave_shards(docs, 4).collect(), tmp_path / "log")
+    written = [task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks]
+    assert max(written) < 16_000 / 6
+    # Each row is sent as a key, a fraction, a position and a text; ranking it takes only counts.
+    assert sum(written) < 4.5 * 16_000
+
+
 def test_every_shard_has_the_mixture_of_the_corpus(docs):
     rows = interleave_shards(docs, 7).collect()
     assert_even_and_gapless(rows, 7)

@@ -33,3 +33,9 @@ def test_a_stage_shuffles_its_texts_once(spark, docs, tmp_path, name):
 
 def test_sharding_shuffles_the_texts_once(docs):
     assert n_text_shuffles(sharding.interleave_shards(docs, n_shards=4)) == 1
+
+
+def test_sharding_shuffles_lots_only_with_their_texts(docs):
+    schemas = shuffled_schemas(sharding.interleave_shards(docs, n_shards=4))
+    with_lots = [schema for schema in schemas if "lot:bigint" in schema]
+    assert len(with_lots) == 1 and "text:string" in with_lots[0]
