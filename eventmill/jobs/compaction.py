@@ -1,11 +1,9 @@
 """Merging the small files that a stream's many appends leave in the event table."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from typing import NamedTuple
 
-from eventmill.frames import is_among
 from eventmill.sinks.event_table import EventTable, partition_folder
-from eventmill.sinks.sorted_files import bytes_in_memory
 from eventmill.sinks.versions import Snapshot
 from eventmill.sizes import MIB
 
@@ -19,11 +17,6 @@ class FileCounts(NamedTuple):
     after: int
 
 
-class _FileSize(NamedTuple):
-    on_disk: int
-    in_memory: int
-
-
 class Compaction:
     """Merges the files that the table has when this is created. A loader may go on appending.
 
@@ -38,30 +31,30 @@ class Compaction:
 
     def run(self) -> FileCounts:
         """Merge, and again if merged files came out small. Each pass appears in one step."""
-        current = self._start
-        while groups := self._groups(small := self._measure(current)):
-            row_bytes = sum(small[file].in_memory for group in groups for file in group)
-            merged = self.table.merge_files(current, groups, row_bytes)
+        current, without_rows = self._start, set()
+        while groups := self._groups(self._small_files(current, without_rows)):
+            outlines = self.table.outline_merge(current, groups)
+            with_rows = {file for outline in outlines for file in outline.origins}
+            if empty := {file for group in groups for file in group} - with_rows:
+                # Files without rows are left alone, so the others are grouped anew.
+                without_rows |= empty
+                continue
+            merged = self.table.merge_files(current, groups, outlines)
             current = self.table.snapshot([*current.versions, merged])
         return FileCounts(len(self.table.files(self._start)), len(self.table.files(current)))
 
-    def _measure(self, current: Snapshot) -> dict[str, _FileSize]:
-        """The small files that hold rows and are not the only small one in their folder.
-
-        They are picked from the table's listing, so a table with nothing to merge is not read.
-        """
-        sizes = self.table.file_sizes(current)
-        small = [file for file, size in sizes.items() if size * 2 < self.target_bytes]
-        n_small = Counter(map(partition_folder, small))
-        crowded = [file for file in small if n_small[partition_folder(file)] > 1]
-        by_file = current.rows.where(is_among("data_file", crowded)).groupBy("data_file")
-        measured = by_file.agg(bytes_in_memory(self.table.schema)).collect()
-        return {file: _FileSize(sizes[file], in_memory) for file, in_memory in measured}
+    def _small_files(self, current: Snapshot, ignored: set[str]) -> dict[str, int]:
+        """Their sizes, from the table's listing, so a table with nothing to merge is not read."""
+        return {
+            file: size
+            for file, size in self.table.file_sizes(current).items()
+            if size * 2 < self.target_bytes and file not in ignored
+        }
 
-    def _groups(self, small: dict[str, _FileSize]) -> list[list[str]]:
+    def _groups(self, small: dict[str, int]) -> list[list[str]]:
         """Small files of one folder that are to become one file."""
         groups, room = defaultdict(list), {}
-        for file, (size, _) in sorted(small.items()):
+        for file, size in sorted(small.items()):
             folder = partition_folder(file)
             if room.get(folder, 0) < size:
                 groups[folder].append([])

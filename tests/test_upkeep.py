@@ -87,7 +87,7 @@ def test_no_task_holds_all_rows_of_a_merged_file_or_all_copies_of_one(spark, tmp
     assert keys.equals(keys.sort_by([("user_id", "ascending"), ("event_ts", "ascending")]))
 
 
-def test_compaction_reads_only_what_it_merges_and_three_times_at_most(spark, tmp_path):
+def test_compaction_reads_only_what_it_merges_and_twice_at_most(spark, tmp_path):
     table = EventTable.create(spark, str(tmp_path / "events"))
     for day in (1, 1, 2):
         time = f"timestamp_seconds({day} * 86400 + id) AS event_ts"
@@ -97,12 +97,48 @@ def test_compaction_reads_only_what_it_merges_and_three_times_at_most(spark, tmp
         tasks = task_metrics(spark, Compaction(table).run, tmp_path / log)
         return sum(task["Input Metrics"]["Records Read"] for task in tasks)
 
-    # The first day's rows: to size the sort, to cut it into ranges and to sort them.
-    assert 1000 <= rows_read("first") <= 3 * 1000
+    # The first day's rows: to cut them into ranges and to sort them.
+    assert 1000 <= rows_read("first") <= 2 * 1000
     assert len(table.files(table.snapshot())) == 2
     assert rows_read("again") == 0
 
 
+def test_compaction_shares_out_a_few_wide_rows_by_their_bytes(spark, tmp_path):
+    table = EventTable.create(spark, str(tmp_path / "events"), by_day=False)
+    # Made-up events, of which one user's few hold nearly all bytes.
+    events = spark.range(2000).selectExpr(
+        "if(id < 16, 'wide', string(id)) AS user_id",
+        "timestamp_seconds(id) AS event_ts",
+        "if(id < 16, randstr(1000000, 0), '{}') AS event_parameters",
+    )
+    for _ in range(2):
+        table.append(events)
+    tasks = task_metrics(spark, Compaction(table).run, tmp_path / "log")
+    sorts = [task for task in tasks if task["Shuffle Write Metrics"]["Shuffle Bytes Written"]]
+    loads = [task["Shuffle Read Metrics"]["Local Bytes Read"] for task in sorts]
+    assert max(loads) < sum(loads) / 2
+
+
+def test_merged_files_stay_sorted_when_ranges_end_at_odd_keys(spark, tmp_path):
+    table = EventTable.create(spark, str(tmp_path), by_day=False, user_buckets=2)
+    # Made-up events with null and repeated keys, broken UTF-8 and clocks beyond the year 9999.
+    events = spark.range(3000).selectExpr(
+        "array(NULL, '', 'ü', string(X'FF'), string(X'C3'))[id % 5] AS user_id",
+        "timestamp_seconds(nullif(id % 7, 0) * 300000000000) AS event_ts",
+        "rpad(string(id), 10000, 'x') AS event_parameters",
+    )
+    for _ in range(2):
+        table.append(events)
+    digest = F.xxhash64(*EVENTS.names, "user_bucket")
+    before = Counter(table.read().select(digest).collect())
+    assert Compaction(table).run().after == 2
+    assert Counter(table.read().select(digest).collect()) == before
+    for file in table.files(table.snapshot()):
+        rows = spark.read.parquet(f"{tmp_path}/{file}").select("*", "_metadata.row_index")
+        numbers = rows.orderBy("user_id", "event_ts", "row_index").select("row_index").collect()
+        assert numbers == sorted(numbers)
+
+
 def test_listed_sizes_are_those_of_the_files_that_readers_see(data, tmp_path):
     table = EventTable.create(data.spark, str(tmp_path / "ü 5%; x"), by_day=False, user_buckets=2)
     assert table.file_sizes(table.snapshot()) == {}
